@@ -1,0 +1,54 @@
+"""Working space in the cluster's shared checkpoint folder."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trawline.sources.storage import Location
+
+_SETTING = "spark.checkpoint.dir"
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. Only a local session may do without one."""
+    context = spark.sparkContext
+    if folder := spark.conf.get(_SETTING, None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="trawline-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The rows, written once to the shared folder and read from there.
+
+    This cuts the lineage and outlives any executor. Unlike with a checkpoint, each later reader
+    scans only the columns it needs, and joins are planned from the true size.
+    """
+    spark = rows.sparkSession
+    path = f"{_temporary_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Put what is materialized in the block into a new folder, and remove that afterwards."""
+    folder = new_folder(spark, "temporary")
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        Location(spark, folder).remove()

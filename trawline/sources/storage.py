@@ -1,0 +1,75 @@
+"""The few file operations that jobs need, on whichever file system a path names."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._path = _java_class(spark, "org.apache.hadoop.fs.Path")(self.path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is there."""
+        return self._files.exists(self._path)
+
+    def names(self, pattern: str) -> Sequence[str]:
+        """The sorted names in this folder that match a glob pattern."""
+        return _Names(self._files.globStatus((self / pattern)._path) or [])
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file; one that exists is never overwritten."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, target: Location) -> None:
+        """Give the file its final name, so that it appears there whole or not at all."""
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def set_modified(self, epoch_millis: int) -> None:
+        """Set the modification time, on file systems that allow it."""
+        self._files.setTimes(self._path, epoch_millis, -1)
+
+    def remove(self) -> None:
+        """Delete the folder and all that is in it."""
+        self._files.delete(self._path, True)
+
+
+class _Names(Sequence):
+    """A listing whose names stay in the JVM until they are asked for."""
+
+    def __init__(self, statuses: Sequence) -> None:
+        self._statuses = statuses
+
+    def __len__(self) -> int:
+        return len(self._statuses)
+
+    def __getitem__(self, index: int) -> str:
+        return self._statuses[index].getPath().getName()
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
