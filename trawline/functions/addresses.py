@@ -31,7 +31,7 @@ PROSE_CHARS = 400
 _STREET_WORD = r"(?iU)\b(?:" + "|".join(rf"\Q{word}\E" for word in STREET_WORDS) + r")\b"
 _POSTAL_NUMBER = r"(?U)\b\d{3,6}\b"
 _THREE_WORDS = r"(?U)\A\S++\s++\S++\s++\S"
-_LETTER = "[A-Za-zÀ-ſ؀-ۿ]"
+_LETTER = "[A-Za-z\u00c0-\u017f\u0600-\u06ff]"
 
 
 @cache

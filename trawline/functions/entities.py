@@ -48,7 +48,7 @@ def _after_amp(piece: Column) -> Column:
 def _character(code: Column) -> Column:
     is_invalid = (code == 0) | code.between(0xD800, 0xDFFF) | (code > 0x10FFFF)
     character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-    return F.when(is_invalid, "�").otherwise(
+    return F.when(is_invalid, "\ufffd").otherwise(
         F.translate(character, _C1_CONTROLS, _C1_MEANINGS)
     )
 

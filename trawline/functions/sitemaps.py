@@ -13,10 +13,10 @@ _XML_OPTIONS = {"columnNameOfCorruptRecord": "broken", "ignoreSurroundingSpaces"
 # What XML allows before and after the root: white space, comments and processing instructions.
 _FILLER = r"(?:[ \t\r\n]++|(?><!--.*?-->)|(?><\?.*?\?>))*+"
 _DOCTYPE = r"(?><!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)?"
+_CONTENT = r"(?:[^<]++|(?><!--.*?-->)|(?><!\[CDATA\[.*?\]\]>)|<(?!/\1\s*>))*+"
+_ROOT = rf"<([^\s/>]++)(?:[^>]*+(?<=/)>|{_CONTENT}</\1\s*>)"
 # `from_xml` neither names the root nor reads past its end, so this pattern does both.
-_SOLE_ROOT = (
-    rf"(?s)\A{_FILLER}{_DOCTYPE}{_FILLER}<([^\s/>]++)(?:[^>]*+(?<=/)>|.*</\1\s*>){_FILLER}\z"
-)
+_SOLE_ROOT = rf"(?s)\A{_FILLER}{_DOCTYPE}{_FILLER}{_ROOT}{_FILLER}\z"
 
 
 def sitemap_entries(xml: Column) -> Column:
