@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trawline.sources.storage import Location
+from trawline.cluster.storage import Location
 
 _SETTING = "spark.checkpoint.dir"
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)

@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import bind, distinct_by, filter_map, flat_map
+from trawline.functions.arrays import bind, distinct_by, flat_map
 from trawline.functions.json_values import as_object, as_scalar_text, as_string, members_named
 from trawline.functions.selectors import pieces_in, select_all
 from trawline.functions.text import non_empty, squish, trim

@@ -1,4 +1,4 @@
-"""Building blocks for expressions over arrays."""
+"""Building blocks for expressions over arrays and structs."""
 
 from collections.abc import Callable
 
@@ -17,6 +17,11 @@ def bind(value: Column, body: ColumnFunction) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def struct_of(**fields: Column) -> Column:
+    """A struct with the given fields."""
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
 def or_empty(items: Column) -> Column:
     """The array, or an empty one for null."""
     return F.coalesce(items, F.array())
@@ -55,5 +60,24 @@ def distinct_by(items: Column, key: ColumnFunction) -> Column:
     return bind(items, keep_firsts)
 
 
+def tally(items: Column) -> Column:
+    """Each distinct item once, as a struct of the `item` and its `count`."""
+
+    def runs(ordered: Column) -> Column:
+        def run(ends: Column, end: Column, i: Column) -> Column:
+            count = end - F.coalesce(F.get(ends, i - 1), F.lit(-1))
+            return F.struct(ordered[end].alias("item"), count.alias("count"))
+
+        last_of_run = F.transform(
+            ordered, lambda item, i: F.when(~item.eqNullSafe(F.get(ordered, i + 1)), i)
+        )
+        return bind(
+            F.array_compact(last_of_run),
+            lambda ends: F.transform(ends, lambda end, i: run(ends, end, i)),
+        )
+
+    return bind(F.sort_array(items), runs)
+
+
 def _first_of_each_key(ordered: Column) -> Column:
     return F.filter(ordered, lambda item, i: ~item["key"].eqNullSafe(F.get(ordered, i - 1)["key"]))

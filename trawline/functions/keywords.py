@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import filter_map, flat_map, or_empty
+from trawline.functions.arrays import filter_map, first_where, flat_map, or_empty
 from trawline.functions.json_values import as_list, as_name, as_object, members_named
 from trawline.functions.selectors import meta_text, select_all
 from trawline.functions.text import trim
@@ -71,6 +71,17 @@ def jsonld_keywords(limit: int) -> Column:
     return F.slice(clean_keywords(names), 1, limit)
 
 
+@cache
+def own_keywords(limit: int) -> Column:
+    """The `keywords` of the meta tags or else of JSON-LD, with their `keyword_source`; else null."""
+    lists = {"meta": meta_keywords(limit), "jsonld": jsonld_keywords(limit)}
+    sources = [
+        F.struct(found.alias("keywords"), F.lit(source).alias("keyword_source"))
+        for source, found in lists.items()
+    ]
+    return first_where(F.array(*sources), lambda source: F.size(source["keywords"]) > 0)
+
+
 def words(text: Column) -> Column:
     """The text's runs of letters and numbers, in lower case; there may be empty ones."""
     return F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N} ]+", " ")), " ")

@@ -1,4 +1,4 @@
-"""Declared languages, and the features by which undeclared ones are detected."""
+"""The languages that a page declares."""
 
 from functools import cache
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from trawline.functions.arrays import distinct_by, flat_map
 from trawline.functions.json_values import as_list, members_named, strings_in
 from trawline.functions.selectors import attribute, html_lang, og_locale, select_first
-from trawline.functions.text import matches
 
 
 def language_code(tag: Column) -> Column:
@@ -42,13 +41,3 @@ def declared_languages() -> Column:
         lambda each: each.withField("code", language_code(each["tag"])),
     )
     return distinct_by(F.filter(coded, lambda each: each["code"] != ""), lambda each: each["code"])
-
-
-def letters_only(text: Column) -> Column:
-    """The text in lower case, with one space for each run of characters that are not letters."""
-    return F.array_join(matches(F.lower(text), r"\p{L}+"), " ")
-
-
-def trigrams(text: Column) -> Column:
-    """All overlapping stretches of three code points."""
-    return matches(text, r"(?s)(?=(...)).", 1)

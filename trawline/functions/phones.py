@@ -72,11 +72,8 @@ def normalize_numbers(candidates: Column, country: Column, plans: tuple[DialPlan
     """
     ordered = [asdict(plan) for plan in sorted(plans, key=lambda plan: plan.country)]
     all_plans = F.from_json(F.lit(json.dumps(ordered)), _PLANS_TYPE)
-    numbers = bind(
-        F.coalesce(country, F.lit(DEFAULT_COUNTRY)),
-        lambda home: F.transform(candidates, lambda each: _normalize(each, home, all_plans)),
-    )
-    return sorted_set(numbers)
+    home = F.coalesce(country, F.lit(DEFAULT_COUNTRY))
+    return sorted_set(F.transform(candidates, lambda each: _normalize(each, home, all_plans)))
 
 
 def _normalize(candidate: Column, home: Column, plans: Column) -> Column:

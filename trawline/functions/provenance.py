@@ -9,10 +9,17 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import bind, filter_map, first_where, flat_map
+from trawline.functions.arrays import (
+    bind,
+    filter_map,
+    first_where,
+    flat_map,
+    null_if_empty,
+    struct_of,
+)
 from trawline.functions.json_values import as_list, as_name
 from trawline.functions.keywords import clean_keywords
-from trawline.functions.selectors import all_values, first_value, hrefs
+from trawline.functions.selectors import all_values, first_value, hrefs, html_lang
 from trawline.functions.text import squish
 from trawline.functions.urls import parsed_host, url_path
 from trawline.settings import Selectors
@@ -105,6 +112,20 @@ def inferred_tags() -> Column:
     return clean_keywords(F.concat(all_values(*TAG_SELECTORS), F.array_remove(linked, "")))
 
 
+@cache
+def page_facts(selectors: Selectors) -> Column:
+    """All of the above in one struct, with the page's language tag and canonical URL."""
+    return struct_of(
+        author=inferred_author(selectors)["value"],
+        date=inferred_date(selectors)["value"],
+        language=html_lang(),
+        url=first_value(selectors.canonical),
+        sitename=inferred_site_name()["value"],
+        categories=null_if_empty(inferred_categories()),
+        tags=null_if_empty(inferred_tags()),
+    )
+
+
 def date_in(text: Column) -> Column:
     """A valid calendar date that the text spells out, else null. Days go before months."""
 

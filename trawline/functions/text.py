@@ -49,7 +49,14 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
 
 def head(text: Column, chars: int | None) -> Column:
     """The first `chars` code points, or the whole text if there is no limit."""
-    return text if chars is None else F.substring(text, 1, chars)
+    if chars is None:
+        return text
+    return F.when(F.octet_length(text) > chars, F.substring(text, 1, chars)).otherwise(text)
+
+
+def is_longer(text: Column, chars: int) -> Column:
+    """Whether the text has more code points than that. Its size in bytes spares most the count."""
+    return (F.octet_length(text) > chars) & (F.length(text) > chars)
 
 
 def word_count(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.functions.addresses import merged_addresses
-from trawline.functions.arrays import null_if_empty, or_empty
+from trawline.functions.arrays import bind, null_if_empty, or_empty
 from trawline.functions.contacts import emails, inferred_country, social_links
 from trawline.functions.phones import DialPlan, fax_candidates, normalize_numbers, phone_candidates
 from trawline.functions.text import collapse_spaces
@@ -15,27 +15,35 @@ from trawline.operators.ranking import number_within
 CONTACT_FIELDS = ("emails", "phones", "faxes", "social_media", "addresses")
 
 
-def with_numbers(judged: DataFrame, plans: tuple[DialPlan, ...]) -> DataFrame:
-    """The pages with their normalised `phones` and `faxes`."""
-    return (
-        judged.withColumn("country", inferred_country()["country"])
-        .withColumns(_numbers(plans))
-        .drop("country")
-    )
+@cache
+def page_numbers(plans: tuple[DialPlan, ...]) -> Column:
+    """A struct of a judged page's normalised `phones` and `faxes`."""
 
+    def normalize(country: Column) -> Column:
+        both = F.array(phone_candidates(), fax_candidates())
+        return F.transform(both, lambda candidates: normalize_numbers(candidates, country, plans))
 
-def with_contacts(judged: DataFrame, plans: tuple[DialPlan, ...]) -> DataFrame:
-    """The pages with each of the `CONTACT_FIELDS`, null where nothing was found. No shuffle."""
-    addresses = F.transform(merged_addresses(), lambda address: address.dropFields("source"))
-    lists = {"emails": emails(), "social_media": social_links(), "addresses": addresses}
-    return with_numbers(judged, plans).withColumns(
-        {name: null_if_empty(found) for name, found in lists.items()}
+    return bind(
+        bind(inferred_country()["country"], normalize),
+        lambda both: F.struct(both[0].alias("phones"), both[1].alias("faxes")),
     )
 
 
-def has_contacts() -> Column:
-    """Whether any of the `CONTACT_FIELDS` holds something."""
-    return F.greatest(*[F.col(name).isNotNull() for name in CONTACT_FIELDS])
+@cache
+def contact_record(plans: tuple[DialPlan, ...]) -> Column:
+    """A struct of a judged page's `CONTACT_FIELDS`, null where empty; null if all of them are."""
+
+    def gather(numbers: Column) -> Column:
+        addresses = F.transform(merged_addresses(), lambda address: address.dropFields("source"))
+        lists = (emails(), numbers["phones"], numbers["faxes"], social_links(), addresses)
+        return F.struct(
+            *[null_if_empty(found).alias(name) for name, found in zip(CONTACT_FIELDS, lists)]
+        )
+
+    def unless_empty(record: Column) -> Column:
+        return F.when(F.greatest(*[record[name].isNotNull() for name in CONTACT_FIELDS]), record)
+
+    return bind(bind(page_numbers(plans), gather), unless_empty)
 
 
 def explode_by_kind(value_name: str, **lists: Column) -> Column:
@@ -68,12 +76,3 @@ def contact_directory(documents: DataFrame) -> DataFrame:
     best_first = [F.desc("document_count"), "detail"]
     ranked = number_within(counted, ["company_id", "kind"], best_first, "detail_rank")
     return ranked.withColumn("detail_rank", F.col("detail_rank").cast("int"))
-
-
-@cache
-def _numbers(plans: tuple[DialPlan, ...]) -> dict[str, Column]:
-    candidates = {"phones": phone_candidates(), "faxes": fax_candidates()}
-    return {
-        name: null_if_empty(normalize_numbers(found, F.col("country"), plans))
-        for name, found in candidates.items()
-    }

@@ -18,7 +18,7 @@ from trawline.functions.robots import announced_sitemaps
 from trawline.functions.selectors import all_values, hrefs
 from trawline.functions.sitemaps import sitemap_entries
 from trawline.functions.text import trim
-from trawline.functions.urls import is_web_url, resolve_url
+from trawline.functions.urls import is_web_url, resolve_url, rewrite_url
 from trawline.operators.pages import decode_responses, parse_pages, screen_pages
 from trawline.settings import Admission, Extraction
 
@@ -28,6 +28,8 @@ EVENT_COLUMNS = ("fetch_id", "status", "url", "event_ts", "depth", "stage", "sou
 
 def admit(discoveries: DataFrame, rules: Sequence[UrlRule], settings: Admission) -> DataFrame:
     """The discoveries with a `reject_reason`, which is null for those that are admitted."""
+    if settings.rewrite_urls:
+        discoveries = discoveries.withColumn("url", rewrite_url(F.col("url")))
     return discoveries.withColumn("reject_reason", reject_reason(rules, settings))
 
 

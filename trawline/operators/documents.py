@@ -5,6 +5,7 @@ much smaller than the pages, and only they take part in the second, which genera
 with models learned from the whole corpus.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
@@ -12,17 +13,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.functions import provenance
-from trawline.functions.arrays import bind, null_if_empty, or_empty
+from trawline.functions.arrays import bind, or_empty, struct_of
+from trawline.functions.descriptions import own_description
 from trawline.functions.json_values import OBJECT_TYPE, as_string, last_member, parse_sole_object
+from trawline.functions.keywords import own_keywords
 from trawline.functions.languages import declared_languages
 from trawline.functions.phones import DialPlan
-from trawline.functions.selectors import first_value, html_lang
+from trawline.functions.selectors import first_value
 from trawline.functions.text import non_empty, trim, word_count
 from trawline.functions.urls import document_id, document_owner
-from trawline.operators.contacts import CONTACT_FIELDS, has_contacts, with_contacts
-from trawline.operators.descriptions import fill_descriptions, with_own_description
-from trawline.operators.keywords import fill_keywords, keyword_method, with_own_keywords
+from trawline.operators.contacts import contact_record
+from trawline.operators.descriptions import fill_descriptions
+from trawline.operators.keywords import fill_keywords, keyword_method
 from trawline.operators.languages import LanguageDetector, fill_languages
 from trawline.operators.pages import ALL_PARTS
 from trawline.operators.ranking import latest_per
@@ -60,42 +62,49 @@ def latest_replies(model_replies: DataFrame, task: str) -> DataFrame:
     return latest.select("request_id", F.col("reply").alias(f"{task}_reply"))
 
 
-def with_identity(judged: DataFrame, selectors: Selectors) -> DataFrame:
-    """The pages with their `document_id`, the `company_id` they are filed under and their `title`.
+@cache
+def identity(selectors: Selectors) -> Mapping[str, Column]:
+    """A page's `document_id`, the `company_id` that it is filed under, and its `title`.
 
     A page without a title of its own takes the one in its `fetch_metadata`.
     """
     company, url = F.col("company_id"), F.col("url")
     hints = parse_sole_object(F.col("fetch_metadata"), OBJECT_TYPE)
     hinted = bind(last_member(hints, "title"), lambda title: non_empty(trim(as_string(title))))
-    return judged.withColumns(
-        {
-            "document_id": document_id(company, url),
-            "company_id": document_owner(company, url),
-            "title": F.coalesce(first_value(selectors.title), hinted),
-        }
-    )
+    return {
+        "document_id": document_id(company, url),
+        "company_id": document_owner(company, url),
+        "title": F.coalesce(first_value(selectors.title), hinted),
+    }
 
 
 def draft_documents(
-    judged: DataFrame, plans: tuple[DialPlan, ...], settings: Extraction
+    judged: DataFrame, plans: tuple[DialPlan, ...], settings: Extraction, page: Column
 ) -> DataFrame:
     """The first pass: judged pages with all that they declare, and without their markup.
 
-    Besides `ALL_PARTS`, the pages need `company_id`, `fetch_metadata` and their `method`.
+    Besides `ALL_PARTS`, the pages need `company_id`, `fetch_metadata` and their `method`. `page`
+    is a struct of further facts, which the document records as it is.
     """
-    drafts = with_identity(judged, settings.selectors)
-    drafts = with_own_description(drafts, settings)
-    drafts = with_own_keywords(drafts, settings)
-    drafts = with_contacts(drafts, plans).withColumns(
-        {
-            "contact_us": F.when(has_contacts(), F.struct(*CONTACT_FIELDS)),
-            "declared": declared_languages(),
-            "page": _page_facts(settings.selectors),
-            "html_chars": F.length("html"),
-        }
+    declared = {
+        **identity(settings.selectors),
+        "contact_us": contact_record(plans),
+        "declared": declared_languages(),
+        "page": page,
+        "html_chars": F.length("html"),
+    }
+    own = {
+        "own_description": own_description(settings.selectors),
+        "own_keywords": own_keywords(settings.max_declared_keywords),
+    }
+    kept = [name for name in judged.columns if name not in ("html", "items", *ALL_PARTS, *declared)]
+    return judged.withColumns(declared | own).select(
+        *kept,
+        *declared,
+        "own_description.description",
+        F.col("own_description.source").alias("description_source"),
+        "own_keywords.*",
     )
-    return drafts.drop("html", "items", *ALL_PARTS, *CONTACT_FIELDS)
 
 
 def complete_documents(
@@ -103,7 +112,7 @@ def complete_documents(
 ) -> DataFrame:
     """The second pass: stored drafts with the `DOCUMENT_COLUMNS` filled in."""
     pages = fill_keywords(drafts, key, models.frequencies, settings)
-    pages = fill_languages(pages, key, models.detector, settings)
+    pages = fill_languages(pages, models.detector, settings)
     pages = fill_descriptions(pages, settings)
     return pages.withColumns(
         {
@@ -114,40 +123,23 @@ def complete_documents(
     )
 
 
-def _named(**fields: Column) -> Column:
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-
-@cache
-def _page_facts(selectors: Selectors) -> Column:
-    return _named(
-        author=provenance.inferred_author(selectors)["value"],
-        date=provenance.inferred_date(selectors)["value"],
-        language=html_lang(),
-        url=first_value(selectors.canonical),
-        sitename=provenance.inferred_site_name()["value"],
-        categories=null_if_empty(provenance.inferred_categories()),
-        tags=null_if_empty(provenance.inferred_tags()),
-    )
-
-
 def _extraction_metadata(as_of: datetime, settings: Extraction) -> Column:
     """How each part of the document was obtained."""
-    description = _named(
+    description = struct_of(
         source=F.col("description_source"),
         length=F.length("description"),
         max_chars=F.lit(settings.description_chars),
         mode=F.lit(settings.description_mode),
     )
-    languages = _named(
+    languages = struct_of(
         method=F.col("language_method"),
         source_details=F.col("declared"),
         count=F.greatest(*[F.size(or_empty(F.col(name))) for name in ("declared", "languages")]),
     )
-    keywords = _named(
+    keywords = struct_of(
         method=keyword_method(), source=F.col("keyword_source"), count=F.size("keywords")
     )
-    return _named(
+    return struct_of(
         method=F.col("method"),
         fetch_metadata=F.col("fetch_metadata"),
         extraction_time=F.lit(as_of.timestamp()),

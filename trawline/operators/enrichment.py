@@ -5,18 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trawline.cluster.parallel import spread
 from trawline.functions.content import body_text
 from trawline.functions.responses import is_page
 from trawline.operators.pages import (
     ACCEPTED,
-    ALL_PARTS,
     CONTENT_PARTS,
     NO_CONTENT,
     judge_pages,
     parse_pages,
     screen_pages,
     validate_pages,
-    with_items,
 )
 from trawline.operators.ranking import latest_per
 from trawline.settings import Extraction
@@ -32,12 +31,12 @@ def judge_renderings(
     """Each URL's latest rendering, as `validate_pages` returns it."""
     renderings = rendered_pages.withColumnRenamed("html_content", "html")
     latest = latest_per(renderings, ["url"], ["timestamp_ms", "html", "fetch_metadata"])
-    return validate_pages(latest, settings, parts)
+    return validate_pages(spread(latest, F.xxhash64("url")), settings, parts)
 
 
 def renderings_of(responses: DataFrame, rendered_pages: DataFrame) -> DataFrame:
     """The renderings that a batch of responses needs, so that no others are parsed."""
-    return rendered_pages.join(responses.select("url").distinct(), "url", "semi")
+    return rendered_pages.join(responses.select("url"), "url", "semi")
 
 
 def enrich_pages(
@@ -56,7 +55,7 @@ def enrich_pages(
         "url",
         *[F.col(name).alias(f"rendered_{name}") for name in ("outcome", "content", "html", *parts)],
     )
-    pages = responses.where(is_page()).join(renderings, "url", "left")
+    pages = spread(responses.where(is_page()), "fetch_id").join(renderings, "url", "left")
     judged = judge_pages(parse_pages(screen_pages(pages, settings), parts), settings)
 
     rendered_outcome, status, method = F.col("rendered_outcome"), F.col("status"), F.col("method")
@@ -76,18 +75,18 @@ def enrich_pages(
     return (
         judged.withColumn("status", deciding_status)
         .withColumn("method", chosen_method)
-        .withColumns({"content": _chosen("content"), "reason": F.when(method == FALLBACK, reason)})
+        .withColumn("content", of_chosen_html("content"))
         .withColumns(
-            {"text": F.coalesce("content", fallback_text), "extracted_length": F.length("content")}
+            {
+                "reason": F.when(method == FALLBACK, reason),
+                "text": F.coalesce("content", fallback_text),
+                "extracted_length": F.length("content"),
+            }
         )
     )
 
 
-def with_chosen_markup(enriched: DataFrame) -> DataFrame:
-    """Enriched pages with the markup that gave their text, which on fallback is null."""
-    return with_items(enriched.withColumns({name: _chosen(name) for name in ("html", *ALL_PARTS)}))
-
-
-def _chosen(name: str) -> Column:
+def of_chosen_html(name: str) -> Column:
+    """A column of the version of an enriched page that gave its text; null on fallback."""
     method = F.col("method")
     return F.when(method == RENDERED, F.col(f"rendered_{name}")).when(method == RAW, F.col(name))

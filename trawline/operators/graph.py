@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trawline.cluster.scratch import materialize
 from trawline.functions.admission import UrlRule
 from trawline.functions.responses import redirect_target
 from trawline.functions.text import is_filled
@@ -14,7 +15,6 @@ from trawline.operators.discovery import FETCH_ORDER, admit, admitted, sitemap_d
 from trawline.operators.frontier import has_url
 from trawline.operators.ranking import latest_per
 from trawline.settings import Admission
-from trawline.sources.scratch import materialize
 
 # So many levels are merged into one table, which keeps plans small on very deep graphs.
 _MAX_LOOSE_LEVELS = 16

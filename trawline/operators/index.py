@@ -5,43 +5,42 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import null_if_empty
+from trawline.functions.arrays import null_if_empty, struct_of
 from trawline.functions.phones import DialPlan
 from trawline.functions.responses import first_filled_value, metadata_value, metadata_values
 from trawline.functions.selectors import first_value
 from trawline.operators.documents import CorpusModels, complete_documents, draft_documents
-from trawline.operators.enrichment import FALLBACK, enrich_pages, with_chosen_markup
-from trawline.operators.pages import ALL_PARTS
+from trawline.operators.enrichment import FALLBACK, enrich_pages, of_chosen_html
+from trawline.operators.pages import ALL_PARTS, with_items
 from trawline.settings import Extraction, Settings
 
-_SELECTED_FIELDS = ("title", "keywords", "author", "canonical", "published_date", "last_modified")
+_PAGE_FIELDS = "title description keywords author canonical published_date last_modified".split()
 
 
 def draft_records(
     pages: DataFrame, rendered_pages: DataFrame, plans: tuple[DialPlan, ...], settings: Extraction
 ) -> DataFrame:
-    """The first pass over fetched pages: their text, their draft document and, as `selected`,
-    what the selectors find in their raw HTML.
+    """The first pass over fetched pages: their text and their draft document.
+
+    The document is drafted from whichever HTML gave the text. Its `page` holds what the selectors
+    find in the raw HTML.
     """
-    selected = [
-        first_value(getattr(settings.selectors, name)).alias(name)
-        for name in (*_SELECTED_FIELDS, "description")
-    ]
-    hints = F.struct(
-        first_filled_value("parse.title", "title").alias("title"),
-        "content_type",
-        F.col("status_code").alias("statusCode"),
-        "charset",
+    page = {name: first_value(getattr(settings.selectors, name)) for name in _PAGE_FIELDS}
+    hints = struct_of(
+        title=first_filled_value("parse.title", "title"),
+        content_type=F.col("content_type"),
+        statusCode=F.col("status_code"),
+        charset=F.col("charset"),
     )
-    enriched = enrich_pages(pages, rendered_pages, settings, ALL_PARTS)
-    chosen = with_chosen_markup(enriched.withColumn("selected", F.struct(*selected))).select(
-        *("fetch_id", "url", "fetched_at", "metadata", "method", "selected", "content"),
+    chosen = enrich_pages(pages, rendered_pages, settings, ALL_PARTS).select(
+        *("fetch_id", "url", "fetched_at", "metadata", "method", "content"),
         F.when(F.col("method") == FALLBACK, F.col("text")).alias("fallback_text"),
         first_filled_value("company_id").alias("company_id"),
         F.to_json(hints).alias("fetch_metadata"),
-        *("html", "items", *ALL_PARTS),
+        struct_of(**page).alias("page"),
+        *[of_chosen_html(name).alias(name) for name in ("html", *ALL_PARTS)],
     )
-    return draft_documents(chosen, plans, settings)
+    return draft_documents(with_items(chosen), plans, settings, F.col("page"))
 
 
 def complete_records(drafts: DataFrame, models: CorpusModels, settings: Settings) -> DataFrame:
@@ -94,7 +93,7 @@ def _index_fields(mapping: Mapping[str, str]) -> list[Column]:
 
 def _merged_metadata() -> dict[str, Column]:
     """The keys that parsing and extraction give a value. A later stage fills only what is absent."""
-    selected = F.col("selected")
+    selected = F.col("page")
 
     def extracted(name: str) -> Column:
         return F.when(F.col("method") != FALLBACK, F.col(name))

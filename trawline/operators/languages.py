@@ -1,126 +1,99 @@
-"""Language detection by naive Bayes over character trigrams (Dunning, 1994)."""
+"""Language detection by naive Bayes over character trigrams (Dunning, 1994).
 
-import math
+A text has as many trigrams as letters, which is too many to give each a row. So tasks handle them
+as NumPy arrays, and Spark sums their partial counts.
+"""
 
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from trawline.functions.arrays import bind, null_if_empty, or_empty
-from trawline.functions.languages import letters_only, trigrams
+from trawline.functions.arrays import null_if_empty, or_empty
 from trawline.functions.text import head, is_filled
 from trawline.settings import Extraction
-from trawline.sources.lookups import collect_bounded
-from trawline.sources.scratch import materialize
+from trawline.sources.schemas import SCHEMAS
 
-MAX_LANGUAGES = 1000
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# A detector hashes trigrams into a fixed number of buckets, so whatever the size of the corpus,
+# its weights take at most 4 * BUCKETS * MAX_LANGUAGES bytes, which is 50 MiB.
+BUCKETS = 65_521
+MAX_LANGUAGES = 200
 
+_CODE_POINTS = 0x110000
+_SPACE = ord(" ")
+_TEXTS_PER_COUNT = 512
 _LEADING_LINES = 3
 _SMOOTHING = 0.1
 # Each letter is in three trigrams, so their evidence is counted a third.
 _OVERLAP = 3
-# Weights are summed as integers, so that equal texts get equal scores in whatever order.
-_FIXED_POINT = 1_000_000
 
 
 def trigram_counts(labelled: DataFrame) -> DataFrame:
     """The `occurrences` of each trigram (`ngram`) in the `text` of each `lang`."""
     return (
-        labelled.where(F.col("lang").isNotNull())
-        .select("lang", F.explode(trigrams(letters_only(F.col("text")))).alias("ngram"))
+        labelled.select("lang", "text")
+        .dropna()
+        .mapInArrow(_count_trigrams, SCHEMAS["trigram_counts"])
         .groupBy("lang", "ngram")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.sum("occurrences").alias("occurrences"))
     )
 
 
 def language_profiles(counts: DataFrame) -> DataFrame:
     """Stored `trigram_counts` with each trigram's add-one smoothed `log_prob` in its language."""
     totals = counts.groupBy("lang").agg(F.sum("occurrences").alias("total"))
-    # One small map of all totals serves every row, where a join would gather a language in a task.
-    total_by_lang = totals.agg(F.map_from_entries(F.collect_list(F.struct("lang", "total"))))
-    vocabulary = counts.agg(F.count_distinct("ngram"))
-    possible = total_by_lang.scalar()[F.col("lang")] + vocabulary.scalar()
-    return counts.withColumn("log_prob", F.log((F.col("occurrences") + 1) / possible))
+    possible = F.col("total") + counts.agg(F.count_distinct("ngram")).scalar()
+    log_prob = F.log((F.col("occurrences") + 1) / possible)
+    return counts.join(totals, "lang").withColumn("log_prob", log_prob).drop("total")
 
 
 class LanguageDetector:
-    """Scores texts against a stored table of `trigram_counts`."""
+    """Scores texts against a table of `trigram_counts`, within their rows."""
 
-    def __init__(self, counts: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
-        sizes = counts.groupBy("lang").agg(
-            F.sum("occurrences").alias("total"), F.count("*").alias("ngrams")
-        )
-        sizes = sorted(collect_bounded(sizes, MAX_LANGUAGES, "languages"))
-        ngrams = sum(size.ngrams for size in sizes)
-        self.languages = [size.lang for size in sizes]
-        self._counts = counts
-        self._log_totals = [math.log(size.total + _SMOOTHING * ngrams) for size in sizes]
-        self._fits_broadcast = ngrams * 8 * (len(sizes) + 4) <= max_broadcast_bytes
+    def __init__(self, counts: DataFrame) -> None:
+        self.languages, seen = _bucket_counts(counts)
+        is_known = seen.any(axis=0)
+        totals = seen.sum(axis=1, keepdims=True) + _SMOOTHING * is_known.sum()
+        # A trigram that no language has is evidence for none.
+        weights = np.log((seen + _SMOOTHING) / totals) * is_known / _OVERLAP
+        self._weights = counts.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
-    def detect(self, texts: DataFrame, key: str, text: str, settings: Extraction) -> DataFrame:
-        """The likely `languages`, best first, and `probabilities` of each text that has letters.
+    def likely_languages(self, text: Column, settings: Extraction) -> Column:
+        """The text's likely languages, best first, as structs with `language` and `probability`.
 
         The text and each of its first lines are scored, and a language takes its best
         probability among them, so that a page which opens in a second language lists both.
         """
-        if not self.languages:
-            return texts.limit(0).select(
-                key,
-                F.array().cast("array<string>").alias("languages"),
-                F.array().cast("array<double>").alias("probabilities"),
-            )
-        pieces = _pieces(texts, key, F.col(text), settings.language_input_chars)
-        scored = self._score(pieces, key)
-
-        chances = F.col("chances")
-        guesses = [
-            F.struct(
-                F.max(chances[i]).alias("probability"),
-                F.max(F.when(F.col("piece") == 0, chances[i])).alias("in_whole_text"),
-                F.lit(language).alias("language"),
+
+        def guess(language: Column, chances: Column) -> Column:
+            return F.struct(
+                F.array_max(chances).alias("probability"),
+                F.get(chances, 0).alias("in_whole_text"),
+                language.alias("language"),
             )
-            for i, language in enumerate(self.languages)
-        ]
+
+        lines = F.slice(F.filter(F.split(text, "\n"), is_filled), 1, _LEADING_LINES)
+        pieces = F.concat(F.array(head(text, settings.language_input_chars)), lines)
+        languages = F.lit(self.languages).cast("array<string>")
         likely = F.filter(
-            F.sort_array(F.array(*guesses), asc=False),
-            lambda guess: guess["probability"] >= settings.min_language_probability,
-        )
-        return (
-            scored.groupBy(key)
-            .agg(F.slice(likely, 1, settings.max_languages).alias("likely"))
-            .select(
-                key,
-                F.col("likely.language").alias("languages"),
-                F.col("likely.probability").alias("probabilities"),
-            )
+            F.zip_with(languages, self._chances(pieces), guess),
+            lambda each: each["probability"] >= settings.min_language_probability,
         )
+        return or_empty(F.slice(F.sort_array(likely, asc=False), 1, settings.max_languages))
 
-    def _score(self, pieces: DataFrame, key: str) -> DataFrame:
-        """Each piece with its `chances`: one probability per language."""
-        weights = self._weights()
-        names = weights.columns[1:]
-        found = pieces.select(key, "piece", F.explode(trigrams(F.col("letters"))).alias("ngram"))
-        if self._fits_broadcast:
-            found, weights = found.withColumn("count", F.lit(1)), F.broadcast(weights)
-        else:
-            # Written down, the weights are a plain scan whose join can be split where it is skewed.
-            found, weights = found.groupBy(key, "piece", "ngram").count(), materialize(weights)
-        sums = (
-            found.join(weights, "ngram", "left")
-            .groupBy(key, "piece")
-            .agg(*[F.sum(F.col(name) * F.col("count")).alias(name) for name in names])
-        )
-        scores = F.array(*[F.coalesce(name, F.lit(0)) / _FIXED_POINT / _OVERLAP for name in names])
-        return sums.select(key, "piece", bind(scores, _softmax).alias("chances"))
+    def _chances(self, pieces: Column) -> Column:
+        """For each language, its probability for each piece with letters; null without any."""
+        weights = self._weights
+
+        def score_languages(texts: pa.Array) -> pa.Array:
+            chances = [_probabilities(each or [], weights.value) for each in texts.to_pylist()]
+            return pa.array(chances, pa.list_(pa.list_(pa.float64())))
 
-    def _weights(self) -> DataFrame:
-        """One row per trigram, with a column for its log probability in each language."""
-        weights = []
-        for i, (language, log_total) in enumerate(zip(self.languages, self._log_totals)):
-            seen = F.sum(F.when(F.col("lang") == language, F.col("occurrences")).otherwise(0))
-            log_probability = F.log(seen + _SMOOTHING) - log_total
-            weights.append((log_probability * _FIXED_POINT).cast("long").alias(f"weight_{i}"))
-        return self._counts.groupBy("ngram").agg(*weights)
+        return F.arrow_udf(score_languages, ArrayType(ArrayType(DoubleType())))(pieces)
 
 
 def labelled_by_declaration(pages: DataFrame) -> DataFrame:
@@ -131,38 +104,75 @@ def labelled_by_declaration(pages: DataFrame) -> DataFrame:
     )
 
 
-def fill_languages(
-    pages: DataFrame, key: str, detector: LanguageDetector, settings: Extraction
-) -> DataFrame:
+def fill_languages(pages: DataFrame, detector: LanguageDetector, settings: Extraction) -> DataFrame:
     """The pages with their `declared` or else detected `languages`, and the `language_method`."""
     declared = F.col("declared.code")
     declares = F.size(or_empty(declared)) > 0
-    detected = detector.detect(pages.where(~declares), key, "content", settings)
-    detected = detected.select(key, null_if_empty(F.col("languages")).alias("languages"))
-    languages = F.when(declares, F.slice(declared, 1, settings.max_languages))
+    detected = detector.likely_languages(F.when(~declares, F.col("content")), settings)
+    languages = F.when(declares, F.slice(declared, 1, settings.max_languages)).otherwise(
+        null_if_empty(detected["language"])
+    )
     method = F.when(declares, "extracted").when(F.col("languages").isNotNull(), "detected")
-    return pages.join(detected, key, "left").withColumns(
-        {
-            "languages": languages.otherwise(F.col("languages")),
-            "language_method": method.otherwise("none"),
-        }
+    return pages.withColumn("languages", languages).withColumn(
+        "language_method", method.otherwise("none")
     )
 
 
-def _pieces(texts: DataFrame, key: str, text: Column, max_chars: int | None) -> DataFrame:
-    lines = F.slice(F.filter(F.split(text, "\n"), is_filled), 1, _LEADING_LINES)
-    letters = F.transform(F.concat(F.array(head(text, max_chars)), lines), letters_only)
-    return (
-        texts.select(key, F.posexplode(F.array_distinct(letters)).alias("piece", "letters"))
-        .where(F.col("letters") != "")
-        .withColumn("letters", F.concat(F.lit(" "), "letters", F.lit(" ")))
+def _trigram_codes(text: str, padded: bool = False) -> np.ndarray:
+    """The text's trigrams, each as a number whose three digits are code points.
+
+    The text is lower-cased and each run of other characters than letters becomes one space.
+    """
+    characters = np.frombuffer(f"{text.lower()} ".encode("utf-32-le"), "<U1")
+    is_letter = np.char.isalpha(characters)
+    points = np.where(is_letter, characters.view("<u4"), _SPACE)
+    points = points[is_letter | np.roll(is_letter, 1)].astype(np.int64)
+    points = np.append(_SPACE, points) if padded else points[:-1]
+    return (points[:-2] * _CODE_POINTS + points[1:-1]) * _CODE_POINTS + points[2:]
+
+
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _TEXTS_PER_COUNT):
+            found = defaultdict(list)
+            for row in batch.slice(start, _TEXTS_PER_COUNT).to_pylist():
+                found[row["lang"]].append(_trigram_codes(row["text"]))
+            for lang, arrays in found.items():
+                codes, counts = np.unique(np.concatenate(arrays), return_counts=True)
+                points = np.column_stack(np.unravel_index(codes, (_CODE_POINTS,) * 3))
+                ngrams = pa.array(points.astype("<u4").view("<U3").ravel(), pa.string())
+                yield pa.record_batch(
+                    {"lang": pa.repeat(lang, len(codes)), "ngram": ngrams, "occurrences": counts}
+                )
+
+
+def _bucket_counts(counts: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The languages, and a matrix of their occurrences in each bucket."""
+    code = F.lit(0).cast("long")
+    for position in (1, 2, 3):
+        code = code * _CODE_POINTS + F.ascii(F.substring("ngram", position, 1))
+    per_language = (
+        counts.groupBy("lang", (code % BUCKETS).alias("bucket"))
+        .agg(F.sum("occurrences").alias("seen"))
+        .groupBy("lang")
+        .agg(F.collect_list(F.struct("bucket", "seen")).alias("buckets"))
+        .orderBy("lang")
+        .limit(MAX_LANGUAGES + 1)
+        .toArrow()
     )
-
-
-def _softmax(scores: Column) -> Column:
-    def shares(odds: Column) -> Column:
-        total = F.aggregate(odds, F.lit(0.0), lambda so_far, each: so_far + each)
-        return bind(total, lambda bound: F.transform(odds, lambda each: each / bound))
-
-    odds = bind(F.array_max(scores), lambda top: F.transform(scores, lambda s: F.exp(s - top)))
-    return bind(odds, shares)
+    if len(per_language) > MAX_LANGUAGES:
+        raise ValueError(f"a detector can tell at most {MAX_LANGUAGES} languages apart")
+    seen = np.zeros((len(per_language), BUCKETS))
+    for row, buckets in zip(seen, per_language["buckets"]):
+        numbers, occurrences = buckets.values.flatten()
+        row[numbers.to_numpy()] = occurrences.to_numpy()
+    return per_language["lang"].to_pylist(), seen
+
+
+def _probabilities(pieces: list[str], weights: np.ndarray) -> list[list[float]] | None:
+    buckets = [_trigram_codes(piece, padded=True) % BUCKETS for piece in pieces]
+    scores = np.array([weights.take(b, axis=1).sum(axis=1, dtype=float) for b in buckets if len(b)])
+    if not scores.size:
+        return None
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return (odds / odds.sum(axis=1, keepdims=True)).T.tolist()

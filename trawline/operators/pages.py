@@ -13,7 +13,7 @@ from trawline.functions.content import main_content
 from trawline.functions.json_values import OBJECT_TYPE
 from trawline.functions.markup import parse_markup
 from trawline.functions.responses import CONTENT_TYPE_KEYS, first_filled_value, is_page
-from trawline.functions.text import head
+from trawline.functions.text import head, is_longer
 from trawline.functions.urls import is_web_url
 from trawline.settings import Extraction
 
@@ -59,7 +59,7 @@ def screen_pages(responses: DataFrame, settings: Extraction) -> DataFrame:
         .when(~content_type.rlike("(?i)html|xml"), "non_html_content")
         .when(~body.contains("<"), "content_not_html_like")
     )
-    truncated = F.length(cleaned) > settings.max_screened_chars
+    truncated = is_longer(cleaned, settings.max_screened_chars)
     return (
         decode_responses(responses.where(is_page()), settings.max_body_bytes)
         .withColumnRenamed("html", "body")
@@ -130,5 +130,5 @@ def _input_fault(settings: Extraction) -> Column:
         F.when(~is_web_url(F.col("url")), "bad_url")
         .when(html.isNull() | (html == ""), "empty_html")
         .when(~html.contains("<"), "not_html")
-        .when(F.length(html) > settings.max_html_chars, "too_large")
+        .when(is_longer(html, settings.max_html_chars), "too_large")
     )

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trawline.cluster.scratch import materialize
 from trawline.functions.times import SECONDS_PER_DAY, period_start
-from trawline.sources.scratch import materialize
 
 # Up to this rank Spark applies a filter on a ranking window before the shuffle too.
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from trawline.functions import addresses, contacts, phones
 from trawline.functions.urls import document_id
 from trawline.operators.contacts import (
-    CONTACT_FIELDS,
     contact_directory,
+    contact_record,
     explode_by_kind,
-    has_contacts,
-    with_contacts,
-    with_numbers,
+    page_numbers,
 )
 from trawline.operators.documents import REQUEST_ORDER
 from trawline.operators.pages import ALL_PARTS, accepted, judge_pages, validate_pages
@@ -62,8 +60,10 @@ def normalize_phones(
 ) -> DataFrame:
     """Bring each page's phone and fax numbers to international form."""
     judged = judge_pages(parsed_requests(spark, source, *_PHONE_PARTS), settings.extraction)
-    numbers = explode_by_kind("phone_number", phone=F.col("phones"), fax=F.col("faxes"))
-    return with_numbers(judged, read_dial_plans(spark, source)).select("request_id", numbers)
+    numbers = F.col("numbers")
+    return judged.withColumn("numbers", page_numbers(read_dial_plans(spark, source))).select(
+        "request_id", explode_by_kind("phone_number", phone=numbers["phones"], fax=numbers["faxes"])
+    )
 
 
 def jsonld_addresses(spark: SparkSession, source: Source | str) -> DataFrame:
@@ -95,8 +95,8 @@ def extract_contacts(
 ) -> DataFrame:
     """Build one record per page of its e-mail addresses, numbers, social links and addresses."""
     judged = judge_pages(parsed_requests(spark, source, *ALL_PARTS), settings.extraction)
-    return with_contacts(judged, read_dial_plans(spark, source)).select(
-        "request_id", has_contacts().alias("has_contacts"), *CONTACT_FIELDS
+    return judged.withColumn("found", contact_record(read_dial_plans(spark, source))).select(
+        "request_id", F.col("found").isNotNull().alias("has_contacts"), "found.*"
     )
 
 
@@ -106,11 +106,13 @@ def company_contact_directory(
     """Gather each company's contact details over the latest version of each of its documents."""
     owned = read_requests(spark, source).where(F.col("company_id") != "")
     pages = accepted(validate_pages(owned, settings.extraction, ALL_PARTS))
-    versions = with_contacts(pages, read_dial_plans(spark, source)).select(
+    versions = pages.select(
         document_id(F.col("company_id"), F.col("url")).alias("document_id"),
-        *("company_id", *REQUEST_ORDER, *CONTACT_FIELDS),
+        *("company_id", *REQUEST_ORDER),
+        contact_record(read_dial_plans(spark, source)).alias("contacts"),
     )
-    return contact_directory(latest_per(versions, ["document_id"], REQUEST_ORDER))
+    latest = latest_per(versions, ["document_id"], REQUEST_ORDER)
+    return contact_directory(latest.select("company_id", "received_at", "contacts.*"))
 
 
 def _address_rows(parsed: DataFrame, found: Column, *fields: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.cluster.parallel import side_by_side, spread
+from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions.admission import UrlRule
 from trawline.functions.responses import fetch_status, stored_depth
 from trawline.operators.discovery import (
@@ -23,13 +25,11 @@ from trawline.operators.ranking import earliest_per, latest_per
 from trawline.plans.fetching import publish_fetch_lists, robots_directives
 from trawline.plans.frontier import due_urls
 from trawline.plans.index import RecordBuilder
-from trawline.plans.steps import side_by_side
 from trawline.settings import DEFAULTS, Settings
 from trawline.sources.frontier import publish_frontier
-from trawline.sources.inputs import Source, read_stored, read_table, spread
+from trawline.sources.inputs import Source, read_state, read_table
 from trawline.sources.lookups import read_rule_set
 from trawline.sources.outputs import Output
-from trawline.sources.scratch import materialize, temporary_tables
 
 # At equal times a URL is discovered, at its least depth, before its own fetch is recorded.
 _ROUND_ORDER = ("event_ts", "is_own", "depth")
@@ -49,7 +49,7 @@ def crawl_round(
     source, out = Source.of(source, checked=True), Output(spark, output)
     frontier = read_table(spark, source, "frontier")
     responses = read_table(spark, source, "responses")
-    index = read_stored(spark, source, "search_index")
+    index = read_state(source, out, "search_index")
     rules = read_rule_set(spark, source, settings.admission.rule_set)
     builder = RecordBuilder(source, out, settings)
     due = check_robots(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.operators import discovery, graph, reports
 from trawline.operators.frontier import add_urls
 from trawline.operators.ranking import latest_per
@@ -12,7 +13,6 @@ from trawline.sources.frontier import publish_frontier
 from trawline.sources.inputs import Source, read_table
 from trawline.sources.lookups import read_rule_set
 from trawline.sources.outputs import Output
-from trawline.sources.scratch import materialize, temporary_tables
 
 
 def robots_sitemaps(spark: SparkSession, source: Source | str) -> DataFrame:
@@ -28,16 +28,21 @@ def sitemap_entries(
 ) -> DataFrame:
     """Expand the fetched sitemaps into URLs, marking those that would not be admitted.
 
-    Sitemaps that are not well formed go to `broken_sitemaps`.
+    Publishes `sitemap_entries`. Sitemaps that are not well formed go to `broken_sitemaps`.
     """
     rules = read_rule_set(spark, source, settings.admission.rule_set)
-    sitemaps = materialize(
-        discovery.read_sitemaps(read_responses(spark, source), settings.extraction.max_body_bytes)
-    )
-    broken = sitemaps.where(F.col("entries").isNull()).drop("entries")
-    Output(spark, output).table("broken_sitemaps").publish(broken)
-    judged = discovery.admit(discovery.sitemap_discoveries(sitemaps), rules, settings.admission)
-    return judged.select("fetch_id", "url", "kind", "lastmod", "depth", "reject_reason")
+    out = Output(spark, output)
+    responses = read_responses(spark, source)
+    with temporary_tables(spark):
+        sitemaps = materialize(
+            discovery.read_sitemaps(responses, settings.extraction.max_body_bytes)
+        )
+        broken = sitemaps.where(F.col("entries").isNull())
+        out.table("broken_sitemaps").publish(broken.drop("entries"))
+        judged = discovery.admit(discovery.sitemap_discoveries(sitemaps), rules, settings.admission)
+        return out.table("sitemap_entries").publish(
+            judged.select("fetch_id", "url", "kind", "lastmod", "depth", "reject_reason")
+        )
 
 
 def seed_from_sitemaps(

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.cluster.scratch import materialize, temporary_tables
+from trawline.functions.provenance import page_facts
 from trawline.operators.documents import (
     DOCUMENT_COLUMNS,
     complete_documents,
@@ -11,12 +13,11 @@ from trawline.operators.documents import (
 )
 from trawline.operators.enrichment import RAW, RENDERED, enrich_pages, judge_renderings
 from trawline.operators.pages import ACCEPTED, ALL_PARTS, NO_CONTENT
-from trawline.plans.steps import accepted_requests, corpus_models, read_responses
-from trawline.settings import DEFAULTS, Settings
+from trawline.plans.steps import accepted_requests, corpus_models
+from trawline.settings import DEFAULTS, Extraction, Settings
 from trawline.sources.inputs import Source, read_optional, read_table
 from trawline.sources.lookups import read_dial_plans
 from trawline.sources.outputs import Output
-from trawline.sources.scratch import materialize, temporary_tables
 
 # The outcome of a rendering that could not be handed to extraction.
 _EXTRACTION_REFUSED = 502
@@ -37,7 +38,7 @@ def extract_documents(
     replies = read_optional(spark, source, "model_replies")
     pages = accepted_requests(spark, source, limits).withColumn("method", F.lit(RAW))
     with temporary_tables(spark):
-        drafts = materialize(draft_documents(pages, read_dial_plans(spark, source), limits))
+        drafts = _stored_drafts(spark, source, pages, limits)
         models = corpus_models(source, out, drafts, limits)
         for task in ("summary", "keywords"):
             drafts = drafts.join(latest_replies(replies, task), "request_id", "left")
@@ -65,7 +66,7 @@ def render_and_extract(
     )
     outcome = F.col("outcome")
     with temporary_tables(spark):
-        judged = materialize(draft_documents(pages, read_dial_plans(spark, source), limits))
+        judged = _stored_drafts(spark, source, pages, limits)
         drafts = judged.where(outcome == ACCEPTED)
         models = corpus_models(source, out, drafts, limits)
         documents = complete_documents(drafts, "url", models, settings.as_of, limits)
@@ -87,8 +88,15 @@ def enrich_fetched_pages(
 ) -> DataFrame:
     """Choose rendered, raw or fallback text for every fetched page, and publish `enriched_pages`."""
     rendered = read_optional(spark, source, "rendered_pages")
-    enriched = enrich_pages(read_responses(spark, source), rendered, settings.extraction)
+    enriched = enrich_pages(read_table(spark, source, "responses"), rendered, settings.extraction)
     result = ("fetch_id", "url", "method", "reason", "status", "text", "extracted_length")
     details = ("fetched_at", "metadata", "input_length", "truncated")
     table = Output(spark, output).table("enriched_pages")
     return table.publish(enriched.select(*result, *details)).select(*result)
+
+
+def _stored_drafts(
+    spark: SparkSession, source: Source | str, pages: DataFrame, settings: Extraction
+) -> DataFrame:
+    plans = read_dial_plans(spark, source)
+    return materialize(draft_documents(pages, plans, settings, page_facts(settings.selectors)))

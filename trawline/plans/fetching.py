@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.cluster.scratch import temporary_tables
 from trawline.functions.responses import body_bytes, is_success
 from trawline.operators import politeness
 from trawline.operators.discovery import own_events, redirect_discoveries
@@ -10,7 +11,6 @@ from trawline.plans.frontier import due_urls
 from trawline.settings import DEFAULTS, Settings
 from trawline.sources.inputs import Source, read_table
 from trawline.sources.outputs import Output
-from trawline.sources.scratch import temporary_tables
 
 
 def robots_directives(

@@ -17,10 +17,11 @@ from trawline.operators.frontier import (
 )
 from trawline.settings import DEFAULTS, Settings
 from trawline.sources.frontier import check_urls, publish_frontier, scan_frontier
-from trawline.sources.inputs import Source, read_table
+from trawline.sources.inputs import Source, read_state, read_table
 from trawline.sources.jdbc import JdbcTable
 from trawline.sources.lines import read_seed_lines
 from trawline.sources.outputs import Output
+from trawline.sources.schemas import columns_of
 
 
 def due_urls(spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,9 +46,12 @@ def inject_seeds(
     output: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Add the seed URLs that the frontier lacks. Bad lines go to `rejected_seeds`."""
+    """Add the seed URLs that the frontier lacks, or start one from them.
+
+    Bad lines go to `rejected_seeds`, each with its reason.
+    """
     out = Output(spark, output)
-    frontier = read_table(spark, source, "frontier")
+    frontier = read_state(source, out, "frontier").select(columns_of("frontier"))
     seeds = parse_seeds(read_seed_lines(spark, source), settings.admission.max_url_length)
     is_good = F.col("reject_reason").isNull()
     out.table("rejected_seeds").publish(seeds.where(~is_good).drop("url"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions.responses import is_page, is_success
 from trawline.operators.discovery import FETCH_ORDER
 from trawline.operators.documents import CorpusModels
@@ -11,11 +12,10 @@ from trawline.operators.index import complete_records, draft_records, upsert_rec
 from trawline.operators.ranking import earliest_per, latest_per
 from trawline.plans.steps import corpus_models
 from trawline.settings import DEFAULTS, Settings
-from trawline.sources.inputs import Source, read_optional, read_stored, read_table
+from trawline.sources.inputs import Source, read_optional, read_state, read_table
 from trawline.sources.lookups import read_dial_plans
 from trawline.sources.outputs import Output, VersionedTable
 from trawline.sources.schemas import columns_of
-from trawline.sources.scratch import materialize, temporary_tables
 
 
 class RecordBuilder:
@@ -52,7 +52,7 @@ def growing_index(source: Source | str, output: Output) -> VersionedTable:
     """The output's `search_index`, which starts as a copy of the source's."""
     index = output.table("search_index")
     if not index.version:
-        index.publish(read_stored(output.spark, source, "search_index"))
+        index.publish(read_state(source, output, "search_index"))
     return index
 
 
@@ -83,7 +83,7 @@ def upsert_search_index(
 ) -> DataFrame:
     """Merge new records into the index, the newest winning, and publish it as `search_index`."""
     out = Output(spark, output)
-    index = read_stored(spark, source, "search_index")
+    index = read_state(source, out, "search_index")
     pages = latest_pages(read_table(spark, source, "responses"))
     merged = upsert_records(index, RecordBuilder(source, out, settings).publish(pages))
     out.table("search_index").publish(merged.drop("action"))

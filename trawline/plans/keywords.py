@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.cluster.scratch import materialize
 from trawline.functions import keywords
 from trawline.functions.arrays import or_empty
 from trawline.operators.documents import latest_replies
@@ -17,7 +18,6 @@ from trawline.plans.steps import accepted_requests, parsed_requests, read_texts,
 from trawline.settings import DEFAULTS, Extraction, Settings
 from trawline.sources.inputs import Source, read_optional, read_table
 from trawline.sources.outputs import Output
-from trawline.sources.scratch import materialize
 
 
 def clean_keywords(spark: SparkSession, source: Source | str) -> DataFrame:
@@ -59,14 +59,16 @@ def tfidf_keywords(
     output: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Rank every text's terms by TF-IDF, and publish the `document_frequencies` for later use.
+    """Rank every text's terms by TF-IDF, and publish them as `ranked_terms`.
 
-    To score a later batch with them, name that table in the source's `tables`.
+    The `document_frequencies` are published too. To score a later batch with them, name that
+    table in the source's `tables`.
     """
-    texts = read_texts(spark, source)
+    out, texts = Output(spark, output), read_texts(spark, source)
     fitted = document_frequencies(texts, "text", settings.extraction)
-    frequencies = saved_model(source, Output(spark, output), "document_frequencies", fitted)
-    return top_terms(texts, "doc_id", "text", frequencies, settings.extraction)
+    frequencies = saved_model(source, out, "document_frequencies", fitted)
+    ranked = top_terms(texts, "doc_id", "text", frequencies, settings.extraction)
+    return out.table("ranked_terms").publish(ranked)
 
 
 def resolve_keywords(
@@ -75,18 +77,19 @@ def resolve_keywords(
     output: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Give every accepted page the keywords of the first source that has any, and name it."""
-    limits = settings.extraction
-    pages, frequencies = _corpus(spark, source, output, limits)
+    """Give every accepted page the keywords of its first source with any, in `page_keywords`."""
+    out, limits = Output(spark, output), settings.extraction
+    pages, frequencies = _corpus(source, out, limits)
     replies = latest_replies(read_optional(spark, source, "model_replies"), "keywords")
     answered = pages.join(replies, "request_id", "left")
-    return fill_keywords(answered, "request_id", frequencies, limits).select(
+    resolved = fill_keywords(answered, "request_id", frequencies, limits).select(
         "request_id",
         "keywords",
         keyword_method().alias("method"),
         F.coalesce("keyword_source", F.lit("none")).alias("source"),
         F.size(or_empty(F.col("keywords"))).alias("keyword_count"),
     )
+    return out.table("page_keywords").publish(resolved)
 
 
 def model_written_keywords(
@@ -98,22 +101,22 @@ def model_written_keywords(
     """Prompt the `keyword_model` for key phrases of every accepted page that declares none.
 
     Where the model fails, or none is configured, they are TF-IDF terms instead, and `source`
-    says so.
+    says so. Publishes `generated_keywords`.
     """
-    pages, frequencies = _corpus(spark, source, output, settings.extraction)
+    out = Output(spark, output)
+    pages, frequencies = _corpus(source, out, settings.extraction)
     lacking = pages.where(F.col("keywords").isNull())
-    return fill_keywords(lacking, "request_id", frequencies, settings.extraction).select(
+    generated = fill_keywords(lacking, "request_id", frequencies, settings.extraction).select(
         "request_id", "url", F.col("keyword_source").alias("source"), "keywords"
     )
+    return out.table("generated_keywords").publish(generated)
 
 
-def _corpus(
-    spark: SparkSession, source: Source | str, output: str | None, settings: Extraction
-) -> tuple[DataFrame, DataFrame]:
+def _corpus(source: Source | str, out: Output, settings: Extraction) -> tuple[DataFrame, DataFrame]:
     """The accepted pages with their own keywords, parsed once, and their document frequencies."""
-    declared = with_own_keywords(accepted_requests(spark, source, settings), settings)
+    declared = with_own_keywords(accepted_requests(out.spark, source, settings), settings)
     pages = materialize(
         declared.select("request_id", "url", "content", "keywords", "keyword_source")
     )
     fitted = document_frequencies(pages, "content", settings)
-    return pages, saved_model(source, Output(spark, output), "document_frequencies", fitted)
+    return pages, saved_model(source, out, "document_frequencies", fitted)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions import languages
-from trawline.functions.arrays import or_empty
 from trawline.operators.languages import (
     LanguageDetector,
     fill_languages,
@@ -14,9 +14,8 @@ from trawline.operators.languages import (
 )
 from trawline.plans.steps import accepted_requests, parsed_requests, read_texts, saved_model
 from trawline.settings import DEFAULTS, Settings
-from trawline.sources.inputs import Source, read_table
+from trawline.sources.inputs import Source
 from trawline.sources.outputs import Output
-from trawline.sources.scratch import materialize, temporary_tables
 
 # One text in so many is kept from the detector, so that its accuracy can be measured on them.
 HOLD_OUT_ONE_IN = 5
@@ -50,21 +49,21 @@ def detect_languages(
     output: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Learn a detector from labelled texts, publish it as `trigram_counts`, and score every text."""
-    texts = read_texts(spark, source)
+    """Learn a detector from labelled texts and give every text its likely languages.
+
+    Publishes the detector's `trigram_counts`, and the result as `text_languages`.
+    """
+    out, texts = Output(spark, output), read_texts(spark, source)
     held_out = F.col("doc_id") % HOLD_OUT_ONE_IN == 0
-    fitted = trigram_counts(texts.where(~held_out))
-    counts = saved_model(source, Output(spark, output), "trigram_counts", fitted)
-    detected = LanguageDetector(counts).detect(texts, "doc_id", "text", settings.extraction)
-    return (
-        read_table(spark, source, "documents")
-        .join(detected, "doc_id", "left")
-        .select(
-            "doc_id",
-            held_out.alias("held_out"),
-            *[or_empty(F.col(name)).alias(name) for name in ("languages", "probabilities")],
-        )
+    counts = saved_model(source, out, "trigram_counts", trigram_counts(texts.where(~held_out)))
+    likely = LanguageDetector(counts).likely_languages(F.col("text"), settings.extraction)
+    detected = texts.withColumn("likely", likely).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("likely.language").alias("languages"),
+        F.col("likely.probability").alias("probabilities"),
     )
+    return out.table("text_languages").publish(detected)
 
 
 def resolve_languages(
@@ -73,18 +72,22 @@ def resolve_languages(
     output: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Give every accepted page its declared languages, or those learned from declaring pages."""
-    limits = settings.extraction
+    """Give every accepted page its declared languages, or those learned from declaring pages.
+
+    Publishes the detector's `trigram_counts`, and the result as `page_languages`.
+    """
+    out, limits = Output(spark, output), settings.extraction
     pages = materialize(
         accepted_requests(spark, source, limits).select(
             "request_id", "content", languages.declared_languages().alias("declared")
         )
     )
     fitted = trigram_counts(labelled_by_declaration(pages))
-    counts = saved_model(source, Output(spark, output), "trigram_counts", fitted)
-    return fill_languages(pages, "request_id", LanguageDetector(counts), limits).select(
+    detector = LanguageDetector(saved_model(source, out, "trigram_counts", fitted))
+    resolved = fill_languages(pages, detector, limits).select(
         "request_id",
         F.size("declared").alias("declared_count"),
         "languages",
         F.col("language_method").alias("method"),
     )
+    return out.table("page_languages").publish(resolved)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.cluster.parallel import spread
 from trawline.functions import content, provenance
 from trawline.functions.arrays import bind
 from trawline.functions.json_values import as_string
@@ -19,9 +20,9 @@ from trawline.functions.selectors import (
 from trawline.functions.text import head, non_empty, squish, word_count
 from trawline.functions.urls import document_id, host_of, is_web_url
 from trawline.operators import pages
-from trawline.plans.steps import parsed_requests, read_requests, read_responses
+from trawline.plans.steps import parsed_requests, read_requests
 from trawline.settings import DEFAULTS, Selectors, Settings
-from trawline.sources.inputs import Source, TextFiles, read_table, spread
+from trawline.sources.inputs import Source, TextFiles, read_table
 from trawline.sources.lines import read_json_lines
 from trawline.sources.outputs import Output
 from trawline.sources.schemas import columns_of

@@ -9,7 +9,6 @@ from trawline.operators.enrichment import enrich_pages
 from trawline.operators.frontier import date_has_come
 from trawline.operators.politeness import check_robots
 from trawline.plans.fetching import robots_directives
-from trawline.plans.steps import read_responses
 from trawline.settings import DEFAULTS, Settings
 from trawline.sources.frontier import scan_frontier
 from trawline.sources.inputs import Source, read_optional, read_table
@@ -91,7 +90,7 @@ def extraction_method_report(
 ) -> DataFrame:
     """Show per host how often text came from a rendering, raw HTML or a fallback, and why."""
     rendered = read_optional(spark, source, "rendered_pages")
-    enriched = enrich_pages(read_responses(spark, source), rendered, settings.extraction)
+    enriched = enrich_pages(read_table(spark, source, "responses"), rendered, settings.extraction)
     return reports.method_shares(enriched)
 
 

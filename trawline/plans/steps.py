@@ -1,18 +1,16 @@
 """Steps that several jobs share."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from trawline.cluster.parallel import side_by_side, spread
 from trawline.operators.documents import CorpusModels
 from trawline.operators.keywords import document_frequencies
 from trawline.operators.languages import LanguageDetector, labelled_by_declaration, trigram_counts
 from trawline.operators.pages import ALL_PARTS, accepted, parse_pages, validate_pages
 from trawline.settings import Extraction
-from trawline.sources.inputs import Source, read_table, spread
+from trawline.sources.inputs import Source, read_table
 from trawline.sources.outputs import Output
 
 
@@ -70,13 +68,3 @@ def corpus_models(
             lambda: LanguageDetector(saved_model(source, output, "trigram_counts", counts, tag)),
         )
     )
-
-
-def side_by_side(spark: SparkSession, *steps: Callable) -> list:
-    """The results of independent steps, submitted together so that none leaves executors idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
-            for step in steps
-        ]
-        return [step.result() for step in running]

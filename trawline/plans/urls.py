@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.cluster.parallel import spread
 from trawline.functions import admission, urls
 from trawline.operators.discovery import admit
 from trawline.settings import DEFAULTS, Settings
-from trawline.sources.inputs import Source, read_table, spread
+from trawline.sources.inputs import Source, read_table
 from trawline.sources.lookups import read_rule_set, read_rule_sets
 from trawline.sources.outputs import Output
 

@@ -46,6 +46,8 @@ class Admission:
     segment_repeat_limit: int = 3
     max_depth: int = 2
     rule_set: str = "standard"
+    # Strip session ids and tracking parameters from discovered URLs instead of refusing them.
+    rewrite_urls: bool = False
     # "host" and "domain" refuse links that leave the host or domain they were found on.
     scope: str = "any"
     multi_label_suffixes: tuple[str, ...] = (

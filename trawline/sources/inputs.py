@@ -9,12 +9,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.cluster.storage import Location
 from trawline.sources.jdbc import JdbcTable
-from trawline.sources.outputs import VersionedTable
+from trawline.sources.outputs import Output, VersionedTable
 from trawline.sources.schemas import SCHEMAS, check_schema, columns_of, schema_of
-from trawline.sources.storage import Location
-
-BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -91,23 +89,15 @@ def read_optional(spark: SparkSession, source: Source | str, table: str) -> Data
     return empty_table(spark, table)
 
 
+def read_state(source: Source | str, output: Output, table: str) -> DataFrame:
+    """A table that a job carries forward: the source's, else the output's, else an empty one."""
+    if Source.of(source).find(output.spark, table):
+        return read_stored(output.spark, source, table)
+    if output.table(table).version:
+        return output.table(table).read()
+    return empty_table(output.spark, table)
+
+
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """No rows, with the table's schema."""
     return spark.createDataFrame([], SCHEMAS[table]).limit(0)
-
-
-def stored_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of the rows, which for a scan is that of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """A scan shared out over all cores by a unique key, if it is too small to reach them itself.
-
-    Parsing costs far more per byte than reading, so a few files would otherwise keep most of the
-    cluster idle. A large scan is left alone and its pages are never shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes(rows) >= cores * BYTES_PER_TASK or len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores, key)

@@ -3,10 +3,10 @@
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from trawline.cluster.storage import Location
 from trawline.functions.admission import DEFAULT_RULE_SETS, UrlRule
 from trawline.functions.phones import DialPlan
 from trawline.sources.inputs import Source, TextFiles, read_table
-from trawline.sources.storage import Location
 
 MAX_URL_RULES = 10_000
 # There are no more two-letter country codes than this.

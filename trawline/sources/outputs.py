@@ -20,9 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trawline.cluster.scratch import new_folder
+from trawline.cluster.storage import Location
 from trawline.operators.ranking import latest_per
-from trawline.sources.scratch import new_folder
-from trawline.sources.storage import Location
 
 # Spark's default format for JSON timestamps stops at milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}

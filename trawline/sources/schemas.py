@@ -1,12 +1,6 @@
 """The schemas of the input tables."""
 
-from pyspark.sql.types import (
-    DataType,
-    NumericType,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import DataType, NumericType, StructType, TimestampNTZType, TimestampType
 
 SCHEMAS = {
     # The crawl queue, one row per known URL.

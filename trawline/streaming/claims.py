@@ -9,12 +9,12 @@ end. A straggler that comes later still, and changes the result, supersedes that
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.cluster.scratch import materialize
 from trawline.functions.times import MICROS_PER_SECOND
 from trawline.operators.claims import settle_claims
 from trawline.settings import DEFAULTS, Settings
 from trawline.sources.inputs import Source, empty_table
 from trawline.sources.outputs import Output
-from trawline.sources.scratch import materialize
 from trawline.streaming.feeds import has_ended, open_stream, run_batches
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.cluster.parallel import side_by_side
 from trawline.operators.discovery import admit, admitted, own_events, response_discoveries
-from trawline.plans.steps import side_by_side
 from trawline.settings import DEFAULTS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.lookups import read_rule_set

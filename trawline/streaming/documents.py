@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trawline.cluster.parallel import side_by_side, spread
+from trawline.cluster.scratch import materialize
 from trawline.functions.text import word_count
-from trawline.operators.documents import REQUEST_ORDER, with_identity
+from trawline.operators.documents import REQUEST_ORDER, identity
 from trawline.operators.pages import CONTENT_PARTS, validate_pages
-from trawline.plans.steps import side_by_side
 from trawline.settings import DEFAULTS, Settings
-from trawline.sources.inputs import Source, spread
+from trawline.sources.inputs import Source
 from trawline.sources.outputs import Output
-from trawline.sources.scratch import materialize
 from trawline.streaming.feeds import open_stream, run_batches
 
 _DOCUMENT = (
@@ -39,7 +39,7 @@ def stream_extract_documents(
         pages = spread(requests, "request_id").withColumnRenamed("html_content", "html")
         judged = validate_pages(pages, limits, (*CONTENT_PARTS, "texts"))
         extracted = materialize(
-            with_identity(judged, limits.selectors)
+            judged.withColumns(identity(limits.selectors))
             .withColumn("word_count", word_count(F.col("content")))
             .select(*columns, "outcome", "reason")
         )

@@ -5,12 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from trawline.cluster.parallel import BYTES_PER_TASK, stored_bytes
+from trawline.cluster.scratch import temporary_tables
+from trawline.cluster.storage import Location
 from trawline.settings import Streaming
-from trawline.sources.inputs import BYTES_PER_TASK, Source, read_table, stored_bytes
+from trawline.sources.inputs import Source, read_table
 from trawline.sources.outputs import Output
 from trawline.sources.schemas import SCHEMAS
-from trawline.sources.scratch import temporary_tables
-from trawline.sources.storage import Location
 
 # The columns that give each log's order of arrival.
 ARRIVAL_ORDER = {
