@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -52,6 +53,16 @@ def tables(crawl) -> dict[str, list[dict]]:
     return _read(Path(crawl))
 
 
+@pytest.fixture(scope="session")
+def database(crawl):
+    """The same tables as DuckDB views."""
+    connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
+    for table in SAMPLE_TABLES:
+        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{crawl}/{table}.parquet'")
+    return connection
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes Spark settings until the end of the test."""

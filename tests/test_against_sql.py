@@ -1,9 +1,7 @@
 """Each relational job returns what its SQL statement says."""
 
-import duckdb
 import pytest
 
-from tests.conftest import SAMPLE_TABLES
 from tests.tables import assert_same_rows
 from trawline.jobs import all_jobs
 from trawline.plans.sql import fetching, frontier, reports, texts, urls
@@ -18,15 +16,6 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def database(crawl):
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for table in SAMPLE_TABLES:
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{crawl}/{table}.parquet'")
-    return connection
-
-
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_sql(spark, crawl, database, job):
     expected = database.sql(STATEMENTS[job]).to_arrow_table()

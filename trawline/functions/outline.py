@@ -44,9 +44,12 @@ BLOCK_TAGS = _HEADINGS | _tags(
 _MAX_DEPTH = 512
 
 _IN_TAG = r"""(?:[^>=]+|=[\t\n\f ]*(?:"[^"]*"?|'[^']*'?|[^\t\n\f >]*))*+"""
+_IN_COMMENT = r"(?:(?!-->|<!--|</?(?P=raw)).)*+"
+# Inside a script, a comment hides the end tags of the scripts that it writes.
+_WRITTEN_SCRIPTS = rf"(?ai:!--(?:{_IN_COMMENT}<script{_IN_COMMENT}</script)+)"
 _TOKEN = re.compile(
     r"<(?:(?P<raw>(?ai:script|style|title|textarea|iframe|noembed|noframes|xmp))(?=[\t\n\f />])"
-    rf"({_IN_TAG})>([^<]*(?:<(?!/(?ai:(?P=raw))[\t\n\f />])[^<]*)*+)"
+    rf"({_IN_TAG})>([^<]*(?:<(?!/(?ai:(?P=raw))[\t\n\f />]){_WRITTEN_SCRIPTS}?[^<]*)*+)"
     rf"|(/?)([a-zA-Z][^\t\n\f />]*+)({_IN_TAG})>"
     r"|!--(?:-?>|.*?--!?>|.*)|/?[a-zA-Z].*|(?:[!?]|/(?=.))[^>]*>?)",
     re.DOTALL,

@@ -253,18 +253,25 @@ def _updated(group: Any, changes: Mapping[str, Any]) -> Any:
     known = {setting.name for setting in dataclasses.fields(group)}
     if unknown := sorted(set(changes) - known):
         raise ValueError(f"unknown settings in {type(group).__name__}: {', '.join(unknown)}")
-    values = {name: _converted(getattr(group, name), value) for name, value in changes.items()}
+    values = {name: _converted(name, getattr(group, name), new) for name, new in changes.items()}
     return dataclasses.replace(group, **values)
 
 
-def _converted(current: Any, value: Any) -> Any:
+def _converted(name: str, current: Any, value: Any) -> Any:
     """`value`, as a settings file spells it, in the type of the setting that it replaces."""
-    if dataclasses.is_dataclass(current) and isinstance(value, Mapping):
-        return _updated(current, value)
-    if isinstance(current, tuple):
-        return (value,) if isinstance(value, str) else tuple(value)
-    if isinstance(current, datetime) and isinstance(value, str):
-        return datetime.fromisoformat(value)
+    match current, value:
+        case _, Mapping() if dataclasses.is_dataclass(current):
+            return _updated(current, value)
+        case tuple(), list():
+            return tuple(value)
+        case tuple(), str():
+            return (value,)
+        case datetime(), str():
+            return datetime.fromisoformat(value)
+        case float(), int():
+            return float(value)
+        case (bool() | int() | float()), (str() | list() | dict()):
+            raise ValueError(f"{name} must be of type {type(current).__name__}, not {value!r}")
     return value
 
 
