@@ -133,6 +133,7 @@ PAGES = [
     "",
     " \n",
     "tagless\u00a0text &amp; more",
+    f"<noscript><p>{PROSE}</p></noscript><div>Loading</div>",
     f"<p>{'x' * 49}",
     f"<p>{'\U0001f600' * 50}",
     page("<p>cut off in a t<a href='/nowhere"),

@@ -77,16 +77,21 @@ def expected_upsert(tables):
 
 
 def assert_matches(rows, key, expected):
-    """Compare the fields that both sides have. A text with words must get what is generated."""
+    """Compare the fields that both sides have, and expect the generated ones to be filled.
+
+    Only a language may stay undetected, and rarely: for text in letters that none was learned with.
+    """
     assert sorted(row[key] for row in rows) == sorted(expected)
+    undetected = 0
     for row in [row.asDict() for row in rows]:
         for name in row.keys() & expected[row[key]].keys():
             wanted = expected[row[key]][name]
-            if wanted is GENERATED:
-                text = row.get("content") or row["text"]
-                assert row[name] or not any(map(str.isalpha, text)), (row[key], name)
-            else:
+            if wanted is not GENERATED:
                 assert plain(row[name]) == plain(wanted), (row[key], name)
+            elif not row[name] and any(map(str.isalpha, row.get("content") or row["text"])):
+                assert name == "languages", (row[key], name)
+                undetected += 1
+    assert undetected <= len(rows) / 500
 
 
 def test_jsonld_items_keep_order_types_and_last_values(spark, crawl, tables):

@@ -27,7 +27,7 @@ def blocks(html):
         ("<form>a<form>b</form>c", [("form", "ab"), ("", "c")]),
         ("<div/>a</br>b", [("div", "a b")]),
         ("<body>a<noscript><p>b</p></noscript>c", [("", "ac")]),
-        ("<head><noscript><p>a</p></noscript>", [("p", "a")]),
+        ("<noscript><p>a</p></noscript><title>b</title>c", [("", "c")]),
         ("<title>a<p>b</TITLE ><textarea><p>&lt;</textarea>", [("", "<p><")]),
         ("<script>'</scripts><p>'</script>a<style>b", [("", "a")]),
         ("<script><!-- write('<script></script>'); x(); --></script>a", [("", "a")]),

@@ -1,8 +1,9 @@
 """The one step of reading HTML that needs a stack: which text lies inside which element.
 
 It follows the tokenizer and the implied end tags of the HTML standard, with scripting off.
-Misplaced content is not moved, as browsers move stray text out of tables. What the elements
-*mean* is decided by Spark expressions over the flat lists that come out.
+Misplaced content stays where it was written, whereas browsers move it out of tables and out of a
+`noscript` in the head. What the elements *mean* is decided by Spark expressions over the flat
+lists that come out.
 """
 
 import re
@@ -132,8 +133,8 @@ class Outline:
                 self._link_chars += len("".join(self._words(text)))
 
     def _enter_body(self) -> None:
-        self._close_from(0)
-        self._in_body = True
+        if not self._open["noscript"]:
+            self._in_body = True
 
     def _start(self, tag: str, source: str) -> None:
         if not self._in_body and tag not in _HEAD_CONTENT:
