@@ -143,7 +143,8 @@ def text_addresses(html):
 def merged_addresses(html):
     """The addresses, each with its source in front."""
     merged = {}
-    for source, read in dict(jsonld=jsonld_addresses, tag=tag_addresses, text=text_addresses).items():
+    readers = {"jsonld": jsonld_addresses, "tag": tag_addresses, "text": text_addresses}
+    for source, read in readers.items():
         for address in read(html):
             merged.setdefault(squish(address[-1]).lower(), (source, *address))
     return list(merged.values())

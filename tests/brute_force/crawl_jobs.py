@@ -12,6 +12,7 @@ from tests.brute_force.dom import parse
 AS_OF = datetime(2024, 1, 16, tzinfo=UTC)
 MAX_BODY = 5 * 1024 * 1024
 CHARSETS = "UTF-8 UTF-16LE US-ASCII ISO-8859-1 ISO-8859-15 windows-1252 windows-1256 Shift_JIS"
+CONTENT_TYPE_KEYS = "Content-Type parse.Content-Type http.content.type"
 CHARSET_KEYS = "charset parse.charset parse.Content-Encoding Content-Encoding Content-Type"
 
 
@@ -67,9 +68,9 @@ def decode(response):
 
 
 def screen(response):
-    """The content type, the reason for rejection, the screened HTML, its length and if it is cut."""
+    """The content type, any reason for rejection, the screened HTML, its length, and if cut."""
     body = decode(response)[1]
-    types = [value(response, k) for k in ("Content-Type", "parse.Content-Type", "http.content.type")]
+    types = [value(response, key) for key in CONTENT_TYPE_KEYS.split()]
     content_type = next((text for text in types if text and text.strip()), None)
     if not body:
         reason = "empty_html"

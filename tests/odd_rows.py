@@ -24,7 +24,8 @@ def jsonld(*blocks: str) -> str:
 
 
 def request(html, url=f"{SITE}/request", seconds=0, **columns) -> dict:
-    return dict(request_id=next(_ids), url=url, html_content=html, received_at=at(seconds), **columns)
+    known = dict(request_id=next(_ids), url=url, html_content=html, received_at=at(seconds))
+    return known | columns
 
 
 def response(url, body=None, code=200, seconds=10, depth=0, metadata=None) -> dict:
@@ -146,7 +147,8 @@ PAGES = [
         "<ul class='big\tCOMMENTS'><li>reader</ul><span class=comment>inline</span></DIV>"
     ),
     page(
-        "<h1> </h1><h1>Second <i>head</i>ing</h1><span itemprop=author content=' '>A <b>B</b></span>"
+        "<h1> </h1><h1>Second <i>head</i>ing</h1>"
+        "<span itemprop=author content=' '>A <b>B</b></span>"
         "<time datetime=later></time><time itemprop=datePublished datetime=' 2020\n01 '></time>",
         "<title> </title><meta name=Description content='&amp;lt;b&amp;gt; &amp;#x1F600;&amp;copy'>"
         "<meta name=description content='' value='By value'><meta name=description content=Second>"
@@ -284,10 +286,10 @@ ODD_ROWS = {
     "frontier": [
         *[queued(url) for url in URLS],
         *[queued(url, "FETCHING") for url in sorted({r["url"] for r in CLAIM_LOG} - set(URLS))],
-        *[queued(f"{SITE}/{path}", seconds=0) for path in ("", "twice", "map.xml", "self", "silent")],
+        *[queued(f"{SITE}/{p}", seconds=0) for p in ("", "twice", "map.xml", "self", "silent")],
         queued(f"{SITE}/hop/0", "DISCOVERED", depth=None),
         queued(f"{SITE}/not-yet", seconds=0.000001),
-        *[queued(f"{SITE}/status/{n}", s) for n, s in enumerate([None, "", "new", "a/b=c", "NULL"])],
+        *[queued(f"{SITE}/status/{s}", s) for s in (None, "", "new", "a/b=c", "NULL")],
     ],
     "start_urls": [
         dict(line_id=next(_ids), line=line)
@@ -315,7 +317,7 @@ ODD_ROWS = {
         rendering(f"{SITE}/latin", ""),
     ],
     "extract_requests": [
-        *[request(html, f"https://odd.co.UK/{n}", company_id="odd") for n, html in enumerate(PAGES)],
+        *[request(html, f"http://odd.co.UK/{n}", company_id="odd") for n, html in enumerate(PAGES)],
         request(PAGES[-1], "https://odd.ir/", company_id="odd"),
         request(page(), None),
         request(page(), "HTTPS://odd.example:443/same#a", 9, fetch_metadata='{"title": " Hint "}'),
@@ -325,10 +327,12 @@ ODD_ROWS = {
     ],
     "model_replies": [
         dict(request_id=-n, task="keywords", reply=reply, replied_at=at(0))
-        for n, replies in enumerate(
-            [(None, "1. Cloud, 2) R&D;\n 3D printing\n- 4. a_-b\n\n 5 x y"), ("· 12 one",), (" ",)], 1
-        )
-        for reply in replies
+        for n, reply in [
+            (1, None),
+            (1, "1. Cloud, 2) R&D;\n 3D printing\n- 4. a_-b\n\n 5 x y"),
+            (2, "· 12 one"),
+            (3, " "),
+        ]
     ],
     "search_index": [
         dict(url=f"{SITE}/twice", text="", keywords=[None, "a-b,The"], indexed_at=at(10)),

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import crawl_jobs, urls
-from tests.odd_rows import claim, event, queued, response, robots
+from tests.odd_rows import SITE, claim, event, queued, response, robots
 from tests.tables import assert_same_rows, at, write_tables
 from trawline.plans.fetching import polite_fetch_lists
 from trawline.plans.reports import approx_claim_latency, approx_urls_per_host, sample_fetches
@@ -51,7 +51,7 @@ def test_requests_are_spaced_by_the_hosts_delay(spark, tmp_path):
 
 
 def test_the_sample_takes_all_fetches_of_one_url_in_ten(spark, tmp_path):
-    fetches = [response(f"https://one.example/{n % 2000}", n % 2 * "ab" or None) for n in range(4000)]
+    fetches = [response(f"{SITE}/{n}", body) for body in ("ab", None) for n in range(2000)]
     rows = sample_fetches(spark, write_tables(tmp_path, responses=fetches)).collect()
     chosen = Counter(row.url for row in rows)
     assert abs(len(chosen) - 200) <= 1.5 * math.sqrt(2000) and set(chosen.values()) == {2}

@@ -83,8 +83,9 @@ def test_robots_wildcards(spark):
 
 
 def test_entities(spark):
-    pieces = "& & ; amp lt not in copy Aacute hellip x é &#233 &#x1F600; &#0; &#128; &#xD800;".split()
-    samples = strings([*pieces, "&#99999999999999999999;", "&#x81;", "&#"])
+    names = "& & ; amp lt not in copy Aacute hellip x é"
+    numbers = "&# &#233 &#x1F600; &#0; &#128; &#x81; &#xD800; &#99999999999999999999;"
+    samples = strings([*names.split(), *numbers.split()])
     assert_agree(spark, decode_entities, unescape, samples)
 
 

@@ -1,4 +1,4 @@
-"""Summaries, detected languages, model replies and provenance, which have no single right answer."""
+"""Summaries, detected languages, model replies and provenance: results that are estimates."""
 
 import math
 import re

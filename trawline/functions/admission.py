@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trawline.functions.arrays import bind
 from trawline.functions.urls import (
     TRACKING_PARAMETERS,
     is_web_url,
@@ -87,15 +88,15 @@ def is_allowing(rule_no: Column, rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(rule_no.isin(allowing), F.lit(False))
 
 
-def same_host(source_url: Column, url: Column) -> Column:
-    """Whether both URLs are well formed and have one host, in any case."""
-    return _both_equal(F.lower(parsed_host(source_url)), F.lower(parsed_host(url)))
+def same_host(source_host: Column, host: Column) -> Column:
+    """Whether two parsed hosts are equal in any case; false if either URL was malformed."""
+    return _both_equal(F.lower(source_host), F.lower(host))
 
 
-def same_domain(source_url: Column, url: Column, multi_label_suffixes: Sequence[str]) -> Column:
-    """Whether both URLs are well formed and have one registered domain."""
-    hosts = parsed_host(source_url), parsed_host(url)
-    return _both_equal(*[registered_domain(host, multi_label_suffixes) for host in hosts])
+def same_domain(source_host: Column, host: Column, multi_label_suffixes: Sequence[str]) -> Column:
+    """Whether two parsed hosts have one registered domain; false if either URL was malformed."""
+    domains = [registered_domain(each, multi_label_suffixes) for each in (source_host, host)]
+    return _both_equal(*domains)
 
 
 def reject_reason(rules: Sequence[UrlRule], settings: Admission) -> Column:
@@ -112,14 +113,18 @@ def reject_reason(rules: Sequence[UrlRule], settings: Admission) -> Column:
         .when(F.coalesce("depth", F.lit(0)) > settings.max_depth, "too_deep")
     )
     if settings.scope != "any":
-        source_url = F.col("source_url")
-        if settings.scope == "host":
-            stays = same_host(source_url, url)
-        else:
-            stays = same_domain(source_url, url, settings.multi_label_suffixes)
-        reason = reason.when(source_url.isNotNull() & ~stays, "out_of_scope")
+        reason = reason.when(_leaves_scope(F.col("source_url"), url, settings), "out_of_scope")
     return reason.when(~is_allowing(deciding_rule_no(url, rules), rules), "rule")
 
 
+def _leaves_scope(source_url: Column, url: Column, settings: Admission) -> Column:
+    def stays(hosts: Column) -> Column:
+        if settings.scope == "host":
+            return same_host(hosts[0], hosts[1])
+        return same_domain(hosts[0], hosts[1], settings.multi_label_suffixes)
+
+    return source_url.isNotNull() & ~bind(F.array(parsed_host(source_url), parsed_host(url)), stays)
+
+
 def _both_equal(left: Column, right: Column) -> Column:
     return F.coalesce(left == right, F.lit(False))

@@ -5,8 +5,8 @@ import re
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from trawline.functions.batches import per_row
 from trawline.functions.responses import metadata_value
 from trawline.functions.text import non_empty
 
@@ -54,15 +54,9 @@ def decode_body(content: Column, charset: Column) -> Column:
     charsets and fails on bad bytes, so those bodies, and only those, go to Python.
     """
     is_utf8 = charset == DEFAULT_CHARSET
-    decode_others = F.arrow_udf(_decode_batch, StringType()).asNondeterministic()
-    return F.when(is_utf8, F.make_valid_utf8(content.cast("string"))).otherwise(
-        decode_others(F.when(~is_utf8, content), charset)
-    )
+    others = per_row(_decode, pa.string(), F.when(~is_utf8, content), charset)
+    return F.when(is_utf8, F.make_valid_utf8(content.cast("string"))).otherwise(others)
 
 
-def _decode_batch(bodies: pa.Array, charsets: pa.Array) -> pa.Array:
-    texts = [
-        None if body is None else body.decode(charset, "replace")
-        for body, charset in zip(bodies.to_pylist(), charsets.to_pylist())
-    ]
-    return pa.array(texts, pa.string())
+def _decode(body: bytes | None, charset: str) -> str | None:
+    return None if body is None else body.decode(charset, "replace")

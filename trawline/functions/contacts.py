@@ -13,8 +13,8 @@ from trawline.functions.urls import parsed_host
 
 # The shape of an e-mail address.
 EMAIL = r"[a-zA-Z0-9._%+-]++@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
-# Skips whole words up to the next address. A plain search is quadratic in runs such as base64.
-_UP_TO_EMAIL = rf"\G(?:[^a-zA-Z0-9._%+-]++|(?!{EMAIL})[a-zA-Z0-9._%+-]++)*+"
+# Trying only where a word starts, or the last match ended, keeps long runs such as base64 linear.
+_EMAIL_START = r"(?:(?<![\w.%+-])|\G)"
 
 # What follows the scheme in a link to each platform. `.example` is for sample crawls.
 SOCIAL_PREFIXES = {
@@ -43,8 +43,8 @@ def sorted_set(*arrays: Column) -> Column:
 @cache
 def emails() -> Column:
     """The address-shaped strings anywhere in the raw HTML, and the targets of mailto links."""
-    html = F.col("html")
-    written = F.when(html.contains("@"), matches(html, f"{_UP_TO_EMAIL}({EMAIL})", 1))
+    with_at_sign = F.filter(F.split("html", "<"), lambda piece: piece.contains("@"))
+    written = matches(F.array_join(with_at_sign, "<"), _EMAIL_START + EMAIL)
     linked = F.transform(
         hrefs(), lambda href: trim(F.regexp_extract(href, r"(?i)\Amailto:([^?]*)", 1))
     )

@@ -73,7 +73,7 @@ def jsonld_keywords(limit: int) -> Column:
 
 @cache
 def own_keywords(limit: int) -> Column:
-    """The `keywords` of the meta tags or else of JSON-LD, with their `keyword_source`; else null."""
+    """The `keywords` of meta tags or else JSON-LD, with their `keyword_source`; else null."""
     lists = {"meta": meta_keywords(limit), "jsonld": jsonld_keywords(limit)}
     sources = [
         F.struct(found.alias("keywords"), F.lit(source).alias("keyword_source"))

@@ -1,13 +1,13 @@
 """Reading HTML into flat array columns, in one Arrow pass per page."""
 
 import json
+import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
+from trawline.functions.batches import per_row
 from trawline.functions.outline import Outline, parse_attributes
 
 _POSITIONS = ("first_text", "end_text", "first_block", "end_block")
@@ -41,19 +41,15 @@ def parse_markup(html: Column, parts: Sequence[str]) -> Column:
     fields = [(part, _PART_TYPES[part]) for part in parts]
     result_type = pa.struct([("unreadable", pa.bool_()), *fields])
 
-    def parse_html(pages: pa.Array) -> pa.Array:
-        return pa.array([_read_page(page or "", parts) for page in pages.to_pylist()], result_type)
+    def read_page(page: str | None) -> tuple:
+        try:
+            outline = Outline(page or "")
+            return (False, *[_part(outline, part) for part in parts])
+        except Exception:
+            logging.getLogger(__name__).warning("a page could not be read", exc_info=True)
+            return (True, *[[] for _ in parts])
 
-    # Nondeterministic only so that a filter on the result cannot copy the call into the plan.
-    return F.arrow_udf(parse_html, from_arrow_type(result_type)).asNondeterministic()(html)
-
-
-def _read_page(html: str, parts: tuple[str, ...]) -> tuple:
-    try:
-        outline = Outline(html)
-        return (False, *[_part(outline, part) for part in parts])
-    except Exception:
-        return (True, *[[] for _ in parts])
+    return per_row(read_page, result_type, html)
 
 
 def _part(outline: Outline, part: str) -> list:

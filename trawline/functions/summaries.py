@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from trawline.functions.arrays import or_empty
+from trawline.functions.batches import per_row
 from trawline.functions.text import is_filled, non_empty, snippet
 
 _WORD = re.compile(r"[^\W_]+")
@@ -28,11 +28,10 @@ def split_sentences(text: Column) -> Column:
 def central_positions(sentences: Column, count: int) -> Column:
     """The ascending positions of the sentences that weigh most in the text's main topics."""
 
-    def rank_sentences(texts: pa.Array) -> pa.Array:
-        picks = [_pick(text or [], count) for text in texts.to_pylist()]
-        return pa.array(picks, pa.list_(pa.int32()))
+    def pick_sentences(text: list[str] | None) -> list[int]:
+        return _pick(text or [], count)
 
-    return F.arrow_udf(rank_sentences, ArrayType(IntegerType()))(sentences)
+    return per_row(pick_sentences, pa.list_(pa.int32()), sentences)
 
 
 def summary_of(sentences: Column, positions: Column, max_chars: int) -> Column:

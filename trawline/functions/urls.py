@@ -24,7 +24,7 @@ SESSION_PARAMETER = r"(?i:_?(?:l|j|bv_)?(?:sid|phpsessid|sessionid))"
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*"
 _ORIGIN = rf"\A{_SCHEME}://[^/?#]+"
 _AUTHORITY = (
-    r"(?:[^/?#]*@)?+(\[[0-9A-Fa-f:.]+\]|[^\p{IsWhite_Space}:/?#]+)(?::[0-9]*)?(?:[/?#]|\z)"
+    r"(?:[^/?#@]*+@)*+(\[[0-9A-Fa-f:.]+\]|[^\p{IsWhite_Space}:/?#]+)(?::[0-9]*)?(?:[/?#]|\z)"
 )
 # Any URL reference, as scheme with authority, path, and query with its question mark.
 _PARTS = rf"\A((?:{_SCHEME}:)?(?://[^/?#]*)?)([^?#]*)([^#]*)"

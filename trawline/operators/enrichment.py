@@ -25,37 +25,38 @@ RAW = "main_content"
 FALLBACK = "fallback"
 
 
-def judge_renderings(
-    rendered_pages: DataFrame, settings: Extraction, parts: Sequence[str] = CONTENT_PARTS
-) -> DataFrame:
-    """Each URL's latest rendering, as `validate_pages` returns it."""
+def latest_renderings(rendered_pages: DataFrame) -> DataFrame:
+    """Each URL's latest rendering, as a page."""
     renderings = rendered_pages.withColumnRenamed("html_content", "html")
-    latest = latest_per(renderings, ["url"], ["timestamp_ms", "html", "fetch_metadata"])
-    return validate_pages(spread(latest, F.xxhash64("url")), settings, parts)
+    return latest_per(renderings, ["url"], ["timestamp_ms", "html", "fetch_metadata"])
 
 
-def renderings_of(responses: DataFrame, rendered_pages: DataFrame) -> DataFrame:
-    """The renderings that a batch of responses needs, so that no others are parsed."""
-    return rendered_pages.join(responses.select("url"), "url", "semi")
+def judge_renderings(
+    renderings: DataFrame, settings: Extraction, parts: Sequence[str]
+) -> DataFrame:
+    """The `latest_renderings` as `validate_pages` returns them."""
+    # Spreading by the URL itself would be taken as done by the shuffle that picked the latest.
+    return validate_pages(spread(renderings, F.xxhash64("url")), settings, parts)
 
 
 def enrich_pages(
     responses: DataFrame,
-    rendered_pages: DataFrame,
+    renderings: DataFrame,
     settings: Extraction,
     parts: Sequence[str] = CONTENT_PARTS,
 ) -> DataFrame:
     """Every fetched page with its `text`, and the `method`, `status` and `reason` behind it.
 
-    A rendering decides if it has content, and also if it has none: then the page really is empty
-    or blocked, and its raw HTML is not tried. A rendering is parsed once however often its URL
-    was fetched. The parsed parts of both versions stay, the rendering's as `rendered_<part>`.
+    The URL's row of `latest_renderings` decides if it has content, and also if it has none: then
+    the page really is empty or blocked, and its raw HTML is not tried. A rendering is parsed once
+    however often its URL was fetched, and adaptive execution splits the join of a URL that was
+    fetched very often. The parts of both versions stay, the rendering's as `rendered_<part>`.
     """
-    renderings = judge_renderings(rendered_pages, settings, parts).select(
+    rendered = judge_renderings(renderings, settings, parts).select(
         "url",
         *[F.col(name).alias(f"rendered_{name}") for name in ("outcome", "content", "html", *parts)],
     )
-    pages = spread(responses.where(is_page()), "fetch_id").join(renderings, "url", "left")
+    pages = spread(responses.where(is_page()), "fetch_id").join(rendered, "url", "left")
     judged = judge_pages(parse_pages(screen_pages(pages, settings), parts), settings)
 
     rendered_outcome, status, method = F.col("rendered_outcome"), F.col("status"), F.col("method")

@@ -90,8 +90,9 @@ def walk_sitemaps(
 def resolve_redirects(responses: DataFrame) -> DataFrame:
     """Each redirecting URL with the end of its chain, or `is_loop` if it has none.
 
-    Every round lets a URL jump to where its target points, which doubles the distance covered:
-    chains of n hops take log n rounds. Once a round ends no chain, the rest are loops.
+    Every step lets a URL jump to where its target points, which doubles the distance covered:
+    chains of n hops take log n steps. Once a step ends no chain, the rest are loops. Both sides of
+    each join are stored tables, so adaptive execution can split a target that many URLs share.
     """
     narrow = responses.select("url", *FETCH_ORDER, "status_code", redirect_target().alias("target"))
     latest = materialize(latest_per(narrow, ["url"], FETCH_ORDER).drop(*FETCH_ORDER))

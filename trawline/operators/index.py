@@ -18,7 +18,7 @@ _PAGE_FIELDS = "title description keywords author canonical published_date last_
 
 
 def draft_records(
-    pages: DataFrame, rendered_pages: DataFrame, plans: tuple[DialPlan, ...], settings: Extraction
+    pages: DataFrame, renderings: DataFrame, plans: tuple[DialPlan, ...], settings: Extraction
 ) -> DataFrame:
     """The first pass over fetched pages: their text and their draft document.
 
@@ -32,7 +32,7 @@ def draft_records(
         statusCode=F.col("status_code"),
         charset=F.col("charset"),
     )
-    chosen = enrich_pages(pages, rendered_pages, settings, ALL_PARTS).select(
+    chosen = enrich_pages(pages, renderings, settings, ALL_PARTS).select(
         *("fetch_id", "url", "fetched_at", "metadata", "method", "content"),
         F.when(F.col("method") == FALLBACK, F.col("text")).alias("fallback_text"),
         first_filled_value("company_id").alias("company_id"),
@@ -92,7 +92,7 @@ def _index_fields(mapping: Mapping[str, str]) -> list[Column]:
 
 
 def _merged_metadata() -> dict[str, Column]:
-    """The keys that parsing and extraction give a value. A later stage fills only what is absent."""
+    """The keys that parsing and extraction give a value. Later stages fill only gaps."""
     selected = F.col("page")
 
     def extracted(name: str) -> Column:

@@ -11,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from trawline.functions.arrays import null_if_empty, or_empty
+from trawline.functions.batches import per_row
 from trawline.functions.text import head, is_filled
 from trawline.settings import Extraction
 from trawline.sources.schemas import SCHEMAS
@@ -89,11 +89,10 @@ class LanguageDetector:
         """For each language, its probability for each piece with letters; null without any."""
         weights = self._weights
 
-        def score_languages(texts: pa.Array) -> pa.Array:
-            chances = [_probabilities(each or [], weights.value) for each in texts.to_pylist()]
-            return pa.array(chances, pa.list_(pa.list_(pa.float64())))
+        def score_languages(texts: list[str] | None) -> list[list[float]] | None:
+            return _probabilities(texts or [], weights.value)
 
-        return F.arrow_udf(score_languages, ArrayType(ArrayType(DoubleType())))(pieces)
+        return per_row(score_languages, pa.list_(pa.list_(pa.float64())), pieces)
 
 
 def labelled_by_declaration(pages: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def parse_pages(pages: DataFrame, parts: Sequence[str], only_if: Column | None =
     Pages that fail `only_if` keep their row, but are not sent to the parser and read as empty.
     """
     html = F.col("html") if only_if is None else F.when(only_if, F.col("html"))
-    parsed = pages.withColumn("markup", parse_markup(html, parts)).select(*pages.columns, "markup.*")
+    markup = parse_markup(html, parts)
+    parsed = pages.withColumn("markup", markup).select(*pages.columns, "markup.*")
     return with_items(parsed) if "jsonld" in parts else parsed
 
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trawline.cluster.scratch import materialize
 from trawline.functions.responses import body_bytes, is_redirect, is_success, metadata_value
 from trawline.functions.times import micros_between, period_start, utc_date
 from trawline.functions.urls import host_key, is_web_url, normalize_url, rewrite_url
@@ -41,13 +42,16 @@ def url_spellings(frontier: DataFrame, as_of: datetime, schedule: Schedule) -> D
         .select(
             "url",
             normalize_url(F.col("sorted_url")).alias("canonical_url"),
-            is_due(as_of, schedule.due_statuses).alias("is_due"),
+            is_due(as_of, schedule.due_statuses).eqNullSafe(True).alias("is_due"),
         )
     )
 
 
 def alias_groups(spellings: DataFrame) -> DataFrame:
-    """The pages with more than one spelling, each with all of them in one row."""
+    """The pages with more than one spelling, each with all of them in one row.
+
+    A row grows with its page's spellings. Where a trap makes millions, use `redundant_spellings`.
+    """
     return (
         spellings.groupBy("canonical_url")
         .agg(
@@ -59,6 +63,18 @@ def alias_groups(spellings: DataFrame) -> DataFrame:
     )
 
 
+def redundant_spellings(spellings: DataFrame) -> DataFrame:
+    """Every spelling but the shortest of its page, with that one as `kept_url`."""
+    url = F.col("url")
+    pages = spellings.groupBy("canonical_url").agg(
+        F.min(F.struct(F.length(url), url))["url"].alias("kept_url"),
+        F.count("*").alias("url_count"),
+    )
+    # As a stored table this side lets adaptive execution split a page with very many spellings.
+    shared = materialize(pages.where(F.col("url_count") > 1))
+    return spellings.join(shared, "canonical_url").where(url != F.col("kept_url"))
+
+
 def recrawl_backlog(checked: DataFrame, settings: Politeness) -> DataFrame:
     """Per host, its fetchable URLs by kind and the seconds that its delay needs to clear them."""
     counts = [

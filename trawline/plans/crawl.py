@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.cluster.parallel import side_by_side, spread
+from trawline.cluster.parallel import side_by_side
 from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions.admission import UrlRule
 from trawline.functions.responses import fetch_status, stored_depth
@@ -32,7 +32,7 @@ from trawline.sources.lookups import read_rule_set
 from trawline.sources.outputs import Output
 
 # At equal times a URL is discovered, at its least depth, before its own fetch is recorded.
-_ROUND_ORDER = ("event_ts", "is_own", "depth")
+_EVENT_ORDER = ("event_ts", "is_own", "depth")
 
 
 def crawl_round(
@@ -59,8 +59,9 @@ def crawl_round(
 
     with temporary_tables(spark):
         due = materialize(due)
-        answers = responses.join(due.where("allowed"), "url", "semi")
-        fetched = spread(materialize(earliest_per(answers, ["url"], FETCH_ORDER)), "fetch_id")
+        # Responses are chosen on their narrow columns, and their bodies then fetched by id.
+        chosen = earliest_per(responses, ["url"], FETCH_ORDER).join(due.where("allowed"), "url")
+        fetched = materialize(responses.join(chosen.select("fetch_id"), "fetch_id", "semi"))
 
         def update_index() -> None:
             merged = upsert_records(index, builder.publish(fetched, tag))
@@ -73,7 +74,8 @@ def crawl_round(
             lambda: _publish_events(out, due, fetched, rules, settings, tag),
         )
     events = events.withColumn("is_own", F.col("status") != "DISCOVERED")
-    return publish_frontier(out, apply_events(frontier, events, _ROUND_ORDER, settings.schedule), tag)
+    next_frontier = apply_events(frontier, events, _EVENT_ORDER, settings.schedule)
+    return publish_frontier(out, next_frontier, tag)
 
 
 def _publish_events(
@@ -160,7 +162,7 @@ def _visit(checked: DataFrame, responses: DataFrame) -> DataFrame:
 def _follow(
     visits: DataFrame, responses: DataFrame, rules: Sequence[UrlRule], settings: Settings
 ) -> DataFrame:
-    """The judged discoveries of the visited responses, one level below their depth in this crawl."""
+    """The judged discoveries of the visited responses, one level deeper than the visits."""
     limits = settings.extraction
     fetched = responses.drop("depth").join(visits.select("fetch_id", "depth"), "fetch_id")
     links = link_discoveries(fetched, limits, settings.admission.max_outlinks)

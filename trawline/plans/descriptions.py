@@ -48,7 +48,7 @@ def summarize_texts(
 def resolve_descriptions(
     spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Describe every accepted page: by its own words, else a model's, else its central sentences."""
+    """Describe every accepted page: in its own words, else a model's, else by extraction."""
     limits = settings.extraction
     replies = latest_replies(read_optional(spark, source, "model_replies"), "summary")
     pages = with_own_description(accepted_requests(spark, source, limits), limits)

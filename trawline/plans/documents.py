@@ -11,7 +11,13 @@ from trawline.operators.documents import (
     draft_documents,
     latest_replies,
 )
-from trawline.operators.enrichment import RAW, RENDERED, enrich_pages, judge_renderings
+from trawline.operators.enrichment import (
+    RAW,
+    RENDERED,
+    enrich_pages,
+    judge_renderings,
+    latest_renderings,
+)
 from trawline.operators.pages import ACCEPTED, ALL_PARTS, NO_CONTENT
 from trawline.plans.steps import accepted_requests, corpus_models
 from trawline.settings import DEFAULTS, Extraction, Settings
@@ -59,9 +65,9 @@ def render_and_extract(
     The `outcome` is 200 with a document, 204 if the page has no content, and otherwise 502.
     """
     out, limits = Output(spark, output), settings.extraction
-    renderings = judge_renderings(read_table(spark, source, "rendered_pages"), limits, ALL_PARTS)
+    renderings = latest_renderings(read_table(spark, source, "rendered_pages"))
     nothing = F.lit(None).cast("string")
-    pages = renderings.withColumns(
+    pages = judge_renderings(renderings, limits, ALL_PARTS).withColumns(
         {"company_id": nothing, "metadata": nothing, "method": F.lit(RENDERED)}
     )
     outcome = F.col("outcome")
@@ -86,8 +92,8 @@ def enrich_fetched_pages(
     output: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Choose rendered, raw or fallback text for every fetched page, and publish `enriched_pages`."""
-    rendered = read_optional(spark, source, "rendered_pages")
+    """Choose rendered, raw or fallback text for every fetched page, in `enriched_pages`."""
+    rendered = latest_renderings(read_optional(spark, source, "rendered_pages"))
     enriched = enrich_pages(read_table(spark, source, "responses"), rendered, settings.extraction)
     result = ("fetch_id", "url", "method", "reason", "status", "text", "extracted_length")
     details = ("fetched_at", "metadata", "input_length", "truncated")

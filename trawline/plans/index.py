@@ -7,7 +7,7 @@ from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions.responses import is_page, is_success
 from trawline.operators.discovery import FETCH_ORDER
 from trawline.operators.documents import CorpusModels
-from trawline.operators.enrichment import renderings_of
+from trawline.operators.enrichment import latest_renderings
 from trawline.operators.index import complete_records, draft_records, upsert_records
 from trawline.operators.ranking import earliest_per, latest_per
 from trawline.plans.steps import corpus_models
@@ -23,13 +23,16 @@ class RecordBuilder:
 
     def __init__(self, source: Source | str, output: Output, settings: Settings) -> None:
         self._source, self._output, self._settings = source, output, settings
-        self._renderings = read_optional(output.spark, source, "rendered_pages")
+        self._renderings = latest_renderings(read_optional(output.spark, source, "rendered_pages"))
         self._plans = read_dial_plans(output.spark, source)
 
     def build(self, pages: DataFrame, models: CorpusModels | None = None) -> DataFrame:
-        """One record per page. Without `models`, they are fitted on these pages and published."""
+        """A record for each of the pages, which have distinct URLs.
+
+        Without `models`, they are fitted on these pages and published.
+        """
         limits = self._settings.extraction
-        renderings = renderings_of(pages, self._renderings)
+        renderings = self._renderings.join(pages.select("url"), "url", "semi")
         drafts = materialize(draft_records(pages, renderings, self._plans, limits))
         models = models or corpus_models(self._source, self._output, drafts, limits)
         return complete_records(drafts, models, self._settings)
@@ -105,7 +108,7 @@ def append_new_index_records(
     pages = read_table(spark, source, "responses").where(is_page())
     index = growing_index(source, out)
     kept = index.read()
-    created = builder.publish(earliest_per(pages.join(kept, "url", "anti"), ["url"], FETCH_ORDER))
+    created = builder.publish(earliest_per(pages, ["url"], FETCH_ORDER).join(kept, "url", "anti"))
     index.append(created)
 
     columns = columns_of("search_index")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.cluster.parallel import spread
+from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions import content, provenance
 from trawline.functions.arrays import bind
 from trawline.functions.json_values import as_string
@@ -39,14 +40,12 @@ def load_requests(spark: SparkSession, source: Source, output: str | None = None
     out = Output(spark, output)
     lines = read_json_lines(spark, files.path, "extract_requests", ["request_id", "received_at"])
     is_corrupt = F.col("corrupt_line").isNotNull()
-    lines.persist()
-    try:
+    with temporary_tables(spark):
+        lines = materialize(lines)
         corrupt = lines.where(is_corrupt).select("file_name", "corrupt_line")
         out.table("corrupt_lines").publish(corrupt)
         intact = lines.where(~is_corrupt).select(columns_of("extract_requests"))
         return out.table("extract_requests").publish(intact)
-    finally:
-        lines.unpersist()
 
 
 def validate_requests(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trawline.operators import reports
 from trawline.operators.claims import settle_claims
-from trawline.operators.enrichment import enrich_pages
+from trawline.operators.enrichment import enrich_pages, latest_renderings
 from trawline.operators.frontier import date_has_come
 from trawline.operators.politeness import check_robots
 from trawline.plans.fetching import robots_directives
@@ -28,6 +28,15 @@ def frontier_url_aliases(
     return reports.alias_groups(reports.url_spellings(frontier, settings.as_of, settings.schedule))
 
 
+def redundant_frontier_urls(
+    spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List, one per row, the frontier URLs that a shorter spelling makes needless to fetch."""
+    frontier = read_table(spark, source, "frontier")
+    spellings = reports.url_spellings(frontier, settings.as_of, settings.schedule)
+    return reports.redundant_spellings(spellings).select("url", "kept_url", "url_count", "is_due")
+
+
 def recrawl_backlog(
     spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -89,7 +98,7 @@ def extraction_method_report(
     spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show per host how often text came from a rendering, raw HTML or a fallback, and why."""
-    rendered = read_optional(spark, source, "rendered_pages")
+    rendered = latest_renderings(read_optional(spark, source, "rendered_pages"))
     enriched = enrich_pages(read_table(spark, source, "responses"), rendered, settings.extraction)
     return reports.method_shares(enriched)
 

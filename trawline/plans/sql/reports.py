@@ -10,13 +10,23 @@ UNION ALL
 SELECT true, NULL, count(*) FROM frontier
 """
 
-FRONTIER_URL_ALIASES = f"""
-SELECT {normalized("sorted_url")} AS canonical_url, count(*) AS url_count,
-       count(*) FILTER (is_due) AS due_count, list(url ORDER BY url) AS urls
-FROM (SELECT url, {rewritten("url", sort_query=True)} AS sorted_url,
-             url IN (SELECT url FROM ({DUE_URLS})) AS is_due
+_SPELLINGS = f"""
+SELECT url, {normalized("sorted_url")} AS canonical_url,
+       url IN (SELECT url FROM ({DUE_URLS})) AS is_due
+FROM (SELECT url, {rewritten("url", sort_query=True)} AS sorted_url
       FROM frontier WHERE {is_web("url")})
-GROUP BY canonical_url HAVING count(*) > 1
+"""
+
+FRONTIER_URL_ALIASES = f"""
+SELECT canonical_url, count(*) AS url_count, count(*) FILTER (is_due) AS due_count,
+       list(url ORDER BY url) AS urls
+FROM ({_SPELLINGS}) GROUP BY canonical_url HAVING count(*) > 1
+"""
+
+REDUNDANT_FRONTIER_URLS = f"""
+SELECT url, first(url) OVER (PARTITION BY canonical_url ORDER BY length(url), url) AS kept_url,
+       count(*) OVER (PARTITION BY canonical_url) AS url_count, is_due
+FROM ({_SPELLINGS}) QUALIFY url <> kept_url
 """
 
 RECRAWL_BACKLOG = f"""

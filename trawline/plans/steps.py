@@ -26,7 +26,10 @@ def parsed_requests(spark: SparkSession, source: Source | str, *parts: str) -> D
 
 
 def accepted_requests(
-    spark: SparkSession, source: Source | str, settings: Extraction, parts: Sequence[str] = ALL_PARTS
+    spark: SparkSession,
+    source: Source | str,
+    settings: Extraction,
+    parts: Sequence[str] = ALL_PARTS,
 ) -> DataFrame:
     """The requests that become documents, with their markup and main content."""
     return accepted(validate_pages(read_requests(spark, source), settings, parts))
@@ -58,7 +61,7 @@ def corpus_models(
     settings: Extraction,
     tag: str | None = None,
 ) -> CorpusModels:
-    """Both `saved_model`s, fitted if need be on a corpus with `content` and `declared` languages."""
+    """Both `saved_model`s, fitted if need be on rows with `content` and `declared` languages."""
     frequencies = document_frequencies(corpus, "content", settings)
     counts = trigram_counts(labelled_by_declaration(corpus))
     return CorpusModels(

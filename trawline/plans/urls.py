@@ -12,7 +12,9 @@ from trawline.sources.lookups import read_rule_set, read_rule_sets
 from trawline.sources.outputs import Output
 
 
-def host_keys(spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS) -> DataFrame:
+def host_keys(
+    spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give every reported URL its host and registered domain."""
     url = F.col("url")
     suffixes = settings.admission.multi_label_suffixes
@@ -97,15 +99,21 @@ def filter_link_scope(
     spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Tell for each discovered link whether it stays on its source's host and domain."""
-    source_url, url = F.col("source_url"), F.col("url")
+    ends = F.col("source_url"), F.col("url")
+    hosts = F.col("hosts")[0], F.col("hosts")[1]
     suffixes = settings.admission.multi_label_suffixes
     return (
         read_table(spark, source, "status_events")
-        .where((F.col("status") == "DISCOVERED") & source_url.isNotNull() & url.isNotNull())
-        .select(source_url, url)
+        .where(F.col("status") == "DISCOVERED")
+        .select(*ends)
+        .dropna()
         .distinct()
-        .withColumn("same_host", admission.same_host(source_url, url))
-        .withColumn("same_domain", admission.same_domain(source_url, url, suffixes))
+        .withColumn("hosts", F.array(*map(urls.parsed_host, ends)))
+        .select(
+            *ends,
+            admission.same_host(*hosts).alias("same_host"),
+            admission.same_domain(*hosts, suffixes).alias("same_domain"),
+        )
     )
 
 

@@ -3,9 +3,9 @@
 Each write goes to a new folder and counts once its marker is in `_versions`:
 
     frontier/00000001-3fa9c1d2/part-….parquet
-    frontier/00000002-90b47e55.round-2/part-….parquet
+    frontier/00000002-90b47e55.crawl_2/part-….parquet
     frontier/_versions/00000001-3fa9c1d2
-    frontier/_versions/00000002-90b47e55.round-2
+    frontier/_versions/00000002-90b47e55.crawl_2
 
 So a stopped job leaves the previous version current, and nothing is overwritten or deleted. A
 write may carry a tag; one whose tag is already there is skipped, which is what lets jobs and

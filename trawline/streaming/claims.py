@@ -45,7 +45,7 @@ class ClaimBook:
             return
         # Ids rise with time, so their range spares reading most of the settled claims.
         in_range = self.settled().where(F.col("claim_id").between(*id_range))
-        earlier = in_range.join(log, "claim_id", "semi")
+        earlier = in_range.join(log.select("claim_id").distinct(), "claim_id")
         verdict = F.struct("result", "ended_at")
         before = earlier.select("claim_id", "revised", verdict.alias("before"))
 
@@ -57,7 +57,7 @@ class ClaimBook:
         )
         news = decided.where(~verdict.eqNullSafe(F.col("before"))).drop("before")
         self._write(news.withColumn("revised", F.coalesce(F.col("revised") + 1, F.lit(0))), tag)
-        self._open.publish(log.join(decided, "claim_id", "anti").distinct(), tag)
+        self._open.publish(log.distinct().join(decided, "claim_id", "anti"), tag)
 
     def close(self) -> None:
         """Let every timeout pass, because the log has ended."""
