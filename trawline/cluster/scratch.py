@@ -36,10 +36,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and outlives any executor. Unlike with a checkpoint, each later reader
     scans only the columns it needs, and joins are planned from the true size.
     """
-    spark = rows.sparkSession
-    path = f"{_temporary_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return GrowingTable(rows).newest
+
+
+class GrowingTable:
+    """Materialized parts of one schema that can be read together, as a single scan."""
+
+    def __init__(self, first: DataFrame) -> None:
+        self._folder = _temporary_folder.get() or shared_folder(first.sparkSession)
+        self._reader = first.sparkSession.read.schema(first.schema)
+        self._paths: list[str] = []
+        self.add(first)
+
+    def add(self, rows: DataFrame) -> None:
+        """Write the rows down as the `newest` part."""
+        self._paths.append(f"{self._folder}/table-{uuid.uuid4().hex}")
+        rows.write.parquet(self._paths[-1])
+        self.newest = self._reader.parquet(self._paths[-1])
+
+    def read(self) -> DataFrame:
+        """All the parts."""
+        return self._reader.parquet(*self._paths)
 
 
 @contextmanager

@@ -23,6 +23,10 @@ class Location:
         """Whether anything is there."""
         return self._files.exists(self._path)
 
+    def make_folder(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._path)
+
     def names(self, pattern: str) -> Sequence[str]:
         """The sorted names in this folder that match a glob pattern."""
         return _Names(self._files.globStatus((self / pattern)._path) or [])
@@ -45,7 +49,6 @@ class Location:
 
     def rename(self, target: Location) -> None:
         """Give the file its final name, so that it appears there whole or not at all."""
-        self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 

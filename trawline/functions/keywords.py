@@ -73,10 +73,10 @@ def jsonld_keywords(limit: int) -> Column:
 
 @cache
 def own_keywords(limit: int) -> Column:
-    """The `keywords` of meta tags or else JSON-LD, with their `keyword_source`; else null."""
+    """The `keywords` of meta tags or else JSON-LD, with their `keywords_source`; else null."""
     lists = {"meta": meta_keywords(limit), "jsonld": jsonld_keywords(limit)}
     sources = [
-        F.struct(found.alias("keywords"), F.lit(source).alias("keyword_source"))
+        F.struct(found.alias("keywords"), F.lit(source).alias("keywords_source"))
         for source, found in lists.items()
     ]
     return first_where(F.array(*sources), lambda source: F.size(source["keywords"]) > 0)

@@ -41,15 +41,16 @@ def parse_markup(html: Column, parts: Sequence[str]) -> Column:
     fields = [(part, _PART_TYPES[part]) for part in parts]
     result_type = pa.struct([("unreadable", pa.bool_()), *fields])
 
-    def read_page(page: str | None) -> tuple:
+    def read_page(page: bytes | None) -> tuple:
         try:
-            outline = Outline(page or "")
+            outline = Outline((page or b"").decode(errors="replace"))
             return (False, *[_part(outline, part) for part in parts])
         except Exception:
             logging.getLogger(__name__).warning("a page could not be read", exc_info=True)
             return (True, *[[] for _ in parts])
 
-    return per_row(read_page, result_type, html)
+    # As bytes, a stored page that is not valid UTF-8 cannot fail the batch that it is in.
+    return per_row(read_page, result_type, html.cast("binary"))
 
 
 def _part(outline: Outline, part: str) -> list:

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trawline.functions.arrays import bind
 from trawline.functions.descriptions import own_description
 from trawline.functions.summaries import central_positions, split_sentences, summary_of
-from trawline.functions.text import head, snippet
+from trawline.functions.text import head, non_empty, snippet
 from trawline.functions.text_models import model_reply
+from trawline.operators.pages import fill_gaps
 from trawline.settings import Extraction
 
 
@@ -43,18 +45,10 @@ def fill_descriptions(pages: DataFrame, settings: Extraction) -> DataFrame:
         )
     if settings.description_mode == "model":
         for reply in replies:
-            pages = _fill(pages, snippet(reply, settings.description_chars), "generated:model")
+            shortened = bind(snippet(reply, settings.description_chars), non_empty)
+            pages = fill_gaps(pages, "description", shortened, "generated:model")
     if settings.description_mode != "none":
         summarized = summarize(pages, undescribed, settings)
-        pages = _fill(summarized, F.col("summary"), "generated:lsa").select(pages.columns)
+        described = fill_gaps(summarized, "description", F.col("summary"), "generated:lsa")
+        pages = described.select(pages.columns)
     return pages
-
-
-def _fill(pages: DataFrame, offer: Column, source: str) -> DataFrame:
-    offered = F.col("offered")
-    takes = F.col("description").isNull() & (offered != "")
-    filled = {
-        "description": F.when(takes, offered).otherwise(F.col("description")),
-        "description_source": F.when(takes, source).otherwise(F.col("description_source")),
-    }
-    return pages.withColumn("offered", offer).withColumns(filled).drop("offered")

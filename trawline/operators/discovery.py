@@ -1,6 +1,7 @@
 """What responses tell the frontier: their own status, and the URLs that they lead to."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,36 @@ def admitted(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
+def answer_urls(checked: DataFrame, answers: DataFrame) -> DataFrame:
+    """Robots-checked URLs with their `outcome` and, if fetched, the `fetch_id` of their answer.
+
+    `answers` has at most one response per URL. A URL without one is PENDING.
+    """
+    allowed, fetch_id = F.col("allowed"), F.col("fetch_id")
+    unfetched = F.when(~allowed, "DENIED").when(fetch_id.isNull(), "PENDING")
+    return checked.join(answers.select("url", fetch_id, "status_code"), "url", "left").select(
+        *("url", "nextfetchdate", "depth", "allowed", "crawl_delay"),
+        F.when(allowed, fetch_id).alias("fetch_id"),
+        unfetched.otherwise(fetch_status()).alias("outcome"),
+    )
+
+
+def denial_events(checked: DataFrame, as_of: datetime) -> DataFrame:
+    """An ERROR event for each URL that its host's robots file denies."""
+    return checked.where(~F.col("allowed")).select(
+        "url",
+        F.lit("ERROR").alias("status"),
+        F.lit(as_of).alias("event_ts"),
+        stored_depth().alias("depth"),
+        F.lit("fetch").alias("stage"),
+    )
+
+
+def with_is_own(events: DataFrame) -> DataFrame:
+    """The events with `is_own`, which sorts a URL's discoveries before the result of its fetch."""
+    return events.withColumn("is_own", F.col("status") != "DISCOVERED")
+
+
 def own_events(responses: DataFrame, stage: str, *extra_columns: str) -> DataFrame:
     """Each response as the status event that the stage reports for its own URL."""
     return responses.select(

@@ -137,7 +137,7 @@ def _extraction_metadata(as_of: datetime, settings: Extraction) -> Column:
         count=F.greatest(*[F.size(or_empty(F.col(name))) for name in ("declared", "languages")]),
     )
     keywords = struct_of(
-        method=keyword_method(), source=F.col("keyword_source"), count=F.size("keywords")
+        method=keyword_method(), source=F.col("keywords_source"), count=F.size("keywords")
     )
     return struct_of(
         method=F.col("method"),

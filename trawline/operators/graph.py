@@ -1,13 +1,12 @@
 """Walking links and redirects. Every step is written down, so lost executors cost one step."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawline.cluster.scratch import materialize
+from trawline.cluster.scratch import GrowingTable, materialize
 from trawline.functions.admission import UrlRule
 from trawline.functions.responses import redirect_target
 from trawline.functions.text import is_filled
@@ -16,9 +15,6 @@ from trawline.operators.frontier import has_url
 from trawline.operators.ranking import latest_per
 from trawline.settings import Admission
 
-# So many levels are merged into one table, which keeps plans small on very deep graphs.
-_MAX_LOOSE_LEVELS = 16
-
 
 def seed_urls(frontier: DataFrame) -> DataFrame:
     """The URLs that a crawl started from."""
@@ -39,21 +35,19 @@ def reachable(seeds: DataFrame, links: DataFrame, max_depth: int | None = None)
     links are read once per level and should be a stored table.
     """
     no_parent = F.lit(None).cast("string")
-    level = materialize(seeds.select("url", F.lit(0).alias("depth"), no_parent.alias("parent_url")))
-    levels = [level]
-    for depth in count(1) if max_depth is None else range(1, max_depth + 1):
+    start = seeds.select("url", F.lit(0).alias("depth"), no_parent.alias("parent_url"))
+    levels = GrowingTable(start)
+    for _ in count() if max_depth is None else range(max_depth):
+        if levels.newest.isEmpty():
+            break
+        sources = levels.newest.select(F.col("url").alias("source_url"), "depth")
         targets = (
-            links.join(level.select(F.col("url").alias("source_url")), "source_url", "semi")
+            links.join(sources, "source_url")
             .groupBy("url")
-            .agg(F.lit(depth).alias("depth"), F.min("source_url").alias("parent_url"))
+            .agg((F.min("depth") + 1).alias("depth"), F.min("source_url").alias("parent_url"))
         )
-        level = materialize(targets.join(_union(levels), "url", "anti"))
-        if depth != max_depth and level.isEmpty():
-            break
-        levels.append(level)
-        if len(levels) > _MAX_LOOSE_LEVELS:
-            levels = [materialize(_union(levels))]
-    return _union(levels)
+        levels.add(targets.join(levels.read(), "url", "anti"))
+    return levels.read()
 
 
 def walk_sitemaps(
@@ -132,7 +126,3 @@ def _jump(chains: DataFrame) -> DataFrame:
         *("here.url", "there.target", "there.status_code", "there.ended"),
         (F.col("here.hops") + F.col("there.hops")).alias("hops"),
     )
-
-
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)

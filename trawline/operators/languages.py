@@ -1,11 +1,4 @@
-"""Language detection by naive Bayes over character trigrams (Dunning, 1994).
-
-A text has as many trigrams as letters, which is too many to give each a row. So tasks handle them
-as NumPy arrays, and Spark sums their partial counts.
-"""
-
-from collections import defaultdict
-from collections.abc import Iterator
+"""Language detection by naive Bayes over character trigrams (Dunning, 1994)."""
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +8,13 @@ from pyspark.sql import functions as F
 from trawline.functions.arrays import null_if_empty, or_empty
 from trawline.functions.batches import per_row
 from trawline.functions.text import head, is_filled
+from trawline.functions.trigrams import BUCKETS, count_trigrams, ngram_bucket, text_buckets
 from trawline.settings import Extraction
 from trawline.sources.schemas import SCHEMAS
 
-# A detector hashes trigrams into a fixed number of buckets, so whatever the size of the corpus,
-# its weights take at most 4 * BUCKETS * MAX_LANGUAGES bytes, which is 50 MiB.
-BUCKETS = 65_521
+# Whatever the size of the corpus, a detector has BUCKETS weights per language: at most 50 MiB.
 MAX_LANGUAGES = 200
 
-_CODE_POINTS = 0x110000
-_SPACE = ord(" ")
-_TEXTS_PER_COUNT = 512
 _LEADING_LINES = 3
 _SMOOTHING = 0.1
 # Each letter is in three trigrams, so their evidence is counted a third.
@@ -33,11 +22,14 @@ _OVERLAP = 3
 
 
 def trigram_counts(labelled: DataFrame) -> DataFrame:
-    """The `occurrences` of each trigram (`ngram`) in the `text` of each `lang`."""
+    """The `occurrences` of each trigram (`ngram`) in the `text` of each `lang`.
+
+    Tasks count their own texts, and only those partial counts are shuffled.
+    """
     return (
         labelled.select("lang", "text")
         .dropna()
-        .mapInArrow(_count_trigrams, SCHEMAS["trigram_counts"])
+        .mapInArrow(count_trigrams, SCHEMAS["trigram_counts"])
         .groupBy("lang", "ngram")
         .agg(F.sum("occurrences").alias("occurrences"))
     )
@@ -117,41 +109,10 @@ def fill_languages(pages: DataFrame, detector: LanguageDetector, settings: Extra
     )
 
 
-def _trigram_codes(text: str, padded: bool = False) -> np.ndarray:
-    """The text's trigrams, each as a number whose three digits are code points.
-
-    The text is lower-cased and each run of other characters than letters becomes one space.
-    """
-    characters = np.frombuffer(f"{text.lower()} ".encode("utf-32-le"), "<U1")
-    is_letter = np.char.isalpha(characters)
-    points = np.where(is_letter, characters.view("<u4"), _SPACE)
-    points = points[is_letter | np.roll(is_letter, 1)].astype(np.int64)
-    points = np.append(_SPACE, points) if padded else points[:-1]
-    return (points[:-2] * _CODE_POINTS + points[1:-1]) * _CODE_POINTS + points[2:]
-
-
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _TEXTS_PER_COUNT):
-            found = defaultdict(list)
-            for row in batch.slice(start, _TEXTS_PER_COUNT).to_pylist():
-                found[row["lang"]].append(_trigram_codes(row["text"]))
-            for lang, arrays in found.items():
-                codes, counts = np.unique(np.concatenate(arrays), return_counts=True)
-                points = np.column_stack(np.unravel_index(codes, (_CODE_POINTS,) * 3))
-                ngrams = pa.array(points.astype("<u4").view("<U3").ravel(), pa.string())
-                yield pa.record_batch(
-                    {"lang": pa.repeat(lang, len(codes)), "ngram": ngrams, "occurrences": counts}
-                )
-
-
 def _bucket_counts(counts: DataFrame) -> tuple[list[str], np.ndarray]:
     """The languages, and a matrix of their occurrences in each bucket."""
-    code = F.lit(0).cast("long")
-    for position in (1, 2, 3):
-        code = code * _CODE_POINTS + F.ascii(F.substring("ngram", position, 1))
     per_language = (
-        counts.groupBy("lang", (code % BUCKETS).alias("bucket"))
+        counts.groupBy("lang", ngram_bucket(F.col("ngram")).alias("bucket"))
         .agg(F.sum("occurrences").alias("seen"))
         .groupBy("lang")
         .agg(F.collect_list(F.struct("bucket", "seen")).alias("buckets"))
@@ -169,7 +130,7 @@ def _bucket_counts(counts: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def _probabilities(pieces: list[str], weights: np.ndarray) -> list[list[float]] | None:
-    buckets = [_trigram_codes(piece, padded=True) % BUCKETS for piece in pieces]
+    buckets = [text_buckets(piece) for piece in pieces]
     scores = np.array([weights.take(b, axis=1).sum(axis=1, dtype=float) for b in buckets if len(b)])
     if not scores.size:
         return None

@@ -125,6 +125,16 @@ def keep_rows(pages: DataFrame, condition: Column) -> DataFrame:
     return pages.withColumn("kept", kept).drop("kept")
 
 
+def fill_gaps(pages: DataFrame, name: str, offer: Column, source: str) -> DataFrame:
+    """The pages with the offer wherever `name` is null, and the source in `<name>_source`."""
+    offered, source_name = F.col("offered"), f"{name}_source"
+    filled = {
+        name: F.coalesce(name, offered),
+        source_name: F.coalesce(source_name, F.when(offered.isNotNull(), source)),
+    }
+    return pages.withColumn("offered", offer).withColumns(filled).drop("offered")
+
+
 def _input_fault(settings: Extraction) -> Column:
     html = F.col("html")
     return (

@@ -1,22 +1,30 @@
-"""Whole crawls over stored responses. Each can be stopped at any point and run again."""
+"""Whole crawls over stored responses.
 
-from collections.abc import Sequence
+Each starts by publishing its `visits`: the URLs it takes on, and the response that answers each.
+All else is derived from that table, so a crawl that is stopped and run again finishes the same
+work, even if time has passed and more responses have come in.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.cluster.parallel import side_by_side
+from trawline.cluster.parallel import side_by_side, spread
 from trawline.cluster.scratch import materialize, temporary_tables
-from trawline.functions.admission import UrlRule
-from trawline.functions.responses import fetch_status, stored_depth
+from trawline.functions.responses import stored_depth
 from trawline.operators.discovery import (
     EVENT_COLUMNS,
     FETCH_ORDER,
     admit,
     admitted,
+    answer_urls,
+    denial_events,
     link_discoveries,
     own_events,
     response_discoveries,
+    with_is_own,
 )
 from trawline.operators.frontier import apply_events
 from trawline.operators.index import upsert_records
@@ -35,6 +43,37 @@ from trawline.sources.outputs import Output
 _EVENT_ORDER = ("event_ts", "is_own", "depth")
 
 
+class _Crawl:
+    """The inputs of a crawl, all opened and checked before it writes anything."""
+
+    def __init__(self, source: Source, output: Output, settings: Settings) -> None:
+        spark = output.spark
+        self._output, self._settings = output, settings
+        self._responses = read_table(spark, source, "responses")
+        self._directives = robots_directives(spark, source, settings)
+        self._rules = read_rule_set(spark, source, settings.admission.rule_set)
+
+    def visit(self, urls: DataFrame, choose: Callable, tag: str) -> DataFrame:
+        """Publish the URLs as `visits`, each answered by the response that `choose` picks."""
+        answers = choose(self._responses, ["url"], FETCH_ORDER)
+        visits = answer_urls(check_robots(urls, self._directives), answers)
+        return self._output.table("visits").publish(visits, tag)
+
+    def responses_to(self, visits: DataFrame) -> DataFrame:
+        """The chosen responses, with the `visit_depth`. Only now are any bodies read."""
+        chosen = visits.select("fetch_id", F.col("depth").alias("visit_depth"))
+        return self._responses.join(chosen, "fetch_id")
+
+    def discoveries(self, responses: DataFrame, follow_links: bool = False) -> DataFrame:
+        """The URLs that the responses lead to, as `admit` returns them."""
+        limits, admission = self._settings.extraction, self._settings.admission
+        found = response_discoveries(responses, limits.max_body_bytes)
+        if follow_links:
+            links = link_discoveries(spread(responses, "fetch_id"), limits, admission.max_outlinks)
+            found = found.unionByName(links.select(*EVENT_COLUMNS))
+        return admit(found, self._rules, admission)
+
+
 def crawl_round(
     spark: SparkSession,
     source: Source | str,
@@ -43,66 +82,43 @@ def crawl_round(
 ) -> DataFrame:
     """Take every due URL through one crawl cycle and return the next frontier.
 
-    Publishes `fetch_lists`, `search_index`, `crawl_events` and `rejected_discoveries`, and last
-    the `frontier`. With the input folder as output, each run continues from the one before.
+    Publishes `visits`, then `fetch_lists`, `search_index`, `crawl_events` and
+    `rejected_discoveries`, and last the `frontier`. With the input folder as output, each run
+    continues from the one before.
     """
     source, out = Source.of(source, checked=True), Output(spark, output)
+    crawl, builder = _Crawl(source, out, settings), RecordBuilder(source, out, settings)
     frontier = read_table(spark, source, "frontier")
-    responses = read_table(spark, source, "responses")
     index = read_state(source, out, "search_index")
-    rules = read_rule_set(spark, source, settings.admission.rule_set)
-    builder = RecordBuilder(source, out, settings)
-    due = check_robots(
-        due_urls(spark, source, settings), robots_directives(spark, source, settings)
-    )
+
     tag = out.run_tag("crawl", settings.run_id)
+    visits = crawl.visit(due_urls(spark, source, settings), earliest_per, tag)
+
+    def update_index(fetched: DataFrame) -> None:
+        merged = upsert_records(index, builder.publish(fetched, tag))
+        out.table("search_index").publish(merged.drop("action"), tag)
+
+    def publish_events(fetched: DataFrame) -> DataFrame:
+        judged = materialize(crawl.discoveries(fetched))
+        out.table("rejected_discoveries").publish(judged.dropna(subset="reject_reason"), tag)
+        events = own_events(fetched, "fetch").unionByName(admitted(judged))
+        denials = denial_events(visits, settings.as_of)
+        return out.table("crawl_events").publish(
+            events.unionByName(denials, allowMissingColumns=True), tag
+        )
 
     with temporary_tables(spark):
-        due = materialize(due)
-        # Responses are chosen on their narrow columns, and their bodies then fetched by id.
-        chosen = earliest_per(responses, ["url"], FETCH_ORDER).join(due.where("allowed"), "url")
-        fetched = materialize(responses.join(chosen.select("fetch_id"), "fetch_id", "semi"))
-
-        def update_index() -> None:
-            merged = upsert_records(index, builder.publish(fetched, tag))
-            out.table("search_index").publish(merged.drop("action"), tag)
-
+        fetched = materialize(crawl.responses_to(visits))
         *_, events = side_by_side(
             spark,
-            lambda: publish_fetch_lists(out, due, settings, tag),
-            update_index,
-            lambda: _publish_events(out, due, fetched, rules, settings, tag),
+            lambda: publish_fetch_lists(out, visits, settings, tag),
+            lambda: update_index(fetched),
+            lambda: publish_events(fetched),
         )
-    events = events.withColumn("is_own", F.col("status") != "DISCOVERED")
-    next_frontier = apply_events(frontier, events, _EVENT_ORDER, settings.schedule)
+    next_frontier = apply_events(frontier, with_is_own(events), _EVENT_ORDER, settings.schedule)
     return publish_frontier(out, next_frontier, tag)
 
 
-def _publish_events(
-    out: Output,
-    due: DataFrame,
-    fetched: DataFrame,
-    rules: Sequence[UrlRule],
-    settings: Settings,
-    tag: str,
-) -> DataFrame:
-    """The cycle's status events: robots denials, fetch results and admitted discoveries."""
-    found = response_discoveries(fetched, settings.extraction.max_body_bytes)
-    judged = materialize(admit(found, rules, settings.admission))
-    out.table("rejected_discoveries").publish(judged.dropna(subset="reject_reason"), tag)
-    denials = due.where(~F.col("allowed")).select(
-        "url",
-        F.lit("ERROR").alias("status"),
-        F.lit(settings.as_of).alias("event_ts"),
-        stored_depth().alias("depth"),
-        F.lit("fetch").alias("stage"),
-    )
-    events = own_events(fetched, "fetch").unionByName(admitted(judged))
-    return out.table("crawl_events").publish(
-        events.unionByName(denials, allowMissingColumns=True), tag
-    )
-
-
 def link_following_crawl(
     spark: SparkSession,
     source: Source | str,
@@ -111,60 +127,28 @@ def link_following_crawl(
 ) -> DataFrame:
     """Crawl outward from the due seeds, following page links as well, one depth at a time.
 
-    Each depth publishes its `fetch_lists`, its `visits` and its `link_discoveries`, and a crawl
-    that is run again skips what it finds published. The result goes to `crawled_urls`.
+    Each depth publishes its `visits`, its `fetch_lists` and its `link_discoveries`, and no URL is
+    visited twice. The result goes to `crawled_urls`.
     """
     source, out = Source.of(source, checked=True), Output(spark, output)
-    responses = read_table(spark, source, "responses")
-    rules = read_rule_set(spark, source, settings.admission.rule_set)
-    directives = robots_directives(spark, source, settings)
-    urls = due_urls(spark, source, settings).where(stored_depth() == 0)
+    crawl, max_depth = _Crawl(source, out, settings), settings.admission.max_depth
     run = out.run_tag("links", settings.run_id, "crawled_urls")
 
-    visited = None
-    for depth in range(settings.admission.max_depth + 1):
+    def follow(visits: DataFrame, tag: str) -> DataFrame:
+        fetched = crawl.responses_to(visits).withColumn("depth", F.col("visit_depth"))
+        found = crawl.discoveries(fetched, follow_links=True)
+        stored = out.table("link_discoveries").publish(found, tag)
+        return admitted(stored).groupBy("url").agg(F.min("event_ts").alias("nextfetchdate"))
+
+    urls, visited = due_urls(spark, source, settings).where(stored_depth() == 0), None
+    for depth in range(max_depth + 1):
         tag = f"{run}-depth-{depth}"
-        visits = out.table("visits").publish(
-            _visit(check_robots(urls, directives), responses).withColumn("depth", F.lit(depth)), tag
-        )
+        visits = crawl.visit(urls.withColumn("depth", F.lit(depth)), latest_per, tag)
         visited = visits if visited is None else visited.unionByName(visits)
-        publish_fetch_lists(out, visits, settings, tag)
-        if depth == settings.admission.max_depth or visits.isEmpty():
+        publish_lists = partial(publish_fetch_lists, out, visits, settings, tag)
+        if depth == max_depth or visits.isEmpty():
+            publish_lists()
             break
-        found = out.table("link_discoveries").publish(
-            _follow(visits, responses, rules, settings), tag
-        )
-        urls = (
-            admitted(found)
-            .groupBy("url")
-            .agg(F.min("event_ts").alias("nextfetchdate"))
-            .join(visited, "url", "anti")
-        )
+        _, found = side_by_side(spark, publish_lists, partial(follow, visits, tag))
+        urls = found.join(visited, "url", "anti")
     return out.table("crawled_urls").publish(visited.select("url", "depth", "outcome"), run)
-
-
-def _visit(checked: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each robots-checked URL with its `outcome`, and the `fetch_id` of the response to read."""
-    latest = latest_per(responses, ["url"], FETCH_ORDER).select("url", "fetch_id", "status_code")
-    allowed = F.col("allowed")
-    outcome = (
-        F.when(~allowed, "DENIED")
-        .when(F.col("fetch_id").isNull(), "PENDING")
-        .otherwise(fetch_status())
-    )
-    return checked.join(latest, "url", "left").select(
-        *("url", "nextfetchdate", "allowed", "crawl_delay"),
-        F.when(allowed, F.col("fetch_id")).alias("fetch_id"),
-        outcome.alias("outcome"),
-    )
-
-
-def _follow(
-    visits: DataFrame, responses: DataFrame, rules: Sequence[UrlRule], settings: Settings
-) -> DataFrame:
-    """The judged discoveries of the visited responses, one level deeper than the visits."""
-    limits = settings.extraction
-    fetched = responses.drop("depth").join(visits.select("fetch_id", "depth"), "fetch_id")
-    links = link_discoveries(fetched, limits, settings.admission.max_outlinks)
-    found = response_discoveries(fetched, limits.max_body_bytes)
-    return admit(found.unionByName(links.select(*EVENT_COLUMNS)), rules, settings.admission)

@@ -86,7 +86,7 @@ def resolve_keywords(
         "request_id",
         "keywords",
         keyword_method().alias("method"),
-        F.coalesce("keyword_source", F.lit("none")).alias("source"),
+        F.coalesce("keywords_source", F.lit("none")).alias("source"),
         F.size(or_empty(F.col("keywords"))).alias("keyword_count"),
     )
     return out.table("page_keywords").publish(resolved)
@@ -107,7 +107,7 @@ def model_written_keywords(
     pages, frequencies = _corpus(source, out, settings.extraction)
     lacking = pages.where(F.col("keywords").isNull())
     generated = fill_keywords(lacking, "request_id", frequencies, settings.extraction).select(
-        "request_id", "url", F.col("keyword_source").alias("source"), "keywords"
+        "request_id", "url", F.col("keywords_source").alias("source"), "keywords"
     )
     return out.table("generated_keywords").publish(generated)
 
@@ -116,7 +116,7 @@ def _corpus(source: Source | str, out: Output, settings: Extraction) -> tuple[Da
     """The accepted pages with their own keywords, parsed once, and their document frequencies."""
     declared = with_own_keywords(accepted_requests(out.spark, source, settings), settings)
     pages = materialize(
-        declared.select("request_id", "url", "content", "keywords", "keyword_source")
+        declared.select("request_id", "url", "content", "keywords", "keywords_source")
     )
     fitted = document_frequencies(pages, "content", settings)
     return pages, saved_model(source, out, "document_frequencies", fitted)

@@ -48,7 +48,7 @@ class Source:
         if table in self.tables:
             return self.tables[table]
         paths = [f"{self.folder}/{table}{suffix}" for suffix in ("", ".parquet") if self.folder]
-        return next((path for path in paths if Location(spark, path).exists()), None)
+        return next((path for path in paths if _holds_table(spark, path)), None)
 
     def locate(self, spark: SparkSession, table: str) -> str | TextFiles | JdbcTable:
         """Where the table is."""
@@ -61,7 +61,7 @@ def read_table(spark: SparkSession, source: Source | str, table: str) -> DataFra
     """The table with exactly its declared columns."""
     source = Source.of(source)
     location = source.locate(spark, table)
-    if isinstance(location, str) and not VersionedTable(spark, location).version:
+    if isinstance(location, str) and not VersionedTable(spark, location).exists():
         if source.checked:
             check_schema(table, spark.read.parquet(location).schema)
         return spark.read.schema(SCHEMAS[table]).parquet(location)
@@ -77,7 +77,7 @@ def read_stored(spark: SparkSession, source: Source | str, table: str) -> DataFr
         rows = spark.read.json(location.path, SCHEMAS[table], mode="FAILFAST")
     else:
         published = VersionedTable(spark, location)
-        rows = published.read() if published.version else spark.read.parquet(location)
+        rows = published.read() if published.exists() else spark.read.parquet(location)
     check_schema(table, rows.schema)
     return rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in schema_of(table)})
 
@@ -101,3 +101,9 @@ def read_state(source: Source | str, output: Output, table: str) -> DataFrame:
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """No rows, with the table's schema."""
     return spark.createDataFrame([], SCHEMAS[table]).limit(0)
+
+
+def _holds_table(spark: SparkSession, path: str) -> bool:
+    """Whether there is more at the path than the remains of a first write that was stopped."""
+    published = VersionedTable(spark, path)
+    return published.version > 0 if published.exists() else Location(spark, path).exists()

@@ -1,5 +1,7 @@
 """The two small, hand-kept tables that are compiled into expressions instead of being joined."""
 
+import logging
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -53,11 +55,13 @@ def read_rule_sets(spark: SparkSession, source: Source | str) -> dict[str, tuple
 
 
 def read_rule_set(spark: SparkSession, source: Source | str, name: str) -> tuple[UrlRule, ...]:
-    """One set of URL rules. An unknown name is an error, since it would reject every URL."""
+    """One set of URL rules. A set that does not exist has none, and so allows nothing."""
     rule_sets = read_rule_sets(spark, source)
     if name not in rule_sets:
-        raise ValueError(f"there is no rule set {name!r}, only {sorted(rule_sets)}")
-    return rule_sets[name]
+        logging.getLogger(__name__).warning(
+            "every URL will be rejected: there is no rule set %r, only %s", name, sorted(rule_sets)
+        )
+    return rule_sets.get(name, ())
 
 
 def parse_rule_file(text: str) -> tuple[UrlRule, ...]:

@@ -46,6 +46,10 @@ class VersionedTable:
         names = self._markers.names("*")
         return _number(names[-1]) if names else 0
 
+    def exists(self) -> bool:
+        """Whether the folder is such a table, even if no write to it has been completed yet."""
+        return self._markers.exists()
+
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has been completed."""
         if tag is not None and not _TAG.fullmatch(tag):
@@ -126,6 +130,7 @@ class VersionedTable:
     ) -> None:
         name = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}" + (f".{tag}" if tag else "")
         folder = f"{self.path}/{name}"
+        self._markers.make_folder()
         rows.write.save(folder, self._format, partitionBy=list(partition_by), **JSON_OPTIONS)
         pending = Location(self.spark, f"{folder}/_marker")
         pending.write_text(

@@ -37,12 +37,12 @@ class ClaimBook:
 
     def record(self, arrived: DataFrame, tag: str) -> None:
         """Take in a batch of log rows, and settle the claims whose time has come."""
-        log = arrived.unionByName(self.open_rows())
-        *id_range, clock = log.agg(
+        *id_range, clock = arrived.agg(
             F.min("claim_id"), F.max("claim_id"), F.unix_micros(F.max("logged_at"))
         ).first()
         if clock is None:
             return
+        log = arrived.unionByName(self.open_rows())
         # Ids rise with time, so their range spares reading most of the settled claims.
         in_range = self.settled().where(F.col("claim_id").between(*id_range))
         earlier = in_range.join(log.select("claim_id").distinct(), "claim_id")

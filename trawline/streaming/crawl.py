@@ -1,10 +1,15 @@
 """A crawl that never pauses: every response updates both the index and the frontier."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trawline.cluster.parallel import side_by_side
-from trawline.operators.discovery import admit, admitted, own_events, response_discoveries
+from trawline.operators.discovery import (
+    admit,
+    admitted,
+    own_events,
+    response_discoveries,
+    with_is_own,
+)
 from trawline.settings import DEFAULTS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.lookups import read_rule_set
@@ -37,8 +42,7 @@ def continuous_crawl(
         found = response_discoveries(responses, settings.extraction.max_body_bytes)
         discoveries = admitted(admit(found, rules, settings.admission))
         events = own_events(responses, "fetch").unionByName(discoveries)
-        is_own = F.col("status") != "DISCOVERED"
-        frontier.apply(events.withColumn("is_own", is_own), _ARRIVAL_ORDER, tag)
+        frontier.apply(with_is_own(events), _ARRIVAL_ORDER, tag)
 
     def handle(responses: DataFrame, tag: str) -> None:
         side_by_side(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trawline.operators.frontier import accumulate_events, has_url
 from trawline.settings import DEFAULTS, Schedule, Settings
 from trawline.sources.frontier import current_frontier, publish_frontier
-from trawline.sources.inputs import Source, read_table
+from trawline.sources.inputs import Source, read_state
 from trawline.sources.outputs import Output
 from trawline.sources.schemas import columns_of
 from trawline.streaming.feeds import open_stream, run_batches
@@ -18,7 +18,7 @@ class LiveFrontier:
 
     def __init__(self, source: Source | str, output: Output, schedule: Schedule) -> None:
         self._output, self._schedule = output, schedule
-        self._initial = read_table(output.spark, source, "frontier")
+        self._initial = read_state(source, output, "frontier").select(columns_of("frontier"))
 
     def apply(self, events: DataFrame, order: Sequence[str], tag: str) -> None:
         """Publish the frontier after a batch of events."""
