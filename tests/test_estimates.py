@@ -61,7 +61,7 @@ def test_the_sample_takes_all_fetches_of_one_url_in_ten(spark, tmp_path):
     assert {row.url for row in fewer.collect()} == chosen.keys() & {f["url"] for f in fetches[:500]}
 
 
-def test_url_estimates_count_a_url_once_over_all_days(spark, tmp_path):
+def test_url_estimates_count_a_url_once_over_all_days_and_runs(spark, tmp_path):
     days = {0: range(20_000), 1: range(10_000, 40_000), 3: range(5)}
     events = [
         event(f"https://Trap.example/{n}", "DISCOVERED", (day + 1) * 86_400 - 1)
@@ -69,8 +69,9 @@ def test_url_estimates_count_a_url_once_over_all_days(spark, tmp_path):
         for n in numbers
     ]
     events += [event(None, "DISCOVERED", 0), event("https://other.example/", "FETCHED", 0)]
-    source = write_tables(tmp_path, status_events=events * 2)
-    rows = approx_urls_per_host(spark, source).orderBy("event_day").collect()
+    for name, batch in {"earlier": events[:30_000] * 2, "later": events[25_000:]}.items():
+        source = write_tables(tmp_path / name, status_events=batch)
+        rows = approx_urls_per_host(spark, source, tmp_path).orderBy("event_day").collect()
     assert [(r.host, r.event_day.day) for r in rows] == [("trap.example", d) for d in (16, 17, 19)]
     estimates = [count for row in rows for count in (row.day_urls, row.total_urls)]
     assert estimates == pytest.approx([20_000, 20_000, 30_000, 40_000, 5, 40_000], rel=0.03)

@@ -3,6 +3,7 @@
 import os
 import random
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -94,8 +95,10 @@ def test_a_crawl_cycle_is_finished_from_what_it_had_published(spark, crawl, tabl
     assert_same_rows(crawl_round(spark, crawl, tmp_path), crawl_jobs.crawl_round(tables))
 
     out = Output(spark, tmp_path)
-    for name in ("fetch_lists", "search_index", "crawl_events", "rejected_discoveries"):
+    for name in ("visits", "fetch_lists", "crawl_events", "rejected_discoveries"):
         assert out.table(name).version == 1 and not out.table(name).read().isEmpty()
+    copied, added = out.table("search_index").folders()
+    assert "." not in Path(copied).name and added.endswith(".crawl_1")
     allows, fetched = urls.robots_judge(tables), crawl_jobs.earliest(tables["responses"])
     wanted = {row["url"] for row in crawl_jobs.due(tables) if allows(row["url"])}
     indexed = {url for url in wanted & fetched.keys() if crawl_jobs.is_page(fetched[url])}

@@ -8,13 +8,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.odd_rows import page, queued, rendering, response, robots
-from tests.tables import assert_same_rows, write_file, write_tables
+from tests.tables import assert_same_rows, at, write_file, write_tables
 from trawline.cluster import parallel
 from trawline.cluster.scratch import materialize
 from trawline.jobs import all_jobs
+from trawline.operators import merging
+from trawline.operators.frontier import TIME_ORDER, apply_events
+from trawline.operators.index import upsert_records
 from trawline.operators.keywords import document_frequencies, top_terms
 from trawline.operators.ranking import latest_per, number_within, top_per
-from trawline.settings import Extraction
+from trawline.settings import Extraction, Schedule
+from trawline.sources.inputs import read_table
 
 JOBS = all_jobs()
 ROWS = 6000
@@ -82,6 +86,26 @@ def test_a_common_term_is_split_in_the_join_with_its_frequency(spark, large_clus
     assert "skew=true" in final_plan(top_terms(texts, "id", "text", frequencies, Extraction()))
 
 
+def test_rows_that_a_small_batch_leaves_alone_are_not_shuffled(spark, crawl, monkeypatch):
+    frontier, events, index = [
+        read_table(spark, crawl, name) for name in ("frontier", "status_events", "search_index")
+    ]
+    records = frontier.select("url", F.lit(at(10)).alias("indexed_at"), "host").where("depth = 0")
+
+    def merges():
+        merged = apply_events(frontier, events, TIME_ORDER, Schedule())
+        return merged, upsert_records(index, records)
+
+    by_shuffle = merges()
+    monkeypatch.setattr(merging, "LARGE_TABLE_BYTES", 0)
+    for split, expected in zip(merges(), by_shuffle):
+        assert re.search(r"BroadcastHashJoin .*LeftAnti.*\n.*FileScan", plan_of(split))
+        assert plan_of(split).count("FullOuter") == 1
+        assert_same_rows(split, expected)
+    monkeypatch.setattr(merging, "MAX_BROADCAST_URLS", 3)
+    assert not any("Broadcast" in plan_of(merged) for merged in merges())
+
+
 def test_numbering_a_hot_group_is_exact_and_evenly_spread(spark, large_cluster):
     rows, order = skewed_rows(spark), [F.desc("score"), "id"]
     numbered = number_within(rows, ["group"], order, "number")

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -38,7 +39,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--output is required")
     tables = {name: _location(path) for name, path in args.table} | databases
     source = Source(args.input, tables, dict(args.feed), checked=True)
-    run_job(session_builder().getOrCreate(), jobs[args.job], source, output, settings)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("trawline").setLevel(logging.INFO)
+    spark = session_builder().config(map=dict(args.spark)).getOrCreate()
+    run_job(spark, jobs[args.job], source, output, settings)
 
 
 def run_job(
@@ -73,6 +78,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         "--set": ("GROUP.NAME=VALUE", "change one setting; the value may be JSON"),
         "--table": ("NAME=PATH", f"read a table from elsewhere; {_TEXT_PREFIX}PATH for lines"),
         "--feed": ("NAME=FOLDER", "stream a table from a folder in which Parquet files arrive"),
+        "--spark": ("NAME=VALUE", "a Spark setting, which overrides the recommended one"),
     }
     for flag, (metavar, purpose) in repeatable.items():
         options.add_argument(

@@ -26,7 +26,7 @@ def spread(rows: DataFrame, key: Column | str) -> DataFrame:
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows)
     is_narrow = size < cores * _MIN_BYTES_PER_TASK or (
-        size < cores * BYTES_PER_TASK and len(rows.inputFiles()) < cores
+        size < cores * BYTES_PER_TASK and len(rows._jdf.inputFiles()) < cores
     )
     return rows.repartition(cores, key) if is_narrow else rows
 

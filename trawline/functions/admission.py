@@ -35,8 +35,8 @@ def _allow_all_but(*patterns: str, first_no: int) -> tuple[UrlRule, ...]:
     return (*denials, UrlRule(first_no + len(denials), True, "^"))
 
 
-# What the built-in rules keep out: files that are not pages, back ends, listings, exit links,
-# feeds, share buttons and session ids.
+# What the built-in rules keep out: files that are not pages, back ends, listings, feeds, share
+# buttons, session ids and exit links.
 _FILE_EXTENSIONS = (
     "css js gif jpg jpeg png ico bmp svg webp woff woff2 ttf eot"
     " pdf doc docx xls xlsx ppt pptx zip rar tar gz 7z"
@@ -51,24 +51,24 @@ _BACK_END_FOLDERS = (
     " profiles scripts themes"
 )
 _LISTING_FOLDERS = "tag tags category categories author date archive"
-_EXIT_FOLDERS = "goto redirect click out exit"
 _FEED_PREFIXES = "search feed rss atom"
 _SHARE_LINKS = (
     r"facebook\.com/sharer twitter\.com/intent linkedin\.com/sharing pinterest\.com/pin"
     r" plus\.google\.com/share"
 )
 _SESSION_PARAMETERS = "PHPSESSID jsessionid JSESSIONID sid"
+_EXIT_FOLDERS = "goto redirect click out exit"
 
 DEFAULT_RULE_SETS = {
     "standard": _allow_all_but(
         rf"\.{_any_of(_FILE_EXTENSIONS)}(?:\?|$)",
         f"/{_any_of(_BACK_END_FOLDERS)}/",
         f"/{_any_of(_LISTING_FOLDERS)}/",
-        f"/{_any_of(_EXIT_FOLDERS)}/",
         f"/{_any_of(_FEED_PREFIXES)}",
         _any_of(_SHARE_LINKS),
         f"[?&]{_any_of(_SESSION_PARAMETERS)}=",
         f"[?&]{_any_of(' '.join(TRACKING_PARAMETERS))}=",
+        f"/{_any_of(_EXIT_FOLDERS)}/",
         first_no=1,
     ),
     "media": _allow_all_but(rf"(?i)\.{_any_of(_MEDIA_EXTENSIONS)}$", first_no=101),

@@ -56,8 +56,8 @@ def parse_markup(html: Column, parts: Sequence[str]) -> Column:
 def _part(outline: Outline, part: str) -> list:
     if part == "elements":
         return [
-            (tag, parse_attributes(source) if source else None, *positions)
-            for tag, source, *positions in outline.elements
+            (tag, parse_attributes(source) if source else None, text, end_text, block, end_block)
+            for tag, source, text, end_text, block, end_block in outline.elements
         ]
     if part == "blocks":
         return [block[:2] for block in outline.blocks]

@@ -44,13 +44,13 @@ BLOCK_TAGS = _HEADINGS | _tags(
 # As in browsers, elements nested deeper than this become siblings. Their text is kept.
 _MAX_DEPTH = 512
 
-_IN_TAG = r"""(?:[^>=]+|=[\t\n\f ]*(?:"[^"]*"?|'[^']*'?|[^\t\n\f >]*))*+"""
+_IN_TAG = r"""[^>=]*+(?:=[\t\n\f ]*+(?:"[^"]*+"?|'[^']*+'?|[^\t\n\f >]*+)[^>=]*+)*+"""
 _IN_COMMENT = r"(?:(?!-->|<!--|</?(?P=raw)).)*+"
 # Inside a script, a comment hides the end tags of the scripts that it writes.
 _WRITTEN_SCRIPTS = rf"(?ai:!--(?:{_IN_COMMENT}<script{_IN_COMMENT}</script)+)"
 _TOKEN = re.compile(
     r"<(?:(?P<raw>(?ai:script|style|title|textarea|iframe|noembed|noframes|xmp))(?=[\t\n\f />])"
-    rf"({_IN_TAG})>([^<]*(?:<(?!/(?ai:(?P=raw))[\t\n\f />]){_WRITTEN_SCRIPTS}?[^<]*)*+)"
+    rf"({_IN_TAG})>([^<]*+(?:<(?!/(?ai:(?P=raw))[\t\n\f />]){_WRITTEN_SCRIPTS}?[^<]*+)*+)"
     rf"|(/?)([a-zA-Z][^\t\n\f />]*+)({_IN_TAG})>"
     r"|!--(?:-?>|.*?--!?>|.*)|/?[a-zA-Z].*|(?:[!?]|/(?=.))[^>]*>?)",
     re.DOTALL,
@@ -92,7 +92,7 @@ class Outline:
         self._in_body = self._in_link = False
         # str.split is much faster, but also splits at four controls that are not white space.
         self._words = _WORD.findall if any(c in html for c in _SEPARATOR_CONTROLS) else str.split
-        self._read(html.replace("\r\n", "\n").replace("\r", "\n"))
+        self._read(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n"))
 
     def _read(self, html: str) -> None:
         pieces = iter(_TOKEN.split(html))
@@ -112,11 +112,11 @@ class Outline:
             root[3], root[5] = len(self.texts), len(self.blocks)
 
     def _text(self, text: str) -> None:
-        if not self._in_body:
-            if not text.strip("\t\n\f \ufeff"):
-                return
-            self._enter_body()
-        self._add_text(unescape(text).replace("\0", ""))
+        if self._run or text.strip("\t\n\f "):
+            self._in_body = self._in_body or not self._open["noscript"]
+            self._add_text(unescape(text).replace("\0", ""))
+        else:
+            self.texts.append(text)
 
     def _raw_text(self, tag: str, source: str, text: str) -> None:
         self._start(tag, source)
@@ -132,13 +132,9 @@ class Outline:
             if self._in_link:
                 self._link_chars += len("".join(self._words(text)))
 
-    def _enter_body(self) -> None:
-        if not self._open["noscript"]:
-            self._in_body = True
-
     def _start(self, tag: str, source: str) -> None:
         if not self._in_body and tag not in _HEAD_CONTENT:
-            self._enter_body()
+            self._in_body = not self._open["noscript"]
         if tag in _CLOSES_P:
             if tag == "form" and self._open["form"]:
                 return

@@ -1,6 +1,8 @@
 """Extractive summaries by latent semantic analysis (Steinberger and Ježek, 2004)."""
 
+import itertools
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +45,10 @@ def summary_of(sentences: Column, positions: Column, max_chars: int) -> Column:
 def _pick(sentences: list[str], count: int) -> list[int]:
     if len(sentences) <= count:
         return list(range(len(sentences)))
-    vocabulary: dict[str, int] = {}
     words = [_WORD.findall(sentence.lower()) for sentence in sentences]
     rows = np.repeat(np.arange(len(words)), [len(each) for each in words])
-    terms = np.array([vocabulary.setdefault(w, len(vocabulary)) for each in words for w in each])
+    vocabulary = defaultdict(itertools.count().__next__)
+    terms = np.fromiter(map(vocabulary.__getitem__, itertools.chain(*words)), int, len(rows))
     if not vocabulary:
         return list(range(count))
     weights = _topic_weights(rows, terms, len(sentences), len(vocabulary))

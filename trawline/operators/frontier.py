@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from trawline.functions.responses import stored_depth
 from trawline.functions.text import is_filled, trim
 from trawline.functions.times import add_minutes
 from trawline.functions.urls import host_of, is_web_url
+from trawline.operators.merging import merge_by_url
 from trawline.settings import Schedule
 from trawline.sources.schemas import columns_of
 
@@ -88,7 +90,7 @@ def apply_events(
     frontier: DataFrame, events: DataFrame, order: Sequence[str], schedule: Schedule
 ) -> DataFrame:
     """The frontier as if the events had been applied one by one in the given order."""
-    return _merge(frontier, events, order, schedule).select(columns_of("frontier"))
+    return accumulate_events(frontier, events, order, schedule).drop("applied")
 
 
 def accumulate_events(
@@ -100,7 +102,8 @@ def accumulate_events(
     again, an event that is repeated or comes out of order has just the effect it would have had
     in its place, so no log of past events is needed.
     """
-    return _merge(frontier, events, order, schedule).select(*columns_of("frontier"), "applied")
+    merged = merge_by_url(frontier, events, partial(_merge, order=order, schedule=schedule))
+    return merged.select(*columns_of("frontier"), "applied")
 
 
 def changes_from_events(

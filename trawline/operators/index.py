@@ -11,6 +11,7 @@ from trawline.functions.responses import first_filled_value, metadata_value, met
 from trawline.functions.selectors import first_value
 from trawline.operators.documents import CorpusModels, complete_documents, draft_documents
 from trawline.operators.enrichment import FALLBACK, enrich_pages, of_chosen_html
+from trawline.operators.merging import merge_by_url
 from trawline.operators.pages import ALL_PARTS, with_items
 from trawline.settings import Extraction, Settings
 
@@ -60,6 +61,10 @@ def upsert_records(index: DataFrame, records: DataFrame) -> DataFrame:
 
     Records are taken whole. A field that one side lacks is null in that side's records.
     """
+    return merge_by_url(index, records, _keep_newer)
+
+
+def _keep_newer(index: DataFrame, records: DataFrame) -> DataFrame:
     schema = index.unionByName(records, allowMissingColumns=True).schema
     stored, new = F.col("stored"), F.col("new")
 

@@ -190,7 +190,8 @@ def daily_url_sketches(events: DataFrame) -> DataFrame:
 def url_growth(sketches: DataFrame) -> DataFrame:
     """Each host's estimated distinct URLs on each day, and up to that day."""
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("host").orderBy("event_day"))
-    return sketches.select(
+    daily = sketches.groupBy("host", "event_day").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return daily.select(
         "host",
         "event_day",
         F.hll_sketch_estimate("sketch").alias("day_urls"),

@@ -27,15 +27,14 @@ from trawline.operators.discovery import (
     with_is_own,
 )
 from trawline.operators.frontier import apply_events
-from trawline.operators.index import upsert_records
 from trawline.operators.politeness import check_robots
 from trawline.operators.ranking import earliest_per, latest_per
 from trawline.plans.fetching import publish_fetch_lists, robots_directives
 from trawline.plans.frontier import due_urls
-from trawline.plans.index import RecordBuilder
+from trawline.plans.index import RecordBuilder, growing_index
 from trawline.settings import DEFAULTS, Settings
 from trawline.sources.frontier import publish_frontier
-from trawline.sources.inputs import Source, read_state, read_table
+from trawline.sources.inputs import Source, read_table
 from trawline.sources.lookups import read_rule_set
 from trawline.sources.outputs import Output
 
@@ -89,15 +88,11 @@ def crawl_round(
     source, out = Source.of(source, checked=True), Output(spark, output)
     crawl, builder = _Crawl(source, out, settings), RecordBuilder(source, out, settings)
     frontier = read_table(spark, source, "frontier")
-    index = read_state(source, out, "search_index")
+    index = growing_index(source, out)
 
     tag = out.run_tag("crawl", settings.run_id)
     visits = crawl.visit(due_urls(spark, source, settings), earliest_per, tag)
 
-    def update_index(fetched: DataFrame) -> None:
-        merged = upsert_records(index, builder.publish(fetched, tag))
-        out.table("search_index").publish(merged.drop("action"), tag)
-
     def publish_events(fetched: DataFrame) -> DataFrame:
         judged = materialize(crawl.discoveries(fetched))
         out.table("rejected_discoveries").publish(judged.dropna(subset="reject_reason"), tag)
@@ -112,7 +107,7 @@ def crawl_round(
         *_, events = side_by_side(
             spark,
             lambda: publish_fetch_lists(out, visits, settings, tag),
-            lambda: update_index(fetched),
+            lambda: builder.upsert(index, fetched, tag),
             lambda: publish_events(fetched),
         )
     next_frontier = apply_events(frontier, with_is_own(events), _EVENT_ORDER, settings.schedule)

@@ -72,14 +72,14 @@ def fetch_status_events(
     output: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Turn the responses to due URLs into status events, and publish the `fetched_pages`."""
+    """Turn the responses to due URLs into `fetch_events`, and publish the `fetched_pages`."""
+    out = Output(spark, output)
     due = due_urls(spark, source, settings).select("url")
     responses = read_table(spark, source, "responses").join(due, "url", "semi")
 
     body = F.substring("content", 1, settings.extraction.max_body_bytes)
     successes = responses.where(is_success()).withColumn("content", body)
-    pages = Output(spark, output).table("fetched_pages")
-    fetched = pages.publish(successes.withColumn("body_bytes", body_bytes()))
+    fetched = out.table("fetched_pages").publish(successes.withColumn("body_bytes", body_bytes()))
 
     others = responses.where(~is_success().eqNullSafe(True))
     events = (
@@ -87,4 +87,5 @@ def fetch_status_events(
         .unionByName(own_events(others, "fetch"), allowMissingColumns=True)
         .unionByName(redirect_discoveries(responses), allowMissingColumns=True)
     )
-    return events.select("fetch_id", "status", "url", "event_ts", "depth", "body_bytes")
+    stored = out.table("fetch_events").publish(events)
+    return stored.select("fetch_id", "status", "url", "event_ts", "depth", "body_bytes")

@@ -19,32 +19,36 @@ from trawline.sources.schemas import columns_of
 
 
 class RecordBuilder:
-    """Turns fetched pages into index records, with the side tables of one source."""
+    """Turns fetched pages into index records, with the side tables of one source.
+
+    Unless corpus models are passed in or named by the source, they are fitted on the pages.
+    """
 
     def __init__(self, source: Source | str, output: Output, settings: Settings) -> None:
         self._source, self._output, self._settings = source, output, settings
         self._renderings = latest_renderings(read_optional(output.spark, source, "rendered_pages"))
         self._plans = read_dial_plans(output.spark, source)
 
-    def build(self, pages: DataFrame, models: CorpusModels | None = None) -> DataFrame:
-        """A record for each of the pages, which have distinct URLs.
+    def publish(self, pages: DataFrame) -> DataFrame:
+        """The records of pages with distinct URLs, as published in `index_records`."""
+        with temporary_tables(self._output.spark):
+            return self._output.table("index_records").publish(self._build(pages, None))
+
+    def upsert(
+        self, index: VersionedTable, pages: DataFrame, tag: str, models: CorpusModels | None = None
+    ) -> None:
+        """Write the records of such pages to an index, in which the newest of a URL wins."""
+        if not index.has(tag):
+            with temporary_tables(self._output.spark):
+                index.upsert(self._build(pages, models), ["url"], ["indexed_at", "fetch_id"], tag)
 
-        Without `models`, they are fitted on these pages and published.
-        """
+    def _build(self, pages: DataFrame, models: CorpusModels | None) -> DataFrame:
         limits = self._settings.extraction
         renderings = self._renderings.join(pages.select("url"), "url", "semi")
         drafts = materialize(draft_records(pages, renderings, self._plans, limits))
         models = models or corpus_models(self._source, self._output, drafts, limits)
         return complete_records(drafts, models, self._settings)
 
-    def publish(self, pages: DataFrame, tag: str | None = None) -> DataFrame:
-        """The records of the pages, as published in `index_records`."""
-        table = self._output.table("index_records")
-        if not table.has(tag):
-            with temporary_tables(self._output.spark):
-                table.publish(self.build(pages), tag)
-        return table.read(tag)
-
 
 def latest_pages(responses: DataFrame) -> DataFrame:
     """Each URL's latest fetched page. Older ones are dropped before the cost of parsing."""

@@ -77,17 +77,17 @@ def resolve_languages(
     Publishes the detector's `trigram_counts`, and the result as `page_languages`.
     """
     out, limits = Output(spark, output), settings.extraction
-    pages = materialize(
-        accepted_requests(spark, source, limits).select(
-            "request_id", "content", languages.declared_languages().alias("declared")
-        )
-    )
-    fitted = trigram_counts(labelled_by_declaration(pages))
-    detector = LanguageDetector(saved_model(source, out, "trigram_counts", fitted))
-    resolved = fill_languages(pages, detector, limits).select(
-        "request_id",
-        F.size("declared").alias("declared_count"),
-        "languages",
-        F.col("language_method").alias("method"),
+    declaring = accepted_requests(spark, source, limits).select(
+        "request_id", "content", languages.declared_languages().alias("declared")
     )
-    return out.table("page_languages").publish(resolved)
+    with temporary_tables(spark):
+        pages = materialize(declaring)
+        fitted = trigram_counts(labelled_by_declaration(pages))
+        detector = LanguageDetector(saved_model(source, out, "trigram_counts", fitted))
+        resolved = fill_languages(pages, detector, limits).select(
+            "request_id",
+            F.size("declared").alias("declared_count"),
+            "languages",
+            F.col("language_method").alias("method"),
+        )
+        return out.table("page_languages").publish(resolved)

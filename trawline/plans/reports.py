@@ -73,10 +73,13 @@ def approx_urls_per_host(
 ) -> DataFrame:
     """Estimate the distinct URLs discovered per host, by day and so far, to spot crawler traps.
 
-    The estimates are read from the published `url_sketches` alone, which outlive the events.
+    Each run adds its events to `url_sketches` and publishes `url_growth` from all the sketches.
+    So it needs only the new events, and events that it has seen before change nothing.
     """
-    sketches = reports.daily_url_sketches(read_table(spark, source, "status_events"))
-    return reports.url_growth(Output(spark, output).table("url_sketches").publish(sketches))
+    out = Output(spark, output)
+    sketches = out.table("url_sketches")
+    sketches.append(reports.daily_url_sketches(read_table(spark, source, "status_events")))
+    return out.table("url_growth").publish(reports.url_growth(sketches.read()))
 
 
 def host_fetch_health(spark: SparkSession, source: Source | str) -> DataFrame:

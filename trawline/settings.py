@@ -229,6 +229,7 @@ class Streaming:
 class Settings:
     """The settings of one run. Jobs never read the clock: `as_of` is their present moment."""
 
+    # The default is the moment of the sample crawls. The command line passes the current time.
     as_of: datetime = datetime(2024, 1, 16, tzinfo=UTC)
     # A job that is run again under the same id skips what it has already published.
     run_id: str | None = None

@@ -13,6 +13,7 @@ micro-batches be repeated safely. A table has one writer at a time.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -137,6 +138,7 @@ class VersionedTable:
             json.dumps({"format": self._format, "schema": rows.schema.jsonValue(), **marker})
         )
         pending.rename(self._markers / name)
+        logging.getLogger(__name__).info("published %s", folder)
 
 
 class Output:

@@ -44,8 +44,8 @@ def stream_new_discoveries(
 ) -> DataFrame:
     """Pass a discovery only if its URL was not already discovered shortly before.
 
-    The verdicts are kept in `discovery_slots`, where a late event can still overturn one. Returns
-    the passed discoveries, each with the number that it `suppressed`.
+    Each batch writes its verdicts to `discovery_slots`, where a late event can still overturn one.
+    When the run ends, `passed_discoveries` lists those that stand, with how many each `suppressed`.
     """
     out = Output(spark, output)
     events = open_stream(source, "status_events", out, settings.streaming)
@@ -55,7 +55,7 @@ def stream_new_discoveries(
     )
     key = ["url", "slot_start"]
     stored = _keep_current(slots, "discovery_slots", key, "events_seen", out, settings.streaming)
-    return passed_discoveries(stored)
+    return out.table("passed_discoveries").publish(passed_discoveries(stored))
 
 
 def discovery_slots(discoveries: DataFrame, quiet_seconds: int) -> DataFrame:

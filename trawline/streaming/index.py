@@ -31,9 +31,7 @@ class LiveIndex:
 
     def add(self, responses: DataFrame, tag: str) -> None:
         """Index a batch's pages. Each replaces the record of its URL unless that is newer."""
-        if not self._table.has(tag):
-            records = self._builder.build(latest_pages(responses), self._models)
-            self._table.upsert(records, ["url"], ["indexed_at", "fetch_id"], tag)
+        self._builder.upsert(self._table, latest_pages(responses), tag, self._models)
 
     def read(self) -> DataFrame:
         """The index as it stands; `fetch_id` is null for the records that it started with."""
