@@ -42,6 +42,11 @@ def test_links_resolve_as_the_standard_says(spark):
     assert_agree(spark, urls.resolve_url, plain_urls.resolve, bases, links)
 
 
+def test_a_very_long_path_resolves(spark):
+    link = "a/" * 200_000 + "../" * 199_999 + "b"
+    assert evaluate(spark, urls.resolve_url, ["http://h/"], [link]) == ["http://h/a/b"]
+
+
 def test_hosts(spark):
     samples = strings([*URL_PIECES, "[::1]", "\xa0"], ["http://", "HTTPS://", "x+y://", "http:"])
     assert_agree(spark, urls.parsed_host, plain_urls.host, samples)

@@ -7,8 +7,10 @@ from trawline.functions.arrays import bind, distinct_by, or_empty
 from trawline.functions.text import non_empty, trim, without_bom
 
 _ENTRIES = "array<struct<loc:array<string>,lastmod:array<string>>>"
-_SITEMAP = f"url {_ENTRIES}, sitemap {_ENTRIES}, broken string"
-_XML_OPTIONS = {"columnNameOfCorruptRecord": "broken", "ignoreSurroundingSpaces": "false"}
+# The field for text that could not be parsed, under a name that no element can have.
+_BROKEN = "#broken"
+_SITEMAP = f"url {_ENTRIES}, sitemap {_ENTRIES}, `{_BROKEN}` string"
+_XML_OPTIONS = {"columnNameOfCorruptRecord": _BROKEN, "ignoreSurroundingSpaces": "false"}
 
 # What XML allows before and after the root: white space, comments and processing instructions.
 _FILLER = r"(?:[ \t\r\n]++|(?><!--.*?-->)|(?><\?.*?\?>))*+"
@@ -38,7 +40,7 @@ def sitemap_entries(xml: Column) -> Column:
         is_index = root == "sitemapindex"
         children = F.when(root == "urlset", tree["url"]).when(is_index, tree["sitemap"])
         kind = F.when(is_index, "sitemap").otherwise("page")
-        return F.when((root != "") & tree["broken"].isNull(), entries(children, kind))
+        return F.when((root != "") & tree[_BROKEN].isNull(), entries(children, kind))
 
     def parse(text: Column) -> Column:
         return F.struct(

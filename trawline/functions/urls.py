@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import bind
+from trawline.functions.arrays import bind, distinct_by, struct_of
 from trawline.functions.text import matches, non_empty
 
 UNKNOWN_HOST = "unknown"
@@ -150,14 +150,26 @@ def resolve_url(base: Column, link: Column) -> Column:
 
 
 def _without_dot_segments(url: Column) -> Column:
-    def step(path: Column, segment: Column) -> Column:
-        return (
-            F.when(segment == "/.", path)
-            .when(segment == "/..", F.regexp_extract(path, r"(?s)\A(.*)/", 1))
-            .otherwise(F.concat(path, segment))
-        )
-
     path = F.regexp_replace(url_path(url), r"\A(?:\.\.?(?:/|\z))++", "")
     segments = matches(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/[^/]*|[^/]+")
-    flattened = F.concat(_origin(url), F.aggregate(segments, F.lit(""), step), _query(url))
-    return F.when(url.rlike(r"\.(?![^/?])"), flattened).otherwise(url)
+    remaining = F.array_join(bind(F.array_remove(segments, "/."), _not_undone), "")
+    has_dot_segment = url.rlike(r"\.(?![^/?])")
+    return F.when(has_dot_segment, F.concat(_origin(url), remaining, _query(url))).otherwise(url)
+
+
+def _not_undone(segments: Column) -> Column:
+    """The path segments that no later `/..` takes back.
+
+    Each name goes one level down and each `/..` one up. What remains is the last name on each
+    level down to the final one. Folding over the segments instead would take quadratic time.
+    """
+
+    def last_on_each_level(names: Column) -> Column:
+        final_level = 2 * F.size(names) - F.size(segments)
+        placed = F.transform(names, lambda pos, n: struct_of(pos=pos, level=2 * n - pos + 1))
+        reached = F.filter(F.reverse(placed), lambda name: name["level"] <= final_level)
+        kept = F.reverse(distinct_by(reached, lambda name: name["level"]))
+        return F.transform(kept, lambda name: segments[name["pos"]])
+
+    positions = F.transform(segments, lambda segment, pos: F.when(segment != "/..", pos))
+    return bind(F.array_compact(positions), last_on_each_level)
