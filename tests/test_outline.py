@@ -25,6 +25,7 @@ def blocks(html):
         ("<td>a</td><tr>b</div>c</body></html>d", [("", "abcd")]),
         ("<b><p>a</b>b</p><span><div>c</span>d", [("p", "ab"), ("div", "cd")]),
         ("<form>a<form>b</form>c", [("form", "ab"), ("", "c")]),
+        ("<svg><title/><path/></svg><p>a", [("p", "a")]),
         ("<div/>a</br>b", [("div", "a b")]),
         ("<body>a<noscript><p>b</p></noscript>c", [("", "ac")]),
         ("<noscript><p>a</p></noscript><title>b</title>c", [("", "c")]),
@@ -80,6 +81,6 @@ TAGS = "a b p div li ul table tr td tbody form h1 dd button br".split()
 def test_no_nesting_loses_or_repeats_text(pieces):
     outline = Outline("".join(pieces))
     assert "".join(block[0] for block in outline.blocks).count("x") == pieces.count("x")
-    for *_, first_text, end_text, first_block, end_block in outline.elements:
-        assert first_text <= end_text <= len(outline.texts)
-        assert first_block <= end_block <= len(outline.blocks)
+    for element in outline.elements:
+        assert element.first_text <= element.end_text <= len(outline.texts)
+        assert element.first_block <= element.end_block <= len(outline.blocks)

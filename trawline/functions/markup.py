@@ -3,14 +3,16 @@
 import json
 import logging
 from collections.abc import Sequence
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from trawline.functions.batches import per_row
-from trawline.functions.outline import Outline, parse_attributes
+from trawline.functions.outline import Element, Outline, parse_attributes
 
 _POSITIONS = ("first_text", "end_text", "first_block", "end_block")
+_positions_of = attrgetter(*_POSITIONS)
 _ELEMENT = pa.struct(
     [("tag", pa.string()), ("attrs", pa.map_(pa.string(), pa.string()))]
     + [(position, pa.int32()) for position in _POSITIONS]
@@ -54,25 +56,28 @@ def parse_markup(html: Column, parts: Sequence[str]) -> Column:
 
 
 def _part(outline: Outline, part: str) -> list:
-    if part == "elements":
-        return [
-            (tag, parse_attributes(source) if source else None, text, end_text, block, end_block)
-            for tag, source, text, end_text, block, end_block in outline.elements
-        ]
-    if part == "blocks":
-        return [block[:2] for block in outline.blocks]
-    if part == "ancestors":
-        return [block[2] for block in outline.blocks]
-    if part == "jsonld":
-        return [
-            item
-            for source, code in outline.scripts
-            if parse_attributes(source).get("type") == "application/ld+json"
-            for item in _json_objects(code)
-        ]
+    match part:
+        case "elements":
+            return list(map(_element_row, outline.elements))
+        case "blocks":
+            return [(text, link_chars) for text, link_chars, _ in outline.blocks]
+        case "ancestors":
+            return [path for *_, path in outline.blocks]
+        case "jsonld":
+            return [
+                item
+                for source, code in outline.scripts
+                if parse_attributes(source).get("type") == "application/ld+json"
+                for item in _json_objects(code)
+            ]
     return outline.texts
 
 
+def _element_row(element: Element) -> tuple:
+    source = element.attribute_source
+    return (element.tag, parse_attributes(source) if source else None, *_positions_of(element))
+
+
 def _json_objects(code: str) -> list[str]:
     """Spark's JSON readers pass trailing junk and keep repeated keys, so blocks are split here."""
     try:

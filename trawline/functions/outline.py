@@ -8,8 +8,11 @@ lists that come out.
 
 import re
 from collections import defaultdict
+from collections.abc import Container
+from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
+from itertools import batched
 
 from trawline.functions.text import WHITE_SPACE
 
@@ -22,8 +25,10 @@ def _tags(names: str) -> frozenset[str]:
 _HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
 _VOID = _tags("area base br col embed frame head hr img input link meta param source track wbr")
 _HEAD_CONTENT = _tags("base head html link meta noframes noscript script style template title")
-_TABLE_SECTIONS = _tags("tbody tfoot thead")
-_TABLE_PARTS = _TABLE_SECTIONS | _tags("caption colgroup td th tr")
+_CELLS = _tags("td th")
+_TABLE_PARTS = _CELLS | _tags("caption colgroup tbody tfoot thead tr")
+_ROW_PARENTS = _tags("table tbody tfoot thead")
+_TABLE_PARENTS = {"tr": _ROW_PARENTS} | dict.fromkeys(_CELLS, _ROW_PARENTS | {"tr"})
 _SCOPES = _tags("applet caption marquee object table td template th")
 _CLOSES_P = _HEADINGS | _tags(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption"
@@ -36,7 +41,7 @@ _LIST_SCOPES = _SCOPES | {"ol", "ul"}
 _ITEM_SCOPES = _SPECIAL - {"address", "div", "p"}
 
 # The elements whose start and end separate blocks of text.
-BLOCK_TAGS = _HEADINGS | _tags(
+_BLOCKS = _HEADINGS | _tags(
     "address article aside blockquote body dd div dl dt figure footer form header li main nav ol"
     " p pre section table td th tr ul"
 )
@@ -44,17 +49,24 @@ BLOCK_TAGS = _HEADINGS | _tags(
 # As in browsers, elements nested deeper than this become siblings. Their text is kept.
 _MAX_DEPTH = 512
 
+# What stands between a tag's name and its `>`, which may also be inside a quoted value.
 _IN_TAG = r"""[^>=]*+(?:=[\t\n\f ]*+(?:"[^"]*+"?|'[^']*+'?|[^\t\n\f >]*+)[^>=]*+)*+"""
-_IN_COMMENT = r"(?:(?!-->|<!--|</?(?P=raw)).)*+"
+_TAG = rf"(/?)([a-zA-Z][^\t\n\f />]*+)({_IN_TAG})>"
+
+# In these elements nothing is markup but their own end tag. Inline SVG may write `<title/>`.
+_RAW_NAME = r"(?ai:script|(?:style|title)(?!/>)|textarea|iframe|noembed|noframes|xmp)"
+_RAW_END = r"/(?ai:(?P=raw))[\t\n\f />]"
 # Inside a script, a comment hides the end tags of the scripts that it writes.
+_IN_COMMENT = r"(?:(?!-->|<!--|</?(?P=raw)).)*+"
 _WRITTEN_SCRIPTS = rf"(?ai:!--(?:{_IN_COMMENT}<script{_IN_COMMENT}</script)+)"
-_TOKEN = re.compile(
-    r"<(?:(?P<raw>(?ai:script|style|title|textarea|iframe|noembed|noframes|xmp))(?=[\t\n\f />])"
-    rf"({_IN_TAG})>([^<]*+(?:<(?!/(?ai:(?P=raw))[\t\n\f />]){_WRITTEN_SCRIPTS}?[^<]*+)*+)"
-    rf"|(/?)([a-zA-Z][^\t\n\f />]*+)({_IN_TAG})>"
-    r"|!--(?:-?>|.*?--!?>|.*)|/?[a-zA-Z].*|(?:[!?]|/(?=.))[^>]*>?)",
-    re.DOTALL,
-)
+_RAW_TEXT = rf"[^<]*+(?:<(?!{_RAW_END}){_WRITTEN_SCRIPTS}?[^<]*+)*+"
+_RAW_ELEMENT = rf"(?P<raw>{_RAW_NAME})(?=[\t\n\f />])({_IN_TAG})>({_RAW_TEXT})"
+
+_COMMENT = r"!--(?:-?>|.*?--!?>|.*)"
+_CUT_OFF_TAG = r"/?[a-zA-Z].*"
+_DECLARATION = r"(?:[!?]|/(?=.))[^>]*>?"
+
+_TOKEN = re.compile(f"(?s)<(?:{_RAW_ELEMENT}|{_TAG}|{_COMMENT}|{_CUT_OFF_TAG}|{_DECLARATION})")
 _ATTRIBUTE = re.compile(
     r"([^\t\n\f /][^\t\n\f /=]*)"
     r"""(?:[\t\n\f ]*=[\t\n\f ]*(?:"([^"]*)"|'([^']*)'|([^\t\n\f ]*)))?"""
@@ -75,19 +87,35 @@ def parse_attributes(source: str) -> dict[str, str]:
     return attributes
 
 
-class Outline:
-    """A page as three flat lists, in page order.
+@dataclass(slots=True)
+class Element:
+    """An element, with the ranges of the page's texts and blocks that it spans."""
+
+    tag: str
+    attribute_source: str
+    first_text: int = 0
+    end_text: int = 0
+    first_block: int = 0
+    end_block: int = 0
 
-    `texts` holds the pieces of text between tags. `blocks` holds (text, link characters, enclosing
-    block tags) for each run of visible text. `elements` holds [tag, attribute source, first text,
-    end text, first block, end block], the ends being exclusive. `scripts` holds (attribute source,
-    code).
-    """
+
+class Outline:
+    """A page as flat lists, in page order."""
 
     def __init__(self, html: str) -> None:
-        self.elements, self.texts, self.blocks, self.scripts = [], [], [], []
-        self._stack, self._roots, self._path, self._run = [], [], ["body"], []
-        self._open = defaultdict(int)
+        self.elements: list[Element] = []
+        # The pieces of text between tags.
+        self.texts: list[str] = []
+        # Each run of visible text, its characters in links, and the block tags around it.
+        self.blocks: list[tuple[str, int, tuple[str, ...]]] = []
+        # Each script's attribute source and code.
+        self.scripts: list[tuple[str, str]] = []
+
+        self._stack: list[Element] = []
+        self._open: dict[str, int] = defaultdict(int)
+        self._roots: list[Element] = []
+        self._path = ["body"]
+        self._run: list[str] = []
         self._link_chars = 0
         self._in_body = self._in_link = False
         # str.split is much faster, but also splits at four controls that are not white space.
@@ -95,9 +123,10 @@ class Outline:
         self._read(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n"))
 
     def _read(self, html: str) -> None:
-        pieces = iter(_TOKEN.split(html))
-        self._text(next(pieces))
-        for raw_tag, raw_source, raw_text, slash, tag, source, text in zip(*[pieces] * 7):
+        leading_text, *pieces = _TOKEN.split(html)
+        self._text(leading_text)
+        tokens = batched(pieces, _TOKEN.groups + 1)
+        for raw_tag, raw_source, raw_text, slash, tag, source, text in tokens:
             if slash:
                 self._end(tag.lower())
             elif tag:
@@ -109,7 +138,7 @@ class Outline:
         self._close_from(0)
         self._end_block()
         for root in self._roots:
-            root[3], root[5] = len(self.texts), len(self.blocks)
+            root.end_text, root.end_block = len(self.texts), len(self.blocks)
 
     def _text(self, text: str) -> None:
         if self._run or text.strip("\t\n\f "):
@@ -148,7 +177,7 @@ class Outline:
         elif tag == "br" and not self._open["noscript"]:
             self._run.append(" ")
         elif tag in ("html", "body"):
-            self._roots.append([tag, source, 0, 0, 0, 0])
+            self._roots.append(Element(tag, source))
             self.elements.append(self._roots[-1])
             return
         self._push(tag, source)
@@ -158,23 +187,19 @@ class Outline:
             self._close(("li",) if tag == "li" else ("dd", "dt"), _ITEM_SCOPES)
         if self._open["p"]:
             self._close(("p",), _P_SCOPES)
-        if tag in _HEADINGS and self._stack and self._stack[-1][0] in _HEADINGS:
+        if tag in _HEADINGS and self._stack and self._stack[-1].tag in _HEADINGS:
             self._close_from(len(self._stack) - 1)
 
     def _make_room_in_table(self, tag: str) -> None:
-        is_cell = tag in ("td", "th")
-        parents = {"table"}
-        if is_cell or tag == "tr":
-            parents |= _TABLE_SECTIONS | {"tr"} - {tag}
-        while self._stack[-1][0] not in parents:
+        while self._stack[-1].tag not in _TABLE_PARENTS.get(tag, ("table",)):
             self._close_from(len(self._stack) - 1)
-        if is_cell and self._stack[-1][0] != "tr":
+        if tag in _CELLS and self._stack[-1].tag != "tr":
             self._push("tr", "")
 
     def _end(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        if self._stack and self._stack[-1][0] == tag:
+        if self._stack and self._stack[-1].tag == tag:
             self._close_from(len(self._stack) - 1)
         elif tag == "br":
             self._start("br", "")
@@ -193,20 +218,20 @@ class Outline:
     def _push(self, tag: str, source: str) -> None:
         if len(self._stack) == _MAX_DEPTH and tag not in _VOID:
             self._close_from(_MAX_DEPTH - 1)
-        if tag in BLOCK_TAGS:
+        if tag in _BLOCKS:
             self._end_block()
             self._path.append(tag)
         texts, blocks = len(self.texts), len(self.blocks)
-        element = [tag, source, texts, texts, blocks, blocks]
+        element = Element(tag, source, texts, texts, blocks, blocks)
         self.elements.append(element)
         if tag not in _VOID:
             self._stack.append(element)
             self._open[tag] += 1
 
-    def _close(self, tags, scopes) -> None:
+    def _close(self, tags: Container[str], scopes: Container[str]) -> None:
         """Close the innermost open element of `tags`, unless one of `scopes` shields it."""
         for depth in reversed(range(len(self._stack))):
-            tag = self._stack[depth][0]
+            tag = self._stack[depth].tag
             if tag in tags:
                 self._close_from(depth)
             if tag in tags or tag in scopes:
@@ -215,14 +240,14 @@ class Outline:
     def _close_from(self, depth: int) -> None:
         while len(self._stack) > depth:
             element = self._stack.pop()
-            tag = element[0]
-            element[3] = len(self.texts)
+            tag = element.tag
+            element.end_text = len(self.texts)
             self._open[tag] -= 1
-            if tag in BLOCK_TAGS:
+            if tag in _BLOCKS:
                 self._end_block()
                 self._path.pop()
-                element[5] = len(self.blocks)
-                if tag in ("td", "th") and not self._open["a"]:
+                element.end_block = len(self.blocks)
+                if tag in _CELLS and not self._open["a"]:
                     self._in_link = False
 
     def _end_block(self) -> None:

@@ -16,6 +16,7 @@ import json
 import logging
 import re
 import uuid
+from bisect import bisect, bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,8 +110,9 @@ class VersionedTable:
         names = [matching[-1]]
         marker = self._marker(names[0])
         if "since" in marker:
-            wanted = range(marker["since"], _number(names[0]) + 1)
-            names = [name for name in self._markers.names("*") if _number(name) in wanted]
+            every = self._markers.names("*")
+            first, last = bisect_left(every, marker["since"], key=_number), bisect(every, names[0])
+            names = [every[position] for position in range(first, last)]
         return [f"{self.path}/{name}" for name in names], marker
 
     def _marker(self, name: str) -> dict:
