@@ -6,10 +6,10 @@ from collections import Counter
 from tests.brute_force import contacts, crawl_jobs, pages, request_jobs, urls
 from tests.brute_force.crawl_jobs import value, values
 from tests.brute_force.dom import jsonld
-from tests.odd_rows import SITE, page, response
+from tests.odd_rows import SITE, page, rendering, response
 from tests.tables import assert_same_rows, plain, write_tables
 from trawline import Settings, Source
-from trawline.plans.documents import extract_documents, render_and_extract
+from trawline.plans.documents import enrich_fetched_pages, extract_documents, render_and_extract
 from trawline.plans.index import append_new_index_records, index_fetched_pages, upsert_search_index
 from trawline.plans.pages import jsonld_items
 from trawline.sources.outputs import Output
@@ -174,6 +174,17 @@ def test_streamed_index_equals_the_batch_upsert(spark, crawl, tables, tmp_path):
     assert_same_rows(events, [(each["fetch_id"], "FETCHED") for each in fetched])
 
 
+def test_oversized_and_unreadable_pages_keep_their_row(spark, tmp_path):
+    unreadable = f"<p>&#{'9' * 5000};"
+    fetched = [response(f"{SITE}/long", "<p>\0" + "é" * 3_000_000), response(SITE, unreadable)]
+    too_large = rendering(f"{SITE}/long", "<p>" + "x" * 1_000_000)
+    source = write_tables(tmp_path, responses=fetched, rendered_pages=[too_large])
+    assert_same_rows(
+        enrich_fetched_pages(spark, source).select("method", "reason", "text"),
+        [("main_content", None, "é" * 899_997), ("fallback", "http_500", unreadable)],
+    )
+
+
 def test_the_field_mapping_decides_what_is_indexed(spark, tmp_path):
     fetched = response(f"{SITE}/", page("<h1>Ferries</h1>"), metadata={"Server": "tiny", "X": "y"})
     source = write_tables(tmp_path, responses=[fetched], dial_plans=[])

@@ -8,12 +8,14 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import pages, request_jobs
 from tests.odd_rows import PROSE, SITE, jsonld, page, request
 from tests.tables import assert_same_rows, write_tables
 from trawline import Settings, Source
 from trawline.functions import summaries, text_models
+from trawline.operators.languages import LanguageDetector
 from trawline.plans.descriptions import (
     apply_text_model,
     model_written_descriptions,
@@ -22,7 +24,9 @@ from trawline.plans.descriptions import (
 )
 from trawline.plans.keywords import model_written_keywords, tfidf_keywords
 from trawline.plans.languages import detect_languages, fit_language_profiles, resolve_languages
-from trawline.plans.pages import infer_page_provenance
+from trawline.plans.pages import infer_page_provenance, main_content
+from trawline.settings import Extraction
+from trawline.sources.outputs import Output
 
 
 def extraction(**changes):
@@ -114,6 +118,15 @@ def test_pages_without_declared_languages_get_detected_ones(spark, crawl, tables
             assert letters(pages.main_content(html[key])) < 200
 
 
+def test_the_detector_learned_from_pages_agrees_with_their_declarations(spark, crawl, tmp_path):
+    resolved = resolve_languages(spark, crawl, tmp_path).where("declared_count = 1")
+    detector = LanguageDetector(Output(spark, tmp_path).table("trigram_counts").read())
+    likely = detector.likely_languages(F.col("content"), Extraction())
+    rows = resolved.join(main_content(spark, crawl), "request_id").withColumn("likely", likely)
+    judged = [row for row in rows.collect() if letters(row.content) >= 200]
+    assert mean(row.likely[0].language == row.languages[0] for row in judged) >= 0.85
+
+
 def test_descriptions_come_from_the_first_tier_that_has_one(spark, crawl, tables):
     rows = {row.request_id: row for row in resolve_descriptions(spark, crawl).collect()}
     replies = request_jobs.latest_replies(tables, "summary")

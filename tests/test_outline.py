@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from trawline.functions.outline import Outline, parse_attributes
+from trawline.functions.outline import Outline
+from trawline.functions.tokens import parse_attributes
 
 
 def blocks(html):

@@ -43,7 +43,7 @@ def stopping(table, version=1, after_write=False):
             yield
 
 
-class Feed:
+class Inbox:
     """A folder into which a test drops one file of rows at a time."""
 
     def __init__(self, folder, table, other_tables=None):
@@ -126,7 +126,7 @@ def test_a_link_crawl_resumes_after_its_last_finished_depth(spark, crawl, tables
 def test_streams_survive_disorder_repeats_and_a_stop(
     spark, crawl, tables, database, tmp_path, job, table, written
 ):
-    feed = Feed(tmp_path, table, crawl)
+    feed = Inbox(tmp_path, table, crawl)
     first, second, third = shuffled_thirds(tables[table])
     feed.add(first, second)
     with stopping(written, version=2, after_write=True):
@@ -137,7 +137,7 @@ def test_streams_survive_disorder_repeats_and_a_stop(
 
 
 def test_streamed_requests_are_each_counted_once(spark, tables, tmp_path):
-    feed = Feed(tmp_path, "extract_requests")
+    feed = Inbox(tmp_path, "extract_requests")
     feed.add(*shuffled_thirds(tables["extract_requests"]))
     with stopping("current_documents", version=2):
         stream_extract_documents(spark, feed.source, tmp_path, FILE_BY_FILE)
@@ -159,7 +159,7 @@ def test_a_continuous_crawl_may_stop_between_index_and_frontier(spark, crawl, ta
 
 
 def test_claims_stay_open_between_runs_and_are_written_once(spark, tmp_path):
-    feed = Feed(tmp_path, "claim_log")
+    feed = Inbox(tmp_path, "claim_log")
     [claimed, acknowledged], [other] = claim("a", CLAIM=0, ACK=20), claim("b", CLAIM=5000)
     feed.add([claimed])
     assert stream_expire_claims(spark, feed.source, tmp_path, FILE_BY_FILE).isEmpty()
@@ -173,7 +173,7 @@ def test_claims_stay_open_between_runs_and_are_written_once(spark, tmp_path):
 
 
 def test_a_late_limit_ignores_only_later_events(spark, tmp_path):
-    feed = Feed(tmp_path, "status_events")
+    feed = Inbox(tmp_path, "status_events")
     feed.add(*[[event("a", "FETCHED", s) for s in batch] for batch in ([9000], [9001], [0, 8970])])
     settings = FILE_BY_FILE.updated({"streaming": {"late_limit_seconds": 600}})
     counts = stream_crawl_metrics(spark, feed.source, tmp_path, settings)

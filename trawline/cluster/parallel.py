@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 # Spark's defaults for the most that a scan task reads, and for the least that it is worth.
-BYTES_PER_TASK = 128 * 1024 * 1024
+_MAX_BYTES_PER_TASK = 128 * 1024 * 1024
 _MIN_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
@@ -26,7 +26,7 @@ def spread(rows: DataFrame, key: Column | str) -> DataFrame:
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows)
     is_narrow = size < cores * _MIN_BYTES_PER_TASK or (
-        size < cores * BYTES_PER_TASK and len(rows._jdf.inputFiles()) < cores
+        size < cores * _MAX_BYTES_PER_TASK and len(rows._jdf.inputFiles()) < cores
     )
     return rows.repartition(cores, key) if is_narrow else rows
 

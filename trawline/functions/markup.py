@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from trawline.functions.batches import per_row
-from trawline.functions.outline import Element, Outline, parse_attributes
+from trawline.functions.outline import Element, Outline, StartTags
+from trawline.functions.tokens import parse_attributes
 
 _POSITIONS = ("first_text", "end_text", "first_block", "end_block")
 _positions_of = attrgetter(*_POSITIONS)
@@ -31,7 +32,7 @@ def parse_markup(html: Column, parts: Sequence[str]) -> Column:
 
     Spark cannot prune inside a Python result, so callers name what they need:
 
-    - `elements`: every element with its attributes and the texts and blocks that it spans
+    - `elements`: every element with its attributes, and the wanted texts and blocks that it spans
     - `texts`: the pieces of text between tags, outside comments, scripts and styles
     - `blocks`: the runs of visible text, each with its count of characters in links
     - `ancestors`: for each block, the block elements around it
@@ -42,10 +43,11 @@ def parse_markup(html: Column, parts: Sequence[str]) -> Column:
     parts = tuple(parts)
     fields = [(part, _PART_TYPES[part]) for part in parts]
     result_type = pa.struct([("unreadable", pa.bool_()), *fields])
+    reader = StartTags if set(parts) <= {"elements", "jsonld"} else Outline
 
     def read_page(page: bytes | None) -> tuple:
         try:
-            outline = Outline((page or b"").decode(errors="replace"))
+            outline = reader((page or b"").decode(errors="replace"))
             return (False, *[_part(outline, part) for part in parts])
         except Exception:
             logging.getLogger(__name__).warning("a page could not be read", exc_info=True)
@@ -55,7 +57,7 @@ def parse_markup(html: Column, parts: Sequence[str]) -> Column:
     return per_row(read_page, result_type, html.cast("binary"))
 
 
-def _part(outline: Outline, part: str) -> list:
+def _part(outline: Outline | StartTags, part: str) -> list:
     match part:
         case "elements":
             return list(map(_element_row, outline.elements))
@@ -81,7 +83,7 @@ def _element_row(element: Element) -> tuple:
 def _json_objects(code: str) -> list[str]:
     """Spark's JSON readers pass trailing junk and keep repeated keys, so blocks are split here."""
     try:
-        value = json.loads(code, parse_constant=_refuse_constant)
+        value = json.loads(code.replace("\0", "\ufffd"), parse_constant=_refuse_constant)
         values = value if isinstance(value, list) else [value]
         return [json.dumps(item) for item in values if isinstance(item, dict)]
     except (ValueError, RecursionError):

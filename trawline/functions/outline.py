@@ -1,9 +1,8 @@
 """The one step of reading HTML that needs a stack: which text lies inside which element.
 
-It follows the tokenizer and the implied end tags of the HTML standard, with scripting off.
-Misplaced content stays where it was written, whereas browsers move it out of tables and out of a
-`noscript` in the head. What the elements *mean* is decided by Spark expressions over the flat
-lists that come out.
+It follows the implied end tags of the HTML standard, with scripting off. Misplaced content stays
+where it was written, whereas browsers move it out of tables and out of a `noscript` in the head.
+What the elements *mean* is decided by Spark expressions over the flat lists that come out.
 """
 
 import re
@@ -11,10 +10,9 @@ from collections import defaultdict
 from collections.abc import Container
 from dataclasses import dataclass
 from html import unescape
-from html.entities import html5
-from itertools import batched
 
 from trawline.functions.text import WHITE_SPACE
+from trawline.functions.tokens import tokenize
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -49,44 +47,10 @@ _BLOCKS = _HEADINGS | _tags(
 # As in browsers, elements nested deeper than this become siblings. Their text is kept.
 _MAX_DEPTH = 512
 
-# What stands between a tag's name and its `>`, which may also be inside a quoted value.
-_IN_TAG = r"""[^>=]*+(?:=[\t\n\f ]*+(?:"[^"]*+"?|'[^']*+'?|[^\t\n\f >]*+)[^>=]*+)*+"""
-_TAG = rf"(/?)([a-zA-Z][^\t\n\f />]*+)({_IN_TAG})>"
-
-# In these elements nothing is markup but their own end tag. Inline SVG may write `<title/>`.
-_RAW_NAME = r"(?ai:script|(?:style|title)(?!/>)|textarea|iframe|noembed|noframes|xmp)"
-_RAW_END = r"/(?ai:(?P=raw))[\t\n\f />]"
-# Inside a script, a comment hides the end tags of the scripts that it writes.
-_IN_COMMENT = r"(?:(?!-->|<!--|</?(?P=raw)).)*+"
-_WRITTEN_SCRIPTS = rf"(?ai:!--(?:{_IN_COMMENT}<script{_IN_COMMENT}</script)+)"
-_RAW_TEXT = rf"[^<]*+(?:<(?!{_RAW_END}){_WRITTEN_SCRIPTS}?[^<]*+)*+"
-_RAW_ELEMENT = rf"(?P<raw>{_RAW_NAME})(?=[\t\n\f />])({_IN_TAG})>({_RAW_TEXT})"
-
-_COMMENT = r"!--(?:-?>|.*?--!?>|.*)"
-_CUT_OFF_TAG = r"/?[a-zA-Z].*"
-_DECLARATION = r"(?:[!?]|/(?=.))[^>]*>?"
-
-_TOKEN = re.compile(f"(?s)<(?:{_RAW_ELEMENT}|{_TAG}|{_COMMENT}|{_CUT_OFF_TAG}|{_DECLARATION})")
-_ATTRIBUTE = re.compile(
-    r"([^\t\n\f /][^\t\n\f /=]*)"
-    r"""(?:[\t\n\f ]*=[\t\n\f ]*(?:"([^"]*)"|'([^']*)'|([^\t\n\f ]*)))?"""
-)
-_ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
 _WORD = re.compile(f"[^{WHITE_SPACE}]+")
 _SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 
 
-def parse_attributes(source: str) -> dict[str, str]:
-    """The attributes of a start tag. The first of a name wins, and `?a=1&copy=2` stays as it is."""
-    attributes = {}
-    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
-        value = (double_quoted or single_quoted or bare).replace("\0", "\ufffd")
-        if "&" in value:
-            value = _ENTITY.sub(lambda m: html5.get(m[1], m[0]) if m[1] else unescape(m[0]), value)
-        attributes.setdefault(name.lower(), value)
-    return attributes
-
-
 @dataclass(slots=True)
 class Element:
     """An element, with the ranges of the page's texts and blocks that it spans."""
@@ -99,6 +63,21 @@ class Element:
     end_block: int = 0
 
 
+class StartTags:
+    """A page's `elements` and `scripts` as in an `Outline`, but without the cost of nesting."""
+
+    def __init__(self, html: str) -> None:
+        self.elements: list[Element] = []
+        self.scripts: list[tuple[str, str]] = []
+        for raw_tag, raw_source, raw_text, slash, tag, source, _ in tokenize(html):
+            if tag and not slash:
+                self.elements.append(Element(tag.lower(), source))
+            elif raw_tag:
+                self.elements.append(Element(raw_tag.lower(), raw_source))
+                if raw_tag.lower() == "script":
+                    self.scripts.append((raw_source, raw_text))
+
+
 class Outline:
     """A page as flat lists, in page order."""
 
@@ -120,19 +99,16 @@ class Outline:
         self._in_body = self._in_link = False
         # str.split is much faster, but also splits at four controls that are not white space.
         self._words = _WORD.findall if any(c in html for c in _SEPARATOR_CONTROLS) else str.split
-        self._read(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n"))
+        self._read(html)
 
     def _read(self, html: str) -> None:
-        leading_text, *pieces = _TOKEN.split(html)
-        self._text(leading_text)
-        tokens = batched(pieces, _TOKEN.groups + 1)
-        for raw_tag, raw_source, raw_text, slash, tag, source, text in tokens:
+        for raw_tag, raw_source, raw_text, slash, tag, source, text in tokenize(html):
             if slash:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), source)
             elif raw_tag:
-                self._raw_text(raw_tag.lower(), raw_source, raw_text.replace("\0", "\ufffd"))
+                self._raw_text(raw_tag.lower(), raw_source, raw_text)
             if text:
                 self._text(text)
         self._close_from(0)
@@ -152,6 +128,7 @@ class Outline:
         if tag == "script":
             self.scripts.append((source, text))
         elif tag != "style":
+            text = text.replace("\0", "\ufffd")
             self._add_text(unescape(text) if tag in ("title", "textarea") else text)
 
     def _add_text(self, text: str) -> None:

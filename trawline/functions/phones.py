@@ -3,7 +3,7 @@
 import json
 import sys
 from dataclasses import asdict, dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,30 +77,31 @@ def normalize_numbers(candidates: Column, country: Column, plans: tuple[DialPlan
 
 
 def _normalize(candidate: Column, home: Column, plans: Column) -> Column:
-    def by_plan(digits: Column, plan: Column) -> Column:
-        national = F.when(
-            candidate.startswith("+"), _after_prefix(digits, plan["calling_code"])
-        ).when(plan["country"] == home, digits)
-        return bind(national, lambda number: _international(number, plan))
-
-    readings = bind(
-        _ascii_digits(F.regexp_replace(candidate, EXTENSION, "")),
-        lambda digits: filter_map(plans, lambda plan: by_plan(digits, plan)),
-    )
-    return F.coalesce(F.get(readings, 0), F.regexp_replace(candidate, r"(?U)[^\d+]", ""))
+    has_calling_code = candidate.startswith("+")
+
+    def readings(digits: Column) -> Column:
+        def national(plan: Column) -> Column:
+            without_code = _after_prefix(digits, plan["calling_code"])
+            return F.when(has_calling_code, without_code).when(plan["country"] == home, digits)
+
+        fitting = F.filter(plans, lambda plan: national(plan).isNotNull())
+        return filter_map(fitting, lambda plan: bind(national(plan), partial(_international, plan)))
+
+    digits = _ascii_digits(F.regexp_replace(candidate, EXTENSION, ""))
+    as_written = F.regexp_replace(candidate, r"(?U)[^\d+]", "")
+    return F.coalesce(F.get(bind(digits, readings), 0), as_written)
 
 
 def _after_prefix(digits: Column, prefix: Column) -> Column:
     return F.when(digits.startswith(prefix), F.substr(digits, F.length(prefix) + 1))
 
 
-def _international(national: Column, plan: Column) -> Column:
+def _international(plan: Column, national: Column) -> Column:
     possible = [
         F.when(F.array_contains(plan["lengths"], F.length(number)), number)
         for number in (_after_prefix(national, plan["trunk_prefix"]), national)
     ]
-    number = F.concat(F.lit("+"), plan["calling_code"], F.coalesce(*possible))
-    return F.when(national.isNotNull(), number)
+    return F.concat(F.lit("+"), plan["calling_code"], F.coalesce(*possible))
 
 
 def _ascii_digits(text: Column) -> Column:

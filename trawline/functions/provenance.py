@@ -114,13 +114,14 @@ def inferred_tags() -> Column:
 
 @cache
 def page_facts(selectors: Selectors) -> Column:
-    """All of the above in one struct, with the page's language tag and canonical URL."""
+    """All of the above in one struct, with the declared language, URL and description."""
     return struct_of(
         author=inferred_author(selectors)["value"],
         date=inferred_date(selectors)["value"],
         language=html_lang(),
         url=first_value(selectors.canonical),
         sitename=inferred_site_name()["value"],
+        description=first_value(selectors.description),
         categories=null_if_empty(inferred_categories()),
         tags=null_if_empty(inferred_tags()),
     )

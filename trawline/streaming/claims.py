@@ -15,7 +15,7 @@ from trawline.operators.claims import settle_claims
 from trawline.settings import DEFAULTS, Settings
 from trawline.sources.inputs import Source, empty_table
 from trawline.sources.outputs import Output
-from trawline.streaming.feeds import has_ended, open_stream, run_batches
+from trawline.streaming.feeds import Feed
 
 
 class ClaimBook:
@@ -82,9 +82,9 @@ def stream_expire_claims(
     """Match claims with their outcomes as both arrive, and expire those that get none in time."""
     out = Output(spark, output)
     book = ClaimBook(out, settings)
-    log = open_stream(source, "claim_log", out, settings.streaming)
-    run_batches(log, "claims", book.record, out, settings.streaming)
-    if has_ended(source, "claim_log", settings.streaming):
+    feed = Feed(source, "claim_log", out, settings.streaming)
+    feed.run("claims", feed.rows, book.record)
+    if feed.has_ended:
         book.close()
     return book.settled().drop("revised")
 

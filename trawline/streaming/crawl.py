@@ -14,7 +14,7 @@ from trawline.settings import DEFAULTS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.lookups import read_rule_set
 from trawline.sources.outputs import Output
-from trawline.streaming.feeds import open_stream, run_batches
+from trawline.streaming.feeds import Feed
 from trawline.streaming.frontier import LiveFrontier
 from trawline.streaming.index import LiveIndex
 
@@ -49,6 +49,6 @@ def continuous_crawl(
             spark, lambda: index.add(responses, tag), lambda: update_frontier(responses, tag)
         )
 
-    responses = open_stream(source, "responses", out, settings.streaming)
-    run_batches(responses, "crawl", handle, out, settings.streaming)
+    feed = Feed(source, "responses", out, settings.streaming)
+    feed.run("crawl", feed.rows, handle)
     return frontier.read().join(index.read().select("url", "indexed_at"), "url", "left")

@@ -12,7 +12,7 @@ from trawline.operators.pages import CONTENT_PARTS, validate_pages
 from trawline.settings import DEFAULTS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.outputs import Output
-from trawline.streaming.feeds import open_stream, run_batches
+from trawline.streaming.feeds import Feed
 
 _DOCUMENT = (
     "document_id string, request_id bigint, received_at timestamp, url string, company_id string,"
@@ -54,8 +54,8 @@ def stream_extract_documents(
             lambda: out.table("refused_requests").append(refused, tag),
         )
 
-    requests = open_stream(source, "extract_requests", out, settings.streaming)
-    run_batches(requests, "documents", handle, out, settings.streaming)
+    feed = Feed(source, "extract_requests", out, settings.streaming)
+    feed.run("documents", feed.rows, handle)
     if not documents.version:
         return spark.createDataFrame([], f"{_DOCUMENT}, versions bigint")
     versions = accepted_log.read().groupBy("document_id").agg(F.count("*").alias("versions"))

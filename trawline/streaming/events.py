@@ -13,7 +13,7 @@ from trawline.operators.frontier import has_url
 from trawline.settings import DEFAULTS, Settings, Streaming
 from trawline.sources.inputs import Source
 from trawline.sources.outputs import Output
-from trawline.streaming.feeds import open_stream, run_batches
+from trawline.streaming.feeds import Feed
 
 
 def stream_crawl_metrics(
@@ -24,16 +24,16 @@ def stream_crawl_metrics(
 ) -> DataFrame:
     """Count status events by stage and status for every period, in `crawl_metrics`."""
     out = Output(spark, output)
-    events = open_stream(source, "status_events", out, settings.streaming)
+    feed = Feed(source, "status_events", out, settings.streaming)
     period = F.window("event_ts", f"{settings.monitoring.period_seconds} seconds")
     counts = (
-        _once_each(events, settings.streaming)
+        _once_each(feed.rows, settings.streaming)
         .groupBy(period, "stage", "status")
         .agg(F.count("*").alias("event_count"))
         .select(F.col("window.start").alias("window_start"), "stage", "status", "event_count")
     )
     key = ["window_start", "stage", "status"]
-    return _keep_current(counts, "crawl_metrics", key, "event_count", out, settings.streaming)
+    return _keep_current(out, "crawl_metrics", feed, counts, key, "event_count")
 
 
 def stream_new_discoveries(
@@ -48,13 +48,13 @@ def stream_new_discoveries(
     When the run ends, `passed_discoveries` lists those that stand, with how many each `suppressed`.
     """
     out = Output(spark, output)
-    events = open_stream(source, "status_events", out, settings.streaming)
-    discoveries = events.where((F.col("status") == "DISCOVERED") & has_url())
+    feed = Feed(source, "status_events", out, settings.streaming)
+    discoveries = feed.rows.where((F.col("status") == "DISCOVERED") & has_url())
     slots = discovery_slots(
         _once_each(discoveries, settings.streaming), settings.streaming.rediscovery_seconds
     )
     key = ["url", "slot_start"]
-    stored = _keep_current(slots, "discovery_slots", key, "events_seen", out, settings.streaming)
+    stored = _keep_current(out, "discovery_slots", feed, slots, key, "events_seen")
     return out.table("passed_discoveries").publish(passed_discoveries(stored))
 
 
@@ -113,7 +113,7 @@ def _once_each(events: DataFrame, settings: Streaming) -> DataFrame:
 
 
 def _keep_current(
-    aggregate: DataFrame, name: str, key: list[str], count: str, out: Output, settings: Streaming
+    out: Output, name: str, feed: Feed, aggregate: DataFrame, key: list[str], count: str
 ) -> DataFrame:
     """Run the aggregate into a table in which, per key, the row with the greatest `count` wins."""
     table = out.table(name)
@@ -122,5 +122,5 @@ def _keep_current(
     def handle(changed: DataFrame, _tag: str) -> None:
         table.upsert(changed, key, [count])
 
-    run_batches(aggregate, name, handle, out, settings)
+    feed.run(name, aggregate, handle)
     return table.read() if table.version else out.spark.createDataFrame([], aggregate.schema)

@@ -4,8 +4,9 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trawline.cluster.parallel import BYTES_PER_TASK, stored_bytes
+from trawline.cluster.parallel import stored_bytes
 from trawline.cluster.scratch import temporary_tables
 from trawline.cluster.storage import Location
 from trawline.settings import Streaming
@@ -21,67 +22,80 @@ ARRIVAL_ORDER = {
     "claim_log": ("logged_at", "claim_id"),
 }
 
+_BYTES_PER_REPLAY_FILE = 64 * 1024 * 1024
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def open_stream(source: Source | str, table: str, output: Output, settings: Streaming) -> DataFrame:
-    """The table's live feed if the source names one, else a replay of the stored log."""
-    if table in Source.of(source).feeds:
-        folder, files_per_batch = Source.of(source).feeds[table], settings.files_per_batch
-    else:
-        folder, files_per_batch = _prepare_replay(source, table, output, settings.replay_batches)
-    reader = output.spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
+class Feed:
+    """A table as the stream `rows`: its live feed if the source names one, else a replay.
 
-def has_ended(source: Source | str, table: str, settings: Streaming) -> bool:
-    """Whether nothing will follow what the stream holds now."""
-    return settings.feed_ended or table not in Source.of(source).feeds
-
-
-def run_batches(
-    stream: DataFrame,
-    job: str,
-    handle: Callable[[DataFrame, str], None],
-    output: Output,
-    settings: Streaming,
-) -> None:
-    """Call `handle` with each micro-batch and a tag that is the same if the batch is repeated.
-
-    Of an aggregated stream, a batch holds the rows that changed.
+    `has_ended` says whether nothing will follow what the stream holds now.
     """
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with temporary_tables(output.spark):
-            handle(batch, f"{job}-{batch_id}")
-
-    writer = (
-        stream.writeStream.foreachBatch(handle_batch)
-        .outputMode("update")
-        .option("checkpointLocation", f"{output.folder}/checkpoints/{job}")
-    )
-    if settings.trigger_seconds is None:
-        query = writer.trigger(availableNow=True).start()
-    else:
-        query = writer.trigger(processingTime=f"{settings.trigger_seconds} seconds").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def _prepare_replay(
-    source: Source | str, table: str, output: Output, batches: int
-) -> tuple[str, int]:
-    """Cut a stored log, once, into files in arrival order: their folder and number per batch."""
-    spark, replay = output.spark, output.table(f"replays/{table}")
-    if not replay.version:
-        log = read_table(spark, source, table)
-        tasks = max(spark.sparkContext.defaultParallelism, stored_bytes(log) // BYTES_PER_TASK)
-        files = batches * max(1, tasks // batches)
-        replay.publish(log.repartitionByRange(files, *ARRIVAL_ORDER[table]))
-
-    folder = Location(spark, replay.folders()[0])
-    names = list(folder.names("part-*"))
-    # The file source takes files by age, and parallel tasks finish them in no particular order.
-    for position, name in enumerate(names, start=1):
-        (folder / name).set_modified(position * 1000)
-    return folder.path, max(1, math.ceil(len(names) / batches))
+    def __init__(
+        self, source: Source | str, table: str, output: Output, settings: Streaming
+    ) -> None:
+        self._spark, self._output, self._settings = output.spark, output, settings
+        self._partitions = int(self._spark.conf.get(_SHUFFLE_PARTITIONS))
+        folder, files_per_batch = Source.of(source).feeds.get(table), settings.files_per_batch
+        self.has_ended = settings.feed_ended or folder is None
+        if folder is None:
+            folder, files = self._prepare_replay(source, table)
+            files_per_batch = math.ceil(files / settings.replay_batches)
+            # Partitions of state are never coalesced, and each costs files in every batch.
+            cores = self._spark.sparkContext.defaultParallelism
+            self._partitions = min(self._partitions, max(cores, files))
+        reader = self._spark.readStream.schema(SCHEMAS[table])
+        self.rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+
+    def run(self, job: str, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
+        """Call `handle` with each micro-batch of a stream made from `rows`, and a tag.
+
+        The tag is the same if the batch is repeated. Of an aggregate, a batch holds the rows that
+        changed.
+        """
+
+        def handle_batch(batch: DataFrame, batch_id: int) -> None:
+            with temporary_tables(self._spark):
+                handle(batch, f"{job}-{batch_id}")
+
+        writer = (
+            stream.writeStream.foreachBatch(handle_batch)
+            .outputMode("update")
+            .option("checkpointLocation", f"{self._output.folder}/checkpoints/{job}")
+        )
+        if self._settings.trigger_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self._settings.trigger_seconds} seconds")
+        query = self._start(writer)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so they can be put back at once."""
+        conf = self._spark.conf
+        session_partitions = conf.get(_SHUFFLE_PARTITIONS)
+        conf.set(_SHUFFLE_PARTITIONS, self._partitions)
+        try:
+            return writer.start()
+        finally:
+            conf.set(_SHUFFLE_PARTITIONS, session_partitions)
+
+    def _prepare_replay(self, source: Source | str, table: str) -> tuple[str, int]:
+        """Cut the stored log, once, into files in arrival order; their folder and their number."""
+        replay, batches = self._output.table(f"replays/{table}"), self._settings.replay_batches
+        if not replay.version:
+            log = read_table(self._spark, source, table)
+            cores = self._spark.sparkContext.defaultParallelism
+            tasks = max(cores, batches, stored_bytes(log) // _BYTES_PER_REPLAY_FILE)
+            replay.publish(log.repartitionByRange(tasks - tasks % batches, *ARRIVAL_ORDER[table]))
+
+        folder = Location(self._spark, replay.folders()[0])
+        names = list(folder.names("part-*"))
+        # The file source takes files by age, and parallel tasks finish them in any order.
+        for position, name in enumerate(names, start=1):
+            (folder / name).set_modified(position * 1000)
+        return folder.path, len(names)

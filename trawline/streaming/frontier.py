@@ -10,7 +10,7 @@ from trawline.sources.frontier import current_frontier, publish_frontier
 from trawline.sources.inputs import Source, read_state
 from trawline.sources.outputs import Output
 from trawline.sources.schemas import columns_of
-from trawline.streaming.feeds import open_stream, run_batches
+from trawline.streaming.feeds import Feed
 
 
 class LiveFrontier:
@@ -52,6 +52,6 @@ def stream_frontier(
         out.table("events_without_url").upsert(unusable, ["seq"], ["event_ts"], tag)
         frontier.apply(events, ["seq"], tag)
 
-    events = open_stream(source, "status_events", out, settings.streaming)
-    run_batches(events, "frontier", handle, out, settings.streaming)
+    feed = Feed(source, "status_events", out, settings.streaming)
+    feed.run("frontier", feed.rows, handle)
     return frontier.read()

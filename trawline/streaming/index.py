@@ -12,7 +12,7 @@ from trawline.settings import DEFAULTS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.outputs import Output
 from trawline.sources.schemas import columns_of
-from trawline.streaming.feeds import open_stream, run_batches
+from trawline.streaming.feeds import Feed
 
 
 class LiveIndex:
@@ -55,8 +55,8 @@ def stream_index_pages(
         index.add(pages, tag)
         out.table("index_events").append(own_events(pages, "index"), tag)
 
-    responses = open_stream(source, "responses", out, settings.streaming)
-    run_batches(responses.where(is_page()), "index", handle, out, settings.streaming)
+    feed = Feed(source, "responses", out, settings.streaming)
+    feed.run("index", feed.rows.where(is_page()), handle)
     url, *fields = columns_of("search_index")
     return index.read().select(url, "fetch_id", *fields)
 
