@@ -240,7 +240,13 @@ def test_provenance_is_read_from_the_best_clue(spark, tmp_path):
             page("<p>Von Di Müller, Kiel<footer>© 2019-2023 Ferry Works. All rights reserved."),
             f"{SITE}/news/2019/7/04/ferries",
         ),
-        request(page("<p>By the way, no byline.<p>Published 5 Jan 2018"), "http://WWW.odd.example"),
+        request(
+            page(
+                "<p>By the way, no byline.<p>Published 5 Jan 2018<p>Filed under: Coast"
+                "<p>Tags: tides, fog<nav><a href=/tag/everything>all</a></nav>"
+            ),
+            "http://WWW.odd.example",
+        ),
         request(None, None),
     ]
     found = infer_page_provenance(spark, write_tables(tmp_path, extract_requests=requests))
@@ -266,6 +272,6 @@ def test_provenance_is_read_from_the_best_clue(spark, tmp_path):
         ("Herald", ["local", "sea"], []),
         ("Island Post", ["sea life"], ["old ports"]),
         ("Ferry Works", ["news"], []),
-        ("odd.example", [], []),
+        ("odd.example", ["coast"], ["tides", "fog"]),
         (None, [], []),
     ]

@@ -19,7 +19,14 @@ from trawline.functions.arrays import (
 )
 from trawline.functions.json_values import as_list, as_name
 from trawline.functions.keywords import clean_keywords
-from trawline.functions.selectors import all_values, first_value, hrefs, html_lang
+from trawline.functions.selectors import (
+    all_values,
+    attribute,
+    encloses,
+    first_value,
+    html_lang,
+    select_all,
+)
 from trawline.functions.text import squish
 from trawline.functions.urls import parsed_host, url_path
 from trawline.settings import Selectors
@@ -29,6 +36,7 @@ DATELINE_SELECTORS = ("time", "[class~=date i]", "[class*=publish i]", "[class*=
 SITE_NAME_SELECTORS = ("meta[property=og:site_name]@content", "meta[name=application-name]@content")
 CATEGORY_SELECTORS = ("meta[property=article:section]@content", "a[rel~=category i]")
 TAG_SELECTORS = ("meta[property=article:tag]@content", "a[rel=tag i]")
+MENU_SELECTORS = ("header", "nav", "aside")
 
 MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
 _YEAR = r"((?:19|20)[0-9]{2})"
@@ -93,23 +101,32 @@ def inferred_site_name() -> Column:
 
 @cache
 def inferred_categories() -> Column:
-    """The sections that the page is filed under, else the first folder of its URL."""
+    """The sections that the page says it is filed under, else the first folder of its URL."""
+    labelled = _first_in_blocks(r"(?i)\A(?:(?:filed under|posted in):?|categor(?:y|ies):)(.+)")
+    stated = F.concat(
+        all_values(*CATEGORY_SELECTORS), _structured_names("articleSection"), F.array(labelled)
+    )
     folder = F.regexp_extract(
         url_path(F.col("url")), r"(?i)\A/(?:.*?\bcategor(?:y|ies)/|(?=[^/]+/.))(\p{L}[^/]{2,})", 1
     )
-    declared = F.concat(all_values(*CATEGORY_SELECTORS), _structured_names("articleSection"))
-    return clean_keywords(
-        bind(declared, lambda names: F.when(F.size(names) > 0, names).otherwise(F.array(folder)))
-    )
+    return clean_keywords(F.coalesce(null_if_empty(F.array_compact(stated)), F.array(folder)))
 
 
 @cache
 def inferred_tags() -> Column:
-    """The page's declared tags, and the tag listings that it links to."""
-    linked = F.transform(
-        hrefs(), lambda href: F.try_url_decode(F.regexp_extract(href, r"/tags?/([^/?#;]+)", 1))
-    )
-    return clean_keywords(F.concat(all_values(*TAG_SELECTORS), F.array_remove(linked, "")))
+    """The page's declared or listed tags, and the tag pages that it links to outside its menus."""
+
+    def outside(menus: Column) -> Column:
+        def linked_tag(link: Column) -> Column:
+            name = F.regexp_extract(attribute(link, "href"), r"/tags?/([^/?#;]+)", 1)
+            in_menu = F.exists(menus, lambda menu: encloses(menu, link))
+            return F.when(~in_menu, F.try_url_decode(name))
+
+        return F.transform(select_all("a[href*=/tag]"), linked_tag)
+
+    linked = bind(select_all(*MENU_SELECTORS), outside)
+    labelled = _first_in_blocks(r"(?i)\A(?:tags|tagged(?: with)?):(.+)")
+    return clean_keywords(F.concat(all_values(*TAG_SELECTORS), linked, F.array(labelled)))
 
 
 @cache

@@ -79,6 +79,11 @@ def pieces_in(element: Column, pieces: Column) -> Column:
     return F.slice(pieces, element["first_text"] + 1, element["end_text"] - element["first_text"])
 
 
+def encloses(outer: Column, inner: Column) -> Column:
+    """Whether the text of one element starts within that of another."""
+    return (outer["first_text"] <= inner["first_text"]) & (inner["first_text"] < outer["end_text"])
+
+
 def element_text(element: Column) -> Column:
     """The element's text, with that of nested elements."""
     return F.array_join(pieces_in(element, F.col("texts")), "")
