@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trawline.cluster.parallel import spread
 from trawline.functions import robots
 from trawline.functions.times import add_seconds
 from trawline.functions.urls import host_key, is_web_url, request_target
@@ -46,7 +47,8 @@ def check_robots(urls: DataFrame, directives: DataFrame) -> DataFrame:
         "crawl_delay",
     )
     return (
-        urls.withColumn("robots_host", F.when(is_web_url(url), host_key(url)))
+        spread(urls, "url")
+        .withColumn("robots_host", F.when(is_web_url(url), host_key(url)))
         .join(per_host, "robots_host", "left")
         .withColumn("rule", robots.deciding_rule(F.col("rules"), request_target(url)))
         .select(

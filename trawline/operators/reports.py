@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trawline.cluster.parallel import spread
 from trawline.cluster.scratch import materialize
 from trawline.functions.responses import body_bytes, is_redirect, is_success, metadata_value
 from trawline.functions.times import micros_between, period_start, utc_date
@@ -37,7 +38,7 @@ def status_counts(frontier: DataFrame) -> DataFrame:
 def url_spellings(frontier: DataFrame, as_of: datetime, schedule: Schedule) -> DataFrame:
     """Each web URL with the `canonical_url` that it is a spelling of, and whether it `is_due`."""
     return (
-        frontier.where(is_web_url(F.col("url")))
+        spread(frontier.where(is_web_url(F.col("url"))), "url")
         .withColumn("sorted_url", rewrite_url(F.col("url"), sort_query=True))
         .select(
             "url",
