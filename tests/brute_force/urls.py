@@ -4,14 +4,14 @@ import hashlib
 import re
 from collections import Counter
 
-REFERENCE = re.compile(
+PARTS = re.compile(
     r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?", re.DOTALL
 )
 
 
 def split(url):
     """Scheme, authority, path and query; those that are absent are None."""
-    return REFERENCE.match(url).groups()
+    return PARTS.match(url).groups()
 
 
 def host(url):

@@ -17,7 +17,7 @@ def keep_time_zone(spark, configure):
 
 def test_a_crawl_is_seeded_and_advanced_in_one_folder(spark, tmp_path):
     responses = [redirect(f"{SITE}/", "/home"), response(f"{SITE}/home", page(), seconds=20)]
-    folder = write_tables(tmp_path, responses=responses, robots_files=[], dial_plans=[])
+    folder = write_tables(tmp_path, responses=responses, robots_files=[])
     (tmp_path / "seeds.txt").write_text(f"{SITE}/\n")
     common = ["--input", folder, "--output", folder, "--as-of", "2024-01-16T00:01:00Z"]
 

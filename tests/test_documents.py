@@ -187,7 +187,7 @@ def test_oversized_and_unreadable_pages_keep_their_row(spark, tmp_path):
 
 def test_the_field_mapping_decides_what_is_indexed(spark, tmp_path):
     fetched = response(f"{SITE}/", page("<h1>Ferries</h1>"), metadata={"Server": "tiny", "X": "y"})
-    source = write_tables(tmp_path, responses=[fetched], dial_plans=[])
+    source = write_tables(tmp_path, responses=[fetched])
     fields = {"parse.title": "headline", "Server": "server", "absent": "nothing"}
     settings = Settings().updated({"indexing": {"fields": fields}})
     [record] = index_fetched_pages(spark, source, settings=settings).collect()

@@ -15,7 +15,7 @@ from tests.odd_rows import PROSE, SITE, jsonld, page, request
 from tests.tables import assert_same_rows, write_tables
 from trawline import Settings, Source
 from trawline.functions import summaries, text_models
-from trawline.operators.languages import LanguageDetector
+from trawline.operators.languages import MAX_LANGUAGES, LanguageDetector
 from trawline.plans.descriptions import (
     apply_text_model,
     model_written_descriptions,
@@ -27,6 +27,7 @@ from trawline.plans.languages import detect_languages, fit_language_profiles, re
 from trawline.plans.pages import infer_page_provenance, main_content
 from trawline.settings import Extraction
 from trawline.sources.outputs import Output
+from trawline.sources.schemas import SCHEMAS
 
 
 def extraction(**changes):
@@ -101,6 +102,13 @@ def test_saved_profiles_find_a_second_language_in_the_opening_lines(spark, tmp_p
     assert_same_rows(found, [(0, ["aa", "bb"]), (1, ["aa"])])
 
 
+def test_hundreds_of_stray_labels_do_not_stop_the_detector(spark):
+    strays = [(f"x{n}", "abc", 1) for n in range(300)]
+    counts = spark.createDataFrame([*strays, ("zu", "aba", 9)], SCHEMAS["trigram_counts"])
+    learned = LanguageDetector(counts).languages
+    assert (len(learned), learned[0]) == (MAX_LANGUAGES, "zu")
+
+
 def test_pages_without_declared_languages_get_detected_ones(spark, crawl, tables):
     rows = {row.request_id: row for row in resolve_languages(spark, crawl).collect()}
     html = {r["request_id"]: r["html_content"] for r in request_jobs.accepted(tables)}

@@ -47,13 +47,17 @@ def flat_map(items: Column, function: ColumnFunction) -> Column:
     return F.flatten(filter_map(items, function))
 
 
+def sorted_set(*arrays: Column) -> Column:
+    """The distinct non-empty strings of the arrays, in code point order."""
+    strings = F.concat(*[or_empty(array) for array in arrays])
+    return F.sort_array(F.array_remove(F.array_distinct(strings), ""))
+
+
 def distinct_by(items: Column, key: ColumnFunction) -> Column:
     """The first item of each key, in the original order. Sorts, so long arrays stay cheap."""
 
     def keep_firsts(bound: Column) -> Column:
-        keyed = F.transform(
-            bound, lambda item, pos: F.struct(key(item).alias("key"), pos.alias("pos"))
-        )
+        keyed = F.transform(bound, lambda item, pos: struct_of(key=key(item), pos=pos))
         firsts = bind(F.sort_array(keyed), _first_of_each_key)
         return F.transform(F.sort_array(firsts["pos"]), lambda pos: bound[pos])
 
@@ -66,7 +70,7 @@ def tally(items: Column) -> Column:
     def runs(ordered: Column) -> Column:
         def run(ends: Column, end: Column, i: Column) -> Column:
             count = end - F.coalesce(F.get(ends, i - 1), F.lit(-1))
-            return F.struct(ordered[end].alias("item"), count.alias("count"))
+            return struct_of(item=ordered[end], count=count)
 
         last_of_run = F.transform(
             ordered, lambda item, i: F.when(~item.eqNullSafe(F.get(ordered, i + 1)), i)

@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import bind, filter_map, first_where, or_empty
+from trawline.functions.arrays import bind, filter_map, first_where, or_empty, sorted_set, struct_of
 from trawline.functions.json_values import as_object, as_string, first_filled
 from trawline.functions.selectors import hrefs, html_lang, og_locale
 from trawline.functions.text import matches, trim
@@ -34,12 +34,6 @@ SOCIAL_PREFIXES = {
 COUNTRY_TLDS = "us uk de fr ir ca au nl es it ch se no be dk fi at br in jp kr".split()
 
 
-def sorted_set(*arrays: Column) -> Column:
-    """The distinct non-empty strings of the arrays, in code point order."""
-    strings = F.concat(*[or_empty(array) for array in arrays])
-    return F.sort_array(F.array_remove(F.array_distinct(strings), ""))
-
-
 @cache
 def emails() -> Column:
     """The address-shaped strings anywhere in the raw HTML, and the targets of mailto links."""
@@ -63,18 +57,16 @@ def social_links() -> Column:
     anchor that contains a link, as share buttons do, is kept whole.
     """
     any_platform = _social_link(*SOCIAL_PREFIXES.values())
-    found = F.struct(
-        or_empty(matches(F.col("html"), any_platform)).alias("written"),
-        F.filter(hrefs(), lambda href: href.rlike(any_platform)).alias("anchors"),
+    found = struct_of(
+        written=or_empty(matches(F.col("html"), any_platform)),
+        anchors=F.filter(hrefs(), lambda href: href.rlike(any_platform)),
     )
 
     def platform_links(links: Column, platform: str) -> Column:
         pattern = _social_link(SOCIAL_PREFIXES[platform])
         written = matches(F.array_join(links["written"], " "), pattern)
         anchors = filter_map(links["anchors"], lambda href: F.when(href.rlike(pattern), trim(href)))
-        return F.struct(
-            F.lit(platform).alias("platform"), sorted_set(written, anchors).alias("links")
-        )
+        return struct_of(platform=F.lit(platform), links=sorted_set(written, anchors))
 
     def by_platform(links: Column) -> Column:
         platforms = F.array(*[platform_links(links, name) for name in sorted(SOCIAL_PREFIXES)])
@@ -106,7 +98,7 @@ def inferred_country() -> Column:
         "tld": F.regexp_replace(tld, "(?i)uk", "GB"),
     }
     candidates = [
-        F.struct(F.upper(country).alias("country"), F.lit(source).alias("source"))
+        struct_of(country=F.upper(country), source=F.lit(source))
         for source, country in guesses.items()
     ]
     return first_where(F.array(*candidates), lambda candidate: candidate["country"] != "")

@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import bind, flat_map
+from trawline.functions.arrays import bind, flat_map, struct_of
 from trawline.functions.selectors import select_all
 from trawline.settings import Selectors
 
@@ -36,7 +36,7 @@ def main_content(selectors: Selectors) -> Column:
 
     def result(positions: Column, scoped: bool) -> Column:
         content = F.array_join(_texts_at(positions), "\n")
-        return F.struct(content.alias("content"), F.lit(scoped).alias("scoped"))
+        return struct_of(content=content, scoped=F.lit(scoped))
 
     def choose(unwanted: Column) -> Column:
         prose = F.array_except(F.array_compact(F.transform("blocks", _pos_if_prose)), unwanted)

@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import bind, first_where
+from trawline.functions.arrays import bind, first_where, struct_of
 from trawline.functions.entities import decode_entities
 from trawline.functions.json_values import as_string, first_filled
 from trawline.functions.selectors import first_value, meta_text, select_first
@@ -41,7 +41,7 @@ def own_description(selectors: Selectors) -> Column:
 
 
 def _candidate(text: Column, source: Column | str) -> Column:
-    return F.struct(text.alias("description"), F.lit(source).alias("source"))
+    return struct_of(description=text, source=F.lit(source))
 
 
 def _declared_candidates() -> Column:

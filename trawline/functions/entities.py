@@ -1,4 +1,4 @@
-"""Decoding the HTML character references that are left in doubly escaped values."""
+"""Decoding the HTML entities that are left in doubly escaped values."""
 
 import json
 from functools import cache
@@ -11,18 +11,18 @@ from trawline.functions.arrays import bind
 
 # Names that count even without their semicolon, longest first.
 _BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
-_BARE_REFERENCE = rf"\A(?:{'|'.join(_BARE_NAMES)})"
-_NAMED_REFERENCE = r"\A[a-zA-Z0-9]+;"
+_BARE_ENTITY = rf"\A(?:{'|'.join(_BARE_NAMES)})"
+_NAMED_ENTITY = r"\A[a-zA-Z0-9]+;"
 # Digits beyond those captured cannot bring a number back into the range of Unicode.
-_NUMERIC_REFERENCE = r"\A#(?:0*([0-9]{1,8})[0-9]*|[xX]0*(\p{XDigit}{1,7})\p{XDigit}*);?"
+_NUMERIC_ENTITY = r"\A#(?:0*([0-9]{1,8})[0-9]*|[xX]0*(\p{XDigit}{1,7})\p{XDigit}*);?"
 
-# References to the C1 controls mean the windows-1252 characters with those codes.
+# Entities for the C1 controls mean the windows-1252 characters with those codes.
 _C1_CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
 _C1_MEANINGS = "".join(c.encode("latin-1").decode("cp1252", "ignore") or c for c in _C1_CONTROLS)
 
 
 def decode_entities(text: Column) -> Column:
-    """The text with character references decoded once, as browsers do in body text."""
+    """The text with entities decoded once, as browsers do in body text."""
     pieces = F.transform(
         F.split(text, "&"), lambda piece, i: F.when(i == 0, piece).otherwise(_after_amp(piece))
     )
@@ -37,10 +37,10 @@ def _after_amp(piece: Column) -> Column:
         rest = F.substr(piece, F.length(name) + 1)
         return F.when(name != "", F.concat(_characters_by_name()[name], rest))
 
-    decimal = F.regexp_extract(piece, _NUMERIC_REFERENCE, 1).try_cast("int")
-    hexadecimal = F.conv(F.regexp_extract(piece, _NUMERIC_REFERENCE, 2), 16, 10).try_cast("int")
-    numeric = replacing(_NUMERIC_REFERENCE, bind(F.coalesce(decimal, hexadecimal), _character))
-    names = [F.regexp_extract(piece, pattern, 0) for pattern in (_NAMED_REFERENCE, _BARE_REFERENCE)]
+    decimal = F.regexp_extract(piece, _NUMERIC_ENTITY, 1).try_cast("int")
+    hexadecimal = F.conv(F.regexp_extract(piece, _NUMERIC_ENTITY, 2), 16, 10).try_cast("int")
+    numeric = replacing(_NUMERIC_ENTITY, bind(F.coalesce(decimal, hexadecimal), _character))
+    names = [F.regexp_extract(piece, pattern, 0) for pattern in (_NAMED_ENTITY, _BARE_ENTITY)]
     named = F.get(F.array_compact(F.transform(F.array(*names), by_name)), 0)
     return F.coalesce(numeric, named, F.concat(F.lit("&"), piece))
 

@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import filter_map, first_where, flat_map, or_empty
+from trawline.functions.arrays import filter_map, first_where, flat_map, or_empty, struct_of
 from trawline.functions.json_values import as_list, as_name, as_object, members_named
 from trawline.functions.selectors import meta_text, select_all
 from trawline.functions.text import trim
@@ -76,7 +76,7 @@ def own_keywords(limit: int) -> Column:
     """The `keywords` of meta tags or else JSON-LD, with their `keywords_source`; else null."""
     lists = {"meta": meta_keywords(limit), "jsonld": jsonld_keywords(limit)}
     sources = [
-        F.struct(found.alias("keywords"), F.lit(source).alias("keywords_source"))
+        struct_of(keywords=found, keywords_source=F.lit(source))
         for source, found in lists.items()
     ]
     return first_where(F.array(*sources), lambda source: F.size(source["keywords"]) > 0)

@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import distinct_by, flat_map
+from trawline.functions.arrays import distinct_by, flat_map, struct_of
 from trawline.functions.json_values import as_list, members_named, strings_in
 from trawline.functions.selectors import attribute, html_lang, og_locale, select_first
 
@@ -21,7 +21,7 @@ def declared_languages() -> Column:
     """The page's distinct language codes, each with the `source` and `tag` that first gave it."""
 
     def declaration(source: str, tag: Column) -> Column:
-        return F.struct(F.lit(source).alias("source"), tag.alias("tag"))
+        return struct_of(source=F.lit(source), tag=tag)
 
     def language_values(item: Column) -> Column:
         return flat_map(members_named(item, r"(?i)\A(?:in)?language\z"), as_list)

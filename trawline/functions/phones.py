@@ -8,8 +8,7 @@ from functools import cache, partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import bind, filter_map, flat_map
-from trawline.functions.contacts import sorted_set
+from trawline.functions.arrays import bind, filter_map, flat_map, sorted_set
 from trawline.functions.json_values import as_list, as_object, first_filled, strings_in
 from trawline.functions.selectors import hrefs
 from trawline.functions.text import matches, trim

@@ -164,7 +164,7 @@ def date_in(text: Column) -> Column:
 
 def _clues(**values: Column) -> Column:
     clues = [
-        F.struct(value.alias("value"), F.lit(source).alias("source"))
+        struct_of(value=value, source=F.lit(source))
         for source, value in values.items()
     ]
     return F.array(*clues)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import bind, first_where, or_empty
+from trawline.functions.arrays import bind, first_where, or_empty, struct_of
 from trawline.functions.text import matches, non_empty, trim, without_bom
 from trawline.functions.urls import is_web_url
 
@@ -65,11 +65,11 @@ def ranked_rules(allow_paths: Column, disallow_paths: Column) -> Column:
     def rules(paths: Column, denies: bool) -> Column:
         return F.transform(
             paths,
-            lambda path: F.struct(
-                (-F.length(path)).alias("precedence"),
-                F.lit(denies).alias("denies"),
-                path.alias("path"),
-                F.split(F.regexp_replace(path, r"\$\z", "#"), r"\*").alias("pieces"),
+            lambda path: struct_of(
+                precedence=-F.length(path),
+                denies=F.lit(denies),
+                path=path,
+                pieces=F.split(F.regexp_replace(path, r"\$\z", "#"), r"\*"),
             ),
         )
 

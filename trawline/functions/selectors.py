@@ -18,7 +18,7 @@ from operator import and_, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import first_where
+from trawline.functions.arrays import first_where, struct_of
 from trawline.functions.text import is_filled, squish
 
 _SELECTOR = re.compile(
@@ -133,7 +133,7 @@ def first_value(selectors: Sequence[str]) -> Column:
         readings = []
         for rank, selector in enumerate(parsed):
             value = selector.read(element)
-            reading = F.struct(F.lit(rank).alias("rank"), pos.alias("pos"), value.alias("value"))
+            reading = struct_of(rank=F.lit(rank), pos=pos, value=value)
             readings.append(F.when(selector.matches(element), F.when(is_filled(value), reading)))
         return F.coalesce(*readings)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import bind, distinct_by, or_empty
+from trawline.functions.arrays import bind, distinct_by, or_empty, struct_of
 from trawline.functions.text import non_empty, trim, without_bom
 
 _ENTRIES = "array<struct<loc:array<string>,lastmod:array<string>>>"
@@ -26,10 +26,10 @@ def sitemap_entries(xml: Column) -> Column:
 
     def entries(children: Column, kind: Column) -> Column:
         def entry(child: Column) -> Column:
-            return F.struct(
-                trim(F.get(child["loc"], 0)).alias("url"),
-                kind.alias("kind"),
-                non_empty(trim(F.get(child["lastmod"], 0))).alias("lastmod"),
+            return struct_of(
+                url=trim(F.get(child["loc"], 0)),
+                kind=kind,
+                lastmod=non_empty(trim(F.get(child["lastmod"], 0))),
             )
 
         located = F.filter(F.transform(children, entry), lambda each: each["url"] != "")
@@ -43,9 +43,9 @@ def sitemap_entries(xml: Column) -> Column:
         return F.when((root != "") & tree[_BROKEN].isNull(), entries(children, kind))
 
     def parse(text: Column) -> Column:
-        return F.struct(
-            F.regexp_extract(text, _SOLE_ROOT, 1).alias("root"),
-            F.from_xml(text, _SITEMAP, _XML_OPTIONS).alias("tree"),
+        return struct_of(
+            root=F.regexp_extract(text, _SOLE_ROOT, 1),
+            tree=F.from_xml(text, _SITEMAP, _XML_OPTIONS),
         )
 
     return bind(bind(without_bom(xml), parse), read)

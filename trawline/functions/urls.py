@@ -26,7 +26,7 @@ _ORIGIN = rf"\A{_SCHEME}://[^/?#]+"
 _AUTHORITY = (
     r"(?:[^/?#@]*+@)*+(\[[0-9A-Fa-f:.]+\]|[^\p{IsWhite_Space}:/?#]+)(?::[0-9]*)?(?:[/?#]|\z)"
 )
-# Any URL reference, as scheme with authority, path, and query with its question mark.
+# Any URL, even a relative one, as scheme with authority, path, and query with its `?`.
 _PARTS = rf"\A((?:{_SCHEME}:)?(?://[^/?#]*)?)([^?#]*)([^#]*)"
 _IP_ADDRESS = r"\A(?:\[.*\]|[0-9]+(?:\.[0-9]+){3})\z"
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.functions.addresses import merged_addresses
-from trawline.functions.arrays import bind, null_if_empty, or_empty
+from trawline.functions.arrays import bind, null_if_empty, or_empty, struct_of
 from trawline.functions.contacts import emails, inferred_country, social_links
 from trawline.functions.phones import DialPlan, fax_candidates, normalize_numbers, phone_candidates
 from trawline.functions.text import collapse_spaces
@@ -25,7 +25,7 @@ def page_numbers(plans: tuple[DialPlan, ...]) -> Column:
 
     return bind(
         bind(inferred_country()["country"], normalize),
-        lambda both: F.struct(both[0].alias("phones"), both[1].alias("faxes")),
+        lambda both: struct_of(phones=both[0], faxes=both[1]),
     )
 
 

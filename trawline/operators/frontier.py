@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import bind
+from trawline.functions.arrays import bind, struct_of
 from trawline.functions.json_values import OBJECT_TYPE, as_string, last_member, parse_sole_object
 from trawline.functions.responses import stored_depth
 from trawline.functions.text import is_filled, trim
@@ -170,7 +170,7 @@ def _merge(
         earlier = stored["applied"]
         last, dated = F.greatest(last, earlier["last"]), F.greatest(dated, earlier["dated"])
         first = first.when(earlier["first"].isNotNull(), F.least("first", earlier["first"]))
-    deciding = F.struct(last.alias("last"), dated.alias("dated"), first.alias("first"))
+    deciding = struct_of(last=last, dated=dated, first=first)
 
     inserting = applied["first"]
     date = F.coalesce(applied["dated"]["due"], inserting["event_ts"], stored["nextfetchdate"])

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import null_if_empty, or_empty
+from trawline.functions.arrays import null_if_empty, or_empty, struct_of
 from trawline.functions.batches import per_row
 from trawline.functions.text import head, is_filled
 from trawline.functions.trigrams import BUCKETS, count_trigrams, ngram_bucket, text_buckets
@@ -13,6 +13,7 @@ from trawline.settings import Extraction
 from trawline.sources.schemas import SCHEMAS
 
 # Whatever the size of the corpus, a detector has BUCKETS weights per language: at most 50 MiB.
+# The limit is above the number of two-letter language codes, but pages also declare made-up ones.
 MAX_LANGUAGES = 200
 
 _LEADING_LINES = 3
@@ -62,10 +63,10 @@ class LanguageDetector:
         """
 
         def guess(language: Column, chances: Column) -> Column:
-            return F.struct(
-                F.array_max(chances).alias("probability"),
-                F.get(chances, 0).alias("in_whole_text"),
-                language.alias("language"),
+            return struct_of(
+                probability=F.array_max(chances),
+                in_whole_text=F.get(chances, 0),
+                language=language,
             )
 
         lines = F.slice(F.filter(F.split(text, "\n"), is_filled), 1, _LEADING_LINES)
@@ -110,18 +111,19 @@ def fill_languages(pages: DataFrame, detector: LanguageDetector, settings: Extra
 
 
 def _bucket_counts(counts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The languages, and a matrix of their occurrences in each bucket."""
+    """The best attested languages, and a matrix of their occurrences in each bucket."""
     per_language = (
         counts.groupBy("lang", ngram_bucket(F.col("ngram")).alias("bucket"))
         .agg(F.sum("occurrences").alias("seen"))
         .groupBy("lang")
-        .agg(F.collect_list(F.struct("bucket", "seen")).alias("buckets"))
-        .orderBy("lang")
-        .limit(MAX_LANGUAGES + 1)
+        .agg(
+            F.collect_list(F.struct("bucket", "seen")).alias("buckets"),
+            F.sum("seen").alias("total"),
+        )
+        .orderBy(F.desc("total"), "lang")
+        .limit(MAX_LANGUAGES)
         .toArrow()
     )
-    if len(per_language) > MAX_LANGUAGES:
-        raise ValueError(f"a detector can tell at most {MAX_LANGUAGES} languages apart")
     seen = np.zeros((len(per_language), BUCKETS))
     for row, buckets in zip(seen, per_language["buckets"]):
         numbers, occurrences = buckets.values.flatten()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trawline.cluster.parallel import spread
 from trawline.cluster.scratch import materialize
+from trawline.functions.arrays import struct_of
 from trawline.functions.responses import body_bytes, is_redirect, is_success, metadata_value
 from trawline.functions.times import micros_between, period_start, utc_date
 from trawline.functions.urls import host_key, is_web_url, normalize_url, rewrite_url
@@ -140,9 +141,9 @@ def reach_by_depth(reached: DataFrame, frontier: DataFrame) -> DataFrame:
 def claim_progress(settled: DataFrame, period_seconds: int) -> DataFrame:
     """Per period, the claims that started and ended in it, and how many were open at its end."""
     steps = [
-        F.struct(
-            period_start(F.col(moment), period_seconds).alias("window_start"),
-            F.lit(moment == "claimed_at").alias("starts"),
+        struct_of(
+            window_start=period_start(F.col(moment), period_seconds),
+            starts=F.lit(moment == "claimed_at"),
         )
         for moment in ("claimed_at", "ended_at")
     ]

@@ -77,7 +77,7 @@ def read_stored(spark: SparkSession, source: Source | str, table: str) -> DataFr
         rows = spark.read.json(location.path, SCHEMAS[table], mode="FAILFAST")
     else:
         published = VersionedTable(spark, location)
-        rows = published.read() if published.exists() else spark.read.parquet(location)
+        rows = published.read() if published.exists() else spark.read.parquet(published.path)
     check_schema(table, rows.schema)
     return rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in schema_of(table)})
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from trawline.cluster.storage import Location
 from trawline.functions.admission import DEFAULT_RULE_SETS, UrlRule
 from trawline.functions.phones import DialPlan
-from trawline.sources.inputs import Source, TextFiles, read_table
+from trawline.sources.inputs import Source, TextFiles, read_optional, read_table
 
 MAX_URL_RULES = 10_000
 # There are no more two-letter country codes than this.
@@ -24,8 +24,8 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def read_dial_plans(spark: SparkSession, source: Source | str) -> tuple[DialPlan, ...]:
-    """The telephone numbering rules."""
-    rows = collect_bounded(read_table(spark, source, "dial_plans"), MAX_DIAL_PLANS, "dial plans")
+    """The telephone numbering rules. Without them, numbers keep the digits they are written in."""
+    rows = collect_bounded(read_optional(spark, source, "dial_plans"), MAX_DIAL_PLANS, "dial plans")
     return tuple(
         DialPlan(row.country, row.calling_code, row.trunk_prefix, tuple(row.lengths))
         for row in rows

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.cluster.scratch import materialize
+from trawline.functions.arrays import struct_of
 from trawline.functions.times import MICROS_PER_SECOND
 from trawline.operators.claims import settle_claims
 from trawline.settings import DEFAULTS, Settings
@@ -94,7 +95,7 @@ def _as_log(settled: DataFrame) -> DataFrame:
     result = F.col("result")
     outcome = F.when(result == "acked", "ACK").when(result == "failed", "FAIL")
     rows = F.array(
-        F.struct(F.lit("CLAIM").alias("kind"), F.col("claimed_at").alias("logged_at")),
-        F.struct(outcome.alias("kind"), F.col("ended_at").alias("logged_at")),
+        struct_of(kind=F.lit("CLAIM"), logged_at=F.col("claimed_at")),
+        struct_of(kind=outcome, logged_at=F.col("ended_at")),
     )
     return settled.select("claim_id", "url", F.inline(rows)).where(F.col("kind").isNotNull())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.functions.arrays import struct_of
 from trawline.functions.languages import language_code
 from trawline.functions.responses import is_page
 from trawline.operators.discovery import own_events
@@ -63,5 +64,5 @@ def stream_index_pages(
 
 def _as_corpus(index: DataFrame) -> DataFrame:
     codes = F.array_remove(F.array_compact(F.transform("languages", language_code)), "")
-    declared = F.transform(codes, lambda code: F.struct(code.alias("code")))
+    declared = F.transform(codes, lambda code: struct_of(code=code))
     return index.select(F.col("text").alias("content"), declared.alias("declared"))
