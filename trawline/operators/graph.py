@@ -1,7 +1,6 @@
 """Walking links and redirects. Every step is written down, so lost executors cost one step."""
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,10 @@ from trawline.operators.frontier import has_url
 from trawline.operators.ranking import latest_per
 from trawline.settings import Admission
 
+# Most of a crawl is reached by this depth. What is left are chains, such as calendars and pagers.
+_TAIL_DEPTH = 16
+_MAX_NEW_SHORTCUTS = 10_000_000
+
 
 def seed_urls(frontier: DataFrame) -> DataFrame:
     """The URLs that a crawl started from."""
@@ -30,24 +33,49 @@ def discovered_links(events: DataFrame) -> DataFrame:
 def reachable(seeds: DataFrame, links: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Each URL within `max_depth` links of distinct seeds, with its least `depth` and a parent.
 
-    Only the newest level is joined to the links. Its targets are reduced to one row each before
+    Only the deepest level is joined to the links. Its targets are reduced to one row each before
     they are compared with the known URLs, so a page that everyone links to is no hot key. The
-    links are read once per level and should be a stored table.
+    links are read once per step and should be a stored table.
+
+    Without a limit, a long tail is not walked level by level: only the links to unreached URLs are
+    kept, and shortcuts over them double the stride for as long as they are few.
     """
     no_parent = F.lit(None).cast("string")
     start = seeds.select("url", F.lit(0).alias("depth"), no_parent.alias("parent_url"))
-    levels = GrowingTable(start)
-    for _ in count() if max_depth is None else range(max_depth):
-        if levels.newest.isEmpty():
-            break
-        sources = levels.newest.select(F.col("url").alias("source_url"), "depth")
-        targets = (
-            links.join(sources, "source_url")
-            .groupBy("url")
-            .agg((F.min("depth") + 1).alias("depth"), F.min("source_url").alias("parent_url"))
-        )
-        levels.add(targets.join(levels.read(), "url", "anti"))
-    return levels.read()
+    known = GrowingTable(start)
+    paths = links.select(
+        "source_url", "url", F.lit(1).alias("hops"), F.col("source_url").alias("parent_url")
+    )
+    deepest, depth, stride = known.newest, 0, 1
+    while depth != max_depth and not deepest.isEmpty():
+        if max_depth is None and depth >= _TAIL_DEPTH:
+            paths, stride = _with_shortcuts(paths.join(known.read(), "url", "anti"), stride)
+        sources = deepest.select(F.col("url").alias("source_url"), "depth")
+        onward = paths.join(sources, "source_url").withColumn("depth", F.expr("depth + hops"))
+        known.add(_shortest(onward, ["url"], "depth").join(known.read(), "url", "anti"))
+        depth += stride
+        deepest = known.newest if stride == 1 else known.newest.where(F.col("depth") == depth)
+    return known.read()
+
+
+def _with_shortcuts(paths: DataFrame, stride: int) -> tuple[DataFrame, int]:
+    """The shortest paths of up to `stride` hops, extended to twice that unless too many result."""
+    paths = materialize(paths)
+    first = paths.where(F.col("hops") == stride).select("source_url", F.col("url").alias("via"))
+    second = paths.withColumnRenamed("source_url", "via")
+    arriving = first.groupBy("via").agg(F.count("*").alias("arriving"))
+    meetings = arriving.join(second.groupBy("via").count(), "via")
+    [shortcuts] = meetings.agg(F.sum(F.col("arriving").cast("double") * F.col("count"))).first()
+    if not shortcuts or shortcuts > _MAX_NEW_SHORTCUTS:
+        return paths, stride
+    longer = first.join(second, "via").drop("via").withColumn("hops", F.col("hops") + stride)
+    doubled = _shortest(paths.unionByName(longer), ["source_url", "url"], "hops")
+    return materialize(doubled), 2 * stride
+
+
+def _shortest(paths: DataFrame, key: list[str], length: str) -> DataFrame:
+    best = F.min(F.struct(length, "parent_url")).alias("best")
+    return paths.groupBy(*key).agg(best).select(*key, "best.*")
 
 
 def walk_sitemaps(

@@ -62,6 +62,8 @@ class Admission:
 
     def __post_init__(self) -> None:
         _require_positive(self, "max_url_length", "segment_repeat_limit")
+        if self.max_depth < 0:
+            raise ValueError("max_depth must not be negative")
         _require_choice("scope", self.scope, "any", "domain", "host")
 
 
