@@ -1,6 +1,7 @@
 """A session, and a small crawl of sample tables with odd rows added."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,7 @@ import pytest
 
 from tests.odd_rows import ODD_ROWS
 from tests.tables import write_tables
+from trawline.jobs import all_jobs
 from trawline.session import session_builder
 
 SAMPLE_TABLES = [*ODD_ROWS, "url_rules", "dial_plans"]
@@ -63,6 +65,23 @@ def database(crawl):
     return connection
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, crawl):
+    """The future rows of each `job` that the module's tests name.
+
+    On tables this small a job mostly plans, on one core, so several are run at a time.
+    """
+    jobs, tests = all_jobs(), request.session.items
+    names = [test.callspec.params["job"] for test in tests if test.module is request.module]
+
+    def run(name):
+        return jobs[name](spark, crawl).collect()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes Spark settings until the end of the test."""

@@ -16,7 +16,7 @@ BRUTE_FORCE = {
 
 
 @pytest.mark.parametrize("job", BRUTE_FORCE)
-def test_job_matches_brute_force(spark, crawl, tables, job):
+def test_job_matches_brute_force(results, tables, job):
     expected = list(BRUTE_FORCE[job](tables))
     assert expected
-    assert_same_rows(JOBS[job](spark, crawl), expected)
+    assert_same_rows(results[job].result(), expected)

@@ -17,9 +17,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_sql(spark, crawl, database, job):
-    expected = database.sql(STATEMENTS[job]).to_arrow_table()
-    result = JOBS[job](spark, crawl)
-    assert expected.num_rows > 0
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
+def test_job_matches_its_sql(results, database, job):
+    expected = database.sql(STATEMENTS[job])
+    rows = results[job].result()
+    assert rows and rows[0].__fields__ == expected.columns
+    assert_same_rows(rows, expected.fetchall())

@@ -1,6 +1,7 @@
 """Opening a log as a stream, and running a job over its micro-batches."""
 
 import math
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ ARRIVAL_ORDER = {
 
 _BYTES_PER_REPLAY_FILE = 64 * 1024 * 1024
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
 
 
 class Feed:
@@ -77,12 +79,13 @@ class Feed:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         """A query copies the session's settings as it starts, so they can be put back at once."""
         conf = self._spark.conf
-        session_partitions = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, self._partitions)
-        try:
-            return writer.start()
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, session_partitions)
+        with _starting:
+            session_partitions = conf.get(_SHUFFLE_PARTITIONS)
+            conf.set(_SHUFFLE_PARTITIONS, self._partitions)
+            try:
+                return writer.start()
+            finally:
+                conf.set(_SHUFFLE_PARTITIONS, session_partitions)
 
     def _prepare_replay(self, source: Source | str, table: str) -> tuple[str, int]:
         """Cut the stored log, once, into files in arrival order; their folder and their number."""
