@@ -23,6 +23,10 @@ class Location:
         """Whether anything is there."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files at or under the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._path)

@@ -51,7 +51,8 @@ def reachable(seeds: DataFrame, links: DataFrame, max_depth: int | None = None)
         if max_depth is None and depth >= _TAIL_DEPTH:
             paths, stride = _with_shortcuts(paths.join(known.read(), "url", "anti"), stride)
         sources = deepest.select(F.col("url").alias("source_url"), "depth")
-        onward = paths.join(sources, "source_url").withColumn("depth", F.expr("depth + hops"))
+        onward = paths.join(sources, "source_url")
+        onward = onward.withColumn("depth", F.col("depth") + F.col("hops"))
         known.add(_shortest(onward, ["url"], "depth").join(known.read(), "url", "anti"))
         depth += stride
         deepest = known.newest if stride == 1 else known.newest.where(F.col("depth") == depth)

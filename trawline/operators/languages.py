@@ -37,7 +37,10 @@ def trigram_counts(labelled: DataFrame) -> DataFrame:
 
 
 def language_profiles(counts: DataFrame) -> DataFrame:
-    """Stored `trigram_counts` with each trigram's add-one smoothed `log_prob` in its language."""
+    """Stored `trigram_counts` with each trigram's add-one smoothed `log_prob` in its language.
+
+    The counts grow with the alphabets, not with the corpus, so the join on language stays small.
+    """
     totals = counts.groupBy("lang").agg(F.sum("occurrences").alias("total"))
     possible = F.col("total") + counts.agg(F.count_distinct("ngram")).scalar()
     log_prob = F.log((F.col("occurrences") + 1) / possible)

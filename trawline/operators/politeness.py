@@ -83,7 +83,10 @@ def polite_fetch_lists(checked: DataFrame, as_of: datetime, settings: Politeness
 
 
 def top_urls_per_host(due: DataFrame, settings: Politeness) -> DataFrame:
-    """The earliest-due URLs of the hosts that have waited longest."""
+    """The earliest-due URLs of the hosts that have waited longest.
+
+    The hosts are chosen first, so only those few are ranked and only their URLs are sorted.
+    """
     urls = due.select("url", host_key(F.col("url")).alias("host"), "nextfetchdate")
     date = F.col("nextfetchdate")
     first_due = F.when(F.every(date.isNotNull()), F.min(date))

@@ -129,6 +129,7 @@ def reach_by_depth(reached: DataFrame, frontier: DataFrame) -> DataFrame:
         .groupBy("depth")
         .count()
     )
+    # The running total is taken over one row per depth.
     return urls.join(hosts, "depth", "left").select(
         "depth",
         "new_urls",

@@ -29,6 +29,7 @@ from trawline.operators.ranking import latest_per
 # Spark's default format for JSON timestamps stops at milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+_GROWTH_TO_COMPACT = 0.1
 _MARKERS = "_versions"
 _TAG = re.compile(r"[A-Za-z0-9_-]+")
 
@@ -81,14 +82,15 @@ class VersionedTable:
     ) -> None:
         """Add rows that supersede those with the same `key` and a lesser `order`.
 
-        Only the new rows are written, and readers pick the winners. After `compact_after` such
-        writes the winners are stored as a complete version, so that reading stays cheap.
+        Only the new rows are written, and readers pick the winners. After every `compact_after`
+        such writes the winners are stored as a complete version, unless the writes are still too
+        small to be worth rewriting the table for.
         """
         if self.has(tag):
             return
         marker = {**self._continuation(rows), "key": list(key), "order": list(order)}
         self._write(rows, tag, marker)
-        if self.version - marker["since"] >= compact_after:
+        if (self.version - marker["since"]) % compact_after == 0 and self._has_grown():
             self.publish(self.read())
 
     def read(self, tag: str | None = None) -> DataFrame:
@@ -115,6 +117,10 @@ class VersionedTable:
             names = [every[position] for position in range(first, last)]
         return [f"{self.path}/{name}" for name in names], marker
 
+    def _has_grown(self) -> bool:
+        base, *additions = [Location(self.spark, folder).size() for folder in self.folders()]
+        return sum(additions) > _GROWTH_TO_COMPACT * base
+
     def _marker(self, name: str) -> dict:
         return json.loads((self._markers / name).read_text())
 
