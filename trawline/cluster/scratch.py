@@ -58,6 +58,20 @@ class GrowingTable:
         """All the parts."""
         return self._reader.parquet(*self._paths)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Write the rows down as the only part, and remove the parts that they supersede."""
+        self.add(rows)
+        self._remove(self._paths[:-1])
+
+    def discard(self) -> None:
+        """Remove all parts, once nothing is going to read them any more."""
+        self._remove(self._paths[:])
+
+    def _remove(self, paths: list[str]) -> None:
+        for path in paths:
+            Location(self.newest.sparkSession, path).remove()
+            self._paths.remove(path)
+
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
