@@ -38,11 +38,19 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def crawl(request, spark, tmp_path_factory) -> str:
+def sample_tables() -> Path:
+    """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def crawl(request, spark, sample_tables, tmp_path_factory) -> str:
     """The folder of the tables on which whole jobs are compared."""
     if folder := request.config.getoption("--crawl", None):
         return folder
-    sample = _read(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    sample = _read(sample_tables / "sf0.001")
     odd_urls = {row["url"] for row in ODD_ROWS["frontier"]}
     sample["frontier"] = [row for row in sample["frontier"] if row["url"] not in odd_urls]
     combined = {name: rows + ODD_ROWS.get(name, []) for name, rows in sample.items()}
