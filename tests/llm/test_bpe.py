@@ -23,10 +23,10 @@ FILES = [TOKENIZER_FILE, "byte_bpe_50k.json"]
 ODD_TEXTS = [
     "",
     " \t\n ",
-    "It's 2024, they'LL say:  \"don't\"\n\n  x   y\u0085z\x1c\x1f\0 ",
-    "ΟΔΟΣ Σ İstanbul ẞ é ́ ﬁ Ⅷ ² 東京 👩‍👩‍👧 한글 가",
-    "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext| ≯",
-    "aᲉꟋz \U00011935\U00011930 a᷹̖ \U0001e5f1\U00010d50",
+    "It's 2024, they'LL say:  \"don't\"\n\n  x \xa0 y\u0085z\x1c\x1f\0 ",
+    "ΟΔΟΣ Σ İstanbul ẞ e\u0301 \u0301 ﬁ Ⅷ ² 東京 👩\u200d👩\u200d👧 한글 \u1100\u1161",
+    "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext| >\u0338",
+    "a\u1c89\ua7cbz \U00011935\U00011930 a\u1df9\u0316 \U0001e5f1\U00010d50",
     "aaaaaaaaa " + "!" * 333 + " " + "ha" * 201,
 ]
 
@@ -73,7 +73,8 @@ def test_a_merge_that_makes_a_better_pair_lets_that_go_first():
 
 def test_rows_round_trip_with_nulls_repeats_and_clashing_columns(spark):
     texts = [None, *ODD_TEXTS, *ODD_TEXTS, "word " * 1_000_000]
-    docs = spark.createDataFrame([(t, "old", 1) for t in texts], "text string, token_ids string, x int")
+    rows = [(text, "old", 1) for text in texts]
+    docs = spark.createDataFrame(rows, "text string, token_ids string, x int")
     codec = both(FILES[1])[0]
     coded = bpe.decode(bpe.encode(docs, codec), codec)
     assert coded.columns == ["text", "token_ids", "x", "decoded"]

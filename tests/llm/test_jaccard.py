@@ -63,7 +63,7 @@ def test_odd_rows(spark):
         (4, "Two Words", 1, 4),
         (5, "\x0btwo\r\nwords ", 1, 4),
         (5, "\x0btwo\r\nwords ", 1, 4),
-        (6, "two words", 1, 6),
+        (6, "two\xa0words", 1, 6),
         (7, "É", 1, 7),
         (8, "é", 1, 8),
         (None, "two words", 1, None),

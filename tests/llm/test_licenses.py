@@ -73,7 +73,7 @@ def test_scattered_or_reordered_fragments_are_no_licence():
 
 
 def test_the_report_of_a_corpus_with_odd_rows(spark, rows_of, tmp_path):
-    odd = [None, "", "…", "mit", "license", "MIT_License", "MIT License", "cc cc by by CC-BY-NC"]
+    odd = [None, "", "…", "mit", "license", "MIT_License", "MIT\xa0License", "cc cc by by CC-BY-NC"]
     odd += ["GNU General Public Licence", "émit license", "mit license, apache license " * 40_000]
     docs = [(row["doc_id"], row["text"]) for row in rows_of("documents")]
     docs += [*enumerate(odd, -100), (None, "cc by"), (None, "cc by")]

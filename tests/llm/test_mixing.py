@@ -36,7 +36,8 @@ def assert_on_target(mix, docs):
     targets = shared_out(sizes, dict(zip(order, cycle([1, 2, 3]))), sizes.total())
     assert_same_rows([(r.doc_id, r["size"]) for r in mix], [(k, len(words(t))) for k, _, t in docs])
     for row in mix:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.copies <= 3
         taken[row.source] += row.copies * row["size"]
         largest[row.source] = max(largest[row.source], row["size"])
@@ -54,7 +55,7 @@ def test_the_mix_of_a_corpus(spark, corpus, rows_of):
 def test_a_hot_source_caps_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     draw = random.Random(0)
-    sources = ["hot"] * 900 + ["Z"] * 5 + ["é"] * 60 + ["\U0001f600"] * 120 + ["￿"] * 70
+    sources = ["hot"] * 900 + ["Z"] * 5 + ["é"] * 60 + ["\U0001f600"] * 120 + ["\uffff"] * 70
     docs = [(n, s, "w " * draw.randrange(40)) for n, s in enumerate(sources + [None] * 90)]
     docs += [(None, "hot", "no id"), (-1, "blank", None), (-2, "blank", ""), docs[0]]
     table = spark.createDataFrame(docs, SCHEMA).withColumns({"plan": F.lit(7), "size": F.lit("x")})

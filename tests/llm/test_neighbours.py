@@ -50,7 +50,8 @@ def test_clusters_need_few_leaves_and_unaudited_queries_fare_as_well(spark):
 
 
 def test_odd_rows(spark):
-    usable = {1: [1.0, 0.0], 2: [2.0, 0.0], 3: [4.0, 0.0], 4: [-1.0, 1.0], 5: [1.0] * 3, 6: [2.0] * 3}
+    usable = {1: [1.0, 0.0], 2: [2.0, 0.0], 3: [4.0, 0.0], 4: [-1.0, 1.0]}
+    usable |= {5: [1.0] * 3, 6: [2.0] * 3}
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*usable.items(), (2, [2.0, 0.0]), (4, [3.0, 1.0]), (None, [1.0, 0.0])]
     table = spark.createDataFrame([*rows, *enumerate(unusable, 10)], SCHEMA)

@@ -94,7 +94,8 @@ def test_reviewed_findings_teach_the_model_about_paths(spark):
     reviewed = spark.createDataFrame([*rows, (None,) * 5], SCHEMAS["secret_findings"])
     taught = fit_secret_model(reviewed, trees=8, depth=2)
     assert taught == fit_secret_model(reviewed.union(reviewed).repartition(3), trees=8, depth=2)
-    docs = spark.createDataFrame([["tests/x.py"], ["src/x.py"]], "p string").withColumn("text", text)
+    docs = spark.createDataFrame([["tests/x.py"], ["src/x.py"]], "p string")
+    docs = docs.withColumn("text", text)
     scanned = scan_secrets(docs, taught, threshold=0, path_column="p").collect()
     in_tests, in_sources = (row.secrets.findings[0].score for row in scanned)
     assert in_tests < 0.5 < in_sources

@@ -101,7 +101,8 @@ def test_readers_see_no_unfinished_file_and_refuse_a_damaged_one(spark, tmp_path
 
     # The damage is made up for the test.
     [path] = tmp_path.glob("*.warc.gz")
-    path.write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"intact", b"broken")))
+    damaged = gzip.decompress(path.read_bytes()).replace(b"intact", b"broken")
+    path.write_bytes(gzip.compress(damaged))
     with pytest.raises(Exception, match="is damaged"):
         read_warc(spark, tmp_path).collect()
 

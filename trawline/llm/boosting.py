@@ -83,7 +83,7 @@ def _best_splits(
     curvatures: np.ndarray,
     how: Boosting,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of a level, the feature and the last bin to its left; all bins if none helps."""
+    """For each node of a level, the feature and the last bin to go left; all if none helps."""
     cells = nodes * how.bins + binned
 
     def sides(weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:

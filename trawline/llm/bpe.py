@@ -67,7 +67,7 @@ def decode(
 
 
 class Codec:
-    """A byte-level BPE tokenizer as arrays. They travel with the tasks and are as large as its file."""
+    """A byte-level BPE tokenizer as arrays, about as large as its file, that travel with tasks."""
 
     def __init__(self, spec: dict) -> None:
         _check_supported(spec)

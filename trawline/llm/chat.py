@@ -90,7 +90,7 @@ def events_of_messages(messages: DataFrame) -> DataFrame:
 
 
 def _with_sections(log: DataFrame, section_bytes: int) -> DataFrame:
-    """Events with their `section`: 0, or one of equal ranges of turns if the conversation is long."""
+    """Events with their `section`: 0, or in a long conversation one of equal ranges of turns."""
     sections = blocks_for(F.sum(F.octet_length("text") + _EVENT_BYTES), section_bytes)
     turn = F.col("turn").cast("double")
     long_ones = materialize(

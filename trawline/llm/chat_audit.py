@@ -34,7 +34,9 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
 
     def digest_whole(parts: Iterator[dict]) -> Iterator[dict]:
         for part in parts:
-            yield {"conv_id": part["conv_id"], "done": _digest([part])} if part["is_whole"] else part
+            if part["is_whole"]:
+                part = {"conv_id": part["conv_id"], "done": _digest([part])}
+            yield part
 
     def digest_rest(rows: Iterator[dict]) -> Iterator[dict]:
         for _, parts in groupby(rows, itemgetter("conv_id")):

@@ -42,7 +42,7 @@ _SCAN = pa.struct({"n_words": pa.int64(), "spans": pa.list_(_SPAN)})
 
 
 class _Match(NamedTuple):
-    """A stretch of `length` words that ends before word `end` of a text and `upto` of a template."""
+    """`length` words that end before word `end` of a text and word `upto` of a template."""
 
     end: int
     upto: int
@@ -69,8 +69,8 @@ def scan_licenses(
     A span has its `first_word`, the `end_word` after it, the number and the `label` of its
     `template`, and the `coverage`: the share of the template's words that were found.
     """
-    scan = (scanner or LicenseScanner()).scan
-    return docs.withColumn(output, per_batch(docs.sparkSession, scan, _SCAN, whole_text(text_column)))
+    scan, text = (scanner or LicenseScanner()).scan, whole_text(text_column)
+    return docs.withColumn(output, per_batch(docs.sparkSession, scan, _SCAN, text))
 
 
 class LicenseScanner:
@@ -162,7 +162,7 @@ class LicenseScanner:
                     break
                 if min(steps) > 0 and steps[1] <= match.length + self._max_gap:
                     covered = best[before].covered + min(match.length, *steps)
-                    chain = max(chain, _Chain(covered, best[before].first_word, match.end, template))
+                    chain = max(chain, best[before]._replace(covered=covered, end_word=match.end))
             best.append(chain)
         return (c for c in best if c.covered >= self._min_coverage * self._sizes[template])
 

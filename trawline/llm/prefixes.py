@@ -117,8 +117,8 @@ def _counter_ranks(texts: DataFrame, n: int, bits: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         counters = np.zeros(1 << bits, np.uint64)
         for batch in batches:
-            grams = sets_of(*shingles(batch[0], n)).items
-            np.add.at(counters, (grams >> np.uint64(_WORD_BITS - bits)).view(np.int64), np.uint64(1))
+            slots = sets_of(*shingles(batch[0], n)).items >> np.uint64(_WORD_BITS - bits)
+            np.add.at(counters, slots.view(np.int64), np.uint64(1))
         yield used_stripes(counters.reshape(shape))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

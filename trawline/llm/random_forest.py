@@ -64,8 +64,9 @@ def fit_forest(rows: DataFrame, trees: int = 24, depth: int = 7, seed: int = 0)
     nodes: list[dict] = []
 
     def add_leaf(share: float) -> int:
-        nodes.append({"feature": 0, "cut": 0, "low": len(nodes), "high": len(nodes), "share": share})
-        return len(nodes) - 1
+        number = len(nodes)
+        nodes.append({"feature": 0, "cut": 0, "low": number, "high": number, "share": share})
+        return number
 
     mixed = [add_leaf(1.0) for _ in range(trees)]
     for level in range(depth):

@@ -42,19 +42,22 @@ _RANDOM_STRINGS = """
 """.split()
 _PASSWORDS = """
     {base62*9}{digit} {base62*14}{digit*2} {base62*5}{symbol}{base62*4}{digit}{symbol}
-    {Syllable}{digit}{syllable}{digit}{syllable}{symbol}{digit} {Syllable}{syllable*3}{digit*3}{symbol}
+    {Syllable}{digit}{syllable}{digit}{syllable}{symbol}{digit}
+    {Syllable}{syllable*3}{digit*3}{symbol}
 """.split()
 _PLACEHOLDERS = """
     YOUR_{WORD}_KEY_HERE your-{word}-token-here ${{WORD}_{WORD}} {word}.{word}.{WORD}_{WORD}
     get{Word}{Word} {word}_{word}_{word} xxxxxxxxxxxxxxxxxxxxxxxx ************ 00000000000000000000
-    changeme placeholder {word}{word}{word} ghp_xxxxxxxxxxxxxxxxxxxxxxxx sk-your-{word}-key-goes-here
+    changeme placeholder {word}{word}{word} ghp_xxxxxxxxxxxxxxxxxxxxxxxx
+    sk-your-{word}-key-goes-here
 """.split()
 _PLAIN_STRINGS = """
     {syllable*4} {syllable*8} {syllable*11} {Syllable}{syllable*8} {SYLLABLE*8} {syllable*4}.
-    {Word*5} {word}{Word*3}{digit*2} {WORD}_{WORD}_{WORD}_{WORD} {word}/{word}/{word}/v{digit}/{word}
+    {Word*5} {word}{Word*3}{digit*2} {WORD}_{WORD}_{WORD}_{WORD}
+    {word}/{word}/{word}/v{digit}/{word}
     {syllable*3}-{syllable*2}-{syllable*3}-{digit*4} com/{syllable*3}/{digit*4}/{syllable*3}
-    {digit*4}-{digit*2}-{digit*2} {digit*3}-{digit*3}-{digit*4} {digit*22} {digit}.{digit*2}.{digit*4}
-    {syllable*3}.{syllable*2}{digit*2} {syllable*4}{digit*3} ------------------------
+    {digit*4}-{digit*2}-{digit*2} {digit*3}-{digit*3}-{digit*4} {digit*22}
+    {digit}.{digit*2}.{digit*4} {syllable*3}.{syllable*2}{digit*2} {syllable*4}{digit*3} ------------------------
 """.split()
 
 # What stands before and after a value, which "…" marks.

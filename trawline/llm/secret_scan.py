@@ -8,7 +8,7 @@ dictionary coverage, path and neighbouring words. A scan stays within the row an
 Odd input: a null text has no candidates and stays null, and a null path counts as empty. Every row
 is scanned on its own, and a text of any length is read whole. A column that has the output's name
 is replaced; all others pass through. In training, a repeated finding counts once, and one without a
-value or a label of 0 or 1 is ignored. A model trained on nothing takes every candidate for a secret.
+value or a label of 0 or 1 is ignored. A model trained on nothing masks every candidate.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -107,7 +107,8 @@ class SmallWorld:
     ) -> None:
         """Link each vector to what it finds in the graph and among those before it in the batch."""
         units = self.units[batch]
-        found = self._descend(units, [beam if batch[0] < len(links) else 1 for links in self.layers])
+        beams = [beam if batch[0] < len(links) else 1 for links in self.layers]
+        found = self._descend(units, beams)
         earlier = np.where(np.tri(len(batch), k=-1, dtype=bool), units @ units.T, _FAR)
         for nodes, scores in found:
             scores[nodes >= batch[0]] = _FAR
@@ -127,8 +128,8 @@ class SmallWorld:
         for layer, links in enumerate(self.layers):
             rows = np.flatnonzero((self.leaders[batch] == batch) & (batch < len(links)))
             row, targets, scores = self._diverse(*offers(layer, rows), beam, degree)
-            ends = np.stack([batch[rows[row]], targets])
-            _add_links(links, strengths[layer], ends.ravel(), ends[::-1].ravel(), np.tile(scores, 2))
+            ends, both_ways = np.stack([batch[rows[row]], targets]), np.tile(scores, 2)
+            _add_links(links, strengths[layer], ends.ravel(), ends[::-1].ravel(), both_ways)
 
     def _diverse(
         self, nodes: np.ndarray, scores: np.ndarray, beam: int, degree: int

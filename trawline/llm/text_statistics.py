@@ -57,6 +57,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     words, by_text = split_words(texts)
     lines, lines_by_text = filled_pieces(pc.split_pattern(texts, "\n"))
     counts, lengths = np.diff(by_text), pc.utf8_length(words).to_numpy()
+    is_short, is_long = lengths <= _SHORT_WORD_CHARS, lengths >= _LONG_WORD_CHARS
     hashes = hashes_of(words)
     classes = _class_counts(texts, characters)
     found = {
@@ -66,8 +67,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         **{f"{name}_share": _share(classes[:, i], characters) for i, name in enumerate(_CLASSES)},
         "word_length": _share(_per_text(np.add, lengths, by_text), counts),
         "longest_word": _per_text(np.maximum, lengths, by_text),
-        "short_word_share": _share(_per_text(np.add, lengths <= _SHORT_WORD_CHARS, by_text), counts),
-        "long_word_share": _share(_per_text(np.add, lengths >= _LONG_WORD_CHARS, by_text), counts),
+        "short_word_share": _share(_per_text(np.add, is_short, by_text), counts),
+        "long_word_share": _share(_per_text(np.add, is_long, by_text), counts),
         **_repetition("word", hashes, by_text),
         **_repetition("2gram", *ngrams(hashes, by_text, 2)),
         **_repetition("5gram", *ngrams(hashes, by_text, 5)),

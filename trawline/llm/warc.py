@@ -14,8 +14,8 @@ Executors write with PyArrow, so the folder must be on a file system that it and
 a shared mount, HDFS, S3 or GCS.
 
 Odd input: null HTML is an empty payload, a null or empty URL becomes `about:blank`, and characters
-that a header cannot hold are percent-encoded. A null id is left out of the record and sorts last. Of
-equal payloads, the least id, then URL, then date is the response; of repeated rows, the first.
+that a header cannot hold are percent-encoded. A null id is left out of the record and sorts last.
+Of equal payloads, the least id, then URL, then date is the response; of repeated rows, the first.
 Other columns are ignored, and an empty table gives an empty manifest.
 """
 
@@ -124,7 +124,7 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
-    """The response and revisit records of the files in a folder's manifest, checked as they are read.
+    """The response and revisit records of the files that a folder's manifest lists.
 
     A revisit has the size and digest of the payload, the page and the record that it `refers_to`,
     and no `payload`. A file that is damaged or lacks records raises an error.

@@ -11,7 +11,7 @@ _SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": "
 _NORMALIZERS = [{"type": "NFC"}, _SQUEEZE_SPACE, {"type": "Lowercase"}]
 _ODD_SPACE = regex.compile(r"\s{2,}|[^\S ]")
 _WORD_CHARACTER = regex.compile(r"[\p{L}\p{M}\p{N}\p{Cn}]")
-_BEYOND_LATIN = regex.compile(r"[^\x00-ȟ\ud800]")
+_BEYOND_LATIN = regex.compile(r"[^\x00-\u021f\ud800]")
 # A lone surrogate, which no UTF-8 text can hold.
 _SEPARATOR = "\ud800"
 
