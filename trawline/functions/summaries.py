@@ -3,6 +3,7 @@
 import itertools
 import re
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,10 @@ from trawline.functions.text import is_filled, non_empty, snippet
 
 _WORD = re.compile(r"[^\W_]+")
 _TOPICS = 3
-# Beyond this many sentences or cells a text is analysed without building its dense matrix.
-_MAX_DENSE_SENTENCES = 64
-_MAX_DENSE_CELLS = 250_000
-_ITERATIONS = 6
+# The space that is searched for topics starts with so many vectors, grows by so many in a step,
+# and is cut back to the best ones when it has grown to the last number.
+_FIRST_VECTORS, _NEW_VECTORS, _MOST_VECTORS = 32, 8, 96
+_TOLERANCE = 1e-11
 
 
 def split_sentences(text: Column) -> Column:
@@ -59,20 +60,39 @@ def _pick(sentences: list[str], count: int) -> list[int]:
 def _topic_weights(rows: np.ndarray, terms: np.ndarray, height: int, width: int) -> np.ndarray:
     """Each sentence's squared length in the space of the leading singular vectors.
 
-    `rows` and `terms` are the coordinates of the words in the sentence-by-term count matrix.
+    `rows` and `terms` are the coordinates of the words in the sentence-by-term count matrix, which
+    is never built. A block Krylov search runs until the topics have converged. Only topics that
+    are all but equally strong need restarts; any mix of these is as good as another, so each
+    restart asks for a little less precision.
     """
-    if height <= _MAX_DENSE_SENTENCES and height * width <= _MAX_DENSE_CELLS:
-        counts = np.bincount(rows * width + terms, minlength=height * width)
-        counts = counts.reshape(height, width).astype(float)
-        strengths, topics = np.linalg.eigh(counts @ counts.T)
-        return topics[:, -_TOPICS:] ** 2 @ strengths[-_TOPICS:]
-
-    def through_terms(vectors: np.ndarray) -> np.ndarray:
-        per_term = [np.bincount(terms, vector[rows], width) for vector in vectors.T]
-        return np.column_stack([np.bincount(rows, each[terms], height) for each in per_term])
-
-    basis = np.random.default_rng(0).random((height, _TOPICS))
-    for _ in range(_ITERATIONS):
-        basis = np.linalg.qr(through_terms(basis))[0]
-    strengths, rotation = np.linalg.eigh(basis.T @ through_terms(basis))
-    return (basis @ rotation) ** 2 @ strengths
+    to_terms, to_sentences = _summing(rows, terms, width), _summing(terms, rows, height)
+    basis = images = np.empty((height, 0))
+    fresh = np.random.default_rng(0).standard_normal((height, min(height, _FIRST_VECTORS)))
+    tolerance = _TOLERANCE
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, fresh]))[0][:, basis.shape[1] :]
+        basis = np.hstack([basis, fresh])
+        images = np.hstack([images, to_sentences(to_terms(fresh))])
+        strengths, rotation = np.linalg.eigh(basis.T @ images)
+        topics = basis @ rotation[:, -_NEW_VECTORS:]
+        fresh = images @ rotation[:, -_NEW_VECTORS:] - topics * strengths[-_NEW_VECTORS:]
+        error = np.abs(fresh[:, -_TOPICS:]).max() / strengths[-1]
+        if error <= tolerance or basis.shape[1] == height:
+            return topics[:, -_TOPICS:] ** 2 @ strengths[-_TOPICS:]
+        if basis.shape[1] >= _MOST_VECTORS:
+            best = rotation[:, -_FIRST_VECTORS:]
+            basis, images, tolerance = basis @ best, images @ best, 2 * tolerance
+
+
+def _summing(sources: np.ndarray, targets: np.ndarray, size: int) -> Callable:
+    """The product with a matrix of `size` rows that has a 1 for each target and source."""
+    order = np.argsort(targets, kind="stable")
+    present, starts = np.unique(targets[order], return_index=True)
+    sources = sources[order]
+
+    def multiply(vectors: np.ndarray) -> np.ndarray:
+        product = np.zeros((size, vectors.shape[1]))
+        product[present] = np.add.reduceat(vectors[sources], starts)
+        return product
+
+    return multiply
