@@ -72,7 +72,7 @@ def read_stored(spark: SparkSession, source: Source | str, table: str) -> DataFr
     """The table with its declared columns, checked, and any others that it is stored with."""
     location = Source.of(source).locate(spark, table)
     if isinstance(location, JdbcTable):
-        rows = location.read(spark)
+        rows = location.read(spark, key="url" if table == "frontier" else None)
     elif isinstance(location, TextFiles):
         rows = spark.read.json(location.path, SCHEMAS[table], mode="FAILFAST")
     else:

@@ -6,27 +6,45 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# For each kind of database, the condition that a column's hash falls to one of several tasks.
+_HASH_SPLITS = {
+    "mariadb": "crc32({column}) % {tasks} = {task}",
+    "mysql": "crc32({column}) % {tasks} = {task}",
+    "oracle": "mod(ora_hash({column}), {tasks}) = {task}",
+    "postgresql": "abs(hashtext({column}) % {tasks}) = {task}",
+    "sqlserver": "abs(checksum({column}) % {tasks}) = {task}",
+}
+
 
 @dataclass(frozen=True)
 class JdbcTable:
     """A table behind JDBC. The URL and options may hold credentials and are never printed.
 
-    `options` are Spark's JDBC options, such as `user`, `password` and `fetchsize`. A large table
-    is read in parallel by giving one SQL condition per task in `predicates`; conditions on a hash
-    of the URL split a frontier evenly, which its `bucket` column does not.
+    `options` are Spark's JDBC options, such as `user`, `password` and `fetchsize`. From the common
+    databases a frontier is read by as many `tasks`, split by a hash of the URL. For other tables
+    and databases, give one SQL condition per task in `predicates`.
     """
 
     url: str = field(repr=False)
     table: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     predicates: tuple[str, ...] = ()
+    tasks: int = 16
+
+    def splits(self, key: str | None) -> list[str]:
+        """One condition for each task, which together hold every row once; none if not known."""
+        condition = _HASH_SPLITS.get(self.url.removeprefix("jdbc:").partition(":")[0])
+        if self.predicates or not key or not condition:
+            return list(self.predicates)
+        column, tasks = f"coalesce({key}, ' ')", self.tasks
+        return [condition.format(column=column, tasks=tasks, task=task) for task in range(tasks)]
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, key: str | None = None) -> DataFrame:
         """The table. Spark pushes filters and column choices down to the database."""
         return spark.read.jdbc(
             self.url,
             self.table,
-            predicates=list(self.predicates) or None,
+            predicates=self.splits(key) or None,
             properties=dict(self.options),
         )
 
