@@ -6,8 +6,7 @@ import re
 from tests.brute_force import urls
 from tests.brute_force.dom import jsonld, parse
 from tests.brute_force.pages import as_list, first_content, hrefs, html_lang, main_content, squish
-from trawline.functions.addresses import ADDRESS_PROPERTIES, STREET_WORDS
-from trawline.functions.contacts import COUNTRY_TLDS, SOCIAL_PREFIXES
+from tests.brute_force.values import ADDRESS_PROPERTIES, COUNTRY_TLDS, SOCIAL_PREFIXES, STREET_WORDS
 
 POSTAL_NUMBER = re.compile(r"\b\d{3,6}\b")
 STREET_WORD = re.compile(rf"\b({'|'.join(map(re.escape, STREET_WORDS))})\b", re.IGNORECASE)

@@ -7,7 +7,7 @@ from html import unescape
 
 from tests.brute_force import urls
 from tests.brute_force.dom import blocks, jsonld, parse
-from trawline.functions.keywords import STOP_WORDS
+from tests.brute_force.values import STOP_WORDS
 
 
 def squish(text):
