@@ -1,5 +1,6 @@
 """The jobs over responses and the frontier. Events are applied one at a time."""
 
+import json
 import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
@@ -208,6 +209,20 @@ def enrich_fetched_pages(tables):
         yield response["fetch_id"], response["url"], *choice, text, html and len(text)
 
 
+def index_extraction_notes(tables):
+    renderings = latest_renderings(tables)
+    for url, response in latest(list(filter(is_page, tables["responses"]))).items():
+        method, reason, code, text, html = enrich(response, renderings)
+        content_type, rejection, _, length, truncated = screen(response)
+        tried = [None if rejection == "empty_html" else content_type, length, truncated]
+        if pages.outcome(url, renderings.get(url))[0] in (200, 204):
+            tried = [None] * 3
+        is_cut = bool(truncated) or len(response["content"] or b"") > 5_242_880
+        fetched = url, response["fetch_id"], response["fetched_at"]
+        chosen = text, method, reason, code, html and len(text)
+        yield *fetched, *chosen, *tried, is_cut and method != "rendered+main_content"
+
+
 def extraction_method_report(tables):
     lengths, totals = defaultdict(list), Counter()
     for _, url, method, reason, _, text, _ in enrich_fetched_pages(tables):
@@ -231,6 +246,47 @@ def resolve_redirect_chains(tables):
             yield start, url, len(passed), responses.get(url, {}).get("status_code"), False
 
 
+def good_seeds(tables):
+    for row in tables["start_urls"]:
+        seed = (row["line"] or "").strip()
+        try:
+            seed = json.loads(seed).get("url") if seed.startswith("{") else seed
+        except ValueError:
+            continue
+        if isinstance(seed, str) and len(seed) <= 2048 and urls.is_web(seed):
+            yield seed
+
+
+def trace_seeds(tables):
+    chains = {url: (end, hops) for url, end, hops, *_ in resolve_redirect_chains(tables)}
+    statuses = {row["url"]: row["status"] for row in tables["frontier"]}
+    indexed = {row["url"]: row["indexed_at"] for row in tables["search_index"]}
+    responses, allows = latest(tables["responses"]), urls.robots_judge(tables)
+    for seed in set(good_seeds(tables)):
+        end, hops = chains.get(seed, (seed, 0))
+        code = responses.get(end, {}).get("status_code")
+        outcomes = {
+            "redirect_loop": end is None,
+            "indexed": end in indexed,
+            "not_indexed": 200 <= (code or 0) < 300,
+            "failed": end in responses,
+            "denied": end and not allows(end),
+            "no_response": end in statuses,
+        }
+        outcome = next(filter(outcomes.get, outcomes), "not_queued")
+        yield seed, statuses.get(seed), end, hops, code, indexed.get(end), outcome
+
+
+def refilter_stored_crawl(tables):
+    depths = {row["url"]: row["depth"] or 0 for row in tables["frontier"]}
+    indexed, allows = {row["url"] for row in tables["search_index"]}, urls.robots_judge(tables)
+    for url in depths.keys() | indexed:
+        depth = depths.get(url, 0)
+        reason = urls.reject_reason(tables, url, depth) or (None if allows(url) else "robots")
+        action = "removed" if reason else "kept"
+        yield url, depth, reason, *[action if url in table else None for table in (depths, indexed)]
+
+
 def reach_by_depth(tables):
     links = defaultdict(set)
     for event in tables["status_events"]:

@@ -3,15 +3,20 @@
 import json
 from collections import Counter
 
+import pytest
+
+from tests import odd_rows
 from tests.brute_force import contacts, crawl_jobs, pages, request_jobs, urls
 from tests.brute_force.crawl_jobs import value, values
 from tests.brute_force.dom import jsonld
-from tests.odd_rows import SITE, page, rendering, response
+from tests.odd_rows import OTHER_PROSE, PROSE, SITE, page, rendering, request, response
 from tests.tables import assert_same_rows, plain, write_tables
 from trawline import Settings, Source
+from trawline.functions import markup
+from trawline.plans.contacts import jsonld_addresses, text_addresses
 from trawline.plans.documents import enrich_fetched_pages, extract_documents, render_and_extract
 from trawline.plans.index import append_new_index_records, index_fetched_pages, upsert_search_index
-from trawline.plans.pages import jsonld_items
+from trawline.plans.pages import jsonld_items, main_content
 from trawline.sources.outputs import Output
 from trawline.streaming.index import stream_index_pages
 
@@ -174,8 +179,15 @@ def test_streamed_index_equals_the_batch_upsert(spark, crawl, tables, tmp_path):
     assert_same_rows(events, [(each["fetch_id"], "FETCHED") for each in fetched])
 
 
-def test_oversized_and_unreadable_pages_keep_their_row(spark, tmp_path):
-    unreadable = f"<p>&#{'9' * 5000};"
+def test_oversized_and_unreadable_pages_keep_their_row(spark, tmp_path, monkeypatch):
+    unreadable, reader = "<p>made to fail for the test", markup.Outline
+
+    def failing_reader(html, is_wanted):
+        if html == unreadable:
+            raise RuntimeError("a fault in the reader")
+        return reader(html, is_wanted)
+
+    monkeypatch.setattr(markup, "Outline", failing_reader)
     fetched = [response(f"{SITE}/long", "<p>\0" + "é" * 3_000_000), response(SITE, unreadable)]
     too_large = rendering(f"{SITE}/long", "<p>" + "x" * 1_000_000)
     source = write_tables(tmp_path, responses=fetched, rendered_pages=[too_large])
@@ -183,6 +195,51 @@ def test_oversized_and_unreadable_pages_keep_their_row(spark, tmp_path):
         enrich_fetched_pages(spark, source).select("method", "reason", "text"),
         [("main_content", None, "é" * 899_997), ("fallback", "http_500", unreadable)],
     )
+    write_tables(tmp_path, extract_requests=[request(unreadable)])
+    with pytest.raises(Exception, match="a fault in the reader"):
+        main_content(spark, source).collect()
+
+
+def test_very_deep_pages_keep_their_structure_in_linear_time(spark, tmp_path):
+    html = "<section><div>a" * 30_000 + "<nav><p>menu</p></nav><p>12 Quay Road"
+    source = write_tables(tmp_path, extract_requests=[request(html)])
+    assert main_content(spark, source).first().content == "a\n" * 30_000 + "12 Quay Road"
+    assert text_addresses(spark, source).count() == 192
+
+
+def test_jsonld_numbers_stay_as_they_are_written(spark, tmp_path):
+    nul = json.dumps("\x005")
+    members = f'"postalCode": 12345.0, "addressRegion": {nul}, {nul}: 1e999, "n": {"7" * 1100}'
+    item = f'{{"@type": "Address", {members}}}'
+    html = odd_rows.jsonld(item, '{"@type": 5}')
+    source = write_tables(tmp_path, extract_requests=[request(html)])
+    assert_same_rows(
+        jsonld_items(spark, source).drop("request_id"),
+        [
+            (0, "Address", ["@type", "postalCode", "addressRegion", "\x005", "n"], item),
+            (1, None, ["@type"], '{"@type": 5}'),
+        ],
+    )
+    assert jsonld_addresses(spark, source).first().raw == "\x005 12345.0"
+
+
+def test_documents_are_made_from_whole_texts(spark, tmp_path):
+    late = "<p>" + "the " * 6000 + "lighthouse"
+    requests = [request(page(html_tag="<html lang=en>")), request(late)]
+    documents = extract_documents(spark, write_tables(tmp_path, extract_requests=requests))
+    document = documents.orderBy("request_id").collect()[1]
+    assert (document.keywords, document.languages) == (["lighthouse"], ["En"])
+    assert document.extraction_metadata.languages.probabilities == [1]
+
+
+def test_a_stream_without_a_starting_index_learns_from_its_pages(spark, tmp_path):
+    fetched = [
+        response(f"{SITE}/silent", f"<p>{PROSE} {OTHER_PROSE}"),
+        response(f"{SITE}/declaring", page(html_tag="<html lang=en>")),
+    ]
+    one_batch = Settings().updated({"streaming": {"replay_batches": 1}})
+    index = stream_index_pages(spark, write_tables(tmp_path, responses=fetched), None, one_batch)
+    assert [row.languages for row in index.collect()] == [["En"], ["En"]]
 
 
 def test_the_field_mapping_decides_what_is_indexed(spark, tmp_path):

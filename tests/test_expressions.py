@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import contacts, pages
 from tests.brute_force import urls as plain_urls
 from trawline.functions import arrays, keywords, robots, text, urls
-from trawline.functions.contacts import emails
+from trawline.functions.contacts import ANCHOR_NEEDS, emails
 from trawline.functions.entities import decode_entities
 from trawline.operators.pages import parse_pages
 
@@ -109,7 +109,7 @@ def test_keyword_cleaning(spark):
 def test_e_mail_addresses_are_found_even_after_very_long_words(spark):
     samples = strings("@ @ . .co a b- 1 % é".split())
     html = pa.table({"html": [*samples, "x" * 900_000 + " word" * 20_000 + " a@b.cc"]})
-    rows = parse_pages(spark.createDataFrame(html), ["elements"]).select(emails()).collect()
+    rows = parse_pages(spark.createDataFrame(html), ANCHOR_NEEDS).select(emails()).collect()
     assert [row[0] for row in rows] == [*map(contacts.emails, samples), ["a@b.cc"]]
 
 

@@ -1,7 +1,9 @@
 """Summaries, detected languages, model replies and provenance: results that are estimates."""
 
 import math
+import os
 import re
+import uuid
 from collections import Counter
 from datetime import date
 from statistics import mean
@@ -15,14 +17,10 @@ from tests.odd_rows import PROSE, SITE, jsonld, page, request
 from tests.tables import assert_same_rows, write_tables
 from trawline import Settings, Source
 from trawline.functions import summaries, text_models
-from trawline.operators.languages import MAX_LANGUAGES, LanguageDetector
-from trawline.plans.descriptions import (
-    apply_text_model,
-    model_written_descriptions,
-    resolve_descriptions,
-    summarize_texts,
-)
-from trawline.plans.keywords import model_written_keywords, tfidf_keywords
+from trawline.operators import languages
+from trawline.operators.languages import LanguageDetector
+from trawline.plans.descriptions import apply_text_model, resolve_descriptions, summarize_texts
+from trawline.plans.keywords import resolve_keywords, tfidf_keywords
 from trawline.plans.languages import detect_languages, fit_language_profiles, resolve_languages
 from trawline.plans.pages import infer_page_provenance, main_content
 from trawline.settings import Extraction
@@ -60,17 +58,18 @@ def test_summaries_are_closer_to_the_text_than_its_opening(spark, crawl, tables)
     assert mean(picked_fit) >= 1.15 * mean(opening_fit)
 
 
-@pytest.mark.parametrize("height", [12, 400])
-def test_sentence_weights_agree_with_a_full_decomposition(height):
+@pytest.mark.parametrize("height", [12, 35, 70, 400])
+@pytest.mark.parametrize("themes", [1, 3])
+def test_sentence_weights_agree_with_a_full_decomposition(height, themes):
     random = np.random.default_rng(7)
     rows = random.integers(0, height, height * 15)
-    terms = (random.zipf(1.5, len(rows)) + rows % 3 * 40) % 120
+    terms = (random.zipf(1.5, len(rows)) + rows % themes * 40) % 120
     matrix = np.zeros((height, 120))
     np.add.at(matrix, (rows, terms), 1)
     vectors, strengths, _ = np.linalg.svd(matrix, full_matrices=False)
     expected = ((vectors * strengths)[:, :3] ** 2).sum(axis=1)
     found = summaries._topic_weights(rows, terms, height, 120)
-    assert found == pytest.approx(expected, abs=0.01 * expected.max())
+    assert found == pytest.approx(expected, abs=1e-8 * expected.max())
 
 
 def test_languages_of_held_out_texts_are_detected(spark, crawl, tables):
@@ -102,11 +101,20 @@ def test_saved_profiles_find_a_second_language_in_the_opening_lines(spark, tmp_p
     assert_same_rows(found, [(0, ["aa", "bb"]), (1, ["aa"])])
 
 
-def test_hundreds_of_stray_labels_do_not_stop_the_detector(spark):
-    strays = [(f"x{n}", "abc", 1) for n in range(300)]
-    counts = spark.createDataFrame([*strays, ("zu", "aba", 9)], SCHEMAS["trigram_counts"])
-    learned = LanguageDetector(counts).languages
-    assert (len(learned), learned[0]) == (MAX_LANGUAGES, "zu")
+def test_hundreds_of_languages_are_all_detected_however_they_are_blocked(spark, monkeypatch):
+    spellings = {f"x{n}": chr(0x4E00 + n) * 3 for n in range(300)}
+    rows = [(lang, ngram, 50) for lang, own in spellings.items() for ngram in (own, "abc")]
+    counts = spark.createDataFrame(rows, SCHEMAS["trigram_counts"])
+    texts = spark.createDataFrame([(k, own * 9) for k, own in spellings.items()], ["lang", "text"])
+
+    def detected(block_size):
+        monkeypatch.setattr(languages, "LANGUAGES_PER_BLOCK", block_size)
+        found = LanguageDetector(counts).with_likely(texts, F.col("text"), Extraction())
+        return found.select("lang", F.inline("likely")).collect()
+
+    at_once = detected(1000)
+    assert sorted((row.lang, row.language) for row in at_once) == sorted(zip(spellings, spellings))
+    assert_same_rows(detected(100), at_once)
 
 
 def test_pages_without_declared_languages_get_detected_ones(spark, crawl, tables):
@@ -129,8 +137,8 @@ def test_pages_without_declared_languages_get_detected_ones(spark, crawl, tables
 def test_the_detector_learned_from_pages_agrees_with_their_declarations(spark, crawl, tmp_path):
     resolved = resolve_languages(spark, crawl, tmp_path).where("declared_count = 1")
     detector = LanguageDetector(Output(spark, tmp_path).table("trigram_counts").read())
-    likely = detector.likely_languages(F.col("content"), Extraction())
-    rows = resolved.join(main_content(spark, crawl), "request_id").withColumn("likely", likely)
+    texts = resolved.join(main_content(spark, crawl), "request_id")
+    rows = detector.with_likely(texts, F.col("content"), Extraction())
     judged = [row for row in rows.collect() if letters(row.content) >= 200]
     assert mean(row.likely[0].language == row.languages[0] for row in judged) >= 0.85
 
@@ -169,35 +177,44 @@ def test_the_mode_and_length_of_descriptions_are_settings(spark, tmp_path, mode,
 
 
 def test_models_write_only_for_pages_that_declare_nothing(spark, tmp_path):
-    def load():
-        def model(text):
-            if "unanswerable" in text:
-                raise RuntimeError("out of memory")
-            return "1. Ferry, 2. Bread" if "key phrases" in text else " All  about a ferry. "
+    def reply(text):
+        if "unanswerable" in text:
+            raise RuntimeError("out of memory")
+        return "1. Ferry, 2. Bread" if "key phrases" in text else " All  about a ferry. "
 
-        return model
+    def load():
+        return lambda texts: list(map(reply, texts))
 
     declared = "<meta name=description content=Own><meta name=keywords content=own>"
-    requests = [
-        request(page(head=declared), f"{SITE}/declared"),
-        request(page(), f"{SITE}/plain"),
-        request(page("<p>unanswerable"), f"{SITE}/failing"),
-    ]
+    requests = [request(page(head=declared)), request(page()), request(page("<p>unanswerable"))]
     source = write_tables(tmp_path, extract_requests=requests)
     settings = extraction(summary_model=load, keyword_model=load, max_generated_keywords=1)
     assert_same_rows(
-        model_written_descriptions(spark, source, settings).drop("request_id"),
+        resolve_descriptions(spark, source, settings).select("source", "description"),
         [
-            (f"{SITE}/plain", "generated:model", "All about a ferry."),
-            (f"{SITE}/failing", "generated:lsa", f"{PROSE} unanswerable"),
+            ("main_content", "Own"),
+            ("generated:model", "All about a ferry."),
+            ("generated:lsa", f"{PROSE} unanswerable"),
         ],
     )
     assert_same_rows(
-        model_written_keywords(spark, source, settings=settings).drop("request_id"),
-        [(f"{SITE}/plain", "model", ["ferry"]), (f"{SITE}/failing", "tfidf", ["unanswerable"])],
+        resolve_keywords(spark, source, settings=settings).select("source", "keywords"),
+        [("meta", ["own"]), ("model", ["ferry"]), ("tfidf", ["unanswerable"])],
     )
 
 
+def test_a_model_is_loaded_once_per_worker_and_given_lists(spark):
+    def load():
+        loaded = f"{os.getpid()} {uuid.uuid4()}"
+        return lambda texts: [f"{loaded} {len(texts)}"] * len(texts)
+
+    texts = spark.range(2000, numPartitions=40).select(F.col("id").cast("string").alias("text"))
+    replies = texts.select(text_models.model_reply(F.col("text"), load)).collect()
+    workers, loads, sizes = map(set, zip(*[reply.split() for [reply] in replies]))
+    assert len(loads) == len(workers) < 40
+    assert max(map(int, sizes)) == text_models.TEXTS_PER_CALL
+
+
 def test_a_model_that_cannot_be_loaded_fails_the_job(spark, tmp_path):
     source = write_tables(tmp_path, documents=[dict(doc_id=1, text=PROSE)])
     with pytest.raises(Exception, match="no_such_package"):

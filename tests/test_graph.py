@@ -1,6 +1,7 @@
 """Walks over link graphs that are far deeper than the sample crawls."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -36,6 +37,10 @@ def test_long_tails_are_walked_exactly_in_few_steps(
     monkeypatch.setattr(graph, "_MAX_NEW_SHORTCUTS", shortcut_limit)
     links = tangled_chain(length)
     stored = materialize(spark.createDataFrame(links, "source_url string, url string"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("table-*"))
     reached = graph.reachable(spark.createDataFrame([["0"]], "url string"), stored)
     assert_same_rows(reached, level_by_level(links))
-    assert len({path.rpartition("/")[0] for path in reached.inputFiles()}) <= most_steps
+    levels = {Path(path).parent.name for path in reached.inputFiles()}
+    assert len(levels) <= most_steps
+    assert {table.name for table in set(shared.glob("table-*")) - before} == levels

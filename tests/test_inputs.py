@@ -4,18 +4,14 @@ import json
 
 import pytest
 
-from tests.odd_rows import SITE, event, queued, request, sitemap, urlset
+from tests.odd_rows import SITE, claim, event, queued, request, response, sitemap, urlset
 from tests.tables import assert_same_rows, at, write_tables
 from trawline import JdbcTable, Settings, Source, TextFiles
 from trawline.plans.crawl import crawl_round
-from trawline.plans.discovery import sitemap_entries
-from trawline.plans.frontier import (
-    due_urls,
-    inject_seeds,
-    merge_status_events,
-    stage_frontier_changes,
-)
+from trawline.plans.discovery import extract_outlinks, sitemap_entries
+from trawline.plans.frontier import due_urls, inject_seeds, merge_status_events
 from trawline.plans.pages import load_requests, validate_requests
+from trawline.plans.staging import stage_frontier_changes, stage_queue_writes
 from trawline.plans.urls import admit_discoveries, filter_url_rules
 from trawline.sources.inputs import read_table
 from trawline.sources.outputs import Output
@@ -29,11 +25,13 @@ def text_file(path, *lines):
 def test_seeds_from_text_start_a_frontier_and_bad_lines_are_kept(spark, tmp_path):
     bad = {
         '{"url": ': "broken_json",
+        '{"url": "https://a.example/"},{}] junk': "broken_json",
         '{"url": 7}': "no_url",
         f"{SITE}/{'x' * 2048}": "too_long",
         "odd.example": "malformed",
     }
-    seeds = text_file(tmp_path / "seeds", f" {SITE}/a", "", "# b", f'{{"url": "{SITE}/c"}}', *bad)
+    with_other_keys = f'{{"url": "{SITE}/c", "m": {{"k": 1, "k": 2}}}}'
+    seeds = text_file(tmp_path / "seeds", f" {SITE}/a", "", "# b", with_other_keys, *bad)
     for _ in range(2):
         frontier = inject_seeds(spark, Source(tables={"start_urls": seeds}), tmp_path)
         expected = [(f"{SITE}/{path}", "NEW", at(0), None, 0, "odd.example", 0) for path in "ac"]
@@ -47,6 +45,7 @@ def test_every_request_line_is_loaded_or_set_aside(spark, tmp_path):
     good = json.dumps({**fields, "received_at": "2024-01-16T01:00:00.000001+01:00"})
     # The corrupt lines are made up for the test.
     corrupt = [good[:-1], good + "x", f"[{good}]", "", "{}", good.replace(": 1,", ': "one",')]
+    corrupt.append(good + ",{}] junk")
     lines = text_file(tmp_path / "requests.jsonl", *corrupt[:3], good, *corrupt[3:])
 
     loaded = load_requests(spark, Source(tables={"extract_requests": lines}), tmp_path)
@@ -57,12 +56,12 @@ def test_every_request_line_is_loaded_or_set_aside(spark, tmp_path):
     assert_same_rows(read_table(spark, tmp_path, "extract_requests"), loaded)
 
 
-def test_oversized_and_unreadable_requests_are_refused_apart(spark, tmp_path):
+def test_oversized_and_short_requests_are_refused_apart(spark, tmp_path):
     text = "<p>" + "é" * 999_997
     requests = [request(text), request(text + "x"), request(f"<p>&#{'9' * 5000};")]
     source = write_tables(tmp_path, extract_requests=requests)
     judged = validate_requests(spark, source, tmp_path).drop("request_id")
-    assert_same_rows(judged, [(200, None), (400, "too_large"), (500, "unreadable")])
+    assert_same_rows(judged, [(200, None), (400, "too_large"), (204, "too_short")])
     [folder] = Output(spark, tmp_path).table("judged_requests").folders()
     assert spark.read.parquet(f"{folder}/verdict=accepted").first().html_content == text
     assert spark.read.parquet(f"{folder}/verdict=refused").count() == 2
@@ -79,6 +78,31 @@ def test_events_without_a_url_and_broken_sitemaps_are_set_aside(spark, tmp_path)
     assert_same_rows(out.table("broken_sitemaps").read().select("url"), [[f"{SITE}/cut.xml"]])
 
 
+def test_limits_leave_a_trace_and_can_be_switched_off(spark, tmp_path):
+    padded = urlset(f"{SITE}/a").replace("<url>", " " * 6_000_000 + "<url>")
+    anchors = "".join(f"<a href=/{n}>" for n in range(250))
+    source = write_tables(
+        tmp_path,
+        responses=[sitemap(f"{SITE}/large.xml", padded), response(f"{SITE}/", anchors)],
+        extract_requests=[request("<p>" + "x" * 1_000_000)],
+    )
+    out, unlimited = Output(spark, tmp_path), Settings()
+    assert sitemap_entries(spark, source, tmp_path).isEmpty()
+    assert out.table("broken_sitemaps").read().first().reason == "too_large"
+    assert extract_outlinks(spark, source, tmp_path).count() == 200
+    assert out.table("links").read().first().page_links == 250
+
+    assert sitemap_entries(spark, source, None, unlimited).count() == 1
+    assert extract_outlinks(spark, source, None, unlimited).count() == 250
+    assert validate_requests(spark, source, None, unlimited).first().outcome == 200
+
+
+def test_a_misspelt_rule_set_is_refused(spark, crawl):
+    settings = Settings().updated({"admission": {"rule_set": "stnadard"}})
+    with pytest.raises(ValueError, match="no rule set 'stnadard'"):
+        admit_discoveries(spark, crawl, None, settings)
+
+
 def test_rules_come_from_a_signed_text_file(spark, tmp_path):
     folder = write_tables(tmp_path, frontier=[queued(f"{SITE}/{p}") for p in ("a/b", "a", "c")])
     rules = text_file(tmp_path / "rules.txt", "# first match wins", "-.*/b$", "", "+/a")
@@ -141,9 +165,38 @@ def test_changes_are_staged_from_and_to_a_sql_database(spark, tmp_path):
 
     for _ in range(2):
         assert_same_rows(
-            stage_frontier_changes(spark, source, JdbcTable(url, "staged", login)),
+            stage_frontier_changes(spark, source, staging=JdbcTable(url, "staged", login)),
             [
                 (f"{SITE}/failed", "update", "ERROR", at(1800), None, 0, "NEW", at(1)),
                 (f"{SITE}/new", "insert", "NEW", at(7), "odd.example", 1, None, None),
             ],
         )
+
+    only_claims = Settings().updated({"schedule": {"staged_phases": "claim"}})
+    staged = stage_queue_writes(spark, source, None, only_claims, JdbcTable(url, "writes", login))
+    assert_same_rows(staged.select("phase", "url", "status"), [(2, f"{SITE}/same", "FETCHING")])
+
+
+def test_a_frontier_in_a_known_database_is_read_by_several_tasks():
+    table = JdbcTable("jdbc:mysql://db.invalid/crawl", "frontier", tasks=2)
+    assert table.splits("url") == [f"crc32(coalesce(url, ' ')) % 2 = {task}" for task in (0, 1)]
+    assert table.splits(None) == JdbcTable("jdbc:other:crawl", "frontier").splits("url") == []
+
+
+def test_a_new_seed_can_be_claimed_and_acknowledged_in_one_cycle(spark, tmp_path):
+    lines = [dict(line_id=1, line=SITE), dict(line_id=2, line="no url")]
+    log = claim(SITE, CLAIM=0, ACK=900)
+    source = write_tables(tmp_path, frontier=[], start_urls=lines, claim_log=log)
+    for _ in range(2):
+        staged = stage_queue_writes(spark, source, tmp_path)
+    assert_same_rows(
+        staged.select("phase", "change", "old_status", "status", "nextfetchdate"),
+        [
+            (1, "insert", None, "NEW", at(0)),
+            (2, "update", "NEW", "FETCHING", at(0)),
+            (3, "update", "FETCHING", "FETCHED", at(1200)),
+        ],
+    )
+    out = Output(spark, tmp_path)
+    assert_same_rows(out.table("rejected_seeds").read(), [(2, "no url", "malformed")])
+    assert out.table("claimed_urls").read().first().url == SITE

@@ -11,7 +11,9 @@ from trawline.functions.tokens import parse_attributes
 
 
 def blocks(html):
-    return [(" ".join(path[1:]), text) for text, _, path in Outline(html).blocks]
+    outline = Outline(html)
+    paths = [" ".join(path[1:]) for path in outline.ancestors()]
+    return [(path, text) for path, (text, _) in zip(paths, outline.blocks)]
 
 
 @pytest.mark.parametrize(
@@ -26,6 +28,16 @@ def blocks(html):
         ("<td>a</td><tr>b</div>c</body></html>d", [("", "abcd")]),
         ("<b><p>a</b>b</p><span><div>c</span>d", [("p", "ab"), ("div", "cd")]),
         ("<form>a<form>b</form>c", [("form", "ab"), ("", "c")]),
+        ("<form><div>a</form>b</div>c", [("form div", "ab"), ("", "c")]),
+        ("<form><p>a</form>b", [("form p", "a"), ("", "b")]),
+        ("<table><tr><td>a</td></tr><p>b</p></table>", [("p", "b"), ("table tr td", "a")]),
+        ("a<table>b<tr><i>c<td>d</table>e", [("", "abc"), ("table tr td", "d"), ("", "e")]),
+        ("<table><tr></tr><table><td>a</table><p>b", [("table tr td", "a"), ("p", "b")]),
+        ("<table><td><table><td>a", [("table tr td table tr td", "a")]),
+        ("<table><form><td>a</form>b", [("table tr td", "ab")]),
+        ("<head><template><div>a</div></template><title>b</title>c", [("", "c")]),
+        ("a<template><table><td>b</template>c", [("", "ac")]),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;", [("", "\N{REPLACEMENT CHARACTER}A")]),
         ("<svg><title/><path/></svg><p>a", [("p", "a")]),
         ("<div/>a</br>b", [("div", "a b")]),
         ("<body>a<noscript><p>b</p></noscript>c", [("", "ac")]),
@@ -39,6 +51,7 @@ def blocks(html):
         ("&amp;lt;&nbsp;&copy 1&#x80;&bogus;\0\x1f", [("", "&lt; © 1€&bogus;\x1f")]),
         ("\ufeff<title>a</title>b", [("", "b")]),
     ],
+    ids=lambda value: value[:40] if isinstance(value, str) else "",
 )
 def test_blocks(html, expected):
     assert blocks(html) == expected
@@ -53,7 +66,7 @@ def test_blocks(html, expected):
     ],
 )
 def test_an_unclosed_link_lasts_until_its_cell_ends(html, expected):
-    assert [link_chars for _, link_chars, _ in Outline(html).blocks] == expected
+    assert [link_chars for _, link_chars in Outline(html).blocks] == expected
 
 
 @pytest.mark.parametrize(
@@ -68,7 +81,15 @@ def test_attributes(source, expected):
     assert parse_attributes(source) == expected
 
 
-@pytest.mark.parametrize("piece", ["<div>a", "<b></i>", "<a b='", "<script><!--", "<li><ul>"])
+def test_deep_nesting_changes_nothing():
+    [(path, text)] = blocks("<div>" * 600 + "<noscript><p>a</p></noscript><nav><ul><li>b")
+    assert (path, text) == ("div " * 600 + "nav ul li", "b")
+
+
+@pytest.mark.parametrize(
+    "piece",
+    ["<div>a", "<b></i>", "<a b='", "<script><!--", "<li><ul>", "<b></p>", "<form><b></form>"],
+)
 def test_hostile_pages_do_not_take_quadratic_time(piece):
     started = time.process_time()
     Outline(piece * (300_000 // len(piece)))
@@ -82,6 +103,6 @@ TAGS = "a b p div li ul table tr td tbody form h1 dd button br".split()
 def test_no_nesting_loses_or_repeats_text(pieces):
     outline = Outline("".join(pieces))
     assert "".join(block[0] for block in outline.blocks).count("x") == pieces.count("x")
-    for element in outline.elements:
-        assert element.first_text <= element.end_text <= len(outline.texts)
-        assert element.first_block <= element.end_block <= len(outline.blocks)
+    for *_, first_text, end_text, first_block, end_block in outline.elements:
+        assert first_text <= end_text <= len(outline.texts)
+        assert first_block <= end_block <= len(outline.blocks)

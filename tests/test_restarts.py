@@ -10,18 +10,20 @@ import pytest
 from tests.brute_force import crawl_jobs, request_jobs, urls
 from tests.odd_rows import SITE, claim, event, queued
 from tests.tables import assert_same_rows, at, write_file, write_tables
-from trawline import Settings, Source
+from trawline import PAGE_LIMITS, Settings, Source
 from trawline.plans.crawl import crawl_round, link_following_crawl
 from trawline.plans.frontier import claim_due_batch, recover_stuck_claims
+from trawline.plans.upkeep import refilter_stored_crawl
+from trawline.sources import periods
 from trawline.sources.outputs import Output, VersionedTable
 from trawline.streaming import sql
-from trawline.streaming.claims import stream_expire_claims
+from trawline.streaming.claims import stream_expire_claims, stream_settle_frontier
 from trawline.streaming.crawl import continuous_crawl
 from trawline.streaming.documents import stream_extract_documents
 from trawline.streaming.events import stream_crawl_metrics, stream_new_discoveries
 from trawline.streaming.frontier import stream_frontier
 
-FILE_BY_FILE = Settings().updated({"streaming": {"files_per_batch": 1}})
+FILE_BY_FILE = PAGE_LIMITS.updated({"streaming": {"files_per_batch": 1}})
 LAST_RUN = FILE_BY_FILE.updated({"streaming": {"feed_ended": True}})
 
 
@@ -119,8 +121,9 @@ def test_a_link_crawl_resumes_after_its_last_finished_depth(spark, crawl, tables
     [
         (stream_frontier, "status_events", "frontier"),
         (stream_crawl_metrics, "status_events", "crawl_metrics"),
-        (stream_new_discoveries, "status_events", "discovery_slots"),
+        (stream_new_discoveries, "status_events", "passed_discoveries"),
         (stream_expire_claims, "claim_log", "settled_claims"),
+        (stream_settle_frontier, "claim_log", "provisional_claims"),
     ],
 )
 def test_streams_survive_disorder_repeats_and_a_stop(
@@ -149,21 +152,25 @@ def test_streamed_requests_are_each_counted_once(spark, tables, tmp_path):
 
 
 def test_a_continuous_crawl_may_stop_between_index_and_frontier(spark, crawl, tables, tmp_path):
-    settings = Settings().updated({"streaming": {"replay_batches": 2}})
+    settings = PAGE_LIMITS.updated({"streaming": {"replay_batches": 2}})
     with stopping("frontier", version=2):
         continuous_crawl(spark, crawl, tmp_path, settings)
     resumed = continuous_crawl(spark, crawl, tmp_path, settings)
     assert_same_rows(resumed, crawl_jobs.continuous_crawl(tables))
     out = Output(spark, tmp_path)
-    assert (out.table("frontier").version, out.table("search_index").version) == (2, 3)
+    assert (out.table("frontier").version, out.table("search_index").version) == (3, 3)
 
 
-def test_claims_stay_open_between_runs_and_are_written_once(spark, tmp_path):
+def test_claims_are_written_once_even_if_a_late_row_overturns_them(spark, tmp_path):
     feed = Inbox(tmp_path, "claim_log")
     [claimed, acknowledged], [other] = claim("a", CLAIM=0, ACK=20), claim("b", CLAIM=5000)
-    feed.add([claimed])
+    feed.add([claimed, *claim("nobody", FAIL=1)])
     assert stream_expire_claims(spark, feed.source, tmp_path, FILE_BY_FILE).isEmpty()
-    feed.add([acknowledged, other], [claimed])
+    feed.add([other])
+    so_far = stream_expire_claims(spark, feed.source, tmp_path, FILE_BY_FILE)
+    assert_same_rows(so_far.select("url", "result"), [("a", "expired")])
+    assert_same_rows(Output(spark, tmp_path).table("open_claims").read(), [[other["claim_id"]]])
+    feed.add([acknowledged, claimed])
     settled = stream_expire_claims(spark, feed.source, tmp_path, LAST_RUN)
 
     expected = [("a", "acked", at(20)), ("b", "expired", at(5300))]
@@ -172,9 +179,69 @@ def test_claims_stay_open_between_runs_and_are_written_once(spark, tmp_path):
         assert_same_rows(rows.select("url", "result", "ended_at"), expected)
 
 
-def test_a_late_limit_ignores_only_later_events(spark, tmp_path):
+def test_live_verdicts_reach_the_frontier_and_overturned_ones_leave_no_trace(spark, tmp_path):
+    fetching = [queued("a", "FETCHING", 7), queued("b", "FETCHING")]
+    feed = Inbox(tmp_path, "claim_log", write_tables(tmp_path / "in", frontier=fetching))
+    *acknowledged, failed_earlier = claim("b", CLAIM=1000, ACK=1020, FAIL=1010)
+
+    def frontier_after(rows):
+        feed.add(rows)
+        frontier = stream_settle_frontier(spark, feed.source, tmp_path, FILE_BY_FILE)
+        return frontier.select("status", "nextfetchdate", "last_result")
+
+    expired = ("ERROR", at(7), "expired")
+    first = frontier_after([*claim("a", CLAIM=0), *acknowledged])
+    assert_same_rows(first, [expired, ("FETCHED", at(1320), "acked")])
+    assert_same_rows(frontier_after([failed_earlier]), [expired, ("ERROR", None, "failed")])
+
+
+def test_a_batch_opens_only_its_own_periods_and_days_late_events_count(spark, tmp_path):
+    feed, day = Inbox(tmp_path, "status_events"), 86_400
+    feed.add([event("a", "FETCHED", 0), event("a", "FETCHED", 3 * day)])
+    stream_crawl_metrics(spark, feed.source, tmp_path, FILE_BY_FILE)
+    later = list(tmp_path.glob(f"**/period={at(3 * day).timestamp():.0f}/part-*"))
+    intact = {path: path.read_bytes() for path in later}
+    for path in later:
+        path.write_bytes(b"made unreadable for the test")
+
+    feed.add([event("a", "FETCHED", 1)])
+    stream_crawl_metrics(spark, feed.source, tmp_path, FILE_BY_FILE)
+    for path in later:
+        path.write_bytes(intact[path])
+    counts = Output(spark, tmp_path).table("crawl_metrics").read()
+    assert len(later) == 2
+    assert_same_rows(counts.select("window_start", "event_count"), [(at(0), 2), (at(3 * day), 1)])
+
+
+def test_passed_discoveries_are_current_after_every_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(periods, "_MOST_FOLDERS_PER_PERIOD", 1)
     feed = Inbox(tmp_path, "status_events")
-    feed.add(*[[event("a", "FETCHED", s) for s in batch] for batch in ([9000], [9001], [0, 8970])])
-    settings = FILE_BY_FILE.updated({"streaming": {"late_limit_seconds": 600}})
-    counts = stream_crawl_metrics(spark, feed.source, tmp_path, settings)
-    assert_same_rows(counts.select("window_start", "event_count"), [(at(9000), 2), (at(8970), 1)])
+    early, between, late = (event("a", "DISCOVERED", second) for second in (-3000, 100, 3000))
+    feed.add([early, late], [between], [late], [event("a", "FETCHED", 0)])
+    stream_new_discoveries(spark, feed.source, tmp_path, FILE_BY_FILE)
+    passed = Output(spark, tmp_path).table("passed_discoveries")
+    apart, joined = [(at(-3000), 0), (at(3000), 0)], [(at(-3000), 2)]
+    for tag, rows in (("new_discoveries-0", apart), ("new_discoveries-1", joined), (None, joined)):
+        assert_same_rows(passed.read(tag).select("event_ts", "suppressed"), rows)
+
+
+def test_a_replay_refuses_a_log_that_has_grown(spark, tmp_path):
+    events = [event("a", "FETCHED", second) for second in range(2)]
+    stream_crawl_metrics(spark, write_tables(tmp_path, status_events=events[:1]), tmp_path)
+    with pytest.raises(ValueError, match="has changed since its replay"):
+        stream_crawl_metrics(spark, write_tables(tmp_path, status_events=events), tmp_path)
+
+
+def test_a_stopped_refiltering_ends_the_same_and_a_second_removes_nothing(spark, tmp_path):
+    good, bad = f"{SITE}/page", f"{SITE}/logo.png"
+    indexed = [dict(url=url, text="kept whole", indexed_at=at(0)) for url in (good, bad)]
+    folder = write_tables(
+        tmp_path, frontier=map(queued, (good, bad)), search_index=indexed, robots_files=[]
+    )
+    with stopping("frontier"):
+        refilter_stored_crawl(spark, folder, folder)
+    kept, removed = (good, 0, None, "kept", "kept"), (bad, 0, "rule", "removed", "removed")
+    assert_same_rows(refilter_stored_crawl(spark, folder, folder), [kept, removed])
+    aside = Output(spark, folder).table("removed_from_search_index").read()
+    assert_same_rows(aside.select("url", "text", "reason"), [(bad, "kept whole", "rule")])
+    assert_same_rows(refilter_stored_crawl(spark, folder, folder), [kept])

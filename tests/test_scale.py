@@ -4,21 +4,23 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
+from tests.brute_force import crawl_jobs
 from tests.odd_rows import page, queued, rendering, response, robots
 from tests.tables import assert_same_rows, at, write_file, write_tables
 from trawline.cluster import parallel
 from trawline.cluster.scratch import materialize
 from trawline.jobs import all_jobs
-from trawline.operators import merging
+from trawline.operators import merging, sieve
 from trawline.operators.frontier import TIME_ORDER, apply_events
 from trawline.operators.index import upsert_records
 from trawline.operators.keywords import document_frequencies, top_terms
 from trawline.operators.ranking import latest_per, number_within, top_per
 from trawline.settings import Extraction, Schedule
 from trawline.sources.inputs import read_table
+from trawline.sources.outputs import VersionedTable
 
 JOBS = all_jobs()
 ROWS = 6000
@@ -102,8 +104,46 @@ def test_rows_that_a_small_batch_leaves_alone_are_not_shuffled(spark, crawl, mon
         assert re.search(r"BroadcastHashJoin .*LeftAnti.*\n.*FileScan", plan_of(split))
         assert plan_of(split).count("FullOuter") == 1
         assert_same_rows(split, expected)
-    monkeypatch.setattr(merging, "MAX_BROADCAST_URLS", 3)
-    assert not any("Broadcast" in plan_of(merged) for merged in merges())
+    monkeypatch.setattr(sieve, "MAX_WORDS", 3)
+    for overfull, expected in zip(merges(), by_shuffle):
+        assert_same_rows(overfull, expected)
+
+
+def test_a_reader_does_not_rank_the_rows_that_no_upsert_concerns(spark, tmp_path, monkeypatch):
+    table, rows = VersionedTable(spark, tmp_path), skewed_rows(spark)
+    table.publish(rows)
+    table.upsert(rows.where("id = 7").withColumn("group", F.col("group") + 1000), ["id"], ["group"])
+    by_shuffle = table.read()
+    monkeypatch.setattr(merging, "LARGE_TABLE_BYTES", 0)
+    assert re.search(r"Union\n.*BroadcastHashJoin .*LeftAnti.*\n.*FileScan", plan_of(table.read()))
+    assert_same_rows(table.read(), by_shuffle)
+
+
+@pytest.mark.parametrize(
+    "job", ["enrich_fetched_pages", "index_extraction_notes", "crawl_round", "seed_from_sitemaps"]
+)
+def test_no_body_or_markup_is_shuffled(spark, crawl, tables, configure, monkeypatch, job):
+    monkeypatch.setattr(parallel, "stored_bytes", lambda rows: 10**14)
+    monkeypatch.setattr(merging, "LARGE_TABLE_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled, start_write = [], DataFrameWriter.__init__
+
+    def note_exchanges(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            shuffled.append(node.schema().catalogString())
+        for number in range(node.children().size()):
+            note_exchanges(node.children().apply(number))
+
+    def watched(writer, rows):
+        note_exchanges(rows._jdf.queryExecution().executedPlan())
+        start_write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", watched)
+    assert_same_rows(JOBS[job](spark, crawl), getattr(crawl_jobs, job)(tables))
+    markup = r"binary|\b(html|html_content|body|elements|texts|blocks|jsonld|items):"
+    assert shuffled and not [schema for schema in shuffled if re.search(markup, schema)]
 
 
 def test_numbering_a_hot_group_is_exact_and_evenly_spread(spark, large_cluster):

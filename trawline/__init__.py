@@ -4,11 +4,11 @@ import sys
 
 from pyspark import cloudpickle
 
-from trawline.settings import Settings
+from trawline.settings import PAGE_LIMITS, TEXT_OPENINGS, Settings
 from trawline.sources.inputs import Source, TextFiles
 from trawline.sources.jdbc import JdbcTable
 
-__all__ = ["JdbcTable", "Settings", "Source", "TextFiles"]
+__all__ = ["PAGE_LIMITS", "TEXT_OPENINGS", "JdbcTable", "Settings", "Source", "TextFiles"]
 
 # The few Python helpers travel inside their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

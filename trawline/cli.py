@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trawline.cluster.scratch import temporary_tables
 from trawline.jobs import all_jobs
 from trawline.session import session_builder
-from trawline.settings import Settings
+from trawline.settings import DEFAULTS, Settings
 from trawline.sources.inputs import Source, TextFiles
 from trawline.sources.jdbc import JdbcTable
 from trawline.sources.outputs import Output
@@ -28,14 +28,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser(jobs)
     args = parser.parse_args(argv)
     try:
-        settings = _settings(args)
+        settings = _settings(args, jobs[args.job])
         databases = {name: JdbcTable(**spec) for name, spec in _read_toml(args.databases).items()}
     except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
 
     staging = databases.pop("staging", None)
-    output = staging if staging and args.job == "stage_frontier_changes" else args.output
-    if not output:
+    if not args.output and not (staging and args.job == "stage_frontier_changes"):
         parser.error("--output is required")
     tables = {name: _location(path) for name, path in args.table} | databases
     source = Source(args.input, tables, dict(args.feed), checked=True)
@@ -43,19 +42,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("trawline").setLevel(logging.INFO)
     spark = session_builder().config(map=dict(args.spark)).getOrCreate()
-    run_job(spark, jobs[args.job], source, output, settings)
+    run_job(spark, jobs[args.job], source, args.output, settings, staging)
 
 
 def run_job(
     spark: SparkSession,
     job: Callable[..., DataFrame],
     source: Source,
-    output: JdbcTable | str,
+    output: str | None,
     settings: Settings,
+    staging: JdbcTable | None = None,
 ) -> None:
     """Run a job to its end. If it writes no tables itself, its result is published by its name."""
     accepted = inspect.signature(job).parameters
-    offered = {"output": output, "settings": settings}
+    offered = {"output": output, "settings": settings, "staging": staging}
     with temporary_tables(spark):
         result = job(spark, source, **{k: v for k, v in offered.items() if k in accepted})
         if "output" not in accepted:
@@ -110,9 +110,10 @@ def _read_toml(path: str | None) -> dict:
     return tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    """The defaults, changed by the settings file and then by the flags."""
-    settings = Settings(as_of=datetime.now(UTC)).updated(_read_toml(args.settings))
+def _settings(args: argparse.Namespace, job: Callable) -> Settings:
+    """The job's defaults, changed by the settings file and then by the flags."""
+    defaults = getattr(inspect.signature(job).parameters.get("settings"), "default", DEFAULTS)
+    settings = defaults.updated({"as_of": datetime.now(UTC)}).updated(_read_toml(args.settings))
     for path, text in args.set:
         try:
             change = json.loads(text)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trawline.functions.arrays import bind, distinct_by, flat_map
 from trawline.functions.json_values import as_object, as_scalar_text, as_string, members_named
+from trawline.functions.markup import Needs
 from trawline.functions.selectors import pieces_in, select_all
 from trawline.functions.text import non_empty, squish, trim
 
@@ -27,6 +28,11 @@ STREET_WORDS = (
 ).split()
 # Passages of this many characters or more are prose, not addresses.
 PROSE_CHARS = 400
+_PASSAGE_TAGS = ("p", "div", "li")
+
+TAG_ADDRESS_NEEDS = Needs(["texts"], ["address"])
+TEXT_ADDRESS_NEEDS = Needs(["texts"], _PASSAGE_TAGS)
+ADDRESS_NEEDS = Needs(["jsonld"]) | TAG_ADDRESS_NEEDS | TEXT_ADDRESS_NEEDS
 
 _STREET_WORD = r"(?iU)\b(?:" + "|".join(rf"\Q{word}\E" for word in STREET_WORDS) + r")\b"
 _POSTAL_NUMBER = r"(?U)\b\d{3,6}\b"
@@ -66,7 +72,7 @@ def tag_addresses() -> Column:
 
         return bind(_parts(raw), from_parts)
 
-    return F.transform(F.array_remove(_joined_texts("address"), ""), structure)
+    return F.transform(F.array_remove(_joined_texts(select_all("address")), ""), structure)
 
 
 @cache
@@ -87,7 +93,12 @@ def text_addresses() -> Column:
         postal_code = non_empty(F.regexp_extract(raw, _POSTAL_NUMBER, 0))
         return bind(_parts(raw), lambda parts: _split_address("text", raw, parts, postal_code))
 
-    passages = F.filter(_joined_texts("p", "div", "li"), looks_like_address)
+    # Every other piece has a character, so the text of larger elements need not be put together.
+    small = F.filter(
+        select_all(*_PASSAGE_TAGS),
+        lambda element: element["end_text"] - element["first_text"] <= PROSE_CHARS + 1,
+    )
+    passages = F.filter(_joined_texts(small), looks_like_address)
     return F.transform(F.transform(passages, squish), structure)
 
 
@@ -98,12 +109,12 @@ def merged_addresses() -> Column:
     return distinct_by(addresses, lambda address: F.lower(squish(address["raw"])))
 
 
-def _joined_texts(*tags: str) -> Column:
-    """For each element with one of the tags, its trimmed text pieces joined by spaces."""
+def _joined_texts(elements: Column) -> Column:
+    """For each element, its trimmed text pieces joined by spaces."""
 
     def join(pieces: Column) -> Column:
         return F.transform(
-            select_all(*tags),
+            elements,
             lambda element: F.array_join(F.array_remove(pieces_in(element, pieces), ""), " "),
         )
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from trawline.functions.arrays import bind, filter_map, first_where, or_empty, sorted_set, struct_of
 from trawline.functions.json_values import as_object, as_string, first_filled
-from trawline.functions.selectors import hrefs, html_lang, og_locale
+from trawline.functions.markup import Needs
+from trawline.functions.selectors import OG_LOCALE, hrefs, html_lang, og_locale
 from trawline.functions.text import matches, trim
 from trawline.functions.urls import parsed_host
 
@@ -33,6 +34,9 @@ SOCIAL_PREFIXES = {
 # Top-level domains that are taken to name a page's country.
 COUNTRY_TLDS = "us uk de fr ir ca au nl es it ch se no be dk fi at br in jp kr".split()
 
+ANCHOR_NEEDS = Needs(selectors=["a"])
+COUNTRY_NEEDS = Needs(["jsonld"], ["html", OG_LOCALE])
+
 
 @cache
 def emails() -> Column:

@@ -10,11 +10,17 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import bind, flat_map, struct_of
+from trawline.functions.arrays import bind, struct_of
+from trawline.functions.markup import Needs
 from trawline.functions.selectors import select_all
 from trawline.settings import Selectors
 
 
+def content_needs(selectors: Selectors) -> Needs:
+    """What the expressions of this module read."""
+    return Needs(["blocks"], (*selectors.content, *selectors.boilerplate, *selectors.asides))
+
+
 def body_text() -> Column:
     """All visible text, on one line."""
     return F.array_join(F.col("blocks.text"), " ")
@@ -51,11 +57,24 @@ def main_content(selectors: Selectors) -> Column:
 
 
 def _blocks_inside(selectors: Sequence[str]) -> Column:
-    def spanned(element: Column) -> Column:
-        first, end = element["first_block"], element["end_block"]
-        return F.when(end > first, F.sequence(first, end - 1))
+    """The blocks that selected elements span, each once however deeply these are nested.
+
+    Starts and ends cover the same blocks if each are sorted on their own, and then a range can
+    overlap only with the end of the one before it.
+    """
+
+    def covered(bounds: Column) -> Column:
+        def new_blocks(end: Column, i: Column) -> Column:
+            first = F.greatest(bounds["starts"][i], F.get(bounds["ends"], i - 1))
+            return F.when(end > first, F.sequence(first, end - 1)).otherwise(F.array())
+
+        return F.flatten(F.transform(bounds["ends"], new_blocks))
+
+    def bounds_of(elements: Column) -> Column:
+        starts, ends = (F.sort_array(elements[name]) for name in ("first_block", "end_block"))
+        return struct_of(starts=starts, ends=ends)
 
-    return flat_map(select_all(*selectors), spanned)
+    return bind(bind(select_all(*selectors), bounds_of), covered)
 
 
 def _pos_if_prose(block: Column, pos: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trawline.functions.arrays import bind, first_where, struct_of
 from trawline.functions.entities import decode_entities
 from trawline.functions.json_values import as_string, first_filled
+from trawline.functions.markup import Needs
 from trawline.functions.selectors import first_value, meta_text, select_first
 from trawline.functions.text import squish
 from trawline.settings import Selectors
@@ -21,6 +22,11 @@ DESCRIPTION_METAS = {
 }
 
 
+def description_needs(selectors: Selectors) -> Needs:
+    """What the expressions of this module read."""
+    return Needs(["texts", "jsonld"], (*DESCRIPTION_METAS.values(), *selectors.description))
+
+
 @cache
 def declared_description() -> Column:
     """The first description in meta tags or JSON-LD, as a struct with its `source`, else null."""

@@ -1,9 +1,15 @@
 """Reading JSON whose values may be of any type, as in JSON-LD and callers' hints.
 
 An object is held as a `map<string,variant>`, which keeps both the written order of its keys and
-the types of its values.
+the types of its values. A variant would not keep how a number is written, and cannot hold every
+number. So in JSON-LD a number is held as a string of a NUL and its written text, and a real string
+that begins with a NUL gets a second one.
 """
 
+import json
+import re
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,23 +18,54 @@ from trawline.functions.arrays import bind, filter_map
 OBJECT_TYPE = "map<string,variant>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_EMPTY_VALUES = ("null", '""', "[]", "{}", "0", "false")
+_OPENING_QUOTE = r'(?<!\\)"'
+_NUL = re.escape(json.dumps("\0").strip('"'))
+_REST_OF_VALUE = r'(?:[^"\\]++|\\.)*+"(?!\s*:)'
+_STRING_WITH_NUL = re.compile(f"{_OPENING_QUOTE}({_NUL})(?={_REST_OF_VALUE})")
+_EMPTY_VALUE = rf'\A(?:null|""|\[]|\{{}}|false|"{_NUL}-?[0.]+(?:[eE].*)?")\z'
+
+
+def marked_objects(code: str) -> list[str]:
+    """The object that a JSON text is, or the objects in its list, with their numbers marked.
+
+    Spark's JSON readers pass trailing junk and keep repeated keys, so this is done in Python.
+    """
+    code = _STRING_WITH_NUL.sub(r'"\1\1', code.replace("\0", "\N{REPLACEMENT CHARACTER}"))
+    mark = "\0{}".format
+    try:
+        value = json.loads(code, parse_int=mark, parse_float=mark, parse_constant=_refuse_constant)
+        values = value if isinstance(value, list) else [value]
+        return [json.dumps(item) for item in values if isinstance(item, dict)]
+    except (ValueError, RecursionError):
+        return []
+
+
+def unmarked(marked: Column) -> Column:
+    """The JSON text of one of `marked_objects`, with its numbers as they were written."""
+    numbers = F.regexp_replace(marked, f'{_OPENING_QUOTE}{_NUL}([-+.0-9eE]+)"(?!:)', "$1")
+    return F.regexp_replace(numbers, f"{_OPENING_QUOTE}{_NUL}(?={_REST_OF_VALUE})", '"')
 
 
-def parse_sole_object(text: Column, object_type: str) -> Column:
-    """The JSON object that is the whole of the text, else null.
+def is_sole_object(text: Column) -> Column:
+    """Whether the text is one JSON object and nothing else.
 
     `from_json` stops reading after the first value and would pass whatever follows it. So the text
-    is read as the first element of an array that must go on with a known second one.
+    is read as the first element of an array that must go on with a token which it cannot know.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    values = F.from_json(wrapped, f"array<{object_type}>", STRICT_JSON)
-    return bind(values, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+    token = uuid.uuid4().hex
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"end_{token}": true}}]'))
+    values = F.from_json(wrapped, f"array<struct<end_{token}: boolean>>", STRICT_JSON)
 
+    def is_closed(parsed: Column) -> Column:
+        return F.get(parsed, 0).isNotNull() & F.get(parsed, 1)[f"end_{token}"].isNotNull()
 
-def last_member(members: Column, key: str) -> Column:
-    """The value under the key; the last one if the key was written more than once."""
-    return F.try_element_at(F.map_values(F.map_filter(members, lambda k, _: k == key)), F.lit(-1))
+    return bind(values, is_closed)
+
+
+def string_member(text: Column, key: str) -> Column:
+    """The last value under a key of a JSON object, if it is a string. Other keys are skipped."""
+    value = F.from_json(text, f"`{key}` variant", STRICT_JSON)[key]
+    return bind(value, lambda v: F.when(F.schema_of_variant(v) == "STRING", v.cast("string")))
 
 
 def members_named(members: Column, key_pattern: str) -> Column:
@@ -39,17 +76,20 @@ def members_named(members: Column, key_pattern: str) -> Column:
 def first_filled(members: Column, *keys: str) -> Column:
     """The value of the first of the keys that holds anything."""
     values = [members[key] for key in keys]
-    return F.coalesce(*[F.when(~F.to_json(value).isin(*_EMPTY_VALUES), value) for value in values])
+    return F.coalesce(*[F.when(~F.to_json(value).rlike(_EMPTY_VALUE), value) for value in values])
 
 
 def as_string(value: Column) -> Column:
     """The value if it is a string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    text = value.cast("string")
+    is_number = text.startswith("\0") & ~text.startswith("\0\0")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~is_number, _without_mark(text))
 
 
 def as_scalar_text(value: Column) -> Column:
     """A non-empty string as it is, a number or boolean as its JSON text, anything else as null."""
-    return F.when(F.to_json(value).rlike(r'\A(?![\[{]|""\z)'), value.cast("string"))
+    is_scalar = F.to_json(value).rlike(r'\A(?![\[{]|""\z)')
+    return F.when(is_scalar, _without_mark(value.cast("string")))
 
 
 def as_object(value: Column) -> Column:
@@ -70,3 +110,11 @@ def as_name(value: Column) -> Column:
 def strings_in(values: Column) -> Column:
     """The strings among the values."""
     return filter_map(values, as_string)
+
+
+def _without_mark(text: Column) -> Column:
+    return F.when(text.startswith("\0"), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trawline.functions.arrays import filter_map, first_where, flat_map, or_empty, struct_of
 from trawline.functions.json_values import as_list, as_name, as_object, members_named
+from trawline.functions.markup import Needs
 from trawline.functions.selectors import meta_text, select_all
 from trawline.functions.text import trim
 
@@ -21,6 +22,9 @@ MIN_KEYWORD_CHARS = 2
 MAX_KEYWORD_CHARS = 100
 
 _KEYWORD_METAS = tuple(f"meta[{name}*=keyword i]" for name in ("name", "property", "itemprop"))
+META_KEYWORD_NEEDS = Needs(selectors=_KEYWORD_METAS)
+KEYWORD_NEEDS = META_KEYWORD_NEEDS | Needs(["jsonld"])
+
 _PUNCTUATION = r"(?U)[^\p{L}\p{N}\s_-]"
 
 

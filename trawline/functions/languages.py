@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from trawline.functions.arrays import distinct_by, flat_map, struct_of
 from trawline.functions.json_values import as_list, members_named, strings_in
-from trawline.functions.selectors import attribute, html_lang, og_locale, select_first
+from trawline.functions.markup import Needs
+from trawline.functions.selectors import OG_LOCALE, attribute, html_lang, og_locale, select_first
+
+_TWITTER_LANGUAGE = "meta[name=twitter:language]"
+LANGUAGE_NEEDS = Needs(["jsonld"], ["html", OG_LOCALE, _TWITTER_LANGUAGE])
 
 
 def language_code(tag: Column) -> Column:
@@ -26,7 +30,7 @@ def declared_languages() -> Column:
     def language_values(item: Column) -> Column:
         return flat_map(members_named(item, r"(?i)\A(?:in)?language\z"), as_list)
 
-    twitter_language = attribute(select_first("meta[name=twitter:language]"), "content")
+    twitter_language = attribute(select_first(_TWITTER_LANGUAGE), "content")
     tagged = F.array(
         declaration("html_lang", html_lang()),
         declaration("og:locale", og_locale()),

@@ -1,19 +1,20 @@
 """Reading HTML into flat array columns, in one Arrow pass per page."""
 
-import json
 import logging
+import re
 from collections.abc import Sequence
-from operator import attrgetter
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from trawline.functions.batches import per_row
-from trawline.functions.outline import Element, Outline, StartTags
+from trawline.functions.json_values import marked_objects
+from trawline.functions.outline import ElementTest, Outline, StartTags
+from trawline.functions.selectors import Selector
 from trawline.functions.tokens import parse_attributes
 
 _POSITIONS = ("first_text", "end_text", "first_block", "end_block")
-_positions_of = attrgetter(*_POSITIONS)
 _ELEMENT = pa.struct(
     [("tag", pa.string()), ("attrs", pa.map_(pa.string(), pa.string()))]
     + [(position, pa.int32()) for position in _POSITIONS]
@@ -27,29 +28,51 @@ _PART_TYPES = {
 }
 
 
-def parse_markup(html: Column, parts: Sequence[str]) -> Column:
-    """A struct of the wanted parts of the page, and `unreadable` if reading it failed.
+@dataclass(frozen=True)
+class Needs:
+    """What some expressions read of a page. Spark cannot prune inside a Python result.
 
-    Spark cannot prune inside a Python result, so callers name what they need:
+    The `parts` are any of these columns:
 
-    - `elements`: every element with its attributes, and the wanted texts and blocks that it spans
     - `texts`: the pieces of text between tags, outside comments, scripts and styles
     - `blocks`: the runs of visible text, each with its count of characters in links
     - `ancestors`: for each block, the block elements around it
-    - `jsonld`: the top-level JSON-LD objects, as JSON text without repeated keys
+    - `jsonld`: the top-level JSON-LD objects, as `marked_objects` gives them
 
-    All are empty for a null or unreadable page.
+    With `selectors` there is also `elements`: those that may match one of them, each with its
+    attributes and the ranges of the wanted texts and blocks that it spans.
     """
-    parts = tuple(parts)
+
+    parts: Sequence[str] = ()
+    selectors: Sequence[str] = ()
+
+    def __or__(self, other: "Needs") -> "Needs":
+        return Needs((*self.parts, *other.parts), (*self.selectors, *other.selectors))
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of all wanted columns."""
+        return sorted({*self.parts, *(["elements"] if self.selectors else [])})
+
+
+def parse_markup(html: Column, needs: Needs, flag_failures: bool = False) -> Column:
+    """A struct of the wanted columns of the page, which are empty for null, and `unreadable`.
+
+    No markup is known to make the reader fail. If some does, so does the job, unless the caller
+    asks to `flag_failures` and then accounts for the pages that are `unreadable`.
+    """
+    parts, is_wanted = needs.columns, _element_test(needs.selectors)
     fields = [(part, _PART_TYPES[part]) for part in parts]
     result_type = pa.struct([("unreadable", pa.bool_()), *fields])
     reader = StartTags if set(parts) <= {"elements", "jsonld"} else Outline
 
     def read_page(page: bytes | None) -> tuple:
         try:
-            outline = reader((page or b"").decode(errors="replace"))
+            outline = reader((page or b"").decode(errors="replace"), is_wanted)
             return (False, *[_part(outline, part) for part in parts])
         except Exception:
+            if not flag_failures:
+                raise
             logging.getLogger(__name__).warning("a page could not be read", exc_info=True)
             return (True, *[[] for _ in parts])
 
@@ -57,38 +80,30 @@ def parse_markup(html: Column, parts: Sequence[str]) -> Column:
     return per_row(read_page, result_type, html.cast("binary"))
 
 
+def _element_test(selectors: Sequence[str]) -> ElementTest:
+    """A quick test of a tag and its unparsed attributes that every selected element passes."""
+    parsed = list(map(Selector.of, selectors))
+    tags = {each.tag.lower() for each in parsed if not each.attribute}
+    values = {re.escape(each.value) for each in parsed if each.attribute}
+    # A character reference could spell any value.
+    has_value = re.compile("|".join([*sorted(values), "&"]) if values else "(?!)", re.I).search
+    return lambda tag, source: tag in tags or source and has_value(source)
+
+
 def _part(outline: Outline | StartTags, part: str) -> list:
     match part:
         case "elements":
-            return list(map(_element_row, outline.elements))
-        case "blocks":
-            return [(text, link_chars) for text, link_chars, _ in outline.blocks]
+            return [
+                (tag, parse_attributes(source) if source else None, *positions)
+                for tag, source, *positions in outline.elements
+            ]
         case "ancestors":
-            return [path for *_, path in outline.blocks]
+            return outline.ancestors()
         case "jsonld":
             return [
                 item
                 for source, code in outline.scripts
                 if parse_attributes(source).get("type") == "application/ld+json"
-                for item in _json_objects(code)
+                for item in marked_objects(code)
             ]
-    return outline.texts
-
-
-def _element_row(element: Element) -> tuple:
-    source = element.attribute_source
-    return (element.tag, parse_attributes(source) if source else None, *_positions_of(element))
-
-
-def _json_objects(code: str) -> list[str]:
-    """Spark's JSON readers pass trailing junk and keep repeated keys, so blocks are split here."""
-    try:
-        value = json.loads(code.replace("\0", "\ufffd"), parse_constant=_refuse_constant)
-        values = value if isinstance(value, list) else [value]
-        return [json.dumps(item) for item in values if isinstance(item, dict)]
-    except (ValueError, RecursionError):
-        return []
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+    return getattr(outline, part)

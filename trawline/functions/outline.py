@@ -1,234 +1,117 @@
-"""The one step of reading HTML that needs a stack: which text lies inside which element.
-
-It follows the implied end tags of the HTML standard, with scripting off. Misplaced content stays
-where it was written, whereas browsers move it out of tables and out of a `noscript` in the head.
-What the elements *mean* is decided by Spark expressions over the flat lists that come out.
-"""
+"""A page as flat lists. What its elements *mean* is decided by Spark expressions over these."""
 
 import re
-from collections import defaultdict
-from collections.abc import Container
-from dataclasses import dataclass
-from html import unescape
+from collections.abc import Callable
 
+from trawline.functions.nesting import HEADINGS, IN_HEAD, IN_LINK, Element, Nesting, tag_set
 from trawline.functions.text import WHITE_SPACE
 from trawline.functions.tokens import tokenize
 
-
-def _tags(names: str) -> frozenset[str]:
-    return frozenset(names.split())
-
-
-# Element categories of the HTML standard.
-_HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
-_VOID = _tags("area base br col embed frame head hr img input link meta param source track wbr")
-_HEAD_CONTENT = _tags("base head html link meta noframes noscript script style template title")
-_CELLS = _tags("td th")
-_TABLE_PARTS = _CELLS | _tags("caption colgroup tbody tfoot thead tr")
-_ROW_PARENTS = _tags("table tbody tfoot thead")
-_TABLE_PARENTS = {"tr": _ROW_PARENTS} | dict.fromkeys(_CELLS, _ROW_PARENTS | {"tr"})
-_SCOPES = _tags("applet caption marquee object table td template th")
-_CLOSES_P = _HEADINGS | _tags(
-    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption"
-    " figure footer form header hgroup hr li listing main menu nav ol p pre search section"
-    " summary table ul xmp"
-)
-_SPECIAL = _CLOSES_P | _SCOPES | _TABLE_PARTS | _tags("button noscript select")
-_P_SCOPES = _SCOPES | {"button"}
-_LIST_SCOPES = _SCOPES | {"ol", "ul"}
-_ITEM_SCOPES = _SPECIAL - {"address", "div", "p"}
-
-# The elements whose start and end separate blocks of text.
-_BLOCKS = _HEADINGS | _tags(
-    "address article aside blockquote body dd div dl dt figure footer form header li main nav ol"
+# The elements whose start and end separate blocks of text, and those whose text is not shown.
+_BLOCKS = HEADINGS | tag_set(
+    "address article aside blockquote dd div dl dt figure footer form header li main nav ol"
     " p pre section table td th tr ul"
 )
-
-# As in browsers, elements nested deeper than this become siblings. Their text is kept.
-_MAX_DEPTH = 512
+_HIDING = tag_set("noscript template")
 
 _WORD = re.compile(f"[^{WHITE_SPACE}]+")
 _SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 
-
-@dataclass(slots=True)
-class Element:
-    """An element, with the ranges of the page's texts and blocks that it spans."""
-
-    tag: str
-    attribute_source: str
-    first_text: int = 0
-    end_text: int = 0
-    first_block: int = 0
-    end_block: int = 0
+ElementTest = Callable[[str, str], object]
 
 
 class StartTags:
     """A page's `elements` and `scripts` as in an `Outline`, but without the cost of nesting."""
 
-    def __init__(self, html: str) -> None:
-        self.elements: list[Element] = []
+    def __init__(self, html: str, is_wanted: ElementTest) -> None:
+        self.elements: list[tuple] = []
         self.scripts: list[tuple[str, str]] = []
         for raw_tag, raw_source, raw_text, slash, tag, source, _ in tokenize(html):
-            if tag and not slash:
-                self.elements.append(Element(tag.lower(), source))
-            elif raw_tag:
-                self.elements.append(Element(raw_tag.lower(), raw_source))
+            if raw_tag:
+                tag, source = raw_tag, raw_source
                 if raw_tag.lower() == "script":
                     self.scripts.append((raw_source, raw_text))
+            if tag and not slash and is_wanted(tag := tag.lower(), source):
+                self.elements.append((tag, source, 0, 0, 0, 0))
 
 
 class Outline:
-    """A page as flat lists, in page order."""
+    """A page's lists, in page order. Only the wanted elements are listed."""
 
-    def __init__(self, html: str) -> None:
-        self.elements: list[Element] = []
-        # The pieces of text between tags.
+    def __init__(self, html: str, is_wanted: ElementTest = lambda tag, source: True) -> None:
+        nesting = Nesting(html)
+        # Each element's tag and attribute source, then its ranges of texts and of blocks.
+        self.elements: list[list] = []
+        # The pieces of text between tags. Of blank ones in a row, only the first is listed.
         self.texts: list[str] = []
-        # Each run of visible text, its characters in links, and the block tags around it.
-        self.blocks: list[tuple[str, int, tuple[str, ...]]] = []
-        # Each script's attribute source and code.
-        self.scripts: list[tuple[str, str]] = []
+        # Each run of visible text, and its characters in links.
+        self.blocks: list[tuple[str, int]] = []
+        self.scripts = nesting.scripts
 
-        self._stack: list[Element] = []
-        self._open: dict[str, int] = defaultdict(int)
-        self._roots: list[Element] = []
-        self._path = ["body"]
-        self._run: list[str] = []
-        self._link_chars = 0
-        self._in_body = self._in_link = False
+        # A path is a block's tag and the path of the block around that.
+        self._paths: list[tuple] = []
+        self._run: list[tuple[str, int]] = []
         # str.split is much faster, but also splits at four controls that are not white space.
         self._words = _WORD.findall if any(c in html for c in _SEPARATOR_CONTROLS) else str.split
-        self._read(html)
-
-    def _read(self, html: str) -> None:
-        for raw_tag, raw_source, raw_text, slash, tag, source, text in tokenize(html):
-            if slash:
-                self._end(tag.lower())
-            elif tag:
-                self._start(tag.lower(), source)
-            elif raw_tag:
-                self._raw_text(raw_tag.lower(), raw_source, raw_text)
-            if text:
-                self._text(text)
-        self._close_from(0)
-        self._end_block()
-        for root in self._roots:
-            root.end_text, root.end_block = len(self.texts), len(self.blocks)
-
-    def _text(self, text: str) -> None:
-        if self._run or text.strip("\t\n\f "):
-            self._in_body = self._in_body or not self._open["noscript"]
-            self._add_text(unescape(text).replace("\0", ""))
-        else:
-            self.texts.append(text)
-
-    def _raw_text(self, tag: str, source: str, text: str) -> None:
-        self._start(tag, source)
-        if tag == "script":
-            self.scripts.append((source, text))
-        elif tag != "style":
-            text = text.replace("\0", "\ufffd")
-            self._add_text(unescape(text) if tag in ("title", "textarea") else text)
-
-    def _add_text(self, text: str) -> None:
-        self.texts.append(text)
-        if self._in_body and not self._open["noscript"]:
-            self._run.append(text)
-            if self._in_link:
-                self._link_chars += len("".join(self._words(text)))
-
-    def _start(self, tag: str, source: str) -> None:
-        if not self._in_body and tag not in _HEAD_CONTENT:
-            self._in_body = not self._open["noscript"]
-        if tag in _CLOSES_P:
-            if tag == "form" and self._open["form"]:
-                return
-            self._close_implied_by(tag)
-        elif tag in _TABLE_PARTS:
-            if not self._open["table"]:
-                return
-            self._make_room_in_table(tag)
-        elif tag == "a":
-            self._in_link = True
-        elif tag == "br" and not self._open["noscript"]:
-            self._run.append(" ")
-        elif tag in ("html", "body"):
-            self._roots.append(Element(tag, source))
-            self.elements.append(self._roots[-1])
-            return
-        self._push(tag, source)
-
-    def _close_implied_by(self, tag: str) -> None:
-        if tag in ("li", "dd", "dt"):
-            self._close(("li",) if tag == "li" else ("dd", "dt"), _ITEM_SCOPES)
-        if self._open["p"]:
-            self._close(("p",), _P_SCOPES)
-        if tag in _HEADINGS and self._stack and self._stack[-1].tag in _HEADINGS:
-            self._close_from(len(self._stack) - 1)
-
-    def _make_room_in_table(self, tag: str) -> None:
-        while self._stack[-1].tag not in _TABLE_PARENTS.get(tag, ("table",)):
-            self._close_from(len(self._stack) - 1)
-        if tag in _CELLS and self._stack[-1].tag != "tr":
-            self._push("tr", "")
-
-    def _end(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
-        if self._stack and self._stack[-1].tag == tag:
-            self._close_from(len(self._stack) - 1)
-        elif tag == "br":
-            self._start("br", "")
-        elif tag == "p":
-            self._close(("p",), _P_SCOPES)
-            self._end_block()
-        elif tag in _HEADINGS:
-            self._close(_HEADINGS, _SCOPES)
-        elif tag == "li":
-            self._close((tag,), _LIST_SCOPES)
-        elif tag == "table" or tag in _TABLE_PARTS:
-            self._close((tag,), ("table",))
-        elif self._open[tag]:
-            self._close((tag,), _SCOPES if tag in _SPECIAL else _SPECIAL)
-
-    def _push(self, tag: str, source: str) -> None:
-        if len(self._stack) == _MAX_DEPTH and tag not in _VOID:
-            self._close_from(_MAX_DEPTH - 1)
-        if tag in _BLOCKS:
-            self._end_block()
-            self._path.append(tag)
-        texts, blocks = len(self.texts), len(self.blocks)
-        element = Element(tag, source, texts, texts, blocks, blocks)
-        self.elements.append(element)
-        if tag not in _VOID:
-            self._stack.append(element)
-            self._open[tag] += 1
-
-    def _close(self, tags: Container[str], scopes: Container[str]) -> None:
-        """Close the innermost open element of `tags`, unless one of `scopes` shields it."""
-        for depth in reversed(range(len(self._stack))):
-            tag = self._stack[depth].tag
-            if tag in tags:
-                self._close_from(depth)
-            if tag in tags or tag in scopes:
-                return
-
-    def _close_from(self, depth: int) -> None:
-        while len(self._stack) > depth:
-            element = self._stack.pop()
-            tag = element.tag
-            element.end_text = len(self.texts)
-            self._open[tag] -= 1
-            if tag in _BLOCKS:
-                self._end_block()
-                self._path.pop()
-                element.end_block = len(self.blocks)
-                if tag in _CELLS and not self._open["a"]:
-                    self._in_link = False
-
-    def _end_block(self) -> None:
-        if self._run and not self._open["noscript"]:
-            if words := self._words("".join(self._run)):
-                self.blocks.append((" ".join(words), self._link_chars, tuple(self._path)))
-            self._run, self._link_chars = [], 0
+        self._walk(nesting.root, is_wanted)
+        for listed in self.elements:
+            if listed[0] in ("html", "body"):
+                listed[3], listed[5] = len(self.texts), len(self.blocks)
+
+    def ancestors(self) -> list[list[str]]:
+        """For each block, the block elements around it, from the body inward."""
+        return list(map(_spelled_out, self._paths))
+
+    def _walk(self, root: Element, is_wanted: ElementTest) -> None:
+        texts, blocks, after_blank = self.texts, self.blocks, False
+        waiting = [(iter(root.children), ("body", None), True, None)]
+        while waiting:
+            children, path, is_block, listed = waiting[-1]
+            for child in children:
+                if type(child) is tuple:
+                    is_blank = not child[0].strip(WHITE_SPACE)
+                    if child[0] and not (is_blank and after_blank):
+                        texts.append(child[0])
+                        after_blank = is_blank
+                    if path and child[1] != IN_HEAD and (self._run or not is_blank):
+                        self._run.append(child)
+                else:
+                    waiting.append(self._enter(child, path, is_wanted))
+                    break
+            else:
+                waiting.pop()
+                if is_block and self._run:
+                    self._end_block(path)
+                if listed:
+                    listed[3], listed[5] = len(texts), len(blocks) if is_block else listed[4]
+
+    def _enter(self, element: Element, path: tuple | None, is_wanted: ElementTest) -> tuple:
+        """What the walk keeps of an element while it is inside. Hidden ones have no path."""
+        tag, listed = element.tag, None
+        if is_block := path and tag in _BLOCKS:
+            if self._run:
+                self._end_block(path)
+            path = (tag, path)
+        elif tag in _HIDING:
+            path = None
+        elif tag == "br" and path and self._run:
+            self._run.append((" ", None))
+        if tag and is_wanted(tag, element.attribute_source):
+            listed = [tag, element.attribute_source, len(self.texts), 0, len(self.blocks), 0]
+            self.elements.append(listed)
+        return iter(element.children), path, is_block, listed
+
+    def _end_block(self, path: tuple) -> None:
+        words = self._words("".join([text for text, _ in self._run]))
+        linked = "".join([text for text, place in self._run if place == IN_LINK])
+        self.blocks.append((" ".join(words), len("".join(self._words(linked))) if linked else 0))
+        self._paths.append(path)
+        self._run = []
+
+
+def _spelled_out(path: tuple | None) -> list[str]:
+    tags = []
+    while path:
+        tag, path = path
+        tags.append(tag)
+    return tags[::-1]

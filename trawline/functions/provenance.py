@@ -19,6 +19,7 @@ from trawline.functions.arrays import (
 )
 from trawline.functions.json_values import as_list, as_name
 from trawline.functions.keywords import clean_keywords
+from trawline.functions.markup import Needs
 from trawline.functions.selectors import (
     all_values,
     attribute,
@@ -36,6 +37,7 @@ DATELINE_SELECTORS = ("time", "[class~=date i]", "[class*=publish i]", "[class*=
 SITE_NAME_SELECTORS = ("meta[property=og:site_name]@content", "meta[name=application-name]@content")
 CATEGORY_SELECTORS = ("meta[property=article:section]@content", "a[rel~=category i]")
 TAG_SELECTORS = ("meta[property=article:tag]@content", "a[rel=tag i]")
+TAG_LINKS = "a[href*=/tag]"
 MENU_SELECTORS = ("header", "nav", "aside")
 
 MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
@@ -57,6 +59,15 @@ _NAME = r"(\p{Lu}[\p{L}.'’-]*+(?: \p{Lu}[\p{L}.'’-]*+){1,3})"
 _COPYRIGHT_HOLDER = r"(?:©|Copyright(?: ©)?)(?: [0-9]{4}(?: ?[-–] ?[0-9]{4})?,?)? ([^|·•]+)"
 
 
+def provenance_needs(selectors: Selectors) -> Needs:
+    """What the expressions of this module read."""
+    declared = selectors.author + selectors.published_date + selectors.last_modified
+    declared += selectors.canonical + selectors.description
+    clues = BYLINE_SELECTORS + DATELINE_SELECTORS + SITE_NAME_SELECTORS + CATEGORY_SELECTORS
+    clues += TAG_SELECTORS + MENU_SELECTORS + (TAG_LINKS, "html", "title")
+    return Needs(["texts", "blocks", "jsonld"], declared + clues)
+
+
 @cache
 def inferred_author(selectors: Selectors) -> Column:
     """The page's author as a struct of `value` and `source`, else null."""
@@ -122,7 +133,7 @@ def inferred_tags() -> Column:
             in_menu = F.exists(menus, lambda menu: encloses(menu, link))
             return F.when(~in_menu, F.try_url_decode(name))
 
-        return F.transform(select_all("a[href*=/tag]"), linked_tag)
+        return F.transform(select_all(TAG_LINKS), linked_tag)
 
     linked = bind(select_all(*MENU_SELECTORS), outside)
     labelled = _first_in_blocks(r"(?i)\A(?:tags|tagged(?: with)?):(.+)")

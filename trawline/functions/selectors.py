@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from trawline.functions.arrays import first_where, struct_of
 from trawline.functions.text import is_filled, squish
 
+OG_LOCALE = "meta[property=og:locale]"
+
 _SELECTOR = re.compile(
     r"(?P<tag>[\w:-]+)?"
     r"(?:\[(?P<attribute>[\w:-]+)(?P<test>[*~]?=)(?P<value>[^\]]*?)(?P<any_case> i)?\])?"
@@ -152,4 +154,4 @@ def html_lang() -> Column:
 
 def og_locale() -> Column:
     """The content of the first Open Graph locale tag."""
-    return attribute(select_first("meta[property=og:locale]"), "content")
+    return attribute(select_first(OG_LOCALE), "content")

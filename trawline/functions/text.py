@@ -54,8 +54,10 @@ def head(text: Column, chars: int | None) -> Column:
     return F.when(F.octet_length(text) > chars, F.substring(text, 1, chars)).otherwise(text)
 
 
-def is_longer(text: Column, chars: int) -> Column:
+def is_longer(text: Column, chars: int | None) -> Column:
     """Whether the text has more code points than that. Its size in bytes spares most the count."""
+    if chars is None:
+        return F.when(text.isNotNull(), False)
     return (F.octet_length(text) > chars) & (F.length(text) > chars)
 
 

@@ -1,19 +1,21 @@
 """Running a caller's text-to-text model over a column.
 
-A model is given by its loader, so that weights are read on the executors and never shipped:
-
-- a function without arguments that returns a function from text to text,
-- the name of such a function, as `package.module:function`, or
-- `transformers:<name or path>` for a pretrained sequence-to-sequence model, if the optional
-  `transformers` package is installed on the executors.
+A model takes a list of texts and returns a reply for each. It is given by its loader, so that
+weights are read on the executors and never shipped: a function without arguments that returns the
+model, or the name of such a function, as `package.module:function`.
 """
 
+import hashlib
 import logging
 import pkgutil
 import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable
+from itertools import batched, chain
+from types import ModuleType
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -21,23 +23,25 @@ from pyspark.sql.types import StringType
 from trawline.functions.text import WHITE_SPACE
 from trawline.settings import ModelLoader, TextModel
 
-_PRETRAINED = "transformers:"
-_MAX_REPLY_TOKENS = 128
+TEXTS_PER_CALL = 32
+# This code arrives anew with every task, so a worker keeps its models in a module of its own.
+_LOADED_MODELS = "trawline_loaded_models"
 
 
 def model_reply(text: Column, loader: ModelLoader) -> Column:
     """The model's reply to the text; null for null text and where the model fails on it.
 
-    A task loads the model once, and only if it has text for it. A model that cannot be loaded
-    fails the job, since that is a fault of the set-up and not of a row.
+    A Python worker loads the model once, and only if it has text for it. If a call fails, its texts
+    are tried one by one. A model that cannot be loaded fails the job, since that is a fault of the
+    set-up and not of a row.
     """
+    key = hashlib.sha256(cloudpickle.dumps(loader)).hexdigest()
 
-    def ask_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = None
-        for batch in batches:
-            if model is None and batch.null_count < len(batch):
-                model = _load(loader)
-            yield pa.array([_ask(model, each) for each in batch.to_pylist()], pa.string())
+    def ask_model(texts: pa.Array) -> pa.Array:
+        calls = batched(texts.drop_null().to_pylist(), TEXTS_PER_CALL)
+        replies = chain.from_iterable(_ask(_loaded(key, loader), list(call)) for call in calls)
+        is_asked = texts.is_valid().to_pylist()
+        return pa.array([next(replies) if asked else None for asked in is_asked], pa.string())
 
     return F.arrow_udf(ask_model, StringType()).asNondeterministic()(text)
 
@@ -48,6 +52,11 @@ def keyword_prompt(text: Column, count: int) -> Column:
     return F.concat(F.lit(instruction), text)
 
 
+def one_by_one(reply: Callable[[str], str | None]) -> TextModel:
+    """A model made of a function from one text to its reply."""
+    return lambda texts: list(map(reply, texts))
+
+
 def trial_model() -> TextModel:
     """A model without weights, for trying a job out: it lists the last ten words it was given."""
     word = re.compile(f"[^{WHITE_SPACE}]+")
@@ -58,40 +67,21 @@ def trial_model() -> TextModel:
             raise ValueError("fewer than ten words")
         return ", ".join(found[-10:])
 
-    return last_ten_words
+    return one_by_one(last_ten_words)
 
 
-def _ask(model: TextModel, text: str | None) -> bytes | None:
-    if text is None:
-        return None
+def _ask(model: TextModel, texts: list[str]) -> list[bytes | None]:
     try:
-        reply = model(text)
+        replies = zip(model(texts), texts, strict=True)
         # Encoding here keeps a reply that is no valid text from failing its whole batch.
-        return None if reply is None else reply.encode()
+        return [None if reply is None else reply.encode() for reply, _ in replies]
     except Exception:
-        logging.getLogger(__name__).debug("the text model failed on a row", exc_info=True)
-        return None
+        logging.getLogger(__name__).debug("the text model failed on a call", exc_info=True)
+    return [_ask(model, [text])[0] for text in texts] if len(texts) > 1 else [None]
 
 
-def _load(loader: ModelLoader) -> TextModel:
-    if callable(loader):
-        return loader()
-    if loader.startswith(_PRETRAINED):
-        return _load_pretrained(loader.removeprefix(_PRETRAINED))
-    return pkgutil.resolve_name(loader)()
-
-
-def _load_pretrained(name: str) -> TextModel:
-    try:
-        from transformers import AutoModelForSeq2SeqLM, AutoTokenizer
-    except ImportError as error:
-        raise ImportError(f"the model {name} needs the transformers package") from error
-    tokenizer = AutoTokenizer.from_pretrained(name)
-    network = AutoModelForSeq2SeqLM.from_pretrained(name)
-
-    def generate(text: str) -> str:
-        inputs = tokenizer(text, truncation=True, return_tensors="pt")
-        tokens = network.generate(**inputs, max_new_tokens=_MAX_REPLY_TOKENS, do_sample=False)
-        return tokenizer.decode(tokens[0], skip_special_tokens=True)
-
-    return generate
+def _loaded(key: str, loader: ModelLoader) -> TextModel:
+    models = vars(sys.modules.setdefault(_LOADED_MODELS, ModuleType(_LOADED_MODELS)))
+    if key not in models:
+        models[key] = loader() if callable(loader) else pkgutil.resolve_name(loader)()
+    return models[key]

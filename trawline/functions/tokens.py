@@ -29,6 +29,8 @@ _ATTRIBUTE = re.compile(
     r"""(?:[\t\n\f ]*=[\t\n\f ]*(?:"([^"]*)"|'([^']*)'|([^\t\n\f ]*)))?"""
 )
 _ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def tokenize(html: str) -> Iterator[tuple[str | None, ...]]:
@@ -41,12 +43,22 @@ def tokenize(html: str) -> Iterator[tuple[str | None, ...]]:
     return batched([None] * _TOKEN.groups + _TOKEN.split(page), _TOKEN.groups + 1)
 
 
+def decode_references(text: str) -> str:
+    """The text with its character references replaced by what they stand for."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def parse_attributes(source: str) -> dict[str, str]:
     """The attributes of a start tag. The first of a name wins, and `?a=1&copy=2` stays as it is."""
     attributes = {}
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
         value = (double_quoted or single_quoted or bare).replace("\0", "\ufffd")
         if "&" in value:
-            value = _ENTITY.sub(lambda m: html5.get(m[1], m[0]) if m[1] else unescape(m[0]), value)
+            value = _ENTITY.sub(_decoded_in_attribute, value)
         attributes.setdefault(name.lower(), value)
     return attributes
+
+
+def _decoded_in_attribute(reference: re.Match) -> str:
+    written, name = reference.group(0, 1)
+    return html5.get(name, written) if name else decode_references(written)

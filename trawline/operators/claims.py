@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trawline.functions.arrays import struct_of
 from trawline.functions.times import add_minutes, add_seconds
 from trawline.operators.ranking import latest_per
 from trawline.settings import Schedule
+from trawline.sources.schemas import columns_of
 
 
 def fold_claims(log: DataFrame) -> DataFrame:
@@ -25,31 +27,58 @@ def fold_claims(log: DataFrame) -> DataFrame:
     )
 
 
-def settle_claims(log: DataFrame, timeout_seconds: int) -> DataFrame:
-    """Each claim with its `result` (acked, failed or expired) and the time it `ended_at`."""
+def verdict(timeout_seconds: int) -> Column:
+    """A folded claim's `result` (acked, failed or expired) and the time that it `ended_at`."""
     claimed_at = F.col("claimed_at")
     deadline = add_seconds(claimed_at, timeout_seconds)
-    in_time = {
-        name: F.when(F.col(name).between(claimed_at, deadline), F.col(name))
+    in_time = [
+        F.when(F.col(name).between(claimed_at, deadline), F.col(name))
         for name in ("acked_at", "failed_at")
-    }
+    ]
+    result = _earliest_outcome(*in_time).otherwise("expired")
+    return struct_of(result=result, ended_at=F.least(*in_time, deadline))
+
+
+def settle_claims(log: DataFrame, timeout_seconds: int) -> DataFrame:
+    """Each claim with the fields of its `verdict`."""
+    claims = fold_claims(log).where(F.col("claimed_at").isNotNull())
+    decided = claims.withColumn("verdict", verdict(timeout_seconds))
+    return decided.select("claim_id", "url", "claimed_at", "verdict.*")
+
+
+def apply_verdicts(frontier: DataFrame, verdicts: DataFrame, schedule: Schedule) -> DataFrame:
+    """The frontier rows that settled claims concern, after these and all earlier ones.
+
+    A row remembers in `settled` its last verdict, its last acknowledgement and the date that it had
+    before any. Claims marked `replaces` are all of their URL's, and set the first two anew.
+    """
+    per_url = verdicts.groupBy("url").agg(
+        F.max(F.struct("ended_at", "claim_id", "result")).alias("last"),
+        F.max(F.when(F.col("result") == "acked", F.col("ended_at"))).alias("acked_at"),
+        F.max("replaces").alias("replaces"),
+    )
+    settled = F.col("settled")
+    remembered = {name: F.col(name) for name in ("last", "acked_at", "nextfetchdate")}
+    if "settled" in frontier.columns:
+        for name in ("last", "acked_at"):
+            remembered[name] = F.greatest(name, F.when(~F.col("replaces"), settled[name]))
+        remembered["nextfetchdate"] = F.nvl2(settled, settled["nextfetchdate"], "nextfetchdate")
     return (
-        fold_claims(log)
-        .where(claimed_at.isNotNull())
-        .withColumns(in_time)
-        .select(
-            *("claim_id", "url", "claimed_at"),
-            _earliest_outcome().otherwise("expired").alias("result"),
-            F.least("acked_at", "failed_at", deadline).alias("ended_at"),
-        )
+        frontier.join(per_url, "url")
+        .withColumn("settled", struct_of(**remembered))
+        .withColumn("nextfetchdate", settled["nextfetchdate"])
+        .withColumn("nextfetchdate", _date_after(settled["acked_at"], schedule))
+        .withColumn("status", _status_after(settled["last"]["result"]))
+        .select(*columns_of("frontier"), "settled")
     )
 
 
 def apply_outcomes(frontier: DataFrame, log: DataFrame, schedule: Schedule) -> DataFrame:
     """The frontier after every claim's earliest outcome, however late. No URL is inserted."""
+    times = F.col("acked_at"), F.col("failed_at")
     outcomes = (
         fold_claims(log)
-        .withColumns({"result": _earliest_outcome(), "ended_at": F.least("acked_at", "failed_at")})
+        .withColumns({"result": _earliest_outcome(*times), "ended_at": F.least(*times)})
         .where(F.col("claimed_at").isNotNull() & F.col("ended_at").isNotNull())
     )
     per_url = outcomes.groupBy("url").agg(
@@ -81,10 +110,10 @@ def recover_stuck(frontier: DataFrame, log: DataFrame, schedule: Schedule) -> Da
     )
 
 
-def _earliest_outcome() -> Column:
+def _earliest_outcome(acked_at: Column, failed_at: Column) -> Column:
     """`acked` or `failed`, whichever came first; a failure wins a tie."""
-    ended_at = F.least("acked_at", "failed_at")
-    return F.when(F.col("failed_at") == ended_at, "failed").when(ended_at.isNotNull(), "acked")
+    ended_at = F.least(acked_at, failed_at)
+    return F.when(failed_at == ended_at, "failed").when(ended_at.isNotNull(), "acked")
 
 
 def _status_after(result: Column) -> Column:

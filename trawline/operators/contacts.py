@@ -5,14 +5,22 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.functions.addresses import merged_addresses
+from trawline.functions.addresses import ADDRESS_NEEDS, merged_addresses
 from trawline.functions.arrays import bind, null_if_empty, or_empty, struct_of
-from trawline.functions.contacts import emails, inferred_country, social_links
+from trawline.functions.contacts import (
+    ANCHOR_NEEDS,
+    COUNTRY_NEEDS,
+    emails,
+    inferred_country,
+    social_links,
+)
 from trawline.functions.phones import DialPlan, fax_candidates, normalize_numbers, phone_candidates
 from trawline.functions.text import collapse_spaces
 from trawline.operators.ranking import number_within
 
 CONTACT_FIELDS = ("emails", "phones", "faxes", "social_media", "addresses")
+PHONE_NEEDS = ANCHOR_NEEDS | COUNTRY_NEEDS
+CONTACT_NEEDS = PHONE_NEEDS | ADDRESS_NEEDS
 
 
 @cache

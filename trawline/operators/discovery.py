@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trawline.functions.admission import UrlRule, reject_reason
 from trawline.functions.arrays import bind, or_empty
+from trawline.functions.markup import Needs
 from trawline.functions.responses import (
     fetch_status,
     is_redirect,
@@ -89,12 +90,11 @@ def redirect_discoveries(responses: DataFrame) -> DataFrame:
     return _as_discoveries(responses.where(is_redirect()).withColumn("target", target), "fetch")
 
 
-def read_sitemaps(responses: DataFrame, max_body_bytes: int) -> DataFrame:
+def read_sitemaps(responses: DataFrame, max_body_bytes: int | None) -> DataFrame:
     """The sitemaps among the responses with their `entries`, which are null for broken XML."""
     decoded = decode_responses(responses.where(is_sitemap()), max_body_bytes)
-    return decoded.select(
-        "fetch_id", "url", "depth", "fetched_at", sitemap_entries(F.col("html")).alias("entries")
-    )
+    entries = sitemap_entries(F.col("html")).alias("entries")
+    return decoded.select("fetch_id", "url", "depth", "fetched_at", "body_truncated", entries)
 
 
 def sitemap_discoveries(sitemaps: DataFrame) -> DataFrame:
@@ -105,24 +105,27 @@ def sitemap_discoveries(sitemaps: DataFrame) -> DataFrame:
     )
 
 
-def response_discoveries(responses: DataFrame, max_body_bytes: int) -> DataFrame:
+def response_discoveries(responses: DataFrame, max_body_bytes: int | None) -> DataFrame:
     """The discoveries of a crawl that follows no page links: redirects and sitemap entries."""
     listed = sitemap_discoveries(read_sitemaps(responses, max_body_bytes))
     return redirect_discoveries(responses).unionByName(listed.select(*EVENT_COLUMNS))
 
 
 def link_discoveries(responses: DataFrame, settings: Extraction, limit: int | None) -> DataFrame:
-    """A DISCOVERED event, with its `pos`, for each page's first `limit` distinct web links."""
+    """A DISCOVERED event, with its `pos`, for each page's first `limit` distinct web links.
+
+    `page_links` counts all of the page's links, so it shows which pages the limit has cut.
+    """
     url = F.col("url")
     base = F.coalesce(resolve_url(url, trim(F.get(all_values("base@href"), 0))), url)
     targets = F.filter(F.transform(hrefs(), trim), lambda href: href.rlike(r"\A[^#]"))
     resolved = bind(base, lambda bound: F.transform(targets, lambda href: resolve_url(bound, href)))
     links = F.filter(F.array_distinct(resolved), is_web_url)
-    if limit is not None:
-        links = F.slice(links, 1, limit)
-    pages = parse_pages(screen_pages(responses, settings), ["elements"])
-    linked = pages.select("*", F.posexplode(links).alias("pos", "target"))
-    return _as_discoveries(linked, "parse", "pos")
+    kept = F.col("links") if limit is None else F.slice("links", 1, limit)
+    pages = parse_pages(screen_pages(responses, settings), Needs(selectors=["a", "base"]))
+    counted = pages.withColumn("links", links).withColumn("page_links", F.size("links"))
+    linked = counted.select("*", F.posexplode(kept).alias("pos", "target"))
+    return _as_discoveries(linked, "parse", "pos", "page_links")
 
 
 def robots_sitemaps(robots_files: DataFrame) -> DataFrame:

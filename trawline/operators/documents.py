@@ -13,20 +13,21 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import bind, or_empty, struct_of
-from trawline.functions.descriptions import own_description
-from trawline.functions.json_values import OBJECT_TYPE, as_string, last_member, parse_sole_object
-from trawline.functions.keywords import own_keywords
-from trawline.functions.languages import declared_languages
+from trawline.functions.arrays import bind, null_if_empty, or_empty, struct_of
+from trawline.functions.descriptions import description_needs, own_description
+from trawline.functions.json_values import is_sole_object, string_member
+from trawline.functions.keywords import KEYWORD_NEEDS, own_keywords
+from trawline.functions.languages import LANGUAGE_NEEDS, declared_languages
+from trawline.functions.markup import Needs
 from trawline.functions.phones import DialPlan
 from trawline.functions.selectors import first_value
 from trawline.functions.text import non_empty, trim, word_count
 from trawline.functions.urls import document_id, document_owner
-from trawline.operators.contacts import contact_record
+from trawline.operators.contacts import CONTACT_NEEDS, contact_record
 from trawline.operators.descriptions import fill_descriptions
 from trawline.operators.keywords import fill_keywords, keyword_method
 from trawline.operators.languages import LanguageDetector, fill_languages
-from trawline.operators.pages import ALL_PARTS
+from trawline.operators.pages import MARKUP_COLUMNS
 from trawline.operators.ranking import latest_per
 from trawline.settings import Extraction, Selectors
 
@@ -69,8 +70,8 @@ def identity(selectors: Selectors) -> Mapping[str, Column]:
     A page without a title of its own takes the one in its `fetch_metadata`.
     """
     company, url = F.col("company_id"), F.col("url")
-    hints = parse_sole_object(F.col("fetch_metadata"), OBJECT_TYPE)
-    hinted = bind(last_member(hints, "title"), lambda title: non_empty(trim(as_string(title))))
+    hints = F.col("fetch_metadata")
+    hinted = F.when(is_sole_object(hints), bind(trim(string_member(hints, "title")), non_empty))
     return {
         "document_id": document_id(company, url),
         "company_id": document_owner(company, url),
@@ -78,13 +79,19 @@ def identity(selectors: Selectors) -> Mapping[str, Column]:
     }
 
 
+def document_needs(selectors: Selectors) -> Needs:
+    """What a draft reads of a page, besides its main content."""
+    declared = description_needs(selectors) | KEYWORD_NEEDS | LANGUAGE_NEEDS
+    return declared | CONTACT_NEEDS | Needs(["texts"], selectors.title)
+
+
 def draft_documents(
     judged: DataFrame, plans: tuple[DialPlan, ...], settings: Extraction, page: Column
 ) -> DataFrame:
     """The first pass: judged pages with all that they declare, and without their markup.
 
-    Besides `ALL_PARTS`, the pages need `company_id`, `fetch_metadata` and their `method`. `page`
-    is a struct of further facts, which the document records as it is.
+    Besides `document_needs`, the pages need `company_id`, `fetch_metadata` and their `method`.
+    `page` is a struct of further facts, which the document records as it is.
     """
     declared = {
         **identity(settings.selectors),
@@ -97,7 +104,7 @@ def draft_documents(
         "own_description": own_description(settings.selectors),
         "own_keywords": own_keywords(settings.max_declared_keywords),
     }
-    kept = [name for name in judged.columns if name not in ("html", "items", *ALL_PARTS, *declared)]
+    kept = [name for name in judged.columns if name not in (*MARKUP_COLUMNS, *declared)]
     return judged.withColumns(declared | own).select(
         *kept,
         *declared,
@@ -134,6 +141,7 @@ def _extraction_metadata(as_of: datetime, settings: Extraction) -> Column:
     languages = struct_of(
         method=F.col("language_method"),
         source_details=F.col("declared"),
+        probabilities=null_if_empty(F.col("likely.probability")),
         count=F.greatest(*[F.size(or_empty(F.col(name))) for name in ("declared", "languages")]),
     )
     keywords = struct_of(

@@ -1,93 +1,123 @@
-"""Choosing each fetched page's text: from its rendering, from its raw HTML, or a fallback."""
+"""Choosing each fetched page's text: from its rendering, from its raw HTML, or a fallback.
 
-from collections.abc import Sequence
+Both versions of a page are reduced to their text where they are read. Only that is shuffled to
+meet the other, never a body, its HTML or what was parsed from it.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.cluster.parallel import spread
+from trawline.cluster.scratch import materialize
 from trawline.functions.content import body_text
+from trawline.functions.markup import Needs
 from trawline.functions.responses import is_page
+from trawline.operators.merging import is_large
 from trawline.operators.pages import (
     ACCEPTED,
-    CONTENT_PARTS,
     NO_CONTENT,
-    judge_pages,
-    parse_pages,
+    input_fault,
     screen_pages,
     validate_pages,
 )
 from trawline.operators.ranking import latest_per
+from trawline.operators.sieve import Sieve
 from trawline.settings import Extraction
 
 RENDERED = "rendered+main_content"
 RAW = "main_content"
 FALLBACK = "fallback"
 
+# What `choose_text` reads of each version of a page, and what it notes about the choice.
+VERSION_COLUMNS = (
+    *("outcome", "content", "fallback_text", "reject_reason"),
+    *("content_type", "input_length", "truncated", "body_truncated"),
+)
+NOTE_COLUMNS = (
+    *("method", "reason", "status", "extracted_length"),
+    *("input_content_type", "input_length", "truncated", "text_from_cut_input"),
+)
 
-def latest_renderings(rendered_pages: DataFrame) -> DataFrame:
-    """Each URL's latest rendering, as a page."""
-    renderings = rendered_pages.withColumnRenamed("html_content", "html")
-    return latest_per(renderings, ["url"], ["timestamp_ms", "html", "fetch_metadata"])
 
+def as_pages(rendered_pages: DataFrame) -> DataFrame:
+    """Stored renderings as pages, with a hash of each that breaks ties between equal times."""
+    renderings = spread(rendered_pages, F.xxhash64("url", "timestamp_ms"))
+    renderings = renderings.withColumnRenamed("html_content", "html")
+    return renderings.withColumn("rendering_hash", F.xxhash64("html", "fetch_metadata"))
 
-def judge_renderings(
-    renderings: DataFrame, settings: Extraction, parts: Sequence[str]
-) -> DataFrame:
-    """The `latest_renderings` as `validate_pages` returns them."""
-    # Spreading by the URL itself would be taken as done by the shuffle that picked the latest.
-    return validate_pages(spread(renderings, F.xxhash64("url")), settings, parts)
 
+def latest_renderings(reduced: DataFrame) -> DataFrame:
+    """Each URL's latest among renderings that have been rid of their markup."""
+    return latest_per(reduced, ["url"], ["timestamp_ms", "rendering_hash"])
 
-def enrich_pages(
-    responses: DataFrame,
-    renderings: DataFrame,
-    settings: Extraction,
-    parts: Sequence[str] = CONTENT_PARTS,
+
+def read_versions(
+    pages: DataFrame, settings: Extraction, needs: Needs = Needs(), is_raw: bool | Column = True
 ) -> DataFrame:
-    """Every fetched page with its `text`, and the `method`, `status` and `reason` behind it.
+    """Judged pages with their `fallback_text`. For that, raw ones are parsed even if refused."""
+    judged = validate_pages(pages, settings, needs, F.lit(is_raw) | input_fault(settings).isNull())
+    is_unparsed = F.col("reject_reason").isNotNull() | F.col("unreadable")
+    fallback = F.when(is_unparsed, F.coalesce("body", F.lit(""))).otherwise(body_text())
+    return judged.withColumn("fallback_text", F.when(F.lit(is_raw), fallback))
 
-    The URL's row of `latest_renderings` decides if it has content, and also if it has none: then
-    the page really is empty or blocked, and its raw HTML is not tried. A rendering is parsed once
-    however often its URL was fetched, and adaptive execution splits the join of a URL that was
-    fetched very often. The parts of both versions stay, the rendering's as `rendered_<part>`.
-    """
-    rendered = judge_renderings(renderings, settings, parts).select(
-        "url",
-        *[F.col(name).alias(f"rendered_{name}") for name in ("outcome", "content", "html", *parts)],
-    )
-    pages = spread(responses.where(is_page()), "fetch_id").join(rendered, "url", "left")
-    judged = judge_pages(parse_pages(screen_pages(pages, settings), parts), settings)
 
-    rendered_outcome, status, method = F.col("rendered_outcome"), F.col("status"), F.col("method")
-    is_screened_out = F.col("reject_reason").isNotNull()
-    deciding_status = F.when(rendered_outcome.isin(ACCEPTED, NO_CONTENT), rendered_outcome).when(
-        ~is_screened_out, F.col("outcome")
-    )
-    chosen_method = (
-        F.when(rendered_outcome == ACCEPTED, RENDERED)
-        .when(status == ACCEPTED, RAW)
-        .otherwise(FALLBACK)
+def choose_text(pairs: DataFrame) -> DataFrame:
+    """Rows of a page's `raw` and any `rendered` version, with its `text` and the `NOTE_COLUMNS`.
+
+    The rendering decides if it has content, and also if it has none: then the page really is empty
+    or blocked, and its raw HTML is not tried.
+    """
+    raw, rendered, method = F.col("raw"), F.col("rendered"), F.col("method")
+    is_tried = ~F.coalesce(rendered["outcome"].isin(ACCEPTED, NO_CONTENT), F.lit(False))
+    status = F.when(~is_tried, rendered["outcome"]).when(
+        raw["reject_reason"].isNull(), raw["outcome"]
     )
-    reason = F.coalesce(F.concat(F.lit("http_"), status.cast("string")), "reject_reason")
-    fallback_text = F.when(
-        is_screened_out | F.col("unreadable"), F.coalesce("body", F.lit(""))
-    ).otherwise(body_text())
+    source = F.when(is_tried, RAW).otherwise(RENDERED)
+    content = F.when(method == RENDERED, rendered["content"]).when(method == RAW, raw["content"])
+    reason = F.coalesce(F.concat(F.lit("http_"), F.col("status")), raw["reject_reason"])
+    has_input = is_tried & ~raw["reject_reason"].eqNullSafe("empty_html")
+    is_cut = F.coalesce(raw["body_truncated"] | raw["truncated"], F.lit(False))
     return (
-        judged.withColumn("status", deciding_status)
-        .withColumn("method", chosen_method)
-        .withColumn("content", of_chosen_html("content"))
+        pairs.withColumn("status", status)
+        .withColumn("method", F.when(F.col("status") == ACCEPTED, source).otherwise(FALLBACK))
         .withColumns(
             {
+                "text": F.coalesce(content, raw["fallback_text"]),
                 "reason": F.when(method == FALLBACK, reason),
-                "text": F.coalesce("content", fallback_text),
-                "extracted_length": F.length("content"),
+                "extracted_length": F.length(content),
+                "input_content_type": F.when(has_input, raw["content_type"]),
+                "input_length": F.when(is_tried, raw["input_length"]),
+                "truncated": F.when(is_tried, raw["truncated"]),
+                "text_from_cut_input": (method != RENDERED) & is_cut,
             }
         )
     )
 
 
-def of_chosen_html(name: str) -> Column:
-    """A column of the version of an enriched page that gave its text; null on fallback."""
-    method = F.col("method")
-    return F.when(method == RENDERED, F.col(f"rendered_{name}")).when(method == RAW, F.col(name))
+def enrich_pages(
+    responses: DataFrame, rendered_pages: DataFrame, settings: Extraction
+) -> DataFrame:
+    """Every fetched page with its `text` and the `NOTE_COLUMNS`.
+
+    A rendering is parsed once however often its URL was fetched, and adaptive execution splits the
+    join of a URL that was fetched very often.
+    """
+    judged = validate_pages(as_pages(rendered_pages), settings)
+    version = F.struct("outcome", "content").alias("rendered")
+    reduced = judged.select("url", "timestamp_ms", "rendering_hash", version)
+    rendered = materialize(latest_renderings(reduced))
+    pages = spread(responses.where(is_page()), "fetch_id")
+    if is_large(pages):
+        pages = _without_overruled_bodies(pages, rendered)
+    raw = read_versions(screen_pages(pages, settings), settings).select(
+        "fetch_id", "url", "fetched_at", "metadata", F.struct(*VERSION_COLUMNS).alias("raw")
+    )
+    return choose_text(raw.join(rendered, "url", "left"))
+
+
+def _without_overruled_bodies(pages: DataFrame, rendered: DataFrame) -> DataFrame:
+    """The pages, most of those whose text will come from a rendering with nothing left to parse."""
+    overruling = rendered.where(F.col("rendered.outcome") == ACCEPTED)
+    needed = pages.select("fetch_id", "url").join(overruling, "url", "anti")
+    marked = Sieve(needed, "fetch_id").marked(pages, "is_needed")
+    return marked.withColumn("content", F.when(F.col("is_needed"), F.col("content")))

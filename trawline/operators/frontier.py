@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import bind, struct_of
-from trawline.functions.json_values import OBJECT_TYPE, as_string, last_member, parse_sole_object
+from trawline.functions.arrays import struct_of
+from trawline.functions.json_values import is_sole_object, string_member
 from trawline.functions.responses import stored_depth
 from trawline.functions.text import is_filled, trim
 from trawline.functions.times import add_minutes
 from trawline.functions.urls import host_of, is_web_url
-from trawline.operators.merging import merge_by_url
+from trawline.operators.merging import concerned, merge_by_key
 from trawline.settings import Schedule
 from trawline.sources.schemas import columns_of
 
@@ -42,34 +42,39 @@ def parse_seeds(lines: DataFrame, max_url_length: int) -> DataFrame:
     """The lines that are not blank or comments, each with its `url` or a `reject_reason`."""
     text, url = trim(F.col("line")), F.col("url")
     is_json = text.startswith("{")
-    record = F.when(is_json, parse_sole_object(text, OBJECT_TYPE))
-    seed = F.when(is_json, bind(last_member(F.col("record"), "url"), as_string)).otherwise(text)
+    seed = F.when(~is_json, text).when(~F.col("is_broken"), string_member(text, "url"))
     reason = (
-        F.when(is_json & F.col("record").isNull(), "broken_json")
+        F.when(F.col("is_broken"), "broken_json")
         .when(url.isNull(), "no_url")
         .when(F.length(url) > max_url_length, "too_long")
         .when(~is_web_url(url), "malformed")
     )
     return (
         lines.where((text != "") & ~text.startswith("#"))
-        .withColumn("record", record)
+        .withColumn("is_broken", is_json & ~is_sole_object(text))
         .withColumn("url", seed)
         .select("line_id", "line", "url", reason.alias("reject_reason"))
     )
 
 
 def add_urls(frontier: DataFrame, urls: DataFrame, as_of: datetime) -> DataFrame:
-    """The frontier with the URLs that it lacks added as NEW, each at its least `depth`."""
-    unknown = urls.groupBy("url").agg(F.min("depth").alias("depth")).join(frontier, "url", "anti")
-    added = unknown.withColumns(
+    """The frontier with the `new_rows` for the URLs."""
+    return frontier.unionByName(new_rows(frontier, urls, as_of))
+
+
+def new_rows(frontier: DataFrame, urls: DataFrame, as_of: datetime) -> DataFrame:
+    """A NEW frontier row for each of the URLs that the frontier lacks, at its least `depth`."""
+    least = urls.groupBy("url").agg(F.min("depth").alias("depth"))
+    added = least.join(concerned(frontier, urls, "url"), "url", "anti").withColumns(
         {
             "status": F.lit("NEW"),
             "nextfetchdate": F.lit(as_of),
+            "metadata": F.lit(None).cast("string"),
             "bucket": F.lit(0),
             "host": host_of(F.col("url")),
         }
     )
-    return frontier.unionByName(added, allowMissingColumns=True)
+    return added.select(columns_of("frontier"))
 
 
 def next_batch(frontier: DataFrame, as_of: datetime, schedule: Schedule) -> DataFrame:
@@ -90,19 +95,20 @@ def apply_events(
     frontier: DataFrame, events: DataFrame, order: Sequence[str], schedule: Schedule
 ) -> DataFrame:
     """The frontier as if the events had been applied one by one in the given order."""
-    return accumulate_events(frontier, events, order, schedule).drop("applied")
+    merged = merge_by_key(frontier, events, partial(_merge, order=order, schedule=schedule))
+    return merged.select(columns_of("frontier"))
 
 
-def accumulate_events(
+def rows_after_events(
     frontier: DataFrame, events: DataFrame, order: Sequence[str], schedule: Schedule
 ) -> DataFrame:
-    """Like `apply_events`, for events that come in several batches.
+    """The rows of the events' URLs after `apply_events`, for events that come in several batches.
 
-    The result remembers each URL's deciding events in the column `applied`. When it is passed in
-    again, an event that is repeated or comes out of order has just the effect it would have had
-    in its place, so no log of past events is needed.
+    Each remembers its deciding events in the column `applied`. When it is passed in again, an
+    event that is repeated or comes out of order has just the effect it would have had in its
+    place, so no log of past events is needed.
     """
-    merged = merge_by_url(frontier, events, partial(_merge, order=order, schedule=schedule))
+    merged = _merge(frontier, events, order, schedule, how="right")
     return merged.select(*columns_of("frontier"), "applied")
 
 
@@ -114,7 +120,7 @@ def changes_from_events(
     is_new = F.col("stored").isNull()
     is_same = F.col("status").eqNullSafe(old_status) & F.col("nextfetchdate").eqNullSafe(old_date)
     return (
-        _merge(frontier, events, order, schedule, how="right")
+        _merge(concerned(frontier, events, "url"), events, order, schedule, how="right")
         .where(is_new | ~is_same)
         .select(
             "url",

@@ -11,6 +11,7 @@ from trawline.functions.responses import redirect_target
 from trawline.functions.text import is_filled
 from trawline.operators.discovery import FETCH_ORDER, admit, admitted, sitemap_discoveries
 from trawline.operators.frontier import has_url
+from trawline.operators.merging import concerned
 from trawline.operators.ranking import latest_per
 from trawline.settings import Admission
 
@@ -33,45 +34,75 @@ def discovered_links(events: DataFrame) -> DataFrame:
 def reachable(seeds: DataFrame, links: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Each URL within `max_depth` links of distinct seeds, with its least `depth` and a parent.
 
-    Only the deepest level is joined to the links. Its targets are reduced to one row each before
-    they are compared with the known URLs, so a page that everyone links to is no hot key. The
-    links are read once per step and should be a stored table.
+    Only the deepest level is joined to the links, which should be a stored table. Of large tables,
+    only the links that leave that level and the known URLs that they may lead to are shuffled.
+    Targets are reduced to one row each first, so a page that everyone links to is no hot key.
 
-    Without a limit, a long tail is not walked level by level: only the links to unreached URLs are
-    kept, and shortcuts over them double the stride for as long as they are few.
+    Without a limit, a long tail is not walked level by level; see `_Tail`.
     """
     no_parent = F.lit(None).cast("string")
     start = seeds.select("url", F.lit(0).alias("depth"), no_parent.alias("parent_url"))
     known = GrowingTable(start)
-    paths = links.select(
-        "source_url", "url", F.lit(1).alias("hops"), F.col("source_url").alias("parent_url")
-    )
-    deepest, depth, stride = known.newest, 0, 1
+    tail = _Tail(links)
+    deepest, depth = known.newest, 0
     while depth != max_depth and not deepest.isEmpty():
         if max_depth is None and depth >= _TAIL_DEPTH:
-            paths, stride = _with_shortcuts(paths.join(known.read(), "url", "anti"), stride)
+            tail.shorten(known.read(), depth)
         sources = deepest.select(F.col("url").alias("source_url"), "depth")
-        onward = paths.join(sources, "source_url")
-        onward = onward.withColumn("depth", F.col("depth") + F.col("hops"))
-        known.add(_shortest(onward, ["url"], "depth").join(known.read(), "url", "anti"))
-        depth += stride
-        deepest = known.newest if stride == 1 else known.newest.where(F.col("depth") == depth)
+        onward = concerned(tail.paths, sources, "source_url").join(sources, "source_url")
+        onward = _shortest(onward.withColumn("depth", F.expr("depth + hops")), ["url"], "depth")
+        known.add(onward.join(concerned(known.read(), onward, "url"), "url", "anti"))
+        depth += tail.stride
+        deepest = known.newest.where(F.col("depth") == depth) if tail.stride > 1 else known.newest
+    tail.discard()
     return known.read()
 
 
-def _with_shortcuts(paths: DataFrame, stride: int) -> tuple[DataFrame, int]:
-    """The shortest paths of up to `stride` hops, extended to twice that unless too many result."""
-    paths = materialize(paths)
-    first = paths.where(F.col("hops") == stride).select("source_url", F.col("url").alias("via"))
-    second = paths.withColumnRenamed("source_url", "via")
-    arriving = first.groupBy("via").agg(F.count("*").alias("arriving"))
-    meetings = arriving.join(second.groupBy("via").count(), "via")
-    [shortcuts] = meetings.agg(F.sum(F.col("arriving").cast("double") * F.col("count"))).first()
-    if not shortcuts or shortcuts > _MAX_NEW_SHORTCUTS:
-        return paths, stride
-    longer = first.join(second, "via").drop("via").withColumn("hops", F.col("hops") + stride)
-    doubled = _shortest(paths.unionByName(longer), ["source_url", "url"], "hops")
-    return materialize(doubled), 2 * stride
+class _Tail:
+    """The `paths` of up to `stride` hops that a walk may still need.
+
+    Links to reached URLs are dropped, and shortcuts over the rest double the stride for as long as
+    they are few. Once they are too many, that is tried again only at twice the depth, and the links
+    are rewritten only if half of them would go.
+    """
+
+    def __init__(self, links: DataFrame) -> None:
+        self.paths = links.select(
+            "source_url", "url", F.lit(1).alias("hops"), F.col("source_url").alias("parent_url")
+        )
+        self.stride, self._next_try = 1, 0
+        self._stored: GrowingTable | None = None
+
+    def shorten(self, reached: DataFrame, depth: int) -> None:
+        """Make the next steps longer or cheaper, if that pays at this depth."""
+        if depth < self._next_try:
+            return
+        left = self.paths.join(reached, "url", "anti")
+        first = left.where(F.col("hops") == self.stride).selectExpr("source_url", "url as via")
+        second = left.withColumnRenamed("source_url", "via")
+        arriving = first.groupBy("via").agg(F.count("*").cast("double").alias("arriving"))
+        meetings = second.groupBy("via").count().join(arriving, "via", "left")
+        remaining, shortcuts = meetings.selectExpr("sum(count)", "sum(arriving * count)").first()
+        if shortcuts and max(remaining, shortcuts) <= _MAX_NEW_SHORTCUTS:
+            longer = first.join(second, "via").withColumn("hops", F.col("hops") + self.stride)
+            both = left.unionByName(longer.drop("via"))
+            self._store(_shortest(both, ["source_url", "url"], "hops"))
+            self.stride *= 2
+            return
+        self._next_try = 2 * depth
+        if 2 * (remaining or 0) <= self.paths.count():
+            self._store(left)
+
+    def discard(self) -> None:
+        """Remove what has been written down."""
+        if self._stored:
+            self._stored.discard()
+
+    def _store(self, paths: DataFrame) -> None:
+        superseded, self._stored = self._stored, GrowingTable(paths)
+        self.paths = self._stored.newest
+        if superseded:
+            superseded.discard()
 
 
 def _shortest(paths: DataFrame, key: list[str], length: str) -> DataFrame:
@@ -118,14 +149,14 @@ def resolve_redirects(responses: DataFrame) -> DataFrame:
     each join are stored tables, so adaptive execution can split a target that many URLs share.
     """
     narrow = responses.select("url", *FETCH_ORDER, "status_code", redirect_target().alias("target"))
-    latest = materialize(latest_per(narrow, ["url"], FETCH_ORDER).drop(*FETCH_ORDER))
+    latest = GrowingTable(latest_per(narrow, ["url"], FETCH_ORDER).drop(*FETCH_ORDER))
     ended = F.col("ended")
 
-    ahead = latest.select(
+    ahead = latest.newest.select(
         F.col("url").alias("target"), "status_code", F.col("target").alias("beyond")
     )
-    chains = materialize(
-        latest.where(F.col("target").isNotNull())
+    chains = GrowingTable(
+        latest.newest.where(F.col("target").isNotNull())
         .select("url", "target")
         .join(ahead, "target", "left")
         .select(
@@ -134,12 +165,18 @@ def resolve_redirects(responses: DataFrame) -> DataFrame:
             F.col("beyond").isNull().alias("ended"),
         )
     )
-    open_before, open_now = None, chains.where(~ended).count()
+    latest.discard()
+
+    def current() -> DataFrame:
+        """A step writes only the chains that were still open; ended ones stay where they are."""
+        return chains.read().where(ended).union(chains.newest.where(~ended))
+
+    open_before, open_now = None, chains.newest.where(~ended).count()
     while open_now not in (0, open_before):
-        chains = materialize(chains.where(ended).unionByName(_jump(chains)))
-        open_before, open_now = open_now, chains.where(~ended).count()
+        chains.add(_jump(chains.newest.where(~ended), current()))
+        open_before, open_now = open_now, chains.newest.where(~ended).count()
 
-    return chains.select(
+    return current().select(
         "url",
         F.when(ended, F.col("target")).alias("final_url"),
         F.when(ended, F.col("hops")).cast("int").alias("hops"),
@@ -148,9 +185,9 @@ def resolve_redirects(responses: DataFrame) -> DataFrame:
     )
 
 
-def _jump(chains: DataFrame) -> DataFrame:
+def _jump(open_chains: DataFrame, chains: DataFrame) -> DataFrame:
     """The open chains, each extended by all that is known of the chain of its target."""
-    here, there = chains.where(~F.col("ended")).alias("here"), chains.alias("there")
+    here, there = open_chains.alias("here"), chains.alias("there")
     return here.join(there, F.col("here.target") == F.col("there.url")).select(
         *("here.url", "there.target", "there.status_code", "there.ended"),
         (F.col("here.hops") + F.col("there.hops")).alias("hops"),

@@ -5,43 +5,105 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trawline.cluster.parallel import spread
 from trawline.functions.arrays import null_if_empty, struct_of
+from trawline.functions.markup import Needs
 from trawline.functions.phones import DialPlan
 from trawline.functions.responses import first_filled_value, metadata_value, metadata_values
 from trawline.functions.selectors import first_value
-from trawline.operators.documents import CorpusModels, complete_documents, draft_documents
-from trawline.operators.enrichment import FALLBACK, enrich_pages, of_chosen_html
-from trawline.operators.merging import merge_by_url
-from trawline.operators.pages import ALL_PARTS, with_items
+from trawline.functions.text import trim
+from trawline.functions.urls import document_id, document_owner
+from trawline.operators.documents import (
+    CorpusModels,
+    complete_documents,
+    document_needs,
+    draft_documents,
+)
+from trawline.operators.enrichment import (
+    FALLBACK,
+    NOTE_COLUMNS,
+    RAW,
+    RENDERED,
+    as_pages,
+    choose_text,
+    latest_renderings,
+    read_versions,
+)
+from trawline.operators.merging import merge_by_key
+from trawline.operators.pages import screen_pages
 from trawline.settings import Extraction, Settings
 
+# The metadata keys under which a field mapping finds the notes on a page's extraction.
+NOTE_KEYS = {
+    "extraction.method": "method",
+    "extraction.reason": "reason",
+    "extraction.status": "status",
+    "extraction.length": "extracted_length",
+    "extraction.input_content_type": "input_content_type",
+    "extraction.input_length": "input_length",
+    "extraction.truncated": "truncated",
+    "extraction.text_from_cut_input": "text_from_cut_input",
+}
+
 _PAGE_FIELDS = "title description keywords author canonical published_date last_modified".split()
+_DRAFTED = (
+    *("content", "html_chars", "contact_us", "declared"),
+    *("description", "description_source", "keywords", "keywords_source"),
+)
 
 
-def draft_records(
-    pages: DataFrame, renderings: DataFrame, plans: tuple[DialPlan, ...], settings: Extraction
+def draft_versions(
+    responses: DataFrame,
+    rendered_pages: DataFrame,
+    plans: tuple[DialPlan, ...],
+    settings: Extraction,
 ) -> DataFrame:
-    """The first pass over fetched pages: their text and their draft document.
+    """The first pass: a draft document of each fetched page and each rendering, on its own.
 
-    The document is drafted from whichever HTML gave the text. Its `page` holds what the selectors
-    find in the raw HTML.
+    A draft's `page` holds what the selectors find, and that of a rendering has no `fetch_id`.
     """
     page = {name: first_value(getattr(settings.selectors, name)) for name in _PAGE_FIELDS}
+    selectors = [each for name in _PAGE_FIELDS for each in getattr(settings.selectors, name)]
+    raw = screen_pages(spread(responses, "fetch_id"), settings)
+    versions = raw.unionByName(as_pages(rendered_pages), allowMissingColumns=True)
+    # Both come from the response, so they are filled in once a version has been chosen.
+    unknown = dict.fromkeys(("company_id", "fetch_metadata"), F.lit(None).cast("string"))
+    needs = document_needs(settings.selectors) | Needs(["texts"], selectors)
+    judged = read_versions(versions.withColumns(unknown), settings, needs, F.isnotnull("fetch_id"))
+    return draft_documents(judged, plans, settings, struct_of(**page))
+
+
+def choose_drafts(versions: DataFrame, chosen: DataFrame) -> DataFrame:
+    """For each `chosen` page, its text, the notes on it, and the draft of the version that gave it.
+
+    `versions` are stored `draft_versions`, and `chosen` has one `fetch_id` for each `url`.
+    """
+    is_raw, method = F.isnotnull("fetch_id"), F.col("method")
+    version = F.struct(*versions.columns)
+    raw = versions.where(is_raw).select("fetch_id", version.alias("raw"))
+    rendered = latest_renderings(versions.where(~is_raw)).select("url", version.alias("rendered"))
+    pairs = chosen.select("url", "fetch_id").join(rendered, "url", "left").join(raw, "fetch_id")
+
+    def drafted(name: str) -> Column:
+        own, other = F.col("raw")[name], F.col("rendered")[name]
+        return F.when(method == RENDERED, other).when(method == RAW, own)
+
+    company, hinted = first_filled_value("company_id"), first_filled_value("parse.title", "title")
     hints = struct_of(
-        title=first_filled_value("parse.title", "title"),
-        content_type=F.col("content_type"),
-        statusCode=F.col("status_code"),
-        charset=F.col("charset"),
+        title=hinted,
+        content_type=F.col("raw.content_type"),
+        statusCode=F.col("raw.status_code"),
+        charset=F.col("raw.charset"),
     )
-    chosen = enrich_pages(pages, renderings, settings, ALL_PARTS).select(
-        *("fetch_id", "url", "fetched_at", "metadata", "method", "content"),
-        F.when(F.col("method") == FALLBACK, F.col("text")).alias("fallback_text"),
-        first_filled_value("company_id").alias("company_id"),
+    return choose_text(pairs.withColumn("metadata", F.col("raw.metadata"))).select(
+        *("fetch_id", "url", "raw.fetched_at", "metadata", "raw.page", *NOTE_COLUMNS),
+        *[drafted(name).alias(name) for name in _DRAFTED],
+        F.when(method == FALLBACK, F.col("text")).alias("fallback_text"),
+        F.coalesce(drafted("title"), trim(hinted)).alias("title"),
+        document_id(company, F.col("url")).alias("document_id"),
+        document_owner(company, F.col("url")).alias("company_id"),
         F.to_json(hints).alias("fetch_metadata"),
-        struct_of(**page).alias("page"),
-        *[of_chosen_html(name).alias(name) for name in ("html", *ALL_PARTS)],
     )
-    return draft_documents(with_items(chosen), plans, settings, F.col("page"))
 
 
 def complete_records(drafts: DataFrame, models: CorpusModels, settings: Settings) -> DataFrame:
@@ -61,7 +123,7 @@ def upsert_records(index: DataFrame, records: DataFrame) -> DataFrame:
 
     Records are taken whole. A field that one side lacks is null in that side's records.
     """
-    return merge_by_url(index, records, _keep_newer)
+    return merge_by_key(index, records, _keep_newer)
 
 
 def _keep_newer(index: DataFrame, records: DataFrame) -> DataFrame:
@@ -121,6 +183,6 @@ def _merged_metadata() -> dict[str, Column]:
         "document_id": [extracted("document_id")],
         "contact_us": [F.to_json(extracted("contact_us"))],
         "extraction_metadata": [F.to_json(extracted("extraction_metadata"))],
-        "extraction.method": [F.col("method")],
+        **{key: [F.col(name)] for key, name in NOTE_KEYS.items()},
     }
     return {key: F.coalesce(*values) for key, values in sources.items()}

@@ -1,20 +1,28 @@
 """Language detection by naive Bayes over character trigrams (Dunning, 1994)."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import null_if_empty, or_empty, struct_of
+from trawline.cluster.scratch import GrowingTable
+from trawline.functions.arrays import bind, null_if_empty, or_empty, struct_of
 from trawline.functions.batches import per_row
 from trawline.functions.text import head, is_filled
 from trawline.functions.trigrams import BUCKETS, count_trigrams, ngram_bucket, text_buckets
 from trawline.settings import Extraction
 from trawline.sources.schemas import SCHEMAS
 
-# Whatever the size of the corpus, a detector has BUCKETS weights per language: at most 50 MiB.
-# The limit is above the number of two-letter language codes, but pages also declare made-up ones.
-MAX_LANGUAGES = 200
+# Whatever the size of the corpus, a language has BUCKETS weights, so a block has at most 50 MiB.
+LANGUAGES_PER_BLOCK = 200
+
+# For each piece, the log of its likelihood summed over a block's languages; and the
+# log-likelihoods of those languages that are among the best for any piece.
+_CANDIDATE = pa.struct({"language": pa.string(), "scores": pa.list_(pa.float64())})
+_BLOCK_SCORES = pa.struct({"totals": pa.list_(pa.float64()), "candidates": pa.list_(_CANDIDATE)})
 
 _LEADING_LINES = 3
 _SMOOTHING = 0.1
@@ -48,47 +56,82 @@ def language_profiles(counts: DataFrame) -> DataFrame:
 
 
 class LanguageDetector:
-    """Scores texts against a table of `trigram_counts`, within their rows."""
+    """Scores texts against a stored table of `trigram_counts`, within their rows.
+
+    Every language of the table is known to it. If they are more than fit into one broadcast, the
+    texts are scored against one block of languages after another, with the same result.
+    """
 
     def __init__(self, counts: DataFrame) -> None:
-        self.languages, seen = _bucket_counts(counts)
-        is_known = seen.any(axis=0)
-        totals = seen.sum(axis=1, keepdims=True) + _SMOOTHING * is_known.sum()
-        # A trigram that no language has is evidence for none.
-        weights = np.log((seen + _SMOOTHING) / totals) * is_known / _OVERLAP
-        self._weights = counts.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+        bucket = ngram_bucket(F.col("ngram")).alias("bucket")
+        self._buckets = counts.groupBy("lang", bucket).agg(F.sum("occurrences").alias("seen"))
+        languages, seen = self._counts_after(None)
+        self._is_known = seen.any(axis=0)
+        if len(languages) == LANGUAGES_PER_BLOCK:
+            self._is_known[self._buckets.select("bucket").distinct().toArrow()[0].to_numpy()] = True
+        self._first_block = self._block(languages, seen)
 
-    def likely_languages(self, text: Column, settings: Extraction) -> Column:
-        """The text's likely languages, best first, as structs with `language` and `probability`.
+    def with_likely(self, rows: DataFrame, text: Column, settings: Extraction) -> DataFrame:
+        """The rows with the text's `likely` languages, best first, each with its `probability`.
 
         The text and each of its first lines are scored, and a language takes its best
         probability among them, so that a page which opens in a second language lists both.
         """
-
-        def guess(language: Column, chances: Column) -> Column:
-            return struct_of(
-                probability=F.array_max(chances),
-                in_whole_text=F.get(chances, 0),
-                language=language,
-            )
-
         lines = F.slice(F.filter(F.split(text, "\n"), is_filled), 1, _LEADING_LINES)
         pieces = F.concat(F.array(head(text, settings.language_input_chars)), lines)
-        languages = F.lit(self.languages).cast("array<string>")
-        likely = F.filter(
-            F.zip_with(languages, self._chances(pieces), guess),
-            lambda each: each["probability"] >= settings.min_language_probability,
-        )
-        return or_empty(F.slice(F.sort_array(likely, asc=False), 1, settings.max_languages))
+        block, limit = self._first_block, settings.max_languages
+        scored, stored = rows.withColumn("scores", F.array(block.scores(pieces, limit))), None
+        while len(block.languages) == LANGUAGES_PER_BLOCK:
+            superseded, stored = stored, GrowingTable(scored)
+            if superseded:
+                superseded.discard()
+                block.weights.destroy()
+            block = self._block(*self._counts_after(block.languages[-1]))
+            more = F.array_append("scores", block.scores(pieces, limit))
+            scored = stored.newest.withColumn("scores", more)
+        likely = _likely(F.array_compact("scores"), settings)
+        return scored.withColumn("likely", likely).drop("scores")
+
+    def _counts_after(self, last: str | None) -> tuple[list[str], np.ndarray]:
+        """The next block of languages in order, and a matrix of their occurrences by bucket."""
+        later = self._buckets if last is None else self._buckets.where(F.col("lang") > last)
+        listed = later.groupBy("lang").agg(F.collect_list(F.struct("bucket", "seen")))
+        languages, lists = listed.orderBy("lang").limit(LANGUAGES_PER_BLOCK).toArrow().columns
+        seen = np.zeros((len(languages), BUCKETS))
+        for row, buckets in zip(seen, lists):
+            numbers, occurrences = buckets.values.flatten()
+            row[numbers.to_numpy()] = occurrences.to_numpy()
+        return languages.to_pylist(), seen
+
+    def _block(self, languages: list[str], seen: np.ndarray) -> "_Block":
+        totals = seen.sum(axis=1, keepdims=True) + _SMOOTHING * self._is_known.sum()
+        # A trigram that no language has is evidence for none.
+        weights = np.log((seen + _SMOOTHING) / totals) * self._is_known / _OVERLAP
+        context = self._buckets.sparkSession.sparkContext
+        return _Block(languages, context.broadcast(weights.astype(np.float32)))
+
+
+class _Block(NamedTuple):
+    """Some languages, and the log-likelihood that each gives to each bucket."""
 
-    def _chances(self, pieces: Column) -> Column:
-        """For each language, its probability for each piece with letters; null without any."""
-        weights = self._weights
+    languages: list[str]
+    weights: Broadcast
 
-        def score_languages(texts: list[str] | None) -> list[list[float]] | None:
-            return _probabilities(texts or [], weights.value)
+    def scores(self, pieces: Column, limit: int) -> Column:
+        """The `_BLOCK_SCORES` of the pieces that have letters; null without any."""
+        languages, weights = self
 
-        return per_row(score_languages, pa.list_(pa.list_(pa.float64())), pieces)
+        def score_languages(texts: list[str] | None) -> tuple | None:
+            buckets = [each for each in map(text_buckets, texts or []) if len(each)]
+            if not buckets or not languages:
+                return None
+            evidence = (weights.value.take(each, axis=1) for each in buckets)
+            scores = np.array([each.sum(axis=1, dtype=float) for each in evidence])
+            best = np.unique(np.argsort(scores, kind="stable")[:, -limit:])
+            candidates = [(languages[i], scores[:, i].tolist()) for i in best]
+            return np.logaddexp.reduce(scores, axis=1).tolist(), candidates
+
+        return per_row(score_languages, _BLOCK_SCORES, pieces)
 
 
 def labelled_by_declaration(pages: DataFrame) -> DataFrame:
@@ -100,12 +143,12 @@ def labelled_by_declaration(pages: DataFrame) -> DataFrame:
 
 
 def fill_languages(pages: DataFrame, detector: LanguageDetector, settings: Extraction) -> DataFrame:
-    """The pages with their `declared` or else detected `languages`, and the `language_method`."""
+    """The pages with their `declared` or else `likely` ones as `languages`, and the method."""
     declared = F.col("declared.code")
     declares = F.size(or_empty(declared)) > 0
-    detected = detector.likely_languages(F.when(~declares, F.col("content")), settings)
+    pages = detector.with_likely(pages, F.when(~declares, F.col("content")), settings)
     languages = F.when(declares, F.slice(declared, 1, settings.max_languages)).otherwise(
-        null_if_empty(detected["language"])
+        null_if_empty(F.col("likely.language"))
     )
     method = F.when(declares, "extracted").when(F.col("languages").isNotNull(), "detected")
     return pages.withColumn("languages", languages).withColumn(
@@ -113,31 +156,24 @@ def fill_languages(pages: DataFrame, detector: LanguageDetector, settings: Extra
     )
 
 
-def _bucket_counts(counts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The best attested languages, and a matrix of their occurrences in each bucket."""
-    per_language = (
-        counts.groupBy("lang", ngram_bucket(F.col("ngram")).alias("bucket"))
-        .agg(F.sum("occurrences").alias("seen"))
-        .groupBy("lang")
-        .agg(
-            F.collect_list(F.struct("bucket", "seen")).alias("buckets"),
-            F.sum("seen").alias("total"),
+def _likely(blocks: Column, settings: Extraction) -> Column:
+    """The likely languages among the candidates of all blocks' scores."""
+
+    def chance(score: Column, piece: Column) -> Column:
+        odds = F.transform(blocks, lambda block: F.exp(block["totals"][piece] - score))
+        return 1 / F.aggregate(odds, F.lit(0.0), lambda so_far, each: so_far + each)
+
+    def guess(candidate: Column) -> Column:
+        return bind(
+            F.transform(candidate["scores"], chance),
+            lambda chances: struct_of(
+                probability=F.array_max(chances),
+                in_whole_text=chances[0],
+                language=candidate["language"],
+            ),
         )
-        .orderBy(F.desc("total"), "lang")
-        .limit(MAX_LANGUAGES)
-        .toArrow()
-    )
-    seen = np.zeros((len(per_language), BUCKETS))
-    for row, buckets in zip(seen, per_language["buckets"]):
-        numbers, occurrences = buckets.values.flatten()
-        row[numbers.to_numpy()] = occurrences.to_numpy()
-    return per_language["lang"].to_pylist(), seen
-
-
-def _probabilities(pieces: list[str], weights: np.ndarray) -> list[list[float]] | None:
-    buckets = [text_buckets(piece) for piece in pieces]
-    scores = np.array([weights.take(b, axis=1).sum(axis=1, dtype=float) for b in buckets if len(b)])
-    if not scores.size:
-        return None
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return (odds / odds.sum(axis=1, keepdims=True)).T.tolist()
+
+    guesses = F.transform(F.flatten(blocks["candidates"]), guess)
+    least = settings.min_language_probability
+    likely = F.filter(guesses, lambda each: each["probability"] >= least)
+    return F.slice(F.sort_array(likely, asc=False), 1, settings.max_languages)

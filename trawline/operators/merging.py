@@ -1,34 +1,40 @@
 """Merging a batch of changes into a table that may be far larger than the batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trawline.cluster.parallel import stored_bytes
-from trawline.cluster.scratch import materialize
+from trawline.operators.sieve import Sieve
 
 # Below this size, shuffling a table costs less than finding out which rows need it.
 LARGE_TABLE_BYTES = 1024**3
-# At eight bytes each, so many hashes are 80 MB.
-MAX_BROADCAST_URLS = 10_000_000
 
 
-def merge_by_url(
-    table: DataFrame, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+def is_large(table: DataFrame) -> bool:
+    """Whether it pays to spare the table a shuffle."""
+    return stored_bytes(table) >= LARGE_TABLE_BYTES
+
+
+def merge_by_key(
+    table: DataFrame,
+    changes: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    key: Sequence[str] = ("url",),
 ) -> DataFrame:
-    """`merge(table, changes)`, for a `merge` that is an outer join on the URL.
+    """`merge(table, changes)`, for a `merge` that treats each key on its own, as a join does.
 
-    Such a join shuffles and sorts the whole table. So if the table is large and the changed URLs
-    are few enough to broadcast as hashes, only the rows with those hashes are joined. The others
-    are merged with nothing, which Spark reduces to a scan.
+    That would shuffle and sort the whole table. So of a large one, only the rows that pass a sieve
+    of the changed keys are merged with the changes. The others are merged with nothing, which Spark
+    reduces to a scan.
     """
-    if stored_bytes(table) < LARGE_TABLE_BYTES:
-        return merge(table, changes)
-    changed = materialize(changes.select(F.xxhash64("url").alias("url_hash")).distinct())
-    if changed.count() > MAX_BROADCAST_URLS:
+    if not is_large(table):
         return merge(table, changes)
-    is_changed = F.xxhash64("url") == F.col("url_hash")
-    touched = table.join(F.broadcast(changed), is_changed, "semi")
-    untouched = table.join(F.broadcast(changed), is_changed, "anti")
-    return merge(touched, changes).unionByName(merge(untouched, changes.limit(0)))
+    sieve = Sieve(changes, *key)
+    untouched = merge(sieve.stopped(table), changes.limit(0))
+    return merge(sieve.passed(table), changes).unionByName(untouched)
+
+
+def concerned(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """At least the table's rows that have one of the keys: of a large table, few others."""
+    return Sieve(keys, column).passed(table) if is_large(table) else table

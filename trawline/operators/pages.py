@@ -3,22 +3,25 @@
 Throughout, a page's markup is in the column `html`.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.functions.charsets import decode_body, response_charset
-from trawline.functions.content import main_content
+from trawline.functions.content import content_needs, main_content
 from trawline.functions.json_values import OBJECT_TYPE
-from trawline.functions.markup import parse_markup
-from trawline.functions.responses import CONTENT_TYPE_KEYS, first_filled_value, is_page
+from trawline.functions.markup import Needs, parse_markup
+from trawline.functions.responses import (
+    CONTENT_TYPE_KEYS,
+    body_bytes,
+    first_filled_value,
+    is_page,
+)
 from trawline.functions.text import head, is_longer
 from trawline.functions.urls import is_web_url
 from trawline.settings import Extraction
 
-CONTENT_PARTS = ("elements", "blocks")
-ALL_PARTS = ("elements", "texts", "blocks", "jsonld")
+# The columns that are as large as a page, which must not outlast the stage that reads it.
+MARKUP_COLUMNS = ("body", "html", "elements", "texts", "blocks", "jsonld", "items")
 
 ACCEPTED = 200
 NO_CONTENT = 204
@@ -33,12 +36,20 @@ OUTCOMES = {
 }
 
 
-def decode_responses(responses: DataFrame, max_body_bytes: int) -> DataFrame:
+def limit_bodies(responses: DataFrame, max_bytes: int | None) -> DataFrame:
+    """The responses with their `content` cut to any limit, and whether it was: `body_truncated`."""
+    if max_bytes is None:
+        return responses.withColumn("body_truncated", F.lit(False))
+    content = F.substring("content", 1, max_bytes)
+    return responses.withColumns({"content": content, "body_truncated": body_bytes() > max_bytes})
+
+
+def decode_responses(responses: DataFrame, max_body_bytes: int | None) -> DataFrame:
     """The responses with their `charset`, and their body as the text `html` instead of bytes."""
-    body = F.substring("content", 1, max_body_bytes)
     return (
-        responses.withColumn("charset", response_charset())
-        .withColumn("html", decode_body(body, F.col("charset")))
+        limit_bodies(responses, max_body_bytes)
+        .withColumn("charset", response_charset())
+        .withColumn("html", decode_body(F.col("content"), F.col("charset")))
         .drop("content")
     )
 
@@ -72,33 +83,28 @@ def screen_pages(responses: DataFrame, settings: Extraction) -> DataFrame:
     )
 
 
-def parse_pages(pages: DataFrame, parts: Sequence[str], only_if: Column | None = None) -> DataFrame:
-    """The pages with one column for each of the wanted parts; see `parse_markup`.
-
-    Pages that fail `only_if` keep their row, but are not sent to the parser and read as empty.
-    """
-    html = F.col("html") if only_if is None else F.when(only_if, F.col("html"))
-    markup = parse_markup(html, parts)
-    parsed = pages.withColumn("markup", markup).select(*pages.columns, "markup.*")
-    return with_items(parsed) if "jsonld" in parts else parsed
-
-
-def with_items(parsed: DataFrame) -> DataFrame:
-    """The pages with their JSON-LD objects as the typed maps `items`."""
-    return parsed.withColumn("items", F.transform("jsonld", lambda j: F.from_json(j, OBJECT_TYPE)))
+def parse_pages(pages: DataFrame, needs: Needs) -> DataFrame:
+    """The pages with the wanted columns of their markup; with `jsonld` also as typed `items`."""
+    return _with_markup(pages, parse_markup(F.col("html"), needs))
 
 
 def validate_pages(
-    pages: DataFrame, settings: Extraction, parts: Sequence[str] = CONTENT_PARTS
+    pages: DataFrame, settings: Extraction, needs: Needs = Needs(), read_if: Column | None = None
 ) -> DataFrame:
-    """The pages, parsed unless their input alone rules them out, as `judge_pages` returns them."""
-    return judge_pages(parse_pages(pages, parts, _input_fault(settings).isNull()), settings)
+    """The pages as `judge_pages` returns them, with what else the caller needs of their markup.
+
+    Only those that pass `read_if` are parsed, by default all that their input does not rule out.
+    The others keep their row and read as empty.
+    """
+    html = F.when(input_fault(settings).isNull() if read_if is None else read_if, F.col("html"))
+    markup = parse_markup(html, needs | content_needs(settings.selectors), flag_failures=True)
+    return judge_pages(_with_markup(pages, markup), settings)
 
 
 def judge_pages(parsed: DataFrame, settings: Extraction) -> DataFrame:
     """The parsed pages with their main `content`, their `outcome` and any `reason` for refusal."""
     reason = (
-        _input_fault(settings)
+        input_fault(settings)
         .when(F.col("unreadable"), "unreadable")
         .when(F.length("content") < settings.min_content_chars, "too_short")
     )
@@ -135,7 +141,8 @@ def fill_gaps(pages: DataFrame, name: str, offer: Column, source: str) -> DataFr
     return pages.withColumn("offered", offer).withColumns(filled).drop("offered")
 
 
-def _input_fault(settings: Extraction) -> Column:
+def input_fault(settings: Extraction) -> Column:
+    """Why a page is refused before it is read, else null."""
     html = F.col("html")
     return (
         F.when(~is_web_url(F.col("url")), "bad_url")
@@ -143,3 +150,10 @@ def _input_fault(settings: Extraction) -> Column:
         .when(~html.contains("<"), "not_html")
         .when(is_longer(html, settings.max_html_chars), "too_large")
     )
+
+
+def _with_markup(pages: DataFrame, markup: Column) -> DataFrame:
+    parsed = pages.withColumn("markup", markup).select(*pages.columns, "markup.*")
+    if "jsonld" not in parsed.columns:
+        return parsed
+    return parsed.withColumn("items", F.transform("jsonld", lambda j: F.from_json(j, OBJECT_TYPE)))

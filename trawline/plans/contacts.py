@@ -4,35 +4,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.functions import addresses, contacts, phones
+from trawline.functions.content import content_needs
+from trawline.functions.markup import Needs
 from trawline.functions.urls import document_id
 from trawline.operators.contacts import (
+    CONTACT_NEEDS,
+    PHONE_NEEDS,
     contact_directory,
     contact_record,
     explode_by_kind,
     page_numbers,
 )
 from trawline.operators.documents import REQUEST_ORDER
-from trawline.operators.pages import ALL_PARTS, accepted, judge_pages, validate_pages
+from trawline.operators.pages import accepted, judge_pages, validate_pages
 from trawline.operators.ranking import latest_per
 from trawline.plans.steps import parsed_requests, read_requests
-from trawline.settings import DEFAULTS, Settings
+from trawline.settings import DEFAULTS, PAGE_LIMITS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.lookups import read_dial_plans
 
-_PHONE_PARTS = ("elements", "blocks", "jsonld")
 _SPLIT_ADDRESS_FIELDS = ("street_address", "locality", "postal_code", "raw")
 
 
 def extract_emails(spark: SparkSession, source: Source | str) -> DataFrame:
     """Find the e-mail addresses in each page's raw HTML and mailto links."""
-    parsed = parsed_requests(spark, source, "elements")
+    parsed = parsed_requests(spark, source, contacts.ANCHOR_NEEDS)
     return parsed.select("request_id", F.explode(contacts.emails()).alias("email"))
 
 
 def extract_social_links(spark: SparkSession, source: Source | str) -> DataFrame:
     """Find each page's links to social platforms."""
     return (
-        parsed_requests(spark, source, "elements")
+        parsed_requests(spark, source, contacts.ANCHOR_NEEDS)
         .select("request_id", F.inline(contacts.social_links()))
         .select("request_id", "platform", F.explode("links").alias("link"))
     )
@@ -40,7 +43,7 @@ def extract_social_links(spark: SparkSession, source: Source | str) -> DataFrame
 
 def infer_countries(spark: SparkSession, source: Source | str) -> DataFrame:
     """Guess each page's country from its address, locale, language tag or top-level domain."""
-    parsed = parsed_requests(spark, source, "elements", "jsonld")
+    parsed = parsed_requests(spark, source, contacts.COUNTRY_NEEDS)
     return parsed.withColumn("guess", contacts.inferred_country()).select("request_id", "guess.*")
 
 
@@ -48,7 +51,7 @@ def phone_candidates(
     spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Collect each page's possible phone and fax numbers, as they are written."""
-    judged = judge_pages(parsed_requests(spark, source, *_PHONE_PARTS), settings.extraction)
+    judged = _with_content(spark, source, settings, PHONE_NEEDS)
     candidates = explode_by_kind(
         "candidate", phone=phones.phone_candidates(), fax=phones.fax_candidates()
     )
@@ -59,7 +62,7 @@ def normalize_phones(
     spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Bring each page's phone and fax numbers to international form."""
-    judged = judge_pages(parsed_requests(spark, source, *_PHONE_PARTS), settings.extraction)
+    judged = _with_content(spark, source, settings, PHONE_NEEDS)
     numbers = F.col("numbers")
     return judged.withColumn("numbers", page_numbers(read_dial_plans(spark, source))).select(
         "request_id", explode_by_kind("phone_number", phone=numbers["phones"], fax=numbers["faxes"])
@@ -68,25 +71,25 @@ def normalize_phones(
 
 def jsonld_addresses(spark: SparkSession, source: Source | str) -> DataFrame:
     """Read the structured postal addresses in each page's JSON-LD."""
-    parsed = parsed_requests(spark, source, "jsonld")
+    parsed = parsed_requests(spark, source, Needs(["jsonld"]))
     return _address_rows(parsed, addresses.jsonld_addresses(), *addresses.ADDRESS_FIELDS)
 
 
 def tag_addresses(spark: SparkSession, source: Source | str) -> DataFrame:
     """Read and roughly structure each page's address elements."""
-    parsed = parsed_requests(spark, source, "elements", "texts")
+    parsed = parsed_requests(spark, source, addresses.TAG_ADDRESS_NEEDS)
     return _address_rows(parsed, addresses.tag_addresses(), *_SPLIT_ADDRESS_FIELDS)
 
 
 def text_addresses(spark: SparkSession, source: Source | str) -> DataFrame:
     """Find the address-like passages in each page's paragraphs, divisions and list items."""
-    parsed = parsed_requests(spark, source, "elements", "texts")
+    parsed = parsed_requests(spark, source, addresses.TEXT_ADDRESS_NEEDS)
     return _address_rows(parsed, addresses.text_addresses(), *_SPLIT_ADDRESS_FIELDS)
 
 
 def merge_addresses(spark: SparkSession, source: Source | str) -> DataFrame:
     """Merge each page's structured, tagged and free-text addresses, without repeats."""
-    parsed = parsed_requests(spark, source, "elements", "texts", "jsonld")
+    parsed = parsed_requests(spark, source, addresses.ADDRESS_NEEDS)
     return _address_rows(parsed, addresses.merged_addresses(), "source", *addresses.ADDRESS_FIELDS)
 
 
@@ -94,18 +97,18 @@ def extract_contacts(
     spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build one record per page of its e-mail addresses, numbers, social links and addresses."""
-    judged = judge_pages(parsed_requests(spark, source, *ALL_PARTS), settings.extraction)
+    judged = _with_content(spark, source, settings, CONTACT_NEEDS)
     return judged.withColumn("found", contact_record(read_dial_plans(spark, source))).select(
         "request_id", F.col("found").isNotNull().alias("has_contacts"), "found.*"
     )
 
 
 def company_contact_directory(
-    spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source | str, settings: Settings = PAGE_LIMITS
 ) -> DataFrame:
     """Gather each company's contact details over the latest version of each of its documents."""
     owned = read_requests(spark, source).where(F.col("company_id") != "")
-    pages = accepted(validate_pages(owned, settings.extraction, ALL_PARTS))
+    pages = accepted(validate_pages(owned, settings.extraction, CONTACT_NEEDS))
     versions = pages.select(
         document_id(F.col("company_id"), F.col("url")).alias("document_id"),
         *("company_id", *REQUEST_ORDER),
@@ -115,6 +118,13 @@ def company_contact_directory(
     return contact_directory(latest.select("company_id", "received_at", "contacts.*"))
 
 
+def _with_content(
+    spark: SparkSession, source: Source | str, settings: Settings, needs: Needs
+) -> DataFrame:
+    needs |= content_needs(settings.extraction.selectors)
+    return judge_pages(parsed_requests(spark, source, needs), settings.extraction)
+
+
 def _address_rows(parsed: DataFrame, found: Column, *fields: str) -> DataFrame:
     rows = parsed.select("request_id", F.posexplode(found).alias("pos", "address"))
     return rows.select("request_id", "pos", *[f"address.{field}" for field in fields])

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from trawline.cluster.parallel import side_by_side, spread
 from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions.responses import stored_depth
+from trawline.functions.urls import host_key
 from trawline.operators.discovery import (
-    EVENT_COLUMNS,
     FETCH_ORDER,
     admit,
     admitted,
@@ -27,12 +27,14 @@ from trawline.operators.discovery import (
     with_is_own,
 )
 from trawline.operators.frontier import apply_events
-from trawline.operators.politeness import check_robots
+from trawline.operators.merging import concerned
+from trawline.operators.politeness import check_robots, robots_directives
 from trawline.operators.ranking import earliest_per, latest_per
-from trawline.plans.fetching import publish_fetch_lists, robots_directives
+from trawline.operators.sieve import Sieve
+from trawline.plans.fetching import publish_fetch_lists
 from trawline.plans.frontier import due_urls
 from trawline.plans.index import RecordBuilder, growing_index
-from trawline.settings import DEFAULTS, Settings
+from trawline.settings import PAGE_LIMITS, Settings
 from trawline.sources.frontier import publish_frontier
 from trawline.sources.inputs import Source, read_table
 from trawline.sources.lookups import read_rule_set
@@ -49,35 +51,42 @@ class _Crawl:
         spark = output.spark
         self._output, self._settings = output, settings
         self._responses = read_table(spark, source, "responses")
-        self._directives = robots_directives(spark, source, settings)
+        self._robots_files = read_table(spark, source, "robots_files")
         self._rules = read_rule_set(spark, source, settings.admission.rule_set)
 
     def visit(self, urls: DataFrame, choose: Callable, tag: str) -> DataFrame:
-        """Publish the URLs as `visits`, each answered by the response that `choose` picks."""
-        answers = choose(self._responses, ["url"], FETCH_ORDER)
-        visits = answer_urls(check_robots(urls, self._directives), answers)
-        return self._output.table("visits").publish(visits, tag)
-
-    def responses_to(self, visits: DataFrame) -> DataFrame:
-        """The chosen responses, with the `visit_depth`. Only now are any bodies read."""
-        chosen = visits.select("fetch_id", F.col("depth").alias("visit_depth"))
-        return self._responses.join(chosen, "fetch_id")
-
-    def discoveries(self, responses: DataFrame, follow_links: bool = False) -> DataFrame:
-        """The URLs that the responses lead to, as `admit` returns them."""
+        """Publish the URLs as `visits`, each answered by the response that `choose` picks.
+
+        Of a long history, only these URLs' responses are ranked and their hosts' files parsed.
+        """
+        hosts = urls.select(host_key(F.col("url")).alias("host"))
+        files = concerned(self._robots_files, hosts, "host")
+        checked = check_robots(urls, robots_directives(files, self._settings.politeness.agent))
+        answers = choose(concerned(self._responses, urls, "url"), ["url"], FETCH_ORDER)
+        return self._output.table("visits").publish(answer_urls(checked, answers), tag)
+
+    def responses_near(self, visits: DataFrame) -> DataFrame:
+        """At least the chosen responses. Ids rise with arrival, so their range prunes the scan."""
+        first, last = visits.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+        return self._responses.where(F.col("fetch_id").between(F.lit(first), F.lit(last)))
+
+    def discoveries(self, responses: DataFrame, visits: DataFrame, follow_links: bool) -> DataFrame:
+        """The URLs that the chosen among the responses lead to, as `admit` returns them."""
         limits, admission = self._settings.extraction, self._settings.admission
-        found = response_discoveries(responses, limits.max_body_bytes)
+        likely = Sieve(visits, "fetch_id").passed(responses)
+        found = response_discoveries(likely, limits.max_body_bytes)
         if follow_links:
-            links = link_discoveries(spread(responses, "fetch_id"), limits, admission.max_outlinks)
-            found = found.unionByName(links.select(*EVENT_COLUMNS))
-        return admit(found, self._rules, admission)
+            links = link_discoveries(spread(likely, "fetch_id"), limits, admission.max_outlinks)
+            found = found.unionByName(links.drop("pos"), allowMissingColumns=True)
+        # Unlike a semi-join, an inner join is not moved below the parsing, so no body is shuffled.
+        return admit(found.join(visits.select("fetch_id"), "fetch_id"), self._rules, admission)
 
 
 def crawl_round(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Take every due URL through one crawl cycle and return the next frontier.
 
@@ -92,23 +101,24 @@ def crawl_round(
 
     tag = out.run_tag("crawl", settings.run_id)
     visits = crawl.visit(due_urls(spark, source, settings), earliest_per, tag)
+    responses = crawl.responses_near(visits)
 
-    def publish_events(fetched: DataFrame) -> DataFrame:
-        judged = materialize(crawl.discoveries(fetched))
+    def publish_events() -> DataFrame:
+        judged = materialize(crawl.discoveries(responses, visits, follow_links=False))
         out.table("rejected_discoveries").publish(judged.dropna(subset="reject_reason"), tag)
-        events = own_events(fetched, "fetch").unionByName(admitted(judged))
+        own = own_events(concerned(responses, visits, "fetch_id"), "fetch")
+        events = own.join(visits.select("fetch_id"), "fetch_id").unionByName(admitted(judged))
         denials = denial_events(visits, settings.as_of)
         return out.table("crawl_events").publish(
             events.unionByName(denials, allowMissingColumns=True), tag
         )
 
     with temporary_tables(spark):
-        fetched = materialize(crawl.responses_to(visits))
         *_, events = side_by_side(
             spark,
             lambda: publish_fetch_lists(out, visits, settings, tag),
-            lambda: builder.upsert(index, fetched, tag),
-            lambda: publish_events(fetched),
+            lambda: builder.upsert(index, responses, visits.dropna(subset="fetch_id"), tag),
+            publish_events,
         )
     next_frontier = apply_events(frontier, with_is_own(events), _EVENT_ORDER, settings.schedule)
     return publish_frontier(out, next_frontier, tag)
@@ -118,7 +128,7 @@ def link_following_crawl(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Crawl outward from the due seeds, following page links as well, one depth at a time.
 
@@ -129,9 +139,9 @@ def link_following_crawl(
     crawl, max_depth = _Crawl(source, out, settings), settings.admission.max_depth
     run = out.run_tag("links", settings.run_id, "crawled_urls")
 
-    def follow(visits: DataFrame, tag: str) -> DataFrame:
-        fetched = crawl.responses_to(visits).withColumn("depth", F.col("visit_depth"))
-        found = crawl.discoveries(fetched, follow_links=True)
+    def follow(visits: DataFrame, depth: int, tag: str) -> DataFrame:
+        responses = crawl.responses_near(visits).withColumn("depth", F.lit(depth))
+        found = crawl.discoveries(responses, visits, follow_links=True)
         stored = out.table("link_discoveries").publish(found, tag)
         return admitted(stored).groupBy("url").agg(F.min("event_ts").alias("nextfetchdate"))
 
@@ -144,6 +154,6 @@ def link_following_crawl(
         if depth == max_depth or visits.isEmpty():
             publish_lists()
             break
-        _, found = side_by_side(spark, publish_lists, partial(follow, visits, tag))
+        _, found = side_by_side(spark, publish_lists, partial(follow, visits, depth, tag))
         urls = found.join(visited, "url", "anti")
     return out.table("crawled_urls").publish(visited.select("url", "depth", "outcome"), run)

@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.functions.descriptions import declared_description
+from trawline.functions.descriptions import (
+    DESCRIPTION_METAS,
+    declared_description,
+    description_needs,
+)
 from trawline.functions.keywords import clean_model_keywords
+from trawline.functions.markup import Needs
 from trawline.functions.text import head, snippet, snippet_cut, squish
 from trawline.functions.text_models import model_reply, trial_model
 from trawline.operators.descriptions import fill_descriptions, summarize, with_own_description
 from trawline.operators.documents import latest_replies
-from trawline.operators.pages import keep_rows
 from trawline.plans.steps import accepted_requests, parsed_requests, read_texts
-from trawline.settings import DEFAULTS, Settings
+from trawline.settings import DEFAULTS, PAGE_LIMITS, TEXT_OPENINGS, Settings
 from trawline.sources.inputs import Source, read_optional, read_table
 
 
 def declared_descriptions(spark: SparkSession, source: Source | str) -> DataFrame:
     """Find the description that each page declares in meta tags or JSON-LD."""
-    parsed = parsed_requests(spark, source, "elements", "jsonld")
+    parsed = parsed_requests(spark, source, Needs(["jsonld"], list(DESCRIPTION_METAS.values())))
     return parsed.withColumn("found", declared_description()).select("request_id", "found.*")
 
 
@@ -46,12 +50,13 @@ def summarize_texts(
 
 
 def resolve_descriptions(
-    spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source | str, settings: Settings = PAGE_LIMITS
 ) -> DataFrame:
     """Describe every accepted page: in its own words, else a model's, else by extraction."""
     limits = settings.extraction
     replies = latest_replies(read_optional(spark, source, "model_replies"), "summary")
-    pages = with_own_description(accepted_requests(spark, source, limits), limits)
+    accepted = accepted_requests(spark, source, limits, description_needs(limits.selectors))
+    pages = with_own_description(accepted, limits)
     # Only the texts that may need a summary take part in the join.
     pages = pages.withColumn("content", F.when(F.col("description").isNull(), F.col("content")))
     return fill_descriptions(pages.join(replies, "request_id", "left"), limits).select(
@@ -62,24 +67,8 @@ def resolve_descriptions(
     )
 
 
-def model_written_descriptions(
-    spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Have the `summary_model` describe every accepted page that declares no description.
-
-    Where the model fails, or none is configured, the description is extractive instead, and
-    `source` says so.
-    """
-    limits = settings.extraction
-    pages = with_own_description(accepted_requests(spark, source, limits), limits)
-    described = fill_descriptions(keep_rows(pages, F.col("description").isNull()), limits)
-    return described.select(
-        "request_id", "url", F.col("description_source").alias("source"), "description"
-    )
-
-
 def apply_text_model(
-    spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source | str, settings: Settings = TEXT_OPENINGS
 ) -> DataFrame:
     """Run the configured text models over every text, for a summary and for keywords.
 

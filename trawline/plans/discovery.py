@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.cluster.scratch import materialize, temporary_tables
+from trawline.cluster.scratch import GrowingTable, materialize, temporary_tables
 from trawline.operators import discovery, graph, reports
 from trawline.operators.frontier import add_urls
 from trawline.operators.ranking import latest_per
 from trawline.plans.steps import read_responses
-from trawline.settings import DEFAULTS, Settings
+from trawline.settings import DEFAULTS, PAGE_LIMITS, Settings
 from trawline.sources.frontier import publish_frontier
 from trawline.sources.inputs import Source, read_table
 from trawline.sources.lookups import read_rule_set
@@ -24,11 +24,12 @@ def sitemap_entries(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Expand the fetched sitemaps into URLs, marking those that would not be admitted.
 
-    Publishes `sitemap_entries`. Sitemaps that are not well formed go to `broken_sitemaps`.
+    Publishes `sitemap_entries`. Sitemaps that are malformed, or were cut for being too large, go
+    to `broken_sitemaps` with that reason.
     """
     rules = read_rule_set(spark, source, settings.admission.rule_set)
     out = Output(spark, output)
@@ -38,7 +39,10 @@ def sitemap_entries(
             discovery.read_sitemaps(responses, settings.extraction.max_body_bytes)
         )
         broken = sitemaps.where(F.col("entries").isNull())
-        out.table("broken_sitemaps").publish(broken.drop("entries"))
+        reason = F.when(F.col("body_truncated"), "too_large").otherwise("malformed").alias("reason")
+        out.table("broken_sitemaps").publish(
+            broken.select("fetch_id", "url", "depth", "fetched_at", reason)
+        )
         judged = discovery.admit(discovery.sitemap_discoveries(sitemaps), rules, settings.admission)
         return out.table("sitemap_entries").publish(
             judged.select("fetch_id", "url", "kind", "lastmod", "depth", "reject_reason")
@@ -49,7 +53,7 @@ def seed_from_sitemaps(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Follow robots files through their sitemaps and add the admitted URLs to the frontier.
 
@@ -61,8 +65,10 @@ def seed_from_sitemaps(
     responses = read_table(spark, source, "responses")
 
     latest = latest_per(responses, ["url"], discovery.FETCH_ORDER).select("fetch_id")
-    current = read_responses(spark, source).join(latest, "fetch_id", "semi")
-    sitemaps = discovery.read_sitemaps(current, settings.extraction.max_body_bytes)
+    max_bytes = settings.extraction.max_body_bytes
+    every = discovery.read_sitemaps(read_responses(spark, source), max_bytes)
+    # Unlike a semi-join, an inner join is not moved below the parsing, so no body is shuffled.
+    sitemaps = every.join(latest, "fetch_id")
     with temporary_tables(spark):
         reached = graph.walk_sitemaps(
             robots_sitemaps(spark, source), sitemaps, rules, settings.admission
@@ -78,16 +84,19 @@ def extract_outlinks(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
-    """Publish `links`: each fetched page's distinct absolute links, in page order."""
+    """Publish `links`: each fetched page's distinct absolute links, in page order.
+
+    The table also has the number of `page_links`, which is above the limit where some were cut.
+    """
     found = discovery.link_discoveries(
         read_responses(spark, source), settings.extraction, settings.admission.max_outlinks
     )
     links = found.select(
-        "fetch_id", "pos", F.col("source_url").alias("src"), F.col("url").alias("dst")
+        "fetch_id", "pos", F.col("source_url").alias("src"), F.col("url").alias("dst"), "page_links"
     )
-    return Output(spark, output).table("links").publish(links)
+    return Output(spark, output).table("links").publish(links).drop("page_links")
 
 
 def expand_frontier(
@@ -111,4 +120,7 @@ def resolve_redirect_chains(spark: SparkSession, source: Source | str) -> DataFr
 def _reachable(spark: SparkSession, source: Source | str, max_depth: int | None) -> DataFrame:
     seeds = graph.seed_urls(read_table(spark, source, "frontier"))
     links = graph.discovered_links(read_table(spark, source, "status_events"))
-    return graph.reachable(seeds, materialize(links), max_depth)
+    stored = GrowingTable(links)
+    reached = graph.reachable(seeds, stored.newest, max_depth)
+    stored.discard()
+    return reached

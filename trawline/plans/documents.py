@@ -4,23 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.cluster.scratch import materialize, temporary_tables
-from trawline.functions.provenance import page_facts
+from trawline.functions.markup import Needs
+from trawline.functions.provenance import page_facts, provenance_needs
 from trawline.operators.documents import (
     DOCUMENT_COLUMNS,
     complete_documents,
+    document_needs,
     draft_documents,
     latest_replies,
 )
 from trawline.operators.enrichment import (
+    NOTE_COLUMNS,
     RAW,
     RENDERED,
+    as_pages,
     enrich_pages,
-    judge_renderings,
     latest_renderings,
 )
-from trawline.operators.pages import ACCEPTED, ALL_PARTS, NO_CONTENT
+from trawline.operators.pages import ACCEPTED, NO_CONTENT, validate_pages
 from trawline.plans.steps import accepted_requests, corpus_models
-from trawline.settings import DEFAULTS, Extraction, Settings
+from trawline.settings import PAGE_LIMITS, Extraction, Settings
 from trawline.sources.inputs import Source, read_optional, read_table
 from trawline.sources.lookups import read_dial_plans
 from trawline.sources.outputs import Output
@@ -33,7 +36,7 @@ def extract_documents(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Turn every accepted request into a full document, and publish `extracted_documents`.
 
@@ -42,9 +45,10 @@ def extract_documents(
     """
     out, limits = Output(spark, output), settings.extraction
     replies = read_optional(spark, source, "model_replies")
-    pages = accepted_requests(spark, source, limits).withColumn("method", F.lit(RAW))
+    accepted = accepted_requests(spark, source, limits, _needs(limits))
+    pages = accepted.withColumn("method", F.lit(RAW))
     with temporary_tables(spark):
-        drafts = _stored_drafts(spark, source, pages, limits)
+        drafts = materialize(_drafts(spark, source, pages, limits))
         models = corpus_models(source, out, drafts, limits)
         for task in ("summary", "keywords"):
             drafts = drafts.join(latest_replies(replies, task), "request_id", "left")
@@ -58,21 +62,21 @@ def render_and_extract(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Extract each URL's latest rendering, and publish `rendered_documents`.
 
     The `outcome` is 200 with a document, 204 if the page has no content, and otherwise 502.
     """
     out, limits = Output(spark, output), settings.extraction
-    renderings = latest_renderings(read_table(spark, source, "rendered_pages"))
+    renderings = as_pages(read_table(spark, source, "rendered_pages"))
     nothing = F.lit(None).cast("string")
-    pages = judge_renderings(renderings, limits, ALL_PARTS).withColumns(
+    pages = validate_pages(renderings, limits, _needs(limits)).withColumns(
         {"company_id": nothing, "metadata": nothing, "method": F.lit(RENDERED)}
     )
     outcome = F.col("outcome")
     with temporary_tables(spark):
-        judged = _stored_drafts(spark, source, pages, limits)
+        judged = materialize(latest_renderings(_drafts(spark, source, pages, limits)))
         drafts = judged.where(outcome == ACCEPTED)
         models = corpus_models(source, out, drafts, limits)
         documents = complete_documents(drafts, "url", models, settings.as_of, limits)
@@ -90,19 +94,25 @@ def enrich_fetched_pages(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Choose rendered, raw or fallback text for every fetched page, in `enriched_pages`."""
-    rendered = latest_renderings(read_optional(spark, source, "rendered_pages"))
-    enriched = enrich_pages(read_table(spark, source, "responses"), rendered, settings.extraction)
+    rendered = read_optional(spark, source, "rendered_pages")
+    responses = read_table(spark, source, "responses")
+    with temporary_tables(spark):
+        enriched = enrich_pages(responses, rendered, settings.extraction)
+        pages = enriched.select("fetch_id", "url", "fetched_at", "metadata", "text", *NOTE_COLUMNS)
+        stored = Output(spark, output).table("enriched_pages").publish(pages)
     result = ("fetch_id", "url", "method", "reason", "status", "text", "extracted_length")
-    details = ("fetched_at", "metadata", "input_length", "truncated")
-    table = Output(spark, output).table("enriched_pages")
-    return table.publish(enriched.select(*result, *details)).select(*result)
+    return stored.select(*result)
+
+
+def _needs(settings: Extraction) -> Needs:
+    return document_needs(settings.selectors) | provenance_needs(settings.selectors)
 
 
-def _stored_drafts(
+def _drafts(
     spark: SparkSession, source: Source | str, pages: DataFrame, settings: Extraction
 ) -> DataFrame:
     plans = read_dial_plans(spark, source)
-    return materialize(draft_documents(pages, plans, settings, page_facts(settings.selectors)))
+    return draft_documents(pages, plans, settings, page_facts(settings.selectors))

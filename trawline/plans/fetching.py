@@ -1,14 +1,15 @@
 """Jobs on either side of the fetcher: what it should fetch, and what came of it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trawline.cluster.scratch import temporary_tables
 from trawline.functions.responses import body_bytes, is_success
 from trawline.operators import politeness
 from trawline.operators.discovery import own_events, redirect_discoveries
+from trawline.operators.merging import concerned
+from trawline.operators.pages import limit_bodies
 from trawline.plans.frontier import due_urls
-from trawline.settings import DEFAULTS, Settings
+from trawline.settings import DEFAULTS, PAGE_LIMITS, Settings
 from trawline.sources.inputs import Source, read_table
 from trawline.sources.outputs import Output
 
@@ -70,15 +71,15 @@ def fetch_status_events(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Turn the responses to due URLs into `fetch_events`, and publish the `fetched_pages`."""
     out = Output(spark, output)
     due = due_urls(spark, source, settings).select("url")
-    responses = read_table(spark, source, "responses").join(due, "url", "semi")
+    responses = concerned(read_table(spark, source, "responses"), due, "url")
+    responses = responses.join(due, "url", "semi")
 
-    body = F.substring("content", 1, settings.extraction.max_body_bytes)
-    successes = responses.where(is_success()).withColumn("content", body)
+    successes = limit_bodies(responses.where(is_success()), settings.extraction.max_body_bytes)
     fetched = out.table("fetched_pages").publish(successes.withColumn("body_bytes", body_bytes()))
 
     others = responses.where(~is_success().eqNullSafe(True))

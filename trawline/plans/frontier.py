@@ -8,7 +8,6 @@ from trawline.operators.frontier import (
     TIME_ORDER,
     add_urls,
     apply_events,
-    changes_from_events,
     has_url,
     is_due,
     mark_claimed,
@@ -18,7 +17,6 @@ from trawline.operators.frontier import (
 from trawline.settings import DEFAULTS, Settings
 from trawline.sources.frontier import check_urls, publish_frontier, scan_frontier
 from trawline.sources.inputs import Source, read_state, read_table
-from trawline.sources.jdbc import JdbcTable
 from trawline.sources.lines import read_seed_lines
 from trawline.sources.outputs import Output
 from trawline.sources.schemas import columns_of
@@ -52,11 +50,16 @@ def inject_seeds(
     """
     out = Output(spark, output)
     frontier = read_state(source, out, "frontier").select(columns_of("frontier"))
-    seeds = parse_seeds(read_seed_lines(spark, source), settings.admission.max_url_length)
+    seeds = good_seeds(source, out, settings)
+    return publish_frontier(out, add_urls(frontier, seeds, settings.as_of))
+
+
+def good_seeds(source: Source | str, output: Output, settings: Settings) -> DataFrame:
+    """The usable seed URLs at depth 0, once the bad lines are published as `rejected_seeds`."""
+    seeds = parse_seeds(read_seed_lines(output.spark, source), settings.admission.max_url_length)
     is_good = F.col("reject_reason").isNull()
-    out.table("rejected_seeds").publish(seeds.where(~is_good).drop("url"))
-    good = seeds.where(is_good).select("url", F.lit(0).alias("depth"))
-    return publish_frontier(out, add_urls(frontier, good, settings.as_of))
+    output.table("rejected_seeds").publish(seeds.where(~is_good).drop("url"))
+    return seeds.where(is_good).select("url", F.lit(0).alias("depth"))
 
 
 def claim_due_batch(
@@ -97,24 +100,6 @@ def merge_status_events(
     return publish_frontier(out, apply_events(frontier, events, TIME_ORDER, settings.schedule))
 
 
-def stage_frontier_changes(
-    spark: SparkSession,
-    source: Source | str,
-    output: JdbcTable | str | None = None,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Stage only the rows that the status events change, for a SQL frontier to merge.
-
-    They replace the content of a staging table in the database, or of `frontier_changes`.
-    """
-    frontier = read_table(spark, source, "frontier")
-    events = read_table(spark, source, "status_events")
-    changes = changes_from_events(frontier, events, TIME_ORDER, settings.schedule)
-    if isinstance(output, JdbcTable):
-        return output.replace(changes)
-    return Output(spark, output).table("frontier_changes").publish(changes)
-
-
 def apply_claim_outcomes(
     spark: SparkSession,
     source: Source | str,

@@ -7,11 +7,17 @@ from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions.responses import is_page, is_success
 from trawline.operators.discovery import FETCH_ORDER
 from trawline.operators.documents import CorpusModels
-from trawline.operators.enrichment import latest_renderings
-from trawline.operators.index import complete_records, draft_records, upsert_records
+from trawline.operators.index import (
+    NOTE_KEYS,
+    choose_drafts,
+    complete_records,
+    draft_versions,
+    upsert_records,
+)
 from trawline.operators.ranking import earliest_per, latest_per
+from trawline.operators.sieve import Sieve
 from trawline.plans.steps import corpus_models
-from trawline.settings import DEFAULTS, Settings
+from trawline.settings import DEFAULTS, PAGE_LIMITS, Settings
 from trawline.sources.inputs import Source, read_optional, read_state, read_table
 from trawline.sources.lookups import read_dial_plans
 from trawline.sources.outputs import Output, VersionedTable
@@ -21,38 +27,53 @@ from trawline.sources.schemas import columns_of
 class RecordBuilder:
     """Turns fetched pages into index records, with the side tables of one source.
 
-    Unless corpus models are passed in or named by the source, they are fitted on the pages.
+    Its methods take the responses, and apart from them the `chosen` ones, as one `fetch_id` for
+    each `url`. So the choice is made from narrow columns, and bodies stay where they are read.
+    Unless corpus models are passed in or named by the source, they are fitted on the chosen pages.
     """
 
     def __init__(self, source: Source | str, output: Output, settings: Settings) -> None:
         self._source, self._output, self._settings = source, output, settings
-        self._renderings = latest_renderings(read_optional(output.spark, source, "rendered_pages"))
+        self._renderings = read_optional(output.spark, source, "rendered_pages")
         self._plans = read_dial_plans(output.spark, source)
 
-    def publish(self, pages: DataFrame) -> DataFrame:
-        """The records of pages with distinct URLs, as published in `index_records`."""
+    def publish(self, responses: DataFrame, chosen: DataFrame) -> DataFrame:
+        """The records of the chosen pages, as published in `index_records`."""
         with temporary_tables(self._output.spark):
-            return self._output.table("index_records").publish(self._build(pages, None))
+            return self._output.table("index_records").publish(self._build(responses, chosen, None))
 
     def upsert(
-        self, index: VersionedTable, pages: DataFrame, tag: str, models: CorpusModels | None = None
+        self,
+        index: VersionedTable,
+        responses: DataFrame,
+        chosen: DataFrame,
+        tag: str,
+        models: CorpusModels | None = None,
     ) -> None:
-        """Write the records of such pages to an index, in which the newest of a URL wins."""
+        """Write the records of the chosen pages to an index, in which the newest of a URL wins."""
         if not index.has(tag):
             with temporary_tables(self._output.spark):
-                index.upsert(self._build(pages, models), ["url"], ["indexed_at", "fetch_id"], tag)
-
-    def _build(self, pages: DataFrame, models: CorpusModels | None) -> DataFrame:
-        limits = self._settings.extraction
-        renderings = self._renderings.join(pages.select("url"), "url", "semi")
-        drafts = materialize(draft_records(pages, renderings, self._plans, limits))
+                records = self._build(responses, chosen, models)
+                index.upsert(records, ["url"], ["indexed_at", "fetch_id"], tag)
+
+    def drafts(self, responses: DataFrame, chosen: DataFrame) -> DataFrame:
+        """The stored drafts of the chosen pages. Few other pages are parsed."""
+        pages = Sieve(chosen, "fetch_id").passed(responses.where(is_page()))
+        renderings = Sieve(chosen, "url").passed(self._renderings)
+        versions = draft_versions(pages, renderings, self._plans, self._settings.extraction)
+        return materialize(choose_drafts(materialize(versions), chosen))
+
+    def _build(
+        self, responses: DataFrame, chosen: DataFrame, models: CorpusModels | None
+    ) -> DataFrame:
+        drafts, limits = self.drafts(responses, chosen), self._settings.extraction
         models = models or corpus_models(self._source, self._output, drafts, limits)
         return complete_records(drafts, models, self._settings)
 
 
 def latest_pages(responses: DataFrame) -> DataFrame:
-    """Each URL's latest fetched page. Older ones are dropped before the cost of parsing."""
-    return latest_per(responses.where(is_page()), ["url"], FETCH_ORDER)
+    """The `fetch_id` of each URL's latest fetched page."""
+    return latest_per(responses.where(is_page()), ["url"], FETCH_ORDER).select("url", "fetch_id")
 
 
 def growing_index(source: Source | str, output: Output) -> VersionedTable:
@@ -67,32 +88,42 @@ def index_fetched_pages(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Build one index record from each URL's latest page.
 
     Publishes `index_records`, and the same as JSON lines in `index_lines` for bulk loading.
     """
     out = Output(spark, output)
-    pages = latest_pages(read_table(spark, source, "responses"))
-    records = RecordBuilder(source, out, settings).publish(pages)
+    records = _latest_records(source, out, settings)
     common = [name for name in columns_of("search_index") if name in records.columns]
     records = records.select(*common, *records.drop("fetch_id", *common).columns)
     out.table("index_lines", "json").publish(records)
     return records
 
 
+def index_extraction_notes(
+    spark: SparkSession,
+    source: Source | str,
+    output: str | None = None,
+    settings: Settings = PAGE_LIMITS,
+) -> DataFrame:
+    """Publish `index_records` that say how their text was obtained, and whether it was cut."""
+    noted = settings.updated({"indexing": {"fields": {**settings.indexing.fields, **NOTE_KEYS}}})
+    records = _latest_records(source, Output(spark, output), noted)
+    return records.select("url", "fetch_id", "indexed_at", "text", *NOTE_KEYS.values())
+
+
 def upsert_search_index(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Merge new records into the index, the newest winning, and publish it as `search_index`."""
     out = Output(spark, output)
     index = read_state(source, out, "search_index")
-    pages = latest_pages(read_table(spark, source, "responses"))
-    merged = upsert_records(index, RecordBuilder(source, out, settings).publish(pages))
+    merged = upsert_records(index, _latest_records(source, out, settings))
     out.table("search_index").publish(merged.drop("action"))
     return merged.select(*columns_of("search_index"), "action")
 
@@ -101,18 +132,19 @@ def append_new_index_records(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Index in create-only mode: add the earliest page of each URL that the index lacks.
 
-    Pages of indexed URLs are never parsed, and only the created records are written.
+    Pages of indexed URLs are not parsed, and only the created records are written.
     """
     out = Output(spark, output)
     builder = RecordBuilder(source, out, settings)
     pages = read_table(spark, source, "responses").where(is_page())
     index = growing_index(source, out)
     kept = index.read()
-    created = builder.publish(earliest_per(pages, ["url"], FETCH_ORDER).join(kept, "url", "anti"))
+    earliest = earliest_per(pages, ["url"], FETCH_ORDER).select("url", "fetch_id")
+    created = builder.publish(pages, earliest.join(kept, "url", "anti"))
     index.append(created)
 
     columns = columns_of("search_index")
@@ -142,3 +174,8 @@ def export_allowed_metadata(
     return export.select(
         "fetch_id", "url", F.explode(F.col("fields")).alias("field_name", "field_values")
     ).select("fetch_id", "field_name", "url", "field_values")
+
+
+def _latest_records(source: Source | str, output: Output, settings: Settings) -> DataFrame:
+    responses = read_table(output.spark, source, "responses")
+    return RecordBuilder(source, output, settings).publish(responses, latest_pages(responses))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions import keywords
 from trawline.functions.arrays import or_empty
+from trawline.functions.markup import Needs
 from trawline.operators.documents import latest_replies
 from trawline.operators.keywords import (
     document_frequencies,
@@ -15,7 +16,7 @@ from trawline.operators.keywords import (
     with_own_keywords,
 )
 from trawline.plans.steps import accepted_requests, parsed_requests, read_texts, saved_model
-from trawline.settings import DEFAULTS, Extraction, Settings
+from trawline.settings import DEFAULTS, TEXT_OPENINGS, Extraction, Settings
 from trawline.sources.inputs import Source, read_optional, read_table
 from trawline.sources.outputs import Output
 
@@ -31,7 +32,8 @@ def meta_keywords(
 ) -> DataFrame:
     """Collect each page's keywords from its meta tags."""
     found = keywords.meta_keywords(settings.extraction.max_declared_keywords)
-    return parsed_requests(spark, source, "elements").select("request_id", found.alias("keywords"))
+    parsed = parsed_requests(spark, source, keywords.META_KEYWORD_NEEDS)
+    return parsed.select("request_id", found.alias("keywords"))
 
 
 def jsonld_keywords(
@@ -39,7 +41,8 @@ def jsonld_keywords(
 ) -> DataFrame:
     """Collect each page's keywords from its JSON-LD objects."""
     found = keywords.jsonld_keywords(settings.extraction.max_declared_keywords)
-    return parsed_requests(spark, source, "jsonld").select("request_id", found.alias("keywords"))
+    parsed = parsed_requests(spark, source, Needs(["jsonld"]))
+    return parsed.select("request_id", found.alias("keywords"))
 
 
 def clean_model_keywords(
@@ -57,7 +60,7 @@ def tfidf_keywords(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = TEXT_OPENINGS,
 ) -> DataFrame:
     """Rank every text's terms by TF-IDF, and publish them as `ranked_terms`.
 
@@ -75,7 +78,7 @@ def resolve_keywords(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = TEXT_OPENINGS,
 ) -> DataFrame:
     """Give every accepted page the keywords of its first source with any, in `page_keywords`."""
     out, limits = Output(spark, output), settings.extraction
@@ -93,32 +96,10 @@ def resolve_keywords(
         return out.table("page_keywords").publish(resolved)
 
 
-def model_written_keywords(
-    spark: SparkSession,
-    source: Source | str,
-    output: str | None = None,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Prompt the `keyword_model` for key phrases of every accepted page that declares none.
-
-    Where the model fails, or none is configured, they are TF-IDF terms instead, and `source`
-    says so. Publishes `generated_keywords`.
-    """
-    out = Output(spark, output)
-    with temporary_tables(spark):
-        pages, frequencies = _corpus(source, out, settings.extraction)
-        lacking = pages.where(F.col("keywords").isNull())
-        generated = fill_keywords(lacking, "request_id", frequencies, settings.extraction).select(
-            "request_id", "url", F.col("keywords_source").alias("source"), "keywords"
-        )
-        return out.table("generated_keywords").publish(generated)
-
-
 def _corpus(source: Source | str, out: Output, settings: Extraction) -> tuple[DataFrame, DataFrame]:
     """The accepted pages with their own keywords, parsed once, and their document frequencies."""
-    declared = with_own_keywords(accepted_requests(out.spark, source, settings), settings)
-    pages = materialize(
-        declared.select("request_id", "url", "content", "keywords", "keywords_source")
-    )
+    accepted = accepted_requests(out.spark, source, settings, keywords.KEYWORD_NEEDS)
+    declared = with_own_keywords(accepted, settings)
+    pages = materialize(declared.select("request_id", "content", "keywords", "keywords_source"))
     fitted = document_frequencies(pages, "content", settings)
     return pages, saved_model(source, out, "document_frequencies", fitted)

@@ -13,7 +13,7 @@ from trawline.operators.languages import (
     trigram_counts,
 )
 from trawline.plans.steps import accepted_requests, parsed_requests, read_texts, saved_model
-from trawline.settings import DEFAULTS, Settings
+from trawline.settings import TEXT_OPENINGS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.outputs import Output
 
@@ -23,7 +23,7 @@ HOLD_OUT_ONE_IN = 5
 
 def declared_languages(spark: SparkSession, source: Source | str) -> DataFrame:
     """List the languages that each page declares, and where."""
-    parsed = parsed_requests(spark, source, "elements", "jsonld")
+    parsed = parsed_requests(spark, source, languages.LANGUAGE_NEEDS)
     return parsed.withColumn("declared", languages.declared_languages()).select(
         "request_id",
         F.col("declared.code").alias("languages"),
@@ -47,7 +47,7 @@ def detect_languages(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = TEXT_OPENINGS,
 ) -> DataFrame:
     """Learn a detector from labelled texts and give every text its likely languages.
 
@@ -56,8 +56,8 @@ def detect_languages(
     out, texts = Output(spark, output), read_texts(spark, source)
     held_out = F.col("doc_id") % HOLD_OUT_ONE_IN == 0
     counts = saved_model(source, out, "trigram_counts", trigram_counts(texts.where(~held_out)))
-    likely = LanguageDetector(counts).likely_languages(F.col("text"), settings.extraction)
-    detected = texts.withColumn("likely", likely).select(
+    scored = LanguageDetector(counts).with_likely(texts, F.col("text"), settings.extraction)
+    detected = scored.select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("likely.language").alias("languages"),
@@ -70,14 +70,14 @@ def resolve_languages(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = TEXT_OPENINGS,
 ) -> DataFrame:
     """Give every accepted page its declared languages, or those learned from declaring pages.
 
     Publishes the detector's `trigram_counts`, and the result as `page_languages`.
     """
     out, limits = Output(spark, output), settings.extraction
-    declaring = accepted_requests(spark, source, limits).select(
+    declaring = accepted_requests(spark, source, limits, languages.LANGUAGE_NEEDS).select(
         "request_id", "content", languages.declared_languages().alias("declared")
     )
     with temporary_tables(spark):

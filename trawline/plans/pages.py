@@ -7,8 +7,9 @@ from trawline.cluster.parallel import spread
 from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions import content, provenance
 from trawline.functions.arrays import bind
-from trawline.functions.json_values import as_string
-from trawline.functions.languages import declared_languages
+from trawline.functions.json_values import as_string, unmarked
+from trawline.functions.languages import LANGUAGE_NEEDS, declared_languages
+from trawline.functions.markup import Needs
 from trawline.functions.selectors import (
     attribute,
     element_text,
@@ -22,7 +23,7 @@ from trawline.functions.text import head, non_empty, squish, word_count
 from trawline.functions.urls import document_id, host_of, is_web_url
 from trawline.operators import pages
 from trawline.plans.steps import parsed_requests, read_requests
-from trawline.settings import DEFAULTS, Selectors, Settings
+from trawline.settings import DEFAULTS, PAGE_LIMITS, Selectors, Settings
 from trawline.sources.inputs import Source, TextFiles, read_table
 from trawline.sources.lines import read_json_lines
 from trawline.sources.outputs import Output
@@ -52,7 +53,7 @@ def validate_requests(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Give every request its outcome code, and the reason if it is refused.
 
@@ -69,7 +70,7 @@ def validate_requests(
 
 
 def decode_pages(
-    spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source | str, settings: Settings = PAGE_LIMITS
 ) -> DataFrame:
     """Decode every response body with the charset that its metadata names."""
     responses = read_table(spark, source, "responses")
@@ -78,7 +79,7 @@ def decode_pages(
 
 
 def screen_pages(
-    spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source | str, settings: Settings = PAGE_LIMITS
 ) -> DataFrame:
     """Label the fetched pages that are empty or not HTML, and clean and shorten the rest."""
     screened = pages.screen_pages(read_table(spark, source, "responses"), settings.extraction)
@@ -91,7 +92,8 @@ def page_tags(spark: SparkSession, source: Source | str) -> DataFrame:
     """Project each page's language, title, meta tags, link tags and anchor targets."""
     title = bind(select_first("title"), lambda element: non_empty(squish(element_text(element))))
     metas = _attributes("meta", "name", "property", "itemprop", "http-equiv", "content", "value")
-    return parsed_requests(spark, source, "elements", "texts").select(
+    needs = Needs(["texts"], ["html", "title", "meta", "link", "a"])
+    return parsed_requests(spark, source, needs).select(
         "request_id",
         html_lang().alias("html_lang"),
         title.alias("title"),
@@ -103,7 +105,7 @@ def page_tags(spark: SparkSession, source: Source | str) -> DataFrame:
 
 def text_blocks(spark: SparkSession, source: Source | str) -> DataFrame:
     """Split each page's visible text into blocks, with what encloses them and their link text."""
-    parsed = parsed_requests(spark, source, "blocks", "ancestors")
+    parsed = parsed_requests(spark, source, Needs(["blocks", "ancestors"]))
     block = F.posexplode(F.arrays_zip("blocks", "ancestors")).alias("pos", "block")
     return parsed.select("request_id", block).select(
         "request_id",
@@ -118,7 +120,7 @@ def text_blocks(spark: SparkSession, source: Source | str) -> DataFrame:
 def body_text(spark: SparkSession, source: Source | str) -> DataFrame:
     """Get all visible text of each page, with its word and character counts."""
     return (
-        parsed_requests(spark, source, "blocks")
+        parsed_requests(spark, source, Needs(["blocks"]))
         .withColumn("text", content.body_text())
         .select(
             "request_id",
@@ -135,7 +137,7 @@ def scoped_text(
 ) -> DataFrame:
     """Get the text in each page's content containers, without header, footer, menus and forms."""
     return (
-        parsed_requests(spark, source, *pages.CONTENT_PARTS)
+        parsed_requests(spark, source, content.content_needs(settings.extraction.selectors))
         .withColumn("kept", content.scoped_blocks(settings.extraction.selectors))
         .select(
             "request_id",
@@ -149,7 +151,7 @@ def main_content(
     spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Get each page's main text, without boilerplate, reader comments and tables."""
-    parsed = parsed_requests(spark, source, *pages.CONTENT_PARTS)
+    parsed = parsed_requests(spark, source, content.content_needs(settings.extraction.selectors))
     main = content.main_content(settings.extraction.selectors)
     return parsed.withColumn("main", main).select("request_id", "main.content", "main.scoped")
 
@@ -174,14 +176,14 @@ def jsonld_items(spark: SparkSession, source: Source | str) -> DataFrame:
     """List each page's top-level JSON-LD objects, skipping broken blocks."""
     entry = F.posexplode(F.arrays_zip("jsonld", "items")).alias("pos", "entry")
     return (
-        parsed_requests(spark, source, "jsonld")
+        parsed_requests(spark, source, Needs(["jsonld"]))
         .select("request_id", entry)
         .select(
             "request_id",
             "pos",
             as_string(F.col("entry.items")["@type"]).alias("item_type"),
             F.map_keys("entry.items").alias("item_keys"),
-            F.col("entry.jsonld").alias("item"),
+            unmarked(F.col("entry.jsonld")).alias("item"),
         )
     )
 
@@ -205,7 +207,7 @@ def infer_page_provenance(
         )
     ]
     return (
-        parsed_requests(spark, source, *pages.ALL_PARTS)
+        parsed_requests(spark, source, provenance.provenance_needs(selectors))
         .withColumns(answers)
         .select(
             "request_id",
@@ -217,17 +219,18 @@ def infer_page_provenance(
 
 
 def page_overview(
-    spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source | str, settings: Settings = PAGE_LIMITS
 ) -> DataFrame:
     """Give each stored page with enough text its id, host, title, language and visible text."""
     limits, url, html = settings.extraction, F.col("url"), F.col("html")
+    needs = Needs(["blocks", "texts"], limits.selectors.title) | LANGUAGE_NEEDS
     stored = (
         spread(read_table(spark, source, "pages"), "page_id")
         .where(is_web_url(url))
         .withColumn("html", head(pages.without_nul(html), limits.max_screened_chars))
     )
     return (
-        pages.parse_pages(stored, pages.ALL_PARTS)
+        pages.parse_pages(stored, needs)
         .withColumn("text", content.body_text())
         .where(html.contains("<") & (F.length("text") >= limits.min_content_chars))
         .select(
@@ -253,4 +256,5 @@ def _selected(
     spark: SparkSession, source: Source | str, selectors: Selectors, *fields: str
 ) -> DataFrame:
     values = [first_value(getattr(selectors, field)).alias(field) for field in fields]
-    return parsed_requests(spark, source, "elements", "texts").select("request_id", *values)
+    needs = Needs(["texts"], [each for field in fields for each in getattr(selectors, field)])
+    return parsed_requests(spark, source, needs).select("request_id", *values)

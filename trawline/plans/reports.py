@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from trawline.operators import reports
 from trawline.operators.claims import settle_claims
-from trawline.operators.enrichment import enrich_pages, latest_renderings
+from trawline.operators.enrichment import enrich_pages
 from trawline.operators.frontier import date_has_come
 from trawline.operators.politeness import check_robots
 from trawline.plans.fetching import robots_directives
-from trawline.settings import DEFAULTS, Settings
+from trawline.settings import DEFAULTS, PAGE_LIMITS, Settings
 from trawline.sources.frontier import scan_frontier
 from trawline.sources.inputs import Source, read_optional, read_table
 from trawline.sources.outputs import Output
@@ -98,10 +98,10 @@ def sample_fetches(
 
 
 def extraction_method_report(
-    spark: SparkSession, source: Source | str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source | str, settings: Settings = PAGE_LIMITS
 ) -> DataFrame:
     """Show per host how often text came from a rendering, raw HTML or a fallback, and why."""
-    rendered = latest_renderings(read_optional(spark, source, "rendered_pages"))
+    rendered = read_optional(spark, source, "rendered_pages")
     enriched = enrich_pages(read_table(spark, source, "responses"), rendered, settings.extraction)
     return reports.method_shares(enriched)
 

@@ -94,6 +94,30 @@ SELECT url, CASE kind WHEN 'ACK' THEN 'FETCHED' WHEN 'FAIL' THEN 'ERROR' ELSE st
 FROM frontier LEFT JOIN per_url USING (url)
 """
 
+
+def _queue_writes(phase: int, kind: str, before: str, after: str) -> str:
+    return f"""
+    SELECT {phase} AS phase, n.url, '{kind}' AS kind,
+           CASE WHEN o.url IS NULL THEN 'insert' ELSE 'update' END AS change,
+           n.status, n.nextfetchdate, n.bucket, n.host, n.depth,
+           o.status AS old_status, o.nextfetchdate AS old_nextfetchdate
+    FROM {after} n LEFT JOIN {before} o ON o.url = n.url
+    WHERE o.url IS NULL OR n.status IS DISTINCT FROM o.status
+       OR n.nextfetchdate IS DISTINCT FROM o.nextfetchdate
+    """
+
+
+STAGE_QUEUE_WRITES = f"""
+WITH seeded AS ({INJECT_SEEDS}),
+claimed AS (
+    SELECT s.* REPLACE (c.status AS status) FROM seeded s
+    JOIN ({CLAIM_DUE_BATCH.replace("FROM frontier", "FROM seeded")}) c USING (url)),
+ended AS ({APPLY_CLAIM_OUTCOMES.replace("FROM frontier", "FROM claimed")})
+{_queue_writes(1, "seed", "frontier", "seeded")}
+UNION ALL {_queue_writes(2, "claim", "seeded", "claimed")}
+UNION ALL {_queue_writes(3, "outcome", "claimed", "ended")}
+"""
+
 RECOVER_STUCK_CLAIMS = f"""
 SELECT url, coalesce(c.result, 'unclaimed') AS result,
        CASE WHEN c.result IS NULL THEN 'NEW' WHEN c.result = 'acked' THEN 'FETCHED'

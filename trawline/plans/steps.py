@@ -1,18 +1,19 @@
 """Steps that several jobs share."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trawline.cluster.parallel import side_by_side, spread
+from trawline.functions.markup import Needs
 from trawline.operators.documents import CorpusModels
 from trawline.operators.keywords import document_frequencies
 from trawline.operators.languages import LanguageDetector, labelled_by_declaration, trigram_counts
-from trawline.operators.pages import ALL_PARTS, accepted, parse_pages, validate_pages
+from trawline.operators.pages import accepted, parse_pages, validate_pages
 from trawline.settings import Extraction
 from trawline.sources.inputs import Source, read_table
 from trawline.sources.outputs import Output
 
+MODEL_TABLES = ("document_frequencies", "trigram_counts")
+
 
 def read_requests(spark: SparkSession, source: Source | str) -> DataFrame:
     """The extraction requests as pages, ready for work that is heavy per row."""
@@ -20,19 +21,16 @@ def read_requests(spark: SparkSession, source: Source | str) -> DataFrame:
     return requests.withColumnRenamed("html_content", "html")
 
 
-def parsed_requests(spark: SparkSession, source: Source | str, *parts: str) -> DataFrame:
+def parsed_requests(spark: SparkSession, source: Source | str, needs: Needs) -> DataFrame:
     """All requests, accepted or not, with the wanted parts of their markup."""
-    return parse_pages(read_requests(spark, source), parts)
+    return parse_pages(read_requests(spark, source), needs)
 
 
 def accepted_requests(
-    spark: SparkSession,
-    source: Source | str,
-    settings: Extraction,
-    parts: Sequence[str] = ALL_PARTS,
+    spark: SparkSession, source: Source | str, settings: Extraction, needs: Needs
 ) -> DataFrame:
     """The requests that become documents, with their markup and main content."""
-    return accepted(validate_pages(read_requests(spark, source), settings, parts))
+    return accepted(validate_pages(read_requests(spark, source), settings, needs))
 
 
 def read_responses(spark: SparkSession, source: Source | str) -> DataFrame:

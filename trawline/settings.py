@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any
 
-TextModel = Callable[[str], str | None]
+TextModel = Callable[[list[str]], Sequence[str | None]]
 ModelLoader = Callable[[], TextModel] | str
 
+QUEUE_PHASES = ("seed", "claim", "outcome")
+STANDARD_RULES = "standard"
+
 
 def _require_choice(name: str, value: str, *choices: str) -> None:
     if value not in choices:
@@ -33,9 +36,13 @@ class Schedule:
     acknowledged_minutes: int = 5
     claim_batch_size: int = 80
     claim_timeout_seconds: int = 300
+    # Which writes of a cycle are staged for a SQL frontier.
+    staged_phases: tuple[str, ...] = QUEUE_PHASES
 
     def __post_init__(self) -> None:
         _require_positive(self, "claim_batch_size", "claim_timeout_seconds")
+        for phase in self.staged_phases or [None]:
+            _require_choice("staged_phases", phase, *QUEUE_PHASES)
 
 
 @dataclass(frozen=True)
@@ -45,7 +52,7 @@ class Admission:
     max_url_length: int = 2048
     segment_repeat_limit: int = 3
     max_depth: int = 2
-    rule_set: str = "standard"
+    rule_set: str = STANDARD_RULES
     # Strip session ids and tracking parameters from discovered URLs instead of refusing them.
     rewrite_urls: bool = False
     # "host" and "domain" refuse links that leave the host or domain they were found on.
@@ -58,7 +65,7 @@ class Admission:
         "com.br",
         "co.example",
     )
-    max_outlinks: int | None = 200
+    max_outlinks: int | None = None
 
     def __post_init__(self) -> None:
         _require_positive(self, "max_url_length", "segment_repeat_limit")
@@ -141,24 +148,24 @@ class Selectors:
 
 @dataclass(frozen=True)
 class Extraction:
-    """How pages become documents. A `*_input_chars` of None reads the whole text."""
+    """How pages become documents. A limit of None cuts and refuses nothing."""
 
-    max_body_bytes: int = 5 * 1024 * 1024
-    max_screened_chars: int = 900_000
-    max_html_chars: int = 1_000_000
+    max_body_bytes: int | None = None
+    max_screened_chars: int | None = None
+    max_html_chars: int | None = None
     min_content_chars: int = 50
     selectors: Selectors = Selectors()
     # "model" tries a text model and then an extractive summary; "none" generates nothing.
     description_mode: str = "model"
     description_chars: int = 160
     summary_sentences: int = 3
-    summary_input_chars: int | None = 4000
+    summary_input_chars: int | None = None
     max_declared_keywords: int = 20
     max_generated_keywords: int = 12
-    keyword_input_chars: int | None = 6000
+    keyword_input_chars: int | None = None
     max_languages: int = 4
     min_language_probability: float = 0.20
-    language_input_chars: int | None = 20_000
+    language_input_chars: int | None = None
     # See `trawline.functions.text_models` for the ways to name a model.
     summary_model: ModelLoader | None = None
     keyword_model: ModelLoader | None = None
@@ -215,12 +222,8 @@ class Streaming:
     trigger_seconds: int | None = None
     files_per_batch: int = 1000
     replay_batches: int = 3
-    # None counts rows however late they come. A limit bounds the state and ignores later rows.
-    late_limit_seconds: int | None = None
     rediscovery_seconds: int = 3600
-    # How long a decided claim waits for stragglers before it is written.
-    claim_grace_seconds: int = 600
-    # Set for the last run over a live feed, so that the claims still open are settled.
+    # Set for the last run over a live feed, so that all claims are settled for good.
     feed_ended: bool = False
 
     def __post_init__(self) -> None:
@@ -279,3 +282,27 @@ def _converted(name: str, current: Any, value: Any) -> Any:
 
 
 DEFAULTS = Settings()
+
+# The defaults of the jobs that take pages from the web, where one may be of any size. What these
+# limits cut or refuse is flagged in the jobs' tables.
+PAGE_LIMITS = DEFAULTS.updated(
+    {
+        "admission": {"max_outlinks": 200},
+        "extraction": {
+            "max_body_bytes": 5 * 1024 * 1024,
+            "max_screened_chars": 900_000,
+            "max_html_chars": 1_000_000,
+        },
+    }
+)
+
+# The defaults of the few jobs that are defined on the opening of each text.
+TEXT_OPENINGS = PAGE_LIMITS.updated(
+    {
+        "extraction": {
+            "summary_input_chars": 4000,
+            "keyword_input_chars": 6000,
+            "language_input_chars": 20_000,
+        }
+    }
+)

@@ -15,10 +15,16 @@ _FOLDER_COLUMN = "status_folder"
 def publish_frontier(output: Output, frontier: DataFrame, tag: str | None = None) -> DataFrame:
     """Store a complete snapshot, one folder per status and sorted by due date, and read it back."""
     check_schema("frontier", frontier.schema)
-    laid_out = frontier.withColumn(_FOLDER_COLUMN, _folder(F.col("status"))).sortWithinPartitions(
-        _FOLDER_COLUMN, "nextfetchdate"
-    )
-    return output.table("frontier").publish(laid_out, tag, [_FOLDER_COLUMN]).drop(_FOLDER_COLUMN)
+    table = output.table("frontier")
+    stored = table.publish(_filed(frontier), tag, [_FOLDER_COLUMN], sort_by=["nextfetchdate"])
+    return stored.drop(_FOLDER_COLUMN)
+
+
+def revise_frontier(output: Output, changed: DataFrame, tag: str) -> None:
+    """Publish a version that is the current one with these rows, by writing only these."""
+    table = output.table("frontier")
+    revised = _filed(changed).withColumn("revision", F.lit(table.version))
+    table.upsert(revised, ["url"], ["revision"], tag)
 
 
 def current_frontier(output: Output) -> DataFrame:
@@ -45,6 +51,10 @@ def check_urls(frontier: DataFrame) -> None:
         raise ValueError(f"the frontier has {problem}")
 
 
+def _filed(frontier: DataFrame) -> DataFrame:
+    return frontier.withColumn(_FOLDER_COLUMN, _folder(F.col("status")))
+
+
 def _folder(status: Column) -> Column:
     """A folder name for any status; the status itself stays in the files.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.functions.json_values import STRICT_JSON, parse_sole_object
+from trawline.functions.json_values import STRICT_JSON, is_sole_object
 from trawline.sources.inputs import Source, TextFiles, read_table
 from trawline.sources.schemas import SCHEMAS, columns_of
 
@@ -36,7 +36,7 @@ def read_json_lines(
         F.from_json(line, f"{SCHEMAS[table]}, unparsed string", options).alias("row"),
         F.col("_metadata.file_path").alias("file_name"),
     )
-    intact = F.col("row.unparsed").isNull() & parse_sole_object(line, "struct<>").isNotNull()
+    intact = F.col("row.unparsed").isNull() & is_sole_object(line)
     for name in required:
         intact &= F.col("row")[name].isNotNull()
     return parsed.withColumn("intact", intact).select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from trawline.cluster.storage import Location
 from trawline.functions.admission import DEFAULT_RULE_SETS, UrlRule
 from trawline.functions.phones import DialPlan
+from trawline.settings import STANDARD_RULES
 from trawline.sources.inputs import Source, TextFiles, read_optional, read_table
 
 MAX_URL_RULES = 10_000
@@ -43,7 +44,7 @@ def read_rule_sets(spark: SparkSession, source: Source | str) -> dict[str, tuple
     if location is None:
         return DEFAULT_RULE_SETS
     if isinstance(location, TextFiles):
-        rule_sets = {"standard": parse_rule_file(Location(spark, location.path).read_text())}
+        rule_sets = {STANDARD_RULES: parse_rule_file(Location(spark, location.path).read_text())}
     else:
         rule_sets = {}
         rows = collect_bounded(read_table(spark, source, "url_rules"), MAX_URL_RULES, "URL rules")
@@ -55,8 +56,10 @@ def read_rule_sets(spark: SparkSession, source: Source | str) -> dict[str, tuple
 
 
 def read_rule_set(spark: SparkSession, source: Source | str, name: str) -> tuple[UrlRule, ...]:
-    """One set of URL rules. A set that does not exist has none, and so allows nothing."""
+    """One set of URL rules. Only the standard set may have none, and then allows nothing."""
     rule_sets = read_rule_sets(spark, source)
+    if name not in (*rule_sets, STANDARD_RULES):
+        raise ValueError(f"there is no rule set {name!r}, only {', '.join(sorted(rule_sets))}")
     if name not in rule_sets:
         logging.getLogger(__name__).warning(
             "every URL will be rejected: there is no rule set %r, only %s", name, sorted(rule_sets)

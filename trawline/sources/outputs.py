@@ -7,6 +7,7 @@ Each write goes to a new folder and counts once its marker is in `_versions`:
     frontier/_versions/00000001-3fa9c1d2
     frontier/_versions/00000002-90b47e55.crawl_2
 
+A marker lists the folders that make up its version: its own, and any earlier ones that it adds to.
 So a stopped job leaves the previous version current, and nothing is overwritten or deleted. A
 write may carry a tag; one whose tag is already there is skipped, which is what lets jobs and
 micro-batches be repeated safely. A table has one writer at a time.
@@ -16,7 +17,6 @@ import json
 import logging
 import re
 import uuid
-from bisect import bisect, bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,9 @@ from pyspark.sql.types import StructType
 
 from trawline.cluster.scratch import new_folder
 from trawline.cluster.storage import Location
+from trawline.operators.merging import is_large
 from trawline.operators.ranking import latest_per
+from trawline.operators.sieve import Sieve
 
 # Spark's default format for JSON timestamps stops at milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -60,17 +62,24 @@ class VersionedTable:
         return tag is not None and bool(self._markers.names(f"*.{tag}"))
 
     def publish(
-        self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        tag: str | None = None,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
         if not self.has(tag):
-            self._write(rows, tag, {}, partition_by)
+            layout = {"partition_by": list(partition_by), "sort_by": list(sort_by)}
+            laid_out = rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
+            self._write(laid_out, tag, {"folders": [], "layout": layout}, partition_by)
         return self.read(tag)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add the rows to the table's content."""
+    def append(self, rows: DataFrame, tag: str | None = None, compact_after: int = 50) -> None:
+        """Add the rows to the table's content. See `_compact` for `compact_after`."""
         if not self.has(tag):
             self._write(rows, tag, self._continuation(rows))
+            self._compact(compact_after)
 
     def upsert(
         self,
@@ -82,69 +91,102 @@ class VersionedTable:
     ) -> None:
         """Add rows that supersede those with the same `key` and a lesser `order`.
 
-        Only the new rows are written, and readers pick the winners. After every `compact_after`
-        such writes the winners are stored as a complete version, unless the writes are still too
-        small to be worth rewriting the table for.
+        Only the new rows are written, and readers pick the winners. The table's last complete
+        version, its base, must have each key once.
         """
-        if self.has(tag):
-            return
-        marker = {**self._continuation(rows), "key": list(key), "order": list(order)}
-        self._write(rows, tag, marker)
-        if (self.version - marker["since"]) % compact_after == 0 and self._has_grown():
-            self.publish(self.read())
+        if not self.has(tag):
+            rows = rows if self.version else latest_per(rows, key, order)
+            marker = {**self._continuation(rows), "key": list(key), "order": list(order)}
+            self._write(rows, tag, marker)
+            self._compact(compact_after)
 
     def read(self, tag: str | None = None) -> DataFrame:
-        """The table's content now, or just after the write with the tag."""
-        folders, marker = self._resolve(tag)
-        schema = StructType.fromJson(marker["schema"])
-        rows = self.spark.read.load(folders, marker["format"], schema, **JSON_OPTIONS)
-        rows = rows.select(schema.names)
-        return latest_per(rows, marker["key"], marker["order"]) if "key" in marker else rows
+        """The table's content now, or just after the write with the tag.
+
+        Rows of a large base that no later write concerns are only scanned, not ranked.
+        """
+        marker = self._version(tag)[1]
+        if "layout" not in marker and "key" not in marker:
+            return self._load(marker["folders"], marker)
+        base_folder, *later = marker["folders"]
+        base = self._load([base_folder], marker)
+        if not later:
+            return base
+        added = self._load(later, marker)
+        if "key" not in marker or not is_large(base):
+            return _winners(base.union(added), marker)
+        sieve = Sieve(added, *marker["key"])
+        return sieve.stopped(base).union(_winners(sieve.passed(base).union(added), marker))
+
+    def written(self, tag: str) -> DataFrame:
+        """Just the rows that the write with the tag was given."""
+        name, marker = self._version(tag)
+        return self._load([name], marker)
 
     def folders(self, tag: str | None = None) -> list[str]:
         """The folders that hold that content, for readers outside this library."""
-        return self._resolve(tag)[0]
+        return [f"{self.path}/{name}" for name in self._version(tag)[1]["folders"]]
 
-    def _resolve(self, tag: str | None) -> tuple[list[str], dict]:
+    def _version(self, tag: str | None) -> tuple[str, dict]:
+        """The name and the marker of the current version, or of the one with the tag."""
         matching = self._markers.names(f"*.{tag}" if tag else "*")
         if not matching:
             raise FileNotFoundError(f"{self.path} has no complete version")
-        names = [matching[-1]]
-        marker = self._marker(names[0])
-        if "since" in marker:
-            every = self._markers.names("*")
-            first, last = bisect_left(every, marker["since"], key=_number), bisect(every, names[0])
-            names = [every[position] for position in range(first, last)]
-        return [f"{self.path}/{name}" for name in names], marker
-
-    def _has_grown(self) -> bool:
-        base, *additions = [Location(self.spark, folder).size() for folder in self.folders()]
-        return sum(additions) > _GROWTH_TO_COMPACT * base
-
-    def _marker(self, name: str) -> dict:
-        return json.loads((self._markers / name).read_text())
+        name = matching[-1]
+        marker = json.loads((self._markers / name).read_text())
+        # The markers of earlier releases give the first version that they add to, if any.
+        if "folders" not in marker:
+            numbers = range(marker.pop("since", _number(name)), _number(name) + 1)
+            marker["folders"] = [n for n in self._markers.names("*") if _number(n) in numbers]
+        return name, marker
+
+    def _load(self, folders: list[str], marker: dict) -> DataFrame:
+        schema, paths = StructType.fromJson(marker["schema"]), [f"{self.path}/{f}" for f in folders]
+        rows = self.spark.read.load(paths, marker["format"], schema, **JSON_OPTIONS)
+        return rows.select(schema.names)
+
+    def _compact(self, most_folders: int) -> None:
+        """Keep later writes few, and small beside the base.
+
+        Once they come to a tenth of a large base, or of any base after `most_folders` writes, a
+        complete version is stored. Until then they are only merged with each other.
+        """
+        marker = self._version(None)[1]
+        base, *later = marker["folders"]
+        is_due = len(later) >= most_folders
+        if not is_due and not (later and is_large(self._load([base], marker))):
+            return
+        base_size, *sizes = [Location(self.spark, folder).size() for folder in self.folders()]
+        if sum(sizes) > _GROWTH_TO_COMPACT * base_size:
+            self.publish(self.read(), **marker.get("layout", {}))
+        elif is_due and len(later) > 1:
+            merged = _winners(self._load(later, marker), marker)
+            self._write(merged, None, {**marker, "folders": [base]})
 
     def _continuation(self, rows: DataFrame) -> dict:
         """The marker of a version that adds the rows, and any new columns, to the current one."""
-        names = self._markers.names("*")
-        if not names:
-            return {"since": 1}
-        current = self._marker(names[-1])
+        if not self.version:
+            return {"folders": []}
+        current = self._version(None)[1]
         known = StructType.fromJson(current["schema"])
         widened = StructType([*known, *(f for f in rows.schema if f.name not in known.names)])
-        return {"since": _number(names[-1]), **current, "schema": widened.jsonValue()}
+        return {**current, "schema": widened.jsonValue()}
+
+    def _own_folders(self, name: str) -> list[str]:
+        return [name]
 
     def _write(
         self, rows: DataFrame, tag: str | None, marker: dict, partition_by: Sequence[str] = ()
     ) -> None:
+        """Store the rows, and then a marker that lists them after the `folders` it already has."""
         name = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}" + (f".{tag}" if tag else "")
         folder = f"{self.path}/{name}"
         self._markers.make_folder()
         rows.write.save(folder, self._format, partitionBy=list(partition_by), **JSON_OPTIONS)
+        marker = {"format": self._format, "schema": rows.schema.jsonValue(), **marker}
+        marker["folders"] = marker["folders"] + self._own_folders(name)
         pending = Location(self.spark, f"{folder}/_marker")
-        pending.write_text(
-            json.dumps({"format": self._format, "schema": rows.schema.jsonValue(), **marker})
-        )
+        pending.write_text(json.dumps(marker))
         pending.rename(self._markers / name)
         logging.getLogger(__name__).info("published %s", folder)
 
@@ -169,5 +211,9 @@ class Output:
         return f"{job}-{run_id}" if run_id else f"{job}_{self.table(last_table).version + 1}"
 
 
+def _winners(rows: DataFrame, marker: dict) -> DataFrame:
+    return latest_per(rows, marker["key"], marker["order"]) if "key" in marker else rows
+
+
 def _number(name: str) -> int:
     return int(name.partition("-")[0])

@@ -1,77 +1,113 @@
-"""Settling claims as the claim log arrives.
+"""Settling claims as the claim log arrives, and writing their results back to the frontier.
 
-A watermark would drop the rows that come after it, so the state is kept in tables instead.
-`open_claims` holds the log rows of claims that are not settled yet, which is about as many as are
-in flight. A claim is written to `settled_claims` once the log has moved a grace period past its
-end. A straggler that comes later still, and changes the result, supersedes that row.
+A watermark would drop the rows that come after it, so the state is kept in tables instead:
+
+- `provisional_claims` has what is known of every claim, and its verdict once it has an outcome or
+  the log has moved past its timeout. A row is written again only when a new log row changes it.
+- `open_claims` has the ids that still wait for either, which are about as many as are in flight.
+- `settled_claims` gets each claim once, when no late row can overturn its verdict any more: when
+  both kinds of outcome are known, or else when the feed has ended.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.cluster.scratch import materialize
-from trawline.functions.arrays import struct_of
-from trawline.functions.times import MICROS_PER_SECOND
-from trawline.operators.claims import settle_claims
-from trawline.settings import DEFAULTS, Settings
+from trawline.cluster.scratch import materialize, temporary_tables
+from trawline.operators.claims import apply_verdicts, fold_claims, verdict
+from trawline.operators.merging import concerned
+from trawline.settings import DEFAULTS, Schedule, Settings
 from trawline.sources.inputs import Source, empty_table
 from trawline.sources.outputs import Output
+from trawline.sources.schemas import columns_of
 from trawline.streaming.feeds import Feed
+from trawline.streaming.frontier import LiveFrontier
+
+_TIMES = ("claimed_at", "acked_at", "failed_at")
+_SETTLED = ("claim_id", "url", "claimed_at", "verdict.result", "verdict.ended_at")
+_PROVISIONAL = (
+    "claim_id bigint, url string, claimed_at timestamp, acked_at timestamp, failed_at timestamp,"
+    " verdict struct<result: string, ended_at: timestamp>, is_final boolean, overturns boolean,"
+    " revision int"
+)
 
 
 class ClaimBook:
-    """The open and the settled claims of one stream."""
+    """The claims of one stream, in tables whose names begin with `prefix`."""
 
-    def __init__(self, output: Output, settings: Settings) -> None:
-        self._open, self._settled = output.table("open_claims"), output.table("settled_claims")
-        self._timeout = settings.schedule.claim_timeout_seconds
-        self._grace_micros = settings.streaming.claim_grace_seconds * MICROS_PER_SECOND
-        self._no_rows = empty_table(output.spark, "claim_log")
+    def __init__(self, output: Output, schedule: Schedule, prefix: str = "") -> None:
+        self._known, self._open, self._settled = (
+            output.table(f"{prefix}{state}_claims") for state in ("provisional", "open", "settled")
+        )
+        self._timeout = schedule.claim_timeout_seconds
+        self._none = output.spark.read.schema(_PROVISIONAL).parquet()
 
-    def open_rows(self) -> DataFrame:
-        """The log rows that belong to no settled claim."""
-        return self._open.read() if self._open.version else self._no_rows
+    @property
+    def closing_tag(self) -> str:
+        """The tag under which to `close` the book after the batches that it has had."""
+        return f"closing-{self._open.version}"
+
+    def known(self) -> DataFrame:
+        """The current row of every claim in `provisional_claims`."""
+        return self._known.read() if self._known.version else self._none
 
     def settled(self) -> DataFrame:
-        """The settled claims, each with the number of times that it was `revised`."""
-        return self._settled.read() if self._settled.version else self._settle_all(self._no_rows)
+        """The claims whose verdict is final."""
+        return self._settled.read() if self._settled.version else self._none.select(*_SETTLED)
 
-    def record(self, arrived: DataFrame, tag: str) -> None:
-        """Take in a batch of log rows, and settle the claims whose time has come."""
-        *id_range, clock = arrived.agg(
+    def record(self, arrived: DataFrame, tag: str) -> DataFrame:
+        """Take in a batch of log rows, and return the rows of the claims that it changed."""
+        ids = arrived.select("claim_id", "logged_at").unionByName(self._open_ids(), True)
+        *id_range, clock = ids.agg(
             F.min("claim_id"), F.max("claim_id"), F.unix_micros(F.max("logged_at"))
         ).first()
-        if clock is None:
-            return
-        log = arrived.unionByName(self.open_rows())
-        # Ids rise with time, so their range spares reading most of the settled claims.
-        in_range = self.settled().where(F.col("claim_id").between(*id_range))
-        earlier = in_range.join(log.select("claim_id").distinct(), "claim_id")
-        verdict = F.struct("result", "ended_at")
-        before = earlier.select("claim_id", "revised", verdict.alias("before"))
-
-        is_over = F.unix_micros("ended_at") < clock - self._grace_micros
-        decided = materialize(
-            settle_claims(log.unionByName(_as_log(earlier)), self._timeout)
-            .join(before, "claim_id", "left")
-            .where(is_over | F.col("before").isNotNull())
+        # Ids rise with time, so their range spares reading most of the earlier claims.
+        earlier = self.known().where(F.col("claim_id").between(*map(F.lit, id_range)))
+        earlier = concerned(earlier, ids, "claim_id").join(ids, "claim_id", "semi")
+        changed = self._revise(earlier, arrived, F.timestamp_micros(F.lit(clock)), tag)
+
+        is_open = F.col("claimed_at").isNotNull() & F.col("verdict").isNull()
+        still_open = self._open_ids().join(changed, "claim_id", "anti")
+        self._open.publish(still_open.union(changed.where(is_open).select("claim_id")), tag)
+        return changed
+
+    def close(self) -> DataFrame:
+        """Make every verdict final, because the log has ended, and return the changed claims."""
+        undecided = self.known().where(~F.col("is_final"))
+        no_rows = empty_table(undecided.sparkSession, "claim_log")
+        return self._revise(undecided, no_rows, None, self.closing_tag)
+
+    def _open_ids(self) -> DataFrame:
+        return (self._open.read() if self._open.version else self._none).select("claim_id")
+
+    def _revise(
+        self, earlier: DataFrame, arrived: DataFrame, clock: Column | None, tag: str
+    ) -> DataFrame:
+        """Store what new log rows and the passing of time change; without a clock, for good."""
+        before, now = F.col("before"), F.col("verdict")
+        earlier = earlier.select("claim_id", F.struct(*earlier.columns).alias("before"))
+        merged = fold_claims(arrived).join(earlier, "claim_id", "full")
+        merged = merged.withColumns({n: F.least(n, before[n]) for n in ("url", *_TIMES)})
+
+        decided = verdict(self._timeout)
+        is_due = is_final = F.lit(True)
+        if clock is not None:
+            is_due = (decided["result"] != "expired") | (decided["ended_at"] < clock)
+            is_due |= before["verdict"].isNotNull()
+            is_final = F.isnotnull("acked_at") & F.isnotnull("failed_at")
+        facts = (*_TIMES, "verdict", "is_final")
+        is_same = F.struct(*facts).eqNullSafe(F.struct(*[before[name] for name in facts]))
+        revised = (
+            merged.withColumn("verdict", F.when(F.isnotnull("claimed_at") & is_due, decided))
+            .withColumn("is_final", now.isNotNull() & is_final)
+            .where(~is_same & ~before["is_final"].eqNullSafe(True))
+            .withColumn("overturns", F.coalesce(now != before["verdict"], F.lit(False)))
+            .withColumn("revision", F.coalesce(before["revision"] + 1, F.lit(0)))
+            .select(self._none.columns)
         )
-        news = decided.where(~verdict.eqNullSafe(F.col("before"))).drop("before")
-        self._write(news.withColumn("revised", F.coalesce(F.col("revised") + 1, F.lit(0))), tag)
-        self._open.publish(log.distinct().join(decided, "claim_id", "anti"), tag)
-
-    def close(self) -> None:
-        """Let every timeout pass, because the log has ended."""
-        rows, tag = self.open_rows(), f"closing-{self._open.version}"
-        remaining = self._settle_all(rows)
-        self._write(remaining, tag)
-        self._open.publish(rows.join(remaining, "claim_id", "anti"), tag)
-
-    def _settle_all(self, log: DataFrame) -> DataFrame:
-        return settle_claims(log, self._timeout).withColumn("revised", F.lit(0))
-
-    def _write(self, settled: DataFrame, tag: str) -> None:
-        self._settled.upsert(settled, ["claim_id"], ["revised"], tag)
+        self._known.upsert(revised, ["claim_id"], ["revision"], tag)
+        changed = self._known.written(tag)
+        self._settled.append(changed.where("is_final").select(*_SETTLED), tag)
+        return changed
 
 
 def stream_expire_claims(
@@ -80,22 +116,49 @@ def stream_expire_claims(
     output: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Match claims with their outcomes as both arrive, and expire those that get none in time."""
+    """Match claims with their outcomes as both arrive, and expire those that get none in time.
+
+    Returns `settled_claims` if the feed has ended, and otherwise the verdicts as they stand.
+    """
     out = Output(spark, output)
-    book = ClaimBook(out, settings)
+    book = ClaimBook(out, settings.schedule)
     feed = Feed(source, "claim_log", out, settings.streaming)
     feed.run("claims", feed.rows, book.record)
+    if not feed.has_ended:
+        return book.known().where(F.isnotnull("verdict")).select(*_SETTLED)
+    book.close()
+    return book.settled()
+
+
+def stream_settle_frontier(
+    spark: SparkSession,
+    source: Source | str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Write acknowledgements, failures and timeouts to the frontier as the claim log arrives.
+
+    Each batch publishes a frontier version. If a late row overturns a verdict, its URL is worked
+    out anew from all its claims, so the old verdict leaves no trace. Returns the frontier with each
+    URL's `last_result`.
+    """
+    out, schedule = Output(spark, output), settings.schedule
+    book, frontier = ClaimBook(out, schedule, "settling/"), LiveFrontier(source, out, schedule)
+
+    def write_back(changed: DataFrame, tag: str) -> None:
+        verdicts = changed.withColumn("replaces", F.lit(False))
+        if not (overturned := changed.where("overturns")).isEmpty():
+            urls = materialize(overturned.select("url").distinct())
+            history = concerned(book.known(), urls, "url").join(urls, "url", "semi")
+            verdicts = verdicts.unionByName(history.withColumn("replaces", F.lit(True)))
+        verdicts = verdicts.where(F.isnotnull("verdict")).select(*_SETTLED, "replaces")
+        frontier.change(verdicts, lambda rows: apply_verdicts(rows, verdicts, schedule), tag)
+
+    feed = Feed(source, "claim_log", out, settings.streaming)
+    feed.run("settling", feed.rows, lambda rows, tag: write_back(book.record(rows, tag), tag))
     if feed.has_ended:
-        book.close()
-    return book.settled().drop("revised")
-
-
-def _as_log(settled: DataFrame) -> DataFrame:
-    """Settled claims as the log rows that decided them."""
-    result = F.col("result")
-    outcome = F.when(result == "acked", "ACK").when(result == "failed", "FAIL")
-    rows = F.array(
-        struct_of(kind=F.lit("CLAIM"), logged_at=F.col("claimed_at")),
-        struct_of(kind=outcome, logged_at=F.col("ended_at")),
-    )
-    return settled.select("claim_id", "url", F.inline(rows)).where(F.col("kind").isNotNull())
+        with temporary_tables(spark):
+            write_back(book.close(), f"settling-{book.closing_tag}")
+    rows = frontier.state()
+    result = F.col("settled.last.result") if "settled" in rows.columns else F.lit(None)
+    return rows.select(*columns_of("frontier"), result.cast("string").alias("last_result"))

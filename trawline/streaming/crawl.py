@@ -10,7 +10,7 @@ from trawline.operators.discovery import (
     response_discoveries,
     with_is_own,
 )
-from trawline.settings import DEFAULTS, Settings
+from trawline.settings import PAGE_LIMITS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.lookups import read_rule_set
 from trawline.sources.outputs import Output
@@ -26,7 +26,7 @@ def continuous_crawl(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Index every arriving response, and feed its status and discoveries to the frontier.
 
@@ -35,8 +35,9 @@ def continuous_crawl(
     """
     source, out = Source.of(source, checked=True), Output(spark, output)
     rules = read_rule_set(spark, source, settings.admission.rule_set)
+    feed = Feed(source, "responses", out, settings.streaming)
+    index = LiveIndex(source, out, settings, feed)
     frontier = LiveFrontier(source, out, settings.schedule)
-    index = LiveIndex(source, out, settings)
 
     def update_frontier(responses: DataFrame, tag: str) -> None:
         found = response_discoveries(responses, settings.extraction.max_body_bytes)
@@ -49,6 +50,5 @@ def continuous_crawl(
             spark, lambda: index.add(responses, tag), lambda: update_frontier(responses, tag)
         )
 
-    feed = Feed(source, "responses", out, settings.streaming)
     feed.run("crawl", feed.rows, handle)
     return frontier.read().join(index.read().select("url", "indexed_at"), "url", "left")

@@ -6,10 +6,11 @@ from pyspark.sql.types import StructType
 
 from trawline.cluster.parallel import side_by_side, spread
 from trawline.cluster.scratch import materialize
+from trawline.functions.markup import Needs
 from trawline.functions.text import word_count
 from trawline.operators.documents import REQUEST_ORDER, identity
-from trawline.operators.pages import CONTENT_PARTS, validate_pages
-from trawline.settings import DEFAULTS, Settings
+from trawline.operators.pages import validate_pages
+from trawline.settings import PAGE_LIMITS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.outputs import Output
 from trawline.streaming.feeds import Feed
@@ -24,7 +25,7 @@ def stream_extract_documents(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Extract requests as they arrive, keeping the newest under each id in `current_documents`.
 
@@ -37,7 +38,7 @@ def stream_extract_documents(
 
     def handle(requests: DataFrame, tag: str) -> None:
         pages = spread(requests, "request_id").withColumnRenamed("html_content", "html")
-        judged = validate_pages(pages, limits, (*CONTENT_PARTS, "texts"))
+        judged = validate_pages(pages, limits, Needs(["texts"], limits.selectors.title))
         extracted = materialize(
             judged.withColumns(identity(limits.selectors))
             .withColumn("word_count", word_count(F.col("content")))

@@ -1,20 +1,28 @@
-"""Windowed aggregates over the stream of status events.
+"""Aggregates by event time over the stream of status events.
 
-Their state lives in Spark's state store and each batch writes only the windows that it changed.
-Without a `late_limit_seconds` every event counts however late it comes, and the state grows with
-the log; with one, a watermark keeps it to that span.
+Every event counts however late it comes, so no watermark could ever let a state store forget
+anything. The state is kept in tables by period instead: the ids that have been seen, and the
+results so far. A batch reads and rewrites only the periods that its events concern.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trawline.functions.times import MICROS_PER_SECOND, add_seconds, micros_between
+from trawline.cluster.scratch import materialize
+from trawline.functions.times import MICROS_PER_SECOND, micros_between, period_start
 from trawline.operators.frontier import has_url
-from trawline.settings import DEFAULTS, Settings, Streaming
+from trawline.operators.merging import concerned, merge_by_key
+from trawline.settings import DEFAULTS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.outputs import Output
+from trawline.sources.periods import PERIOD_SECONDS, PeriodTable, periods_of
 from trawline.streaming.feeds import Feed
 
+_METRICS = "window_start timestamp, stage string, status string, event_count bigint"
+_PASSED = "seq bigint, url string, event_ts timestamp, suppressed bigint, last_seen timestamp"
+
 
 def stream_crawl_metrics(
     spark: SparkSession,
@@ -24,16 +32,20 @@ def stream_crawl_metrics(
 ) -> DataFrame:
     """Count status events by stage and status for every period, in `crawl_metrics`."""
     out = Output(spark, output)
+    metrics = PeriodTable(out, "crawl_metrics", _METRICS, "window_start")
+    window_start = period_start(F.col("event_ts"), settings.monitoring.period_seconds)
+
+    def count(events: DataFrame, tag: str) -> None:
+        ones = events.select(window_start.alias("window_start"), "stage", "status", F.lit(1))
+        touched = periods_of(ones, "window_start")
+        counts = metrics.read_periods(touched).union(ones)
+        windows = counts.groupBy("window_start", "stage", "status")
+        metrics.replace(touched, windows.agg(F.sum("event_count").alias("event_count")), tag)
+
     feed = Feed(source, "status_events", out, settings.streaming)
-    period = F.window("event_ts", f"{settings.monitoring.period_seconds} seconds")
-    counts = (
-        _once_each(feed.rows, settings.streaming)
-        .groupBy(period, "stage", "status")
-        .agg(F.count("*").alias("event_count"))
-        .select(F.col("window.start").alias("window_start"), "stage", "status", "event_count")
-    )
-    key = ["window_start", "stage", "status"]
-    return _keep_current(out, "crawl_metrics", feed, counts, key, "event_count")
+    events = feed.rows.select("seq", "event_ts", "stage", "status")
+    _run_once_each(out, "crawl_metrics", feed, events, count)
+    return metrics.read_periods(metrics.periods())
 
 
 def stream_new_discoveries(
@@ -44,83 +56,81 @@ def stream_new_discoveries(
 ) -> DataFrame:
     """Pass a discovery only if its URL was not already discovered shortly before.
 
-    Each batch writes its verdicts to `discovery_slots`, where a late event can still overturn one.
-    When the run ends, `passed_discoveries` lists those that stand, with how many each `suppressed`.
+    After every batch, `passed_discoveries` lists those that stand, with how many each `suppressed`
+    and when the `last_seen` of these happened. A late event takes its place in time, so it may
+    supersede a row or join two.
     """
-    out = Output(spark, output)
+    out, quiet_seconds = Output(spark, output), settings.streaming.rediscovery_seconds
+    passed = PeriodTable(out, "passed_discoveries", _PASSED, "last_seen")
+
+    def judge(discoveries: DataFrame, tag: str) -> None:
+        if not (arrived := periods_of(discoveries, "event_ts")):
+            return
+        # No event can change a row whose URL had fallen silent long before it.
+        in_reach = [p for p in passed.periods() if p + PERIOD_SECONDS + quiet_seconds > arrived[0]]
+        urls = discoveries.select("url").distinct()
+        before = concerned(passed.read_periods(in_reach), urls, "url").join(urls, "url", "semi")
+        runs = before.unionByName(discovery_slots(discoveries, quiet_seconds))
+        after = materialize(joined_runs(runs, quiet_seconds))
+
+        touched = periods_of(after.select(F.explode("ends").alias("end")), "end")
+        others = merge_by_key(passed.read_periods(touched), urls, _without_urls)
+        passed.replace(touched, after.drop("ends").unionByName(others), tag)
+
     feed = Feed(source, "status_events", out, settings.streaming)
-    discoveries = feed.rows.where((F.col("status") == "DISCOVERED") & has_url())
-    slots = discovery_slots(
-        _once_each(discoveries, settings.streaming), settings.streaming.rediscovery_seconds
-    )
-    key = ["url", "slot_start"]
-    stored = _keep_current(out, "discovery_slots", feed, slots, key, "events_seen")
-    return out.table("passed_discoveries").publish(passed_discoveries(stored))
+    events = feed.rows.where((F.col("status") == "DISCOVERED") & has_url())
+    _run_once_each(out, "new_discoveries", feed, events.select("seq", "event_ts", "url"), judge)
+    return passed.read_periods(passed.periods()).drop("last_seen")
 
 
 def discovery_slots(discoveries: DataFrame, quiet_seconds: int) -> DataFrame:
-    """Per URL and slot of `quiet_seconds`, its first discovery and whether that `passed`.
+    """Per URL and slot of `quiet_seconds`, its first discovery, which suppresses the others.
 
-    Only the first discovery of a slot can follow a long enough silence, and only the slot before
-    can break that silence. So a window of two slots, sliding by one, decides it with a minimum
-    and a maximum. These combine before the shuffle, unlike a sort of each URL's discoveries.
+    Minima and maxima combine before the shuffle, unlike a sort of each URL's discoveries.
     """
-    two_slots = F.window("event_ts", f"{2 * quiet_seconds} seconds", f"{quiet_seconds} seconds")
-    slot_start = add_seconds(F.col("window.start"), quiet_seconds)
-    happened = F.col("event_ts")
-    in_slot = happened >= slot_start
-    silence = micros_between(F.col("last_before"), F.col("first.event_ts"))
-    return (
-        discoveries.select("url", "seq", "event_ts", two_slots)
-        .groupBy("url", "window")
-        .agg(
-            F.min(F.when(in_slot, F.struct("event_ts", "seq"))).alias("first"),
-            F.max(F.when(~in_slot, happened)).alias("last_before"),
-            F.count_if(in_slot).alias("discoveries"),
-            F.count("*").alias("events_seen"),
-        )
-        .where(F.col("discoveries") > 0)
-        .select(
-            *("url", slot_start.alias("slot_start"), "first.seq", "first.event_ts"),
-            (silence.isNull() | (silence >= quiet_seconds * MICROS_PER_SECOND)).alias("passed"),
-            *("discoveries", "events_seen"),
-        )
+    slots = discoveries.groupBy("url", period_start(F.col("event_ts"), quiet_seconds)).agg(
+        F.min(F.struct("event_ts", "seq")).alias("first"),
+        (F.count("*") - 1).alias("suppressed"),
+        F.max("event_ts").alias("last_seen"),
     )
+    return slots.select("first.seq", "url", "first.event_ts", "suppressed", "last_seen")
 
 
-def passed_discoveries(slots: DataFrame) -> DataFrame:
-    """The passed discoveries with how many follow each before its URL's next one passes.
+def joined_runs(runs: DataFrame, quiet_seconds: int) -> DataFrame:
+    """Runs of discoveries, joined wherever no long enough silence parts them, with their `ends`.
 
-    A URL has at most one row per slot here, however often it was discovered.
+    A URL has about one row per slot here, however often it was discovered.
     """
-    spell = F.count_if("passed").over(Window.partitionBy("url").orderBy("slot_start"))
+    in_time = Window.partitionBy("url").orderBy("event_ts", "seq")
+    heard = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    follows_silence = micros_between(heard, F.col("event_ts")) >= quiet_seconds * MICROS_PER_SECOND
     return (
-        slots.withColumn("spell", spell)
-        .groupBy("url", "spell")
+        runs.withColumn("follows_silence", follows_silence)
+        .withColumn("run", F.count_if("follows_silence").over(in_time))
+        .groupBy("url", "run")
         .agg(
-            F.min_by("seq", "slot_start").alias("seq"),
-            F.min("event_ts").alias("event_ts"),
-            (F.sum("discoveries") - 1).alias("suppressed"),
+            F.min(F.struct("event_ts", "seq")).alias("first"),
+            (F.sum(F.col("suppressed") + 1) - 1).alias("suppressed"),
+            F.max("last_seen").alias("last_seen"),
+            F.collect_set(period_start(F.col("last_seen"), PERIOD_SECONDS)).alias("ends"),
         )
-        .select("seq", "url", "event_ts", "suppressed")
+        .select("first.seq", "url", "first.event_ts", "suppressed", "last_seen", "ends")
     )
 
 
-def _once_each(events: DataFrame, settings: Streaming) -> DataFrame:
-    if settings.late_limit_seconds is not None:
-        events = events.withWatermark("event_ts", f"{settings.late_limit_seconds} seconds")
-    return events.dropDuplicates(["seq", "event_ts"])
+def _without_urls(rows: DataFrame, urls: DataFrame) -> DataFrame:
+    return rows.join(urls, "url", "anti")
 
 
-def _keep_current(
-    out: Output, name: str, feed: Feed, aggregate: DataFrame, key: list[str], count: str
-) -> DataFrame:
-    """Run the aggregate into a table in which, per key, the row with the greatest `count` wins."""
-    table = out.table(name)
+def _run_once_each(
+    out: Output, job: str, feed: Feed, events: DataFrame, handle: Callable[[DataFrame, str], None]
+) -> None:
+    """Call `handle` with the events of each batch that no earlier batch had, and a tag."""
+    seen = PeriodTable(out, f"seen_events/{job}", events.schema.toDDL(), "event_ts")
 
-    # A repeated batch is written again, which is harmless; skipping it would not commit its state.
-    def handle(changed: DataFrame, _tag: str) -> None:
-        table.upsert(changed, key, [count])
+    def handle_new(batch: DataFrame, tag: str) -> None:
+        earlier = seen.read_periods(periods_of(batch, "event_ts"))
+        new = batch.distinct().join(concerned(earlier, batch, "seq"), "seq", "anti")
+        handle(seen.add(new, tag), tag)
 
-    feed.run(name, aggregate, handle)
-    return table.read() if table.version else out.spark.createDataFrame([], aggregate.schema)
+    feed.run(job, events.where(F.col("event_ts").isNotNull()), handle_new)

@@ -1,11 +1,10 @@
 """Opening a log as a stream, and running a job over its micro-batches."""
 
 import math
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
 
 from trawline.cluster.parallel import stored_bytes
 from trawline.cluster.scratch import temporary_tables
@@ -24,8 +23,6 @@ ARRIVAL_ORDER = {
 }
 
 _BYTES_PER_REPLAY_FILE = 64 * 1024 * 1024
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
 
 
 class Feed:
@@ -38,63 +35,58 @@ class Feed:
         self, source: Source | str, table: str, output: Output, settings: Streaming
     ) -> None:
         self._spark, self._output, self._settings = output.spark, output, settings
-        self._partitions = int(self._spark.conf.get(_SHUFFLE_PARTITIONS))
         folder, files_per_batch = Source.of(source).feeds.get(table), settings.files_per_batch
         self.has_ended = settings.feed_ended or folder is None
         if folder is None:
             folder, files = self._prepare_replay(source, table)
             files_per_batch = math.ceil(files / settings.replay_batches)
-            # Partitions of state are never coalesced, and each costs files in every batch.
-            cores = self._spark.sparkContext.defaultParallelism
-            self._partitions = min(self._partitions, max(cores, files))
         reader = self._spark.readStream.schema(SCHEMAS[table])
+        self._stored = self._spark.read.schema(SCHEMAS[table]), str(folder)
         self.rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
-    def run(self, job: str, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
+    def arrived(self) -> DataFrame:
+        """All rows that have arrived so far, whether or not a batch has had them."""
+        reader, folder = self._stored
+        return reader.parquet(folder)
+
+    def run(self, job: str, stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
         """Call `handle` with each micro-batch of a stream made from `rows`, and a tag.
 
-        The tag is the same if the batch is repeated. Of an aggregate, a batch holds the rows that
-        changed.
+        The tag is the same if the batch is repeated.
         """
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
             with temporary_tables(self._spark):
                 handle(batch, f"{job}-{batch_id}")
 
-        writer = (
-            stream.writeStream.foreachBatch(handle_batch)
-            .outputMode("update")
-            .option("checkpointLocation", f"{self._output.folder}/checkpoints/{job}")
-        )
+        writer = stream.writeStream.foreachBatch(handle_batch)
+        writer = writer.option("checkpointLocation", f"{self._output.folder}/checkpoints/{job}")
         if self._settings.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self._settings.trigger_seconds} seconds")
-        query = self._start(writer)
+        query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """A query copies the session's settings as it starts, so they can be put back at once."""
-        conf = self._spark.conf
-        with _starting:
-            session_partitions = conf.get(_SHUFFLE_PARTITIONS)
-            conf.set(_SHUFFLE_PARTITIONS, self._partitions)
-            try:
-                return writer.start()
-            finally:
-                conf.set(_SHUFFLE_PARTITIONS, session_partitions)
-
     def _prepare_replay(self, source: Source | str, table: str) -> tuple[str, int]:
-        """Cut the stored log, once, into files in arrival order; their folder and their number."""
+        """Cut the stored log, once, into files in arrival order; their folder and their number.
+
+        A replay has an end, after which results are final, so it cannot go on with another log.
+        """
         replay, batches = self._output.table(f"replays/{table}"), self._settings.replay_batches
+        log = read_table(self._spark, source, table)
         if not replay.version:
-            log = read_table(self._spark, source, table)
             cores = self._spark.sparkContext.defaultParallelism
             tasks = max(cores, batches, stored_bytes(log) // _BYTES_PER_REPLAY_FILE)
             replay.publish(log.repartitionByRange(tasks - tasks % batches, *ARRIVAL_ORDER[table]))
+        elif _fingerprint(log, table) != _fingerprint(replay.read(), table):
+            raise ValueError(
+                f"{table} has changed since its replay into {self._output.folder} began; replay it"
+                " into another folder, or name a feed for a log that grows"
+            )
 
         folder = Location(self._spark, replay.folders()[0])
         names = list(folder.names("part-*"))
@@ -102,3 +94,8 @@ class Feed:
         for position, name in enumerate(names, start=1):
             (folder / name).set_modified(position * 1000)
         return folder.path, len(names)
+
+
+def _fingerprint(log: DataFrame, table: str) -> tuple:
+    hashes = F.xxhash64(*ARRIVAL_ORDER[table]).cast("decimal(20)")
+    return tuple(log.agg(F.count("*"), F.sum(hashes)).first())

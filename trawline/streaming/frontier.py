@@ -1,12 +1,14 @@
 """Keeping the frontier current from a stream of status events."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trawline.operators.frontier import accumulate_events, has_url
+from trawline.operators.frontier import has_url, rows_after_events
+from trawline.operators.merging import concerned
 from trawline.settings import DEFAULTS, Schedule, Settings
-from trawline.sources.frontier import current_frontier, publish_frontier
+from trawline.sources.frontier import current_frontier, publish_frontier, revise_frontier
 from trawline.sources.inputs import Source, read_state
 from trawline.sources.outputs import Output
 from trawline.sources.schemas import columns_of
@@ -14,24 +16,33 @@ from trawline.streaming.feeds import Feed
 
 
 class LiveFrontier:
-    """The output's `frontier`, which starts as the source's and gains a version with each batch."""
+    """The output's `frontier`, which starts as a copy of the source's.
+
+    Each batch publishes a complete version, but writes only the rows that it concerns.
+    """
 
     def __init__(self, source: Source | str, output: Output, schedule: Schedule) -> None:
         self._output, self._schedule = output, schedule
-        self._initial = read_state(source, output, "frontier").select(columns_of("frontier"))
+        if not output.table("frontier").version:
+            initial = read_state(source, output, "frontier")
+            publish_frontier(output, initial.select(columns_of("frontier")))
 
     def apply(self, events: DataFrame, order: Sequence[str], tag: str) -> None:
         """Publish the frontier after a batch of events."""
-        updated = accumulate_events(self._state(), events, order, self._schedule)
-        publish_frontier(self._output, updated, tag)
+        revise = partial(rows_after_events, events=events, order=order, schedule=self._schedule)
+        self.change(events, revise, tag)
+
+    def change(self, urls: DataFrame, revise: Callable[[DataFrame], DataFrame], tag: str) -> None:
+        """Publish the frontier with the rows that `revise` makes of the URLs' present ones."""
+        revise_frontier(self._output, revise(concerned(self.state(), urls, "url")), tag)
 
     def read(self) -> DataFrame:
         """The frontier as it stands."""
-        return self._state().select(columns_of("frontier"))
+        return self.state().select(columns_of("frontier"))
 
-    def _state(self) -> DataFrame:
-        has_started = self._output.table("frontier").version
-        return current_frontier(self._output) if has_started else self._initial
+    def state(self) -> DataFrame:
+        """The frontier with what its rows remember of earlier batches."""
+        return current_frontier(self._output)
 
 
 def stream_frontier(

@@ -1,5 +1,7 @@
 """Keeping the search index current from a stream of responses."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,32 +9,60 @@ from trawline.functions.arrays import struct_of
 from trawline.functions.languages import language_code
 from trawline.functions.responses import is_page
 from trawline.operators.discovery import own_events
+from trawline.operators.documents import CorpusModels
+from trawline.operators.languages import labelled_by_declaration
 from trawline.plans.index import RecordBuilder, growing_index, latest_pages
-from trawline.plans.steps import corpus_models
-from trawline.settings import DEFAULTS, Settings
+from trawline.plans.steps import MODEL_TABLES, corpus_models
+from trawline.settings import PAGE_LIMITS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.outputs import Output
 from trawline.sources.schemas import columns_of
 from trawline.streaming.feeds import Feed
 
+# Models of fewer texts serve only until more pages have arrived.
+_ENOUGH_TEXTS = 1000
+_FIXED = "stream"
+
 
 class LiveIndex:
     """The output's `search_index`, to which each batch writes only its own records.
 
-    Keywords and languages are generated with models that stay fixed for the life of the stream:
-    those that the source names, or else ones fitted on the index that the stream started from. A
-    record therefore does not depend on which other pages share its batch.
+    Keywords and languages are generated with models that stay fixed for the life of the stream, so
+    that a record does not depend on which other pages share its batch. They are those that the
+    source names, or else are fitted on the index that the stream started from. If that has no text
+    with a language, they are fitted on the pages that have arrived, and fitted again with each
+    batch for as long as these are few and more may come.
     """
 
-    def __init__(self, source: Source | str, output: Output, settings: Settings) -> None:
+    def __init__(
+        self, source: Source | str, output: Output, settings: Settings, feed: Feed
+    ) -> None:
         self._builder = RecordBuilder(source, output, settings)
         self._table = growing_index(source, output)
+        self._fit = partial(corpus_models, source, output, settings=settings.extraction)
+        self._feed, self._fixed_models = feed, None
         corpus = _as_corpus(self._table.read())
-        self._models = corpus_models(source, output, corpus, settings.extraction, "stream")
+        is_fitted = all(
+            name in Source.of(source).tables or output.table(name).has(_FIXED)
+            for name in MODEL_TABLES
+        )
+        is_fresh = "fetch_id" not in self._table.read().columns
+        if is_fitted or _can_teach(corpus, least=1 if is_fresh else _ENOUGH_TEXTS):
+            self._fixed_models = self._fit(corpus, tag=_FIXED)
 
     def add(self, responses: DataFrame, tag: str) -> None:
         """Index a batch's pages. Each replaces the record of its URL unless that is newer."""
-        self._builder.upsert(self._table, latest_pages(responses), tag, self._models)
+        self._builder.upsert(self._table, responses, latest_pages(responses), tag, self._models())
+
+    def _models(self) -> CorpusModels:
+        if self._fixed_models:
+            return self._fixed_models
+        responses = self._feed.arrived()
+        drafts = self._builder.drafts(responses, latest_pages(responses))
+        if not self._feed.has_ended and drafts.dropna(subset="content").count() < _ENOUGH_TEXTS:
+            return self._fit(drafts)
+        self._fixed_models = self._fit(drafts, tag=_FIXED)
+        return self._fixed_models
 
     def read(self) -> DataFrame:
         """The index as it stands; `fetch_id` is null for the records that it started with."""
@@ -46,22 +76,26 @@ def stream_index_pages(
     spark: SparkSession,
     source: Source | str,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Index responses as they arrive, and report each page as FETCHED in `index_events`."""
     out = Output(spark, output)
-    index = LiveIndex(source, out, settings)
+    feed = Feed(source, "responses", out, settings.streaming)
+    index = LiveIndex(source, out, settings, feed)
 
     def handle(pages: DataFrame, tag: str) -> None:
         index.add(pages, tag)
         out.table("index_events").append(own_events(pages, "index"), tag)
 
-    feed = Feed(source, "responses", out, settings.streaming)
     feed.run("index", feed.rows.where(is_page()), handle)
     url, *fields = columns_of("search_index")
     return index.read().select(url, "fetch_id", *fields)
 
 
+def _can_teach(corpus: DataFrame, least: int) -> bool:
+    return labelled_by_declaration(corpus).dropna().limit(least).count() == least
+
+
 def _as_corpus(index: DataFrame) -> DataFrame:
     codes = F.array_remove(F.array_compact(F.transform("languages", language_code)), "")
     declared = F.transform(codes, lambda code: struct_of(code=code))

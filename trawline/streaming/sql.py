@@ -10,6 +10,17 @@ STREAM_FRONTIER = frontier_after_events("seq")
 
 STREAM_EXPIRE_CLAIMS = SETTLED_CLAIMS
 
+STREAM_SETTLE_FRONTIER = f"""
+WITH per_url AS (
+    SELECT url, last(result ORDER BY ended_at, claim_id) AS last_result,
+           max(ended_at) FILTER (result = 'acked') + to_minutes(5) AS due
+    FROM ({SETTLED_CLAIMS}) GROUP BY url)
+SELECT url, CASE WHEN last_result = 'acked' THEN 'FETCHED'
+                 WHEN last_result IS NOT NULL THEN 'ERROR' ELSE status END AS status,
+       coalesce(due, nextfetchdate) AS nextfetchdate, metadata, bucket, host, depth, last_result
+FROM frontier LEFT JOIN per_url USING (url)
+"""
+
 STREAM_CRAWL_METRICS = f"""
 SELECT {period_start("event_ts")} AS window_start, stage, status,
        count(DISTINCT seq) AS event_count
