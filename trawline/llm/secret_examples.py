@@ -57,7 +57,8 @@ _PLAIN_STRINGS = """
     {word}/{word}/{word}/v{digit}/{word}
     {syllable*3}-{syllable*2}-{syllable*3}-{digit*4} com/{syllable*3}/{digit*4}/{syllable*3}
     {digit*4}-{digit*2}-{digit*2} {digit*3}-{digit*3}-{digit*4} {digit*22}
-    {digit}.{digit*2}.{digit*4} {syllable*3}.{syllable*2}{digit*2} {syllable*4}{digit*3} ------------------------
+    {digit}.{digit*2}.{digit*4} {syllable*3}.{syllable*2}{digit*2} {syllable*4}{digit*3}
+    ------------------------
 """.split()
 
 # What stands before and after a value, which "…" marks.
