@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -39,11 +39,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return GrowingTable(rows).newest
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that `build` returns, materialized. What it materialized on the way is removed."""
+    path = f"{_working_folder(spark)}/table-{uuid.uuid4().hex}"
+    with temporary_tables(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 class GrowingTable:
     """Materialized parts of one schema that can be read together, as a single scan."""
 
     def __init__(self, first: DataFrame) -> None:
-        self._folder = _temporary_folder.get() or shared_folder(first.sparkSession)
+        self._folder = _working_folder(first.sparkSession)
         self._reader = first.sparkSession.read.schema(first.schema)
         self._paths: list[str] = []
         self.add(first)
@@ -83,3 +92,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary_folder.reset(token)
         Location(spark, folder).remove()
+
+
+def _working_folder(spark: SparkSession) -> str:
+    return _temporary_folder.get() or shared_folder(spark)

@@ -12,7 +12,7 @@ from trawline.cluster.scratch import materialize
 from trawline.functions.content import body_text
 from trawline.functions.markup import Needs
 from trawline.functions.responses import is_page
-from trawline.operators.merging import is_large
+from trawline.operators.merging import PARSING_COST, is_large
 from trawline.operators.pages import (
     ACCEPTED,
     NO_CONTENT,
@@ -107,7 +107,7 @@ def enrich_pages(
     reduced = judged.select("url", "timestamp_ms", "rendering_hash", version)
     rendered = materialize(latest_renderings(reduced))
     pages = spread(responses.where(is_page()), "fetch_id")
-    if is_large(pages):
+    if is_large(pages, PARSING_COST):
         pages = _without_overruled_bodies(pages, rendered)
     raw = read_versions(screen_pages(pages, settings), settings).select(
         "fetch_id", "url", "fetched_at", "metadata", F.struct(*VERSION_COLUMNS).alias("raw")

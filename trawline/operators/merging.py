@@ -9,11 +9,13 @@ from trawline.operators.sieve import Sieve
 
 # Below this size, shuffling a table costs less than finding out which rows need it.
 LARGE_TABLE_BYTES = 1024**3
+# About how many times dearer it is to parse a stored page than to shuffle it.
+PARSING_COST = 100
 
 
-def is_large(table: DataFrame) -> bool:
-    """Whether it pays to spare the table a shuffle."""
-    return stored_bytes(table) >= LARGE_TABLE_BYTES
+def is_large(table: DataFrame, cost: int = 1) -> bool:
+    """Whether it pays to spare the table some work that is `cost` times as dear as a shuffle."""
+    return stored_bytes(table) * cost >= LARGE_TABLE_BYTES
 
 
 def merge_by_key(
@@ -35,6 +37,6 @@ def merge_by_key(
     return merge(sieve.passed(table), changes).unionByName(untouched)
 
 
-def concerned(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+def concerned(table: DataFrame, keys: DataFrame, column: str, cost: int = 1) -> DataFrame:
     """At least the table's rows that have one of the keys: of a large table, few others."""
-    return Sieve(keys, column).passed(table) if is_large(table) else table
+    return Sieve(keys, column).passed(table) if is_large(table, cost) else table

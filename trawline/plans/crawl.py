@@ -27,10 +27,9 @@ from trawline.operators.discovery import (
     with_is_own,
 )
 from trawline.operators.frontier import apply_events
-from trawline.operators.merging import concerned
+from trawline.operators.merging import PARSING_COST, concerned
 from trawline.operators.politeness import check_robots, robots_directives
 from trawline.operators.ranking import earliest_per, latest_per
-from trawline.operators.sieve import Sieve
 from trawline.plans.fetching import publish_fetch_lists
 from trawline.plans.frontier import due_urls
 from trawline.plans.index import RecordBuilder, growing_index
@@ -73,7 +72,7 @@ class _Crawl:
     def discoveries(self, responses: DataFrame, visits: DataFrame, follow_links: bool) -> DataFrame:
         """The URLs that the chosen among the responses lead to, as `admit` returns them."""
         limits, admission = self._settings.extraction, self._settings.admission
-        likely = Sieve(visits, "fetch_id").passed(responses)
+        likely = concerned(responses, visits, "fetch_id", PARSING_COST)
         found = response_discoveries(likely, limits.max_body_bytes)
         if follow_links:
             links = link_discoveries(spread(likely, "fetch_id"), limits, admission.max_outlinks)

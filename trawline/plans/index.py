@@ -14,8 +14,8 @@ from trawline.operators.index import (
     draft_versions,
     upsert_records,
 )
+from trawline.operators.merging import PARSING_COST, concerned
 from trawline.operators.ranking import earliest_per, latest_per
-from trawline.operators.sieve import Sieve
 from trawline.plans.steps import corpus_models
 from trawline.settings import DEFAULTS, PAGE_LIMITS, Settings
 from trawline.sources.inputs import Source, read_optional, read_state, read_table
@@ -58,8 +58,8 @@ class RecordBuilder:
 
     def drafts(self, responses: DataFrame, chosen: DataFrame) -> DataFrame:
         """The stored drafts of the chosen pages. Few other pages are parsed."""
-        pages = Sieve(chosen, "fetch_id").passed(responses.where(is_page()))
-        renderings = Sieve(chosen, "url").passed(self._renderings)
+        pages = concerned(responses.where(is_page()), chosen, "fetch_id", PARSING_COST)
+        renderings = concerned(self._renderings, chosen, "url", PARSING_COST)
         versions = draft_versions(pages, renderings, self._plans, self._settings.extraction)
         return materialize(choose_drafts(materialize(versions), chosen))
 
@@ -136,7 +136,7 @@ def append_new_index_records(
 ) -> DataFrame:
     """Index in create-only mode: add the earliest page of each URL that the index lacks.
 
-    Pages of indexed URLs are not parsed, and only the created records are written.
+    Pages of indexed URLs are sieved out before parsing, and only the created records are written.
     """
     out = Output(spark, output)
     builder = RecordBuilder(source, out, settings)
