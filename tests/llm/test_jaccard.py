@@ -54,7 +54,7 @@ def test_groups_and_pairs_are_exact(spark, monkeypatch, n, threshold):
     assert_same_rows(join.pairs().select("left_id", "right_id"), between_sets)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, monkeypatch):
     eleven, long = "a b c d e f g h i j k", " ".join(map(str, range(200_000)))
     expected = [
         (1, None, 0, 1),
@@ -78,6 +78,7 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, f"{SCHEMA}, id int, redundant_id string")
     assert_same_rows(JaccardJoin(docs, 3, 0.9).groups(), [(k, *rest) for k, _, *rest in expected])
 
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     kept = drop_near_duplicates(docs.union(docs.where("doc_id = 4")), 3, 0.9)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id"), [[key] for key, *_, least in expected if key == least])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.brute_force import cosine, has_direction
 from tests.tables import assert_same_rows
-from trawline.llm.neighbours import NeighbourIndex, _sample
+from trawline.llm.neighbours import NeighbourIndex
 from trawline.llm.queries import nearest_embeddings
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -46,7 +46,7 @@ def test_clusters_need_few_leaves_and_unaudited_queries_fare_as_well(spark):
     found = index.search(table.where(F.col("vec_id") % 20 == 0), 5, audit_queries=100).collect()
     assert recall_of(found, vectors, range(0, 4200, 20), 5) >= 0.9
     assert [row.vec_id for row in sorted(found) if row.query_id == 60] == [0, 3, 6, 9, 12]
-    assert index._audit(_sample(index._rows, 4200, 50), 5, 0.95).leaves <= 8
+    assert index._audit(index._rows.where("id % 80 = 1").toArrow(), 5, 0.95).leaves <= 8
 
 
 def test_odd_rows(spark):

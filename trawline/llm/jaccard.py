@@ -31,16 +31,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.cluster.parallel import spread
-from trawline.cluster.scratch import materialize
+from trawline.cluster.scratch import materialize, materialize_only
 from trawline.llm.batches import map_batches, per_batch, whole_text
 from trawline.llm.components import connected_components, with_components
-from trawline.llm.joins import (
-    blocks_for,
-    broadcast_if_small,
-    grid_sides,
-    one_row_per_id,
-    unused_name,
-)
+from trawline.llm.joins import blocks_for, grid_sides, join_by_id, one_row_per_id
 from trawline.llm.prefixes import COUNTER_BITS, least_difference, with_prefixes
 from trawline.llm.words import sets_of, shingles
 from trawline.operators.ranking import earliest_per
@@ -227,8 +221,8 @@ class JaccardJoin:
             return pa.array([[len(np.intersect1d(a, b, True)), len(a) + len(b)] for a, b in sets])
 
         ends = pairs.select("left", "left_salt").union(pairs.select("right", "right_salt"))
-        wanted = broadcast_if_small(materialize(ends.toDF("id", "salt").distinct()))
-        texts = self._texts.join(wanted, "id").select("id", "salt", whole_text("text")).distinct()
+        wanted = join_by_id(self._texts, materialize(ends.toDF("id", "salt").distinct()), "id")
+        texts = wanted.select("id", "salt", whole_text("text")).distinct()
         for end in ("left", "right"):
             pairs = pairs.join(texts.toDF(end, f"{end}_salt", f"{end}_text"), [end, f"{end}_salt"])
         both = F.col("left_text"), F.col("right_text")
@@ -250,13 +244,13 @@ def drop_near_duplicates(
     Of rows that repeat that id, the one with the least text stays. Documents without words or
     without an id link with nothing, so they stay.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    groups = JaccardJoin(texts, n, threshold, "id").groups()
-    name = unused_name(docs, "redundant_id")
-    redundant = groups.where(F.col("id") != F.col("component_id")).select(F.col("id").alias(name))
-    redundant = broadcast_if_small(materialize(redundant))
-    unique = one_row_per_id(docs, id_column, [text_column])
-    return unique.join(redundant, F.col(id_column) == F.col(name), "left_anti")
+
+    def find_redundant() -> DataFrame:
+        groups = JaccardJoin(docs, n, threshold, id_column, text_column).groups()
+        return groups.where(F.col(id_column) != F.col("component_id")).select(id_column)
+
+    redundant = materialize_only(docs.sparkSession, find_redundant)
+    return join_by_id(one_row_per_id(docs, id_column, [text_column]), redundant, id_column, "anti")
 
 
 def _probing_from_outside(members: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trawline.cluster.scratch import materialize
 from trawline.operators.ranking import earliest_per
+from trawline.operators.sieve import Sieve
 
 MAX_BROADCAST_BYTES = 96 * 1024 * 1024
 _HASH_ENTRY_BYTES = 48
@@ -18,12 +19,28 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
     A larger one is returned as it is, for a shuffle join whose hot keys adaptive execution splits.
     """
-    row_bytes = F.lit(_HASH_ENTRY_BYTES + _FIELD_BYTES * len(stored.columns)).cast("long")
-    for name, kind in stored.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _is_small(stored) else stored
+
+
+def join_by_id(rows: DataFrame, stored: DataFrame, id_column: str, how: str = "inner") -> DataFrame:
+    """An inner, semi or anti join of wide rows with a stored list of some of their ids.
+
+    A small list is broadcast. With a larger one, only the rows that pass its sieve are shuffled.
+    """
+    stored = stored.withColumn(id_column, F.col(id_column).cast(rows.schema[id_column].dataType))
+    if _is_small(stored):
+        joined = rows.join(F.broadcast(stored), id_column, how)
+    else:
+        sieve = Sieve(stored, id_column)
+        joined = sieve.passed(rows).join(stored, id_column, how)
+        joined = sieve.stopped(rows).unionByName(joined) if how == "anti" else joined
+    return joined if how == "inner" else joined.to(rows.schema)
+
+
+def hash_sample(rows: DataFrame, limit: int, key: str, count: int | None = None) -> DataFrame:
+    """At most `limit` of `count` rows, by the hash of a key. Each task sends on only its share."""
+    draw = F.pmod(F.xxhash64(key), F.lit(count or rows.count() or 1))
+    return rows.where(draw < limit).orderBy(draw, *rows.columns).limit(limit)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -62,14 +79,20 @@ def one_row_per_id(rows: DataFrame, id_column: str, order: Sequence[str]) -> Dat
 
     Only the ids and the repeating rows are shuffled.
     """
-    name = unused_name(rows, "repeated_id")
-    counts = rows.groupBy(F.col(id_column).alias(name)).count()
-    repeated = materialize(counts.where(F.col("count") > 1).select(name).dropna())
+    counts = rows.groupBy(F.col(id_column).alias("id")).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("id").dropna().toDF(id_column))
     if repeated.isEmpty():
         return rows
-    repeated, is_repeated = broadcast_if_small(repeated), F.col(id_column) == F.col(name)
-    packed = rows.join(repeated, is_repeated, "left_semi").select(F.struct("*").alias("row"))
+    packed = join_by_id(rows, repeated, id_column, "semi").select(F.struct("*").alias("row"))
     row = F.col("row")
     ranking = [*(row[column].asc_nulls_last() for column in order), F.to_json(row)]
     firsts = earliest_per(packed.withColumn("id", row[id_column]), ["id"], ranking)
-    return rows.join(repeated, is_repeated, "left_anti").union(firsts.select("row.*"))
+    return join_by_id(rows, repeated, id_column, "anti").union(firsts.select("row.*"))
+
+
+def _is_small(stored: DataFrame) -> bool:
+    row_bytes = F.lit(_HASH_ENTRY_BYTES + _FIELD_BYTES * len(stored.columns)).cast("long")
+    for name, kind in stored.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES

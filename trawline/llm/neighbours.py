@@ -27,7 +27,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from trawline.cluster.scratch import materialize
 from trawline.llm.batches import lengths_of, lists_of, map_batches, per_batch, ranks_in_runs
-from trawline.llm.joins import blocks_for, broadcast_if_small, grid_sides, one_row_per_id
+from trawline.llm.joins import (
+    blocks_for,
+    broadcast_if_small,
+    grid_sides,
+    hash_sample,
+    one_row_per_id,
+)
 from trawline.llm.projection_forest import ProjectionForest
 from trawline.llm.vectors import cosines, is_usable, matrix_of, units_of
 
@@ -65,7 +71,8 @@ class NeighbourIndex:
         self._block_rows = block_rows
         self._rows = self._usable(vectors)
         count = self._rows.count()
-        sample = _sample(self._rows, count, sample_rows)["vector"].combine_chunks()
+        drawn = hash_sample(self._rows, sample_rows, "id", count).toArrow()
+        sample = drawn["vector"].combine_chunks()
         width = np.bincount(lengths_of(sample), minlength=1).argmax()
         leaves = min(math.sqrt(count) / 2, len(sample) / _SAMPLE_ROWS_PER_LEAF)
         depth = int(math.log2(max(leaves, 1)))
@@ -84,7 +91,7 @@ class NeighbourIndex:
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("k must be at least 1, and the recall above 0 and at most 1")
         queries = materialize(self._usable(queries))
-        audit = self._audit(_sample(queries, queries.count(), audit_queries), k, recall)
+        audit = self._audit(hash_sample(queries, audit_queries, "id").toArrow(), k, recall)
         found = self._rerank(self._routed(queries, audit.leaves, k), k)
         return _best(found, k).select(
             "query_id",
@@ -191,12 +198,6 @@ class NeighbourIndex:
         return cells.applyInArrow(rerank, from_arrow_schema(_FOUND))
 
 
-def _sample(rows: DataFrame, count: int, limit: int) -> pa.Table:
-    """At most `limit` of `count` rows, by the hash of their id. Each task sends only its share."""
-    draw = F.pmod(F.xxhash64("id"), F.lit(max(count, 1)))
-    return rows.where(draw < limit).orderBy(draw, "id").limit(limit).toArrow()
-
-
 def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> list[np.ndarray]:
     """The places of each query and of its `k` nearest rows, and their exact scores."""
     found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawline.cluster.scratch import materialize
+from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.llm.batches import lists_of, per_batch, whole_text
 from trawline.llm.boosting import BoostedTrees, Boosting, fit_trees
-from trawline.llm.joins import broadcast_if_small
+from trawline.llm.joins import hash_sample, join_by_id
 from trawline.llm.text_statistics import STATISTICS, text_statistics
 
 
@@ -43,12 +43,12 @@ def fit_quality_model(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
     known = known.where(F.col("label").isin(0, 1)).join(texts.select("id"), "id", "left_semi")
-    by_hash = [F.xxhash64("id"), "id", "label"]
-    sample = materialize(known.distinct().orderBy(*by_hash).limit(max_rows))
-
-    measured = per_batch(docs.sparkSession, statistics, pa.list_(pa.float64()), whole_text("text"))
-    rows = texts.join(broadcast_if_small(sample), "id").select("id", "label", measured.alias("row"))
-    table = rows.distinct().orderBy(*by_hash, "row").limit(max_rows).toArrow()
+    spark = docs.sparkSession
+    with temporary_tables(spark):
+        sample = materialize(hash_sample(materialize(known.distinct()), max_rows, "id"))
+        measured = per_batch(spark, statistics, pa.list_(pa.float64()), whole_text("text"))
+        rows = join_by_id(texts, sample, "id").select("id", "label", measured.alias("row"))
+        table = rows.distinct().orderBy("id", "label", "row").limit(max_rows).toArrow()
     values = table["row"].combine_chunks().flatten().to_numpy()
     return fit_trees(values.reshape(-1, len(STATISTICS)), table["label"].to_numpy(), boosting)
 

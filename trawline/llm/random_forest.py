@@ -11,7 +11,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trawline.cluster.scratch import materialize
 from trawline.functions.arrays import bind, struct_of
 from trawline.llm.literals import literal
 
@@ -51,14 +50,14 @@ class RandomForest:
 
 
 def fit_forest(rows: DataFrame, trees: int = 24, depth: int = 7, seed: int = 0) -> RandomForest:
-    """A forest for rows of a `key`, an array of `features` and a `label` of 0 or 1.
+    """A forest for stored rows of a `key`, an array of `features` and a `label` of 0 or 1.
 
     A node picks the cut with the least Gini impurity among a random half of the features. Only
     one row for each node is collected. Without rows, everything scores 1.
     """
     draw = F.pmod(F.xxhash64("key", "tree", F.lit(seed)), F.lit(2**30)) / 2**30
     weight = sum((draw > share).cast("int") for share in _DRAWN_AT_MOST)
-    drawn = materialize(rows).withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    drawn = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
     drawn = drawn.withColumn("weight", weight).where(F.col("weight") > 0)
 
     nodes: list[dict] = []

@@ -14,7 +14,9 @@ value or a label of 0 or 1 is ignored. A model trained on nothing masks every ca
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions.arrays import bind, struct_of
+from trawline.llm.joins import hash_sample
 from trawline.llm.random_forest import RandomForest, fit_forest
 from trawline.llm.secret_features import secret_features
 
@@ -42,10 +44,13 @@ def fit_secret_model(findings: DataFrame, max_rows: int = 100_000, **forest: int
     names = ["path", "before", "value", "after"]
     usable = findings.where(F.col("label").isin(0, 1) & F.col("value").isNotNull())
     usable = usable.select(*parts, F.col("label").cast("int")).toDF(*names, "label").distinct()
-    sample = usable.withColumn("key", F.xxhash64("*")).orderBy("key").limit(max_rows)
     features = secret_features(*map(F.col, names)).alias("features")
     tasks = findings.sparkSession.sparkContext.defaultParallelism
-    return fit_forest(sample.repartition(tasks).select("key", features, "label"), **forest)
+    with temporary_tables(findings.sparkSession):
+        keyed = materialize(usable.withColumn("key", F.xxhash64("*")))
+        sample = hash_sample(keyed, max_rows, "key")
+        rows = materialize(sample.repartition(tasks).select("key", features, "label"))
+        return fit_forest(rows, **forest)
 
 
 def candidates(text: Column) -> Column:
