@@ -24,6 +24,7 @@ KEY_BLOCK = f"-----BEGIN RSA PRIVATE KEY-----\n{made_up(64)}\nAb==\n-----END RSA
 SECRETS = [
     ('größe 😀 token = "{}" rest', HEX),
     ("deploy with {} today", f"ghp_{made_up(36)}"),
+    ("some words {} more words", f"AKIA{made_up(16, string.ascii_uppercase)}"),
     ("aws_secret_access_key={}", made_up(40)),
     ("db:\n  password: {}\n", "t7#Lq9!xPz2"),
     ("mysql://root:{}@db.invalid/shop", made_up(14)),

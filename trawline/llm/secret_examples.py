@@ -19,6 +19,8 @@ _POOLS = {
     "hex": list("0123456789abcdef"),
     "HEX": list("0123456789ABCDEF"),
     "digit": list(string.digits),
+    "LETTER": list(string.ascii_uppercase),
+    "letter": list(string.ascii_letters),
     "base32": list(string.ascii_uppercase + "234567"),
     "base62": list(string.ascii_letters + string.digits),
     "base64": list(string.ascii_letters + string.digits + "+/"),
@@ -34,7 +36,7 @@ _POOLS["SYLLABLE"] = [syllable.upper() for syllable in _POOLS["syllable"]]
 _ISSUED_KEYS = """
     AKIA{base32*16} AIza{base62*35} ghp_{base62*36} glpat-{base62*20} sk_live_{base62*24}
     sk-{base62*48} hf_{base62*34} xoxb-{digit*12}-{digit*12}-{base62*24}
-    eyJ{base62*33}.eyJ{base62*60}.{base62*43}
+    AKIA{LETTER*16} ASIA{LETTER*16} glpat-{letter*20} eyJ{base62*33}.eyJ{base62*60}.{base62*43}
 """.split() + ["-----BEGIN PRIVATE KEY-----\n{base64*64}\n{base64*64}\n-----END PRIVATE KEY-----"]
 _RANDOM_STRINGS = """
     {hex*24} {hex*32} {hex*40} {hex*64} {HEX*32} {HEX*40} {base62*20} {base62*32} {base64*40}
