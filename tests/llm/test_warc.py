@@ -95,7 +95,8 @@ def test_readers_see_no_unfinished_file_and_refuse_a_damaged_one(spark, tmp_path
 
     with pytest.raises(OSError, match="executor lost"):
         write_file(str(tmp_path), "part-00000-00000", interrupted())
-    assert not list(tmp_path.glob("*.warc.gz"))
+    assert not files_in(tmp_path)
+    write_file(str(tmp_path), "part-00000-00000", [b"a file that no manifest lists"])
     write_warc(spark.createDataFrame([(1, "https://a.example/", "intact")], SCHEMA), tmp_path)
     assert read_warc(spark, tmp_path).count() == 1
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.cluster.parallel import spread
-from trawline.cluster.scratch import materialize, new_folder
+from trawline.cluster.scratch import materialize, materialize_only, new_folder
 from trawline.cluster.storage import Location
 from trawline.llm import bpe
 from trawline.llm.boosting import BoostedTrees
@@ -81,7 +81,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.93 within its label, and whether it is `kept`."""
-    groups = embedding_groups(read_table(spark, folder, "embeddings"), 0.93, within=["label"])
+    vectors = read_table(spark, folder, "embeddings")
+    groups = materialize_only(spark, lambda: embedding_groups(vectors, 0.93, within=["label"]))
     return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
@@ -119,7 +120,8 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of texts whose 3-word shingles have a Jaccard similarity of 0.9."""
-    return JaccardJoin(read_table(spark, folder, "documents"), n=3, threshold=0.9).groups()
+    docs = read_table(spark, folder, "documents")
+    return materialize_only(spark, lambda: JaccardJoin(docs, n=3, threshold=0.9).groups())
 
 
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:

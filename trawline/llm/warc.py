@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.cluster.scratch import materialize
+from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.llm.batches import map_rows, whole_text
 from trawline.llm.literals import literal
 from trawline.llm.warc_records import (
@@ -104,23 +104,15 @@ def write_warc(
         F.coalesce(F.col(html_column).cast("binary"), F.lit(b"")),
     ).toDF("url", "id", "date", "payload")
     records = records.withColumn("fingerprint", F.unhex(F.sha2("payload", 256)))
-    keys = materialize(records.select(*_KEY, F.length("payload").alias("bytes")))
-
-    cuts = _cuts(keys, file_bytes)
-    marks = _revisit_marks(keys.where(F.col("bytes") >= min_revisit_bytes))
-    ordered = (
-        records.unionByName(marks, allowMissingColumns=True)
-        .withColumn("shard", _shard(cuts))
-        .repartitionById(len(cuts) + 1, "shard")
-        .sortWithinPartitions("url", F.asc_nulls_last("id"), *_KEY[2:], F.isnull("original"))
-    )
 
     def write_shards(rows: Iterator[dict]) -> Iterator[dict]:
         for shard, own in groupby(rows, itemgetter("shard")):
             yield from _write_shard(folder, shard, _records_of(own), file_bytes)
 
-    folder = str(folder)
-    return _manifest(pages.sparkSession, folder).publish(map_rows(ordered, write_shards, _MANIFEST))
+    spark, folder = pages.sparkSession, str(folder)
+    with temporary_tables(spark):
+        ordered = _in_shards(records, file_bytes, min_revisit_bytes)
+        return _manifest(spark, folder).publish(map_rows(ordered, write_shards, _MANIFEST))
 
 
 def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
@@ -149,6 +141,19 @@ def _manifest(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/manifest", "json")
 
 
+def _in_shards(records: DataFrame, file_bytes: int, min_revisit_bytes: int) -> DataFrame:
+    """The records in order, a partition for each `shard`, each after any marks that it has."""
+    keys = materialize(records.select(*_KEY, F.length("payload").alias("bytes")))
+    cuts = _cuts(keys, file_bytes)
+    marks = _revisit_marks(keys.where(F.col("bytes") >= min_revisit_bytes))
+    return (
+        records.unionByName(marks, allowMissingColumns=True)
+        .withColumn("shard", _shard(cuts))
+        .repartitionById(len(cuts) + 1, "shard")
+        .sortWithinPartitions("url", F.asc_nulls_last("id"), *_KEY[2:], F.isnull("original"))
+    )
+
+
 def _revisit_marks(keys: DataFrame) -> DataFrame:
     """The keys of the pages whose payload comes more than once, with its `original`."""
     first = F.min(F.struct(F.isnull("id").alias("lacks_id"), "id", "url", "date"))

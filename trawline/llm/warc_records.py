@@ -75,10 +75,15 @@ def write_file(folder: str, stem: str, records: Iterable[bytes]) -> dict:
     files, root = _open_folder(folder)
     files.create_dir(root)
     temporary, digest, size = f"{root}/.{stem}.{uuid.uuid4().hex}.open", hashlib.sha256(), 0
-    with files.open_output_stream(temporary, None, _BUFFER_BYTES) as stream:
-        for record in records:
-            size += stream.write(record)
-            digest.update(record)
+    stream = files.open_output_stream(temporary, None, _BUFFER_BYTES)
+    try:
+        with stream:
+            for record in records:
+                size += stream.write(record)
+                digest.update(record)
+    except Exception:
+        files.delete_file(temporary)
+        raise
     name = f"{stem}-{digest.hexdigest()[:32]}.warc.gz"
     if files.get_file_info(f"{root}/{name}").is_file:
         files.delete_file(temporary)
