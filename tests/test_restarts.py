@@ -171,7 +171,10 @@ def test_claims_are_written_once_even_if_a_late_row_overturns_them(spark, tmp_pa
     assert_same_rows(so_far.select("url", "result"), [("a", "expired")])
     assert_same_rows(Output(spark, tmp_path).table("open_claims").read(), [[other["claim_id"]]])
     feed.add([acknowledged, claimed])
-    settled = stream_expire_claims(spark, feed.source, tmp_path, LAST_RUN)
+    for _ in range(2):
+        settled = stream_expire_claims(spark, feed.source, tmp_path, LAST_RUN)
+    still_open = Output(spark, tmp_path).table("open_claims")
+    assert (still_open.version, still_open.read().count()) == (4, 0)
 
     expected = [("a", "acked", at(20)), ("b", "expired", at(5300))]
     written = spark.read.parquet(*Output(spark, tmp_path).table("settled_claims").folders())

@@ -44,7 +44,9 @@ class ClaimBook:
     @property
     def closing_tag(self) -> str:
         """The tag under which to `close` the book after the batches that it has had."""
-        return f"closing-{self._open.version}"
+        version = self._open.version
+        is_closed = self._open.has(f"closing-{version}")
+        return f"closing-{version if is_closed else version + 1}"
 
     def known(self) -> DataFrame:
         """The current row of every claim in `provisional_claims`."""
@@ -74,7 +76,9 @@ class ClaimBook:
         """Make every verdict final, because the log has ended, and return the changed claims."""
         undecided = self.known().where(~F.col("is_final"))
         no_rows = empty_table(undecided.sparkSession, "claim_log")
-        return self._revise(undecided, no_rows, None, self.closing_tag)
+        changed = self._revise(undecided, no_rows, None, self.closing_tag)
+        self._open.publish(self._none.select("claim_id"), self.closing_tag)
+        return changed
 
     def _open_ids(self) -> DataFrame:
         return (self._open.read() if self._open.version else self._none).select("claim_id")
