@@ -84,7 +84,7 @@ def test_odd_rows(spark, model):
     assert scan(spark, model, []) == []
 
 
-def test_reviewed_findings_teach_the_model_about_paths(spark):
+def test_labelled_findings_teach_the_model_about_paths(spark):
     text = F.lit(f'token = "{HEX}"')
     [[[found]]] = spark.range(1).select(candidates(text)).collect()
     rows = [
@@ -92,15 +92,15 @@ def test_reviewed_findings_teach_the_model_about_paths(spark):
         for n in range(30)
         for folder, label in (("tests", 0), ("src", 1), ("src", None))
     ]
-    reviewed = spark.createDataFrame([*rows, (None,) * 5], SCHEMAS["secret_findings"])
-    taught = fit_secret_model(reviewed, trees=8, depth=2)
-    assert taught == fit_secret_model(reviewed.union(reviewed).repartition(3), trees=8, depth=2)
+    labelled = spark.createDataFrame([*rows, (None,) * 5], SCHEMAS["secret_findings"])
+    taught = fit_secret_model(labelled, trees=8, depth=2)
+    assert taught == fit_secret_model(labelled.union(labelled).repartition(3), trees=8, depth=2)
     docs = spark.createDataFrame([["tests/x.py"], ["src/x.py"]], "p string")
     docs = docs.withColumn("text", text)
     scanned = scan_secrets(docs, taught, threshold=0, path_column="p").collect()
     in_tests, in_sources = (row.secrets.findings[0].score for row in scanned)
     assert in_tests < 0.5 < in_sources
-    assert scan_secrets(docs, fit_secret_model(reviewed.limit(0))).first().secrets.findings
+    assert scan_secrets(docs, fit_secret_model(labelled.limit(0))).first().secrets.findings
 
 
 def test_the_report_of_a_corpus_finds_its_tokens_and_nothing_else(
