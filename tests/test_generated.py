@@ -58,7 +58,7 @@ def test_summaries_are_closer_to_the_text_than_its_opening(spark, crawl, tables)
     assert mean(picked_fit) >= 1.15 * mean(opening_fit)
 
 
-@pytest.mark.parametrize("height", [12, 35, 70, 400])
+@pytest.mark.parametrize("height", [12, 70, 400, 900])
 @pytest.mark.parametrize("themes", [1, 3])
 def test_sentence_weights_agree_with_a_full_decomposition(height, themes):
     random = np.random.default_rng(7)

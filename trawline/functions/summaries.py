@@ -16,10 +16,13 @@ from trawline.functions.text import is_filled, non_empty, snippet
 
 _WORD = re.compile(r"[^\W_]+")
 _TOPICS = 3
-# The space that is searched for topics starts with so many vectors, grows by so many in a step,
-# and is cut back to the best ones when it has grown to the last number.
-_FIRST_VECTORS, _NEW_VECTORS, _MOST_VECTORS = 32, 8, 96
+# The space that is searched for topics grows by so many vectors in a step, and is cut back to the
+# best ones when it has grown to the last number.
+_NEW_VECTORS, _KEPT_VECTORS, _MOST_VECTORS = 4, 16, 64
+# Up to so many sentences, it is cheaper to start with the whole space and be done in one step.
+_WHOLE_SPACE = 200
 _TOLERANCE = 1e-11
+_MAX_DENSE_CELLS = 500_000
 
 
 def split_sentences(text: Column) -> Column:
@@ -60,39 +63,39 @@ def _pick(sentences: list[str], count: int) -> list[int]:
 def _topic_weights(rows: np.ndarray, terms: np.ndarray, height: int, width: int) -> np.ndarray:
     """Each sentence's squared length in the space of the leading singular vectors.
 
-    `rows` and `terms` are the coordinates of the words in the sentence-by-term count matrix, which
-    is never built. A block Krylov search runs until the topics have converged. Only topics that
-    are all but equally strong need restarts; any mix of these is as good as another, so each
-    restart asks for a little less precision.
+    `rows` and `terms` are the coordinates of the words in the sentence-by-term count matrix. A
+    block Krylov search runs until the topics have converged. Only topics that are all but equally
+    strong need many restarts; any mix of these is as good as another, so each restart asks for a
+    little less precision.
     """
-    to_terms, to_sentences = _summing(rows, terms, width), _summing(terms, rows, height)
-    basis = images = np.empty((height, 0))
-    fresh = np.random.default_rng(0).standard_normal((height, min(height, _FIRST_VECTORS)))
-    tolerance = _TOLERANCE
+    multiply, tolerance = _overlap_product(rows, terms, height, width), _TOLERANCE
+    if height <= _WHOLE_SPACE:
+        basis = np.eye(height)
+    else:
+        basis = np.linalg.qr(np.random.default_rng(0).standard_normal((height, _NEW_VECTORS)))[0]
+    images = multiply(basis)
     while True:
-        fresh = np.linalg.qr(np.hstack([basis, fresh]))[0][:, basis.shape[1] :]
-        basis = np.hstack([basis, fresh])
-        images = np.hstack([images, to_sentences(to_terms(fresh))])
         strengths, rotation = np.linalg.eigh(basis.T @ images)
         topics = basis @ rotation[:, -_NEW_VECTORS:]
-        fresh = images @ rotation[:, -_NEW_VECTORS:] - topics * strengths[-_NEW_VECTORS:]
-        error = np.abs(fresh[:, -_TOPICS:]).max() / strengths[-1]
-        if error <= tolerance or basis.shape[1] == height:
+        errors = images @ rotation[:, -_NEW_VECTORS:] - topics * strengths[-_NEW_VECTORS:]
+        if np.abs(errors[:, -_TOPICS:]).max() <= tolerance * strengths[-1]:
             return topics[:, -_TOPICS:] ** 2 @ strengths[-_TOPICS:]
         if basis.shape[1] >= _MOST_VECTORS:
-            best = rotation[:, -_FIRST_VECTORS:]
+            best = rotation[:, -_KEPT_VECTORS:]
             basis, images, tolerance = basis @ best, images @ best, 2 * tolerance
+        fresh = np.linalg.qr(np.hstack([basis, errors]))[0][:, basis.shape[1] :]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
 
 
-def _summing(sources: np.ndarray, targets: np.ndarray, size: int) -> Callable:
-    """The product with a matrix of `size` rows that has a 1 for each target and source."""
-    order = np.argsort(targets, kind="stable")
-    present, starts = np.unique(targets[order], return_index=True)
-    sources = sources[order]
+def _overlap_product(rows: np.ndarray, terms: np.ndarray, height: int, width: int) -> Callable:
+    """The product with the count matrix times its transpose. A large matrix is never built."""
+    if height * max(height, width) <= _MAX_DENSE_CELLS:
+        cells = np.bincount(rows * width + terms, np.ones(len(rows)), height * width)
+        counts = cells.reshape(height, width)
+        return (counts @ counts.T).dot
 
-    def multiply(vectors: np.ndarray) -> np.ndarray:
-        product = np.zeros((size, vectors.shape[1]))
-        product[present] = np.add.reduceat(vectors[sources], starts)
-        return product
+    def through_terms(vectors: np.ndarray) -> np.ndarray:
+        per_term = (np.bincount(terms, vector[rows], width) for vector in vectors.T)
+        return np.column_stack([np.bincount(rows, each[terms], height) for each in per_term])
 
-    return multiply
+    return through_terms
