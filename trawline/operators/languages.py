@@ -20,7 +20,7 @@ from trawline.sources.schemas import SCHEMAS
 LANGUAGES_PER_BLOCK = 200
 
 # For each piece, the log of its likelihood summed over a block's languages; and the
-# log-likelihoods of those languages that are among the best for any piece.
+# log-likelihoods of those languages that would be likely for a piece if there were no other block.
 _CANDIDATE = pa.struct({"language": pa.string(), "scores": pa.list_(pa.float64())})
 _BLOCK_SCORES = pa.struct({"totals": pa.list_(pa.float64()), "candidates": pa.list_(_CANDIDATE)})
 
@@ -28,6 +28,7 @@ _LEADING_LINES = 3
 _SMOOTHING = 0.1
 # Each letter is in three trigrams, so their evidence is counted a third.
 _OVERLAP = 3
+_ROUNDING = 1e-9
 
 
 def trigram_counts(labelled: DataFrame) -> DataFrame:
@@ -79,15 +80,15 @@ class LanguageDetector:
         """
         lines = F.slice(F.filter(F.split(text, "\n"), is_filled), 1, _LEADING_LINES)
         pieces = F.concat(F.array(head(text, settings.language_input_chars)), lines)
-        block, limit = self._first_block, settings.max_languages
-        scored, stored = rows.withColumn("scores", F.array(block.scores(pieces, limit))), None
+        block = self._first_block
+        scored, stored = rows.withColumn("scores", F.array(block.scores(pieces, settings))), None
         while len(block.languages) == LANGUAGES_PER_BLOCK:
             superseded, stored = stored, GrowingTable(scored)
             if superseded:
                 superseded.discard()
                 block.weights.destroy()
             block = self._block(*self._counts_after(block.languages[-1]))
-            more = F.array_append("scores", block.scores(pieces, limit))
+            more = F.array_append("scores", block.scores(pieces, settings))
             scored = stored.newest.withColumn("scores", more)
         likely = _likely(F.array_compact("scores"), settings)
         return scored.withColumn("likely", likely).drop("scores")
@@ -117,9 +118,10 @@ class _Block(NamedTuple):
     languages: list[str]
     weights: Broadcast
 
-    def scores(self, pieces: Column, limit: int) -> Column:
+    def scores(self, pieces: Column, settings: Extraction) -> Column:
         """The `_BLOCK_SCORES` of the pieces that have letters; null without any."""
         languages, weights = self
+        least = settings.min_language_probability
 
         def score_languages(texts: list[str] | None) -> tuple | None:
             buckets = [each for each in map(text_buckets, texts or []) if len(each)]
@@ -127,9 +129,9 @@ class _Block(NamedTuple):
                 return None
             evidence = (weights.value.take(each, axis=1) for each in buckets)
             scores = np.array([each.sum(axis=1, dtype=float) for each in evidence])
-            best = np.unique(np.argsort(scores, kind="stable")[:, -limit:])
-            candidates = [(languages[i], scores[:, i].tolist()) for i in best]
-            return np.logaddexp.reduce(scores, axis=1).tolist(), candidates
+            totals = np.logaddexp.reduce(scores, axis=1)
+            likely = np.flatnonzero(np.exp(scores.T - totals).max(axis=1) >= least - _ROUNDING)
+            return totals.tolist(), [(languages[i], scores[:, i].tolist()) for i in likely]
 
         return per_row(score_languages, _BLOCK_SCORES, pieces)
 
