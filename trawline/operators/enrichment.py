@@ -41,9 +41,17 @@ NOTE_COLUMNS = (
 
 def as_pages(rendered_pages: DataFrame) -> DataFrame:
     """Stored renderings as pages, with a hash of each that breaks ties between equal times."""
-    renderings = spread(rendered_pages, F.xxhash64("url", "timestamp_ms"))
-    renderings = renderings.withColumnRenamed("html_content", "html")
-    return renderings.withColumn("rendering_hash", F.xxhash64("html", "fetch_metadata"))
+    renderings = spread(_with_hash(rendered_pages), "rendering_hash")
+    return renderings.withColumnRenamed("html_content", "html")
+
+
+def both_as_pages(responses: DataFrame, rendered_pages: DataFrame, limits: Extraction) -> DataFrame:
+    """The screened pages and the renderings, which have no `fetch_id`, for one pass over both."""
+    renderings = _with_hash(rendered_pages).withColumn("status_code", F.lit(ACCEPTED))
+    both = responses.unionByName(renderings, allowMissingColumns=True)
+    screened = screen_pages(spread(both, F.coalesce("fetch_id", "rendering_hash")), limits)
+    reason = F.when(F.isnotnull("fetch_id"), F.col("reject_reason"))
+    return screened.withColumns({"html": F.nvl("html", "html_content"), "reject_reason": reason})
 
 
 def latest_renderings(reduced: DataFrame) -> DataFrame:
@@ -115,6 +123,10 @@ def enrich_pages(
     return choose_text(raw.join(rendered, "url", "left"))
 
 
+def _with_hash(rendered_pages: DataFrame) -> DataFrame:
+    return rendered_pages.withColumn("rendering_hash", F.xxhash64(*rendered_pages.columns))
+
+
 def _without_overruled_bodies(pages: DataFrame, rendered: DataFrame) -> DataFrame:
     """The pages, most of those whose text will come from a rendering with nothing left to parse."""
     overruling = rendered.where(F.col("rendered.outcome") == ACCEPTED)

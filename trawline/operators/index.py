@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.cluster.parallel import spread
 from trawline.functions.arrays import null_if_empty, struct_of
 from trawline.functions.markup import Needs
 from trawline.functions.phones import DialPlan
@@ -24,13 +23,13 @@ from trawline.operators.enrichment import (
     NOTE_COLUMNS,
     RAW,
     RENDERED,
-    as_pages,
+    VERSION_COLUMNS,
+    both_as_pages,
     choose_text,
     latest_renderings,
     read_versions,
 )
 from trawline.operators.merging import merge_by_key
-from trawline.operators.pages import screen_pages
 from trawline.settings import Extraction, Settings
 
 # The metadata keys under which a field mapping finds the notes on a page's extraction.
@@ -50,6 +49,8 @@ _DRAFTED = (
     *("content", "html_chars", "contact_us", "declared"),
     *("description", "description_source", "keywords", "keywords_source"),
 )
+_OF_RESPONSE = ("fetched_at", "metadata", "status_code", "charset")
+_OF_RAW_VERSION = sorted({*_OF_RESPONSE, *VERSION_COLUMNS, *_DRAFTED, "title", "page"})
 
 
 def draft_versions(
@@ -64,13 +65,13 @@ def draft_versions(
     """
     page = {name: first_value(getattr(settings.selectors, name)) for name in _PAGE_FIELDS}
     selectors = [each for name in _PAGE_FIELDS for each in getattr(settings.selectors, name)]
-    raw = screen_pages(spread(responses, "fetch_id"), settings)
-    versions = raw.unionByName(as_pages(rendered_pages), allowMissingColumns=True)
+    versions = both_as_pages(responses, rendered_pages, settings)
     # Both come from the response, so they are filled in once a version has been chosen.
     unknown = dict.fromkeys(("company_id", "fetch_metadata"), F.lit(None).cast("string"))
     needs = document_needs(settings.selectors) | Needs(["texts"], selectors)
     judged = read_versions(versions.withColumns(unknown), settings, needs, F.isnotnull("fetch_id"))
-    return draft_documents(judged, plans, settings, struct_of(**page))
+    drafts = draft_documents(judged, plans, settings, struct_of(**page))
+    return drafts.select("fetch_id", "url", "timestamp_ms", "rendering_hash", *_OF_RAW_VERSION)
 
 
 def choose_drafts(versions: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -79,9 +80,10 @@ def choose_drafts(versions: DataFrame, chosen: DataFrame) -> DataFrame:
     `versions` are stored `draft_versions`, and `chosen` has one `fetch_id` for each `url`.
     """
     is_raw, method = F.isnotnull("fetch_id"), F.col("method")
-    version = F.struct(*versions.columns)
-    raw = versions.where(is_raw).select("fetch_id", version.alias("raw"))
-    rendered = latest_renderings(versions.where(~is_raw)).select("url", version.alias("rendered"))
+    raw = versions.where(is_raw).select("fetch_id", F.struct(*_OF_RAW_VERSION).alias("raw"))
+    rendered = latest_renderings(versions.where(~is_raw)).select(
+        "url", F.struct("outcome", "title", *_DRAFTED).alias("rendered")
+    )
     pairs = chosen.select("url", "fetch_id").join(rendered, "url", "left").join(raw, "fetch_id")
 
     def drafted(name: str) -> Column:
