@@ -63,7 +63,7 @@ def test_the_stages_in_turn(spark, corpus, rows_of, monkeypatch):
 def test_odd_rows_and_further_columns_pass_through(spark, tmp_path, is_empty):
     spark.createDataFrame([], SCHEMAS["labels"]).write.parquet(table_path(tmp_path, "labels"))
     rows = [(None,) * 5, (1, "", None, None, None), *[(2, "same text", "en", None, 9)] * 2]
-    extra = {name: F.lit(name) for name in ("score", "id", "secrets", "plan", "size", "decoded")}
+    extra = {name: F.lit(name) for name in ("score", "id", "secrets", "plan", "size", "coded")}
     docs = spark.createDataFrame([] if is_empty else rows, SCHEMAS["documents"]).withColumns(extra)
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))

@@ -34,6 +34,7 @@ from trawline.llm.batches import (
 from trawline.llm.merges import Merges
 from trawline.llm.word_rules import BYTE_LETTERS, WordRules, bytes_of
 
+_ROUND_TRIP = pa.struct({"token_ids": pa.list_(pa.int32()), "decoded": pa.string()})
 _SPACE = ord(" ")
 _LAST_WHITE_SPACE = 0x3000
 _MAY_END_WHITE_SPACE = np.isin(
@@ -66,6 +67,22 @@ def decode(
     return rows.withColumn(output, text)
 
 
+def round_trip(
+    docs: DataFrame, codec: "Codec", text_column: str = "text", output: str = "coded"
+) -> DataFrame:
+    """The rows with a struct of their `token_ids` and the text `decoded` from these.
+
+    Unlike `encode` followed by `decode`, this keeps one Python worker busy for a task, not two.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], _ROUND_TRIP.names)
+
+    coded = per_batch(docs.sparkSession, there_and_back, _ROUND_TRIP, whole_text(text_column))
+    return docs.withColumn(output, coded)
+
+
 class Codec:
     """A byte-level BPE tokenizer as arrays, about as large as its file, that travel with tasks."""
 

@@ -31,7 +31,7 @@ SOURCE_WEIGHTS = (1, 2, 3)
 def token_digests(spark: SparkSession, folder: str, tokenizer: str = TOKENIZER_FILE) -> DataFrame:
     """Each document's number of tokens, and the SHA-256 of its ids and of their decoded text."""
     codec = bpe.Codec.from_file(tokenizer)
-    coded = bpe.decode(bpe.encode(_documents(spark, folder), codec), codec)
+    coded = bpe.round_trip(_documents(spark, folder), codec).select("doc_id", "coded.*")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return coded.select(
         "doc_id",
