@@ -53,10 +53,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row in place of its text, and the SHA-256 of what they decode to."""
-    codec, decoded = bpe.Codec.from_file(queries.TOKENIZER_FILE), unused_name(docs, "decoded")
-    coded = bpe.decode(bpe.encode(spread(docs, "doc_id"), codec), codec, output=decoded)
-    summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2(decoded, 256)}
-    return coded.withColumns(summary).drop("text", decoded)
+    codec, name = bpe.Codec.from_file(queries.TOKENIZER_FILE), unused_name(docs, "coded")
+    ids, decoded = F.col(name)["token_ids"], F.col(name)["decoded"]
+    columns = {
+        "token_ids": ids,
+        "n_tokens": F.size(ids).cast("long"),
+        "decoded_sha256": F.sha2(decoded, 256),
+    }
+    coded = bpe.round_trip(spread(docs, "doc_id"), codec, output=name)
+    return coded.withColumns(columns).drop("text", name)
 
 
 STAGES = [
