@@ -103,6 +103,21 @@ def test_a_crowd_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch)
     assert len(verified) == len(set(verified)) < 20 * len(docs)
 
 
+def test_pages_of_one_template_are_ruled_out_without_being_paired(spark, monkeypatch):
+    draw, candidates, probing = random.Random(5), JaccardJoin._candidates, []
+    template = fresh_words(draw, 102)
+    docs = [(n, " ".join(template + fresh_words(draw, 5 + n % 7))) for n in range(700)]
+
+    def counted(join, members):
+        probing.append(members.where("probes").count())
+        return candidates(join, members)
+
+    monkeypatch.setattr(JaccardJoin, "_candidates", counted)
+    groups = JaccardJoin(spark.createDataFrame(docs, SCHEMA), 3, 0.9).groups()
+    assert_same_rows(groups, [(n, 105 + n % 7, 0 if n % 7 < 2 else n) for n in range(700)])
+    assert probing[0] < 50 and probing[1] == 0
+
+
 def test_components_of_more_edges_than_a_task_may_hold(spark):
     draw = random.Random(4)
     chain = draw.sample(range(1000), 150)

@@ -41,6 +41,8 @@ from trawline.operators.ranking import earliest_per
 
 _POSTINGS = pa.schema(dict.fromkeys(["gram", "size", "id", "position"], pa.int64()))
 _MASK_BITS = 64
+# Sizes within a hundredth of each other are summed up together, so a bucket has few such classes.
+_SIZE_CLASSES_PER_E = 100
 
 
 class JaccardJoin:
@@ -85,7 +87,7 @@ class JaccardJoin:
         )
         around_anchors = connected_components(self._verify(with_anchors).select("left", "right"))
 
-        members = with_components(self._members.where(~is_anchor), around_anchors)
+        members = with_components(self._hopeful(self._members.where(~is_anchor)), around_anchors)
         remaining = self._candidates(_probing_from_outside(materialize(members)))
         remaining = materialize(remaining.join(with_anchors, ["left", "right"], "left_anti"))
         links = around_anchors.union(self.copies())
@@ -129,7 +131,8 @@ class JaccardJoin:
         `position` is where the first of these stands in the set, and `grams` has a bit for each.
         """
         postings = materialize(self._shared_postings())
-        anchors = postings.groupBy("gram").agg(F.min(F.struct("position", "id")).alias("anchor"))
+        earliest = F.min(F.struct("position", "size", "id"))
+        anchors = postings.groupBy("gram").agg(earliest.alias("anchor"))
         bit = F.expr(f"shiftleft(1L, cast(anchor.position % {_MASK_BITS} as int))")
         return (
             postings.join(anchors, "gram")
@@ -161,6 +164,26 @@ class JaccardJoin:
         ordered = postings.repartitionByRange(*order).sortWithinPartitions("gram", "size")
         return map_batches(ordered, keep_shared, _POSTINGS)
 
+    def _hopeful(self, members: DataFrame) -> DataFrame:
+        """The members that the positional filter does not rule out against their whole bucket.
+
+        A member's position limits the size of its partners. Pages of one template that each have
+        too much text of their own all fail this test, without being paired with each other.
+        """
+        numerator, denominator = self._threshold.as_integer_ratio()
+        size, rest = F.col("size"), F.col("size") - F.col("position")
+        limit = F.floor(rest * (numerator + denominator) / numerator) - size
+        offer = F.struct(F.min(size).alias("size"), F.max(limit).alias("limit"))
+        offers = (
+            members.groupBy("bucket", F.floor(F.log(size) * _SIZE_CLASSES_PER_E))
+            .agg(offer.alias("offer"), F.count("*").alias("count"))
+            .groupBy("bucket")
+            .agg(F.collect_list("offer").alias("offers"), F.sum("count").alias("count"))
+            .where(F.col("count") > 1)
+        )
+        fits = F.exists("offers", lambda other: (other["size"] <= limit) & (size <= other["limit"]))
+        return members.join(offers, "bucket").where(fits).select(members.columns)
+
     def _candidates(self, members: DataFrame) -> DataFrame:
         """The distinct pairs that pass all filters, from the members that `probes` marks.
 
