@@ -97,11 +97,11 @@ def test_readers_see_no_unfinished_file_and_refuse_a_damaged_one(spark, tmp_path
         write_file(str(tmp_path), "part-00000-00000", interrupted())
     assert not files_in(tmp_path)
     write_file(str(tmp_path), "part-00000-00000", [b"a file that no manifest lists"])
-    write_warc(spark.createDataFrame([(1, "https://a.example/", "intact")], SCHEMA), tmp_path)
+    pages = spark.createDataFrame([(1, "https://a.example/", "intact")], SCHEMA)
+    path = tmp_path / write_warc(pages, tmp_path).first().file
     assert read_warc(spark, tmp_path).count() == 1
 
     # The damage is made up for the test.
-    [path] = tmp_path.glob("*.warc.gz")
     damaged = gzip.decompress(path.read_bytes()).replace(b"intact", b"broken")
     path.write_bytes(gzip.compress(damaged))
     with pytest.raises(Exception, match="is damaged"):

@@ -34,7 +34,13 @@ from trawline.cluster.parallel import spread
 from trawline.cluster.scratch import materialize, materialize_only
 from trawline.llm.batches import map_batches, per_batch, whole_text
 from trawline.llm.components import connected_components, with_components
-from trawline.llm.joins import blocks_for, grid_sides, join_by_id, one_row_per_id
+from trawline.llm.joins import (
+    blocks_for,
+    grid_sides,
+    join_by_id,
+    one_row_per_id,
+    repeats_with_original,
+)
 from trawline.llm.prefixes import COUNTER_BITS, least_difference, with_prefixes
 from trawline.llm.words import sets_of, shingles
 from trawline.operators.ranking import earliest_per
@@ -90,7 +96,7 @@ class JaccardJoin:
         members = with_components(self._hopeful(self._members.where(~is_anchor)), around_anchors)
         remaining = self._candidates(_probing_from_outside(materialize(members)))
         remaining = materialize(remaining.join(with_anchors, ["left", "right"], "left_anti"))
-        links = around_anchors.union(self.copies())
+        links = around_anchors.union(materialize(self.copies()))
         if not remaining.isEmpty():
             links = links.union(self._verify(remaining).select("left", "right"))
         return with_components(self._rows, connected_components(links)).select(
@@ -111,15 +117,9 @@ class JaccardJoin:
 
     def copies(self) -> DataFrame:
         """The id of each text whose set a lesser id has too, and the least as `original_id`."""
-        originals = (
-            self._filled.groupBy("fingerprint")
-            .agg(F.min("id").alias("original_id"), F.max("id").alias("last_id"))
-            .where(F.col("original_id") < F.col("last_id"))
-        )
-        copies = self._filled.join(originals, "fingerprint")
-        return copies.where(F.col("id") != F.col("original_id")).select(
-            F.col("id").alias(self._id_column), "original_id"
-        )
+        sets = self._filled.select("fingerprint", "id")
+        copies = repeats_with_original(sets, "fingerprint", F.col("id")).where("id != original")
+        return copies.select("id", "original").toDF(self._id_column, "original_id")
 
     def _distinct_sets(self, column: str) -> DataFrame:
         sets = self._filled.select("fingerprint", "id", "size", column)

@@ -74,6 +74,24 @@ def grid_sides(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame,
     return placed(left, "grid_row", "grid_column"), placed(right, "grid_column", "grid_row")
 
 
+def repeats_with_original(rows: DataFrame, key: str, rank: Column) -> DataFrame:
+    """The rows whose key comes more than once, each with the key's least `rank` as `original`.
+
+    The least is found within each task first, and joined back under a salt, so the rows of a hot
+    key never meet.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(rank), F.lit(salts)))
+    originals = (
+        salted.groupBy(key)
+        .agg(F.min(rank), F.count("*"), F.collect_set("salt"))
+        .toDF(key, "original", "rows", "salts")
+        .where(F.col("rows") > 1)
+        .select(key, "original", F.explode("salts").alias("salt"))
+    )
+    return salted.join(originals, [key, "salt"]).drop("salt")
+
+
 def one_row_per_id(rows: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:
     """Of rows that repeat an id, only the first in `order`. Rows with a null id all stay.
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.llm.batches import map_rows, whole_text
+from trawline.llm.joins import repeats_with_original
 from trawline.llm.literals import literal
 from trawline.llm.warc_records import (
     digest_of,
@@ -156,13 +157,8 @@ def _in_shards(records: DataFrame, file_bytes: int, min_revisit_bytes: int) -> D
 
 def _revisit_marks(keys: DataFrame) -> DataFrame:
     """The keys of the pages whose payload comes more than once, with its `original`."""
-    first = F.min(F.struct(F.isnull("id").alias("lacks_id"), "id", "url", "date"))
-    repeated = (
-        keys.groupBy("fingerprint")
-        .agg(first.alias("original"), F.count("*").alias("pages"))
-        .where(F.col("pages") > 1)
-    )
-    return keys.join(repeated, "fingerprint").select(*_KEY, "original")
+    rank = F.struct(F.isnull("id").alias("lacks_id"), "id", "url", "date")
+    return repeats_with_original(keys, "fingerprint", rank).select(*_KEY, "original")
 
 
 def _cuts(keys: DataFrame, file_bytes: int) -> list[dict]:
