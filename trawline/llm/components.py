@@ -1,9 +1,10 @@
 """Connected components of a graph of any size.
 
 Rounds of large-star and small-star steps (Kiveris et al., SoCC 2014) pull every node to the least
-id of its component. They are made of partial aggregations and plain joins, so the centre of a huge
-star never gathers its edges in one task. After each round a task also contracts the edges that it
-happens to hold, a bounded number at a time, which saves most of the rounds.
+id of its component. They are made of partial aggregations and of joins between stored tables,
+which adaptive execution splits, so the centre of a huge star never gathers its edges in one task.
+After each round a task also contracts the edges that it happens to hold, a bounded number at a
+time. That saves most of the rounds, and all of them once no more edges than that are left.
 """
 
 from collections.abc import Iterable, Iterator
@@ -33,8 +34,11 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while edges.newest.count() > edges_per_task:
         if _are_stars(edges.newest):
             return edges.newest
-        edges.replace(_large_star(edges.newest))
-        edges.replace(_contract(_small_star(edges.newest), edges_per_task))
+        least = GrowingTable(_least_neighbours(edges.newest))
+        edges.replace(_large_star(edges.newest, least.newest))
+        least.replace(_least_neighbours(edges.newest))
+        edges.replace(_contract(_small_star(edges.newest, least.newest), edges_per_task))
+        least.discard()
     edges.replace(_contract(edges.newest.coalesce(1), edges_per_task))
     return edges.newest
 
@@ -84,16 +88,15 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("id").agg(F.min("component").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Each edge moved from its lesser end to that end's least neighbour."""
-    below = _least_neighbours(edges).withColumnRenamed("id", "component")
+    below = least.withColumnRenamed("id", "component")
     moved = F.coalesce("least", "component").alias("component")
     return edges.join(below, "component", "left").select("id", moved)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Each node and its lesser neighbours, tied to the least of them."""
-    least = _least_neighbours(edges)
     others = edges.join(least, "id").where(F.col("component") != F.col("least"))
     return least.union(others.select("component", "least")).toDF("id", "component").distinct()
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from trawline.cluster.scratch import materialize
 from trawline.llm.batches import map_batches, offsets_of, per_batch, ranges
 from trawline.llm.components import Edges, connected_components, contracted, with_components
-from trawline.llm.joins import blocks_for
+from trawline.llm.joins import blocks_for, join_summary
 from trawline.llm.small_world import BATCH_ROWS, SmallWorld
 from trawline.llm.vectors import cosines, is_usable, matrix_of, units_of
 
@@ -90,7 +90,8 @@ def embedding_groups(
         .groupBy("fingerprint")
         .agg(F.sum("links").alias("links"), F.min("original").alias("original"))
     )
-    counted = materialize(rows.select("id", "fingerprint").join(linked, "fingerprint", "left"))
+    ids = rows.select("id", "fingerprint")
+    counted = materialize(join_summary(ids, linked, "fingerprint", "left"))
     edges = findings.select("left", "right").union(counted.select("id", "original"))
     return with_components(counted, connected_components(edges)).select(
         F.col("id").alias(id_column),

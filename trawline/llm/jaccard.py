@@ -38,6 +38,7 @@ from trawline.llm.joins import (
     blocks_for,
     grid_sides,
     join_by_id,
+    join_summary,
     one_row_per_id,
     repeats_with_original,
 )
@@ -135,7 +136,7 @@ class JaccardJoin:
         anchors = postings.groupBy("gram").agg(earliest.alias("anchor"))
         bit = F.expr(f"shiftleft(1L, cast(anchor.position % {_MASK_BITS} as int))")
         return (
-            postings.join(anchors, "gram")
+            join_summary(postings, anchors, "gram")
             .groupBy(F.col("anchor.id").alias("bucket"), "id", "size")
             .agg(F.min("position").alias("position"), F.bit_or(bit).alias("grams"))
         )
@@ -182,7 +183,7 @@ class JaccardJoin:
             .where(F.col("count") > 1)
         )
         fits = F.exists("offers", lambda other: (other["size"] <= limit) & (size <= other["limit"]))
-        return members.join(offers, "bucket").where(fits).select(members.columns)
+        return join_summary(members, offers, "bucket").where(fits).select(members.columns)
 
     def _candidates(self, members: DataFrame) -> DataFrame:
         """The distinct pairs that pass all filters, from the members that `probes` marks.
@@ -199,7 +200,8 @@ class JaccardJoin:
                 blocks_for(F.col("members"), self._block_rows).alias("grid_columns"),
             )
         )
-        members = members.join(grids, "bucket").join(self._distinct_sets("parts"), ["id", "size"])
+        members = join_summary(members, grids, "bucket")
+        members = members.join(self._distinct_sets("parts"), ["id", "size"])
         cell = ["bucket", "grid_row", "grid_column"]
         member = F.struct("id", "size", "position", "grams", "parts", "component", "probes")
         probing, probed = grid_sides(members.where("probes"), members, "id")
@@ -286,7 +288,8 @@ def _probing_from_outside(members: DataFrame) -> DataFrame:
         .where(F.col("count") > 1)
     )
     probes = F.col("component") != F.col("largest.component")
-    return members.join(largest, "bucket").select(*members.columns, probes.alias("probes"))
+    mixed = join_summary(members, largest, "bucket")
+    return materialize(mixed.select(*members.columns, probes.alias("probes")))
 
 
 def _each_set(texts: pa.Array, n: int) -> list[np.ndarray]:

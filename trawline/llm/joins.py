@@ -74,6 +74,15 @@ def grid_sides(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame,
     return placed(left, "grid_row", "grid_column"), placed(right, "grid_column", "grid_row")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Rows joined with an aggregate of their key, which may be hot.
+
+    The aggregate is stored first. Otherwise the join would run in the stage that completes it,
+    where adaptive execution cannot split a key.
+    """
+    return rows.join(materialize(summary), key, how)
+
+
 def repeats_with_original(rows: DataFrame, key: str, rank: Column) -> DataFrame:
     """The rows whose key comes more than once, each with the key's least `rank` as `original`.
 
