@@ -14,6 +14,7 @@ import numpy as np
 from trawline.llm.batches import ranks_in_runs
 
 BATCH_ROWS = 256
+_CACHED_VALUES = 65_536
 _NONE = -1
 _FAR = np.float32(-np.inf)
 
@@ -84,16 +85,18 @@ class SmallWorld:
         scores = np.full(nodes.shape, _FAR)
         nodes[:, 0], scores[:, 0] = entries, np.einsum("ij,ij->i", queries, self.units[entries])
         waiting = scores.copy()
-        seen = np.zeros((len(queries), len(links) + 1), bool)
-        seen[:, _NONE] = seen[np.arange(len(queries)), entries] = True
+        # Each query has a mark for every node, and just before these one for a missing link.
+        seen = np.zeros(len(queries) * (len(links) + 1), bool)
+        first_marks = np.arange(len(queries)) * (len(links) + 1) + 1
+        seen[first_marks + _NONE] = seen[first_marks + entries] = True
 
         while (active := np.flatnonzero(waiting.max(axis=1) > _FAR)).size:
             best = waiting[active].argmax(axis=1)
             waiting[active, best] = _FAR
-            near = links[nodes[active, best]]
-            near_scores = (self.units[near] @ queries[active, :, None])[..., 0]
-            near_scores[seen[active[:, None], near]] = _FAR
-            seen[active[:, None], near] = True
+            near = links.take(nodes[active, best], axis=0)
+            marks = first_marks[active, None] + near
+            near_scores = np.where(seen.take(marks), _FAR, self._cosines(queries[active], near))
+            seen[marks] = True
             pooled = np.hstack([scores[active], near_scores])
             kept = np.argpartition(pooled, -beam)[:, -beam:]
             kept += pooled.shape[1] * np.arange(len(active))[:, None]
@@ -102,6 +105,15 @@ class SmallWorld:
             waiting[active] = np.hstack([waiting[active], near_scores]).take(kept)
         return nodes, scores
 
+    def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The cosine of each query with each node of its row, gathering what a cache holds."""
+        scores = np.empty((*nodes.shape, 1), np.float32)
+        step = max(1, _CACHED_VALUES // (nodes.shape[1] * queries.shape[1]))
+        for start in range(0, len(queries), step):
+            part = slice(start, start + step)
+            np.matmul(self.units.take(nodes[part], axis=0), queries[part, :, None], scores[part])
+        return scores[..., 0]
+
     def _insert(
         self, batch: np.ndarray, strengths: list, follow_at: float, degree: int, beam: int
     ) -> None:
@@ -137,7 +149,7 @@ class SmallWorld:
         """Of each row's best offers, those nearer to the new node than to any chosen before."""
         order = np.argsort(-scores)[:, :beam]
         nodes, scores = np.take_along_axis(nodes, order, 1), np.take_along_axis(scores, order, 1)
-        units = self.units[nodes]
+        units = self.units.take(nodes, axis=0)
         overshadows = units @ units.swapaxes(1, 2) > scores[:, None, :]
         chosen = scores > _FAR
         for place in range(nodes.shape[1]):
