@@ -16,7 +16,7 @@ from trawline.functions import markup
 from trawline.plans.contacts import jsonld_addresses, text_addresses
 from trawline.plans.documents import enrich_fetched_pages, extract_documents, render_and_extract
 from trawline.plans.index import append_new_index_records, index_fetched_pages, upsert_search_index
-from trawline.plans.pages import jsonld_items, main_content
+from trawline.plans.pages import jsonld_items, main_content, page_metadata
 from trawline.sources.outputs import Output
 from trawline.streaming.index import stream_index_pages
 
@@ -207,6 +207,12 @@ def test_very_deep_pages_keep_their_structure_in_linear_time(spark, tmp_path):
     assert text_addresses(spark, source).count() == 192
 
 
+def test_of_very_many_nested_headings_only_the_outermost_is_read(spark, tmp_path):
+    html = "<h1> </h1>" + "<h1><span>tide " * 50_000
+    source = write_tables(tmp_path, extract_requests=[request(html)])
+    assert page_metadata(spark, source).first().title == " ".join(["tide"] * 50_000)
+
+
 def test_jsonld_numbers_stay_as_they_are_written(spark, tmp_path):
     nul = json.dumps("\x005")
     members = f'"postalCode": 12345.0, "addressRegion": {nul}, {nul}: 1e999, "n": {"7" * 1100}'

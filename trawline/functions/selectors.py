@@ -126,20 +126,24 @@ def all_values(*selectors: str) -> Column:
 
 @cache
 def first_value(selectors: Sequence[str]) -> Column:
-    """The first value that is not blank, by selector order and then page order, on one line."""
+    """The first value that is not blank, by selector order and then page order, on one line.
+
+    An element is read only if it could still win, so matches nested in the winner cost nothing.
+    """
     if not selectors:
         return F.lit(None).cast("string")
     parsed = [Selector.of(selector) for selector in selectors]
 
-    def best_reading(element: Column, pos: Column) -> Column:
+    def better(best: Column, element: Column) -> Column:
         readings = []
         for rank, selector in enumerate(parsed):
             value = selector.read(element)
-            reading = struct_of(rank=F.lit(rank), pos=pos, value=value)
-            readings.append(F.when(selector.matches(element), F.when(is_filled(value), reading)))
-        return F.coalesce(*readings)
+            reading = F.when(is_filled(value), struct_of(rank=F.lit(rank), value=value))
+            readings.append(F.when(selector.matches(element) & (best["rank"] > rank), reading))
+        return F.coalesce(*readings, best)
 
-    return squish(F.array_min(F.transform("elements", best_reading))["value"])
+    nothing = struct_of(rank=F.lit(len(parsed)), value=F.lit(None).cast("string"))
+    return squish(F.aggregate("elements", nothing, better)["value"])
 
 
 def hrefs() -> Column:
