@@ -7,6 +7,7 @@ import pytest
 from tests.odd_rows import SITE, claim, event, queued, request, response, sitemap, urlset
 from tests.tables import assert_same_rows, at, write_tables
 from trawline import JdbcTable, Settings, Source, TextFiles
+from trawline.operators.frontier import parse_seeds
 from trawline.plans.crawl import crawl_round
 from trawline.plans.discovery import extract_outlinks, sitemap_entries
 from trawline.plans.frontier import due_urls, inject_seeds, merge_status_events
@@ -40,6 +41,18 @@ def test_seeds_from_text_start_a_frontier_and_bad_lines_are_kept(spark, tmp_path
     assert_same_rows(rejected.select("line", "reject_reason"), bad.items())
 
 
+def test_a_seed_line_may_hold_numbers_of_any_length(spark):
+    digits = "7" * 1100
+    url = f"{SITE}/{digits}"
+    expected = [
+        (f'{{"n": -{digits}.{digits}e{digits}, "quote": "\\"", "url": "{url}"}}', url, None),
+        (f'{{"n": 0{digits}, "url": "{url}"}}', None, "broken_json"),
+        (f'{{"url": {digits}}}', None, "no_url"),
+    ]
+    lines = spark.createDataFrame([(1, row[0]) for row in expected], "line_id long, line string")
+    assert_same_rows(parse_seeds(lines, 2048).drop("line_id"), expected)
+
+
 def test_every_request_line_is_loaded_or_set_aside(spark, tmp_path):
     fields = {"request_id": 1, "url": "", "html_content": 'é\n"\u2028', "metadata": '{"a": 1}'}
     good = json.dumps({**fields, "received_at": "2024-01-16T01:00:00.000001+01:00"})

@@ -22,6 +22,7 @@ _OPENING_QUOTE = r'(?<!\\)"'
 _NUL = re.escape(json.dumps("\0").strip('"'))
 _REST_OF_VALUE = r'(?:[^"\\]++|\\.)*+"(?!\s*:)'
 _STRING_WITH_NUL = re.compile(f"{_OPENING_QUOTE}({_NUL})(?={_REST_OF_VALUE})")
+_STRING_OR_DIGITS = r'(?s)("(?:[^"\\]++|\\.)*+"?)|(\d\d)\d++'
 _EMPTY_VALUE = rf'\A(?:null|""|\[]|\{{}}|false|"{_NUL}-?[0.]+(?:[eE].*)?")\z'
 
 
@@ -46,6 +47,14 @@ def unmarked(marked: Column) -> Column:
     return F.regexp_replace(numbers, f"{_OPENING_QUOTE}{_NUL}(?={_REST_OF_VALUE})", '"')
 
 
+def with_short_numbers(text: Column) -> Column:
+    """JSON text with the same strings and the same validity, for a reader that needs no numbers.
+
+    Spark's JSON readers refuse a number of over 1,000 digits, even under a key that they skip.
+    """
+    return F.regexp_replace(text, _STRING_OR_DIGITS, "$1$2")
+
+
 def is_sole_object(text: Column) -> Column:
     """Whether the text is one JSON object and nothing else.
 

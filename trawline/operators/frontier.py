@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.functions.arrays import struct_of
-from trawline.functions.json_values import is_sole_object, string_member
+from trawline.functions.json_values import is_sole_object, string_member, with_short_numbers
 from trawline.functions.responses import stored_depth
 from trawline.functions.text import is_filled, trim
 from trawline.functions.times import add_minutes
@@ -41,8 +41,8 @@ def has_url() -> Column:
 def parse_seeds(lines: DataFrame, max_url_length: int) -> DataFrame:
     """The lines that are not blank or comments, each with its `url` or a `reject_reason`."""
     text, url = trim(F.col("line")), F.col("url")
-    is_json = text.startswith("{")
-    seed = F.when(~is_json, text).when(~F.col("is_broken"), string_member(text, "url"))
+    is_json, code = text.startswith("{"), with_short_numbers(text)
+    seed = F.when(~is_json, text).when(~F.col("is_broken"), string_member(code, "url"))
     reason = (
         F.when(F.col("is_broken"), "broken_json")
         .when(url.isNull(), "no_url")
@@ -51,7 +51,7 @@ def parse_seeds(lines: DataFrame, max_url_length: int) -> DataFrame:
     )
     return (
         lines.where((text != "") & ~text.startswith("#"))
-        .withColumn("is_broken", is_json & ~is_sole_object(text))
+        .withColumn("is_broken", is_json & ~is_sole_object(code))
         .withColumn("url", seed)
         .select("line_id", "line", "url", reason.alias("reject_reason"))
     )
