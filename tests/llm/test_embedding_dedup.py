@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.brute_force import components, has_direction
 from tests.tables import assert_same_rows
+from trawline.llm import embedding_dedup
 from trawline.llm.embedding_dedup import GraphSearch, embedding_groups
 from trawline.llm.queries import embedding_duplicates
 from trawline.llm.small_world import SmallWorld
@@ -43,6 +44,22 @@ def test_pairs_chains_copies_and_crowds_are_found_across_shards(spark):
     assert len(linked & set(map(tuple, found))) >= 0.99 * len(linked)
 
 
+def test_long_vectors_make_smaller_shards_and_lose_no_link(spark, monkeypatch):
+    random, sizes = np.random.default_rng(2), []
+    points = np.tile(random.normal(size=(40, 1024)), (3, 1)) + random.normal(0, 0.1, (120, 1024))
+    rows = [(key, point, 0) for key, point in enumerate(points.tolist())]
+    search_shards = embedding_dedup._search_shards
+
+    def watched(shards, *how):
+        sizes.extend(size for [size] in shards.select(F.size("members")).collect())
+        return search_shards(shards, *how)
+
+    monkeypatch.setattr(embedding_dedup, "_search_shards", watched)
+    table, search = spark.createDataFrame(rows, SCHEMA), GraphSearch(shard_parts=30 * 1024)
+    assert_same_rows(embedding_groups(table, 0.93, search=search), all_pairs(rows, 0.93))
+    assert len(sizes) == 4 and max(sizes) < 60
+
+
 def test_a_wider_beam_finds_more_and_the_widest_finds_all():
     random = np.random.default_rng(1)
     units, queries = (units_of(random.normal(size=(count, 48))) for count in (2000, 200))

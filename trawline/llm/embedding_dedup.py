@@ -43,9 +43,14 @@ _PRODUCT_ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class GraphSearch:
-    """The size of shards, how their graphs are built, and what an audit demands."""
+    """The size of shards, how their graphs are built, and what an audit demands.
+
+    A shard has about `shard_rows` vectors, or fewer if their parts would exceed `shard_parts`, so
+    that a task's memory stays bounded however long the vectors are.
+    """
 
     shard_rows: int = 20_000
+    shard_parts: int = 4_000_000
     degree: int = 16
     build_beam: int = 32
     first_beam: int = 8
@@ -80,6 +85,7 @@ def embedding_groups(
         rows.where("takes_part")
         .groupBy("group", "fingerprint", "vector")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        .withColumn("length", F.size("vector"))
     )
     findings = materialize(_search_shards(_shards(distinct, threshold, search), threshold, search))
     among_copies = distinct.where(F.col("copies") > 1).select(
@@ -108,7 +114,9 @@ def _shards(distinct: DataFrame, threshold: float, search: GraphSearch) -> DataF
         how = threshold, search.degree, search.build_beam
         return pa.array([SmallWorld.build(each, *how).dump() for each in units], pa.binary())
 
-    shard_count = blocks_for(F.count("*"), search.shard_rows).alias("shards")
+    by_rows = blocks_for(F.count("*"), search.shard_rows)
+    by_parts = blocks_for(F.count("*") * F.max("length"), search.shard_parts)
+    shard_count = F.greatest(by_rows, by_parts).alias("shards")
     counts = materialize(distinct.groupBy("group").agg(shard_count))
     shard = F.pmod(F.xxhash64("fingerprint"), F.col("shards")).cast("int")
     member = F.struct("fingerprint", "id", "copies", "vector")
