@@ -13,7 +13,8 @@ A log has a row for each event: its `conv_id`, the `turn` that it concerns, its
 
 The log is partitioned by conversation, sorted by turn and sequence number, and folded as a stream,
 in one shuffle. A very long conversation is first cut into ranges of turns, which different tasks
-fold, and comes out as several parts. No task holds more than one part.
+fold, and comes out as several parts. The ranges are equally wide, so they share the work evenly
+only if the turns are numbered about evenly. In any case, no task holds more than one part.
 
 Odd input: null texts and roles count as empty, and a null kind as `message`; an unknown kind is
 ignored. Events with a null `conv_id` make one conversation, and null turns and numbers sort last.
