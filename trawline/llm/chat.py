@@ -13,8 +13,8 @@ A log has a row for each event: its `conv_id`, the `turn` that it concerns, its
 
 The log is partitioned by conversation, sorted by turn and sequence number, and folded as a stream,
 in one shuffle. A very long conversation is first cut into ranges of turns, which different tasks
-fold, and comes out as several parts. The ranges are equally wide, so they share the work evenly
-only if the turns are numbered about evenly. In any case, no task holds more than one part.
+fold, and comes out as several parts. A range spans only as many numbers as it should hold turns, so
+gaps and outliers in the numbering can thin it but not crowd it. No task holds more than one part.
 
 Odd input: null texts and roles count as empty, and a null kind as `message`; an unknown kind is
 ignored. Events with a null `conv_id` make one conversation, and null turns and numbers sort last.
@@ -38,10 +38,11 @@ from trawline.llm.joins import blocks_for, broadcast_if_small
 
 _KINDS = ["message", "delta", "edit", "regenerate", "delete"]
 _EVENT_BYTES = 64
+_LAST_SECTION = 2**63 - 1
 _PARTS = pa.schema(
     {
         "conv_id": pa.int64(),
-        "section": pa.int32(),
+        "section": pa.int64(),
         "part": pa.int32(),
         "is_whole": pa.bool_(),
         "text": pa.string(),
@@ -93,17 +94,16 @@ def events_of_messages(messages: DataFrame) -> DataFrame:
 def _with_sections(log: DataFrame, section_bytes: int) -> DataFrame:
     """Events with their `section`: 0, or in a long conversation one of equal ranges of turns."""
     sections = blocks_for(F.sum(F.octet_length("text") + _EVENT_BYTES), section_bytes)
-    turn = F.col("turn").cast("double")
+    width = F.greatest(F.floor(F.count_if(F.col("kind") == "message") / sections), F.lit(1))
     long_ones = materialize(
         log.groupBy(F.col("conv_id").alias("long_id"))
-        .agg(sections.alias("sections"), F.min(turn).alias("first"), F.max(turn).alias("last"))
-        .where(F.col("sections") > 1)
+        .agg(F.when(sections > 1, width).alias("width"))
+        .where(F.isnotnull("width"))
     )
-    progress = (turn - F.col("first")) / (F.col("last") - F.col("first") + 1)
-    section = F.coalesce(F.floor(progress * F.col("sections")), "sections", F.lit(0))
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    is_long, is_cut = F.col("conv_id").eqNullSafe(F.col("long_id")), F.isnotnull("width")
+    section = F.when(is_cut, F.coalesce(F.expr("turn div width"), F.lit(_LAST_SECTION)))
     return log.join(broadcast_if_small(long_ones), is_long, "left").select(
-        *log.columns, section.cast("int").alias("section"), F.isnotnull("sections").alias("is_cut")
+        *log.columns, section.otherwise(0).alias("section"), is_cut.alias("is_cut")
     )
 
 
