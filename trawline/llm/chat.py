@@ -37,6 +37,7 @@ from trawline.llm.chat_template import TURN_END, render_turn
 from trawline.llm.joins import blocks_for, broadcast_if_small
 
 _KINDS = ["message", "delta", "edit", "regenerate", "delete"]
+_MESSAGE, _DELTA, _EDIT, _REGENERATE, _DELETE = range(len(_KINDS))
 _EVENT_BYTES = 64
 _LAST_SECTION = 2**63 - 1
 _PARTS = pa.schema(
@@ -65,23 +66,24 @@ def format_chats(
     """
 
     def fold_and_render(rows: Iterator[dict]) -> Iterator[dict]:
-        for (conv_id, section, is_cut), own in groupby(rows, itemgetter(*section_key, "is_cut")):
+        for (conv_id, section), own in groupby(rows, itemgetter(*section_key)):
             parts = _render(_messages(own), learned_roles, learn_turn_end, part_size)
             for part, (text, spans, is_last) in enumerate(parts):
-                values = conv_id, section, part, is_last and not (part or is_cut), text, spans
+                is_whole = is_last and part == 0 and section is None
+                values = conv_id, section or 0, part, is_whole, text, spans
                 yield dict(zip(_PARTS.names, values, strict=True))
 
+    kind = F.array_position(F.lit(_KINDS), F.coalesce("kind", F.lit("message"))) - 1
     log = events.select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
         "seq",
-        F.coalesce("kind", F.lit("message")).alias("kind"),
+        kind.alias("kind"),
         whole_text("role").alias("role"),
         whole_text("text").alias("text"),
-    ).where(F.col("kind").isin(_KINDS))
+    ).where(F.col("kind") >= 0)
     section_key = ["conv_id", "section"]
-    kind_order = F.array_position(F.lit(_KINDS), F.col("kind"))
-    order = [F.asc_nulls_last("turn"), F.asc_nulls_last("seq"), kind_order, "role", "text"]
+    order = [F.asc_nulls_last("turn"), F.asc_nulls_last("seq"), "kind", "role", "text"]
     sections = _with_sections(log, part_size).repartition(*section_key)
     return map_rows(sections.sortWithinPartitions(*section_key, *order), fold_and_render, _PARTS)
 
@@ -92,9 +94,9 @@ def events_of_messages(messages: DataFrame) -> DataFrame:
 
 
 def _with_sections(log: DataFrame, section_bytes: int) -> DataFrame:
-    """Events with their `section`: 0, or in a long conversation one of equal ranges of turns."""
+    """Events with their `section`: in a long conversation one of equal ranges, else null."""
     sections = blocks_for(F.sum(F.octet_length("text") + _EVENT_BYTES), section_bytes)
-    width = F.greatest(F.floor(F.count_if(F.col("kind") == "message") / sections), F.lit(1))
+    width = F.greatest(F.floor(F.count_if(F.col("kind") == _MESSAGE) / sections), F.lit(1))
     long_ones = materialize(
         log.groupBy(F.col("conv_id").alias("long_id"))
         .agg(F.when(sections > 1, width).alias("width"))
@@ -103,7 +105,7 @@ def _with_sections(log: DataFrame, section_bytes: int) -> DataFrame:
     is_long, is_cut = F.col("conv_id").eqNullSafe(F.col("long_id")), F.isnotnull("width")
     section = F.when(is_cut, F.coalesce(F.expr("turn div width"), F.lit(_LAST_SECTION)))
     return log.join(broadcast_if_small(long_ones), is_long, "left").select(
-        *log.columns, section.otherwise(0).alias("section"), is_cut.alias("is_cut")
+        *log.columns, section.alias("section")
     )
 
 
@@ -116,13 +118,13 @@ def _messages(events: Iterable[dict]) -> Iterator[tuple[str, str]]:
             is_repeat, previous = event == previous and event["seq"] is not None, event
             if is_repeat:
                 continue
-            if kind == "message" and pieces is not None:
+            if kind == _MESSAGE and pieces is not None:
                 yield role, "".join(pieces)
-            if kind == "message" or not role:
+            if kind == _MESSAGE or not role:
                 role = event["role"]
-            if kind == "delete":
+            if kind == _DELETE:
                 pieces = None
-            elif kind != "delta" or is_first:
+            elif kind != _DELTA or is_first:
                 pieces = [event["text"]]
             elif pieces is not None:
                 pieces.append(event["text"])

@@ -7,6 +7,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from trawline.llm.batches import map_rows
@@ -16,9 +17,9 @@ _DIGESTS = pa.schema(
     {
         "conv_id": pa.int64(),
         "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
+        "turns_sha256": pa.binary(),
         "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
+        "loss_sha256": pa.binary(),
         "formatted_chars": pa.int64(),
     }
 )
@@ -45,7 +46,9 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
 
     schema = to_arrow_schema(formatted.schema).append(pa.field("done", pa.struct(_DIGESTS)))
     rest = map_rows(formatted, digest_whole, schema).repartition("conv_id")
-    return map_rows(rest.sortWithinPartitions("conv_id", "section", "part"), digest_rest, _DIGESTS)
+    rest = rest.sortWithinPartitions("conv_id", "section", "part")
+    in_hex = {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    return map_rows(rest, digest_rest, _DIGESTS).withColumns(in_hex)
 
 
 def _digest(parts: Iterable[dict]) -> dict:
@@ -61,4 +64,4 @@ def _digest(parts: Iterable[dict]) -> dict:
             learned = unescape(part["text"][span["start"] : span["end"]])
             loss.update(learned.encode())
             totals["loss_chars"] += len(learned)
-    return totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    return totals | {"turns_sha256": turns.digest(), "loss_sha256": loss.digest()}
