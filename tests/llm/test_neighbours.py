@@ -49,6 +49,17 @@ def test_clusters_need_few_leaves_and_unaudited_queries_fare_as_well(spark):
     assert index._audit(index._rows.where("id % 80 = 1").toArrow(), 5, 0.95).leaves <= 8
 
 
+def test_long_vectors_make_a_smaller_forest_that_still_indexes_every_row(spark):
+    random, sample_parts = np.random.default_rng(1), 24 * 256
+    points = random.normal(size=(50, 256)).repeat(8, axis=0) + random.normal(0, 0.3, (400, 256))
+    vectors = dict(enumerate(points.tolist()))
+    table = spark.createDataFrame(vectors.items(), SCHEMA)
+    index = NeighbourIndex(table, sample_parts=sample_parts)
+    assert 0 < index.forest.normals.size <= sample_parts / 2
+    found = index.search(table.where(F.col("vec_id") % 20 == 0), 5).collect()
+    assert recall_of(found, vectors, range(0, 400, 20), 5) >= 0.9
+
+
 def test_odd_rows(spark):
     usable = {1: [1.0, 0.0], 2: [2.0, 0.0], 3: [4.0, 0.0], 4: [-1.0, 1.0]}
     usable |= {5: [1.0] * 3, 6: [2.0] * 3}

@@ -54,6 +54,9 @@ class Audit(NamedTuple):
 class NeighbourIndex:
     """A table of vectors with a forest fitted on at most `sample_rows` of them, chosen by hash.
 
+    Of long vectors fewer are drawn, so that the sample has about `sample_parts` parts at most. That
+    bounds both what is collected and the forest, which travels with the tasks.
+
     A tree has about half the square root of the rows as leaves, as far as the sample supports.
     """
 
@@ -66,12 +69,14 @@ class NeighbourIndex:
         sample_rows: int = 65_536,
         block_rows: int = 4096,
         seed: int = 0,
+        sample_parts: int = 8_000_000,
     ) -> None:
         self._columns = id_column, vector_column
         self._block_rows = block_rows
         self._rows = self._usable(vectors)
-        count = self._rows.count()
-        drawn = hash_sample(self._rows, sample_rows, "id", count).toArrow()
+        count, parts = self._rows.agg(F.count("*"), F.sum("length")).first()
+        fitting = max(1, sample_parts * count // (parts or 1))
+        drawn = hash_sample(self._rows, min(sample_rows, fitting), "id", count).toArrow()
         sample = drawn["vector"].combine_chunks()
         width = np.bincount(lengths_of(sample), minlength=1).argmax()
         leaves = min(math.sqrt(count) / 2, len(sample) / _SAMPLE_ROWS_PER_LEAF)
