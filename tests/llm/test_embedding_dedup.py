@@ -26,6 +26,26 @@ def all_pairs(rows, threshold):
     return [(key, counts[key], least[key]) for key, *_ in rows]
 
 
+def turned(units, cosine, random):
+    aside = random.normal(size=units.shape)
+    aside = units_of(aside - units * (aside * units).sum(axis=1, keepdims=True))
+    return cosine * units + np.sqrt(1 - cosine**2) * aside
+
+
+def test_an_original_links_with_all_its_copies_though_few_link_with_each_other(spark):
+    random = np.random.default_rng(3)
+    lone = units_of(random.normal(size=(19_800, 64)))
+    units = np.vstack([lone, turned(lone[[0] * 200], 0.94, random)])
+    counts = np.concatenate([(part @ units.T >= 0.93).sum(1) - 1 for part in np.split(units, 40)])
+    assert (counts[0], np.count_nonzero(counts)) == (200, 201)
+
+    rows = [(key, unit, 0) for key, unit in enumerate(units.tolist())]
+    found = embedding_groups(spark.createDataFrame(rows, SCHEMA), 0.93).collect()
+    expected = [(key, count, 0 if count else key) for key, count in enumerate(counts.tolist())]
+    assert min(found).n_links == 200
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_pairs_chains_copies_and_crowds_are_found_across_shards(spark):
     random = np.random.default_rng(0)
     lone = random.normal(size=(1500, 32))
@@ -63,7 +83,7 @@ def test_long_vectors_make_smaller_shards_and_lose_no_link(spark, monkeypatch):
 def test_a_wider_beam_finds_more_and_the_widest_finds_all():
     random = np.random.default_rng(1)
     units, queries = (units_of(random.normal(size=(count, 48))) for count in (2000, 200))
-    graph = SmallWorld.load(units, SmallWorld.build(units, 0.93, degree=8, beam=24).dump())
+    graph = SmallWorld.load(units, SmallWorld.build(units, degree=8, beam=24).dump())
     nearest = (queries @ units.T).argmax(axis=1)[:, None]
     recalls = [(graph.search(queries, b)[0] == nearest).any(axis=1).mean() for b in (4, 128, 2000)]
     assert len(graph.layers) > 2

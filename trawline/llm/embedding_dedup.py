@@ -5,8 +5,10 @@
 2. Every shard is queried by every shard of its group; a task takes two and asks both ways.
 3. Before it does, it audits the graph against brute force, with some of the queries and with
    probes placed right at the threshold, and doubles the beam until the recall suffices.
-4. What the search finds is verified by its cosine in double precision. The task counts the links,
-   but hands on only edges that span them, and these are united into components.
+4. A query whose beam is full of links may have more, so it is compared with the whole shard. A
+   vector can thus have any number of links.
+5. Every link is verified by its cosine in double precision. The task counts the links, but hands
+   on only edges that span them, and these are united into components.
 
 The work grows with the square of a group's number of shards, so give a large table a grouping
 column, such as a coarse cluster.
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawline.cluster.scratch import materialize
-from trawline.llm.batches import map_batches, offsets_of, per_batch, ranges
+from trawline.llm.batches import map_batches, per_batch
 from trawline.llm.components import Edges, connected_components, contracted, with_components
 from trawline.llm.joins import blocks_for, join_summary
 from trawline.llm.small_world import BATCH_ROWS, SmallWorld
@@ -39,6 +41,8 @@ _FINDINGS = pa.schema(
 # More than the error of a cosine in single precision, and than that of a matrix product in double.
 _SEARCH_ROUNDING = 1e-4
 _PRODUCT_ROUNDING = 1e-12
+# So few queries are scanned at once that their links fit in memory even if all vectors link.
+_SCAN_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -111,7 +115,7 @@ def _shards(distinct: DataFrame, threshold: float, search: GraphSearch) -> DataF
 
     def build_graphs(shards: pa.Array) -> pa.Array:
         units = (units_of(matrix_of(shard.values)) for shard in shards)
-        how = threshold, search.degree, search.build_beam
+        how = search.degree, search.build_beam
         return pa.array([SmallWorld.build(each, *how).dump() for each in units], pa.binary())
 
     by_rows = blocks_for(F.count("*"), search.shard_rows)
@@ -156,10 +160,7 @@ def _deal(rows: DataFrame, *key: str) -> DataFrame:
 
 def _findings(one: "_Shard", other: "_Shard", search: GraphSearch) -> Iterator[list]:
     """Edges that span the links between two shards, or within one, and the links of each vector."""
-    forward = other.answer(one, search)
-    backward = forward if other is one else one.answer(other, search)
-    leads = np.unique(np.concatenate([forward, backward[:, ::-1]]), axis=0)
-    for left, right in contracted(_verified(one, other, leads)):
+    for left, right in contracted(_counted(one, other, _links(one, other, search))):
         yield [pa.nulls(len(left)), pa.nulls(len(left)), left, right]
     for shard in {one, other}:
         linked = np.flatnonzero(shard.links)
@@ -167,23 +168,28 @@ def _findings(one: "_Shard", other: "_Shard", search: GraphSearch) -> Iterator[l
         yield [shard.fingerprints.take(linked), shard.links[linked], nothing, nothing]
 
 
-def _verified(one: "_Shard", other: "_Shard", leads: np.ndarray) -> Iterator[Edges]:
-    """The ids of the true links among the followers of sorted pairs of leaders, counting them."""
-    leaders, starts = np.unique(leads[:, 0], return_index=True)
-    for leader, partners in zip(leaders, np.split(leads[:, 1], starts[1:]), strict=False):
-        followers, candidates = one.followers(leader[None]), other.followers(partners)
-        for start in range(0, len(followers), BATCH_ROWS):
-            part = followers[start : start + BATCH_ROWS]
-            scores = one.units[part] @ other.units[candidates].T
-            i, j = np.nonzero(np.abs(scores - one.threshold) < _PRODUCT_ROUNDING)
-            scores[i, j] = cosines(one.vectors, other.vectors, part[i], candidates[j])
-            is_link = scores >= one.threshold
-            if other is one:
-                is_link &= part[:, None] < candidates
-            one.links[part] += is_link @ other.copies[candidates]
-            other.links[candidates] += one.copies[part] @ is_link
-            i, j = np.nonzero(is_link)
-            yield one.ids[part[i]], other.ids[candidates[j]]
+def _counted(one: "_Shard", other: "_Shard", links: Iterator[Edges]) -> Iterator[Edges]:
+    """The ids at the ends of the links, which are added to both shards' counts as they pass."""
+    for i, j in links:
+        np.add.at(one.links, i, other.copies[j])
+        np.add.at(other.links, j, one.copies[i])
+        yield one.ids[i], other.ids[j]
+
+
+def _links(one: "_Shard", other: "_Shard", search: GraphSearch) -> Iterator[Edges]:
+    """Each link once, as places in both shards. Those with an unsettled end come from a scan."""
+    forward, unsettled = other.answer(one, search)
+    backward, unsettled_other = (forward, unsettled) if other is one else one.answer(other, search)
+    i, j = np.unique(np.concatenate([forward, backward[:, ::-1]]), axis=0).T
+    kept = ~unsettled[i] & ~unsettled_other[j] & ((i < j) | (other is not one))
+    yield i[kept], j[kept]
+
+    for i, j in other.scan(one, np.flatnonzero(unsettled)):
+        kept = ~unsettled_other[j] | (i < j) | (other is not one)
+        yield i[kept], j[kept]
+    if other is not one:
+        for j, i in one.scan(other, np.flatnonzero(unsettled_other)):
+            yield i[~unsettled[i]], j[~unsettled[i]]
 
 
 class _Shard:
@@ -195,36 +201,39 @@ class _Shard:
         self.ids, self.copies, self.vectors = ids.to_numpy(), copies.to_numpy(), matrix_of(vectors)
         self.units, self.links = units_of(self.vectors), np.zeros(len(ids), np.int64)
         self._graph = SmallWorld.load(self.units, stored["graph"].as_py())
-        self._leaders = leaders = self._graph.leaders
-        self._by_leader = np.argsort(leaders, kind="stable")
-        self._sizes = np.bincount(leaders, minlength=len(ids))
-        self._starts = offsets_of(self._sizes)
-
-        # A query can link to a follower only if it is within this cosine of the leader.
-        radius = np.zeros(len(ids))
-        to_leader = np.einsum("ij,ij->i", self.units, self.units[leaders])
-        np.maximum.at(radius, leaders, np.arccos(np.minimum(to_leader, 1)))
-        self._reach = np.cos(radius + np.arccos(threshold)) - _SEARCH_ROUNDING
-
-    def followers(self, leaders: np.ndarray) -> np.ndarray:
-        """The leaders and all vectors that follow them."""
-        return self._by_leader[ranges(self._starts[leaders], self._sizes[leaders])]
-
-    def answer(self, asker: "_Shard", search: GraphSearch) -> np.ndarray:
-        """Pairs of the asker's leaders and this shard's whose followers may link."""
-        beam, leads = self._audited_beam(asker, search), []
+
+    def answer(self, asker: "_Shard", search: GraphSearch) -> tuple[np.ndarray, np.ndarray]:
+        """The asker's links by the graph, and whether each vector is unsettled and needs a scan."""
+        return self._search(asker, self._audited_beam(asker, search))
+
+    def scan(self, asker: "_Shard", queries: np.ndarray) -> Iterator[Edges]:
+        """All links of some of the asker's vectors, by comparing them with the whole shard."""
+        for start in range(0, len(queries), _SCAN_ROWS):
+            part = queries[start : start + _SCAN_ROWS]
+            scores = (asker.units[part] @ self.units.T).ravel()
+            near = np.flatnonzero(scores >= self.threshold - _PRODUCT_ROUNDING)
+            i, j = np.divmod(near, len(self.units))
+            yield self._verified(asker, part[i], j, scores[near], _PRODUCT_ROUNDING)
+
+    def _search(self, asker: "_Shard", beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """The links that a beam finds, and for each query whether they fill it."""
+        links, is_full = [], []
         for start in range(0, len(asker.units), BATCH_ROWS):
-            query, leader = self._in_reach(asker.units[start : start + BATCH_ROWS], beam)
-            leads.append(np.unique(np.stack([asker._leaders[start + query], leader], 1), axis=0))
-        leads = np.concatenate(leads)
-        if asker is self:
-            return leads[(leads[:, 0] != leads[:, 1]) | (self._sizes[leads[:, 0]] > 1)]
-        return leads
-
-    def _in_reach(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        nodes, scores = self._graph.search(queries, beam)
-        is_near = scores >= self._reach[nodes]
-        return np.nonzero(is_near)[0], nodes[is_near]
+            nodes, scores = self._graph.search(asker.units[start : start + BATCH_ROWS], beam)
+            is_near = scores >= self.threshold - _SEARCH_ROUNDING
+            near = start + np.nonzero(is_near)[0], nodes[is_near], scores[is_near]
+            links.append(np.stack(self._verified(asker, *near, _SEARCH_ROUNDING), axis=1))
+            is_full.append((is_near | np.isinf(scores)).all(axis=1))
+        return np.concatenate(links), np.concatenate(is_full)
+
+    def _verified(
+        self, asker: "_Shard", i: np.ndarray, j: np.ndarray, scores: np.ndarray, rounding: float
+    ) -> Edges:
+        """The links among pairs whose scores reach the threshold, give or take the rounding."""
+        is_link = (i != j) | (asker is not self)
+        close = np.flatnonzero(scores < self.threshold + rounding)
+        is_link[close] &= cosines(asker.vectors, self.vectors, i[close], j[close]) >= self.threshold
+        return i[is_link], j[is_link]
 
     def _audited_beam(self, asker: "_Shard", search: GraphSearch) -> int:
         """The first beam, doubling, with which both real queries and probes find their links."""
@@ -238,9 +247,9 @@ class _Shard:
 
     def _recall(self, queries: np.ndarray, truth: np.ndarray, beam: int) -> float:
         """The mean share of a query's true links that the search leads to."""
-        reached = np.zeros_like(truth)
-        reached[self._in_reach(queries, beam)] = True
-        return np.mean((reached[:, self._leaders] & truth).sum(axis=1) / truth.sum(axis=1))
+        nodes, scores = self._graph.search(queries, beam)
+        reached = np.take_along_axis(truth, nodes, 1) & np.isfinite(scores)
+        return np.mean(reached.sum(axis=1) / truth.sum(axis=1))
 
     def _probes(self, search: GraphSearch) -> np.ndarray:
         """The hardest queries that have a link: vectors of the shard, turned to the threshold."""

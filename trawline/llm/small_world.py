@@ -1,9 +1,6 @@
 """A hierarchical navigable small-world graph (Malkov and Yashunin, 2018) over one shard.
 
 Insertions and searches run for a batch of vectors in step, so each hop is a few array operations.
-
-A crowd of near copies would fill any beam that passes by and end its search. So a vector that
-arrives very near a node follows that node, its leader, and does not become a node itself.
 """
 
 import io
@@ -23,39 +20,37 @@ Beams = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class SmallWorld:
-    """Unit vectors, the leader of each, and the links of each layer from the bottom up.
+    """Unit vectors, each of them a node, and the links of each layer from the bottom up.
 
     The vectors must be in no meaningful order, for each layer holds the first of them: a fixed
     fraction of the layer below. Every search enters at the very first.
     """
 
     units: np.ndarray
-    leaders: np.ndarray
     layers: list[np.ndarray]
 
     @classmethod
-    def build(cls, units: np.ndarray, follow_at: float, degree: int, beam: int) -> "SmallWorld":
-        """The graph in which a vector follows a node that it finds at a cosine of `follow_at`."""
+    def build(cls, units: np.ndarray, degree: int, beam: int) -> "SmallWorld":
+        """The graph in which each vector links to at most `degree` of those before it."""
         layers = [np.full((len(units), 2 * degree), _NONE, np.int32)]
         while len(layers[-1]) >= 2 * degree:
             layers.append(np.full((len(layers[-1]) // degree, degree), _NONE, np.int32))
-        graph = cls(units.astype(np.float32), np.arange(len(units), dtype=np.int32), layers)
+        graph = cls(units.astype(np.float32), layers)
         strengths = [np.full(links.shape, _FAR) for links in layers]
         for start in range(0, len(units), BATCH_ROWS):
             batch = np.arange(start, min(start + BATCH_ROWS, len(units)), dtype=np.int32)
-            graph._insert(batch, strengths, follow_at, degree, beam)
+            graph._insert(batch, strengths, degree, beam)
         return graph
 
     @classmethod
     def load(cls, units: np.ndarray, stored: bytes) -> "SmallWorld":
         """The graph that `dump` stored for these vectors."""
-        leaders, *layers = np.load(io.BytesIO(stored)).values()
-        return cls(units.astype(np.float32), leaders, layers)
+        return cls(units.astype(np.float32), list(np.load(io.BytesIO(stored)).values()))
 
     def dump(self) -> bytes:
         """The graph without its vectors."""
         stored = io.BytesIO()
-        np.savez(stored, self.leaders, *self.layers)
+        np.savez(stored, *self.layers)
         return stored.getvalue()
 
     def search(self, queries: np.ndarray, beam: int) -> Beams:
@@ -63,9 +58,9 @@ class SmallWorld:
 
         A beam as wide as the graph holds every node, so widening always ends in an exact search.
         """
-        queries, nodes = queries.astype(np.float32), np.unique(self.leaders)
+        queries, nodes = queries.astype(np.float32), np.arange(len(self.units))
         if beam >= len(nodes):
-            return np.tile(nodes, (len(queries), 1)), queries @ self.units[nodes].T
+            return np.tile(nodes, (len(queries), 1)), queries @ self.units.T
         return self._descend(queries, [beam] + [1] * (len(self.layers) - 1))[0]
 
     def _descend(self, queries: np.ndarray, beams: list[int]) -> list[Beams]:
@@ -114,9 +109,7 @@ class SmallWorld:
             np.matmul(self.units.take(nodes[part], axis=0), queries[part, :, None], scores[part])
         return scores[..., 0]
 
-    def _insert(
-        self, batch: np.ndarray, strengths: list, follow_at: float, degree: int, beam: int
-    ) -> None:
+    def _insert(self, batch: np.ndarray, strengths: list, degree: int, beam: int) -> None:
         """Link each vector to what it finds in the graph and among those before it in the batch."""
         units = self.units[batch]
         beams = [beam if batch[0] < len(links) else 1 for links in self.layers]
@@ -125,20 +118,13 @@ class SmallWorld:
         for nodes, scores in found:
             scores[nodes >= batch[0]] = _FAR
 
-        def offers(layer: int, rows: np.ndarray | int) -> Beams:
+        def offers(layer: int, rows: np.ndarray) -> Beams:
             nodes, scores = found[layer]
             peers = np.broadcast_to(batch, earlier.shape)
             return np.hstack([nodes[rows], peers[rows]]), np.hstack([scores[rows], earlier[rows]])
 
-        nearest = np.maximum(found[0][1].max(axis=1), earlier.max(axis=1))
-        for row in np.flatnonzero(nearest >= follow_at):
-            nodes, scores = offers(0, row)
-            if scores.max() >= follow_at:
-                self.leaders[batch[row]] = nodes[scores.argmax()]
-                earlier[:, row] = _FAR
-
         for layer, links in enumerate(self.layers):
-            rows = np.flatnonzero((self.leaders[batch] == batch) & (batch < len(links)))
+            rows = np.flatnonzero(batch < len(links))
             row, targets, scores = self._diverse(*offers(layer, rows), beam, degree)
             ends, both_ways = np.stack([batch[rows[row]], targets]), np.tile(scores, 2)
             _add_links(links, strengths[layer], ends.ravel(), ends[::-1].ravel(), both_ways)
