@@ -3,6 +3,8 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import components, has_direction
@@ -46,6 +48,31 @@ def test_an_original_links_with_all_its_copies_though_few_link_with_each_other(s
     assert sorted(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("pairs, needed_beam", [(5, 32), (1200, 32), (1200, 10_000)])
+def test_the_audit_notices_lost_links_however_rare_links_are(monkeypatch, pairs, needed_beam):
+    random = np.random.default_rng(4)
+    lone = units_of(random.normal(size=(2000, 64)))
+    units = random.permutation(np.vstack([lone, turned(lone[:pairs], 0.96, random)]))
+
+    def blind_to_copies_if_narrow(graph, queries, beam):
+        scores = queries @ graph.units.T
+        scores[(np.abs(scores - 0.96) < 1e-4) & (beam < needed_beam)] = -1
+        nodes = np.argpartition(scores, -beam)[:, -beam:]
+        return nodes, np.take_along_axis(scores, nodes, 1)
+
+    keys, graph = np.arange(len(units)), SmallWorld.build(units, degree=4, beam=4)
+    members = pa.StructArray.from_arrays(
+        [keys.astype(bytes), keys, np.ones_like(keys), units.tolist()],
+        ["fingerprint", "id", "copies", "vector"],
+    )
+    parts = [pa.ListArray.from_arrays([0, len(keys)], members), [graph.dump()]]
+    shard = embedding_dedup._Shard(pa.StructArray.from_arrays(parts, ["members", "graph"])[0], 0.93)
+    monkeypatch.setattr(SmallWorld, "search", blind_to_copies_if_narrow)
+    list(embedding_dedup._findings(shard, shard, GraphSearch()))
+    assert shard.links.sum() // 2 == pairs
+    assert np.array_equal(shard.links, (units @ units.T >= 0.93).sum(axis=1) - 1)
+
+
 def test_pairs_chains_copies_and_crowds_are_found_across_shards(spark):
     random = np.random.default_rng(0)
     lone = random.normal(size=(1500, 32))

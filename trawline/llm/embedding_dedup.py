@@ -3,10 +3,11 @@
 1. Equal vectors become one, and the rest are dealt into shards of bounded size by hash, so a hot
    label or a crowd of near copies is spread over many. Each shard gets its graph once.
 2. Every shard is queried by every shard of its group; a task takes two and asks both ways.
-3. Before it does, it audits the graph against brute force, with some of the queries and with
-   probes placed right at the threshold, and doubles the beam until the recall suffices.
-4. A query whose beam is full of links may have more, so it is compared with the whole shard. A
+3. A query whose beam is full of links may have more, so it is compared with the whole shard. A
    vector can thus have any number of links.
+4. The other queries are audited against brute force until enough true links have been seen. Where
+   links are rare that takes all of them, and the result is exact. Elsewhere the beam doubles until
+   it finds the demanded share of these links; if no beam does, the shards are compared in full.
 5. Every link is verified by its cosine in double precision. The task counts the links, but hands
    on only edges that span them, and these are united into components.
 
@@ -50,7 +51,8 @@ class GraphSearch:
     """The size of shards, how their graphs are built, and what an audit demands.
 
     A shard has about `shard_rows` vectors, or fewer if their parts would exceed `shard_parts`, so
-    that a task's memory stays bounded however long the vectors are.
+    that a task's memory stays bounded however long the vectors are. An audit draws `audit_queries`
+    at a time until they have `audit_links` links, of which the graph must find the share `recall`.
     """
 
     shard_rows: int = 20_000
@@ -58,7 +60,9 @@ class GraphSearch:
     degree: int = 16
     build_beam: int = 32
     first_beam: int = 8
+    last_beam: int = 64
     audit_queries: int = 256
+    audit_links: int = 2_000
     recall: float = 0.99
 
 
@@ -204,7 +208,18 @@ class _Shard:
 
     def answer(self, asker: "_Shard", search: GraphSearch) -> tuple[np.ndarray, np.ndarray]:
         """The asker's links by the graph, and whether each vector is unsettled and needs a scan."""
-        return self._search(asker, self._audited_beam(asker, search))
+        beam = self._probed_beam(search)
+        while beam <= search.last_beam:
+            links, unsettled = self._search(asker, beam)
+            settled = np.flatnonzero(~unsettled)
+            true = self._audit(asker, settled, search)
+            audited = settled[: len(true)]
+            found = np.bincount(links[:, 0], minlength=len(unsettled))[audited]
+            if len(audited) == len(settled) or found.sum() >= search.recall * true.sum():
+                unsettled[audited[found < true]] = True
+                return links, unsettled
+            beam *= 2
+        return np.empty((0, 2), np.int64), np.ones(len(asker.units), bool)
 
     def scan(self, asker: "_Shard", queries: np.ndarray) -> Iterator[Edges]:
         """All links of some of the asker's vectors, by comparing them with the whole shard."""
@@ -235,25 +250,31 @@ class _Shard:
         is_link[close] &= cosines(asker.vectors, self.vectors, i[close], j[close]) >= self.threshold
         return i[is_link], j[is_link]
 
-    def _audited_beam(self, asker: "_Shard", search: GraphSearch) -> int:
-        """The first beam, doubling, with which both real queries and probes find their links."""
-        beam = search.first_beam
-        for queries in (_spaced(asker.units, search.audit_queries), self._probes(search)):
-            truth = queries @ self.units.T >= self.threshold - _PRODUCT_ROUNDING
-            queries, truth = queries[truth.any(axis=1)], truth[truth.any(axis=1)]
-            while len(queries) and self._recall(queries, truth, beam) < search.recall:
-                beam *= 2
+    def _audit(self, asker: "_Shard", queries: np.ndarray, search: GraphSearch) -> np.ndarray:
+        """The true numbers of links of as many of the first queries as it takes to see enough.
+
+        Vectors stand in the order of their hashes, so the first are a fair sample.
+        """
+        counts, drawn = np.zeros(len(asker.units), np.int64), 0
+        while drawn < len(queries) and counts.sum() < search.audit_links:
+            for i, _ in self.scan(asker, queries[drawn : drawn + search.audit_queries]):
+                np.add.at(counts, i, 1)
+            drawn += search.audit_queries
+        return counts[queries[:drawn]]
+
+    def _probed_beam(self, search: GraphSearch) -> int:
+        """The first beam, doubling, with which probes find the vectors they were made from."""
+        origins = _spaced(np.arange(len(self.units)), search.audit_queries)
+        probes, beam = self._probes(self.units[origins]), search.first_beam
+        while beam <= search.last_beam:
+            nodes, _ = self._graph.search(probes, beam)
+            if (nodes == origins[:, None]).any(axis=1).mean() >= search.recall:
+                break
+            beam *= 2
         return beam
 
-    def _recall(self, queries: np.ndarray, truth: np.ndarray, beam: int) -> float:
-        """The mean share of a query's true links that the search leads to."""
-        nodes, scores = self._graph.search(queries, beam)
-        reached = np.take_along_axis(truth, nodes, 1) & np.isfinite(scores)
-        return np.mean(reached.sum(axis=1) / truth.sum(axis=1))
-
-    def _probes(self, search: GraphSearch) -> np.ndarray:
+    def _probes(self, own: np.ndarray) -> np.ndarray:
         """The hardest queries that have a link: vectors of the shard, turned to the threshold."""
-        own = _spaced(self.units, search.audit_queries)
         aside = np.random.default_rng(0).standard_normal(own.shape)
         aside = units_of(aside - own * np.einsum("ij,ij->i", aside, own)[:, None])
         return units_of(self.threshold * own + np.sqrt(1 - self.threshold**2) * aside)
