@@ -60,6 +60,28 @@ def test_secrets_are_placed_and_masked(spark, model):
         assert [each[:2] for each in found.findings] == [(around.index("{}"), len(value))]
 
 
+def test_short_spaced_and_aligned_values_and_keys_with_headers_are_masked(spark, model):
+    # Made up for the test, like the rest.
+    headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{HEX[:32]}\n\n"
+    secrets = [
+        ('password = "{}"', "hunter2"),
+        ("MY_APPLICATION_DB_PASSWORD_PROD={}\n", "x7Kp2"),
+        ("mysql://root:{}@db.invalid/shop", "k9Zt4w"),
+        ('passphrase = "{}" rest', "correct horse battery staple"),
+        ("'password' => '{}',", r"it\'s a quiet harbour"),
+        ("password:      {}\n", "t7#Lq9!xPz2"),
+        ("password" + " " * 60 + "=" + " " * 60 + "{}\n", "t7#Lq9!xPz2"),
+        ("a {} b", KEY_BLOCK.replace("\n", f"\n{headers}", 1)),
+        ("a {} b", KEY_BLOCK.replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK")),
+    ]
+    found = scan(spark, model, [around.format(value) for around, value in secrets])
+    assert [each.masked for each in found] == [around.format("[SECRET]") for around, _ in secrets]
+
+    harmless = ["password = None", "auth: true", 'sort_key = "name"', "the key: patience"]
+    found = scan(spark, model, harmless)
+    assert [(each.masked, each.n_candidates) for each in found] == [(text, 1) for text in harmless]
+
+
 def test_false_positives_are_removed(spark, model):
     for text, found in zip(HARMLESS, scan(spark, model, HARMLESS), strict=True):
         assert (found.masked, found.findings) == (text, []) and found.n_candidates

@@ -37,7 +37,11 @@ _ISSUED_KEYS = """
     AKIA{base32*16} AIza{base62*35} ghp_{base62*36} glpat-{base62*20} sk_live_{base62*24}
     sk-{base62*48} hf_{base62*34} xoxb-{digit*12}-{digit*12}-{base62*24}
     AKIA{LETTER*16} ASIA{LETTER*16} glpat-{letter*20} eyJ{base62*33}.eyJ{base62*60}.{base62*43}
-""".split() + ["-----BEGIN PRIVATE KEY-----\n{base64*64}\n{base64*64}\n-----END PRIVATE KEY-----"]
+""".split() + [
+    "-----BEGIN PRIVATE KEY-----\n{base64*64}\n{base64*64}\n-----END PRIVATE KEY-----",
+    "-----BEGIN PGP PRIVATE KEY BLOCK-----\nComment: {Word} {word}\n\n{base64*64}\n={base64*4}\n"
+    "-----END PGP PRIVATE KEY BLOCK-----",
+]
 _RANDOM_STRINGS = """
     {hex*24} {hex*32} {hex*40} {hex*64} {HEX*32} {HEX*40} {base62*20} {base62*32} {base64*40}
     {base32*26} {hex*8}-{hex*4}-{hex*4}-{hex*4}-{hex*12}
@@ -47,6 +51,20 @@ _PASSWORDS = """
     {Syllable}{digit}{syllable}{digit}{syllable}{symbol}{digit}
     {Syllable}{syllable*3}{digit*3}{symbol}
 """.split()
+_SHORT_PASSWORDS = """
+    {syllable*2}{digit} {Syllable}{digit*3} {base62*5}{digit} {syllable}{symbol}{digit*2}
+""".split()
+_PHRASES = [
+    "{syllable*2}",
+    "{syllable*2} {syllable*3}",
+    "{syllable*3} {syllable*2} {syllable*3} {syllable*2}",
+    "{Syllable} {syllable*2} {word} {syllable*2} {syllable*2}",
+]
+_SETTINGS = [
+    *"null None true false TODO {word} {WORD} {digit} *** xxx ... ${WORD} [] {} str".split(),
+    "enter your {word} here",
+    "{Word} {word} is required",
+]
 _PLACEHOLDERS = """
     YOUR_{WORD}_KEY_HERE your-{word}-token-here ${{WORD}_{WORD}} {word}.{word}.{WORD}_{WORD}
     get{Word}{Word} {word}_{word}_{word} xxxxxxxxxxxxxxxxxxxxxxxx ************ 00000000000000000000
@@ -76,6 +94,8 @@ _AS_SECRET = [
     "id = {digit*4}\nsecret_access_key = …\n",
     "the {word} key is … and {syllable*2}",
 ]
+_AS_PASSWORD = ['password = "…"\n', "{WORD}_PWD='…'", '"passphrase": "…", "{word}"', 'secret: "…"']
+_AS_LOOKUP = ['{word}_key = "…"\n', '"key": "…", "{word}"', "{syllable*3} token: … {syllable*2}"]
 _AS_LOGIN = ["postgres://{word}:…@{syllable*3}.invalid/", "https://{syllable*3}:…@{word}.invalid"]
 _AS_IDENTIFIER = [
     "commit …\nAuthor: {Syllable}",
@@ -102,6 +122,10 @@ _KINDS = [
     (1, _RANDOM_STRINGS, _AS_SECRET, _SECRET_PATHS),
     (1, _RANDOM_STRINGS + _PASSWORDS, _AS_SECRET + _AS_LOGIN, _SECRET_PATHS),
     (1, _PASSWORDS, _AS_SECRET + _AS_LOGIN, _SECRET_PATHS),
+    (1, _SHORT_PASSWORDS, _AS_PASSWORD + _AS_SECRET[:6] + _AS_LOGIN, _SECRET_PATHS),
+    (1, _PHRASES, _AS_PASSWORD, _SECRET_PATHS),
+    (0, _SETTINGS, _AS_PASSWORD + _AS_SECRET, _HARMLESS_PATHS),
+    (0, _SETTINGS + _PHRASES, _AS_LOOKUP, _HARMLESS_PATHS),
     (0, _RANDOM_STRINGS, _AS_IDENTIFIER + _IN_PROSE, _HARMLESS_PATHS),
     (0, _PLACEHOLDERS, _AS_SECRET + _AS_LOGIN, _HARMLESS_PATHS + _SAMPLE_PATHS),
     (0, _PLAIN_STRINGS, _IN_PROSE + _AS_FIELD, _HARMLESS_PATHS),

@@ -20,10 +20,11 @@ DICTIONARY = """
 
 # How the keys of well-known issuers begin.
 _ISSUER_PREFIX = (
-    r"^(?:AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|hf_|npm_|pypi-"
-    r"|SG\.|eyJ|-----BEGIN)"
+    r"(?<![^\s=:])(?:AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|hf_"
+    r"|npm_|pypi-|SG\.|eyJ|----[- ]BEGIN)"
 )
-_SECRET_WORD = r"(?i)pass(?:word|wd|phrase)?\b|pwd|secret|token|credential|bearer|auth\b|key\b"
+SECRET_WORD = r"(?i)pass(?:word|wd|phrase|\b)|pwd|secret|token|credential|bearer|auth\b|key\b"
+_PASSWORD_WORD = r"(?i)pass|pwd|secret"
 _HARMLESS_WORD = (
     r"(?i)sha\d*\b|md5|commit|checksum|digest|hash|revision|etag|integrity|version|base64|public"
     r"|(?:\b|_|uu|gu)id\b|example|sample|dummy|fake|placeholder"
@@ -65,9 +66,10 @@ def secret_features(path: Column, before: Column, value: Column, after: Column)
         "issuer_prefix": value.rlike(_ISSUER_PREFIX),
         "settings_path": path.rlike(_SETTINGS_PATH),
         "sample_path": path.rlike(_SAMPLE_PATH),
-        "named_secret": last_word.rlike(_SECRET_WORD),
+        "named_secret": last_word.rlike(SECRET_WORD),
+        "named_password": last_word.rlike(_PASSWORD_WORD),
         "named_harmless": last_word.rlike(_HARMLESS_WORD),
-        "secret_word_before": before.rlike(_SECRET_WORD),
+        "secret_word_before": before.rlike(SECRET_WORD),
         "harmless_word_near": F.concat_ws(" ", before, after).rlike(_HARMLESS_WORD),
         "login_in_address": before.rlike(r"://[^\s/]*:$") & after.startswith("@"),
     }

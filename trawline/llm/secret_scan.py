@@ -1,10 +1,19 @@
 """Finding and masking credentials in whole texts, with Spark functions alone.
 
-A generous pattern proposes candidates: private key blocks, assigned values and long unbroken
+A pattern proposes candidates: private key blocks, assigned values and long unbroken
 strings. Most are harmless, such as checksums, identifiers, placeholders and long words. A random
 forest, trained on labelled findings, removes these by their length, character transitions,
 dictionary coverage, path and neighbouring words. A scan stays within the row and shuffles nothing.
 
+The pattern takes every private key block from BEGIN to END, and every non-empty value that is the
+password in an address or is assigned, after any number of blanks, to a name with a word such as
+"password", "secret" or "token" near its end (within 40 characters). These bounds remain:
+
+- A value under another name needs 8 characters without a blank, and a string on its own needs 20.
+- A value lies on its name's line. Without quotes it ends at a blank or at punctuation like `,;&`.
+- A quoted address is not proposed whole; only the candidates inside it are.
+- A key block without an END is taken up to its last line of at least 16 characters.
+
 Odd input: a null text has no candidates and stays null, and a null path counts as empty. Every row
 is scanned on its own, and a text of any length is read whole. A column that has the output's name
 is replaced; all others pass through. In training, a repeated finding counts once, and one without a
@@ -18,19 +27,29 @@ from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions.arrays import bind, struct_of
 from trawline.llm.joins import hash_sample
 from trawline.llm.random_forest import RandomForest, fit_forest
-from trawline.llm.secret_features import secret_features
+from trawline.llm.secret_features import SECRET_WORD, secret_features
 
-_KEY_BLOCK = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:(?:\s|\\n)++[A-Za-z0-9+/=]{16,}+)++"
-    r"(?:[\s\\A-Za-z0-9+/=]{0,40}+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+_CONTEXT_CHARS = 40
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY[A-Z ]*+-----?"
+_WHOLE_KEY = rf"(?:[^-]++|-(?!---[- ](?:BEGIN|END) ))*+----[- ]END {_KEY_LABEL}"
+_KEY_BREAK = r"(?:\s|\\[rn])++"
+_CUT_OFF_KEY = rf"(?:{_KEY_BREAK}[\w-]++: [^\n\\]*+)*+(?:{_KEY_BREAK}[A-Za-z0-9+/=]{{16,}}+)++"
+_KEY_BLOCK = f"----[- ]BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"
+
+_NAME_END = r"""["']?+\]?+[ \t]*+"""
+_ASSIGNMENT = r"(?>:=|=>|[:=])[ \t]*+"
+_BARE = r"""(?:[^\s"'`,;:=<>@&?()]|@(?![\w-]++[.:/]))"""
+_LONG_VALUE = rf"""["'](?!\w+://)[^\s"']{{8,}}+(?=["'])|(?!//){_BARE}{{8,}}+"""
+_QUOTED = "|".join(rf"{q}(?!\w+://)(?:\\.|[^{q}\n])++(?={q})" for q in "\"'")
+# The name is only looked back at, for a long one has already been taken as a string on its own.
+_AFTER_SECRET_NAME = (
+    rf"(?={_NAME_END}[:=])(?<=(?:{SECRET_WORD})[\w-]{{0,{_CONTEXT_CHARS}}}){_NAME_END}"
 )
-_ASSIGNMENT = r"[:=][ \t]{0,3}+"
-_QUOTED_VALUE = r"""["'](?!\w+://)[^\s"']{8,}+(?=["'])"""
-_BARE_VALUE = r"""(?!//)(?:[^\s"'`,;:=<>@&?()]|@(?![\w-]++[.:/])){8,}+"""
+_NAMED_VALUE = rf"(?<=\w){_AFTER_SECRET_NAME}{_ASSIGNMENT}(?:{_QUOTED}|(?!//){_BARE}++)"
+_LOGIN = rf":(?={_BARE}++@)(?<=://[\w.%+-]{{0,{_CONTEXT_CHARS}}}:){_BARE}++"
 _LONG_STRING = r"(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{16,}+){0,2}"
-_CANDIDATE = f"{_KEY_BLOCK}|{_ASSIGNMENT}(?:{_QUOTED_VALUE}|{_BARE_VALUE})|{_LONG_STRING}"
-_LEAD = f"""^(?:{_ASSIGNMENT}["']?)?"""
-_CONTEXT_CHARS = 40
+_CANDIDATE = f"{_KEY_BLOCK}|{_NAMED_VALUE}|{_LOGIN}|{_ASSIGNMENT}(?:{_LONG_VALUE})|{_LONG_STRING}"
+_LEAD = f"""^(?:{_NAME_END}{_ASSIGNMENT}["']?)?"""
 
 
 def fit_secret_model(findings: DataFrame, max_rows: int = 100_000, **forest: int) -> RandomForest:
@@ -115,7 +134,8 @@ def _candidates_of(cut: Column) -> Column:
 
     def candidate(end: Column, i: Column) -> Column:
         value = F.regexp_replace(hits[i], _LEAD, "")
-        lead = F.regexp_extract(hits[i], _LEAD, 0)
+        # Blanks that align a value must not push its name out of the context.
+        lead = F.regexp_replace(F.regexp_extract(hits[i], _LEAD, 0), r"[ \t]+", " ")
         return struct_of(
             start=end - F.length(value),
             before=_tail(F.concat_ws("", F.get(hits, i - 1), gaps[i], lead)),
