@@ -20,8 +20,13 @@ from trawline.functions import summaries, text_models
 from trawline.operators import languages
 from trawline.operators.languages import LanguageDetector
 from trawline.plans.descriptions import apply_text_model, resolve_descriptions, summarize_texts
-from trawline.plans.keywords import resolve_keywords, tfidf_keywords
-from trawline.plans.languages import detect_languages, fit_language_profiles, resolve_languages
+from trawline.plans.keywords import resolve_keywords, tfidf_keywords, whole_text_keywords
+from trawline.plans.languages import (
+    detect_languages,
+    fit_language_profiles,
+    resolve_languages,
+    whole_text_languages,
+)
 from trawline.plans.pages import infer_page_provenance, main_content
 from trawline.settings import Extraction
 from trawline.sources.outputs import Output
@@ -300,3 +305,23 @@ def test_provenance_is_read_from_the_best_clue(spark, tmp_path):
         ("odd.example", ["coast"], ["tides", "fog"]),
         (None, [], []),
     ]
+
+
+def test_whole_text_keywords_count_terms_beyond_the_opening(spark, tmp_path):
+    texts = [{"doc_id": 1, "text": ". " * 3000 + "ferry quay"}, {"doc_id": 2, "text": "ferry"}]
+    source, rare, common = write_tables(tmp_path, documents=texts), math.log(3), math.log(1.5)
+    expected = [(1, 1, "quay", rare), (1, 2, "ferry", common), (2, 1, "ferry", common)]
+    assert_same_rows(whole_text_keywords(spark, source), expected)
+    assert_same_rows(tfidf_keywords(spark, source), [(2, 1, "ferry", rare)])
+
+
+def test_whole_text_languages_weigh_what_follows_the_opening(spark, tmp_path):
+    english, german = "the ferry leaves at dawn ", "die Fähre legt früh ab "
+    texts = [
+        {"doc_id": 1, "text": english, "lang": "en"},
+        {"doc_id": 2, "text": german, "lang": "de"},
+        {"doc_id": 5, "text": "1\n2\n3\n" + english * 900 + german * 9000},
+    ]
+    source = write_tables(tmp_path, documents=texts)
+    assert whole_text_languages(spark, source).where("held_out").first().languages == ["de"]
+    assert detect_languages(spark, source).where("held_out").first().languages == ["en"]

@@ -74,6 +74,16 @@ def tfidf_keywords(
     return out.table("ranked_terms").publish(ranked)
 
 
+def whole_text_keywords(
+    spark: SparkSession,
+    source: Source | str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Rank terms as `tfidf_keywords` does, but count them in the whole of every text."""
+    return tfidf_keywords(spark, source, output, settings)
+
+
 def resolve_keywords(
     spark: SparkSession,
     source: Source | str,

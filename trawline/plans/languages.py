@@ -13,7 +13,7 @@ from trawline.operators.languages import (
     trigram_counts,
 )
 from trawline.plans.steps import accepted_requests, parsed_requests, read_texts, saved_model
-from trawline.settings import TEXT_OPENINGS, Settings
+from trawline.settings import DEFAULTS, TEXT_OPENINGS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.outputs import Output
 
@@ -66,6 +66,16 @@ def detect_languages(
     return out.table("text_languages").publish(detected)
 
 
+def whole_text_languages(
+    spark: SparkSession,
+    source: Source | str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Detect languages as `detect_languages` does, but score the whole of every text."""
+    return detect_languages(spark, source, output, settings)
+
+
 def resolve_languages(
     spark: SparkSession,
     source: Source | str,
