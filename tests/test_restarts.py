@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.brute_force import crawl_jobs, request_jobs, urls
-from tests.odd_rows import SITE, claim, event, queued
+from tests.odd_rows import SITE, claim, event, queued, response
 from tests.tables import assert_same_rows, at, write_file, write_tables
 from trawline import PAGE_LIMITS, Settings, Source
 from trawline.plans.crawl import crawl_round, link_following_crawl
@@ -22,6 +22,7 @@ from trawline.streaming.crawl import continuous_crawl
 from trawline.streaming.documents import stream_extract_documents
 from trawline.streaming.events import stream_crawl_metrics, stream_new_discoveries
 from trawline.streaming.frontier import stream_frontier
+from trawline.streaming.index import stream_index_pages
 
 FILE_BY_FILE = PAGE_LIMITS.updated({"streaming": {"files_per_batch": 1}})
 LAST_RUN = FILE_BY_FILE.updated({"streaming": {"feed_ended": True}})
@@ -161,6 +162,26 @@ def test_a_continuous_crawl_may_stop_between_index_and_frontier(spark, crawl, ta
     assert (out.table("frontier").version, out.table("search_index").version) == (3, 3)
 
 
+def test_a_live_index_keeps_learning_and_counts_a_repeated_batch_once(spark, tmp_path):
+    def fetched(name, attribute, text):
+        html = f"<html {attribute}><body><p>{text * 3}</p></body></html>"
+        return response(f"{SITE}/{name}", html)
+
+    english, german = "The harbour ferry leaves at dawn. ", "Das Schiff bringt Brot zur Insel. "
+    feed, out = Inbox(tmp_path, "responses"), Output(spark, tmp_path)
+    feed.add([fetched(n, "lang=en", english) for n in range(1000)])
+    stream_index_pages(spark, feed.source, tmp_path, FILE_BY_FILE)
+    feed.add([fetched("declaring", "lang=de", german), fetched("silent", "", german)])
+    with stopping("search_index", version=3):
+        stream_index_pages(spark, feed.source, tmp_path, FILE_BY_FILE)
+    index = stream_index_pages(spark, feed.source, tmp_path, FILE_BY_FILE)
+
+    frequencies = dict(out.table("document_frequencies").read().collect())
+    assert [frequencies.get(term) for term in (None, "ferry", "schiff")] == [1002, 1000, 2]
+    languages = dict(index.select("url", "languages").collect())
+    assert languages[f"{SITE}/silent"] == languages[f"{SITE}/declaring"] != languages[f"{SITE}/0"]
+
+
 def test_claims_are_written_once_even_if_a_late_row_overturns_them(spark, tmp_path):
     feed = Inbox(tmp_path, "claim_log")
     [claimed, acknowledged], [other] = claim("a", CLAIM=0, ACK=20), claim("b", CLAIM=5000)

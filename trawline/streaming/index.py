@@ -10,28 +10,30 @@ from trawline.functions.languages import language_code
 from trawline.functions.responses import is_page
 from trawline.operators.discovery import own_events
 from trawline.operators.documents import CorpusModels
-from trawline.operators.languages import labelled_by_declaration
+from trawline.operators.keywords import document_frequencies
+from trawline.operators.languages import LanguageDetector, labelled_by_declaration, trigram_counts
 from trawline.plans.index import RecordBuilder, growing_index, latest_pages
-from trawline.plans.steps import MODEL_TABLES, corpus_models
+from trawline.plans.steps import MODEL_TABLES, corpus_models, saved_model
 from trawline.settings import PAGE_LIMITS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.outputs import Output
 from trawline.sources.schemas import columns_of
 from trawline.streaming.feeds import Feed
 
-# Models of fewer texts serve only until more pages have arrived.
-_ENOUGH_TEXTS = 1000
+# The tags of models that stay fixed, and of the counts that a live feed starts to add to.
 _FIXED = "stream"
+_START = "stream-start"
 
 
 class LiveIndex:
     """The output's `search_index`, to which each batch writes only its own records.
 
-    Keywords and languages are generated with models that stay fixed for the life of the stream, so
-    that a record does not depend on which other pages share its batch. They are those that the
-    source names, or else are fitted on the index that the stream started from. If that has no text
-    with a language, they are fitted on the pages that have arrived, and fitted again with each
-    batch for as long as these are few and more may come.
+    Keywords and languages are generated with the models that the source names, or else with those
+    fitted on the source's index. These stay fixed, so that a record does not depend on which other
+    pages share its batch. If that index has no text with a language, or another job has already
+    added to it, the models learn from the feed as well: from all of it at once if it has ended, and
+    otherwise by adding each batch's counts to their tables. There, a page that is fetched again in
+    a later batch counts as one more text.
     """
 
     def __init__(
@@ -40,6 +42,7 @@ class LiveIndex:
         self._builder = RecordBuilder(source, output, settings)
         self._table = growing_index(source, output)
         self._fit = partial(corpus_models, source, output, settings=settings.extraction)
+        self._source, self._output, self._extraction = source, output, settings.extraction
         self._feed, self._fixed_models = feed, None
         corpus = _as_corpus(self._table.read())
         is_fitted = all(
@@ -47,22 +50,42 @@ class LiveIndex:
             for name in MODEL_TABLES
         )
         is_fresh = "fetch_id" not in self._table.read().columns
-        if is_fitted or _can_teach(corpus, least=1 if is_fresh else _ENOUGH_TEXTS):
+        if is_fitted or (is_fresh and _can_teach(corpus)):
             self._fixed_models = self._fit(corpus, tag=_FIXED)
+        elif not feed.has_ended:
+            self._fit(corpus, tag=_START)
 
     def add(self, responses: DataFrame, tag: str) -> None:
         """Index a batch's pages. Each replaces the record of its URL unless that is newer."""
-        self._builder.upsert(self._table, responses, latest_pages(responses), tag, self._models())
-
-    def _models(self) -> CorpusModels:
+        models = self._models(responses, tag)
+        self._builder.upsert(self._table, responses, latest_pages(responses), tag, models)
+
+    def _models(self, responses: DataFrame, tag: str) -> CorpusModels:
+        if self._feed.has_ended and not self._fixed_models:
+            arrived = self._feed.arrived()
+            others = _as_corpus(self._table.read().join(latest_pages(arrived), "url", "anti"))
+            corpus = self._texts(arrived).unionByName(others, allowMissingColumns=True)
+            self._fixed_models = self._fit(corpus, tag=_FIXED)
         if self._fixed_models:
             return self._fixed_models
-        responses = self._feed.arrived()
+        texts = self._texts(responses)
+        terms = document_frequencies(texts, "content", self._extraction)
+        trigrams = trigram_counts(labelled_by_declaration(texts))
+        return CorpusModels(
+            self._summed("document_frequencies", terms, tag),
+            LanguageDetector(self._summed("trigram_counts", trigrams, tag)),
+        )
+
+    def _texts(self, responses: DataFrame) -> DataFrame:
         drafts = self._builder.drafts(responses, latest_pages(responses))
-        if not self._feed.has_ended and drafts.dropna(subset="content").count() < _ENOUGH_TEXTS:
-            return self._fit(drafts)
-        self._fixed_models = self._fit(drafts, tag=_FIXED)
-        return self._fixed_models
+        return drafts.select("content", "declared")
+
+    def _summed(self, name: str, counts: DataFrame, tag: str) -> DataFrame:
+        """A model's table with a batch's counts added, once however often the batch is repeated."""
+        (*key, count), table = counts.columns, self._output.table(name)
+        if table.version:
+            counts = table.read().unionByName(counts).groupBy(*key).agg(F.sum(count).alias(count))
+        return saved_model(self._source, self._output, name, counts, tag)
 
     def read(self) -> DataFrame:
         """The index as it stands; `fetch_id` is null for the records that it started with."""
@@ -92,8 +115,8 @@ def stream_index_pages(
     return index.read().select(url, "fetch_id", *fields)
 
 
-def _can_teach(corpus: DataFrame, least: int) -> bool:
-    return labelled_by_declaration(corpus).dropna().limit(least).count() == least
+def _can_teach(corpus: DataFrame) -> bool:
+    return not labelled_by_declaration(corpus).dropna().isEmpty()
 
 
 def _as_corpus(index: DataFrame) -> DataFrame:
