@@ -1,21 +1,20 @@
 """A job that is stopped between two writes and run again loses and doubles nothing."""
 
-import os
 import random
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tests.brute_force import crawl_jobs, request_jobs, urls
 from tests.odd_rows import SITE, claim, event, queued, response
-from tests.tables import assert_same_rows, at, write_file, write_tables
+from tests.streams import FILE_BY_FILE, LAST_RUN, Inbox, stopping
+from tests.tables import assert_same_rows, at, write_tables
 from trawline import PAGE_LIMITS, Settings, Source
 from trawline.plans.crawl import crawl_round, link_following_crawl
 from trawline.plans.frontier import claim_due_batch, recover_stuck_claims
 from trawline.plans.upkeep import refilter_stored_crawl
 from trawline.sources import periods
-from trawline.sources.outputs import Output, VersionedTable
+from trawline.sources.outputs import Output
 from trawline.streaming import sql
 from trawline.streaming.claims import stream_expire_claims, stream_settle_frontier
 from trawline.streaming.crawl import continuous_crawl
@@ -24,42 +23,6 @@ from trawline.streaming.events import stream_crawl_metrics, stream_new_discoveri
 from trawline.streaming.frontier import stream_frontier
 from trawline.streaming.index import stream_index_pages
 
-FILE_BY_FILE = PAGE_LIMITS.updated({"streaming": {"files_per_batch": 1}})
-LAST_RUN = FILE_BY_FILE.updated({"streaming": {"feed_ended": True}})
-
-
-@contextmanager
-def stopping(table, version=1, after_write=False):
-    """Expect the block to be stopped just before, or after, it writes that version of a table."""
-    write = VersionedTable._write
-
-    def write_or_stop(self, *arguments):
-        is_next = self.path.endswith(f"/{table}") and self.version == version - 1
-        if after_write or not is_next:
-            write(self, *arguments)
-        if is_next:
-            raise RuntimeError("stopped by the test")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(VersionedTable, "_write", write_or_stop)
-        with pytest.raises(Exception, match="stopped by the test"):
-            yield
-
-
-class Inbox:
-    """A folder into which a test drops one file of rows at a time."""
-
-    def __init__(self, folder, table, other_tables=None):
-        self.folder, self.table = folder / "feed", table
-        self.folder.mkdir()
-        self.source = Source(other_tables, feeds={table: str(self.folder)})
-
-    def add(self, *batches):
-        for rows in batches:
-            number = len(os.listdir(self.folder)) + 1
-            write_file(self.folder / f"{number}.parquet", self.table, rows)
-            os.utime(self.folder / f"{number}.parquet", (number, number))
-
 
 def shuffled_thirds(rows):
     rows = random.Random(5).sample(rows, len(rows))

@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 # Spark's defaults for the most that a scan task reads, and for the least that it is worth.
 _MAX_BYTES_PER_TASK = 128 * 1024 * 1024
 _MIN_BYTES_PER_TASK = 4 * 1024 * 1024
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def stored_bytes(rows: DataFrame) -> int:
     """The size of the tables that the rows are read from."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
+    return sum(_table_sizes(rows))
+
+
+def file_bytes(rows: DataFrame) -> int:
+    """The size of those tables that are files. Spark takes that of any other to be boundless."""
+    return sum(size for size in _table_sizes(rows) if size < _UNKNOWN_BYTES)
 
 
 def spread(rows: DataFrame, key: Column | str) -> DataFrame:
@@ -39,3 +44,8 @@ def side_by_side(spark: SparkSession, *steps: Callable) -> list:
             for step in steps
         ]
         return [step.result() for step in running]
+
+
+def _table_sizes(rows: DataFrame) -> list[int]:
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size())]

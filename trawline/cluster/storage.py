@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark resolves it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._files.exists(self._path)
@@ -43,9 +47,9 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create a small file; one that exists is never overwritten."""
-        stream = self._files.create(self._path, False)
+    def write_text(self, text: str, replace: bool = False) -> None:
+        """Create a small file, or with `replace` give an existing one this content."""
+        stream = self._files.create(self._path, replace)
         try:
             stream.write(text.encode())
         finally:
@@ -77,6 +81,9 @@ class _Names(Sequence):
     def __getitem__(self, index: int) -> str:
         return self._statuses[index].getPath().getName()
 
+    def __iter__(self) -> Iterator[str]:
+        return map(self.__getitem__, range(len(self)))
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)

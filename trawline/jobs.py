@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 _BATCH_MODULES = (
     "crawl frontier fetching discovery urls pages descriptions keywords languages contacts"
-    " documents index reports staging upkeep"
+    " documents index reports retention staging upkeep"
 )
 _STREAMING_MODULES = "crawl frontier index documents events claims"
 

@@ -146,7 +146,7 @@ def link_following_crawl(
 
     urls, visited = due_urls(spark, source, settings).where(stored_depth() == 0), None
     for depth in range(max_depth + 1):
-        tag = f"{run}-depth-{depth}"
+        tag = f"{run}-depth_{depth}"
         visits = crawl.visit(urls.withColumn("depth", F.lit(depth)), latest_per, tag)
         visited = visits if visited is None else visited.unionByName(visits)
         publish_lists = partial(publish_fetch_lists, out, visits, settings, tag)

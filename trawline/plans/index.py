@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.cluster.parallel import file_bytes
 from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions.responses import is_page, is_success
 from trawline.operators.discovery import FETCH_ORDER
@@ -18,7 +19,8 @@ from trawline.operators.merging import PARSING_COST, concerned
 from trawline.operators.ranking import earliest_per, latest_per
 from trawline.plans.steps import corpus_models
 from trawline.settings import DEFAULTS, PAGE_LIMITS, Settings
-from trawline.sources.inputs import Source, read_optional, read_state, read_table
+from trawline.sources.buckets import BucketedTable
+from trawline.sources.inputs import Source, is_own_state, read_optional, read_state, read_table
 from trawline.sources.lookups import read_dial_plans
 from trawline.sources.outputs import Output, VersionedTable
 from trawline.sources.schemas import columns_of
@@ -120,11 +122,19 @@ def upsert_search_index(
     output: str | None = None,
     settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
-    """Merge new records into the index, the newest winning, and publish it as `search_index`."""
+    """Merge new records into the index, the newest winning, and publish it as `search_index`.
+
+    The index is kept in buckets of URLs. An index from elsewhere is dealt into them; of the
+    output's own, only the buckets that get a record are read and rewritten.
+    """
     out = Output(spark, output)
-    index = read_state(source, out, "search_index")
-    merged = upsert_records(index, _latest_records(source, out, settings))
-    out.table("search_index").publish(merged.drop("action"))
+    index, records = read_state(source, out, "search_index"), _latest_records(source, out, settings)
+    table = BucketedTable(out, "search_index", settings.storage.index_bucket_bytes)
+    merged = upsert_records(index, records)
+    if is_own_state(source, out, "search_index"):
+        table.merge(records, lambda stored, new: upsert_records(stored, new).drop("action"))
+    else:
+        table.rewrite(merged.drop("action"), file_bytes(index) + file_bytes(records))
     return merged.select(*columns_of("search_index"), "action")
 
 

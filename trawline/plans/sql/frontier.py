@@ -3,8 +3,8 @@
 from trawline.plans.sql.terms import AS_OF, host, is_filled, is_web, trimmed
 
 
-def frontier_after_events(order: str) -> str:
-    """The frontier after all status events, taken in the given order."""
+def frontier_after_events(order: str, condition: str = "true") -> str:
+    """The frontier after the status events that meet the condition, taken in the given order."""
     return f"""
     WITH summary AS (
         SELECT url,
@@ -13,7 +13,7 @@ def frontier_after_events(order: str) -> str:
                     ORDER BY {order}) FILTER (status IN ('FETCHED', 'ERROR')) AS due,
                first(event_ts ORDER BY {order}) AS first_seen,
                first(coalesce(depth, 0) ORDER BY {order}) AS depth
-        FROM status_events WHERE {is_filled("url")} GROUP BY url),
+        FROM status_events WHERE {is_filled("url")} AND {condition} GROUP BY url),
     known AS (
         SELECT * FROM frontier
         UNION ALL
@@ -70,6 +70,12 @@ FROM frontier LEFT JOIN batch USING (url)
 
 MERGE_STATUS_EVENTS = frontier_after_events("event_ts, seq")
 
+EXPIRE_OLD_VERSIONS = f"""
+SELECT 5 AS version, *
+FROM ({frontier_after_events("event_ts, seq", f"event_ts < {AS_OF} + to_hours(60)")})
+UNION ALL SELECT 6, * FROM ({MERGE_STATUS_EVENTS})
+"""
+
 STAGE_FRONTIER_CHANGES = f"""
 SELECT m.url, CASE WHEN f.url IS NULL THEN 'insert' ELSE 'update' END AS change,
        m.status, m.nextfetchdate, m.host, m.depth,

@@ -230,9 +230,23 @@ class Streaming:
         _require_positive(self, "files_per_batch", "replay_batches", "rediscovery_seconds")
 
 
+@dataclass(frozen=True)
+class Storage:
+    """How output tables are laid out, and how many of their versions stay readable."""
+
+    # Streams let older versions expire as they go; a reader has this many batches to finish.
+    keep_versions: int = 100
+    index_bucket_bytes: int = 512 * 1024 * 1024
+    # The buckets of URLs in each period of the passed discoveries.
+    discovery_buckets: int = 8
+
+    def __post_init__(self) -> None:
+        _require_positive(self, "keep_versions", "index_bucket_bytes", "discovery_buckets")
+
+
 @dataclass(frozen=True)
 class Settings:
-    """The settings of one run. Jobs never read the clock: `as_of` is their present moment."""
+    """The settings of one run. Batch jobs never read the clock: `as_of` is their present moment."""
 
     # The default is the moment of the sample crawls. The command line passes the current time.
     as_of: datetime = datetime(2024, 1, 16, tzinfo=UTC)
@@ -245,6 +259,7 @@ class Settings:
     indexing: Indexing = field(default_factory=Indexing)
     monitoring: Monitoring = Monitoring()
     streaming: Streaming = Streaming()
+    storage: Storage = Storage()
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.sources.inputs import Source, read_table
-from trawline.sources.outputs import Output, VersionedTable
+from trawline.sources.outputs import COMPACT_AFTER, Output, VersionedTable
 from trawline.sources.schemas import check_schema, columns_of
 
 _FOLDER_COLUMN = "status_folder"
@@ -20,11 +20,13 @@ def publish_frontier(output: Output, frontier: DataFrame, tag: str | None = None
     return stored.drop(_FOLDER_COLUMN)
 
 
-def revise_frontier(output: Output, changed: DataFrame, tag: str) -> None:
+def revise_frontier(
+    output: Output, changed: DataFrame, tag: str, compact_after: int = COMPACT_AFTER
+) -> None:
     """Publish a version that is the current one with these rows, by writing only these."""
     table = output.table("frontier")
     revised = _filed(changed).withColumn("revision", F.lit(table.version))
-    table.upsert(revised, ["url"], ["revision"], tag)
+    table.upsert(revised, ["url"], ["revision"], tag, compact_after)
 
 
 def current_frontier(output: Output) -> DataFrame:

@@ -98,6 +98,15 @@ def read_state(source: Source | str, output: Output, table: str) -> DataFrame:
     return empty_table(output.spark, table)
 
 
+def is_own_state(source: Source | str, output: Output, table: str) -> bool:
+    """Whether `read_state` reads the output's own table, so that a job can change it in place."""
+    own, spark = output.table(table), output.spark
+    found = Source.of(source).find(spark, table) or own.path
+    if not isinstance(found, str) or not own.version:
+        return False
+    return Location(spark, found).qualified() == Location(spark, own.path).qualified()
+
+
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """No rows, with the table's schema."""
     return spark.createDataFrame([], SCHEMAS[table]).limit(0)

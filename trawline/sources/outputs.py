@@ -1,23 +1,12 @@
 """Output tables that readers only ever see whole.
 
-Each write goes to a new folder and counts once its marker is in `_versions`:
-
-    frontier/00000001-3fa9c1d2/part-….parquet
-    frontier/00000002-90b47e55.crawl_2/part-….parquet
-    frontier/_versions/00000001-3fa9c1d2
-    frontier/_versions/00000002-90b47e55.crawl_2
-
-A marker lists the folders that make up its version: its own, and any earlier ones that it adds to.
-So a stopped job leaves the previous version current, and nothing is overwritten or deleted. A
-write may carry a tag; one whose tag is already there is skipped, which is what lets jobs and
-micro-batches be repeated safely. A table has one writer at a time.
+Each write goes to a new folder and makes one new version; see `trawline.sources.versions`. So a
+stopped job leaves the previous version current. A write may carry a tag; one whose tag is already
+there is skipped, which is what lets jobs and micro-batches be repeated safely.
 """
 
-import json
 import logging
-import re
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,39 +16,50 @@ from trawline.cluster.storage import Location
 from trawline.operators.merging import is_large
 from trawline.operators.ranking import latest_per
 from trawline.operators.sieve import Sieve
+from trawline.sources.versions import History, Version
 
 # Spark's default format for JSON timestamps stops at milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+COMPACT_AFTER = 50
 _GROWTH_TO_COMPACT = 0.1
-_MARKERS = "_versions"
-_TAG = re.compile(r"[A-Za-z0-9_-]+")
 
 
 class VersionedTable:
-    """A folder of versions, each either complete or adding to the ones before it."""
+    """A folder of versions, each either complete or adding to the one before it.
+
+    With `keep_versions`, each write lets all but so many of the newest versions expire.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        keep_versions: int | None = None,
+    ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._format = file_format
-        self._markers = Location(spark, f"{self.path}/{_MARKERS}")
+        self.history = History(Location(spark, self.path))
+        self._format, self._keep_versions = file_format, keep_versions
 
     @property
     def version(self) -> int:
         """The number of the current version; 0 before the first."""
-        names = self._markers.names("*")
-        return _number(names[-1]) if names else 0
+        return self.history.head().number
+
+    @property
+    def notes(self) -> dict:
+        """What the current version was published with besides its rows."""
+        return self.history.head().notes
 
     def exists(self) -> bool:
         """Whether the folder is such a table, even if no write to it has been completed yet."""
-        return self._markers.exists()
+        return self.history.exists()
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has been completed."""
-        if tag is not None and not _TAG.fullmatch(tag):
-            raise ValueError(f"a tag may hold only letters, digits, - and _: {tag!r}")
-        return tag is not None and bool(self._markers.names(f"*.{tag}"))
+        return tag is not None and self.history.has(tag)
 
     def publish(
         self,
@@ -67,19 +67,24 @@ class VersionedTable:
         tag: str | None = None,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        notes: Mapping | None = None,
     ) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
+
+        def replaced(current: Version) -> Version:
+            complete = self._complete(current, rows, tag, partition_by, sort_by)
+            return complete.changed(written=complete.base, key=[], order=[], notes=notes or {})
+
         if not self.has(tag):
-            layout = {"partition_by": list(partition_by), "sort_by": list(sort_by)}
-            laid_out = rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
-            self._write(laid_out, tag, {"folders": [], "layout": layout}, partition_by)
+            self._write(replaced, tag)
         return self.read(tag)
 
-    def append(self, rows: DataFrame, tag: str | None = None, compact_after: int = 50) -> None:
-        """Add the rows to the table's content. See `_compact` for `compact_after`."""
+    def append(
+        self, rows: DataFrame, tag: str | None = None, compact_after: int = COMPACT_AFTER
+    ) -> None:
+        """Add the rows to the table's content. See `_compacted` for `compact_after`."""
         if not self.has(tag):
-            self._write(rows, tag, self._continuation(rows))
-            self._compact(compact_after)
+            self._write(lambda current: self._extended(current, rows, tag, compact_after), tag)
 
     def upsert(
         self,
@@ -87,120 +92,131 @@ class VersionedTable:
         key: Sequence[str],
         order: Sequence[str],
         tag: str | None = None,
-        compact_after: int = 50,
+        compact_after: int = COMPACT_AFTER,
     ) -> None:
         """Add rows that supersede those with the same `key` and a lesser `order`.
 
         Only the new rows are written, and readers pick the winners. The table's last complete
         version, its base, must have each key once.
         """
-        if not self.has(tag):
-            rows = rows if self.version else latest_per(rows, key, order)
-            marker = {**self._continuation(rows), "key": list(key), "order": list(order)}
-            self._write(rows, tag, marker)
-            self._compact(compact_after)
 
-    def read(self, tag: str | None = None) -> DataFrame:
-        """The table's content now, or just after the write with the tag.
+        def upserted(current: Version) -> Version:
+            added = rows if current.number else latest_per(rows, key, order)
+            ranked = current.changed(key=list(key), order=list(order))
+            return self._extended(ranked, added, tag, compact_after)
 
-        Rows of a large base that no later write concerns are only scanned, not ranked.
-        """
-        marker = self._version(tag)[1]
-        if "layout" not in marker and "key" not in marker:
-            return self._load(marker["folders"], marker)
-        base_folder, *later = marker["folders"]
-        base = self._load([base_folder], marker)
-        if not later:
-            return base
-        added = self._load(later, marker)
-        if "key" not in marker or not is_large(base):
-            return _winners(base.union(added), marker)
-        sieve = Sieve(added, *marker["key"])
-        return sieve.stopped(base).union(_winners(sieve.passed(base).union(added), marker))
+        if not self.has(tag):
+            self._write(upserted, tag)
+
+    def read(self, wanted: int | str | None = None) -> DataFrame:
+        """The table's content now, or in the version with that number or tag."""
+        return self._content(self.history.find(wanted))
 
     def written(self, tag: str) -> DataFrame:
         """Just the rows that the write with the tag was given."""
-        name, marker = self._version(tag)
-        return self._load([name], marker)
+        version = self.history.find(tag)
+        return self._load(version.written, version)
 
-    def folders(self, tag: str | None = None) -> list[str]:
+    def folders(self, wanted: int | str | None = None) -> list[str]:
         """The folders that hold that content, for readers outside this library."""
-        return [f"{self.path}/{name}" for name in self._version(tag)[1]["folders"]]
-
-    def _version(self, tag: str | None) -> tuple[str, dict]:
-        """The name and the marker of the current version, or of the one with the tag."""
-        matching = self._markers.names(f"*.{tag}" if tag else "*")
-        if not matching:
-            raise FileNotFoundError(f"{self.path} has no complete version")
-        name = matching[-1]
-        marker = json.loads((self._markers / name).read_text())
-        # The markers of earlier releases give the first version that they add to, if any.
-        if "folders" not in marker:
-            numbers = range(marker.pop("since", _number(name)), _number(name) + 1)
-            marker["folders"] = [n for n in self._markers.names("*") if _number(n) in numbers]
-        return name, marker
-
-    def _load(self, folders: list[str], marker: dict) -> DataFrame:
-        schema, paths = StructType.fromJson(marker["schema"]), [f"{self.path}/{f}" for f in folders]
-        rows = self.spark.read.load(paths, marker["format"], schema, **JSON_OPTIONS)
-        return rows.select(schema.names)
+        version = self.history.find(wanted)
+        return [f"{self.path}/{name}" for name in (*version.base, *version.later)]
 
-    def _compact(self, most_folders: int) -> None:
-        """Keep later writes few, and small beside the base.
+    def _content(self, version: Version) -> DataFrame:
+        """A version's rows. Those of a large base that no later write concerns are not ranked."""
+        base = self._load(version.base, version)
+        if not version.later:
+            return base
+        added = self._load(version.later, version)
+        if not version.key or not is_large(base):
+            return _winners(base.union(added), version)
+        sieve = Sieve(added, *version.key)
+        return sieve.stopped(base).union(_winners(sieve.passed(base).union(added), version))
+
+    def _load(self, folders: Sequence[str], version: Version) -> DataFrame:
+        schema, paths = StructType.fromJson(version.schema), [f"{self.path}/{f}" for f in folders]
+        rows = self.spark.read.load(paths, version.file_format, schema, **JSON_OPTIONS)
+        return rows.select(schema.names)
 
-        Once they come to a tenth of a large base, or of any base after `most_folders` writes, a
-        complete version is stored. Until then they are only merged with each other.
+    def _complete(
+        self,
+        current: Version,
+        rows: DataFrame,
+        tag: str | None,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str],
+    ) -> Version:
+        """The version with the rows stored as its whole content."""
+        laid_out = rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
+        return current.changed(
+            schema=rows.schema.jsonValue(),
+            base=[self._store(laid_out, tag, partition_by)],
+            later=[],
+            layout={"partition_by": list(partition_by), "sort_by": list(sort_by)},
+        )
+
+    def _extended(
+        self, current: Version, rows: DataFrame, tag: str | None, compact_after: int
+    ) -> Version:
+        """The version with the rows, and any new columns, stored in addition."""
+        name = self._store(rows, tag)
+        version = current.changed(schema=widened_schema(current, rows), written=[name])
+        if not current.number:
+            return version.changed(base=[name])
+        return self._compacted(version.changed(later=[*current.later, name]), compact_after)
+
+    def _compacted(self, version: Version, most_folders: int) -> Version:
+        """The version with its later writes kept few, and small beside the base.
+
+        Once they come to a tenth of a large base, or of any base after `most_folders` writes, the
+        whole content is stored as a new base. Until then they are only merged with each other.
         """
-        marker = self._version(None)[1]
-        base, *later = marker["folders"]
-        is_due = len(later) >= most_folders
-        if not is_due and not (later and is_large(self._load([base], marker))):
-            return
-        base_size, *sizes = [Location(self.spark, folder).size() for folder in self.folders()]
-        if sum(sizes) > _GROWTH_TO_COMPACT * base_size:
-            self.publish(self.read(), **marker.get("layout", {}))
-        elif is_due and len(later) > 1:
-            merged = _winners(self._load(later, marker), marker)
-            self._write(merged, None, {**marker, "folders": [base]})
-
-    def _continuation(self, rows: DataFrame) -> dict:
-        """The marker of a version that adds the rows, and any new columns, to the current one."""
-        if not self.version:
-            return {"folders": []}
-        current = self._version(None)[1]
-        known = StructType.fromJson(current["schema"])
-        widened = StructType([*known, *(f for f in rows.schema if f.name not in known.names)])
-        return {**current, "schema": widened.jsonValue()}
-
-    def _own_folders(self, name: str) -> list[str]:
-        return [name]
-
-    def _write(
-        self, rows: DataFrame, tag: str | None, marker: dict, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Store the rows, and then a marker that lists them after the `folders` it already has."""
-        name = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}" + (f".{tag}" if tag else "")
+        is_due = len(version.later) >= most_folders
+        if not is_due and not is_large(self._load(version.base, version)):
+            return version
+        if self._size(version.later) > _GROWTH_TO_COMPACT * self._size(version.base):
+            layout = [version.layout.get(name, ()) for name in ("partition_by", "sort_by")]
+            return self._complete(version, self._content(version), None, *layout)
+        if is_due and len(version.later) > 1:
+            merged = _winners(self._load(version.later, version), version)
+            return version.changed(later=[self._store(merged, None)])
+        return version
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(Location(self.spark, f"{self.path}/{folder}").size() for folder in folders)
+
+    def _store(self, rows: DataFrame, tag: str | None, partition_by: Sequence[str] = ()) -> str:
+        """Write the rows to a new folder, which no version uses yet, and return its name."""
+        name = self.history.new_folder(tag)
         folder = f"{self.path}/{name}"
-        self._markers.make_folder()
         rows.write.save(folder, self._format, partitionBy=list(partition_by), **JSON_OPTIONS)
-        marker = {"format": self._format, "schema": rows.schema.jsonValue(), **marker}
-        marker["folders"] = marker["folders"] + self._own_folders(name)
-        pending = Location(self.spark, f"{folder}/_marker")
-        pending.write_text(json.dumps(marker))
-        pending.rename(self._markers / name)
-        logging.getLogger(__name__).info("published %s", folder)
+        return name
+
+    def _write(self, change: Callable[[Version], Version], tag: str | None) -> None:
+        """Publish what `change` makes of the current version, and let old versions expire."""
+        current = self.history.head().changed(file_format=self._format)
+        version = self.history.commit(change(current), tag)
+        logging.getLogger(__name__).info("published version %d of %s", version.number, self.path)
+        if self._keep_versions and version.number > self._keep_versions:
+            self.history.expire(self._keep_versions)
 
 
 class Output:
-    """The folder in which a job keeps its tables."""
+    """The folder in which one run of a job keeps its tables."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, keep_versions: int | None = None
+    ) -> None:
+        self.spark, self.keep_versions = spark, keep_versions
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
+        self._tables: dict[str, VersionedTable] = {}
 
     def table(self, name: str, file_format: str = "parquet") -> VersionedTable:
-        """The table of that name."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", file_format)
+        """The table of that name. It is always the same object, which knows what it has written."""
+        if name not in self._tables:
+            path = f"{self.folder}/{name}"
+            self._tables[name] = VersionedTable(self.spark, path, file_format, self.keep_versions)
+        return self._tables[name]
 
     def run_tag(self, job: str, run_id: str | None, last_table: str = "frontier") -> str:
         """The tag for the writes of a job that publishes `last_table` last.
@@ -208,12 +224,14 @@ class Output:
         Without a run id it is made from the version that the job is about to publish. So a run
         that was stopped is resumed, and one that finished is followed by a new one.
         """
-        return f"{job}-{run_id}" if run_id else f"{job}_{self.table(last_table).version + 1}"
+        return f"{run_id}-{job}" if run_id else f"{job}_{self.table(last_table).version + 1}"
 
 
-def _winners(rows: DataFrame, marker: dict) -> DataFrame:
-    return latest_per(rows, marker["key"], marker["order"]) if "key" in marker else rows
+def widened_schema(version: Version, rows: DataFrame) -> dict:
+    """The version's schema, followed by the columns that only the rows have."""
+    known = StructType.fromJson(version.schema)
+    return StructType([*known, *(f for f in rows.schema if f.name not in known.names)]).jsonValue()
 
 
-def _number(name: str) -> int:
-    return int(name.partition("-")[0])
+def _winners(rows: DataFrame, version: Version) -> DataFrame:
+    return latest_per(rows, version.key, version.order) if version.key else rows

@@ -1,76 +1,137 @@
-"""Output tables that are kept by period of event time, so that a batch touches only its own."""
+"""The state of a stream, kept in parts so that a batch opens and rewrites only a few.
 
-from collections import Counter
+A part holds rows of one period of event time and one bucket of URLs. The table's marker has the
+range of ids or times that each part spans, so parts are ruled out without being opened.
+"""
+
+from collections import defaultdict
 from collections.abc import Collection
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trawline.cluster.storage import Location
 from trawline.functions.times import period_start
+from trawline.sources.buckets import url_bucket
 from trawline.sources.outputs import Output, VersionedTable
+from trawline.sources.versions import Version
 
 PERIOD_SECONDS = 6 * 3600
 _MOST_FOLDERS_PER_PERIOD = 32
-_FOLDER_COLUMN = "period"
-
-
-def periods_of(rows: DataFrame, time_column: str) -> list[int]:
-    """The starts, in epoch seconds, of the periods that the rows lie in: four for each day."""
-    periods = rows.select(_period(time_column)).dropna().distinct()
-    return sorted(period for [period] in periods.collect())
-
-
-class PeriodTable(VersionedTable):
-    """A versioned table of which a write changes only some periods, and a read opens only some."""
-
-    def __init__(self, output: Output, name: str, schema: str, time_column: str) -> None:
-        super().__init__(output.spark, f"{output.folder}/{name}")
-        self._schema, self._time_column = schema, time_column
-
-    def periods(self) -> list[int]:
-        """The periods that have rows."""
-        return sorted(set(map(_period_in, self._current_folders())))
-
-    def read_periods(self, periods: Collection[int]) -> DataFrame:
-        """The current rows of these periods."""
-        wanted = set(periods)
-        return self._scan([f for f in self._current_folders() if _period_in(f) in wanted])
-
-    def add(self, rows: DataFrame, tag: str) -> DataFrame:
-        """Add the rows to their periods, and return them as stored."""
-        self.replace([], rows, tag)
-        periods = list(map(_period_in, self._current_folders()))
-        crowded = {p for p, count in Counter(periods).items() if count > _MOST_FOLDERS_PER_PERIOD}
-        if crowded:
-            self.replace(crowded, self.read_periods(crowded), None)
-        name, marker = self._version(tag)
-        return self._scan([folder for folder in marker["folders"] if folder.startswith(name)])
-
-    def replace(self, periods: Collection[int], rows: DataFrame, tag: str | None) -> None:
-        """Remove all rows of the periods, and add the given rows."""
-        if not self.has(tag):
-            removed = set(periods)
-            kept = [f for f in self._current_folders() if _period_in(f) not in removed]
-            filed = rows.withColumn(_FOLDER_COLUMN, _period(self._time_column))
-            marker = {"folders": kept, "schema": rows.schema.jsonValue()}
-            self._write(filed.hint("rebalance", _FOLDER_COLUMN), tag, marker, [_FOLDER_COLUMN])
-
-    def _own_folders(self, name: str) -> list[str]:
-        written = Location(self.spark, f"{self.path}/{name}").names(f"{_FOLDER_COLUMN}=*")
-        return [f"{name}/{folder}" for folder in written]
+_FOLDER_COLUMNS = ("bucket", "period")
 
-    def _current_folders(self) -> list[str]:
-        return self._version(None)[1]["folders"] if self.version else []
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self._schema).parquet(*paths)
+class Part(NamedTuple):
+    """A folder whose rows span the numbers from `low` to `high`, and were merged `tier` times."""
 
+    folder: str
+    bucket: int
+    period: int
+    low: int
+    high: int
+    tier: int
 
-def _period(time_column: str) -> Column:
-    return F.unix_seconds(period_start(F.col(time_column), PERIOD_SECONDS))
 
+class PeriodTable(VersionedTable):
+    """A versioned table of parts, of which a write replaces only some.
+
+    `span` gives the least and the greatest number that a row covers. A table with a `url` may have
+    several `buckets`; their number is fixed by its first write.
+    """
+
+    def __init__(
+        self,
+        output: Output,
+        name: str,
+        schema: str,
+        time_column: str,
+        span: tuple[Column, Column],
+        buckets: int = 1,
+    ) -> None:
+        path = f"{output.folder}/{name}"
+        super().__init__(output.spark, path, keep_versions=output.keep_versions)
+        self._empty = Version(schema=StructType.fromDDL(schema).jsonValue())
+        self._period = F.unix_seconds(period_start(F.col(time_column), PERIOD_SECONDS))
+        self._span = span
+        buckets = self.history.head().layout.get("buckets", buckets)
+        self._buckets, self._bucket = buckets, url_bucket(buckets) if buckets > 1 else F.lit(0)
+
+    def parts(self) -> list[Part]:
+        """The parts of the current version."""
+        return _parts_of(self.history.head())
+
+    def parts_spanning(
+        self, rows: DataFrame, number: Column, margin: int = 0, in_any_period: bool = False
+    ) -> list[Part]:
+        """The parts that span the `number` of a row of their bucket and period, within the margin.
+
+        Each comes with the range of just those rows' numbers. One row per part is collected.
+        """
+        if not (parts := self.parts()):
+            return []
+        listed = self.spark.createDataFrame(pa.Table.from_pylist([p._asdict() for p in parts]))
+        cell = {"bucket": self._bucket} | ({} if in_any_period else {"period": self._period})
+        points = rows.select(*cell.values(), number).toDF(*cell, "number")
+        is_near = F.col("number").between(F.col("low") - margin, F.col("high") + margin)
+        near = points.join(listed, list(cell)).where(is_near)
+        ranges = near.groupBy("folder").agg(F.min("number"), F.max("number")).collect()
+        by_folder = {part.folder: part for part in parts}
+        return sorted(by_folder[name]._replace(low=low, high=high) for name, low, high in ranges)
+
+    def scan(self, parts: Collection[Part]) -> DataFrame:
+        """The rows of these parts."""
+        return self._load([part.folder for part in parts], self._empty)
+
+    def replace(self, parts: Collection[Part], rows: DataFrame, tag: str) -> None:
+        """Remove all rows of the parts, and add the given rows."""
+        removed = {part.folder for part in parts}
+
+        def replaced(current: Version) -> Version:
+            added = self._store_parts(rows, tag, tier=0)
+            kept = [part for part in _parts_of(current) if part.folder not in removed]
+            merged = self._with_crowds_merged(kept + added)
+            return current.changed(
+                schema=self._empty.schema,
+                base=[part.folder for part in merged],
+                written=[part.folder for part in added],
+                layout={"buckets": self._buckets, "parts": [part[1:] for part in merged]},
+            )
 
-def _period_in(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+        if not self.has(tag):
+            self._write(replaced, tag)
+
+    def _with_crowds_merged(self, parts: list[Part]) -> list[Part]:
+        """The parts, with too many of one bucket, period and tier merged into one of the next tier.
+
+        So the parts stay few, and a row is rewritten only once for each tier.
+        """
+        cells = defaultdict(list)
+        for part in parts:
+            cells[part.tier, part.bucket, part.period].append(part)
+        crowded = [p for cell in cells.values() if len(cell) > _MOST_FOLDERS_PER_PERIOD for p in cell]
+        if not crowded:
+            return parts
+        tier = min(part.tier for part in crowded)
+        merging = {part for part in crowded if part.tier == tier}
+        merged = self._store_parts(self.scan(merging), None, tier + 1)
+        return self._with_crowds_merged([part for part in parts if part not in merging] + merged)
+
+    def _store_parts(self, rows: DataFrame, tag: str | None, tier: int) -> list[Part]:
+        """Write the rows as new parts, in the order of their spans, and measure these."""
+        low, high = self._span
+        filed = rows.withColumns(dict(zip(_FOLDER_COLUMNS, (self._bucket, self._period))))
+        gathered = filed.hint("rebalance", *_FOLDER_COLUMNS)
+        name = self._store(gathered.sortWithinPartitions(*_FOLDER_COLUMNS, low), tag, _FOLDER_COLUMNS)
+        stored = self.spark.read.schema(filed.schema).parquet(f"{self.path}/{name}")
+        ranges = stored.groupBy(*_FOLDER_COLUMNS).agg(F.min(low), F.max(high)).collect()
+        return [
+            Part(f"{name}/bucket={row.bucket}/period={row.period}", *row, tier)
+            for row in sorted(ranges)
+        ]
+
+
+def _parts_of(version: Version) -> list[Part]:
+    described = zip(version.base, version.layout.get("parts", []), strict=True)
+    return [Part(folder, *facts) for folder, facts in described]

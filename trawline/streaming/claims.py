@@ -19,7 +19,7 @@ from trawline.settings import DEFAULTS, Schedule, Settings
 from trawline.sources.inputs import Source, empty_table
 from trawline.sources.outputs import Output
 from trawline.sources.schemas import columns_of
-from trawline.streaming.feeds import Feed
+from trawline.streaming.feeds import Feed, stream_output
 from trawline.streaming.frontier import LiveFrontier
 
 _TIMES = ("claimed_at", "acked_at", "failed_at")
@@ -124,7 +124,7 @@ def stream_expire_claims(
 
     Returns `settled_claims` if the feed has ended, and otherwise the verdicts as they stand.
     """
-    out = Output(spark, output)
+    out = stream_output(spark, output, settings)
     book = ClaimBook(out, settings.schedule)
     feed = Feed(source, "claim_log", out, settings.streaming)
     feed.run("claims", feed.rows, book.record)
@@ -146,7 +146,7 @@ def stream_settle_frontier(
     out anew from all its claims, so the old verdict leaves no trace. Returns the frontier with each
     URL's `last_result`.
     """
-    out, schedule = Output(spark, output), settings.schedule
+    out, schedule = stream_output(spark, output, settings), settings.schedule
     book, frontier = ClaimBook(out, schedule, "settling/"), LiveFrontier(source, out, schedule)
 
     def write_back(changed: DataFrame, tag: str) -> None:

@@ -13,8 +13,7 @@ from trawline.operators.discovery import (
 from trawline.settings import PAGE_LIMITS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.lookups import read_rule_set
-from trawline.sources.outputs import Output
-from trawline.streaming.feeds import Feed
+from trawline.streaming.feeds import Feed, stream_output
 from trawline.streaming.frontier import LiveFrontier
 from trawline.streaming.index import LiveIndex
 
@@ -33,7 +32,7 @@ def continuous_crawl(
     Each of a batch's two writes is skipped if it is already there, so a stop between them loses
     and doubles nothing. Returns the frontier with the time at which each URL was `indexed_at`.
     """
-    source, out = Source.of(source, checked=True), Output(spark, output)
+    source, out = Source.of(source, checked=True), stream_output(spark, output, settings)
     rules = read_rule_set(spark, source, settings.admission.rule_set)
     feed = Feed(source, "responses", out, settings.streaming)
     index = LiveIndex(source, out, settings, feed)

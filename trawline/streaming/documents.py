@@ -12,8 +12,7 @@ from trawline.operators.documents import REQUEST_ORDER, identity
 from trawline.operators.pages import validate_pages
 from trawline.settings import PAGE_LIMITS, Settings
 from trawline.sources.inputs import Source
-from trawline.sources.outputs import Output
-from trawline.streaming.feeds import Feed
+from trawline.streaming.feeds import Feed, stream_output
 
 _DOCUMENT = (
     "document_id string, request_id bigint, received_at timestamp, url string, company_id string,"
@@ -32,7 +31,7 @@ def stream_extract_documents(
     Every request is also logged once, in `accepted_requests` or `refused_requests`. Returns the
     documents with the number of `versions` that each has had.
     """
-    out, limits = Output(spark, output), settings.extraction
+    out, limits = stream_output(spark, output, settings), settings.extraction
     documents, accepted_log = out.table("current_documents"), out.table("accepted_requests")
     columns = StructType.fromDDL(_DOCUMENT).names
 

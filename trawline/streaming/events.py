@@ -1,8 +1,8 @@
 """Aggregates by event time over the stream of status events.
 
 Every event counts however late it comes, so no watermark could ever let a state store forget
-anything. The state is kept in tables by period instead: the ids that have been seen, and the
-results so far. A batch reads and rewrites only the periods that its events concern.
+anything. The state is kept in tables of parts instead: the ids that have been seen, and the results
+so far. A batch reads and rewrites only the parts that its events can concern.
 """
 
 from collections.abc import Callable
@@ -10,15 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trawline.cluster.scratch import materialize
 from trawline.functions.times import MICROS_PER_SECOND, micros_between, period_start
 from trawline.operators.frontier import has_url
 from trawline.operators.merging import concerned, merge_by_key
 from trawline.settings import DEFAULTS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.outputs import Output
-from trawline.sources.periods import PERIOD_SECONDS, PeriodTable, periods_of
-from trawline.streaming.feeds import Feed
+from trawline.sources.periods import PeriodTable
+from trawline.streaming.feeds import Feed, stream_output
 
 _METRICS = "window_start timestamp, stage string, status string, event_count bigint"
 _PASSED = "seq bigint, url string, event_ts timestamp, suppressed bigint, last_seen timestamp"
@@ -31,21 +30,21 @@ def stream_crawl_metrics(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Count status events by stage and status for every period, in `crawl_metrics`."""
-    out = Output(spark, output)
-    metrics = PeriodTable(out, "crawl_metrics", _METRICS, "window_start")
+    out = stream_output(spark, output, settings)
+    window = F.unix_seconds("window_start")
+    metrics = PeriodTable(out, "crawl_metrics", _METRICS, "window_start", (window, window))
     window_start = period_start(F.col("event_ts"), settings.monitoring.period_seconds)
 
     def count(events: DataFrame, tag: str) -> None:
         ones = events.select(window_start.alias("window_start"), "stage", "status", F.lit(1))
-        touched = periods_of(ones, "window_start")
-        counts = metrics.read_periods(touched).union(ones)
-        windows = counts.groupBy("window_start", "stage", "status")
+        touched = metrics.parts_spanning(ones, window)
+        windows = metrics.scan(touched).union(ones).groupBy("window_start", "stage", "status")
         metrics.replace(touched, windows.agg(F.sum("event_count").alias("event_count")), tag)
 
     feed = Feed(source, "status_events", out, settings.streaming)
     events = feed.rows.select("seq", "event_ts", "stage", "status")
     _run_once_each(out, "crawl_metrics", feed, events, count)
-    return metrics.read_periods(metrics.periods())
+    return metrics.scan(metrics.parts())
 
 
 def stream_new_discoveries(
@@ -60,27 +59,26 @@ def stream_new_discoveries(
     and when the `last_seen` of these happened. A late event takes its place in time, so it may
     supersede a row or join two.
     """
-    out, quiet_seconds = Output(spark, output), settings.streaming.rediscovery_seconds
-    passed = PeriodTable(out, "passed_discoveries", _PASSED, "last_seen")
+    out = stream_output(spark, output, settings)
+    quiet_seconds = settings.streaming.rediscovery_seconds
+    first, last = F.unix_micros("event_ts"), F.unix_micros("last_seen")
+    buckets = settings.storage.discovery_buckets
+    passed = PeriodTable(out, "passed_discoveries", _PASSED, "last_seen", (first, last), buckets)
 
     def judge(discoveries: DataFrame, tag: str) -> None:
-        if not (arrived := periods_of(discoveries, "event_ts")):
-            return
-        # No event can change a row whose URL had fallen silent long before it.
-        in_reach = [p for p in passed.periods() if p + PERIOD_SECONDS + quiet_seconds > arrived[0]]
-        urls = discoveries.select("url").distinct()
-        before = concerned(passed.read_periods(in_reach), urls, "url").join(urls, "url", "semi")
+        # An event can change only the runs of its own URL that begin or end near it.
+        quiet = quiet_seconds * MICROS_PER_SECOND
+        near = passed.parts_spanning(discoveries, first, quiet, in_any_period=True)
+        stored, urls = passed.scan(near), discoveries.select("url").distinct()
+        before = concerned(stored, urls, "url").join(urls, "url", "semi")
         runs = before.unionByName(discovery_slots(discoveries, quiet_seconds))
-        after = materialize(joined_runs(runs, quiet_seconds))
-
-        touched = periods_of(after.select(F.explode("ends").alias("end")), "end")
-        others = merge_by_key(passed.read_periods(touched), urls, _without_urls)
-        passed.replace(touched, after.drop("ends").unionByName(others), tag)
+        others = merge_by_key(stored, urls, _without_urls)
+        passed.replace(near, joined_runs(runs, quiet_seconds).unionByName(others), tag)
 
     feed = Feed(source, "status_events", out, settings.streaming)
     events = feed.rows.where((F.col("status") == "DISCOVERED") & has_url())
     _run_once_each(out, "new_discoveries", feed, events.select("seq", "event_ts", "url"), judge)
-    return passed.read_periods(passed.periods()).drop("last_seen")
+    return passed.scan(passed.parts()).drop("last_seen")
 
 
 def discovery_slots(discoveries: DataFrame, quiet_seconds: int) -> DataFrame:
@@ -97,7 +95,7 @@ def discovery_slots(discoveries: DataFrame, quiet_seconds: int) -> DataFrame:
 
 
 def joined_runs(runs: DataFrame, quiet_seconds: int) -> DataFrame:
-    """Runs of discoveries, joined wherever no long enough silence parts them, with their `ends`.
+    """Runs of discoveries, joined wherever no long enough silence parts them.
 
     A URL has about one row per slot here, however often it was discovered.
     """
@@ -112,9 +110,8 @@ def joined_runs(runs: DataFrame, quiet_seconds: int) -> DataFrame:
             F.min(F.struct("event_ts", "seq")).alias("first"),
             (F.sum(F.col("suppressed") + 1) - 1).alias("suppressed"),
             F.max("last_seen").alias("last_seen"),
-            F.collect_set(period_start(F.col("last_seen"), PERIOD_SECONDS)).alias("ends"),
         )
-        .select("first.seq", "url", "first.event_ts", "suppressed", "last_seen", "ends")
+        .select("first.seq", "url", "first.event_ts", "suppressed", "last_seen")
     )
 
 
@@ -125,12 +122,20 @@ def _without_urls(rows: DataFrame, urls: DataFrame) -> DataFrame:
 def _run_once_each(
     out: Output, job: str, feed: Feed, events: DataFrame, handle: Callable[[DataFrame, str], None]
 ) -> None:
-    """Call `handle` with the events of each batch that no earlier batch had, and a tag."""
-    seen = PeriodTable(out, f"seen_events/{job}", events.schema.toDDL(), "event_ts")
+    """Call `handle` with the events of each batch that no earlier batch had, and a tag.
+
+    Ids rise with arrival, so a new event lies in the range of no stored part and opens none.
+    """
+    seq = F.col("seq")
+    seen = PeriodTable(out, f"seen_events/{job}", events.schema.toDDL(), "event_ts", (seq, seq))
 
     def handle_new(batch: DataFrame, tag: str) -> None:
-        earlier = seen.read_periods(periods_of(batch, "event_ts"))
-        new = batch.distinct().join(concerned(earlier, batch, "seq"), "seq", "anti")
-        handle(seen.add(new, tag), tag)
+        new = batch.distinct()
+        if suspect := seen.parts_spanning(batch, seq):
+            ids = min(part.low for part in suspect), max(part.high for part in suspect)
+            earlier = seen.scan(suspect).where(seq.between(*ids))
+            new = new.join(concerned(earlier, batch, "seq"), "seq", "anti")
+        seen.replace([], new, tag)
+        handle(seen.written(tag), tag)
 
     feed.run(job, events.where(F.col("event_ts").isNotNull()), handle_new)

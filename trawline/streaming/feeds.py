@@ -3,16 +3,17 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.cluster.parallel import stored_bytes
 from trawline.cluster.scratch import temporary_tables
 from trawline.cluster.storage import Location
-from trawline.settings import Streaming
+from trawline.settings import Settings, Streaming
 from trawline.sources.inputs import Source, read_table
 from trawline.sources.outputs import Output
 from trawline.sources.schemas import SCHEMAS
+from trawline.sources.versions import VersionExpired
 
 # The columns that give each log's order of arrival.
 ARRIVAL_ORDER = {
@@ -25,6 +26,11 @@ ARRIVAL_ORDER = {
 _BYTES_PER_REPLAY_FILE = 64 * 1024 * 1024
 
 
+def stream_output(spark: SparkSession, folder: str | None, settings: Settings) -> Output:
+    """An output whose tables let their old versions expire while the stream runs."""
+    return Output(spark, folder, settings.storage.keep_versions)
+
+
 class Feed:
     """A table as the stream `rows`: its live feed if the source names one, else a replay.
 
@@ -52,12 +58,18 @@ class Feed:
     def run(self, job: str, stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
         """Call `handle` with each micro-batch of a stream made from `rows`, and a tag.
 
-        The tag is the same if the batch is repeated.
+        The tag is the same if the batch is repeated. If a version with that tag has expired, later
+        batches have been written, so this one is long done.
         """
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
-            with temporary_tables(self._spark):
-                handle(batch, f"{job}-{batch_id}")
+            tag = f"{job}-{batch_id}"
+            try:
+                with temporary_tables(self._spark):
+                    handle(batch, tag)
+            except VersionExpired as expired:
+                if expired.wanted != tag:
+                    raise
 
         writer = stream.writeStream.foreachBatch(handle_batch)
         writer = writer.option("checkpointLocation", f"{self._output.folder}/checkpoints/{job}")

@@ -12,7 +12,7 @@ from trawline.sources.frontier import current_frontier, publish_frontier, revise
 from trawline.sources.inputs import Source, read_state
 from trawline.sources.outputs import Output
 from trawline.sources.schemas import columns_of
-from trawline.streaming.feeds import Feed
+from trawline.streaming.feeds import Feed, stream_output
 
 
 class LiveFrontier:
@@ -55,7 +55,7 @@ def stream_frontier(
 
     Events that name no URL go to `events_without_url`.
     """
-    out = Output(spark, output)
+    out = stream_output(spark, output, settings)
     frontier = LiveFrontier(source, out, settings.schedule)
 
     def handle(events: DataFrame, tag: str) -> None:

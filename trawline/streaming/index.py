@@ -18,7 +18,7 @@ from trawline.settings import PAGE_LIMITS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.outputs import Output
 from trawline.sources.schemas import columns_of
-from trawline.streaming.feeds import Feed
+from trawline.streaming.feeds import Feed, stream_output
 
 # The tags of models that stay fixed, and of the counts that a live feed starts to add to.
 _FIXED = "stream"
@@ -102,7 +102,7 @@ def stream_index_pages(
     settings: Settings = PAGE_LIMITS,
 ) -> DataFrame:
     """Index responses as they arrive, and report each page as FETCHED in `index_events`."""
-    out = Output(spark, output)
+    out = stream_output(spark, output, settings)
     feed = Feed(source, "responses", out, settings.streaming)
     index = LiveIndex(source, out, settings, feed)
 
