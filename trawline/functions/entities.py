@@ -1,4 +1,4 @@
-"""Decoding the HTML entities that are left in doubly escaped values."""
+"""Decoding HTML entities with Spark expressions."""
 
 import json
 from functools import cache
@@ -13,6 +13,8 @@ from trawline.functions.arrays import bind
 _BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
 _BARE_ENTITY = rf"\A(?:{'|'.join(_BARE_NAMES)})"
 _NAMED_ENTITY = r"\A[a-zA-Z0-9]+;"
+# In an attribute only a whole word counts, and not before `=`, so `?a=1&copy=2` stays as it is.
+_NAME_IN_ATTRIBUTE = r"\A[a-zA-Z0-9]+[;=]?"
 # Digits beyond those captured cannot bring a number back into the range of Unicode.
 _NUMERIC_ENTITY = r"\A#(?:0*([0-9]{1,8})[0-9]*|[xX]0*(\p{XDigit}{1,7})\p{XDigit}*);?"
 
@@ -21,15 +23,17 @@ _C1_CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
 _C1_MEANINGS = "".join(c.encode("latin-1").decode("cp1252", "ignore") or c for c in _C1_CONTROLS)
 
 
-def decode_entities(text: Column) -> Column:
-    """The text with entities decoded once, as browsers do in body text."""
-    pieces = F.transform(
-        F.split(text, "&"), lambda piece, i: F.when(i == 0, piece).otherwise(_after_amp(piece))
-    )
-    return F.array_join(pieces, "")
+def decode_entities(text: Column, in_attribute: bool = False) -> Column:
+    """The text with entities decoded once, as browsers do in body text or in an attribute."""
+    names = (_NAME_IN_ATTRIBUTE,) if in_attribute else (_NAMED_ENTITY, _BARE_ENTITY)
+
+    def decoded(piece: Column, position: Column) -> Column:
+        return F.when(position == 0, piece).otherwise(_after_amp(piece, names))
+
+    return F.array_join(F.transform(F.split(text, "&"), decoded), "")
 
 
-def _after_amp(piece: Column) -> Column:
+def _after_amp(piece: Column, name_patterns: tuple[str, ...]) -> Column:
     def replacing(pattern: str, character: Column) -> Column:
         return F.concat(character, F.regexp_replace(piece, pattern, ""))
 
@@ -40,7 +44,7 @@ def _after_amp(piece: Column) -> Column:
     decimal = F.regexp_extract(piece, _NUMERIC_ENTITY, 1).try_cast("int")
     hexadecimal = F.conv(F.regexp_extract(piece, _NUMERIC_ENTITY, 2), 16, 10).try_cast("int")
     numeric = replacing(_NUMERIC_ENTITY, bind(F.coalesce(decimal, hexadecimal), _character))
-    names = [F.regexp_extract(piece, pattern, 0) for pattern in (_NAMED_ENTITY, _BARE_ENTITY)]
+    names = [F.regexp_extract(piece, pattern, 0) for pattern in name_patterns]
     named = F.get(F.array_compact(F.transform(F.array(*names), by_name)), 0)
     return F.coalesce(numeric, named, F.concat(F.lit("&"), piece))
 

@@ -1,4 +1,4 @@
-"""Reading HTML into flat array columns, in one Arrow pass per page."""
+"""Reading HTML into flat array columns: in Spark, or in one Arrow pass if nesting matters."""
 
 import logging
 import re
@@ -8,12 +8,15 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column
 
+from trawline.functions import tags
+from trawline.functions.arrays import bind, struct_of
 from trawline.functions.batches import per_row
 from trawline.functions.json_values import marked_objects
-from trawline.functions.outline import ElementTest, Outline, StartTags
+from trawline.functions.outline import ElementTest, Outline
 from trawline.functions.selectors import Selector
 from trawline.functions.tokens import parse_attributes
 
+_JSONLD = "application/ld+json"
 _POSITIONS = ("first_text", "end_text", "first_block", "end_block")
 _ELEMENT = pa.struct(
     [("tag", pa.string()), ("attrs", pa.map_(pa.string(), pa.string()))]
@@ -40,7 +43,8 @@ class Needs:
     - `jsonld`: the top-level JSON-LD objects, as `marked_objects` gives them
 
     With `selectors` there is also `elements`: those that may match one of them, each with its
-    attributes and the ranges of the wanted texts and blocks that it spans.
+    attributes and the ranges of the wanted texts and blocks that it spans. A title has its text
+    even without `texts`.
     """
 
     parts: Sequence[str] = ()
@@ -54,6 +58,36 @@ class Needs:
         """The names of all wanted columns."""
         return sorted({*self.parts, *(["elements"] if self.selectors else [])})
 
+    @property
+    def is_flat(self) -> bool:
+        """Whether start tags alone tell all that is wanted, so that `scan_markup` will do."""
+        return set(self.parts) <= {"jsonld"}
+
+
+def scan_markup(html: Column, needs: Needs) -> Column:
+    """A struct of flat needs, found without Python: `elements`, `texts` and `jsonld_blocks`."""
+    selected = [Selector.of(selector).tag for selector in needs.selectors]
+    names = {name.lower() for name in selected if name} | ({"script"} if needs.parts else set())
+
+    def columns(found: Column) -> Column:
+        wanted = {"elements": tags.as_elements(found)} if selected else {}
+        if "title" in names:
+            wanted["texts"] = tags.as_texts(found)
+        if "jsonld" in needs.parts:
+            wanted["jsonld_blocks"] = tags.scripts_of_type(found, _JSONLD)
+        return struct_of(**wanted)
+
+    return bind(tags.start_tags(html, names if all(selected) else None), columns)
+
+
+def jsonld_objects(blocks: Column) -> Column:
+    """The `jsonld` of a page's `jsonld_blocks`, which are all of it that goes to Python."""
+
+    def read_blocks(codes: list[str]) -> list[str]:
+        return [item for code in codes for item in marked_objects(code)]
+
+    return per_row(read_blocks, _PART_TYPES["jsonld"], blocks)
+
 
 def parse_markup(html: Column, needs: Needs, flag_failures: bool = False) -> Column:
     """A struct of the wanted columns of the page, which are empty for null, and `unreadable`.
@@ -64,11 +98,10 @@ def parse_markup(html: Column, needs: Needs, flag_failures: bool = False) -> Col
     parts, is_wanted = needs.columns, _element_test(needs.selectors)
     fields = [(part, _PART_TYPES[part]) for part in parts]
     result_type = pa.struct([("unreadable", pa.bool_()), *fields])
-    reader = StartTags if set(parts) <= {"elements", "jsonld"} else Outline
 
     def read_page(page: bytes | None) -> tuple:
         try:
-            outline = reader((page or b"").decode(errors="replace"), is_wanted)
+            outline = Outline((page or b"").decode(errors="replace"), is_wanted)
             return (False, *[_part(outline, part) for part in parts])
         except Exception:
             if not flag_failures:
@@ -90,7 +123,7 @@ def _element_test(selectors: Sequence[str]) -> ElementTest:
     return lambda tag, source: tag in tags or source and has_value(source)
 
 
-def _part(outline: Outline | StartTags, part: str) -> list:
+def _part(outline: Outline, part: str) -> list:
     match part:
         case "elements":
             return [
@@ -103,7 +136,7 @@ def _part(outline: Outline | StartTags, part: str) -> list:
             return [
                 item
                 for source, code in outline.scripts
-                if parse_attributes(source).get("type") == "application/ld+json"
+                if parse_attributes(source).get("type") == _JSONLD
                 for item in marked_objects(code)
             ]
     return getattr(outline, part)

@@ -5,7 +5,6 @@ from collections.abc import Callable
 
 from trawline.functions.nesting import HEADINGS, IN_HEAD, IN_LINK, Element, Nesting, tag_set
 from trawline.functions.text import WHITE_SPACE
-from trawline.functions.tokens import tokenize
 
 # The elements whose start and end separate blocks of text, and those whose text is not shown.
 _BLOCKS = HEADINGS | tag_set(
@@ -20,21 +19,6 @@ _SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 ElementTest = Callable[[str, str], object]
 
 
-class StartTags:
-    """A page's `elements` and `scripts` as in an `Outline`, but without the cost of nesting."""
-
-    def __init__(self, html: str, is_wanted: ElementTest) -> None:
-        self.elements: list[tuple] = []
-        self.scripts: list[tuple[str, str]] = []
-        for raw_tag, raw_source, raw_text, slash, tag, source, _ in tokenize(html):
-            if raw_tag:
-                tag, source = raw_tag, raw_source
-                if raw_tag.lower() == "script":
-                    self.scripts.append((raw_source, raw_text))
-            if tag and not slash and is_wanted(tag := tag.lower(), source):
-                self.elements.append((tag, source, 0, 0, 0, 0))
-
-
 class Outline:
     """A page's lists, in page order. Only the wanted elements are listed."""
 

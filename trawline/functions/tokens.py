@@ -6,28 +6,38 @@ from html import unescape
 from html.entities import html5
 from itertools import batched
 
+# These patterns mean the same to Python and to Java, so Spark expressions use them too.
+_SPACE = r"\t\n\f\r "
+TAG_NAME = rf"[a-zA-Z][^{_SPACE}/>]*+"
+NAME_END = rf"(?=[{_SPACE}/>])"
 # What stands between a tag's name and its `>`, which may also be inside a quoted value.
-_IN_TAG = r"""[^>=]*+(?:=[\t\n\f ]*+(?:"[^"]*+"?|'[^']*+'?|[^\t\n\f >]*+)[^>=]*+)*+"""
-_TAG = rf"(/?)([a-zA-Z][^\t\n\f />]*+)({_IN_TAG})>"
+IN_TAG = rf"""[^>=]*+(?:=[{_SPACE}]*+(?:"[^"]*+"?|'[^']*+'?|[^{_SPACE}>]*+)[^>=]*+)*+"""
+# An attribute's name and its value, which is bare if its quote is never closed.
+_VALUE = rf"""(?<=")[^"]*+(?=")|(?<=')[^']*+(?=')|(?<!["'])[^{_SPACE}]*+"""
+ATTRIBUTE = rf"""([^{_SPACE}/][^{_SPACE}/=]*+)(?:[{_SPACE}]*+=[{_SPACE}]*+["']?({_VALUE})["']?)?"""
 
 # In these elements nothing is markup but their own end tag. Inline SVG may write `<title/>`.
-_RAW_NAME = r"(?ai:script|(?:style|title)(?!/>)|textarea|iframe|noembed|noframes|xmp)"
-_RAW_END = r"/(?ai:(?P=raw))[\t\n\f />]"
-# Inside a script, a comment hides the end tags of the scripts that it writes.
-_IN_COMMENT = r"(?:(?!-->|<!--|</?(?P=raw)).)*+"
-_WRITTEN_SCRIPTS = rf"(?ai:!--(?:{_IN_COMMENT}<script{_IN_COMMENT}</script)+)"
-_RAW_TEXT = rf"[^<]*+(?:<(?!{_RAW_END}){_WRITTEN_SCRIPTS}?[^<]*+)*+"
-_RAW_ELEMENT = rf"(?P<raw>{_RAW_NAME})(?=[\t\n\f />])({_IN_TAG})>({_RAW_TEXT})"
+RAW_NAME = rf"(?i:script|(?:style|title)(?!/>)|textarea|iframe|noembed|noframes|xmp){NAME_END}"
 
 _COMMENT = r"!--(?:-?>|.*?--!?>|.*)"
 _CUT_OFF_TAG = r"/?[a-zA-Z].*"
 _DECLARATION = r"(?:[!?]|/(?=.))[^>]*>?"
+OTHER_MARKUP = f"{_COMMENT}|{_CUT_OFF_TAG}|{_DECLARATION}"
 
-_TOKEN = re.compile(f"(?s)<(?:{_RAW_ELEMENT}|{_TAG}|{_COMMENT}|{_CUT_OFF_TAG}|{_DECLARATION})")
-_ATTRIBUTE = re.compile(
-    r"([^\t\n\f /][^\t\n\f /=]*)"
-    r"""(?:[\t\n\f ]*=[\t\n\f ]*(?:"([^"]*)"|'([^']*)'|([^\t\n\f ]*)))?"""
-)
+
+def raw_text(name_group: int) -> str:
+    """A pattern for the text of the raw element whose name that group has captured.
+
+    Inside a script, a comment hides the end tags of the scripts that it writes.
+    """
+    in_comment = rf"(?:(?!-->|<!--|</?\{name_group}).)*+"
+    written_scripts = rf"(?i:!--(?:{in_comment}<script{in_comment}</script)++)"
+    return rf"[^<]*+(?:<(?!/(?i:\{name_group}){NAME_END}){written_scripts}?[^<]*+)*+"
+
+
+_RAW_ELEMENT = f"({RAW_NAME})({IN_TAG})>({raw_text(1)})"
+_TOKEN = re.compile(f"(?as)<(?:{_RAW_ELEMENT}|(/?)({TAG_NAME})({IN_TAG})>|{OTHER_MARKUP})")
+_ATTRIBUTE = re.compile(ATTRIBUTE)
 _ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
 # Eight digits are already beyond Unicode, and Python refuses to read thousands.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -51,8 +61,8 @@ def decode_references(text: str) -> str:
 def parse_attributes(source: str) -> dict[str, str]:
     """The attributes of a start tag. The first of a name wins, and `?a=1&copy=2` stays as it is."""
     attributes = {}
-    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
-        value = (double_quoted or single_quoted or bare).replace("\0", "\ufffd")
+    for name, written in _ATTRIBUTE.findall(source):
+        value = written.replace("\0", "\ufffd")
         if "&" in value:
             value = _ENTITY.sub(_decoded_in_attribute, value)
         attributes.setdefault(name.lower(), value)

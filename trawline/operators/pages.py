@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trawline.functions.charsets import decode_body, response_charset
 from trawline.functions.content import content_needs, main_content
 from trawline.functions.json_values import OBJECT_TYPE
-from trawline.functions.markup import Needs, parse_markup
+from trawline.functions.markup import Needs, jsonld_objects, parse_markup, scan_markup
 from trawline.functions.responses import (
     CONTENT_TYPE_KEYS,
     body_bytes,
@@ -85,7 +85,14 @@ def screen_pages(responses: DataFrame, settings: Extraction) -> DataFrame:
 
 def parse_pages(pages: DataFrame, needs: Needs) -> DataFrame:
     """The pages with the wanted columns of their markup; with `jsonld` also as typed `items`."""
-    return _with_markup(pages, parse_markup(F.col("html"), needs))
+    if not needs.is_flat:
+        return _with_markup(pages, parse_markup(F.col("html"), needs))
+    # As the one row of a generator, the scan is run once however often its columns are used.
+    scanned = pages.select("*", F.inline_outer(F.array(scan_markup(F.col("html"), needs))))
+    if "jsonld" not in needs.parts:
+        return scanned
+    objects = jsonld_objects(F.col("jsonld_blocks"))
+    return _with_items(scanned.withColumn("jsonld", objects).drop("jsonld_blocks"))
 
 
 def validate_pages(
@@ -154,6 +161,8 @@ def input_fault(settings: Extraction) -> Column:
 
 def _with_markup(pages: DataFrame, markup: Column) -> DataFrame:
     parsed = pages.withColumn("markup", markup).select(*pages.columns, "markup.*")
-    if "jsonld" not in parsed.columns:
-        return parsed
+    return _with_items(parsed) if "jsonld" in parsed.columns else parsed
+
+
+def _with_items(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("items", F.transform("jsonld", lambda j: F.from_json(j, OBJECT_TYPE)))

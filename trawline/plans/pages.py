@@ -92,7 +92,7 @@ def page_tags(spark: SparkSession, source: Source | str) -> DataFrame:
     """Project each page's language, title, meta tags, link tags and anchor targets."""
     title = bind(select_first("title"), lambda element: non_empty(squish(element_text(element))))
     metas = _attributes("meta", "name", "property", "itemprop", "http-equiv", "content", "value")
-    needs = Needs(["texts"], ["html", "title", "meta", "link", "a"])
+    needs = Needs(selectors=["html", "title", "meta", "link", "a"])
     return parsed_requests(spark, source, needs).select(
         "request_id",
         html_lang().alias("html_lang"),
