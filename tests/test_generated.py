@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import tracemalloc
 import uuid
 from collections import Counter
 from datetime import date
@@ -10,13 +11,16 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.brute_force import pages, request_jobs
 from tests.odd_rows import PROSE, SITE, jsonld, page, request
 from tests.tables import assert_same_rows, write_tables
 from trawline import Settings, Source
-from trawline.functions import summaries, text_models
+from trawline.functions import summaries, text_models, trigrams
+from trawline.functions.trigrams import BUCKETS
 from trawline.operators import languages
 from trawline.operators.languages import LanguageDetector
 from trawline.plans.descriptions import apply_text_model, resolve_descriptions, summarize_texts
@@ -122,6 +126,35 @@ def test_hundreds_of_languages_are_all_detected_however_they_are_blocked(spark,
     assert_same_rows(detected(100), at_once)
 
 
+@given(st.lists(st.text("aBéΣİ日 \0.1😀", max_size=20), max_size=5), st.integers(1, 9))
+def test_bucket_counts_do_not_depend_on_the_window(texts, window):
+    def bucket(trigram):
+        return sum(ord(c) * 0x110000**power for c, power in zip(trigram, (2, 1, 0))) % BUCKETS
+
+    expected, found = Counter(), Counter()
+    for number, text in enumerate(texts):
+        words = "".join(c if c.isalpha() else " " for c in text.lower()).split()
+        line = f" {' '.join(words)} "
+        expected.update((number, bucket(line[i : i + 3])) for i in range(len(line) - 2))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(trigrams, "_WINDOW_CHARS", window)
+        for numbers, buckets, counts in trigrams.bucket_counts(texts):
+            found.update(dict(zip(zip(numbers, buckets), counts)))
+    assert found == expected
+
+
+def test_a_huge_text_is_scored_against_200_languages_in_little_memory():
+    weights = np.random.default_rng(0).uniform(-6, -1, (BUCKETS, 200)).astype(np.float32)
+    repeats = 5_000_000 // len(PROSE)
+    texts = [PROSE, PROSE * 2, "", PROSE * repeats]
+    tracemalloc.start()
+    (once, twice, _, often), has_letters = trigrams.summed_weights(texts, weights)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000_000 and list(has_letters) == [True, True, False, True]
+    assert np.array_equal(often, once + (repeats - 1) * (twice - once))
+
+
 def test_pages_without_declared_languages_get_detected_ones(spark, crawl, tables):
     rows = {row.request_id: row for row in resolve_languages(spark, crawl).collect()}
     html = {r["request_id"]: r["html_content"] for r in request_jobs.accepted(tables)}

@@ -12,7 +12,17 @@ _ROWS_PER_SLICE = 64
 
 
 def per_row(helper: Callable, result_type: pa.DataType, *arguments: Column) -> Column:
-    """`helper` applied to the arguments of each row.
+    """`helper` applied to the arguments of each row."""
+
+    def apply(*columns: list) -> list:
+        return list(map(helper, *columns))
+
+    apply.__name__ = helper.__name__
+    return per_slice(apply, result_type, *arguments)
+
+
+def per_slice(helper: Callable, result_type: pa.DataType, *arguments: Column) -> Column:
+    """`helper` applied to lists of the arguments of some rows. It returns a list of their results.
 
     The call is marked as nondeterministic only so that Spark never copies it, for instance into a
     filter on its result.
@@ -22,7 +32,7 @@ def per_row(helper: Callable, result_type: pa.DataType, *arguments: Column) -> C
         results = [pa.array([], result_type)]
         for start in range(0, len(columns[0]), _ROWS_PER_SLICE):
             values = [column.slice(start, _ROWS_PER_SLICE).to_pylist() for column in columns]
-            results.append(pa.array(list(map(helper, *values)), result_type))
+            results.append(pa.array(helper(*values), result_type))
         return pa.concat_arrays(results)
 
     apply.__name__ = helper.__name__

@@ -1,7 +1,7 @@
 """Character trigrams as NumPy arrays. A text has too many of them to give each a row."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ BUCKETS = 65_521
 _CODE_POINTS = 0x110000
 _SPACE = ord(" ")
 _TEXTS_PER_COUNT = 512
+_WINDOW_CHARS = 2**14
 
 
 def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,13 +33,43 @@ def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 )
 
 
-def text_buckets(text: str) -> np.ndarray:
-    """The bucket of each of the text's trigrams; none if it has no letters."""
-    return _padded_codes(text) % BUCKETS
+def bucket_counts(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Arrays of a text's number, a bucket, and a count of the text's trigrams in that bucket.
+
+    The texts are read end to end through a window, so memory is bounded however long one is, and
+    many short ones cost few calls. Each window gives its own counts, in order of the texts.
+    """
+    padded = [f" {text.lower()} " for text in texts]
+    stream, ends = "".join(padded), np.cumsum(list(map(len, padded)))
+    points = owners = np.empty(0, np.int64)
+    for start in range(0, len(stream), _WINDOW_CHARS):
+        window = np.frombuffer(stream[start : start + _WINDOW_CHARS].encode("utf-32-le"), "<U1")
+        lengths = np.diff(np.clip(ends - start, 0, len(window)), prepend=0)
+        # The last two points of the window before begin trigrams that end in this one.
+        letters = np.where(np.char.isalpha(window), window.view("<u4"), _SPACE)
+        points = np.append(points[-2:], letters)
+        owners = np.append(owners[-2:], np.repeat(np.arange(len(texts)), lengths))
+        is_space = points == _SPACE
+        kept = np.append(True, ~(is_space[1:] & is_space[:-1]) | (owners[1:] != owners[:-1]))
+        points, owners = points[kept], owners[kept]
+        cells = (owners[2:] * BUCKETS + _codes(points) % BUCKETS)[owners[:-2] == owners[2:]]
+        cells, counts = np.unique(cells, return_counts=True)
+        yield *np.divmod(cells, BUCKETS), counts
+
+
+def summed_weights(texts: Sequence[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the rows of `weights` summed over its trigrams, and whether it has any."""
+    sums, has_letters = np.zeros((len(texts), weights.shape[1])), np.zeros(len(texts), bool)
+    for owners, buckets, counts in bucket_counts(texts):
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+        for first, end in zip(firsts, [*firsts[1:], None]):
+            sums[owners[first]] += counts[first:end].astype(float) @ weights[buckets[first:end]]
+        has_letters[owners[firsts]] = True
+    return sums, has_letters
 
 
 def ngram_bucket(ngram: Column) -> Column:
-    """The bucket in which `text_buckets` puts the trigram."""
+    """The bucket in which `bucket_counts` puts the trigram."""
     code = F.lit(0).cast("long")
     for position in (1, 2, 3):
         code = code * _CODE_POINTS + F.ascii(F.substring(ngram, position, 1))
@@ -54,4 +85,8 @@ def _padded_codes(text: str) -> np.ndarray:
     is_letter = np.char.isalpha(characters)
     points = np.where(is_letter, characters.view("<u4"), _SPACE)
     points = np.append(_SPACE, points[is_letter | np.roll(is_letter, 1)]).astype(np.int64)
+    return _codes(points)
+
+
+def _codes(points: np.ndarray) -> np.ndarray:
     return (points[:-2] * _CODE_POINTS + points[1:-1]) * _CODE_POINTS + points[2:]

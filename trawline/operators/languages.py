@@ -1,5 +1,6 @@
 """Language detection by naive Bayes over character trigrams (Dunning, 1994)."""
 
+from itertools import accumulate, chain, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from trawline.cluster.scratch import GrowingTable
 from trawline.functions.arrays import bind, null_if_empty, or_empty, struct_of
-from trawline.functions.batches import per_row
+from trawline.functions.batches import per_slice
 from trawline.functions.text import head, is_filled
-from trawline.functions.trigrams import BUCKETS, count_trigrams, ngram_bucket, text_buckets
+from trawline.functions.trigrams import BUCKETS, count_trigrams, ngram_bucket, summed_weights
 from trawline.settings import Extraction
 from trawline.sources.schemas import SCHEMAS
 
@@ -109,11 +110,11 @@ class LanguageDetector:
         # A trigram that no language has is evidence for none.
         weights = np.log((seen + _SMOOTHING) / totals) * self._is_known / _OVERLAP
         context = self._buckets.sparkSession.sparkContext
-        return _Block(languages, context.broadcast(weights.astype(np.float32)))
+        return _Block(languages, context.broadcast(np.ascontiguousarray(weights.T, np.float32)))
 
 
 class _Block(NamedTuple):
-    """Some languages, and the log-likelihood that each gives to each bucket."""
+    """Some languages, and for each bucket the log-likelihood that each of them gives it."""
 
     languages: list[str]
     weights: Broadcast
@@ -123,17 +124,20 @@ class _Block(NamedTuple):
         languages, weights = self
         least = settings.min_language_probability
 
-        def score_languages(texts: list[str] | None) -> tuple | None:
-            buckets = [each for each in map(text_buckets, texts or []) if len(each)]
-            if not buckets or not languages:
+        def summary(scores: np.ndarray) -> tuple | None:
+            if not scores.size:
                 return None
-            evidence = (weights.value.take(each, axis=1) for each in buckets)
-            scores = np.array([each.sum(axis=1, dtype=float) for each in evidence])
             totals = np.logaddexp.reduce(scores, axis=1)
             likely = np.flatnonzero(np.exp(scores.T - totals).max(axis=1) >= least - _ROUNDING)
             return totals.tolist(), [(languages[i], scores[:, i].tolist()) for i in likely]
 
-        return per_row(score_languages, _BLOCK_SCORES, pieces)
+        def score_languages(rows: list[list[str] | None]) -> list[tuple | None]:
+            texts = [[text or "" for text in row or []] for row in rows]
+            scores, has_letters = summed_weights(list(chain(*texts)), weights.value)
+            own = starmap(slice, pairwise(accumulate(map(len, texts), initial=0)))
+            return [summary(scores[each][has_letters[each]]) for each in own]
+
+        return per_slice(score_languages, _BLOCK_SCORES, pieces)
 
 
 def labelled_by_declaration(pages: DataFrame) -> DataFrame:
