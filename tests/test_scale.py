@@ -16,7 +16,7 @@ from trawline.jobs import all_jobs
 from trawline.operators import merging, sieve
 from trawline.operators.frontier import TIME_ORDER, apply_events
 from trawline.operators.index import upsert_records
-from trawline.operators.keywords import document_frequencies, top_terms
+from trawline.operators.keywords import document_frequencies, fill_keywords, top_terms
 from trawline.operators.ranking import latest_per, number_within, top_per
 from trawline.settings import Extraction, Schedule
 from trawline.sources.inputs import read_table
@@ -88,6 +88,17 @@ def test_a_common_term_is_split_in_the_join_with_its_frequency(spark, large_clus
     assert "skew=true" in final_plan(top_terms(texts, "id", "text", frequencies, Extraction()))
 
 
+def test_pages_that_declare_keywords_are_not_shuffled(spark, large_cluster):
+    declared = F.when(F.col("id") >= 10, F.array(F.lit("own")))
+    columns = ["id", F.lit("ferry").alias("content"), declared.alias("keywords")]
+    pages = materialize(spark.range(ROWS).select(*columns, declared[0].alias("keywords_source")))
+    frequencies = materialize(document_frequencies(pages, "content", Extraction()))
+    replies = spark.createDataFrame([(0, "bread"), (10, "late")], "id long, keywords_reply string")
+    filled = fill_keywords(pages, "id", frequencies, Extraction(), replies)
+    assert re.search(r"Union\n.*Filter .*\n.*FileScan", plan_of(filled))
+    assert Counter(row.keywords[0] for row in filled.collect()) == dict(own=5990, ferry=9, bread=1)
+
+
 def test_rows_that_a_small_batch_leaves_alone_are_not_shuffled(spark, crawl, monkeypatch):
     frontier, events, index = [
         read_table(spark, crawl, name) for name in ("frontier", "status_events", "search_index")

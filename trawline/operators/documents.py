@@ -25,8 +25,9 @@ from trawline.functions.text import non_empty, trim, word_count
 from trawline.functions.urls import document_id, document_owner
 from trawline.operators.contacts import CONTACT_NEEDS, contact_record
 from trawline.operators.descriptions import fill_descriptions
-from trawline.operators.keywords import fill_keywords, keyword_method
+from trawline.operators.keywords import generated_keywords, keyword_method, take_generated
 from trawline.operators.languages import LanguageDetector, fill_languages
+from trawline.operators.merging import join_where
 from trawline.operators.pages import MARKUP_COLUMNS
 from trawline.operators.ranking import latest_per
 from trawline.settings import Extraction, Selectors
@@ -115,10 +116,24 @@ def draft_documents(
 
 
 def complete_documents(
-    drafts: DataFrame, key: str, models: CorpusModels, as_of: datetime, settings: Extraction
+    drafts: DataFrame,
+    key: str,
+    models: CorpusModels,
+    as_of: datetime,
+    settings: Extraction,
+    model_replies: DataFrame | None = None,
 ) -> DataFrame:
-    """The second pass: stored drafts with the `DOCUMENT_COLUMNS` filled in."""
-    pages = fill_keywords(drafts, key, models.frequencies, settings)
+    """The second pass: stored drafts with the `DOCUMENT_COLUMNS` filled in.
+
+    Only the drafts that lack something are joined with what is on offer for them.
+    """
+    replies = None if model_replies is None else latest_replies(model_replies, "keywords")
+    offers = generated_keywords(drafts, key, models.frequencies, settings, replies)
+    lacking = F.isnull("keywords")
+    if model_replies is not None:
+        offers = offers.join(latest_replies(model_replies, "summary"), key, "full")
+        lacking |= F.isnull("description")
+    pages = take_generated(join_where(drafts, lacking, offers, key))
     pages = fill_languages(pages, models.detector, settings)
     pages = fill_descriptions(pages, settings)
     return pages.withColumns(

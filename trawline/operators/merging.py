@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from trawline.cluster.parallel import stored_bytes
 from trawline.operators.sieve import Sieve
@@ -40,3 +40,10 @@ def merge_by_key(
 def concerned(table: DataFrame, keys: DataFrame, column: str, cost: int = 1) -> DataFrame:
     """At least the table's rows that have one of the keys: of a large table, few others."""
     return Sieve(keys, column).passed(table) if is_large(table, cost) else table
+
+
+def join_where(stored: DataFrame, condition: Column, other: DataFrame, key: str) -> DataFrame:
+    """A left join of only the rows that meet a condition. The rest get nulls, unshuffled."""
+    meets = condition.eqNullSafe(True)
+    joined = stored.where(meets).join(other, key, "left")
+    return stored.where(~meets).unionByName(joined, allowMissingColumns=True)

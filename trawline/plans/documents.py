@@ -11,7 +11,6 @@ from trawline.operators.documents import (
     complete_documents,
     document_needs,
     draft_documents,
-    latest_replies,
 )
 from trawline.operators.enrichment import (
     NOTE_COLUMNS,
@@ -50,9 +49,9 @@ def extract_documents(
     with temporary_tables(spark):
         drafts = materialize(_drafts(spark, source, pages, limits))
         models = corpus_models(source, out, drafts, limits)
-        for task in ("summary", "keywords"):
-            drafts = drafts.join(latest_replies(replies, task), "request_id", "left")
-        documents = complete_documents(drafts, "request_id", models, settings.as_of, limits)
+        documents = complete_documents(
+            drafts, "request_id", models, settings.as_of, limits, replies
+        )
         return out.table("extracted_documents").publish(
             documents.select("request_id", *DOCUMENT_COLUMNS)
         )

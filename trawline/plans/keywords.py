@@ -95,8 +95,7 @@ def resolve_keywords(
     replies = latest_replies(read_optional(spark, source, "model_replies"), "keywords")
     with temporary_tables(spark):
         pages, frequencies = _corpus(source, out, limits)
-        answered = pages.join(replies, "request_id", "left")
-        resolved = fill_keywords(answered, "request_id", frequencies, limits).select(
+        resolved = fill_keywords(pages, "request_id", frequencies, limits, replies).select(
             "request_id",
             "keywords",
             keyword_method().alias("method"),
