@@ -1,8 +1,11 @@
 """Time arithmetic on the epoch, so that no result depends on the session's time zone."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime.fromtimestamp(0, UTC)
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
@@ -33,3 +36,8 @@ def utc_date(moment: Column) -> Column:
     """The calendar date of the moment in UTC."""
     midnight = F.unix_seconds(period_start(moment, SECONDS_PER_DAY))
     return F.date_from_unix_date((midnight / SECONDS_PER_DAY).cast("int"))
+
+
+def epoch_micros(moment: datetime) -> int:
+    """The microseconds from the epoch to a moment that has a time zone."""
+    return (moment - EPOCH) // timedelta(microseconds=1)

@@ -3,25 +3,34 @@
 A watermark would drop the rows that come after it, so the state is kept in tables instead:
 
 - `provisional_claims` has what is known of every claim, and its verdict once it has an outcome or
-  the log has moved past its timeout. A row is written again only when a new log row changes it.
+  the clock has passed its timeout. A row is written again only when a new log row changes it.
 - `open_claims` has the ids that still wait for either, which are about as many as are in flight.
+  The clock is stored with them, so it never goes back, not for a late batch nor after a restart.
 - `settled_claims` gets each claim once, when no late row can overturn its verdict any more: when
   both kinds of outcome are known, or else when the feed has ended.
 """
 
+import dataclasses
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.cluster.scratch import materialize, temporary_tables
+from trawline.functions.times import EPOCH, epoch_micros
 from trawline.operators.claims import apply_verdicts, fold_claims, verdict
 from trawline.operators.merging import concerned
 from trawline.settings import DEFAULTS, Schedule, Settings
-from trawline.sources.inputs import Source, empty_table
+from trawline.sources.inputs import Source, empty_table, read_table
 from trawline.sources.outputs import Output
 from trawline.sources.schemas import columns_of
-from trawline.streaming.feeds import Feed, stream_output
+from trawline.streaming.feeds import Feed, prepare_replay, stream_output
 from trawline.streaming.frontier import LiveFrontier
 
+Clock = Callable[[], datetime]
+
 _TIMES = ("claimed_at", "acked_at", "failed_at")
 _SETTLED = ("claim_id", "url", "claimed_at", "verdict.result", "verdict.ended_at")
 _PROVISIONAL = (
@@ -56,12 +65,20 @@ class ClaimBook:
         """The claims whose verdict is final."""
         return self._settled.read() if self._settled.version else self._none.select(*_SETTLED)
 
-    def record(self, arrived: DataFrame, tag: str) -> DataFrame:
-        """Take in a batch of log rows, and return the rows of the claims that it changed."""
+    def has_begun(self, tag: str) -> bool:
+        """Whether `record` has written anything for the batch with this tag."""
+        return self._known.has(tag)
+
+    def record(self, arrived: DataFrame, tag: str, now: datetime | None = None) -> DataFrame:
+        """Take in a batch of log rows, and return the rows of the claims that it changed.
+
+        The clock is moved on to `now`, or else to the latest of the rows.
+        """
         ids = arrived.select("claim_id", "logged_at").unionByName(self._open_ids(), True)
-        *id_range, clock = ids.agg(
+        *id_range, logged = ids.agg(
             F.min("claim_id"), F.max("claim_id"), F.unix_micros(F.max("logged_at"))
         ).first()
+        clock = self._clock_at(epoch_micros(now) if now else logged)
         # Ids rise with time, so their range spares reading most of the earlier claims.
         earlier = self.known().where(F.col("claim_id").between(*map(F.lit, id_range)))
         earlier = concerned(earlier, ids, "claim_id").join(ids, "claim_id", "semi")
@@ -69,17 +86,30 @@ class ClaimBook:
 
         is_open = F.col("claimed_at").isNotNull() & F.col("verdict").isNull()
         still_open = self._open_ids().join(changed, "claim_id", "anti")
-        self._open.publish(still_open.union(changed.where(is_open).select("claim_id")), tag)
+        now_open = still_open.union(changed.where(is_open).select("claim_id"))
+        self._open.publish(now_open, tag, notes={"clock": clock})
         return changed
 
+    def pass_time(self, tag: str, now: datetime) -> bool:
+        """If no claim is open, and so none can expire, only move the clock on and say so."""
+        is_idle = self._open_ids().isEmpty()
+        if is_idle:
+            clock = self._clock_at(epoch_micros(now))
+            self._open.publish(self._none.select("claim_id"), tag, notes={"clock": clock})
+        return is_idle
+
     def close(self) -> DataFrame:
         """Make every verdict final, because the log has ended, and return the changed claims."""
         undecided = self.known().where(~F.col("is_final"))
         no_rows = empty_table(undecided.sparkSession, "claim_log")
         changed = self._revise(undecided, no_rows, None, self.closing_tag)
-        self._open.publish(self._none.select("claim_id"), self.closing_tag)
+        self._open.publish(self._none.select("claim_id"), self.closing_tag, notes=self._open.notes)
         return changed
 
+    def _clock_at(self, micros: int | None) -> int | None:
+        """The later of that time and the latest that the book has seen."""
+        return max({micros, self._open.notes.get("clock")} - {None}, default=None)
+
     def _open_ids(self) -> DataFrame:
         return (self._open.read() if self._open.version else self._none).select("claim_id")
 
@@ -114,6 +144,65 @@ class ClaimBook:
         return changed
 
 
+class Settlement:
+    """A book of claims whose verdicts are written to the output's frontier, batch by batch.
+
+    If a late row overturns a verdict, its URL is worked out anew from all its claims, so the old
+    verdict leaves no trace.
+    """
+
+    def __init__(self, source: Source | str, output: Output, schedule: Schedule) -> None:
+        self._spark, self._schedule = output.spark, schedule
+        self._book = ClaimBook(output, schedule, "settling/")
+        self._frontier = LiveFrontier(source, output, schedule)
+
+    def follow(self, feed: Feed, clock: Clock | None = None) -> None:
+        """Work off the feed, by the log's own time or by a clock that runs on in a silence."""
+
+        def settle(arrived: DataFrame, tag: str) -> None:
+            now = clock() if clock else None
+            is_silent = now and not self._book.has_begun(tag) and arrived.isEmpty()
+            if not (is_silent and (feed.has_ended or self._book.pass_time(tag, now))):
+                self._write_back(self._book.record(arrived, tag, now), tag)
+
+        if clock:
+            feed.run("timing_out", feed.with_heartbeat(), settle)
+        else:
+            feed.run("settling", feed.rows, settle)
+        if feed.has_ended:
+            with temporary_tables(self._spark):
+                self._write_back(self._book.close(), f"settling-{self._book.closing_tag}")
+
+    def frontier(self) -> DataFrame:
+        """The frontier as it stands, with each URL's `last_result`."""
+        rows = self._frontier.state()
+        result = F.col("settled.last.result") if "settled" in rows.columns else F.lit(None)
+        return rows.select(*columns_of("frontier"), result.cast("string").alias("last_result"))
+
+    def claims(self) -> DataFrame:
+        """Each claim with its `result` so far, and what the frontier says of its URL."""
+        claims = self._book.known().where(F.isnotnull("claimed_at"))
+        result = F.coalesce("verdict.result", F.lit("open")).alias("result")
+        return claims.join(self._frontier.read(), "url", "left").select(
+            "claim_id", "url", result, "status", "nextfetchdate"
+        )
+
+    def _write_back(self, changed: DataFrame, tag: str) -> None:
+        verdicts = changed.withColumn("replaces", F.lit(False))
+        if not (overturned := changed.where("overturns")).isEmpty():
+            urls = materialize(overturned.select("url").distinct())
+            history = concerned(self._book.known(), urls, "url").join(urls, "url", "semi")
+            verdicts = verdicts.unionByName(history.withColumn("replaces", F.lit(True)))
+        verdicts = verdicts.where(F.isnotnull("verdict")).select(*_SETTLED, "replaces")
+        revise = partial(apply_verdicts, verdicts=verdicts, schedule=self._schedule)
+        self._frontier.change(verdicts, revise, tag)
+
+
+def wall_clock() -> datetime:
+    """The present moment."""
+    return datetime.now(UTC)
+
+
 def stream_expire_claims(
     spark: SparkSession,
     source: Source | str,
@@ -142,27 +231,64 @@ def stream_settle_frontier(
 ) -> DataFrame:
     """Write acknowledgements, failures and timeouts to the frontier as the claim log arrives.
 
-    Each batch publishes a frontier version. If a late row overturns a verdict, its URL is worked
-    out anew from all its claims, so the old verdict leaves no trace. Returns the frontier with each
-    URL's `last_result`.
+    Time is that of the log, so a claim expires once a row from after its timeout has arrived. Each
+    batch publishes a frontier version. Returns the frontier with each URL's `last_result`.
     """
-    out, schedule = stream_output(spark, output, settings), settings.schedule
-    book, frontier = ClaimBook(out, schedule, "settling/"), LiveFrontier(source, out, schedule)
+    out = stream_output(spark, output, settings)
+    settlement = Settlement(source, out, settings.schedule)
+    settlement.follow(Feed(source, "claim_log", out, settings.streaming))
+    return settlement.frontier()
 
-    def write_back(changed: DataFrame, tag: str) -> None:
-        verdicts = changed.withColumn("replaces", F.lit(False))
-        if not (overturned := changed.where("overturns")).isEmpty():
-            urls = materialize(overturned.select("url").distinct())
-            history = concerned(book.known(), urls, "url").join(urls, "url", "semi")
-            verdicts = verdicts.unionByName(history.withColumn("replaces", F.lit(True)))
-        verdicts = verdicts.where(F.isnotnull("verdict")).select(*_SETTLED, "replaces")
-        frontier.change(verdicts, lambda rows: apply_verdicts(rows, verdicts, schedule), tag)
 
-    feed = Feed(source, "claim_log", out, settings.streaming)
-    feed.run("settling", feed.rows, lambda rows, tag: write_back(book.record(rows, tag), tag))
-    if feed.has_ended:
-        with temporary_tables(spark):
-            write_back(book.close(), f"settling-{book.closing_tag}")
-    rows = frontier.state()
-    result = F.col("settled.last.result") if "settled" in rows.columns else F.lit(None)
-    return rows.select(*columns_of("frontier"), result.cast("string").alias("last_result"))
+def stream_claim_timeouts(
+    spark: SparkSession,
+    source: Source | str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    clock: Clock = wall_clock,
+) -> DataFrame:
+    """Settle the frontier as `stream_settle_frontier` does, but time claims out by a clock.
+
+    The clock is read at every trigger, so handed-out URLs fail in time even if the fetchers fall
+    silent and no further row arrives. A claim that arrives overdue expires in its own batch.
+    """
+    out = stream_output(spark, output, settings)
+    settlement = Settlement(source, out, settings.schedule)
+    settlement.follow(Feed(source, "claim_log", out, settings.streaming), clock)
+    return settlement.frontier()
+
+
+def time_out_idle_claims(
+    spark: SparkSession,
+    source: Source | str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Show what becomes of the stored claims if the fetchers fall silent after the last hand-out.
+
+    The log is replayed as by `stream_claim_timeouts`, in three phases: the rows up to the last
+    claim arrive; nothing arrives while the clock passes the timeout; the other rows arrive and the
+    feed ends. Publishes and returns `claims_by_phase`: every claim's `result` after each `phase`,
+    with its URL's status and due date in the frontier of that moment.
+    """
+    out, log = stream_output(spark, output, settings), read_table(spark, source, "claim_log")
+    settlement, report = Settlement(source, out, settings.schedule), out.table("claims_by_phase")
+    [micros] = log.where(F.col("kind") == "CLAIM").agg(F.unix_micros(F.max("logged_at"))).first()
+    last_claim = EPOCH + timedelta(microseconds=micros or 0)
+    overdue = last_claim + timedelta(seconds=settings.schedule.claim_timeout_seconds + 1)
+    inbox = Source(feeds={"claim_log": f"{out.folder}/replays/phase_*/0*"})
+
+    def run_phase(phase: int, arriving: Column, now: datetime, is_last: bool = False) -> None:
+        if report.has(tag := f"phase-{phase}"):
+            return
+        replay, batches = out.table(f"replays/phase_{phase}"), settings.streaming.replay_batches
+        files = prepare_replay(replay, log.where(arriving), "claim_log", 1 if is_last else batches)
+        pace = {"files_per_batch": files, "trigger_seconds": None, "feed_ended": is_last}
+        feed = Feed(inbox, "claim_log", out, dataclasses.replace(settings.streaming, **pace))
+        settlement.follow(feed, lambda: now)
+        report.append(settlement.claims().select(F.lit(phase).alias("phase"), "*"), tag)
+
+    run_phase(1, F.col("logged_at") <= last_claim, last_claim)
+    run_phase(2, F.lit(False), overdue)
+    run_phase(3, F.col("logged_at") > last_claim, overdue, is_last=True)
+    return report.read()

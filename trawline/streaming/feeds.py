@@ -6,12 +6,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.cluster.parallel import stored_bytes
+from trawline.cluster.parallel import file_bytes
 from trawline.cluster.scratch import temporary_tables
 from trawline.cluster.storage import Location
 from trawline.settings import Settings, Streaming
 from trawline.sources.inputs import Source, read_table
-from trawline.sources.outputs import Output
+from trawline.sources.outputs import Output, VersionedTable
 from trawline.sources.schemas import SCHEMAS
 from trawline.sources.versions import VersionExpired
 
@@ -44,8 +44,9 @@ class Feed:
         folder, files_per_batch = Source.of(source).feeds.get(table), settings.files_per_batch
         self.has_ended = settings.feed_ended or folder is None
         if folder is None:
-            folder, files = self._prepare_replay(source, table)
-            files_per_batch = math.ceil(files / settings.replay_batches)
+            replay, log = output.table(f"replays/{table}"), read_table(self._spark, source, table)
+            files_per_batch = prepare_replay(replay, log, table, settings.replay_batches)
+            [folder] = replay.folders()
         reader = self._spark.readStream.schema(SCHEMAS[table])
         self._stored = self._spark.read.schema(SCHEMAS[table]), str(folder)
         self.rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
@@ -83,29 +84,34 @@ class Feed:
         finally:
             query.stop()
 
-    def _prepare_replay(self, source: Source | str, table: str) -> tuple[str, int]:
-        """Cut the stored log, once, into files in arrival order; their folder and their number.
+    def with_heartbeat(self) -> DataFrame:
+        """The stream `rows`, with a batch at every trigger even if nothing has arrived."""
+        beats = self._spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        no_rows = beats.where(F.col("value") < 0)
+        return self.rows.unionByName(no_rows, allowMissingColumns=True).select(self.rows.columns)
 
-        A replay has an end, after which results are final, so it cannot go on with another log.
-        """
-        replay, batches = self._output.table(f"replays/{table}"), self._settings.replay_batches
-        log = read_table(self._spark, source, table)
-        if not replay.version:
-            cores = self._spark.sparkContext.defaultParallelism
-            tasks = max(cores, batches, stored_bytes(log) // _BYTES_PER_REPLAY_FILE)
-            replay.publish(log.repartitionByRange(tasks - tasks % batches, *ARRIVAL_ORDER[table]))
-        elif _fingerprint(log, table) != _fingerprint(replay.read(), table):
-            raise ValueError(
-                f"{table} has changed since its replay into {self._output.folder} began; replay it"
-                " into another folder, or name a feed for a log that grows"
-            )
-
-        folder = Location(self._spark, replay.folders()[0])
-        names = list(folder.names("part-*"))
-        # The file source takes files by age, and parallel tasks finish them in any order.
-        for position, name in enumerate(names, start=1):
-            (folder / name).set_modified(position * 1000)
-        return folder.path, len(names)
+
+def prepare_replay(replay: VersionedTable, log: DataFrame, table: str, batches: int) -> int:
+    """Cut a stored log, once, into files in arrival order. Returns how many make one batch.
+
+    A replay has an end, after which results are final, so it cannot go on with another log.
+    """
+    if not replay.version:
+        cores = replay.spark.sparkContext.defaultParallelism
+        tasks = max(cores, batches, file_bytes(log) // _BYTES_PER_REPLAY_FILE)
+        replay.publish(log.repartitionByRange(tasks - tasks % batches, *ARRIVAL_ORDER[table]))
+    elif _fingerprint(log, table) != _fingerprint(replay.read(), table):
+        raise ValueError(
+            f"{table} has changed since its replay in {replay.path} began; replay it into another"
+            " folder, or name a feed for a log that grows"
+        )
+
+    folder = Location(replay.spark, replay.folders()[0])
+    names = list(folder.names("part-*"))
+    # The file source takes files by age, and parallel tasks finish them in any order.
+    for position, name in enumerate(names, start=1):
+        (folder / name).set_modified(position * 1000)
+    return math.ceil(len(names) / batches)
 
 
 def _fingerprint(log: DataFrame, table: str) -> tuple:

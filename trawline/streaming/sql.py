@@ -10,15 +10,42 @@ STREAM_FRONTIER = frontier_after_events("seq")
 
 STREAM_EXPIRE_CLAIMS = SETTLED_CLAIMS
 
-STREAM_SETTLE_FRONTIER = f"""
-WITH per_url AS (
-    SELECT url, last(result ORDER BY ended_at, claim_id) AS last_result,
-           max(ended_at) FILTER (result = 'acked') + to_minutes(5) AS due
-    FROM ({SETTLED_CLAIMS}) GROUP BY url)
-SELECT url, CASE WHEN last_result = 'acked' THEN 'FETCHED'
-                 WHEN last_result IS NOT NULL THEN 'ERROR' ELSE status END AS status,
-       coalesce(due, nextfetchdate) AS nextfetchdate, metadata, bucket, host, depth, last_result
-FROM frontier LEFT JOIN per_url USING (url)
+
+def _frontier_after(claims: str) -> str:
+    return f"""
+    WITH per_url AS (
+        SELECT url, last(result ORDER BY ended_at, claim_id) AS last_result,
+               max(ended_at) FILTER (result = 'acked') + to_minutes(5) AS due
+        FROM ({claims}) GROUP BY url)
+    SELECT url, CASE WHEN last_result = 'acked' THEN 'FETCHED'
+                     WHEN last_result IS NOT NULL THEN 'ERROR' ELSE status END AS status,
+           coalesce(due, nextfetchdate) AS nextfetchdate, metadata, bucket, host, depth, last_result
+    FROM frontier LEFT JOIN per_url USING (url)
+    """
+
+
+def _claims_in_phase(phase: int, arrived_until: str, clock: str) -> str:
+    return f"""(
+    WITH arrived AS (SELECT * FROM claim_log WHERE logged_at <= {arrived_until}),
+    claims AS (
+        SELECT * REPLACE (if(result = 'expired' AND ended_at >= {clock}, 'open', result) AS result)
+        FROM ({SETTLED_CLAIMS.replace("claim_log", "arrived")}))
+    SELECT {phase} AS phase, claim_id, url, result, status, nextfetchdate
+    FROM claims LEFT JOIN ({_frontier_after("FROM claims WHERE result <> 'open'")}) USING (url))
+    """
+
+
+STREAM_SETTLE_FRONTIER = _frontier_after(SETTLED_CLAIMS)
+
+STREAM_CLAIM_TIMEOUTS = STREAM_SETTLE_FRONTIER
+
+_LAST_CLAIM = "(SELECT max(logged_at) FROM claim_log WHERE kind = 'CLAIM')"
+_FOR_EVER = "timestamptz 'infinity'"
+
+TIME_OUT_IDLE_CLAIMS = f"""
+{_claims_in_phase(1, _LAST_CLAIM, _LAST_CLAIM)}
+UNION ALL {_claims_in_phase(2, _LAST_CLAIM, f"{_LAST_CLAIM} + to_seconds(301)")}
+UNION ALL {_claims_in_phase(3, _FOR_EVER, _FOR_EVER)}
 """
 
 STREAM_CRAWL_METRICS = f"""
