@@ -145,6 +145,18 @@ def test_a_live_index_keeps_learning_and_counts_a_repeated_batch_once(spark, tmp
     assert languages[f"{SITE}/silent"] == languages[f"{SITE}/declaring"] != languages[f"{SITE}/0"]
 
 
+@pytest.mark.parametrize("settings", [FILE_BY_FILE, LAST_RUN], ids=["live", "ended"])
+def test_one_stored_record_does_not_stop_an_index_from_learning(spark, tmp_path, settings):
+    german, french = "Das Schiff bringt Brot zur Insel. " * 3, "Le bateau quitte le port tôt. " * 3
+    stored = [dict(url="stored", text=french, languages=["Fr"], indexed_at=at(0))]
+    feed = Inbox(tmp_path, "responses", write_tables(tmp_path / "in", search_index=stored))
+    bodies = {"declaring": f"<html lang=de><p>{german}", "de": f"<p>{german}", "fr": f"<p>{french}"}
+    feed.add([response(f"{SITE}/{name}", html) for name, html in bodies.items()])
+    index = stream_index_pages(spark, feed.source, tmp_path, settings)
+    languages = dict(index.select("url", "languages").collect())
+    assert (languages[f"{SITE}/de"], languages[f"{SITE}/fr"]) == (["De"], ["Fr"])
+
+
 def test_claims_are_written_once_even_if_a_late_row_overturns_them(spark, tmp_path):
     feed = Inbox(tmp_path, "claim_log")
     [claimed, acknowledged], [other] = claim("a", CLAIM=0, ACK=20), claim("b", CLAIM=5000)

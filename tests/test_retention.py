@@ -31,7 +31,7 @@ def numbered(spark, value, keys=4):
 def test_space_and_listings_do_not_grow_with_the_number_of_versions(spark, tmp_path, monkeypatch):
     history, sizes, listings = History(Location(spark, tmp_path)), [], []
     list_names = Location.names
-    monkeypatch.setattr(Location, "names", lambda *args: listings.append(batch) or list_names(*args))
+    monkeypatch.setattr(Location, "names", lambda *a: listings.append(batch) or list_names(*a))
     for batch in range(200):
         assert not history.has(f"a-{batch}")
         name, head = history.new_folder(f"a-{batch}"), history.head()

@@ -23,6 +23,7 @@ from trawline.operators.pages import (
 from trawline.operators.ranking import latest_per
 from trawline.operators.sieve import Sieve
 from trawline.settings import Extraction
+from trawline.sources.schemas import columns_of
 
 RENDERED = "rendered+main_content"
 RAW = "main_content"
@@ -39,8 +40,13 @@ NOTE_COLUMNS = (
 )
 
 
+def rendering_hash() -> Column:
+    """A hash of a stored rendering, which breaks ties between equal times."""
+    return F.xxhash64(*columns_of("rendered_pages")).alias("rendering_hash")
+
+
 def as_pages(rendered_pages: DataFrame) -> DataFrame:
-    """Stored renderings as pages, with a hash of each that breaks ties between equal times."""
+    """Stored renderings as pages, with their `rendering_hash`."""
     renderings = spread(_with_hash(rendered_pages), "rendering_hash")
     return renderings.withColumnRenamed("html_content", "html")
 
@@ -124,7 +130,7 @@ def enrich_pages(
 
 
 def _with_hash(rendered_pages: DataFrame) -> DataFrame:
-    return rendered_pages.withColumn("rendering_hash", F.xxhash64(*rendered_pages.columns))
+    return rendered_pages.select("*", rendering_hash())
 
 
 def _without_overruled_bodies(pages: DataFrame, rendered: DataFrame) -> DataFrame:

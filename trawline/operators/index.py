@@ -26,7 +26,6 @@ from trawline.operators.enrichment import (
     VERSION_COLUMNS,
     both_as_pages,
     choose_text,
-    latest_renderings,
     read_versions,
 )
 from trawline.operators.merging import merge_by_key
@@ -71,20 +70,20 @@ def draft_versions(
     needs = document_needs(settings.selectors) | Needs(["texts"], selectors)
     judged = read_versions(versions.withColumns(unknown), settings, needs, F.isnotnull("fetch_id"))
     drafts = draft_documents(judged, plans, settings, struct_of(**page))
-    return drafts.select("fetch_id", "url", "timestamp_ms", "rendering_hash", *_OF_RAW_VERSION)
+    return drafts.select("fetch_id", "url", *_OF_RAW_VERSION)
 
 
-def choose_drafts(versions: DataFrame, chosen: DataFrame) -> DataFrame:
-    """For each `chosen` page, its text, the notes on it, and the draft of the version that gave it.
+def choose_drafts(versions: DataFrame) -> DataFrame:
+    """For each page, its text, the notes on it, and the draft of the version that gave it.
 
-    `versions` are stored `draft_versions`, and `chosen` has one `fetch_id` for each `url`.
+    `versions` are stored `draft_versions` of one page and at most one rendering for each `url`.
     """
     is_raw, method = F.isnotnull("fetch_id"), F.col("method")
-    raw = versions.where(is_raw).select("fetch_id", F.struct(*_OF_RAW_VERSION).alias("raw"))
-    rendered = latest_renderings(versions.where(~is_raw)).select(
+    raw = versions.where(is_raw).select("url", "fetch_id", F.struct(*_OF_RAW_VERSION).alias("raw"))
+    rendered = versions.where(~is_raw).select(
         "url", F.struct("outcome", "title", *_DRAFTED).alias("rendered")
     )
-    pairs = chosen.select("url", "fetch_id").join(rendered, "url", "left").join(raw, "fetch_id")
+    pairs = raw.join(rendered, "url", "left")
 
     def drafted(name: str) -> Column:
         own, other = F.col("raw")[name], F.col("rendered")[name]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.cluster.parallel import side_by_side, spread
-from trawline.cluster.scratch import materialize, temporary_tables
+from trawline.cluster.scratch import temporary_tables
 from trawline.functions.responses import stored_depth
 from trawline.functions.urls import host_key
 from trawline.operators.discovery import (
@@ -27,9 +27,10 @@ from trawline.operators.discovery import (
     with_is_own,
 )
 from trawline.operators.frontier import apply_events
-from trawline.operators.merging import PARSING_COST, concerned
+from trawline.operators.merging import concerned
 from trawline.operators.politeness import check_robots, robots_directives
 from trawline.operators.ranking import earliest_per, latest_per
+from trawline.operators.selection import placed, work_on_chosen
 from trawline.plans.fetching import publish_fetch_lists
 from trawline.plans.frontier import due_urls
 from trawline.plans.index import RecordBuilder, growing_index
@@ -70,15 +71,18 @@ class _Crawl:
         return self._responses.where(F.col("fetch_id").between(F.lit(first), F.lit(last)))
 
     def discoveries(self, responses: DataFrame, visits: DataFrame, follow_links: bool) -> DataFrame:
-        """The URLs that the chosen among the responses lead to, as `admit` returns them."""
+        """The URLs that the chosen among the responses lead to, stored as `admit` returns them."""
         limits, admission = self._settings.extraction, self._settings.admission
-        likely = concerned(responses, visits, "fetch_id", PARSING_COST)
-        found = response_discoveries(likely, limits.max_body_bytes)
-        if follow_links:
-            links = link_discoveries(spread(likely, "fetch_id"), limits, admission.max_outlinks)
-            found = found.unionByName(links.drop("pos"), allowMissingColumns=True)
-        # Unlike a semi-join, an inner join is not moved below the parsing, so no body is shuffled.
-        return admit(found.join(visits.select("fetch_id"), "fetch_id"), self._rules, admission)
+
+        def discover(chosen: DataFrame) -> DataFrame:
+            found = response_discoveries(chosen, limits.max_body_bytes)
+            if follow_links:
+                links = link_discoveries(spread(chosen, "fetch_id"), limits, admission.max_outlinks)
+                found = found.unionByName(links.drop("pos"), allowMissingColumns=True)
+            return admit(found, self._rules, admission)
+
+        responses = placed(responses)
+        return work_on_chosen(responses.join(visits, "fetch_id", "semi"), discover, responses)
 
 
 def crawl_round(
@@ -103,7 +107,7 @@ def crawl_round(
     responses = crawl.responses_near(visits)
 
     def publish_events() -> DataFrame:
-        judged = materialize(crawl.discoveries(responses, visits, follow_links=False))
+        judged = crawl.discoveries(responses, visits, follow_links=False)
         out.table("rejected_discoveries").publish(judged.dropna(subset="reject_reason"), tag)
         own = own_events(concerned(responses, visits, "fetch_id"), "fetch")
         events = own.join(visits.select("fetch_id"), "fetch_id").unionByName(admitted(judged))
@@ -140,8 +144,9 @@ def link_following_crawl(
 
     def follow(visits: DataFrame, depth: int, tag: str) -> DataFrame:
         responses = crawl.responses_near(visits).withColumn("depth", F.lit(depth))
-        found = crawl.discoveries(responses, visits, follow_links=True)
-        stored = out.table("link_discoveries").publish(found, tag)
+        with temporary_tables(spark):
+            found = crawl.discoveries(responses, visits, follow_links=True)
+            stored = out.table("link_discoveries").publish(found, tag)
         return admitted(stored).groupBy("url").agg(F.min("event_ts").alias("nextfetchdate"))
 
     urls, visited = due_urls(spark, source, settings).where(stored_depth() == 0), None

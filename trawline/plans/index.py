@@ -1,13 +1,18 @@
 """Jobs that build and update the search index."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.cluster.parallel import file_bytes
+from trawline.cluster.parallel import file_bytes, spread
 from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions.responses import is_page, is_success
+from trawline.operators.backfill import GENERATED_FIELDS, as_drafts, missing_fields, with_fields
 from trawline.operators.discovery import FETCH_ORDER
 from trawline.operators.documents import CorpusModels
+from trawline.operators.enrichment import latest_renderings, rendering_hash
 from trawline.operators.index import (
     NOTE_KEYS,
     choose_drafts,
@@ -15,8 +20,9 @@ from trawline.operators.index import (
     draft_versions,
     upsert_records,
 )
-from trawline.operators.merging import PARSING_COST, concerned
+from trawline.operators.merging import concerned, merge_by_key
 from trawline.operators.ranking import earliest_per, latest_per
+from trawline.operators.selection import PLACE, placed, work_on_chosen
 from trawline.plans.steps import corpus_models
 from trawline.settings import DEFAULTS, PAGE_LIMITS, Settings
 from trawline.sources.buckets import BucketedTable
@@ -25,18 +31,21 @@ from trawline.sources.lookups import read_dial_plans
 from trawline.sources.outputs import Output, VersionedTable
 from trawline.sources.schemas import columns_of
 
+# Gives the models with which some drafts are to be completed.
+Fit = Callable[[DataFrame], CorpusModels]
+
 
 class RecordBuilder:
     """Turns fetched pages into index records, with the side tables of one source.
 
     Its methods take the responses, and apart from them the `chosen` ones, as one `fetch_id` for
     each `url`. So the choice is made from narrow columns, and bodies stay where they are read.
-    Unless corpus models are passed in or named by the source, they are fitted on the chosen pages.
+    Unless the source names corpus models or `fit` gives them, they are fitted on the chosen pages.
     """
 
     def __init__(self, source: Source | str, output: Output, settings: Settings) -> None:
         self._source, self._output, self._settings = source, output, settings
-        self._renderings = read_optional(output.spark, source, "rendered_pages")
+        self._renderings = placed(read_optional(output.spark, source, "rendered_pages"))
         self._plans = read_dial_plans(output.spark, source)
 
     def publish(self, responses: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -50,26 +59,30 @@ class RecordBuilder:
         responses: DataFrame,
         chosen: DataFrame,
         tag: str,
-        models: CorpusModels | None = None,
+        fit: Fit | None = None,
     ) -> None:
         """Write the records of the chosen pages to an index, in which the newest of a URL wins."""
         if not index.has(tag):
             with temporary_tables(self._output.spark):
-                records = self._build(responses, chosen, models)
+                records = self._build(responses, chosen, fit)
                 index.upsert(records, ["url"], ["indexed_at", "fetch_id"], tag)
 
     def drafts(self, responses: DataFrame, chosen: DataFrame) -> DataFrame:
-        """The stored drafts of the chosen pages. Few other pages are parsed."""
-        pages = concerned(responses.where(is_page()), chosen, "fetch_id", PARSING_COST)
-        renderings = concerned(self._renderings, chosen, "url", PARSING_COST)
-        versions = draft_versions(pages, renderings, self._plans, self._settings.extraction)
-        return materialize(choose_drafts(materialize(versions), chosen))
-
-    def _build(
-        self, responses: DataFrame, chosen: DataFrame, models: CorpusModels | None
-    ) -> DataFrame:
+        """The stored drafts of the chosen pages. Only these and their renderings are parsed."""
+        pages = placed(responses).where(is_page())
+        wanted = pages.join(chosen, "fetch_id", "semi").select("url", *PLACE)
+        offered = concerned(self._renderings, wanted, "url").select(
+            "url", "timestamp_ms", rendering_hash(), *PLACE
+        )
+        # Unlike a semi-join, an inner join is not moved below the hash, so no page is shuffled.
+        latest = latest_renderings(offered).join(wanted.select("url"), "url")
+        draft = partial(draft_versions, plans=self._plans, settings=self._settings.extraction)
+        places = wanted.select(*PLACE).union(latest.select(*PLACE))
+        return materialize(choose_drafts(work_on_chosen(places, draft, pages, self._renderings)))
+
+    def _build(self, responses: DataFrame, chosen: DataFrame, fit: Fit | None) -> DataFrame:
         drafts, limits = self.drafts(responses, chosen), self._settings.extraction
-        models = models or corpus_models(self._source, self._output, drafts, limits)
+        models = fit(drafts) if fit else corpus_models(self._source, self._output, drafts, limits)
         return complete_records(drafts, models, self._settings)
 
 
@@ -129,13 +142,35 @@ def upsert_search_index(
     """
     out = Output(spark, output)
     index, records = read_state(source, out, "search_index"), _latest_records(source, out, settings)
-    table = BucketedTable(out, "search_index", settings.storage.index_bucket_bytes)
-    merged = upsert_records(index, records)
-    if is_own_state(source, out, "search_index"):
-        table.merge(records, lambda stored, new: upsert_records(stored, new).drop("action"))
-    else:
-        table.rewrite(merged.drop("action"), file_bytes(index) + file_bytes(records))
-    return merged.select(*columns_of("search_index"), "action")
+    _change_index(source, out, records, _newest_records, settings)
+    return upsert_records(index, records).select(*columns_of("search_index"), "action")
+
+
+def backfill_index_fields(
+    spark: SparkSession,
+    source: Source | str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Give stored records the description, keywords, languages and company that they lack.
+
+    Nothing is fetched again. Term frequencies and languages are learned from the whole texts of the
+    records that have enough text, and only those records are filled. What was found is published as
+    `backfilled_fields`, and then merged into `search_index`. Returns the new index, and for each
+    generated field whether it was filled.
+    """
+    out, limits = Output(spark, output), settings.extraction
+    drafts = as_drafts(spread(read_state(source, out, "search_index"), "url"), limits)
+    with temporary_tables(spark):
+        found = missing_fields(drafts, corpus_models(source, out, drafts, limits), limits)
+        fields = out.table("backfilled_fields").publish(found)
+    index = _change_index(source, out, fields, with_fields, settings)
+
+    def with_flags(records: DataFrame, filled: DataFrame) -> DataFrame:
+        flags = [F.isnotnull(name).alias(f"{name}_filled") for name in GENERATED_FIELDS]
+        return records.join(filled.select("url", *flags), "url", "left").fillna(False)
+
+    return merge_by_key(index.select(columns_of("search_index")), fields, with_flags)
 
 
 def append_new_index_records(
@@ -189,3 +224,24 @@ def export_allowed_metadata(
 def _latest_records(source: Source | str, output: Output, settings: Settings) -> DataFrame:
     responses = read_table(output.spark, source, "responses")
     return RecordBuilder(source, output, settings).publish(responses, latest_pages(responses))
+
+
+def _newest_records(index: DataFrame, records: DataFrame) -> DataFrame:
+    return upsert_records(index, records).drop("action")
+
+
+def _change_index(
+    source: Source | str,
+    output: Output,
+    changes: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    settings: Settings,
+) -> DataFrame:
+    """Publish `merge(index, changes)` as the output's `search_index`, and read it back."""
+    table = BucketedTable(output, "search_index", settings.storage.index_bucket_bytes)
+    if is_own_state(source, output, "search_index"):
+        table.merge(changes, merge)
+    else:
+        index = read_state(source, output, "search_index")
+        table.rewrite(merge(index, changes), file_bytes(index) + file_bytes(changes))
+    return table.read()

@@ -77,7 +77,8 @@ class BucketedTable(VersionedTable):
         """The version with the rows as further buckets, whose mean size tells the table's."""
         layout = dict(rest.layout)
         filed = rows.withColumn(_FOLDER_COLUMN, url_bucket(layout["buckets"]))
-        ordered = filed.hint("rebalance", _FOLDER_COLUMN).sortWithinPartitions(_FOLDER_COLUMN, "url")
+        gathered = filed.hint("rebalance", _FOLDER_COLUMN)
+        ordered = gathered.sortWithinPartitions(_FOLDER_COLUMN, "url")
         name = self._store(ordered, tag, [_FOLDER_COLUMN])
         folder = Location(self.spark, f"{self.path}/{name}")
         written = [f"{name}/{bucket}" for bucket in folder.names(f"{_FOLDER_COLUMN}=*")]

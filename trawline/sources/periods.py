@@ -110,11 +110,11 @@ class PeriodTable(VersionedTable):
         cells = defaultdict(list)
         for part in parts:
             cells[part.tier, part.bucket, part.period].append(part)
-        crowded = [p for cell in cells.values() if len(cell) > _MOST_FOLDERS_PER_PERIOD for p in cell]
-        if not crowded:
+        crowds = [cell for cell in cells.values() if len(cell) > _MOST_FOLDERS_PER_PERIOD]
+        if not crowds:
             return parts
-        tier = min(part.tier for part in crowded)
-        merging = {part for part in crowded if part.tier == tier}
+        tier = min(crowd[0].tier for crowd in crowds)
+        merging = {part for crowd in crowds for part in crowd if part.tier == tier}
         merged = self._store_parts(self.scan(merging), None, tier + 1)
         return self._with_crowds_merged([part for part in parts if part not in merging] + merged)
 
@@ -123,7 +123,8 @@ class PeriodTable(VersionedTable):
         low, high = self._span
         filed = rows.withColumns(dict(zip(_FOLDER_COLUMNS, (self._bucket, self._period))))
         gathered = filed.hint("rebalance", *_FOLDER_COLUMNS)
-        name = self._store(gathered.sortWithinPartitions(*_FOLDER_COLUMNS, low), tag, _FOLDER_COLUMNS)
+        ordered = gathered.sortWithinPartitions(*_FOLDER_COLUMNS, low)
+        name = self._store(ordered, tag, _FOLDER_COLUMNS)
         stored = self.spark.read.schema(filed.schema).parquet(f"{self.path}/{name}")
         ranges = stored.groupBy(*_FOLDER_COLUMNS).agg(F.min(low), F.max(high)).collect()
         return [

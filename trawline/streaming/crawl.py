@@ -10,6 +10,7 @@ from trawline.operators.discovery import (
     response_discoveries,
     with_is_own,
 )
+from trawline.operators.selection import placed
 from trawline.settings import PAGE_LIMITS, Settings
 from trawline.sources.inputs import Source
 from trawline.sources.lookups import read_rule_set
@@ -49,5 +50,5 @@ def continuous_crawl(
             spark, lambda: index.add(responses, tag), lambda: update_frontier(responses, tag)
         )
 
-    feed.run("crawl", feed.rows, handle)
+    feed.run("crawl", placed(feed.rows), handle)
     return frontier.read().join(index.read().select("url", "indexed_at"), "url", "left")

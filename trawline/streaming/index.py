@@ -1,5 +1,6 @@
 """Keeping the search index current from a stream of responses."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from trawline.operators.discovery import own_events
 from trawline.operators.documents import CorpusModels
 from trawline.operators.keywords import document_frequencies
 from trawline.operators.languages import LanguageDetector, labelled_by_declaration, trigram_counts
+from trawline.operators.selection import placed
 from trawline.plans.index import RecordBuilder, growing_index, latest_pages
 from trawline.plans.steps import MODEL_TABLES, corpus_models, saved_model
 from trawline.settings import PAGE_LIMITS, Settings
@@ -20,20 +22,17 @@ from trawline.sources.outputs import Output
 from trawline.sources.schemas import columns_of
 from trawline.streaming.feeds import Feed, stream_output
 
-# The tags of models that stay fixed, and of the counts that a live feed starts to add to.
-_FIXED = "stream"
-_START = "stream-start"
+# The tag of models that were fitted on a feed that has ended.
+_WHOLE_FEED = "whole_feed"
 
 
 class LiveIndex:
     """The output's `search_index`, to which each batch writes only its own records.
 
-    Keywords and languages are generated with the models that the source names, or else with those
-    fitted on the source's index. These stay fixed, so that a record does not depend on which other
-    pages share its batch. If that index has no text with a language, or another job has already
-    added to it, the models learn from the feed as well: from all of it at once if it has ended, and
-    otherwise by adding each batch's counts to their tables. There, a page that is fetched again in
-    a later batch counts as one more text.
+    Keywords and languages are generated with the models that the source names. Any other is learned
+    from the starting index and from the feed. A feed that has ended is learned from all at once, so
+    that a record does not depend on which other pages share its batch. Otherwise each batch's
+    counts are added to the model's table, and a page that is fetched again counts as one more text.
     """
 
     def __init__(
@@ -41,51 +40,45 @@ class LiveIndex:
     ) -> None:
         self._builder = RecordBuilder(source, output, settings)
         self._table = growing_index(source, output)
-        self._fit = partial(corpus_models, source, output, settings=settings.extraction)
         self._source, self._output, self._extraction = source, output, settings.extraction
         self._feed, self._fixed_models = feed, None
-        corpus = _as_corpus(self._table.read())
-        is_fitted = all(
-            name in Source.of(source).tables or output.table(name).has(_FIXED)
-            for name in MODEL_TABLES
-        )
-        is_fresh = "fetch_id" not in self._table.read().columns
-        if is_fitted or (is_fresh and _can_teach(corpus)):
-            self._fixed_models = self._fit(corpus, tag=_FIXED)
-        elif not feed.has_ended:
-            self._fit(corpus, tag=_START)
+        self._learned = [name for name in MODEL_TABLES if name not in Source.of(source).tables]
 
     def add(self, responses: DataFrame, tag: str) -> None:
         """Index a batch's pages. Each replaces the record of its URL unless that is newer."""
-        models = self._models(responses, tag)
-        self._builder.upsert(self._table, responses, latest_pages(responses), tag, models)
-
-    def _models(self, responses: DataFrame, tag: str) -> CorpusModels:
-        if self._feed.has_ended and not self._fixed_models:
-            arrived = self._feed.arrived()
-            others = _as_corpus(self._table.read().join(latest_pages(arrived), "url", "anti"))
-            corpus = self._texts(arrived).unionByName(others, allowMissingColumns=True)
-            self._fixed_models = self._fit(corpus, tag=_FIXED)
-        if self._fixed_models:
-            return self._fixed_models
-        texts = self._texts(responses)
-        terms = document_frequencies(texts, "content", self._extraction)
-        trigrams = trigram_counts(labelled_by_declaration(texts))
-        return CorpusModels(
-            self._summed("document_frequencies", terms, tag),
-            LanguageDetector(self._summed("trigram_counts", trigrams, tag)),
-        )
-
-    def _texts(self, responses: DataFrame) -> DataFrame:
-        drafts = self._builder.drafts(responses, latest_pages(responses))
-        return drafts.select("content", "declared")
-
-    def _summed(self, name: str, counts: DataFrame, tag: str) -> DataFrame:
-        """A model's table with a batch's counts added, once however often the batch is repeated."""
-        (*key, count), table = counts.columns, self._output.table(name)
-        if table.version:
-            counts = table.read().unionByName(counts).groupBy(*key).agg(F.sum(count).alias(count))
-        return saved_model(self._source, self._output, name, counts, tag)
+        is_learning = self._learned and not self._feed.has_ended
+        fit = partial(self._growing_models, tag=tag) if is_learning else self._final_models
+        self._builder.upsert(self._table, responses, latest_pages(responses), tag, fit)
+
+    def _final_models(self, drafts: DataFrame) -> CorpusModels:
+        if not self._fixed_models:
+            is_fitted = all(self._output.table(name).has(_WHOLE_FEED) for name in self._learned)
+            corpus = drafts.limit(0) if is_fitted else self._whole_corpus()
+            self._fixed_models = corpus_models(
+                self._source, self._output, corpus, self._extraction, _WHOLE_FEED
+            )
+        return self._fixed_models
+
+    def _whole_corpus(self) -> DataFrame:
+        """The latest page of each URL in the feed, and the records of all other URLs."""
+        arrived = self._feed.arrived()
+        drafts = self._builder.drafts(arrived, latest_pages(arrived))
+        return _with_records(drafts, self._table.read().join(drafts, "url", "anti"))
+
+    def _growing_models(self, drafts: DataFrame, tag: str) -> CorpusModels:
+        def summed(name: str, count_in: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            """A model's table with the batch's counts, once however often the batch is repeated."""
+            if (table := self._output.table(name)).version:
+                *key, count = columns_of(name)
+                both = table.read().unionByName(count_in(drafts))
+                counts = both.groupBy(*key).agg(F.sum(count).alias(count))
+            else:
+                counts = count_in(_with_records(drafts, self._table.read()))
+            return saved_model(self._source, self._output, name, counts, tag)
+
+        count_terms = partial(document_frequencies, text="content", settings=self._extraction)
+        trigrams = summed("trigram_counts", lambda c: trigram_counts(labelled_by_declaration(c)))
+        return CorpusModels(summed("document_frequencies", count_terms), LanguageDetector(trigrams))
 
     def read(self) -> DataFrame:
         """The index as it stands; `fetch_id` is null for the records that it started with."""
@@ -110,16 +103,14 @@ def stream_index_pages(
         index.add(pages, tag)
         out.table("index_events").append(own_events(pages, "index"), tag)
 
-    feed.run("index", feed.rows.where(is_page()), handle)
+    feed.run("index", placed(feed.rows).where(is_page()), handle)
     url, *fields = columns_of("search_index")
     return index.read().select(url, "fetch_id", *fields)
 
 
-def _can_teach(corpus: DataFrame) -> bool:
-    return not labelled_by_declaration(corpus).dropna().isEmpty()
-
-
-def _as_corpus(index: DataFrame) -> DataFrame:
+def _with_records(drafts: DataFrame, index: DataFrame) -> DataFrame:
+    """The `content` and the `declared` languages of the drafts, and of stored records."""
     codes = F.array_remove(F.array_compact(F.transform("languages", language_code)), "")
     declared = F.transform(codes, lambda code: struct_of(code=code))
-    return index.select(F.col("text").alias("content"), declared.alias("declared"))
+    records = index.select(F.col("text").alias("content"), declared.alias("declared"))
+    return drafts.select(records.columns).unionByName(records, allowMissingColumns=True)
