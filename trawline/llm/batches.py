@@ -122,8 +122,7 @@ def _bounded_chunks(rows: Iterable[dict]) -> Iterator[list[dict]]:
     chunk, size = [], 0
     for row in rows:
         chunk.append(row)
-        size += _ROW_OVERHEAD_BYTES
-        size += sum(len(value) for value in row.values() if isinstance(value, (str, bytes)))
+        size += _size_of(row.values())
         if size >= BATCH_BYTES:
             yield chunk
             chunk, size = [], 0
@@ -131,6 +130,17 @@ def _bounded_chunks(rows: Iterable[dict]) -> Iterator[list[dict]]:
         yield chunk
 
 
+def _size_of(values: Iterable) -> int:
+    """About how many bytes the values of a row take, with those in its lists and structs."""
+    size = _ROW_OVERHEAD_BYTES
+    for value in values:
+        if isinstance(value, (str, bytes)):
+            size += len(value)
+        elif isinstance(value, (list, tuple, dict)):
+            size += _size_of(value.values() if isinstance(value, dict) else value)
+    return size
+
+
 def _bound_batches(spark: SparkSession) -> None:
     """Lower Spark's default batch size, unless the session has chosen one."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
