@@ -28,3 +28,39 @@ reach(doc_id, reached) AS (
 SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached) AS component_id
 FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY ALL
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH
+texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+words AS MATERIALIZED (
+    SELECT id, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+kept AS (
+    SELECT lang, term, count(*) AS n FROM words GROUP BY ALL HAVING count(DISTINCT id) >= 3),
+overall AS (
+    SELECT lang, term, 1 + 1000000000 * (n + 1)::hugeint // sum(n + 1) OVER (PARTITION BY lang) AS q
+    FROM kept),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, q, count(id) AS n
+    FROM sources JOIN overall USING (lang) LEFT JOIN words USING (lang, source, term) GROUP BY ALL),
+shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (n + 1)::hugeint // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM counts),
+scored AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+        coalesce(sum((x.p - y.p) * (x.p - y.p) // y.p), 0) AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN shares x ON x.lang = a.lang AND x.source = a.source
+    LEFT JOIN shares y ON y.lang = b.lang AND y.source = b.source AND y.term = x.term
+    GROUP BY a.lang, a.source, b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::bigint AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::int AS rank
+FROM scored QUALIFY part = 'pair' OR rank <= 200
+"""
