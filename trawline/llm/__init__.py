@@ -11,6 +11,9 @@
 | `mixing`          | Samples and repeats sources to target weights                         |
 | `bpe`             | Encodes texts as token ids, and decodes them                          |
 | `chat`            | Folds chat logs into conversations and renders them with a loss mask  |
+| `repair`          | Puts the roles of conversations in order with the cheapest edits      |
+| `divergence`      | Measures how far the wording of each source is from the others'       |
+| `sharding`        | Shuffles rows uniformly into shards of exact sizes                    |
 | `warc`            | Writes and reads web archives                                         |
 
 `queries` applies them to the tables of a corpus folder. The crawl jobs do not use this package.

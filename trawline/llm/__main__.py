@@ -19,6 +19,9 @@ REPORTS = (
     queries.source_mix,
     queries.token_digests,
     queries.formatted_conversations,
+    queries.conversation_repairs,
+    queries.source_divergences,
+    queries.shard_slots,
     queries.archived_pages,
 )
 

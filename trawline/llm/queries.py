@@ -10,6 +10,7 @@ from trawline.llm import bpe
 from trawline.llm.boosting import BoostedTrees
 from trawline.llm.chat import events_of_messages, format_chats
 from trawline.llm.chat_audit import chat_digests
+from trawline.llm.divergence import SourceDivergence
 from trawline.llm.embedding_dedup import embedding_groups
 from trawline.llm.jaccard import JaccardJoin
 from trawline.llm.license_texts import FAMILY_NAMES
@@ -18,14 +19,18 @@ from trawline.llm.mixing import SourceMix, word_count
 from trawline.llm.neighbours import NeighbourIndex
 from trawline.llm.quality import fit_quality_model, score_quality
 from trawline.llm.random_forest import RandomForest
+from trawline.llm.repair import repair_conversations
+from trawline.llm.repair_report import repair_report
 from trawline.llm.secret_examples import starter_findings
 from trawline.llm.secret_scan import fit_secret_model, scan_secrets
+from trawline.llm.sharding import shuffle_into_shards
 from trawline.llm.tables import read_table, table_path
 from trawline.llm.warc import read_warc, write_warc
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 QUALITY_THRESHOLD = 0.7
 SOURCE_WEIGHTS = (1, 2, 3)
+RECORD_HEADER_BYTES = 8
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer: str = TOKENIZER_FILE) -> DataFrame:
@@ -130,6 +135,32 @@ def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     return chat_digests(format_chats(events_of_messages(messages)))
 
 
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source is from each other of its language, and the terms it overuses most."""
+    docs = _documents(spark, folder)
+    return materialize_only(spark, lambda: SourceDivergence(docs, min_documents=3).report(top=200))
+
+
+def conversation_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The faults of each stored conversation, and the cheapest edits that put it in order."""
+    messages = read_table(spark, folder, "conversations")
+    return materialize_only(spark, lambda: repair_report(repair_conversations(messages)))
+
+
+def shard_slots(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """Each document's shard and slot after a uniform shuffle, with its stored size and checksum.
+
+    The `law` of the shards is `rows`: their counts differ by at most one. Under it no row has a
+    shard that it would keep if there were one more, so `grown_shard` is null.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    size = F.length(text).cast("long") + RECORD_HEADER_BYTES
+    docs = _documents(spark, folder).select("doc_id", size, F.crc32(text))
+    records = docs.toDF("doc_id", "size", "text_crc32").withColumn("law", F.lit("rows"))
+    slots = materialize_only(spark, lambda: shuffle_into_shards(records, shards))
+    return slots.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
 def quality_model(docs: DataFrame, folder: str) -> BoostedTrees:
     """A model of the folder's quality labels, of which a quarter is held out to test it."""
     labels = read_table(docs.sparkSession, folder, "labels")
