@@ -3,7 +3,6 @@
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +33,11 @@ def turned(units, cosine, random):
     return cosine * units + np.sqrt(1 - cosine**2) * aside
 
 
+def audited_groups(spark, units, search=GraphSearch()):
+    table = spark.createDataFrame([(*row, 0) for row in enumerate(units.tolist())], SCHEMA)
+    return sorted(embedding_groups(table, 0.93, search=search, with_audit=True).collect())
+
+
 def test_an_original_links_with_all_its_copies_though_few_link_with_each_other(spark):
     random = np.random.default_rng(3)
     lone = units_of(random.normal(size=(19_800, 64)))
@@ -49,28 +53,48 @@ def test_an_original_links_with_all_its_copies_though_few_link_with_each_other(s
 
 
 @pytest.mark.parametrize("pairs, needed_beam", [(5, 32), (1200, 32), (1200, 10_000)])
-def test_the_audit_notices_lost_links_however_rare_links_are(monkeypatch, pairs, needed_beam):
+def test_the_audit_notices_lost_links_and_widens_the_beam(spark, monkeypatch, pairs, needed_beam):
     random = np.random.default_rng(4)
     lone = units_of(random.normal(size=(2000, 64)))
     units = random.permutation(np.vstack([lone, turned(lone[:pairs], 0.96, random)]))
 
     def blind_to_copies_if_narrow(graph, queries, beam):
         scores = queries @ graph.units.T
-        scores[(np.abs(scores - 0.96) < 1e-4) & (beam < needed_beam)] = -1
-        nodes = np.argpartition(scores, -beam)[:, -beam:]
+        scores[(np.abs(scores - 0.96) < 1e-4) & (beam < min(needed_beam, len(units)))] = -1
+        nodes = np.argsort(-scores)[:, :beam]
         return nodes, np.take_along_axis(scores, nodes, 1)
 
-    keys, graph = np.arange(len(units)), SmallWorld.build(units, degree=4, beam=4)
-    members = pa.StructArray.from_arrays(
-        [keys.astype(bytes), keys, np.ones_like(keys), units.tolist()],
-        ["fingerprint", "id", "copies", "vector"],
-    )
-    parts = [pa.ListArray.from_arrays([0, len(keys)], members), [graph.dump()]]
-    shard = embedding_dedup._Shard(pa.StructArray.from_arrays(parts, ["members", "graph"])[0], 0.93)
     monkeypatch.setattr(SmallWorld, "search", blind_to_copies_if_narrow)
-    list(embedding_dedup._findings(shard, shard, GraphSearch()))
-    assert shard.links.sum() // 2 == pairs
-    assert np.array_equal(shard.links, (units @ units.T >= 0.93).sum(axis=1) - 1)
+    found = audited_groups(spark, units)
+    assert sum(row.n_links for row in found) // 2 == pairs
+    assert [row.n_links for row in found] == list((units @ units.T >= 0.93).sum(axis=1) - 1)
+    assert (found[0].link_recall, found[0].beam) == (1, 32 if needed_beam == 32 else 8192)
+
+
+def test_the_graph_finds_the_links_and_few_vectors_are_scanned(spark, monkeypatch, tmp_path):
+    random, log, scan = np.random.default_rng(5), tmp_path / "scans", embedding_dedup._Shard.scan
+    lone = units_of(random.normal(size=(6000, 32)))
+    copies = turned(lone[1:21], 0.94, random), turned(lone[[0] * 90], 0.99, random)
+    units = np.vstack([lone, *copies])
+
+    def counted(shard, asker, queries):
+        with log.open("a") as marks:
+            marks.write("x" * len(queries))
+        return scan(shard, asker, queries)
+
+    monkeypatch.setattr(embedding_dedup._Shard, "scan", counted)
+    found = audited_groups(spark, units, GraphSearch(shard_rows=2100, audit_queries=300))
+    assert [row.n_links for row in found] == list((units @ units.T >= 0.93).sum(axis=1) - 1)
+    assert len(log.read_text()) == 3 * 300 and found[0].link_recall >= 0.99 and found[0].beam <= 16
+
+
+def test_a_broken_graph_shows_in_the_recall(spark, monkeypatch):
+    def finding_nothing(graph, queries, beam):
+        return np.zeros((len(queries), 1), int), np.full((len(queries), 1), -np.inf)
+
+    monkeypatch.setattr(SmallWorld, "search", finding_nothing)
+    found = audited_groups(spark, np.array([[1, number / 100] for number in range(20)]))
+    assert {(row.n_links, row.link_recall) for row in found} == {(0, 0)}
 
 
 def test_pairs_chains_copies_and_crowds_are_found_across_shards(spark):
@@ -144,4 +168,6 @@ def test_an_empty_table(spark):
 
 def test_the_duplicates_of_a_corpus(spark, corpus, rows_of):
     expected = all_pairs([tuple(row.values()) for row in rows_of("embeddings")], 0.93)
-    assert_same_rows(embedding_duplicates(spark, corpus), [(*r, r[0] == r[2]) for r in expected])
+    found = embedding_duplicates(spark, corpus).collect()
+    assert_same_rows([row[:4] for row in found], [(*row, row[0] == row[2]) for row in expected])
+    assert min(row.link_recall for row in found if row.beam) >= 0.99

@@ -1,13 +1,14 @@
 """Groups of nearly equal embeddings, through a small-world graph for each shard.
 
 1. Equal vectors become one, and the rest are dealt into shards of bounded size by hash, so a hot
-   label or a crowd of near copies is spread over many. Each shard gets its graph once.
+   label or a crowd of near copies is spread over many. Each shard gets its graph once, and the
+   narrowest beam with which probes at the threshold find the vectors that they were made from.
 2. Every shard is queried by every shard of its group; a task takes two and asks both ways.
-3. A query whose beam is full of links may have more, so it is compared with the whole shard. A
-   vector can thus have any number of links.
-4. The other queries are audited against brute force until enough true links have been seen. Where
-   links are rare that takes all of them, and the result is exact. Elsewhere the beam doubles until
-   it finds the demanded share of these links; if no beam does, the shards are compared in full.
+3. A query whose beam is full of links may have more, so its beam doubles. Only one that fills even
+   the crowd beam is compared with the whole shard, which by then costs less than the walk.
+4. An audit compares a bounded number of a group's vectors with all its shards. As links may be too
+   rare to show in these, it tries new probes too. A group whose recall of either falls short is
+   searched again with wider beams, until it passes or a beam holds a whole shard.
 5. Every link is verified by its cosine in double precision. The task counts the links, but hands
    on only edges that span them, and these are united into components.
 
@@ -22,6 +23,7 @@ component. Other columns are ignored, and an empty table gives an empty result.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +37,16 @@ from trawline.llm.joins import blocks_for, join_summary
 from trawline.llm.small_world import BATCH_ROWS, SmallWorld
 from trawline.llm.vectors import cosines, is_usable, matrix_of, units_of
 
-# A row holds either a vector's number of links in two shards, or an edge.
+# What a task's audit counts, and then its narrowest beam and its largest shard.
+_AUDIT = ("true_links", "found_links", "probes", "found_probes", "beam", "vectors")
+# A row holds a vector's number of links in two shards, or an edge, or the audit of those shards.
 _FINDINGS = pa.schema(
     {"fingerprint": pa.binary(), "links": pa.int64(), "left": pa.int64(), "right": pa.int64()}
+    | {"group": pa.string(), **dict.fromkeys(_AUDIT, pa.int64())}
 )
+_TUNING_SEED, _AUDIT_SEED = range(2)
+# A failed audit costs a whole search, so the beams then grow by this factor.
+_WIDENING = 4
 # More than the error of a cosine in single precision, and than that of a matrix product in double.
 _SEARCH_ROUNDING = 1e-4
 _PRODUCT_ROUNDING = 1e-12
@@ -51,8 +59,8 @@ class GraphSearch:
     """The size of shards, how their graphs are built, and what an audit demands.
 
     A shard has about `shard_rows` vectors, or fewer if their parts would exceed `shard_parts`, so
-    that a task's memory stays bounded however long the vectors are. An audit draws `audit_queries`
-    at a time until they have `audit_links` links, of which the graph must find the share `recall`.
+    that a task's memory stays bounded however long the vectors are. An audit takes `audit_queries`
+    of a group's vectors and as many probes for each shard, and demands the share `recall` of both.
     """
 
     shard_rows: int = 20_000
@@ -60,9 +68,8 @@ class GraphSearch:
     degree: int = 16
     build_beam: int = 32
     first_beam: int = 8
-    last_beam: int = 64
-    audit_queries: int = 256
-    audit_links: int = 2_000
+    crowd_beam: int = 128
+    audit_queries: int = 512
     recall: float = 0.99
 
 
@@ -73,11 +80,13 @@ def embedding_groups(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     search: GraphSearch = GraphSearch(),
+    with_audit: bool = False,
 ) -> DataFrame:
     """Each row's id, `n_links` and `component_id`, the least id that links lead to.
 
     Two rows link if they agree in the columns `within` and are found at a cosine of `threshold` or
-    more. Equal vectors always link.
+    more. Equal vectors always link. `with_audit` adds the `link_recall` measured in the row's
+    group, and the narrowest `beam` used there.
     """
     if not (0 < threshold <= 1 and search.recall <= 1 and search.degree >= 2):
         raise ValueError("threshold and recall must lie between 0 and 1, and the degree be over 1")
@@ -95,7 +104,7 @@ def embedding_groups(
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         .withColumn("length", F.size("vector"))
     )
-    findings = materialize(_search_shards(_shards(distinct, threshold, search), threshold, search))
+    findings = _audited_findings(_shards(distinct, threshold, search), threshold, search)
     among_copies = distinct.where(F.col("copies") > 1).select(
         "fingerprint", (F.col("copies") - 1).alias("links"), F.col("id").alias("original")
     )
@@ -104,23 +113,36 @@ def embedding_groups(
         .groupBy("fingerprint")
         .agg(F.sum("links").alias("links"), F.min("original").alias("original"))
     )
-    ids = rows.select("id", "fingerprint")
+    own_group = F.when(F.col("takes_part"), F.col("group")).alias("group")
+    ids = rows.select("id", "fingerprint", own_group)
     counted = materialize(join_summary(ids, linked, "fingerprint", "left"))
     edges = findings.select("left", "right").union(counted.select("id", "original"))
-    return with_components(counted, connected_components(edges)).select(
+    grouped = with_components(counted, connected_components(edges))
+    if with_audit:
+        grouped = join_summary(grouped, _audits(findings), "group", "left")
+    return grouped.select(
         F.col("id").alias(id_column),
         F.coalesce("links", F.lit(0)).alias("n_links"),
         F.col("component").alias("component_id"),
+        *(["link_recall", "beam"] if with_audit else []),
     )
 
 
 def _shards(distinct: DataFrame, threshold: float, search: GraphSearch) -> DataFrame:
     """One row for each `shard` of each `group`, with its `members` and their `graph`."""
+    graph_type = pa.struct({"links": pa.binary(), "beam": pa.int64()})
+
+    def build_graph(units: np.ndarray) -> tuple[bytes, int]:
+        graph, beam = SmallWorld.build(units, search.degree, search.build_beam), search.first_beam
+        # With half the misses that an audit allows, few audits fail by chance.
+        enough = search.audit_queries * (1 + search.recall) / 2
+        probe = partial(_found_probes, graph, threshold, search.audit_queries, _TUNING_SEED)
+        while beam < len(units) and probe(beam) < enough:
+            beam *= 2
+        return graph.dump(), beam
 
     def build_graphs(shards: pa.Array) -> pa.Array:
-        units = (units_of(matrix_of(shard.values)) for shard in shards)
-        how = search.degree, search.build_beam
-        return pa.array([SmallWorld.build(each, *how).dump() for each in units], pa.binary())
+        return pa.array([build_graph(units_of(matrix_of(s.values))) for s in shards], graph_type)
 
     by_rows = blocks_for(F.count("*"), search.shard_rows)
     by_parts = blocks_for(F.count("*") * F.max("length"), search.shard_parts)
@@ -128,7 +150,7 @@ def _shards(distinct: DataFrame, threshold: float, search: GraphSearch) -> DataF
     counts = materialize(distinct.groupBy("group").agg(shard_count))
     shard = F.pmod(F.xxhash64("fingerprint"), F.col("shards")).cast("int")
     member = F.struct("fingerprint", "id", "copies", "vector")
-    graphs = per_batch(distinct.sparkSession, build_graphs, pa.binary(), F.col("members.vector"))
+    graphs = per_batch(distinct.sparkSession, build_graphs, graph_type, F.col("members.vector"))
     return materialize(
         _deal(distinct.join(counts, "group").withColumn("shard", shard), "group", "shard")
         .groupBy("group", "shard", "shards")
@@ -137,17 +159,45 @@ def _shards(distinct: DataFrame, threshold: float, search: GraphSearch) -> DataF
     )
 
 
-def _search_shards(shards: DataFrame, threshold: float, search: GraphSearch) -> DataFrame:
+def _audited_findings(
+    shards: DataFrame, threshold: float, search: GraphSearch, widening: int = 1
+) -> DataFrame:
+    """The findings of every group, from the first search of it that passes its audit."""
+    findings = materialize(_search_shards(shards, threshold, search, widening))
+    can_improve = (F.col("link_recall") < search.recall) & (F.col("beam") < F.col("vectors"))
+    failed = _audits(findings).where(can_improve).select("group")
+    if failed.isEmpty():
+        return findings
+    again = shards.join(failed := materialize(failed), "group", "semi")
+    widened = _audited_findings(again, threshold, search, widening * _WIDENING)
+    return findings.join(failed, "group", "anti").unionByName(widened)
+
+
+def _audits(findings: DataFrame) -> DataFrame:
+    """Each group's pooled audit. `link_recall` is that of links or probes, whichever is less."""
+    of_links = F.try_divide(F.sum("found_links"), F.sum("true_links"))
+    recall = F.least(of_links, F.sum("found_probes") / F.sum("probes"))
+    audits = findings.where(F.isnotnull("beam")).groupBy("group")
+    pooled = audits.agg(recall, F.min("beam"), F.max("vectors"))
+    return pooled.toDF("group", "link_recall", "beam", "vectors")
+
+
+def _search_shards(
+    shards: DataFrame, threshold: float, search: GraphSearch, widening: int
+) -> DataFrame:
     """The findings of each shard with itself and with each later shard of its group."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for first, second in zip(batch["first"], batch["second"], strict=True):
-                one = _Shard(first, threshold)
-                other = _Shard(second, threshold) if second.is_valid else one
-                yield from _findings(one, other, search)
-
-    content, number = F.struct("members", "graph"), F.col("shard")
+                one = _Shard(first, threshold, search, widening)
+                other = _Shard(second, threshold, search, widening) if second.is_valid else one
+                for found in _findings(one, other):
+                    count = min(map(len, found.values()))
+                    found["group"] = pa.repeat(first["group"], count)
+                    yield [found.get(name, pa.nulls(count)) for name in _FINDINGS.names]
+
+    content, number = F.struct("group", "shards", "members", "graph"), F.col("shard")
     later = F.explode(F.sequence(number, F.col("shards") - 1))
     earlier = F.explode(F.sequence(F.lit(0), number - 1))
     cell = ["group", "row", "column"]
@@ -162,64 +212,81 @@ def _deal(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
-def _findings(one: "_Shard", other: "_Shard", search: GraphSearch) -> Iterator[list]:
-    """Edges that span the links between two shards, or within one, and the links of each vector."""
-    for left, right in contracted(_counted(one, other, _links(one, other, search))):
-        yield [pa.nulls(len(left)), pa.nulls(len(left)), left, right]
-    for shard in {one, other}:
-        linked = np.flatnonzero(shard.links)
-        nothing = pa.nulls(len(linked))
-        yield [shard.fingerprints.take(linked), shard.links[linked], nothing, nothing]
+def _findings(one: "_Shard", other: "_Shard") -> Iterator[dict]:
+    """For two shards or one twice: edges that span the links, each vector's links, an audit."""
+    for left, right in contracted(_counted(one, other, _links(one, other))):
+        yield {"left": left, "right": right}
+    true = found = 0
+    for asker, asked in {(one, other), (other, one)}:
+        linked = np.flatnonzero(asker.links)
+        yield {"fingerprint": asker.fingerprints.take(linked), "links": asker.links[linked]}
+        true += sum(len(ends) for ends, _ in asked.scan(asker, asker.audited()))
+        found += asker.partners[asker.audited()].sum()
+    probes = one.probe() if other is one else (0, 0)
+    audit = true, found, *probes, min(one.beam, other.beam), max(len(one.ids), len(other.ids))
+    yield {name: [int(value)] for name, value in zip(_AUDIT, audit, strict=True)}
 
 
 def _counted(one: "_Shard", other: "_Shard", links: Iterator[Edges]) -> Iterator[Edges]:
     """The ids at the ends of the links, which are added to both shards' counts as they pass."""
     for i, j in links:
-        np.add.at(one.links, i, other.copies[j])
-        np.add.at(other.links, j, one.copies[i])
+        for shard, ends, copies in ((one, i, other.copies[j]), (other, j, one.copies[i])):
+            np.add.at(shard.links, ends, copies)
+            np.add.at(shard.partners, ends, 1)
         yield one.ids[i], other.ids[j]
 
 
-def _links(one: "_Shard", other: "_Shard", search: GraphSearch) -> Iterator[Edges]:
-    """Each link once, as places in both shards. Those with an unsettled end come from a scan."""
-    forward, unsettled = other.answer(one, search)
-    backward, unsettled_other = (forward, unsettled) if other is one else one.answer(other, search)
+def _links(one: "_Shard", other: "_Shard") -> Iterator[Edges]:
+    """Each link once, as places in both shards. Those with an end in a crowd come from a scan."""
+    forward = other.answer(one)
+    backward = forward if other is one else one.answer(other)
     i, j = np.unique(np.concatenate([forward, backward[:, ::-1]]), axis=0).T
-    kept = ~unsettled[i] & ~unsettled_other[j] & ((i < j) | (other is not one))
+    kept = ~one.in_crowd[i] & ~other.in_crowd[j] & ((i < j) | (other is not one))
     yield i[kept], j[kept]
 
-    for i, j in other.scan(one, np.flatnonzero(unsettled)):
-        kept = ~unsettled_other[j] | (i < j) | (other is not one)
+    for i, j in other.scan(one, np.flatnonzero(one.in_crowd)):
+        kept = ~other.in_crowd[j] | (i < j) | (other is not one)
         yield i[kept], j[kept]
     if other is not one:
-        for j, i in one.scan(other, np.flatnonzero(unsettled_other)):
-            yield i[~unsettled[i]], j[~unsettled[i]]
+        for j, i in one.scan(other, np.flatnonzero(other.in_crowd)):
+            yield i[~one.in_crowd[i]], j[~one.in_crowd[i]]
 
 
 class _Shard:
-    """A shard as a task holds it, with the `links` counted so far."""
+    """A shard as a task holds it, with each vector's `links` and distinct `partners` so far."""
 
-    def __init__(self, stored: pa.StructScalar, threshold: float) -> None:
-        self.threshold = threshold
+    def __init__(
+        self, stored: pa.StructScalar, threshold: float, search: GraphSearch, widening: int
+    ) -> None:
+        self.threshold, self.beam = threshold, stored["graph"]["beam"].as_py() * widening
         self.fingerprints, ids, copies, vectors = stored["members"].values.flatten()
         self.ids, self.copies, self.vectors = ids.to_numpy(), copies.to_numpy(), matrix_of(vectors)
-        self.units, self.links = units_of(self.vectors), np.zeros(len(ids), np.int64)
-        self._graph = SmallWorld.load(self.units, stored["graph"].as_py())
-
-    def answer(self, asker: "_Shard", search: GraphSearch) -> tuple[np.ndarray, np.ndarray]:
-        """The asker's links by the graph, and whether each vector is unsettled and needs a scan."""
-        beam = self._probed_beam(search)
-        while beam <= search.last_beam:
-            links, unsettled = self._search(asker, beam)
-            settled = np.flatnonzero(~unsettled)
-            true = self._audit(asker, settled, search)
-            audited = settled[: len(true)]
-            found = np.bincount(links[:, 0], minlength=len(unsettled))[audited]
-            if len(audited) == len(settled) or found.sum() >= search.recall * true.sum():
-                unsettled[audited[found < true]] = True
-                return links, unsettled
+        self.units, self.in_crowd = units_of(self.vectors), np.zeros(len(ids), bool)
+        self.links, self.partners = np.zeros((2, len(ids)), np.int64)
+        self._graph = SmallWorld.load(self.units, stored["graph"]["links"].as_py())
+        self._how, self._shards = search, stored["shards"].as_py()
+
+    def answer(self, asker: "_Shard") -> np.ndarray:
+        """The asker's links by the graph. Its vectors that fill every beam are `in_crowd`."""
+        found, full, beam = [], np.arange(len(asker.units)), self.beam
+        while len(full) and (not found or beam <= self._how.crowd_beam):
+            links, full = self._search(asker, full, beam)
+            found.append(links)
             beam *= 2
-        return np.empty((0, 2), np.int64), np.ones(len(asker.units), bool)
+        asker.in_crowd[full] = True
+        return np.concatenate(found)
+
+    def audited(self) -> np.ndarray:
+        """This shard's share of the audit's queries, without those whose links a scan has found.
+
+        Vectors stand in the order of their hashes, so the first are a fair sample.
+        """
+        return np.flatnonzero(~self.in_crowd)[: -(-self._how.audit_queries // self._shards)]
+
+    def probe(self) -> tuple[int, int]:
+        """How many new probes were tried with the shard's beam, and how many were found."""
+        count = self._how.audit_queries
+        return count, _found_probes(self._graph, self.threshold, count, _AUDIT_SEED, self.beam)
 
     def scan(self, asker: "_Shard", queries: np.ndarray) -> Iterator[Edges]:
         """All links of some of the asker's vectors, by comparing them with the whole shard."""
@@ -230,16 +297,19 @@ class _Shard:
             i, j = np.divmod(near, len(self.units))
             yield self._verified(asker, part[i], j, scores[near], _PRODUCT_ROUNDING)
 
-    def _search(self, asker: "_Shard", beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The links that a beam finds, and for each query whether they fill it."""
-        links, is_full = [], []
-        for start in range(0, len(asker.units), BATCH_ROWS):
-            nodes, scores = self._graph.search(asker.units[start : start + BATCH_ROWS], beam)
+    def _search(self, asker: "_Shard", queries: np.ndarray, beam: int) -> list[np.ndarray]:
+        """The links of the queries that do not fill the beam with links, and those that do."""
+        links, full = [], []
+        for start in range(0, len(queries), BATCH_ROWS):
+            part = queries[start : start + BATCH_ROWS]
+            nodes, scores = self._graph.search(asker.units[part], beam)
             is_near = scores >= self.threshold - _SEARCH_ROUNDING
-            near = start + np.nonzero(is_near)[0], nodes[is_near], scores[is_near]
+            is_full = is_near.all(axis=1) & (beam < len(self.units))
+            is_near[is_full] = False
+            near = part[np.nonzero(is_near)[0]], nodes[is_near], scores[is_near]
             links.append(np.stack(self._verified(asker, *near, _SEARCH_ROUNDING), axis=1))
-            is_full.append((is_near | np.isinf(scores)).all(axis=1))
-        return np.concatenate(links), np.concatenate(is_full)
+            full.append(part[is_full])
+        return [np.concatenate(links), np.concatenate(full)]
 
     def _verified(
         self, asker: "_Shard", i: np.ndarray, j: np.ndarray, scores: np.ndarray, rounding: float
@@ -250,35 +320,18 @@ class _Shard:
         is_link[close] &= cosines(asker.vectors, self.vectors, i[close], j[close]) >= self.threshold
         return i[is_link], j[is_link]
 
-    def _audit(self, asker: "_Shard", queries: np.ndarray, search: GraphSearch) -> np.ndarray:
-        """The true numbers of links of as many of the first queries as it takes to see enough.
-
-        Vectors stand in the order of their hashes, so the first are a fair sample.
-        """
-        counts, drawn = np.zeros(len(asker.units), np.int64), 0
-        while drawn < len(queries) and counts.sum() < search.audit_links:
-            for i, _ in self.scan(asker, queries[drawn : drawn + search.audit_queries]):
-                np.add.at(counts, i, 1)
-            drawn += search.audit_queries
-        return counts[queries[:drawn]]
-
-    def _probed_beam(self, search: GraphSearch) -> int:
-        """The first beam, doubling, with which probes find the vectors they were made from."""
-        origins = _spaced(np.arange(len(self.units)), search.audit_queries)
-        probes, beam = self._probes(self.units[origins]), search.first_beam
-        while beam <= search.last_beam:
-            nodes, _ = self._graph.search(probes, beam)
-            if (nodes == origins[:, None]).any(axis=1).mean() >= search.recall:
-                break
-            beam *= 2
-        return beam
-
-    def _probes(self, own: np.ndarray) -> np.ndarray:
-        """The hardest queries that have a link: vectors of the shard, turned to the threshold."""
-        aside = np.random.default_rng(0).standard_normal(own.shape)
-        aside = units_of(aside - own * np.einsum("ij,ij->i", aside, own)[:, None])
-        return units_of(self.threshold * own + np.sqrt(1 - self.threshold**2) * aside)
-
 
-def _spaced(rows: np.ndarray, count: int) -> np.ndarray:
-    return rows[:: -(-len(rows) // count)]
+def _found_probes(graph: SmallWorld, threshold: float, count: int, seed: int, beam: int) -> int:
+    """How many probes find their origin. A probe is a node turned away to just the threshold."""
+    random = np.random.default_rng(seed)
+    origins = random.integers(len(graph.units), size=(count, 1))
+    own = graph.units[origins[:, 0]]
+    aside = random.standard_normal(own.shape)
+    aside = units_of(aside - own * np.einsum("ij,ij->i", aside, own)[:, None])
+    probes, found = units_of(threshold * own + np.sqrt(1 - threshold**2) * aside), 0
+    for start in range(0, count, BATCH_ROWS):
+        nodes, scores = graph.search(probes[start : start + BATCH_ROWS], beam)
+        # A beam that is full of nearer links says nothing against its width, for it would double.
+        is_full = (scores >= threshold - _SEARCH_ROUNDING).all(axis=1)
+        found += ((nodes == origins[start : start + BATCH_ROWS]).any(axis=1) | is_full).sum()
+    return int(found)

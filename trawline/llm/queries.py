@@ -85,10 +85,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each embedding's links at a cosine of 0.93 within its label, and whether it is `kept`."""
+    """Each embedding's links at a cosine of 0.93 within its label, and whether it is `kept`.
+
+    It also has the `link_recall` that was measured in its label, and the `beam` that gave it.
+    """
     vectors = read_table(spark, folder, "embeddings")
-    groups = materialize_only(spark, lambda: embedding_groups(vectors, 0.93, within=["label"]))
-    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    groups = materialize_only(
+        spark, lambda: embedding_groups(vectors, 0.93, within=["label"], with_audit=True)
+    )
+    kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.select("vec_id", "n_links", "component_id", kept, "link_recall", "beam")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
