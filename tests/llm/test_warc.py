@@ -111,3 +111,16 @@ def test_readers_see_no_unfinished_file_and_refuse_a_damaged_one(spark, tmp_path
 def test_an_empty_table(spark, tmp_path):
     assert write_warc(spark.createDataFrame([], SCHEMA), tmp_path).isEmpty()
     assert read_warc(spark, tmp_path).collect() == []
+
+
+def test_a_folder_is_resolved_as_spark_does_and_refused_if_tasks_cannot_open_it(spark, tmp_path):
+    hadoop, pages = spark._jsc.hadoopConfiguration(), spark.createDataFrame([(1, "a", "b")], SCHEMA)
+    default = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.archives.link./mounted", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://archives/")
+    try:
+        with pytest.raises(ValueError, match="viewfs"):
+            write_warc(pages, "/mounted/pages")
+    finally:
+        hadoop.set("fs.defaultFS", default)
+    assert not list(tmp_path.iterdir())

@@ -11,7 +11,8 @@
    or a stopped job leaves nothing that a reader would see.
 
 Executors write with PyArrow, so the folder must be on a file system that it and Spark both reach:
-a shared mount, HDFS, S3 or GCS.
+a shared mount, HDFS, S3 or GCS. A folder without a scheme is on Spark's default file system, and
+any other scheme is refused before anything is written.
 
 Odd input: null HTML is an empty payload, a null or empty URL becomes `about:blank`, and characters
 that a header cannot hold are percent-encoded. A null id is left out of the record and sorts last.
@@ -29,10 +30,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.cluster.scratch import materialize, temporary_tables
+from trawline.cluster.storage import Location
 from trawline.llm.batches import map_rows, whole_text
 from trawline.llm.joins import repeats_with_original
 from trawline.llm.literals import literal
 from trawline.llm.warc_records import (
+    check_folder,
     digest_of,
     info_record,
     page_record,
@@ -110,7 +113,7 @@ def write_warc(
         for shard, own in groupby(rows, itemgetter("shard")):
             yield from _write_shard(folder, shard, _records_of(own), file_bytes)
 
-    spark, folder = pages.sparkSession, str(folder)
+    spark, folder = pages.sparkSession, _resolved(pages.sparkSession, folder)
     with temporary_tables(spark):
         ordered = _in_shards(records, file_bytes, min_revisit_bytes)
         return _manifest(spark, folder).publish(map_rows(ordered, write_shards, _MANIFEST))
@@ -133,11 +136,18 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> D
             if found != file["records"]:
                 raise ValueError(f"{file['file']} has {found} of its {file['records']} records")
 
-    folder = str(folder)
+    folder = _resolved(spark, folder)
     manifest = _manifest(spark, folder).read()
     return map_rows(manifest.repartition(max(1, manifest.count())), read_files, _RECORDS)
 
 
+def _resolved(spark: SparkSession, folder: str) -> str:
+    """The folder as Spark resolves it, so that no task takes it for one on its own disk."""
+    qualified = Location(spark, folder).qualified()
+    check_folder(qualified)
+    return qualified
+
+
 def _manifest(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/manifest", "json")
 

@@ -16,6 +16,7 @@ _VERSION = b"WARC/1.1\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _COMPRESSION_LEVEL = 6
+_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs")
 _BUFFER_BYTES = 1024 * 1024
 
 
@@ -141,6 +142,12 @@ def _uri(url: str) -> str:
     return quote(url, safe=string.punctuation)
 
 
+def check_folder(folder: str) -> None:
+    """Raise unless a folder's scheme is one that tasks can open."""
+    if (scheme := folder.partition(":")[0]) not in _SCHEMES:
+        raise ValueError(f"archives cannot be kept on {scheme}:, only on {', '.join(_SCHEMES)}")
+
+
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     if folder.startswith("file:") or "://" not in folder:
         return fs.LocalFileSystem(), os.path.abspath(folder.removeprefix("file:"))
