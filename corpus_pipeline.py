@@ -3,8 +3,12 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 
 Each stage reads what the one before it wrote, so a lost executor costs only part of one stage.
-All but the last return the columns of `documents`. Nulls, repeated rows and further columns are
-treated as the stage's operator describes.
+All but the last return the columns of `documents`.
+
+Odd input: every stage reads a text of any length whole, takes a null text as an empty one, passes
+further columns through, and makes an empty table of an empty one. A score at the threshold is
+accepted. Of equal or nearly equal documents the least id stays, and of rows that repeat an id the
+least text. The last stage replaces columns named `token_ids`, `n_tokens` or `decoded_sha256`.
 """
 
 import sys

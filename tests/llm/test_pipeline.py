@@ -63,11 +63,13 @@ def test_the_stages_in_turn(spark, corpus, rows_of, monkeypatch):
 def test_odd_rows_and_further_columns_pass_through(spark, tmp_path, is_empty):
     spark.createDataFrame([], SCHEMAS["labels"]).write.parquet(table_path(tmp_path, "labels"))
     rows = [(None,) * 5, (1, "", None, None, None), *[(2, "same text", "en", None, 9)] * 2]
+    rows.append((3, "same" + " text" * 200_000, "en", None, None))
     extra = {name: F.lit(name) for name in ("score", "id", "secrets", "plan", "size", "coded")}
     docs = spark.createDataFrame([] if is_empty else rows, SCHEMAS["documents"]).withColumns(extra)
+    docs = docs.withColumn("n_tokens", F.lit("replaced"))
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
-    expected = [] if is_empty else [(None, 0), (1, 0), (2, 2)]
+    expected = [] if is_empty else [(None, 0), (1, 0), (2, 2), (3, 200_001)]
     found = docs.orderBy("doc_id").select("doc_id", "n_tokens", *extra).collect()
     assert found == [(*row, *extra) for row in expected]

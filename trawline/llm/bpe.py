@@ -5,7 +5,8 @@ spaces is cut into words once, and each distinct word is merged once.
 
 Odd input: a null text counts as empty and has no ids. Null lists decode to the empty text, and
 null or unknown ids are skipped. Rows are never merged or dropped, and a text of any length is read
-whole. A column that has the output's name is replaced; all others pass through.
+whole. A column that has the output's name is replaced; all others pass through. An empty table
+gives no rows.
 """
 
 import json

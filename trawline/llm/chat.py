@@ -20,7 +20,7 @@ Odd input: null texts and roles count as empty, and a null kind as `message`; an
 ignored. Events with a null `conv_id` make one conversation, and null turns and numbers sort last.
 An event that lacks its `message` begins one. A numbered event that comes twice counts once, while
 each row without a number counts. Ties are ordered by kind, as in the table, then by role and text.
-Other columns are ignored, and a conversation with no message left gives no row.
+Other columns are ignored, and an empty table, or a conversation with no message left, gives no row.
 """
 
 from collections.abc import Iterable, Iterator, Sequence

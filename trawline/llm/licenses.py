@@ -10,7 +10,7 @@ case. They are counted from 0.
 
 Odd input: a null text counts as empty, with no words and no spans. Every row is scanned on its own,
 and a text of any length is read whole. A column that has the output's name is replaced; all others
-pass through.
+pass through. An empty table gives no rows.
 """
 
 from collections import defaultdict

@@ -11,7 +11,7 @@ hash order is the same for every budget, so mixes are nested: a smaller one is p
 Odd input: null is a source like any other, and a null text has size 0. Rows with equal keys, null
 ones too, have one hash and are taken equally often. A source misses its target by at most half the
 size of one such key. The four result columns replace any of the same name, all others pass through,
-and an empty table gives an empty result.
+and an empty table gives an empty result. A text of any length is counted whole and never cut.
 """
 
 from collections.abc import Mapping, Sequence

@@ -6,7 +6,8 @@ is a few small arrays that travel with the tasks.
 Odd input: a null text is scored as an empty one. Labels other than 0 and 1, and those without a
 document, are ignored. A repeated row counts once in training, and a document with both labels
 counts once for each. Without labelled rows every text scores 0.9. A column that has the output's
-name is replaced; all others pass through.
+name is replaced; all others pass through. A text of any length is read whole, and an empty table
+gives no rows.
 """
 
 import numpy as np
