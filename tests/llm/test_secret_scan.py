@@ -82,6 +82,40 @@ def test_short_spaced_and_aligned_values_and_keys_with_headers_are_masked(spark,
     assert [(each.masked, each.n_candidates) for each in found] == [(text, 1) for text in harmless]
 
 
+def test_hand_written_secrets_are_masked_whole_and_prose_and_code_stay(spark, model):
+    # Made up for the test by hand, not drawn from the generator of the starter findings.
+    secrets = [
+        ("DB_PASSWORD={}", "Xk9&pQ2;zLm4(vB7"),
+        ("password: {}", "Tr0ub4dor?3xYz99"),
+        ("mysql://root:{}@db.invalid/shop", "p4ss@w0rd.x9"),
+        ("Authorization: Basic {}", "dXNlcjpwYXNzMTIz"),
+        ("--password {}", "Xk9pQ2zLm4"),
+        ("<password>{}</password>", "Xk9pQ2zLm4vB"),
+        ('password = "{}"', "admin"),
+        ("Server=db.invalid;Password={};Database=shop", "n0t:4<Real"),
+        ("https://api.invalid/v1?token={}&page=2", "q8Zr2LmX0vT5aa91"),
+        ("Sure, my password is {} if you need it", "Wint3r!2031"),
+        ("docker run -e 'REDIS_PASSWORD={}' cache", "r3d,1s#Zq8"),
+        ("redis://:{}@cache.invalid:6379", "a7/Kq+2mZ9x"),
+    ]
+    found = scan(spark, model, [around.format(value) for around, value in secrets])
+    assert [each.masked for each in found] == [around.format("[SECRET]") for around, _ in secrets]
+
+    harmless = [
+        "The secret: practice every day.",
+        "Your password is incorrect.",
+        "The key is under the mat, and the secret is safe with me",
+        "Basic training starts on Monday",
+        "Bearer bonds were common then",
+        "token = lexer.next_token()",
+        "def connect(host, password=None):",
+        "psql --password $PGPASSWORD",
+        "<password>${env.DEPLOY_PASSWORD}</password>",
+    ]
+    found = scan(spark, model, harmless)
+    assert [each.masked for each in found if each.n_candidates] == harmless
+
+
 def test_false_positives_are_removed(spark, model):
     for text, found in zip(HARMLESS, scan(spark, model, HARMLESS), strict=True):
         assert (found.masked, found.findings) == (text, []) and found.n_candidates

@@ -24,7 +24,9 @@ _POOLS = {
     "base32": list(string.ascii_uppercase + "234567"),
     "base62": list(string.ascii_letters + string.digits),
     "base64": list(string.ascii_letters + string.digits + "+/"),
-    "symbol": list("!#$%*+"),
+    "symbol": list("!#$%*+&?@(^;~"),
+    "weak": "admin root guest default public manager master welcome letmein qwerty dragon".split(),
+    "name": "password secret token key passphrase".split(),
     "word": DICTIONARY,
     "Word": [word.title() for word in DICTIONARY],
     "WORD": [word.upper() for word in DICTIONARY],
@@ -50,6 +52,7 @@ _PASSWORDS = """
     {base62*9}{digit} {base62*14}{digit*2} {base62*5}{symbol}{base62*4}{digit}{symbol}
     {Syllable}{digit}{syllable}{digit}{syllable}{symbol}{digit}
     {Syllable}{syllable*3}{digit*3}{symbol}
+    {base62*2}{digit}{symbol}{base62*3}{symbol}{base62*4}{symbol}{base62*3}
 """.split()
 _SHORT_PASSWORDS = """
     {syllable*2}{digit} {Syllable}{digit*3} {base62*5}{digit} {syllable}{symbol}{digit*2}
@@ -61,10 +64,15 @@ _PHRASES = [
     "{Syllable} {syllable*2} {word} {syllable*2} {syllable*2}",
 ]
 _SETTINGS = [
-    *"null None true false TODO {word} {WORD} {digit} *** xxx ... ${WORD} [] {} str".split(),
+    *"null None true false TODO password {digit} *** xxx ... ${WORD} [] {} str <{word}>".split(),
     "enter your {word} here",
     "{Word} {word} is required",
 ]
+_WORDS = ["{word}", "{syllable*2}", "{syllable*4}", "{syllable*3}.", "{Syllable}{syllable*2}"]
+_CODE = """
+    get_{word}({word}) {word}.{word}({word}) {word}['{word}'] os.environ["{WORD}_{WORD}"]
+    self.{word} None): {word}) $({word}) {{{word}_{word}}} {syllable*3}{Word}()
+""".split()
 _PLACEHOLDERS = """
     YOUR_{WORD}_KEY_HERE your-{word}-token-here ${{WORD}_{WORD}} {word}.{word}.{WORD}_{WORD}
     get{Word}{Word} {word}_{word}_{word} xxxxxxxxxxxxxxxxxxxxxxxx ************ 00000000000000000000
@@ -95,6 +103,16 @@ _AS_SECRET = [
     "the {word} key is … and {syllable*2}",
 ]
 _AS_PASSWORD = ['password = "…"\n', "{WORD}_PWD='…'", '"passphrase": "…", "{word}"', 'secret: "…"']
+_AS_SETTING = ["{WORD}_PASSWORD=…\n", "{word}:\n  password: …\n", "<password>…</password>"]
+_AS_ARGUMENT = ["{word} --password …", "--{word}-token … --{word}", "{word} --secret=… {word}"]
+_AS_CREDENTIALS = ["Authorization: Basic …\n", "-H 'Authorization: Basic …' {word}", "Basic …"]
+_AS_VARIABLE = ["{name} = …\n", "{word}({name}=…, {word})", "self.{name} = …\n"]
+_IN_SENTENCE = [
+    "{Syllable} {name}: … {syllable*2} {word}.",
+    "{syllable*2} {name} is … {syllable*3}",
+    "{Word} {name} is …",
+]
+_AFTER_SCHEME_WORD = ["{syllable*2} Basic … {syllable*2}", "Bearer … {word} {syllable*2}"]
 _AS_LOOKUP = ['{word}_key = "…"\n', '"key": "…", "{word}"', "{syllable*3} token: … {syllable*2}"]
 _AS_LOGIN = ["postgres://{word}:…@{syllable*3}.invalid/", "https://{syllable*3}:…@{word}.invalid"]
 _AS_IDENTIFIER = [
@@ -124,6 +142,12 @@ _KINDS = [
     (1, _PASSWORDS, _AS_SECRET + _AS_LOGIN, _SECRET_PATHS),
     (1, _SHORT_PASSWORDS, _AS_PASSWORD + _AS_SECRET[:6] + _AS_LOGIN, _SECRET_PATHS),
     (1, _PHRASES, _AS_PASSWORD, _SECRET_PATHS),
+    (1, ["{weak}"], _AS_PASSWORD + _AS_SETTING + _AS_LOGIN, _SECRET_PATHS),
+    (1, _PASSWORDS + _SHORT_PASSWORDS, _AS_SETTING + _AS_ARGUMENT + _IN_SENTENCE, _SECRET_PATHS),
+    (1, ["{base64*16}", "{base64*19}=", "{base64*26}=="], _AS_CREDENTIALS, _SECRET_PATHS),
+    (0, _WORDS, _IN_SENTENCE + _AFTER_SCHEME_WORD + _AS_LOOKUP, _HARMLESS_PATHS),
+    (0, _CODE + _WORDS[:1], _AS_VARIABLE, _HARMLESS_PATHS),
+    (0, _SETTINGS + _PLACEHOLDERS, _AS_SETTING + _AS_ARGUMENT + _AS_CREDENTIALS, _HARMLESS_PATHS),
     (0, _SETTINGS, _AS_PASSWORD + _AS_SECRET, _HARMLESS_PATHS),
     (0, _SETTINGS + _PHRASES, _AS_LOOKUP, _HARMLESS_PATHS),
     (0, _RANDOM_STRINGS, _AS_IDENTIFIER + _IN_PROSE, _HARMLESS_PATHS),
@@ -135,7 +159,7 @@ _PATTERNS = "array<array<string>>"
 _KIND = f"struct<label: int, value: {_PATTERNS}, around: {_PATTERNS}, path: {_PATTERNS}>"
 
 
-def starter_findings(spark: SparkSession, count: int = 3_000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, count: int = 5_000, seed: int = 0) -> DataFrame:
     """Invented findings, with `path`, `before`, `value`, `after` and a `label` of 1 for secrets."""
     kinds = [
         {"label": label}

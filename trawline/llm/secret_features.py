@@ -29,7 +29,15 @@ _HARMLESS_WORD = (
     r"(?i)sha\d*\b|md5|commit|checksum|digest|hash|revision|etag|integrity|version|base64|public"
     r"|(?:\b|_|uu|gu)id\b|example|sample|dummy|fake|placeholder"
 )
-_LAST_WORD = r"(\w++)\W*+$"
+_LAST_WORD = r"(\w++)(?: is)?\W*+$"
+# Whole values that stand in for a secret, and shapes of code that works one out.
+_STAND_IN = (
+    r"(?i)^\W*+(?:null|none|nil|true|false|yes|no|todo|str|string|int|bool|required|optional"
+    r"|redacted|changeme|placeholder|example|dummy|password|secret|token|x++)?\W*+$"
+    r"|your[-_ ]|[-_ ]here\W*+$"
+)
+_CODE = r"^(?:[A-Za-z_.]{3,}+[(\[]|[A-Za-z_]++\.[A-Za-z_.]++\W*+$|\$[{(]|\$[A-Z_]++\W*+$|[<{])"
+_NAME_IN_SENTENCE = r"\p{L} \p{L}++(?::| is) $"
 _SETTINGS_PATH = r"(?i)\.(?:env|ini|pem|properties|toml|ya?ml)\b|config|credential|secret|setting"
 _SAMPLE_PATH = r"(?i)test|example|sample|fixture|\bdocs?\b|readme|lock|\.(?:sum|svg|map)$"
 _STEPS_PER_SHARE = 50
@@ -38,7 +46,7 @@ _STEPS_PER_SHARE = 50
 def secret_features(path: Column, before: Column, value: Column, after: Column) -> Column:
     """The features of a candidate `value` between two bits of text in a file, as an array.
 
-    No argument may be null. Shares are rounded, which keeps the histograms of training small.
+    No argument may be null. Shares are rounded, so that a tree cannot learn single findings.
     """
     length = F.greatest(F.length(value), F.lit(1))
 
@@ -59,7 +67,7 @@ def secret_features(path: Column, before: Column, value: Column, after: Column)
         "case_transitions": rate(r"\p{Ll}(?=\p{Lu})"),
         "vowel_transitions": rate(r"(?i)[b-df-hj-np-tv-z](?=[aeiou])"),
         "separator_transitions": rate(r"[\p{L}\d](?=[-_./])"),
-        "symbol_transitions": rate(r"[\p{L}\d](?=[!#$%&*@^+])"),
+        "symbol_transitions": rate(r"[\p{L}\d](?=[!#$%&*@^+?;])"),
         "repeats": rate(r"(.)(?=\1)"),
         "digit_coverage": coverage(r"\d+"),
         "dictionary_coverage": coverage(f"(?i){dictionary}"),
@@ -72,5 +80,15 @@ def secret_features(path: Column, before: Column, value: Column, after: Column)
         "secret_word_before": before.rlike(SECRET_WORD),
         "harmless_word_near": F.concat_ws(" ", before, after).rlike(_HARMLESS_WORD),
         "login_in_address": before.rlike(r"://[^\s/]*:$") & after.startswith("@"),
+        "after_scheme": before.rlike(r"(?:Basic|Bearer) $"),
+        "after_flag": before.rlike(r"""--[\w-]++[ =]["']?$"""),
+        "enclosed": before.rlike(r"""["'>]$"""),
+        "after_spaced_equals": before.endswith(" = "),
+        "name_in_sentence": before.rlike(_NAME_IN_SENTENCE),
+        "words_follow": after.rlike(r"^,? \p{L}"),
+        "plain_word": value.rlike(r"^\p{L}\p{Ll}*+[.!?]?$"),
+        "blanks": F.regexp_count(value, F.lit(" ")),
+        "stand_in": value.rlike(_STAND_IN),
+        "code": value.rlike(_CODE),
     }
     return F.array(*[feature.cast("double") for feature in features.values()])

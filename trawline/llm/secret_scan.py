@@ -5,19 +5,23 @@ strings. Most are harmless, such as checksums, identifiers, placeholders and lon
 forest, trained on labelled findings, removes these by their length, character transitions,
 dictionary coverage, path and neighbouring words. A scan stays within the row and shuffles nothing.
 
-The pattern takes every private key block from BEGIN to END, and every non-empty value that is the
-password in an address or is assigned, after any number of blanks, to a name with a word such as
-"password", "secret" or "token" near its end (within 40 characters). These bounds remain:
-
-- A value under another name needs 8 characters without a blank, and a string on its own needs 20.
-- A value lies on its name's line. Without quotes it ends at a blank or at punctuation like `,;&`.
+The pattern takes every private key block from BEGIN to END, the password in an address, what
+follows `Basic` or `Bearer`, and every non-empty value under a name with a word such as "password",
+"secret" or "token" in its last 40 characters: assigned, given to a `--flag`, held by an element, or
+told with "is". Without quotes such a value runs to the next blank, whatever symbols it holds; only
+a closing quote, comma or semicolon, an end tag and a following `&name=` stay outside it. So a mask
+may cover a little more than its secret. These bounds remain:
+
+- A value under another name, and a string on its own, need the lengths of `candidate_pattern`.
+- A value lies on its name's line, and the password in an address has at most 256 characters.
 - A quoted address is not proposed whole; only the candidates inside it are.
 - A key block without an END is taken up to its last line of at least 16 characters.
 
 Odd input: a null text has no candidates and stays null, and a null path counts as empty. Every row
-is scanned on its own, and a text of any length is read whole. A column that has the output's name
-is replaced; all others pass through. In training, a repeated finding counts once, and one without a
-value or a label of 0 or 1 is ignored. A model trained on nothing masks every candidate.
+is scanned on its own, a text of any length is read whole, and an empty table gives no rows. A
+column that has the output's name is replaced; all others pass through. In training, a repeated
+finding counts once, and one without a value or a label of 0 or 1 is ignored. A model trained on
+nothing masks every candidate.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -39,17 +43,37 @@ _KEY_BLOCK = f"----[- ]BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"
 _NAME_END = r"""["']?+\]?+[ \t]*+"""
 _ASSIGNMENT = r"(?>:=|=>|[:=])[ \t]*+"
 _BARE = r"""(?:[^\s"'`,;:=<>@&?()]|@(?![\w-]++[.:/]))"""
-_LONG_VALUE = rf"""["'](?!\w+://)[^\s"']{{8,}}+(?=["'])|(?!//){_BARE}{{8,}}+"""
 _QUOTED = "|".join(rf"{q}(?!\w+://)(?:\\.|[^{q}\n])++(?={q})" for q in "\"'")
-# The name is only looked back at, for a long one has already been taken as a string on its own.
-_AFTER_SECRET_NAME = (
-    rf"(?={_NAME_END}[:=])(?<=(?:{SECRET_WORD})[\w-]{{0,{_CONTEXT_CHARS}}}){_NAME_END}"
+_VALUE_END = r"""[&;,][A-Za-z_-]++=|["'`,;][]"'`,;)}/>]{0,8}+(?!\S)|,["']\w++["']|</"""
+_ANY_VALUE = rf"""(?:{_QUOTED}|(?!//|["'=])(?:(?!{_VALUE_END})\S)++)"""
+
+# A name is only looked back at, for a long one has already been taken as a string on its own. Each
+# pattern makes a cheap test first, as it is tried at every place of a text.
+_SECRET_NAME = rf"(?:{SECRET_WORD})[\w-]{{0,{_CONTEXT_CHARS}}}"
+_ASSIGNED = rf"(?<=\w)(?={_NAME_END}[:=])(?<={_SECRET_NAME}){_NAME_END}{_ASSIGNMENT}{_ANY_VALUE}"
+_IN_ELEMENT = rf">(?=[^<>\n]++</)(?<={_SECRET_NAME}>)[^<>\n]++"
+_LOGIN = (
+    rf":(?=[^\s@]{{1,256}}+@)(?!\d++[/?#])(?<=://[\w.%+-]{{0,{_CONTEXT_CHARS}}}:)"
+    r"""(?:[^\s/"']{1,256}|[^\s@]++)(?=@)"""
+)
+_NAME_BEFORE_BLANK = "Basic|Bearer|(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key)"
+_AFTER_BLANK = (
+    rf" (?<=(?i:[cdenrsty]) )(?<=(?:{_NAME_BEFORE_BLANK}) )"
+    rf"(?:is |(?<=Basic |Bearer |--[\w-]{{0,{_CONTEXT_CHARS}}} ) *+(?!-)){_ANY_VALUE}"
 )
-_NAMED_VALUE = rf"(?<=\w){_AFTER_SECRET_NAME}{_ASSIGNMENT}(?:{_QUOTED}|(?!//){_BARE}++)"
-_LOGIN = rf":(?={_BARE}++@)(?<=://[\w.%+-]{{0,{_CONTEXT_CHARS}}}:){_BARE}++"
-_LONG_STRING = r"(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{16,}+){0,2}"
-_CANDIDATE = f"{_KEY_BLOCK}|{_NAMED_VALUE}|{_LOGIN}|{_ASSIGNMENT}(?:{_LONG_VALUE})|{_LONG_STRING}"
-_LEAD = f"""^(?:{_NAME_END}{_ASSIGNMENT}["']?)?"""
+_LEAD = f"""^(?:(?:{_NAME_END}{_ASSIGNMENT}| ++(?:is )?)["']?|>)?"""
+
+
+def candidate_pattern(min_value_chars: int = 8, min_string_chars: int = 20) -> str:
+    """The pattern of candidates, with the least lengths of those that nothing marks as secret."""
+    enough = f"{{{min_value_chars},}}+"
+    value = rf"""["'](?!\w+://)[^\s"']{enough}(?=["'])|(?!//){_BARE}{enough}"""
+    string = rf"(?<![\w+/-])[\w+/-]{{{min_string_chars},}}+(?:\.[\w-]{{16,}}+){{0,2}}"
+    marked = _KEY_BLOCK, _ASSIGNED, _LOGIN, _IN_ELEMENT, _AFTER_BLANK
+    return "|".join([*marked, f"{_ASSIGNMENT}(?:{value})", string])
+
+
+CANDIDATE = candidate_pattern()
 
 
 def fit_secret_model(findings: DataFrame, max_rows: int = 100_000, **forest: int) -> RandomForest:
@@ -72,9 +96,9 @@ def fit_secret_model(findings: DataFrame, max_rows: int = 100_000, **forest: int
         return fit_forest(rows, **forest)
 
 
-def candidates(text: Column) -> Column:
+def candidates(text: Column, pattern: str = CANDIDATE) -> Column:
     """The possible secrets of a text, as structs of `start`, `before`, `value` and `after`."""
-    return bind(_cut(text), _candidates_of)
+    return bind(_cut(text, pattern), _candidates_of)
 
 
 def scan_secrets(
@@ -85,6 +109,7 @@ def scan_secrets(
     text_column: str = "text",
     path_column: str | None = None,
     output: str = "secrets",
+    pattern: str = CANDIDATE,
 ) -> DataFrame:
     """The rows with a struct of `n_candidates`, the `findings` and the `masked` text.
 
@@ -115,18 +140,18 @@ def scan_secrets(
         return bind(F.transform(_candidates_of(cut), judged), lambda found: report(cut, found))
 
     # As the one row of a generator, the scan is run once however many of its fields are used.
-    return docs.withColumn(output, F.explode_outer(F.array(bind(_cut(text), scanned))))
+    return docs.withColumn(output, F.explode_outer(F.array(bind(_cut(text, pattern), scanned))))
 
 
-def _cut(text: Column) -> Column:
+def _cut(text: Column, pattern: str) -> Column:
     """A text as the `hits` of the pattern and the `gaps` around them, which are one more."""
     text = F.coalesce(text, F.lit(""))
 
     def with_gaps(hits: Column) -> Column:
-        gaps = F.when(F.size(hits) > 0, F.split(text, _CANDIDATE)).otherwise(F.array(text))
+        gaps = F.when(F.size(hits) > 0, F.split(text, pattern)).otherwise(F.array(text))
         return struct_of(hits=hits, gaps=gaps)
 
-    return bind(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), with_gaps)
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
 
 def _candidates_of(cut: Column) -> Column:
