@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.brute_force import plan_of, sha256
 from tests.tables import assert_same_rows
 from trawline.llm import queries
+from trawline.llm.random_forest import LEAF, bootstrap, feature_halves, fit_forest
 from trawline.llm.secret_examples import starter_findings
 from trawline.llm.secret_scan import candidates, fit_secret_model, scan_secrets
 from trawline.llm.tables import SCHEMAS
@@ -116,6 +118,44 @@ def test_hand_written_secrets_are_masked_whole_and_prose_and_code_stay(spark, mo
     assert [each.masked for each in found if each.n_candidates] == harmless
 
 
+def test_splits_and_scores_equal_those_of_a_plain_forest(spark):
+    draw = random.Random(6)
+    rows = [[float(draw.randrange(n)) for n in (2, 3, 9, 40, 1)] for _ in range(150)]
+    labels = [int(row[0] * 9 + row[2] + draw.randrange(8) > 12) for row in rows]
+    forest, totals = fit_forest(rows, labels, trees=4, depth=5, seed=3), [0] * len(rows)
+
+    def sides(members, feature, cut):
+        return [[n for n in members if (rows[n][feature] > cut) == high] for high in (False, True)]
+
+    def share(members):
+        return Fraction(sum(labels[n] for n in members), len(members))
+
+    def impurity(parts):
+        return sum(len(part) * share(part) * (1 - share(part)) for part in parts)
+
+    def check(node, drawn, reaching, level):
+        offered, others = (
+            [parts for f in half for cut in range(40) if all(parts := sides(drawn, f, cut))]
+            for half in feature_halves(3, node, 5)
+        )
+        cut = forest.features[node], forest.values[node]
+        if level == 5 or share(drawn) in (0, 1) or not offered + others:
+            assert cut == (LEAF, pytest.approx(share(drawn)))
+            for number in reaching:
+                totals[number] += share(drawn) / 4
+            return
+        assert impurity(sides(drawn, *cut)) == min(map(impurity, offered or others))
+        for side, parts in enumerate(zip(sides(drawn, *cut), sides(reaching, *cut))):
+            check(forest.lows[node] + side, *parts, level + 1)
+
+    for tree in range(4):
+        drawn = [n for n, times in enumerate(bootstrap(3, tree, len(rows))) for _ in range(times)]
+        check(tree, drawn, range(len(rows)), 0)
+    table = spark.createDataFrame([[row] for row in rows], "row array<double>")
+    scores = [score for [score] in table.select(forest.score(F.col("row"))).collect()]
+    assert scores == pytest.approx(totals)
+
+
 def test_false_positives_are_removed(spark, model):
     for text, found in zip(HARMLESS, scan(spark, model, HARMLESS), strict=True):
         assert (found.masked, found.findings) == (text, []) and found.n_candidates

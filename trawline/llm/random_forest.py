@@ -1,109 +1,109 @@
-"""A random forest (Breiman, 2001) that is grown and applied with Spark functions alone.
+"""A random forest (Breiman, 2001) that scores rows with Spark functions alone.
 
-All trees grow together, a level for each aggregation. Bootstrap weights and the features that a
-node may use come from hashes, so the forest does not depend on partitioning or on retries.
+It is grown from a bounded sample whose features Spark has computed. Bootstrap weights and the
+features that a node may use come from the seed, so the same rows always give the same forest.
 """
 
-import math
+from collections import deque
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trawline.functions.arrays import bind, struct_of
+from trawline.functions.arrays import bind
 from trawline.llm.literals import literal
 
-_NODES = "array<struct<feature: int, cut: double, low: int, high: int, share: double>>"
-# The distribution of how often a bootstrap sample draws a row: Poisson with mean 1.
-_DRAWN_AT_MOST = list(accumulate(1 / math.e / math.factorial(times) for times in range(7)))
+LEAF = -1
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """The nodes of all trees in one list, the roots first. A leaf is its own two children."""
+    """The nodes of all trees as three lists, the roots first.
+
+    A row goes to the node in `lows` if its feature is at most the node's value, and else to the one
+    after that. A leaf has the feature `LEAF`, and its value is its share of label 1.
+    """
 
     trees: int
     depth: int
-    nodes: list[dict]
+    features: list[int]
+    values: list[float]
+    lows: list[int]
 
     def score(self, features: Column) -> Column:
         """The mean share of label 1 in the leaves that an array of features reaches."""
-        nodes, roots = literal(self.nodes, _NODES), F.sequence(F.lit(0), F.lit(self.trees - 1))
+        tested, lows = literal(self.features, "array<int>"), literal(self.lows, "array<int>")
+        values = literal(self.values, "array<double>")
 
-        def total(bound: Column) -> Column:
-            shares = F.transform(roots, lambda root: nodes[self.leaf(bound, root)]["share"])
-            return F.aggregate(shares, F.lit(0.0), lambda so_far, share: so_far + share)
+        def total(row: Column) -> Column:
+            def descend(node: Column, _: Column) -> Column:
+                is_high = F.get(row, tested[node]) > values[node]
+                return F.coalesce(lows[node] + is_high.cast("int"), node)
 
-        return bind(features, total) / self.trees
+            def add_tree(so_far: Column, root: Column) -> Column:
+                levels = F.array_repeat(F.lit(0), self.depth)
+                return so_far + values[F.aggregate(levels, root, descend)]
 
-    def leaf(self, features: Column, root: Column) -> Column:
-        """The number of the leaf that the features reach from a root."""
-        nodes = literal(self.nodes, _NODES)
+            return F.aggregate(F.sequence(F.lit(0), F.lit(self.trees - 1)), F.lit(0.0), add_tree)
 
-        def child(node: Column) -> Column:
-            is_low = features[node["feature"]] <= node["cut"]
-            return F.when(is_low, node["low"]).otherwise(node["high"])
-
-        levels = F.array_repeat(F.lit(0), self.depth)
-        return F.aggregate(levels, root, lambda number, _: bind(nodes[number], child))
+        return bind(features, total) / self.trees
 
 
-def fit_forest(rows: DataFrame, trees: int = 24, depth: int = 7, seed: int = 0) -> RandomForest:
-    """A forest for stored rows of a `key`, an array of `features` and a `label` of 0 or 1.
+def fit_forest(
+    rows: Sequence[Sequence[float]],
+    labels: Sequence[int],
+    trees: int = 24,
+    depth: int = 12,
+    seed: int = 0,
+) -> RandomForest:
+    """A forest for rows of features with labels of 0 or 1. Without rows, everything scores 1.
 
-    A node picks the cut with the least Gini impurity among a random half of the features. Only
-    one row for each node is collected. Without rows, everything scores 1.
+    A node takes the cut with the least Gini impurity among a random half of the features, or among
+    the other half if those cannot part its rows.
     """
-    draw = F.pmod(F.xxhash64("key", "tree", F.lit(seed)), F.lit(2**30)) / 2**30
-    weight = sum((draw > share).cast("int") for share in _DRAWN_AT_MOST)
-    drawn = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-    drawn = drawn.withColumn("weight", weight).where(F.col("weight") > 0)
-
-    nodes: list[dict] = []
-
-    def add_leaf(share: float) -> int:
-        number = len(nodes)
-        nodes.append({"feature": 0, "cut": 0, "low": number, "high": number, "share": share})
-        return number
-
-    mixed = [add_leaf(1.0) for _ in range(trees)]
-    for level in range(depth):
-        leaf = RandomForest(trees, level, nodes).leaf(F.col("features"), F.col("tree"))
-        growing = F.explode(F.array_intersect(F.array(leaf), literal(mixed, "array<int>")))
-        known = len(nodes)
-        for split in sorted(_best_splits(drawn.withColumn("node", growing), seed).collect()):
-            nodes[split.node]["share"] = split.share
-            if split.cut is not None:
-                children = {"low": add_leaf(split.low_share), "high": add_leaf(split.high_share)}
-                nodes[split.node] |= {"feature": split.feature, "cut": split.cut, **children}
-        if not (mixed := [i for i in range(known, len(nodes)) if 0 < nodes[i]["share"] < 1]):
-            break
-    return RandomForest(trees, depth, nodes)
-
-
-def _best_splits(placed: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, its `share` of label 1 and its best cut, which is null if it has none."""
-    is_offered = F.pmod(F.xxhash64("node", "feature", F.lit(seed)), F.lit(2)) == 0
-    is_offered |= F.col("feature") == F.col("node") % F.size("features")
-    histogram = (
-        placed.select("*", F.posexplode("features").alias("feature", "value"))
-        .where(is_offered)
-        .groupBy("node", "feature", "value")
-        .agg(F.sum("weight").alias("rows"), F.sum(F.col("weight") * F.col("label")).alias("ones"))
-    )
-    in_order = Window.partitionBy("node", "feature").orderBy("value")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows, ones = F.sum("rows").over(whole), F.sum("ones").over(whole)
-    low_rows, low_ones = F.sum("rows").over(in_order), F.sum("ones").over(in_order)
-    low, high = low_ones / low_rows, F.try_divide(ones - low_ones, rows - low_rows)
-    split = struct_of(
-        purity=-(low_ones * (1 - low) + (ones - low_ones) * (1 - high)),
-        feature=F.col("feature"),
-        cut=(F.col("value") + F.lead("value").over(in_order)) / 2,
-        low_share=low,
-        high_share=high,
-        share=ones / rows,
-    )
-    splits = histogram.repartition("node").select("node", split.alias("split"))
-    return splits.groupBy("node").agg(F.max("split").alias("best")).select("node", "best.*")
+    table, ones = np.array(rows, float), np.array(labels, int)
+    features, values, lows = [], [], []
+    weights = [bootstrap(seed, tree, len(ones)) for tree in range(trees)]
+    waiting = deque((np.flatnonzero(drawn), drawn, 0) for drawn in weights)
+    while waiting:
+        (members, drawn, level), node = waiting.popleft(), len(features)
+        own = table[members], ones[members], drawn[members]
+        share, cut = float(np.average(own[1], weights=own[2])) if len(members) else 1.0, None
+        if level < depth and 0 < share < 1:
+            offered, others = feature_halves(seed, node, table.shape[1])
+            cut = _best_cut(*own, offered) or _best_cut(*own, others)
+        feature, value = cut or (LEAF, share)
+        features.append(feature)
+        values.append(value)
+        lows.append(node + len(waiting) + 1 if cut else 0)
+        if cut:
+            is_high = table[members, feature] > value
+            waiting += [(members[side], drawn, level + 1) for side in (~is_high, is_high)]
+    return RandomForest(trees, depth, features, values, lows)
+
+
+def bootstrap(seed: int, tree: int, rows: int) -> np.ndarray:
+    """How often a tree's sample draws each row."""
+    return np.random.default_rng([seed, 0, tree]).poisson(1, rows)
+
+
+def feature_halves(seed: int, node: int, features: int) -> list[np.ndarray]:
+    """The features that a node is offered first, and the others."""
+    return np.array_split(np.random.default_rng([seed, 1, node]).permutation(features), 2)
+
+
+def _best_cut(
+    table: np.ndarray, labels: np.ndarray, weights: np.ndarray, offered: np.ndarray
+) -> tuple[int, float] | None:
+    """The offered feature and the value that part the rows best; None if they are all alike."""
+    order = np.argsort(table[:, offered], axis=0, kind="stable")
+    values = np.take_along_axis(table[:, offered], order, axis=0)
+    if not (can_cut := values[1:] > values[:-1]).any():
+        return None
+    rows, ones = weights[order].cumsum(axis=0), (weights * labels)[order].cumsum(axis=0)
+    sides = (rows[:-1], ones[:-1]), (rows[-1] - rows[:-1], ones[-1] - ones[:-1])
+    impurity = sum(marked * (held - marked) / held for held, marked in sides)
+    place, column = np.unravel_index(np.where(can_cut, impurity, np.inf).argmin(), can_cut.shape)
+    return int(offered[column]), float(values[place : place + 2, column].mean())

@@ -27,9 +27,7 @@ nothing masks every candidate.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.cluster.scratch import materialize, temporary_tables
 from trawline.functions.arrays import bind, struct_of
-from trawline.llm.joins import hash_sample
 from trawline.llm.random_forest import RandomForest, fit_forest
 from trawline.llm.secret_features import SECRET_WORD, secret_features
 
@@ -89,11 +87,9 @@ def fit_secret_model(findings: DataFrame, max_rows: int = 100_000, **forest: int
     usable = usable.select(*parts, F.col("label").cast("int")).toDF(*names, "label").distinct()
     features = secret_features(*map(F.col, names)).alias("features")
     tasks = findings.sparkSession.sparkContext.defaultParallelism
-    with temporary_tables(findings.sparkSession):
-        keyed = materialize(usable.withColumn("key", F.xxhash64("*")))
-        sample = hash_sample(keyed, max_rows, "key")
-        rows = materialize(sample.repartition(tasks).select("key", features, "label"))
-        return fit_forest(rows, **forest)
+    sample = usable.withColumn("key", F.xxhash64("*")).orderBy("key").limit(max_rows)
+    rows = sorted(sample.repartition(tasks).select("key", features, "label").collect())
+    return fit_forest([row.features for row in rows], [row.label for row in rows], **forest)
 
 
 def candidates(text: Column, pattern: str = CANDIDATE) -> Column:
