@@ -12,7 +12,7 @@ from tests.tables import assert_same_rows, write_tables
 from tests.test_scale import JOBS, plan_of
 from trawline.functions.markup import Needs
 from trawline.functions.selectors import first_value
-from trawline.functions.tags import start_tags
+from trawline.functions.tags import start_tags, written_tags
 from trawline.functions.tokens import parse_attributes, tokenize
 from trawline.operators.pages import parse_pages
 
@@ -33,7 +33,8 @@ def by_tokenizer(html, names):
 
 def scanned(spark, pages, names):
     rows = spark.createDataFrame([[html] for html in pages], "html string")
-    found = rows.select(start_tags(F.col("html"), names)).collect()
+    written = rows.select(written_tags(F.col("html"), names).alias("tags"))
+    found = written.select(start_tags("tags")).collect()
     return [[(tag.tag, tag.attrs) for tag in tags] for [tags] in found]
 
 

@@ -60,24 +60,30 @@ class Needs:
 
     @property
     def is_flat(self) -> bool:
-        """Whether start tags alone tell all that is wanted, so that `scan_markup` will do."""
+        """Whether start tags alone tell all that is wanted, so that no tree need be built."""
         return set(self.parts) <= {"jsonld"}
 
 
-def scan_markup(html: Column, needs: Needs) -> Column:
-    """A struct of flat needs, found without Python: `elements`, `texts` and `jsonld_blocks`."""
-    selected = [Selector.of(selector).tag for selector in needs.selectors]
-    names = {name.lower() for name in selected if name} | ({"script"} if needs.parts else set())
+def wanted_tags(html: Column, needs: Needs) -> Column:
+    """The start tags that flat needs may concern, as they are written."""
+    names = [Selector.of(selector).tag for selector in needs.selectors]
+    names += ["script"] if "jsonld" in needs.parts else []
+    return tags.written_tags(html, set(names) if all(names) else None)
+
+
+def flat_markup(column: str, needs: Needs) -> Column:
+    """A column of `wanted_tags` as those of `elements`, `texts` and `jsonld_blocks` needed."""
+    names = [(Selector.of(selector).tag or "title").lower() for selector in needs.selectors]
 
     def columns(found: Column) -> Column:
-        wanted = {"elements": tags.as_elements(found)} if selected else {}
+        wanted = {"elements": tags.as_elements(found)} if names else {}
         if "title" in names:
             wanted["texts"] = tags.as_texts(found)
         if "jsonld" in needs.parts:
             wanted["jsonld_blocks"] = tags.scripts_of_type(found, _JSONLD)
         return struct_of(**wanted)
 
-    return bind(tags.start_tags(html, names if all(selected) else None), columns)
+    return bind(tags.start_tags(column), columns)
 
 
 def jsonld_objects(blocks: Column) -> Column:

@@ -7,6 +7,7 @@ of its loops are possessive, so it takes linear time and no stack on any page.
 
 import re
 from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,21 +17,29 @@ from trawline.functions.arrays import bind, distinct_by, struct_of
 from trawline.functions.entities import decode_entities
 from trawline.functions.text import matches
 
-_TAG_PARTS = rf"(?s)\A({tokens.TAG_NAME})({tokens.IN_TAG})>(.*)"
+_NAME = rf"\A{tokens.TAG_NAME}"
+_ATTRIBUTE_SOURCE = f"{_NAME}({tokens.IN_TAG})>"
 
 
-def start_tags(html: Column, names: Collection[str] | None) -> Column:
+def written_tags(html: Column, names: Collection[str] | None) -> Column:
     """The start tags with these names, or else all, in page order; none for a null page.
 
-    Each is a struct of its `tag` name in lower case, its decoded `attrs` and, for an element that
-    cannot hold other tags, such as a title or a script, its `raw_text` as it is written.
+    Each is as it is written after its `<`. An element that cannot hold other tags, such as a title
+    or a script, comes with its text.
     """
+    return matches(F.coalesce(html, F.lit("")), _next_tag(names), 2)
+
+
+@cache
+def start_tags(column: str) -> Column:
+    """Each of a column of `written_tags`, with its lower-case `tag` name and decoded `attrs`."""
 
     def taken_apart(written: Column) -> Column:
-        name, source, raw_text = (F.regexp_extract(written, _TAG_PARTS, part) for part in (1, 2, 3))
-        return struct_of(tag=F.lower(name), attrs=bind(source, _attributes), raw_text=raw_text)
+        name = F.lower(F.regexp_extract(written, _NAME, 0))
+        attributes = bind(F.regexp_extract(written, _ATTRIBUTE_SOURCE, 1), _attributes)
+        return struct_of(tag=name, attrs=attributes, written=written)
 
-    return F.transform(matches(F.coalesce(html, F.lit("")), _next_tag(names), 2), taken_apart)
+    return F.transform(column, taken_apart)
 
 
 def as_elements(tags: Column) -> Column:
@@ -47,7 +56,7 @@ def as_texts(tags: Column) -> Column:
     """For each of the tags its decoded text if it is a title, else an empty one."""
 
     def text(tag: Column) -> Column:
-        decoded = decode_entities(_normalized(tag["raw_text"]))
+        decoded = decode_entities(_normalized(_raw_text(tag)))
         return F.when(tag["tag"] == "title", decoded).otherwise("")
 
     return F.transform(tags, text)
@@ -59,7 +68,11 @@ def scripts_of_type(tags: Column, media_type: str) -> Column:
     def is_wanted(tag: Column) -> Column:
         return (tag["tag"] == "script") & (tag["attrs"]["type"] == media_type)
 
-    return F.filter(tags, is_wanted)["raw_text"]
+    return F.transform(F.filter(tags, is_wanted), _raw_text)
+
+
+def _raw_text(tag: Column) -> Column:
+    return F.regexp_extract(tag["written"], f"(?s){_ATTRIBUTE_SOURCE}(.*)", 2)
 
 
 def _next_tag(names: Collection[str] | None) -> str:

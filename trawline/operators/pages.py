@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trawline.functions.charsets import decode_body, response_charset
 from trawline.functions.content import content_needs, main_content
 from trawline.functions.json_values import OBJECT_TYPE
-from trawline.functions.markup import Needs, jsonld_objects, parse_markup, scan_markup
+from trawline.functions.markup import Needs, flat_markup, jsonld_objects, parse_markup, wanted_tags
 from trawline.functions.responses import (
     CONTENT_TYPE_KEYS,
     body_bytes,
@@ -87,8 +87,9 @@ def parse_pages(pages: DataFrame, needs: Needs) -> DataFrame:
     """The pages with the wanted columns of their markup; with `jsonld` also as typed `items`."""
     if not needs.is_flat:
         return _with_markup(pages, parse_markup(F.col("html"), needs))
-    # As the one row of a generator, the scan is run once however often its columns are used.
-    scanned = pages.select("*", F.inline_outer(F.array(scan_markup(F.col("html"), needs))))
+    tagged = pages.withColumn("tags", wanted_tags(F.col("html"), needs))
+    # As the one row of a generator, the tags are read once however often their columns are used.
+    scanned = tagged.select(*pages.columns, F.inline_outer(F.array(flat_markup("tags", needs))))
     if "jsonld" not in needs.parts:
         return scanned
     objects = jsonld_objects(F.col("jsonld_blocks"))
