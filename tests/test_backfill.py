@@ -56,7 +56,9 @@ def test_only_absent_fields_are_filled_and_languages_are_right(spark, tables, tm
     for before in stored:
         url, after, expected = before["url"], found[before["url"]], dict(before)
         gaps = {name for name, value in before.items() if url in corpus and is_absent(value)}
-        gaps -= {"keywords", "languages"} if url == "no words" else set()
+        has_letters = any(map(str.isalpha, before["text"] or ""))
+        can_fill = {"keywords": terms.get(url), "languages": has_letters}
+        gaps = {name for name in gaps if can_fill.get(name, True)}
         assert list(after[-3:]) == [name in gaps for name in GENERATED_FIELDS]
         offers = dict(company_id=url, keywords=terms.get(url))
         offers |= dict(description=after.description, languages=after.languages)

@@ -95,7 +95,7 @@ def test_pages_that_declare_keywords_are_not_shuffled(spark, large_cluster):
     frequencies = materialize(document_frequencies(pages, "content", Extraction()))
     replies = spark.createDataFrame([(0, "bread"), (10, "late")], "id long, keywords_reply string")
     filled = fill_keywords(pages, "id", frequencies, Extraction(), replies)
-    assert re.search(r"Union\n.*Filter .*\n.*FileScan", plan_of(filled))
+    assert re.search(r"Union\n.*Project .*\n.*Filter .*\n.*FileScan", plan_of(filled))
     assert Counter(row.keywords[0] for row in filled.collect()) == dict(own=5990, ferry=9, bread=1)
 
 
