@@ -88,6 +88,16 @@ def test_the_graph_finds_the_links_and_few_vectors_are_scanned(spark, monkeypatc
     assert len(log.read_text()) == 3 * 300 and found[0].link_recall >= 0.99 and found[0].beam <= 16
 
 
+@pytest.mark.parametrize("copies", [120, 400])
+def test_a_crowd_is_found_whole_while_all_others_still_walk_the_graph(spark, copies):
+    random = np.random.default_rng(6)
+    lone = units_of(random.normal(size=(3000, 32)))
+    units = np.vstack([lone, lone[0] + random.normal(0, 0.01, (copies, 32))])
+    found = audited_groups(spark, units)
+    assert sum(row.n_links for row in found) == (copies + 1) * copies
+    assert found[0].beam <= GraphSearch().crowd_beam
+
+
 def test_a_broken_graph_shows_in_the_recall(spark, monkeypatch):
     def finding_nothing(graph, queries, beam):
         return np.zeros((len(queries), 1), int), np.full((len(queries), 1), -np.inf)

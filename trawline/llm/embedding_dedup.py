@@ -23,7 +23,6 @@ component. Other columns are ignored, and an empty table gives an empty result.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -134,10 +133,10 @@ def _shards(distinct: DataFrame, threshold: float, search: GraphSearch) -> DataF
 
     def build_graph(units: np.ndarray) -> tuple[bytes, int]:
         graph, beam = SmallWorld.build(units, search.degree, search.build_beam), search.first_beam
+        origins, probes = _probes(graph, threshold, search, _TUNING_SEED)
         # With half the misses that an audit allows, few audits fail by chance.
-        enough = search.audit_queries * (1 + search.recall) / 2
-        probe = partial(_found_probes, graph, threshold, search.audit_queries, _TUNING_SEED)
-        while beam < len(units) and probe(beam) < enough:
+        enough = len(probes) * (1 + search.recall) / 2
+        while beam < len(units) and _found(graph, origins, probes, beam) < enough:
             beam *= 2
         return graph.dump(), beam
 
@@ -176,7 +175,7 @@ def _audited_findings(
 def _audits(findings: DataFrame) -> DataFrame:
     """Each group's pooled audit. `link_recall` is that of links or probes, whichever is less."""
     of_links = F.try_divide(F.sum("found_links"), F.sum("true_links"))
-    recall = F.least(of_links, F.sum("found_probes") / F.sum("probes"))
+    recall = F.least(of_links, F.try_divide(F.sum("found_probes"), F.sum("probes")), F.lit(1.0))
     audits = findings.where(F.isnotnull("beam")).groupBy("group")
     pooled = audits.agg(recall, F.min("beam"), F.max("vectors"))
     return pooled.toDF("group", "link_recall", "beam", "vectors")
@@ -285,8 +284,8 @@ class _Shard:
 
     def probe(self) -> tuple[int, int]:
         """How many new probes were tried with the shard's beam, and how many were found."""
-        count = self._how.audit_queries
-        return count, _found_probes(self._graph, self.threshold, count, _AUDIT_SEED, self.beam)
+        origins, probes = _probes(self._graph, self.threshold, self._how, _AUDIT_SEED)
+        return len(probes), _found(self._graph, origins, probes, self.beam)
 
     def scan(self, asker: "_Shard", queries: np.ndarray) -> Iterator[Edges]:
         """All links of some of the asker's vectors, by comparing them with the whole shard."""
@@ -304,7 +303,7 @@ class _Shard:
             part = queries[start : start + BATCH_ROWS]
             nodes, scores = self._graph.search(asker.units[part], beam)
             is_near = scores >= self.threshold - _SEARCH_ROUNDING
-            is_full = is_near.all(axis=1) & (beam < len(self.units))
+            is_full = is_near.all(axis=1) & (scores.shape[1] < len(self.units))
             is_near[is_full] = False
             near = part[np.nonzero(is_near)[0]], nodes[is_near], scores[is_near]
             links.append(np.stack(self._verified(asker, *near, _SEARCH_ROUNDING), axis=1))
@@ -321,17 +320,24 @@ class _Shard:
         return i[is_link], j[is_link]
 
 
-def _found_probes(graph: SmallWorld, threshold: float, count: int, seed: int, beam: int) -> int:
-    """How many probes find their origin. A probe is a node turned away to just the threshold."""
+def _probes(graph: SmallWorld, threshold: float, search: GraphSearch, seed: int) -> tuple:
+    """Some nodes, and for each the hardest query that links with it: itself, turned away.
+
+    A node whose own beam fills with links gets none. It finds its links by widening that beam, and
+    they are many enough to show among the audited ones.
+    """
     random = np.random.default_rng(seed)
-    origins = random.integers(len(graph.units), size=(count, 1))
-    own = graph.units[origins[:, 0]]
+    origins = random.integers(len(graph.units), size=search.audit_queries)
+    _, scores = graph.search(graph.units[origins], search.first_beam)
+    origins = origins[(scores < threshold).any(axis=1)]
+    own = graph.units[origins]
     aside = random.standard_normal(own.shape)
     aside = units_of(aside - own * np.einsum("ij,ij->i", aside, own)[:, None])
-    probes, found = units_of(threshold * own + np.sqrt(1 - threshold**2) * aside), 0
-    for start in range(0, count, BATCH_ROWS):
-        nodes, scores = graph.search(probes[start : start + BATCH_ROWS], beam)
-        # A beam that is full of nearer links says nothing against its width, for it would double.
-        is_full = (scores >= threshold - _SEARCH_ROUNDING).all(axis=1)
-        found += ((nodes == origins[start : start + BATCH_ROWS]).any(axis=1) | is_full).sum()
-    return int(found)
+    return origins, units_of(threshold * own + np.sqrt(1 - threshold**2) * aside)
+
+
+def _found(graph: SmallWorld, origins: np.ndarray, probes: np.ndarray, beam: int) -> int:
+    """How many of the probes find their origin."""
+    parts = [slice(start, start + BATCH_ROWS) for start in range(0, len(probes), BATCH_ROWS)]
+    hits = (graph.search(probes[part], beam)[0] == origins[part, None] for part in parts)
+    return sum(int(each.any(axis=1).sum()) for each in hits)

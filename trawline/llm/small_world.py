@@ -12,6 +12,7 @@ from trawline.llm.batches import ranks_in_runs
 
 BATCH_ROWS = 256
 _CACHED_VALUES = 65_536
+_DEAREST_WALK = 16
 _NONE = -1
 _FAR = np.float32(-np.inf)
 
@@ -37,10 +38,11 @@ class SmallWorld:
             layers.append(np.full((len(layers[-1]) // degree, degree), _NONE, np.int32))
         graph = cls(units.astype(np.float32), layers)
         strengths = [np.full(links.shape, _FAR) for links in layers]
+        parents = np.zeros(len(units), np.int32)
         for start in range(0, len(units), BATCH_ROWS):
             batch = np.arange(start, min(start + BATCH_ROWS, len(units)), dtype=np.int32)
-            graph._insert(batch, strengths, degree, beam)
-        return graph
+            parents[batch] = graph._insert(batch, strengths, degree, beam)
+        return cls(graph.units, [np.hstack([layers[0], _family_links(parents)]), *layers[1:]])
 
     @classmethod
     def load(cls, units: np.ndarray, stored: bytes) -> "SmallWorld":
@@ -56,10 +58,11 @@ class SmallWorld:
     def search(self, queries: np.ndarray, beam: int) -> Beams:
         """The `beam` nearest nodes found for each query and their cosines; -inf marks a gap.
 
-        A beam as wide as the graph holds every node, so widening always ends in an exact search.
+        A walk costs about the square of its beam. Once that is far more than a look at every node,
+        the beam holds them all, so widening always ends in an exact search.
         """
         queries, nodes = queries.astype(np.float32), np.arange(len(self.units))
-        if beam >= len(nodes):
+        if beam >= len(nodes) or beam**2 >= _DEAREST_WALK * len(nodes):
             return np.tile(nodes, (len(queries), 1)), queries @ self.units.T
         return self._descend(queries, [beam] + [1] * (len(self.layers) - 1))[0]
 
@@ -109,8 +112,11 @@ class SmallWorld:
             np.matmul(self.units.take(nodes[part], axis=0), queries[part, :, None], scores[part])
         return scores[..., 0]
 
-    def _insert(self, batch: np.ndarray, strengths: list, degree: int, beam: int) -> None:
-        """Link each vector to what it finds in the graph and among those before it in the batch."""
+    def _insert(self, batch: np.ndarray, strengths: list, degree: int, beam: int) -> np.ndarray:
+        """Link each vector to what it finds in the graph and among those before it in the batch.
+
+        Returns the nearest of these for each, its parent.
+        """
         units = self.units[batch]
         beams = [beam if batch[0] < len(links) else 1 for links in self.layers]
         found = self._descend(units, beams)
@@ -128,6 +134,8 @@ class SmallWorld:
             row, targets, scores = self._diverse(*offers(layer, rows), beam, degree)
             ends, both_ways = np.stack([batch[rows[row]], targets]), np.tile(scores, 2)
             _add_links(links, strengths[layer], ends.ravel(), ends[::-1].ravel(), both_ways)
+        nodes, scores = offers(0, rows := np.arange(len(batch)))
+        return nodes[rows, scores.argmax(axis=1)]
 
     def _diverse(
         self, nodes: np.ndarray, scores: np.ndarray, beam: int, degree: int
@@ -145,6 +153,20 @@ class SmallWorld:
         return np.nonzero(chosen)[0], nodes[chosen], scores[chosen]
 
 
+def _family_links(parents: np.ndarray) -> np.ndarray:
+    """For each node, its first child and its next sibling. The first node has no parent.
+
+    Among many near copies, nearer links push out all that lead to some nodes. These two stay, so
+    every node can be reached from its parent.
+    """
+    links = np.full((len(parents), 2), _NONE, np.int32)
+    children = 1 + np.argsort(parents[1:], kind="stable")
+    is_first = np.diff(parents[children], prepend=-1) > 0
+    links[parents[children[is_first]], 0] = children[is_first]
+    links[children[:-1][~is_first[1:]], 1] = children[~is_first]
+    return links
+
+
 def _add_links(
     links: np.ndarray,
     strengths: np.ndarray,
