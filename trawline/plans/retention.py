@@ -64,6 +64,8 @@ def expire_old_versions(
         changed = rows_after_events(before, events, TIME_ORDER, settings.schedule)
         revise_frontier(out, changed.drop("applied"), f"{run}-{batch}", compact_after=1)
 
+    # A run that was stopped right after its last write has yet to do this.
+    table.history.expire(settings.storage.keep_versions)
     first = table.version - batches
     versions = [
         table.read(number).select(F.lit(number - first).alias("version"), *columns_of("frontier"))
