@@ -88,6 +88,17 @@ def test_the_report_of_a_corpus_with_odd_rows(spark, rows_of, tmp_path):
     assert "cc-by,cc-by-nc" in {row.labels for row in report}
 
 
+def test_the_score_rises_with_the_words_found(spark, tmp_path):
+    notice = next(notice.text for notice in NOTICES if notice.label == "artistic")
+    texts = ["no terms", "please cc by monday", "GNU Library General Public License", notice]
+    rows = [(key, text, None, None, None) for key, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, SCHEMAS["documents"])
+    table.write.parquet(table_path(tmp_path, "documents"))
+    report = sorted(license_report(spark, str(tmp_path)).collect())
+    assert [row.labels for row in report] == ["", "cc-by", "lgpl", "artistic"]
+    assert [row.score for row in report] == pytest.approx([0, 0.5, 0.8, 0.98], abs=0.005)
+
+
 def test_clashing_columns_and_an_empty_table(spark):
     docs = spark.createDataFrame([("cc by", 1, 2)], "text string, licenses int, spans int")
     [row] = scan_licenses(docs).collect()

@@ -24,6 +24,10 @@ OTHER_NAMES = (
     Template("agpl", "SPDX-License-Identifier: AGPL"),
     Template("all-rights-reserved", "All rights reserved"),
     Template("apache", "SPDX-License-Identifier: Apache"),
+    Template("artistic", "Artistic License 1.0"),
+    Template("artistic", "Artistic License 2.0"),
+    Template("artistic", "SPDX-License-Identifier: Artistic"),
+    Template("boost", "Boost Software License"),
     Template("bsd", "BSD License"),
     Template("bsd-2-clause", "BSD-2-Clause"),
     Template("bsd-3-clause", "BSD-3-Clause"),
@@ -35,11 +39,14 @@ OTHER_NAMES = (
     Template("cc-by-sa", "CC BY-SA"),
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("cc0", "CC0 1.0"),
+    Template("cddl", "Common Development and Distribution License"),
     Template("epl", "Eclipse Public License"),
+    Template("eupl", "European Union Public Licence"),
     Template("gfdl", "GNU Free Documentation License"),
     Template("gpl", "SPDX-License-Identifier: GPL"),
     Template("isc", "ISC License"),
     Template("lgpl", "GNU Lesser General Public License"),
+    Template("lgpl", "GNU Library General Public License"),
     Template("lgpl", "SPDX-License-Identifier: LGPL"),
     Template("mit", "SPDX-License-Identifier: MIT"),
     Template("mpl", "Mozilla Public License"),
@@ -71,6 +78,7 @@ NOTICES = (
     Template("agpl", _GNU_NOTICE.format("GNU Affero General Public License")),
     Template("gpl", _GNU_NOTICE.format("GNU General Public License")),
     Template("lgpl", _GNU_NOTICE.format("GNU Lesser General Public License")),
+    Template("lgpl", _GNU_NOTICE.format("GNU Library General Public License")),
     Template("bsd-2-clause", _BSD_TERMS),
     Template("bsd-3-clause", _BSD_TERMS + _BSD_THIRD_TERM),
     Template(
@@ -84,6 +92,35 @@ NOTICES = (
         for the specific language governing permissions and limitations under the License.
         """,
     ),
+    Template(
+        "artistic",
+        """
+        The intent of this document is to state the conditions under which a Package may be copied,
+        such that the Copyright Holder maintains some semblance of artistic control over the
+        development of the package, while giving the users of the package the right to use and
+        distribute the Package in a more-or-less customary fashion, plus the right to make
+        reasonable modifications.
+        """,
+    ),
+    Template(
+        "boost",
+        """
+        Permission is hereby granted, free of charge, to any person or organization obtaining a
+        copy of the software and accompanying documentation covered by this license (the
+        "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and
+        to prepare derivative works of the Software, and to permit third-parties to whom the
+        Software is furnished to do so, all subject to the following:
+        """,
+    ),
+    Template(
+        "gfdl",
+        """
+        Permission is granted to copy, distribute and/or modify this document under the terms of
+        the GNU Free Documentation License, Version 1.3 or any later version published by the Free
+        Software Foundation; with no Invariant Sections, no Front-Cover Texts, and no Back-Cover
+        Texts.
+        """,
+    ),
     Template(
         "isc",
         """

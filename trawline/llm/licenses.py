@@ -36,6 +36,7 @@ _SPAN = pa.struct(
         "template": pa.int32(),
         "label": pa.string(),
         "coverage": pa.float64(),
+        "n_matched": pa.int64(),
     }
 )
 _SCAN = pa.struct({"n_words": pa.int64(), "spans": pa.list_(_SPAN)})
@@ -67,7 +68,7 @@ def scan_licenses(
     """The rows with a struct of their `n_words` and their `spans`, in text order.
 
     A span has its `first_word`, the `end_word` after it, the number and the `label` of its
-    `template`, and the `coverage`: the share of the template's words that were found.
+    `template`, and the share (`coverage`) and number (`n_matched`) of the template's words found.
     """
     scan, text = (scanner or LicenseScanner()).scan, whole_text(text_column)
     return docs.withColumn(output, per_batch(docs.sparkSession, scan, _SCAN, text))
@@ -147,7 +148,7 @@ class LicenseScanner:
                             matches[template].append(_Match(end, upto, length))
         chains = [chain for each in matches.items() for chain in self._chains(*each)]
         return sorted(
-            (first, end, template, self._labels[template], covered / self._sizes[template])
+            (first, end, template, self._labels[template], covered / self._sizes[template], covered)
             for covered, first, end, template in [*names, *self._best_apart(chains)]
         )
 

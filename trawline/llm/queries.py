@@ -49,12 +49,15 @@ def token_digests(spark: SparkSession, folder: str, tokenizer: str = TOKENIZER_F
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest of all embeddings to each one whose id is a multiple of 50."""
     vectors = read_table(spark, folder, "embeddings")
-    return NeighbourIndex(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
+    asked = vectors.where(F.col("vec_id") % 50 == 0)
+    return materialize_only(spark, lambda: NeighbourIndex(vectors).search(asked, k=5))
 
 
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's licence `labels`, with the best coverage of any template as its `score`.
+    """Each document's licence `labels`, and a `score` for the strength of the evidence.
 
+    The score is 1 - 1/n, where n is the most words found of any one template, and 0 without any. So
+    a name of two words, which prose can hold by chance, scores 0.5, and a whole notice nearly 1.
     The base columns count and place only the plain names of the common licence families.
     """
     spans = F.col("licenses.spans")
@@ -71,17 +74,21 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max(base["first_word"]).alias("last_word"),
         labels_of(base).alias("base_labels"),
         labels_of(spans).alias("labels"),
-        F.coalesce(F.array_max(spans["coverage"]), F.lit(0.0)).alias("score"),
+        F.coalesce(1 - 1 / F.array_max(spans["n_matched"]), F.lit(0.0)).alias("score"),
     )
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words `taken` of each document, in a mix as large as the corpus."""
     size = word_count("text").alias("size")
-    sized = materialize(_documents(spark, folder).select("doc_id", "source", size))
-    mix = SourceMix(sized, SOURCE_WEIGHTS, size=F.col("size")).draw()
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mix.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+
+    def draw() -> DataFrame:
+        sized = materialize(_documents(spark, folder).select("doc_id", "source", size))
+        mix = SourceMix(sized, SOURCE_WEIGHTS, size=F.col("size")).draw()
+        return mix.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+
+    return materialize_only(spark, draw)
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +145,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """The digests of each stored conversation, rendered for training."""
     messages = read_table(spark, folder, "conversations")
-    return chat_digests(format_chats(events_of_messages(messages)))
+    return materialize_only(spark, lambda: chat_digests(format_chats(events_of_messages(messages))))
 
 
 def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
