@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.brute_force import components, shingle_set, similar_pairs
 from tests.tables import assert_same_rows
-from trawline.llm import joins, sql
+from trawline.llm import crowds, joins, sql
 from trawline.llm.components import connected_components
 from trawline.llm.jaccard import JaccardJoin, drop_near_duplicates
 from trawline.llm.queries import similar_documents
@@ -103,6 +103,56 @@ def test_a_crowd_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch)
     assert len(verified) == len(set(verified)) < 20 * len(docs)
 
 
+def two_versions(copies):
+    """Near copies of two texts that just fail to link, and fillers that make both ends common."""
+    draw = random.Random(6)
+    body, ends = fresh_words(draw, 379), [fresh_words(draw, 21), fresh_words(draw, 21)]
+    texts = [body + end + fresh_words(draw, 1) for end in ends for _ in range(copies)]
+    both = [word for end in ends for word in body[-2:] + end]
+    texts += [both + fresh_words(draw, 30) for _ in range(3 * copies)]
+    return list(enumerate(map(" ".join, texts)))
+
+
+def test_two_crowds_that_just_fail_to_link_cost_no_square_of_pairs(spark, monkeypatch):
+    verify, verified, copies = JaccardJoin._verify, [], 300
+
+    def counted(join, pairs):
+        verified.extend(pairs.select("left", "right").collect())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counted)
+    docs = two_versions(copies)
+    groups = JaccardJoin(spark.createDataFrame(docs, SCHEMA), 3, 0.9).groups()
+    expected = [(n, n - n % copies if n < 2 * copies else n) for n, _ in docs]
+    assert_same_rows(groups.drop("n_shingles"), expected)
+    assert len(verified) == len(set(verified)) < 10 * 2 * copies
+
+
+def test_a_single_link_between_two_crowds_is_found(spark):
+    draw = random.Random(7)
+    body, ends = fresh_words(draw, 379), [fresh_words(draw, 21), fresh_words(draw, 21)]
+    texts = [body + end + fresh_words(draw, 1) for end in ends for _ in range(80)]
+    # The opening that only these two share is so common elsewhere that it is in neither's prefix.
+    opening = fresh_words(draw, 8)
+    texts += [opening + body + end for end in ends]
+    common = opening + body[:2] + [word for end in ends for word in body[-2:] + end]
+    texts += [common + fresh_words(draw, 30) for _ in range(240)]
+    docs = list(enumerate(map(" ".join, texts)))
+    least = components(dict(docs), similar_pairs(docs, 3, 0.9))
+    assert least[80] == 0 and not similar_pairs([docs[0], docs[161]], 3, 0.9)
+    groups = JaccardJoin(spark.createDataFrame(docs, SCHEMA), 3, 0.9).groups()
+    assert_same_rows(groups.drop("n_shingles"), [(n, least[n]) for n, _ in docs])
+
+
+def test_waves_and_crowds_of_any_size_give_the_same_groups(spark, monkeypatch):
+    for name, value in {"CROWD_ROWS": 2, "CROWDS_PER_BUCKET": 2, "WAVE_GROWTH": 1}.items():
+        monkeypatch.setattr(crowds, name, value)
+    docs = families(seed=8)
+    least = components(dict(docs), similar_pairs(docs, 3, 0.9))
+    groups = JaccardJoin(spark.createDataFrame(docs, SCHEMA), 3, 0.9, block_rows=4).groups()
+    assert_same_rows(groups.drop("n_shingles"), [(n, least[n]) for n, _ in docs])
+
+
 def test_pages_of_one_template_are_ruled_out_without_being_paired(spark, monkeypatch):
     draw, candidates, probing = random.Random(5), JaccardJoin._candidates, []
     template = fresh_words(draw, 102)

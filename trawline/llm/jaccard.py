@@ -11,6 +11,7 @@ The method is prefix filtering with the length, positional and suffix filters of
 
 A group of near copies would make its square of pairs. To find groups, sets are therefore first
 compared with their anchors, and then only with sets that this has not already connected them to.
+The module `crowds` draws further anchors where needed, and rules out whole groups at once.
 Buckets are cut into a grid of bounded cells, so no n-gram is too common for one task.
 
 A set is the distinct runs of `n` words, which ASCII white space parts, with A to Z in lower case.
@@ -31,9 +32,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.cluster.parallel import spread
-from trawline.cluster.scratch import materialize, materialize_only
-from trawline.llm.batches import map_batches, per_batch, whole_text
+from trawline.cluster.scratch import GrowingTable, materialize, materialize_only
+from trawline.llm.batches import lists_of, map_batches, per_batch, whole_text
 from trawline.llm.components import connected_components, with_components
+from trawline.llm.crowds import FIRST_WAVE, WAVE_GROWTH, Buckets
 from trawline.llm.joins import (
     blocks_for,
     grid_sides,
@@ -87,19 +89,19 @@ class JaccardJoin:
     def groups(self) -> DataFrame:
         """Each row's id, `n_shingles` (its set's size) and `component_id` (least id in reach)."""
         is_anchor = F.col("id") == F.col("bucket")
-        with_anchors = materialize(
-            self._candidates(
-                self._members.withColumns({"component": F.col("id"), "probes": is_anchor})
-            )
-        )
-        around_anchors = connected_components(self._verify(with_anchors).select("left", "right"))
-
-        members = with_components(self._hopeful(self._members.where(~is_anchor)), around_anchors)
-        remaining = self._candidates(_probing_from_outside(materialize(members)))
-        remaining = materialize(remaining.join(with_anchors, ["left", "right"], "left_anti"))
-        links = around_anchors.union(materialize(self.copies()))
-        if not remaining.isEmpty():
-            links = links.union(self._verify(remaining).select("left", "right"))
+        compared = GrowingTable(self._candidates(self._unconnected(probes=is_anchor)))
+        connected = connected_components(self._verify(compared.newest).select("left", "right"))
+        waiting, anchors = self._hopeful(self._members.where(~is_anchor)), FIRST_WAVE
+        while (buckets := Buckets(with_components(waiting, connected))).need_wave(anchors):
+            members, waiting = buckets.wave(anchors)
+            connected = connected_components(self._with_new_links(connected, members, compared))
+            anchors *= WAVE_GROWTH
+
+        members = buckets.residents()
+        if buckets.have_crowds:
+            members = members.union(buckets.visitors(self._with_grams, self._suffices))
+        links = self._with_new_links(connected, materialize(members), compared)
+        links = links.union(materialize(self.copies()))
         return with_components(self._rows, connected_components(links)).select(
             F.col("id").alias(self._id_column),
             F.col("size").alias("n_shingles"),
@@ -112,8 +114,7 @@ class JaccardJoin:
         A set goes by the least id that has it; `copies` lists the others. Near copies make as
         many rows as they have links, so prefer `groups` where they come in great numbers.
         """
-        everyone = self._members.withColumns({"component": F.col("id"), "probes": F.lit(True)})
-        links = self._verify(materialize(self._candidates(everyone)))
+        links = self._verify(materialize(self._candidates(self._unconnected(probes=F.lit(True)))))
         return links.toDF("left_id", "right_id", "similarity")
 
     def copies(self) -> DataFrame:
@@ -122,6 +123,32 @@ class JaccardJoin:
         copies = repeats_with_original(sets, "fingerprint", F.col("id")).where("id != original")
         return copies.select("id", "original").toDF(self._id_column, "original_id")
 
+    def _unconnected(self, probes: Column) -> DataFrame:
+        """All members, each as a component of its own."""
+        roles = {"component": F.col("id"), "probes": probes, "listed": F.lit(True)}
+        return self._members.withColumns(roles)
+
+    def _with_new_links(
+        self, links: DataFrame, members: DataFrame, compared: GrowingTable
+    ) -> DataFrame:
+        """The links, and those among the members' pairs that have not been `compared` before."""
+        compared.add(self._candidates(members).join(compared.read(), ["left", "right"], "anti"))
+        if compared.newest.isEmpty():
+            return links
+        return links.union(self._verify(compared.newest).select("left", "right"))
+
+    def _with_grams(self, stored: DataFrame) -> DataFrame:
+        """Each row once for every `gram` of each text that has its `id`."""
+        n = self._n
+
+        def grams_of(texts: pa.Array) -> pa.Array:
+            grams, offsets, _ = sets_of(*shingles(texts, n))
+            return lists_of(grams.view(np.int64), offsets)
+
+        grams = per_batch(stored.sparkSession, grams_of, pa.list_(pa.int64()), whole_text("text"))
+        sets = join_by_id(self._texts, stored, "id").select(*stored.columns, grams.alias("gram"))
+        return sets.withColumn("gram", F.explode("gram"))
+
     def _distinct_sets(self, column: str) -> DataFrame:
         sets = self._filled.select("fingerprint", "id", "size", column)
         return earliest_per(sets, ["fingerprint"], ["id"]).drop("fingerprint")
@@ -186,25 +213,26 @@ class JaccardJoin:
         return join_summary(members, offers, "bucket").where(fits).select(members.columns)
 
     def _candidates(self, members: DataFrame) -> DataFrame:
-        """The distinct pairs that pass all filters, from the members that `probes` marks.
+        """The distinct pairs that pass all filters, of a member that `probes` and one `listed`.
 
         Each end has a salt, which parts the pairs of a text with many partners into blocks.
         """
         grids = (
             members.groupBy("bucket")
-            .agg(F.count_if("probes").alias("probing"), F.count("*").alias("members"))
+            .agg(F.count_if("probes"), F.count_if("listed"), F.count("*"))
+            .toDF("bucket", "probing", "probed", "members")
             .where((F.col("probing") > 0) & (F.col("members") > 1))
             .select(
                 "bucket",
                 blocks_for(F.col("probing"), self._block_rows).alias("grid_rows"),
-                blocks_for(F.col("members"), self._block_rows).alias("grid_columns"),
+                blocks_for(F.col("probed"), self._block_rows).alias("grid_columns"),
             )
         )
         members = join_summary(members, grids, "bucket")
         members = members.join(self._distinct_sets("parts"), ["id", "size"])
         cell = ["bucket", "grid_row", "grid_column"]
         member = F.struct("id", "size", "position", "grams", "parts", "component", "probes")
-        probing, probed = grid_sides(members.where("probes"), members, "id")
+        probing, probed = grid_sides(members.where("probes"), members.where("listed"), "id")
         met = probing.select(*cell, member.alias("a")).join(
             probed.select(*cell, member.alias("b")), cell
         )
@@ -278,20 +306,6 @@ def drop_near_duplicates(
     return join_by_id(one_row_per_id(docs, id_column, [text_column]), redundant, id_column, "anti")
 
 
-def _probing_from_outside(members: DataFrame) -> DataFrame:
-    """Members, of which only those outside their bucket's largest component look for partners."""
-    largest = (
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("count"))
-        .where(F.col("count") > 1)
-    )
-    probes = F.col("component") != F.col("largest.component")
-    mixed = join_summary(members, largest, "bucket")
-    return materialize(mixed.select(*members.columns, probes.alias("probes")))
-
-
 def _each_set(texts: pa.Array, n: int) -> list[np.ndarray]:
     """The set of each text. One with many partners in the batch is taken apart only once."""
     encoded = texts.dictionary_encode()

@@ -74,7 +74,9 @@ def grid_sides(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame,
     return placed(left, "grid_row", "grid_column"), placed(right, "grid_column", "grid_row")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Rows joined with an aggregate of their key, which may be hot.
 
     The aggregate is stored first. Otherwise the join would run in the stage that completes it,
