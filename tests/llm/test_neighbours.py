@@ -49,6 +49,20 @@ def test_clusters_need_few_leaves_and_unaudited_queries_fare_as_well(spark):
     assert index._audit(index._rows.where("id % 80 = 1").toArrow(), 5, 0.95).leaves <= 8
 
 
+def test_the_reranked_share_of_evenly_spread_vectors_falls_as_the_table_grows(spark):
+    points, shares = np.random.default_rng(2).normal(size=(16_400, 32)), []
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    for count in (1_100, 16_400):
+        table = spark.createDataFrame(list(enumerate(points[:count].tolist())), SCHEMA)
+        found = NeighbourIndex(table).search(table.where("vec_id < 300"), 5).collect()
+        truth = np.argsort(-units[:300] @ units[:count].T)[:, 1:6]
+        recall = np.mean([row.vec_id in truth[row.query_id] for row in found])
+        assert len(found) == 1500 and recall >= 0.9
+        assert found[0].audit_recall == pytest.approx(recall, abs=0.03)
+        shares.append(found[0].reranked_share)
+    assert 0 < shares[1] < shares[0] / 2 < 0.4
+
+
 def test_long_vectors_make_a_smaller_forest_that_still_indexes_every_row(spark):
     random, sample_parts = np.random.default_rng(1), 24 * 256
     points = random.normal(size=(50, 256)).repeat(8, axis=0) + random.normal(0, 0.3, (400, 256))
@@ -67,7 +81,7 @@ def test_odd_rows(spark):
     rows = [*usable.items(), (2, [2.0, 0.0]), (4, [3.0, 1.0]), (None, [1.0, 0.0])]
     table = spark.createDataFrame([*rows, *enumerate(unusable, 10)], SCHEMA)
     table = table.withColumns({name: F.lit("x") for name in ("id", "leaf", "score")})
-    found = NeighbourIndex(table).search(table, 5).drop("audit_recall")
+    found = NeighbourIndex(table).search(table, 5).drop("audit_recall", "reranked_share")
     assert_same_rows(found, [row for query in usable for row in true_neighbours(usable, query, 5)])
 
 

@@ -1,12 +1,18 @@
 """Approximate nearest neighbours by cosine, through a forest of random-projection trees.
 
 The trees are fitted on a bounded sample, and every row is filed under one leaf of each. A query
-takes the most promising leaves of all trees from one priority queue. Queries and rows then meet by
-leaf, where all candidates are reranked exactly. A crowded leaf is cut into a grid of bounded cells.
+takes the most promising leaves of all trees from one priority queue, and every distinct row of
+these leaves is reranked exactly, once.
+
+Many trees with small leaves offer the fewest candidates, but a copy of the table for each tree
+would cost too much. So a row travels only to its region, a branch of the first tree, and takes its
+leaf numbers along. A directory tells which regions hold rows of each leaf, and a query visits just
+those. A crowded region is cut into a grid of bounded cells.
 
 How many leaves a query needs depends on the data: few where vectors cluster, many where they are
-spread evenly. So it is measured: some queries are answered by brute force in one scan, and all
-queries then take as many leaves as these needed to reach the wanted recall.
+spread evenly. So it is measured: some queries and some rows are answered by brute force in one
+scan. The rows and half of the queries decide how many leaves reach the wanted recall, and the other
+half measures the recall that this really gives.
 
 Odd input: rows with a null id, and vectors that are null, zero or hold a null or non-finite part,
 take no part. Only vectors of equal length are compared. Of rows that repeat an id, the least usable
@@ -25,8 +31,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from trawline.cluster.parallel import spread
 from trawline.cluster.scratch import materialize
-from trawline.llm.batches import lengths_of, lists_of, map_batches, per_batch, ranks_in_runs
+from trawline.llm.batches import (
+    lengths_of,
+    lists_of,
+    map_batches,
+    per_batch,
+    ranges,
+    ranks_in_runs,
+)
 from trawline.llm.joins import (
     blocks_for,
     broadcast_if_small,
@@ -38,26 +52,33 @@ from trawline.llm.projection_forest import ProjectionForest
 from trawline.llm.vectors import cosines, is_usable, matrix_of, units_of
 
 _FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
+_RERANKED = _FOUND.append(pa.field("candidates", pa.int64()))
+_ROUTE = pa.struct({"leaves": pa.list_(pa.int32()), "region": pa.list_(pa.int32())})
 _QUERIES_AT_ONCE = 256
 # Far more than a matrix product can differ from the exact score.
 _ROUNDING = 1e-10
-_SAMPLE_ROWS_PER_LEAF = 8
+_SAMPLE_ROWS_PER_LEAF = 32
+_TUNING_ROWS = 256
+_FEWEST_LEAVES = 4
+_WORD_BITS = 64
 
 
 class Audit(NamedTuple):
-    """How many leaves each query takes, and the recall that this gave the audited queries."""
+    """How many leaves each query takes, and the recall of queries that had no say in that."""
 
     leaves: int
-    recall: float
+    recall: float | None
 
 
 class NeighbourIndex:
     """A table of vectors with a forest fitted on at most `sample_rows` of them, chosen by hash.
 
     Of long vectors fewer are drawn, so that the sample has about `sample_parts` parts at most. That
-    bounds both what is collected and the forest, which travels with the tasks.
+    bounds both what is collected and the forest, which travels with the tasks: it has only so many
+    of the `trees` as keep it within half the size of the sample.
 
-    A tree has about half the square root of the rows as leaves, as far as the sample supports.
+    A tree has a leaf for every 32 to 64 rows of the sample, and there are no more regions than
+    that. So the sample also bounds the directory: by default to 16 x 2,048 x 2,048 bits, or 8 MiB.
     """
 
     def __init__(
@@ -65,7 +86,7 @@ class NeighbourIndex:
         vectors: DataFrame,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
-        trees: int = 4,
+        trees: int = 16,
         sample_rows: int = 65_536,
         block_rows: int = 4096,
         seed: int = 0,
@@ -79,10 +100,15 @@ class NeighbourIndex:
         drawn = hash_sample(self._rows, min(sample_rows, fitting), "id", count).toArrow()
         sample = drawn["vector"].combine_chunks()
         width = np.bincount(lengths_of(sample), minlength=1).argmax()
-        leaves = min(math.sqrt(count) / 2, len(sample) / _SAMPLE_ROWS_PER_LEAF)
-        depth = int(math.log2(max(leaves, 1)))
-        self.forest = ProjectionForest.fit(units_of(matrix_of(sample, width)), trees, depth, seed)
-        self._leaf_sizes = materialize(self._filed().groupBy("leaf", "length").count())
+        units = units_of(matrix_of(sample, width))
+        # Copies of one vector would draw every plane through it, and so part its neighbours.
+        units = units[np.sort(np.unique(units, axis=0, return_index=True)[1])]
+        depth = int(math.log2(max(len(units) / _SAMPLE_ROWS_PER_LEAF, min(len(units), 2), 1)))
+        trees = max(1, min(trees, len(units) >> (depth + 1)))
+        self.forest = ProjectionForest.fit(units, trees, depth, seed)
+        self._count, self._regions = count, 2 ** min(depth, (count // block_rows).bit_length())
+        self._filed = materialize(self._with_leaves())
+        self._leaf_sizes, self._directory = self._leaf_contents()
 
     def search(
         self, queries: DataFrame, k: int = 10, recall: float = 0.95, audit_queries: int = 256
@@ -90,20 +116,24 @@ class NeighbourIndex:
         """The `k` nearest rows found for each query, other than the row with its own id.
 
         `queries` has the columns of the index. The result has `query_id`, `rank` from 1, the
-        row's id, the exact cosine as `score`, and the `audit_recall` measured on at most
-        `audit_queries` queries. A query takes further leaves until it has `k` candidates.
+        row's id and the exact cosine as `score`. A query takes further leaves until it has `k`
+        candidates. Two columns describe the whole search. `audit_recall` is the recall of the
+        held-out half of at most `audit_queries` queries, or null if these have no neighbours.
+        `reranked_share` is the part of the table that the average query reranked.
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("k must be at least 1, and the recall above 0 and at most 1")
         queries = materialize(self._usable(queries))
         audit = self._audit(hash_sample(queries, audit_queries, "id").toArrow(), k, recall)
-        found = self._rerank(self._routed(queries, audit.leaves, k), k)
-        return _best(found, k).select(
+        found = materialize(self._rerank(self._routed(queries, audit.leaves, k), k))
+        candidates, answered = found.agg(F.sum("candidates"), F.count_distinct("query_id")).first()
+        return _best(found.drop("candidates"), k).select(
             "query_id",
             "rank",
             F.col("id").alias(self._columns[0]),
             "score",
-            F.lit(audit.recall).alias("audit_recall"),
+            F.lit(audit.recall).cast("double").alias("audit_recall"),
+            F.lit((candidates or 0) / (answered * self._count or 1)).alias("reranked_share"),
         )
 
     def _usable(self, table: DataFrame) -> DataFrame:
@@ -112,8 +142,8 @@ class NeighbourIndex:
         rows = rows.where(F.col("id").isNotNull() & is_usable(F.col("vector")))
         return one_row_per_id(rows, "id", ["vector"]).withColumn("length", F.size("vector"))
 
-    def _filed(self) -> DataFrame:
-        """Each row once for every tree, with its `leaf`."""
+    def _with_leaves(self) -> DataFrame:
+        """Each row with its `leaves`, one in every tree, and its `region`."""
         forest = self.forest
 
         def file(vectors: pa.Array) -> pa.Array:
@@ -121,86 +151,137 @@ class NeighbourIndex:
             return lists_of(leaves.ravel(), np.arange(len(leaves) + 1) * leaves.shape[1])
 
         leaves = per_batch(self._rows.sparkSession, file, pa.list_(pa.int32()), F.col("vector"))
-        return self._rows.withColumn("leaf", leaves).withColumn("leaf", F.explode("leaf"))
+        region = (F.col("leaves")[0] / (forest.leaves_per_tree // self._regions)).cast("int")
+        return self._rows.withColumn("leaves", leaves).withColumn("region", region)
+
+    def _leaf_contents(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each leaf its number of rows of the usual length, and a bit for their regions."""
+        leaves = len(self.forest.normals) * self.forest.leaves_per_tree
+        bit = F.expr(f"shiftleft(1L, region % {_WORD_BITS})")
+        words = (
+            self._filed.where(F.col("length") == self.forest.width)
+            .select(F.explode("leaves").alias("leaf"), "region")
+            .groupBy("leaf", F.expr(f"region div {_WORD_BITS}"))
+            .agg(F.count("*"), F.bit_or(bit))
+        )
+        leaf, word, counts, bits = (column.to_numpy() for column in words.toArrow().columns)
+        directory = np.zeros((leaves, math.ceil(self._regions / _WORD_BITS)), "<i8")
+        directory[leaf, word] = bits
+        return np.bincount(leaf, counts, leaves), directory
 
     def _audit(self, queries: pa.Table, k: int, recall: float) -> Audit:
-        """Find the queries' true neighbours, and see how early in the queue their leaves come."""
+        """Tune on every second query and on rows that are no audited query; test on the rest."""
+        rows = self._filed.select(queries.column_names)
+        rows = hash_sample(rows, _TUNING_ROWS, "id", self._count).toArrow()
+        is_tested = np.arange(len(queries)) % 2 == 0
+        rows = rows.filter(~np.isin(rows["id"], queries["id"].filter(is_tested)))
+        both = pa.concat_tables([queries, rows], promote_options="permissive")
+        asker, needed = self._leaves_needed(both, k)
+        of_rows, tested = asker >= len(queries), np.isin(asker, np.flatnonzero(is_tested))
+        enough = _FEWEST_LEAVES
+        for tuning in filter(len, (needed[of_rows], needed[~of_rows & ~tested])):
+            enough = max(enough, int(np.quantile(tuning, recall, method="inverted_cdf")))
+        return Audit(enough, float(np.mean(needed[tested] <= enough)) if tested.any() else None)
+
+    def _leaves_needed(self, queries: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each true neighbour, the place of its query and how many leaves it takes to find."""
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for batch in batches:
                 for length in np.intersect1d(queries["length"], batch["length"]):
-                    asked = queries.filter(queries["length"].to_numpy() == length)
+                    places = np.flatnonzero(queries["length"].to_numpy() == length)
                     rows = batch.filter(batch["length"].to_numpy() == length)
-                    query, row, score = _nearest(asked, rows, k)
-                    rows = rows.take(row)
-                    yield [asked["id"].to_numpy()[query], rows["id"], score, rows["vector"]]
-
-        schema = _FOUND.append(queries.field("vector"))
-        truth = _best(map_batches(self._rows, brute_force, schema), k).toArrow()
-        homes, forest = defaultdict(list), self.forest
-        leaves = forest.leaves_of(units_of(matrix_of(truth["vector"], forest.width)))
-        for query_id, home in zip(truth["query_id"].to_pylist(), leaves.tolist(), strict=True):
-            homes[query_id].append(home)
-
-        needed = []
-        units = units_of(matrix_of(queries["vector"], forest.width))
-        for query_id, unit in zip(queries["id"].to_pylist(), units, strict=True):
-            missing, order = homes[query_id], enumerate(forest.leaves_by_promise(unit), 1)
+                    query, row, score = _nearest(queries.take(places), rows, k)
+                    yield [places[query], rows["id"].take(row), score, rows["leaves"].take(row)]
+
+        schema = _FOUND.append(pa.field("leaves", pa.list_(pa.int32())))
+        truth = _best(map_batches(self._filed, brute_force, schema), k)
+        homes, forest, needed = defaultdict(list), self.forest, []
+        for place, leaves in truth.select("query_id", "leaves").collect():
+            homes[place].append(set(leaves))
+        for place, unit in enumerate(units_of(matrix_of(queries["vector"], forest.width))):
+            missing, order = homes[place], enumerate(forest.leaves_by_promise(unit), 1)
             while missing:
                 taken, leaf = next(order)
-                needed += [taken for home in missing if leaf in home]
+                needed += [(place, taken) for home in missing if leaf in home]
                 missing = [home for home in missing if leaf not in home]
-        if not needed:
-            return Audit(len(forest.normals), 1.0)
-        enough = max(len(forest.normals), sorted(needed)[math.ceil(recall * len(needed)) - 1])
-        return Audit(enough, sum(taken <= enough for taken in needed) / len(needed))
+        return tuple(np.array(needed, np.int64).reshape(-1, 2).T)
 
     def _routed(self, queries: DataFrame, leaves: int, k: int) -> DataFrame:
-        """Each query once for every `leaf` that it searches.
+        """Each query with the `leaves` that it searches, once for every `region` that has any.
 
         The trees know nothing of vectors of a stray length, so such a query searches a whole tree.
         """
-        forest = self.forest
-        trees, leaves_per_tree = len(forest.offsets), forest.offsets.shape[1] + 1
-        usual = self._leaf_sizes.where(F.col("length") == forest.width)
-        sizes = dict(usual.select("leaf", "count").collect())
+        forest, sizes, directory = self.forest, self._leaf_sizes, self._directory
+        everywhere = np.arange(forest.leaves_per_tree), np.arange(self._regions)
 
-        def route_one(unit: np.ndarray, length: int) -> list[int]:
+        def route_one(unit: np.ndarray, length: int) -> tuple:
             if length != forest.width:
-                return list(range(leaves_per_tree))
-            taken, held = [], [0] * trees
+                return everywhere
+            taken, held, has_enough = [], defaultdict(int), False
             for leaf in forest.leaves_by_promise(unit):
                 taken.append(leaf)
-                held[leaf // leaves_per_tree] += sizes.get(leaf, 0)
-                if len(taken) >= leaves and max(held) > k:
+                if not has_enough:
+                    held[leaf // forest.leaves_per_tree] += sizes[leaf]
+                    has_enough = max(held.values()) > k
+                if has_enough and len(taken) >= leaves:
                     break
-            return taken
+            regions = np.bitwise_or.reduce(directory[taken]).view(np.uint8)
+            return taken, np.flatnonzero(np.unpackbits(regions, bitorder="little"))
 
         def route(vectors: pa.Array) -> pa.Array:
             units = units_of(matrix_of(vectors, forest.width))
-            return pa.array(map(route_one, units, lengths_of(vectors)), pa.list_(pa.int32()))
+            return pa.array(map(route_one, units, lengths_of(vectors)), _ROUTE)
 
-        routes = per_batch(queries.sparkSession, route, pa.list_(pa.int32()), F.col("vector"))
-        return materialize(queries.withColumn("leaf", routes)).withColumn("leaf", F.explode("leaf"))
+        routes = per_batch(queries.sparkSession, route, _ROUTE, F.col("vector"))
+        routed = spread(queries, "id").withColumn("route", routes)
+        routed = materialize(routed.select(*queries.columns, "route.*"))
+        return routed.withColumn("region", F.explode("region"))
 
     def _rerank(self, routed: DataFrame, k: int) -> DataFrame:
-        """The `k` nearest rows to each query in each cell of the leaves that it searches."""
+        """The `k` nearest candidates of each query in each cell of the regions that it visits."""
 
         def rerank(queries: pa.Table, rows: pa.Table) -> pa.Table:
-            query, row, score = _nearest(queries, rows, k)
-            return pa.table([queries["id"].take(query), rows["id"].take(row), score], schema=_FOUND)
+            return pa.table(_nearest_candidates(queries, rows, k), schema=_RERANKED)
 
-        leaf = ["leaf", "length"]
-        asked = routed.groupBy(leaf).agg(F.count("*").alias("queries"))
-        grids = asked.join(self._leaf_sizes, leaf).select(
-            *leaf,
+        region = ["region", "length"]
+        asked = routed.groupBy(region).agg(F.count("*").alias("queries"))
+        grids = asked.join(self._filed.groupBy(region).count(), region).select(
+            *region,
             blocks_for(F.col("queries"), self._block_rows).alias("grid_rows"),
             blocks_for(F.col("count"), self._block_rows).alias("grid_columns"),
         )
-        grids, cell = broadcast_if_small(materialize(grids)), [*leaf, "grid_row", "grid_column"]
-        queries, rows = grid_sides(routed.join(grids, leaf), self._filed().join(grids, leaf), "id")
+        grids, cell = broadcast_if_small(materialize(grids)), [*region, "grid_row", "grid_column"]
+        sides = routed.join(grids, region), self._filed.join(grids, region)
+        queries, rows = grid_sides(*sides, "id")
         cells = queries.groupBy(cell).cogroup(rows.groupBy(cell))
-        return cells.applyInArrow(rerank, from_arrow_schema(_FOUND))
+        return cells.applyInArrow(rerank, from_arrow_schema(_RERANKED))
+
+
+def _nearest_candidates(queries: pa.Table, rows: pa.Table, k: int) -> list[np.ndarray]:
+    """The ids of each query and of the `k` nearest rows in its leaves, and their exact scores.
+
+    A last column has the query's number of candidates beside its nearest row, and else 0.
+    """
+    asked, held = matrix_of(queries["vector"]), matrix_of(rows["vector"])
+    query_ids, ids, units = queries["id"].to_numpy(), rows["id"].to_numpy(), units_of(held)
+    filed = rows["leaves"].combine_chunks().flatten().to_numpy()
+    order = np.argsort(filed)
+    filed, owners = filed[order], order * len(ids) // max(len(filed), 1)
+    found = [tuple(np.empty(0, kind.to_pandas_dtype()) for kind in _RERANKED.types)]
+    for query, (unit, leaves) in enumerate(zip(units_of(asked), queries["leaves"], strict=True)):
+        starts, ends = (np.searchsorted(filed, leaves.values, side) for side in ("left", "right"))
+        is_offered = np.zeros(len(ids), bool)
+        is_offered[owners[ranges(starts, ends - starts)]] = True
+        close = candidates = np.flatnonzero(is_offered & (ids != query_ids[query]))
+        if len(candidates) > k:
+            rough = units[candidates] @ unit
+            close = candidates[rough > np.partition(rough, -k)[-k] - _ROUNDING]
+        scores = cosines(asked, held, np.full_like(close, query), close)
+        best = np.lexsort((ids[close], -scores))[:k]
+        counted = len(candidates) * (np.arange(len(best)) == 0)
+        found.append((query_ids[query].repeat(len(best)), ids[close[best]], scores[best], counted))
+    return list(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> list[np.ndarray]:

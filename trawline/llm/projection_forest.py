@@ -24,21 +24,29 @@ class ProjectionForest:
 
     @classmethod
     def fit(cls, sample: np.ndarray, trees: int, depth: int, seed: int) -> "ProjectionForest":
-        """Trees whose every node halves the part of the sample that reaches it."""
-        random, nodes = np.random.default_rng(seed), 2**depth - 1
-        normals = np.zeros((trees, nodes, sample.shape[1]), np.float32)
-        offsets = np.zeros((trees, nodes))
+        """Trees whose every node halves the part of the sample that reaches it.
+
+        The nodes of a level hold equally many points, so they are all split at once. Points beyond
+        a whole number for each leaf are not used.
+        """
+        random, nodes, width = np.random.default_rng(seed), 2**depth - 1, sample.shape[1]
+        normals, offsets = np.zeros((trees, nodes, width), np.float32), np.zeros((trees, nodes))
+        points = sample[: len(sample) >> depth << depth].astype(np.float32)
         for tree in range(trees):
-            members = [np.arange(len(sample))]
-            for node in range(nodes):
-                points = sample[members[node]]
-                normals[tree, node] = _direction(points, random)
-                along = points @ normals[tree, node]
-                offsets[tree, node] = np.median(along) if len(along) else 0
-                beyond = along > offsets[tree, node]
-                members += [members[node][~beyond], members[node][beyond]]
+            for count in 2 ** np.arange(depth):
+                level, held = slice(count - 1, 2 * count - 1), points.reshape(count, -1, width)
+                normals[tree, level] = _directions(held, random)
+                along = _projections(held, normals[tree, level])
+                offsets[tree, level] = np.median(along, axis=1)
+                halves = np.argpartition(along, along.shape[1] // 2)
+                points = points[(halves + along.shape[1] * np.arange(count)[:, None]).ravel()]
         return cls(normals, offsets)
 
+    @property
+    def leaves_per_tree(self) -> int:
+        """A power of two."""
+        return self.offsets.shape[1] + 1
+
     @property
     def width(self) -> int:
         """The length of the vectors that the trees project."""
@@ -73,13 +81,16 @@ class ProjectionForest:
             yield tree * (inner + 1) + node - inner
 
 
-def _direction(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """A random direction, turned towards the line between the two halves that it makes."""
-    direction = random.standard_normal(points.shape[1])
-    for _ in range(_TWO_MEANS_STEPS if len(points) else 0):
-        along = points @ direction
-        beyond = along > np.median(along)
-        if not beyond.any():
-            break
-        direction = points[beyond].mean(axis=0) - points[~beyond].mean(axis=0)
-    return units_of(direction[None])[0]
+def _directions(held: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """For each node's points a random direction, turned to the line between the halves it makes."""
+    directions = units_of(random.standard_normal((len(held), held.shape[2]), np.float32))
+    for _ in range(_TWO_MEANS_STEPS):
+        along = _projections(held, directions)
+        sides = np.sign(along - np.median(along, axis=1, keepdims=True))
+        between = ((sides - sides.mean(axis=1, keepdims=True))[:, None] @ held)[:, 0]
+        directions = np.where(between.any(axis=1, keepdims=True), units_of(between), directions)
+    return directions
+
+
+def _projections(held: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    return (held @ directions[:, :, None])[:, :, 0]
