@@ -23,6 +23,7 @@ from trawline.llm.joins import join_summary
 CROWD_ROWS = 32
 CROWDS_PER_BUCKET = 16
 FIRST_WAVE, WAVE_GROWTH = 4, 16
+_OUTSIDERS_WORTH_A_UNION = 256
 _MEMBER = ["bucket", "id", "size", "position", "grams"]
 
 
@@ -90,7 +91,8 @@ class Buckets:
 def _census(members: DataFrame) -> DataFrame:
     """Each mixed bucket's `largest` component, its `crowds` by size, and how many are `loose`.
 
-    A crowd with only a few members outside it is not worth its union, and is not listed.
+    A union reads every n-gram of every member, which costs as much as filtering some hundred pairs
+    for each. So a lone crowd with fewer members outside it is not listed.
     """
     sizes = members.groupBy("bucket", "component").count()
     group, by_size = F.struct("count", "component"), [F.desc("count"), F.desc("component")]
@@ -109,7 +111,8 @@ def _census(members: DataFrame) -> DataFrame:
         .withColumn("outside", F.col("members") - F.col("largest.count"))
         .where(F.col("outside") > 0)
     )
-    is_contested = F.col("crowds").isNotNull() & (F.col("outside") >= CROWD_ROWS)
+    has_rivals = (F.size("crowds") > 1) | (F.col("outside") >= _OUTSIDERS_WORTH_A_UNION)
+    is_contested = F.col("crowds").isNotNull() & has_rivals
     loose = F.when(is_contested, F.col("members") - F.col("in_crowds")).otherwise(F.col("outside"))
     return mixed.join(large, "bucket", "left").select(
         "bucket",
