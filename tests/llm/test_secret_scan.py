@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import plan_of, sha256
+from tests.llm.secret_cases import CLEAN, WITH_A_SECRET
 from tests.tables import assert_same_rows
 from trawline.llm import queries
 from trawline.llm.random_forest import LEAF, bootstrap, feature_halves, fit_forest
@@ -118,6 +119,13 @@ def test_hand_written_secrets_are_masked_whole_and_prose_and_code_stay(spark, mo
     assert [each.masked for each in found if each.n_candidates] == harmless
 
 
+def test_secrets_in_many_notations_are_masked_exactly_and_their_look_alikes_stay(spark, model):
+    texts = [around.format(value) for around, value in WITH_A_SECRET]
+    masked = [around.format("[SECRET]") for around, _ in WITH_A_SECRET]
+    found = [each.masked for each in scan(spark, model, texts + CLEAN)]
+    assert [text for text, right in zip(found, masked + CLEAN, strict=True) if text != right] == []
+
+
 def test_splits_and_scores_equal_those_of_a_plain_forest(spark):
     draw = random.Random(6)
     rows = [[float(draw.randrange(n)) for n in (2, 3, 9, 40, 1)] for _ in range(150)]

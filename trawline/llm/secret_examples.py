@@ -69,6 +69,7 @@ _SETTINGS = [
     "{Word} {word} is required",
 ]
 _WORDS = ["{word}", "{syllable*2}", "{syllable*4}", "{syllable*3}.", "{Syllable}{syllable*2}"]
+_NUMBERS = ["{digit}", "{digit*2}", "{digit*4}", "{digit*4}.", "{digit}-{digit*2}"]
 _CODE = """
     get_{word}({word}) {word}.{word}({word}) {word}['{word}'] os.environ["{WORD}_{WORD}"]
     self.{word} None): {word}) $({word}) {{{word}_{word}}} {syllable*3}{Word}()
@@ -105,6 +106,16 @@ _AS_SECRET = [
 _AS_PASSWORD = ['password = "…"\n', "{WORD}_PWD='…'", '"passphrase": "…", "{word}"', 'secret: "…"']
 _AS_SETTING = ["{WORD}_PASSWORD=…\n", "{word}:\n  password: …\n", "<password>…</password>"]
 _AS_ARGUMENT = ["{word} --password …", "--{word}-token … --{word}", "{word} --secret=… {word}"]
+_IN_STATEMENT = [
+    "{word}('{WORD}_PASSWORD', '…');",
+    '{word}.set{Word}("{word}.{name}", "…")\n',
+    "USER {word} IDENTIFIED BY '…';",
+    "{word} WITH PASSWORD '…';\n",
+    "login {syllable*2} password …\n",
+    "ENV {WORD}_SECRET …\n",
+    "name: {WORD}_{name}\n    value: …\n",
+]
+_AFTER_USER = ["{word} -u {syllable*2}:… https://{word}", "{word} --user {word}:… {word}"]
 _AS_CREDENTIALS = ["Authorization: Basic …\n", "-H 'Authorization: Basic …' {word}", "Basic …"]
 _AS_VARIABLE = ["{name} = …\n", "{word}({name}=…, {word})", "self.{name} = …\n"]
 _IN_SENTENCE = [
@@ -112,6 +123,8 @@ _IN_SENTENCE = [
     "{syllable*2} {name} is … {syllable*3}",
     "{Word} {name} is …",
 ]
+_IN_REPORT = ["{syllable*2} identified by '…' {syllable*2}", '{word} identified by "…", {word}']
+_AS_COUNT = ["{syllable*2} password … {syllable*2}", "{syllable*3} identified by … {word}"]
 _AFTER_SCHEME_WORD = ["{syllable*2} Basic … {syllable*2}", "Bearer … {word} {syllable*2}"]
 _AS_LOOKUP = ['{word}_key = "…"\n', '"key": "…", "{word}"', "{syllable*3} token: … {syllable*2}"]
 _AS_LOGIN = ["postgres://{word}:…@{syllable*3}.invalid/", "https://{syllable*3}:…@{word}.invalid"]
@@ -145,6 +158,9 @@ _KINDS = [
     (1, ["{weak}"], _AS_PASSWORD + _AS_SETTING + _AS_LOGIN, _SECRET_PATHS),
     (1, _PASSWORDS + _SHORT_PASSWORDS, _AS_SETTING + _AS_ARGUMENT + _IN_SENTENCE, _SECRET_PATHS),
     (1, ["{base64*16}", "{base64*19}=", "{base64*26}=="], _AS_CREDENTIALS, _SECRET_PATHS),
+    (1, _PASSWORDS + _RANDOM_STRINGS[6:9], _IN_STATEMENT + _AFTER_USER, _SECRET_PATHS),
+    (0, _NUMBERS, _AS_COUNT + _AFTER_USER, _HARMLESS_PATHS),
+    (0, _WORDS + _PHRASES, _IN_REPORT, _HARMLESS_PATHS),
     (0, _WORDS, _IN_SENTENCE + _AFTER_SCHEME_WORD + _AS_LOOKUP, _HARMLESS_PATHS),
     (0, _CODE + _WORDS[:1], _AS_VARIABLE, _HARMLESS_PATHS),
     (0, _SETTINGS + _PLACEHOLDERS, _AS_SETTING + _AS_ARGUMENT + _AS_CREDENTIALS, _HARMLESS_PATHS),

@@ -23,13 +23,16 @@ _ISSUER_PREFIX = (
     r"(?<![^\s=:])(?:AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|hf_"
     r"|npm_|pypi-|SG\.|eyJ|----[- ]BEGIN)"
 )
-SECRET_WORD = r"(?i)pass(?:word|wd|phrase|\b)|pwd|secret|token|credential|bearer|auth\b|key\b"
-_PASSWORD_WORD = r"(?i)pass|pwd|secret"
+SECRET_WORD = (
+    r"(?i)pass(?:word|wd|phrase|\b)|pwd|secret(?!ar[iy])|token(?!i[sz][aei])|credential|bearer"
+    r"|auth\b|key\b"
+)
+_PASSWORD_WORD = r"(?i)pass|pwd|secret(?!ar[iy])|identified"
 _HARMLESS_WORD = (
     r"(?i)sha\d*\b|md5|commit|checksum|digest|hash|revision|etag|integrity|version|base64|public"
     r"|(?:\b|_|uu|gu)id\b|example|sample|dummy|fake|placeholder"
 )
-_LAST_WORD = r"(\w++)(?: is)?\W*+$"
+_LAST_WORD = r"(?i)(\w++)(?: is| by|\W++value)?\W*+$"
 # Whole values that stand in for a secret, and shapes of code that works one out.
 _STAND_IN = (
     r"(?i)^\W*+(?:null|none|nil|true|false|yes|no|todo|str|string|int|bool|required|optional"
@@ -37,7 +40,8 @@ _STAND_IN = (
     r"|your[-_ ]|[-_ ]here\W*+$"
 )
 _CODE = r"^(?:[A-Za-z_.]{3,}+[(\[]|[A-Za-z_]++\.[A-Za-z_.]++\W*+$|\$[{(]|\$[A-Z_]++\W*+$|[<{])"
-_NAME_IN_SENTENCE = r"\p{L} \p{L}++(?::| is) $"
+_NAME_IN_SENTENCE = r"""\p{L} \p{L}++(?:(?::| is) | by ["']?)$"""
+_USER_FLAG = r" (?:-u|--user) \S+:$"
 _SETTINGS_PATH = r"(?i)\.(?:env|ini|pem|properties|toml|ya?ml)\b|config|credential|secret|setting"
 _SAMPLE_PATH = r"(?i)test|example|sample|fixture|\bdocs?\b|readme|lock|\.(?:sum|svg|map)$"
 _STEPS_PER_SHARE = 50
@@ -60,6 +64,7 @@ def secret_features(path: Column, before: Column, value: Column, after: Column)
         return share(length - F.length(F.regexp_replace(value, pattern, "")))
 
     last_word = F.regexp_extract(before, _LAST_WORD, 1)
+    in_address = before.rlike(r"://[^\s/]*:$") & after.startswith("@")
     dictionary = "|".join(sorted(DICTIONARY, key=len, reverse=True))
     features = {
         "length": length,
@@ -79,10 +84,10 @@ def secret_features(path: Column, before: Column, value: Column, after: Column)
         "named_harmless": last_word.rlike(_HARMLESS_WORD),
         "secret_word_before": before.rlike(SECRET_WORD),
         "harmless_word_near": F.concat_ws(" ", before, after).rlike(_HARMLESS_WORD),
-        "login_in_address": before.rlike(r"://[^\s/]*:$") & after.startswith("@"),
+        "after_user": in_address | before.rlike(_USER_FLAG),
         "after_scheme": before.rlike(r"(?:Basic|Bearer) $"),
         "after_flag": before.rlike(r"""--[\w-]++[ =]["']?$"""),
-        "enclosed": before.rlike(r"""["'>]$"""),
+        "enclosed": before.rlike(r"""["'`>]$"""),
         "after_spaced_equals": before.endswith(" = "),
         "name_in_sentence": before.rlike(_NAME_IN_SENTENCE),
         "words_follow": after.rlike(r"^,? \p{L}"),

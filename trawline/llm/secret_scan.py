@@ -5,15 +5,19 @@ strings. Most are harmless, such as checksums, identifiers, placeholders and lon
 forest, trained on labelled findings, removes these by their length, character transitions,
 dictionary coverage, path and neighbouring words. A scan stays within the row and shuffles nothing.
 
-The pattern takes every private key block from BEGIN to END, the password in an address, what
-follows `Basic` or `Bearer`, and every non-empty value under a name with a word such as "password",
-"secret" or "token" in its last 40 characters: assigned, given to a `--flag`, held by an element, or
+The pattern takes every private key block from BEGIN to END, the password in an address or after
+`-u user:`, what follows `Basic` or `Bearer`, and every non-empty value under a name with a word
+such as "password", "secret" or "token" in its last 40 characters: assigned, given to a `--flag`,
+held by an element or by the `value` beside the name, passed to a call after the quoted name, or
 told with "is". Without quotes such a value runs to the next blank, whatever symbols it holds; only
 a closing quote, comma or semicolon, an end tag and a following `&name=` stay outside it. So a mask
 may cover a little more than its secret. These bounds remain:
 
 - A value under another name, and a string on its own, need the lengths of `candidate_pattern`.
-- A value lies on its name's line, and the password in an address has at most 256 characters.
+- A value lies on the line of its name or of that `value`.
+- The password in an address has at most 256 characters.
+- A value that just a blank parts from "password", "identified by" or a name like `API_TOKEN` must
+  be quoted or hold a digit, or else every sentence on passwords would have to be judged.
 - A quoted address is not proposed whole; only the candidates inside it are.
 - A key block without an END is taken up to its last line of at least 16 characters.
 
@@ -42,24 +46,32 @@ _NAME_END = r"""["']?+\]?+[ \t]*+"""
 _ASSIGNMENT = r"(?>:=|=>|[:=])[ \t]*+"
 _BARE = r"""(?:[^\s"'`,;:=<>@&?()]|@(?![\w-]++[.:/]))"""
 _QUOTED = "|".join(rf"{q}(?!\w+://)(?:\\.|[^{q}\n])++(?={q})" for q in "\"'")
+# What has blanks between two backticks is mostly the prose between two pieces of code.
+_IN_BACKTICKS = r"`(?!\w+://)[^`\s]++(?=`)"
 _VALUE_END = r"""[&;,][A-Za-z_-]++=|["'`,;][]"'`,;)}/>]{0,8}+(?!\S)|,["']\w++["']|</"""
-_ANY_VALUE = rf"""(?:{_QUOTED}|(?!//|["'=])(?:(?!{_VALUE_END})\S)++)"""
+_ANY_VALUE = rf"""(?:{_QUOTED}|{_IN_BACKTICKS}|(?!//|["'=])(?:(?!{_VALUE_END})\S)++)"""
 
 # A name is only looked back at, for a long one has already been taken as a string on its own. Each
 # pattern makes a cheap test first, as it is tried at every place of a text.
 _SECRET_NAME = rf"(?:{SECRET_WORD})[\w-]{{0,{_CONTEXT_CHARS}}}"
-_ASSIGNED = rf"(?<=\w)(?={_NAME_END}[:=])(?<={_SECRET_NAME}){_NAME_END}{_ASSIGNMENT}{_ANY_VALUE}"
+_AFTER_NAME = rf"(?<={_SECRET_NAME})|(?<=value)(?<={_SECRET_NAME}\W{{1,{_CONTEXT_CHARS}}}value)"
+_ASSIGNED = rf"(?<=\w)(?={_NAME_END}[:=])(?:{_AFTER_NAME}){_NAME_END}{_ASSIGNMENT}{_ANY_VALUE}"
+_NEXT_ARGUMENT = (
+    rf"""["'],(?<=\(["'][\w.-]{{1,{2 * _CONTEXT_CHARS}}}..)(?<={_SECRET_NAME}..) *+(?:{_QUOTED})"""
+)
+_USER_FLAG = rf""":(?<= (?:-u|--user) ["']?[\w.@+-]{{1,{_CONTEXT_CHARS}}}:){_ANY_VALUE}"""
 _IN_ELEMENT = rf">(?=[^<>\n]++</)(?<={_SECRET_NAME}>)[^<>\n]++"
 _LOGIN = (
     rf":(?=[^\s@]{{1,256}}+@)(?!\d++[/?#])(?<=://[\w.%+-]{{0,{_CONTEXT_CHARS}}}:)"
     r"""(?:[^\s/"']{1,256}|[^\s@]++)(?=@)"""
 )
-_NAME_BEFORE_BLANK = "Basic|Bearer|(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key)"
+_NAME_BEFORE_BLANK = "Basic|Bearer|(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|identified by)"
+_NO_SIGN = r"""(?<=(?i:password|passwd|identified by) |_[A-Z]{3,10} ) *+(?=["']|[^\s\d:=]*+\d)"""
 _AFTER_BLANK = (
     rf" (?<=(?i:[cdenrsty]) )(?<=(?:{_NAME_BEFORE_BLANK}) )"
-    rf"(?:is |(?<=Basic |Bearer |--[\w-]{{0,{_CONTEXT_CHARS}}} ) *+(?!-)){_ANY_VALUE}"
+    rf"(?:is |(?<=Basic |Bearer |--[\w-]{{0,{_CONTEXT_CHARS}}} ) *+(?!-)|{_NO_SIGN}){_ANY_VALUE}"
 )
-_LEAD = f"""^(?:(?:{_NAME_END}{_ASSIGNMENT}| ++(?:is )?)["']?|>)?"""
+_LEAD = f"""^(?:(?:{_NAME_END}{_ASSIGNMENT}|["'], *+| ++(?:is )?)["'`]?|>)?"""
 
 
 def candidate_pattern(min_value_chars: int = 8, min_string_chars: int = 20) -> str:
@@ -67,7 +79,7 @@ def candidate_pattern(min_value_chars: int = 8, min_string_chars: int = 20) -> s
     enough = f"{{{min_value_chars},}}+"
     value = rf"""["'](?!\w+://)[^\s"']{enough}(?=["'])|(?!//){_BARE}{enough}"""
     string = rf"(?<![\w+/-])[\w+/-]{{{min_string_chars},}}+(?:\.[\w-]{{16,}}+){{0,2}}"
-    marked = _KEY_BLOCK, _ASSIGNED, _LOGIN, _IN_ELEMENT, _AFTER_BLANK
+    marked = _KEY_BLOCK, _ASSIGNED, _NEXT_ARGUMENT, _LOGIN, _USER_FLAG, _IN_ELEMENT, _AFTER_BLANK
     return "|".join([*marked, f"{_ASSIGNMENT}(?:{value})", string])
 
 
