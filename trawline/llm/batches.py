@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-# Working arrays are some tens of times as large as the texts that they are made from.
-BATCH_BYTES = 2 * 1024 * 1024
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+from trawline.functions.batches import BATCH_BYTES, bound_batches
+
 _ROW_OVERHEAD_BYTES = 256
 
 
@@ -34,7 +33,7 @@ def per_batch(
     def apply(*columns: pa.Array) -> pa.Array:
         return function(*columns).cast(result_type)
 
-    _bound_batches(spark)
+    bound_batches(spark)
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()(*arguments)
 
@@ -46,7 +45,7 @@ def map_batches(rows: DataFrame, function: Callable, schema: pa.Schema) -> DataF
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=schema)
 
-    _bound_batches(rows.sparkSession)
+    bound_batches(rows.sparkSession)
     apply.__name__ = function.__name__
     return rows.mapInArrow(apply, from_arrow_schema(schema))
 
@@ -139,9 +138,3 @@ def _size_of(values: Iterable) -> int:
         elif isinstance(value, (list, tuple, dict)):
             size += _size_of(value.values() if isinstance(value, dict) else value)
     return size
-
-
-def _bound_batches(spark: SparkSession) -> None:
-    """Lower Spark's default batch size, unless the session has chosen one."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
