@@ -1,5 +1,7 @@
 """A crawl that never pauses: every response updates both the index and the frontier."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trawline.cluster.parallel import side_by_side
@@ -50,5 +52,6 @@ def continuous_crawl(
             spark, lambda: index.add(responses, tag), lambda: update_frontier(responses, tag)
         )
 
-    feed.run("crawl", placed(feed.rows), handle)
+    with closing(index):
+        feed.run("crawl", placed(feed.rows), handle)
     return frontier.read().join(index.read().select("url", "indexed_at"), "url", "left")

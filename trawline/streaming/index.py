@@ -1,11 +1,14 @@
 """Keeping the search index current from a stream of responses."""
 
 from collections.abc import Callable
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.cluster.scratch import new_folder
+from trawline.cluster.storage import Location
 from trawline.functions.arrays import struct_of
 from trawline.functions.languages import language_code
 from trawline.functions.responses import is_page
@@ -33,6 +36,8 @@ class LiveIndex:
     from the starting index and from the feed. A feed that has ended is learned from all at once, so
     that a record does not depend on which other pages share its batch. Otherwise each batch's
     counts are added to the model's table, and a page that is fetched again counts as one more text.
+
+    The drafts that are made to learn from a whole feed also serve its batches, until `close`.
     """
 
     def __init__(
@@ -42,18 +47,38 @@ class LiveIndex:
         self._table = growing_index(source, output)
         self._source, self._output, self._extraction = source, output, settings.extraction
         self._feed, self._fixed_models = feed, None
+        self._drafted, self._drafts_folder = None, new_folder(output.spark, "drafts")
         self._learned = [name for name in MODEL_TABLES if name not in Source.of(source).tables]
 
     def add(self, responses: DataFrame, tag: str) -> None:
         """Index a batch's pages. Each replaces the record of its URL unless that is newer."""
+        if self._table.has(tag):
+            return
+        if self._feed.has_ended and self._drafted is None and not self._is_fitted():
+            self._drafted = self._draft_feed()
         is_learning = self._learned and not self._feed.has_ended
         fit = partial(self._growing_models, tag=tag) if is_learning else self._final_models
-        self._builder.upsert(self._table, responses, latest_pages(responses), tag, fit)
+        chosen = latest_pages(responses)
+        self._builder.upsert(self._table, responses, chosen, tag, fit, self._drafted)
+
+    def close(self) -> None:
+        """Remove the drafts that were kept for later batches."""
+        self._drafted = None
+        Location(self._output.spark, self._drafts_folder).remove()
+
+    def _is_fitted(self) -> bool:
+        return all(self._output.table(name).has(_WHOLE_FEED) for name in self._learned)
+
+    def _draft_feed(self) -> DataFrame:
+        """The draft of each URL's latest page, stored so that a batch can skip to its own."""
+        arrived = self._feed.arrived()
+        drafts = self._builder.drafts(arrived, latest_pages(arrived))
+        drafts.sortWithinPartitions("fetch_id").write.parquet(self._drafts_folder)
+        return self._output.spark.read.schema(drafts.schema).parquet(self._drafts_folder)
 
     def _final_models(self, drafts: DataFrame) -> CorpusModels:
         if not self._fixed_models:
-            is_fitted = all(self._output.table(name).has(_WHOLE_FEED) for name in self._learned)
-            corpus = drafts.limit(0) if is_fitted else self._whole_corpus()
+            corpus = drafts.limit(0) if self._is_fitted() else self._whole_corpus()
             self._fixed_models = corpus_models(
                 self._source, self._output, corpus, self._extraction, _WHOLE_FEED
             )
@@ -61,9 +86,7 @@ class LiveIndex:
 
     def _whole_corpus(self) -> DataFrame:
         """The latest page of each URL in the feed, and the records of all other URLs."""
-        arrived = self._feed.arrived()
-        drafts = self._builder.drafts(arrived, latest_pages(arrived))
-        return _with_records(drafts, self._table.read().join(drafts, "url", "anti"))
+        return _with_records(self._drafted, self._table.read().join(self._drafted, "url", "anti"))
 
     def _growing_models(self, drafts: DataFrame, tag: str) -> CorpusModels:
         def summed(name: str, count_in: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -103,7 +126,8 @@ def stream_index_pages(
         index.add(pages, tag)
         out.table("index_events").append(own_events(pages, "index"), tag)
 
-    feed.run("index", placed(feed.rows).where(is_page()), handle)
+    with closing(index):
+        feed.run("index", placed(feed.rows).where(is_page()), handle)
     url, *fields = columns_of("search_index")
     return index.read().select(url, "fetch_id", *fields)
 
