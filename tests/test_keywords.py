@@ -1,11 +1,12 @@
 """Of a large corpus, only the terms that may become keywords are shuffled."""
 
+import math
 from random import Random
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.tables import sorted_rows, write_tables
+from tests.tables import assert_same_rows, sorted_rows, write_tables
 from trawline.cluster.scratch import materialize
 from trawline.operators import keywords, merging
 from trawline.operators.keywords import document_frequencies, top_terms
@@ -82,3 +83,30 @@ def test_a_large_batch_is_scored_with_saved_frequencies(spark, monkeypatch, earl
     monkeypatch.setattr(merging, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(keywords, "COMMON_TERMS", 100)
     assert sorted_rows(top_terms(texts, "url", "text", saved, settings)) == expected
+
+
+def shuffled_frequencies(node):
+    """How many rows of a term's frequency went through the exchanges of a plan that has run."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_frequencies(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_frequencies(node.plan())
+    if node.nodeName() == "Exchange" and set(node.schema().fieldNames()) == {"term", "documents"}:
+        return node.metrics().apply("shuffleRecordsWritten").value()
+    children = node.children()
+    return sum(shuffled_frequencies(children.apply(n)) for n in range(children.size()))
+
+
+def test_terms_of_one_text_are_scored_without_shuffling_their_frequencies(spark, configure):
+    rows = [(n, f"ferry pair{n // 2} only{n}") for n in range(100)]
+    texts, settings = materialize(spark.createDataFrame(rows, ["id", "text"])), Extraction()
+    frequencies = materialize(document_frequencies(texts, "text", settings))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ranked = top_terms(texts, "id", "text", frequencies, settings)
+    expected = [
+        (n, rank, term, math.log(101 / documents))
+        for n, text in rows
+        for rank, term, documents in zip((3, 2, 1), text.split(), (100, 2, 1))
+    ]
+    assert_same_rows(ranked, expected)
+    assert shuffled_frequencies(ranked._jdf.queryExecution().executedPlan()) == 51
