@@ -10,9 +10,12 @@ from trawline.cluster import parallel
 from trawline.cluster.scratch import shared_folder
 from trawline.functions import markup
 from trawline.operators.enrichment import both_as_pages
+from trawline.operators.keywords import scoring_frequencies, top_terms
+from trawline.plans.index import RecordBuilder
 from trawline.settings import Extraction
 from trawline.sources.inputs import read_table
 from trawline.sources.outputs import Output
+from trawline.sources.schemas import SCHEMAS
 from trawline.streaming.index import stream_index_pages
 
 
@@ -37,6 +40,54 @@ def test_a_feed_that_has_ended_is_parsed_once(spark, tmp_path, monkeypatch):
     assert not list(Path(shared_folder(spark)).glob("drafts-*"))
 
 
+def test_batches_reuse_renderings_and_parse_only_what_is_missing(spark, tmp_path, monkeypatch):
+    a, b = f"{SITE}/a", f"{SITE}/b"
+    rendered = [rendering(a, page()), rendering(a, f"<p>{OTHER_PROSE}", millis=2)]
+    feed = Inbox(tmp_path, "responses", write_tables(tmp_path / "in", rendered_pages=rendered))
+    feed.add([response(a, page())], [response(a, page(), seconds=20), response(b, page())])
+    log, read, versions, passes = tmp_path / "parses", markup.Outline, RecordBuilder.versions, []
+
+    def counted(html, is_wanted):
+        with log.open("a") as marks:
+            marks.write("r" if OTHER_PROSE in html else "p")
+        return read(html, is_wanted)
+
+    def noted(*arguments):
+        passes.append(arguments)
+        return versions(*arguments)
+
+    monkeypatch.setattr(markup, "Outline", counted)
+    monkeypatch.setattr(RecordBuilder, "versions", noted)
+    index = stream_index_pages(spark, feed.source, tmp_path, LAST_RUN)
+    assert_same_rows(index.select("url", "text"), [(a, OTHER_PROSE), (b, PROSE)])
+    after_first = Output(spark, tmp_path).table("search_index").read("index-0")
+    assert_same_rows(after_first.select("url", "text"), [(a, OTHER_PROSE)])
+    assert (sorted(log.read_text()), len(passes)) == (list("pppr"), 2)
+
+
+def test_copies_and_pages_without_url_or_body_are_indexed(spark, tmp_path):
+    feed, a, b = Inbox(tmp_path, "responses"), f"{SITE}/a", f"{SITE}/b"
+    feed.add([*[response(a, page())] * 2, response(None, page()), response(b)])
+    feed.add([response(a, f"<p>{OTHER_PROSE}", seconds=20)] * 2)
+    index = stream_index_pages(spark, feed.source, tmp_path, LAST_RUN)
+    assert_same_rows(index.select("url", "text"), [(a, OTHER_PROSE), (None, PROSE), (b, "")])
+    written = Output(spark, tmp_path).table("search_index").written
+    assert_same_rows(written("index-0").select("url"), [[a], [a], [None], [b]])
+    assert_same_rows(written("index-1").select("url"), [[a], [a]])
+
+
+def test_terms_of_one_document_are_not_needed_for_scoring(spark):
+    counts = [(None, 5), ("ferry", 3), ("harbour", 1), ("tide", None)]
+    frequencies = spark.createDataFrame(counts, SCHEMAS["document_frequencies"])
+    texts = spark.createDataFrame([(1, "ferry harbour tide"), (2, None)], "id int, text string")
+    needed = scoring_frequencies(frequencies)
+    assert_same_rows(needed, counts[:2])
+    assert_same_rows(
+        top_terms(texts, "id", "text", needed, Extraction()),
+        top_terms(texts, "id", "text", frequencies, Extraction()),
+    )
+
+
 def test_one_file_of_responses_reaches_all_cores_beside_renderings(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(parallel, "_MIN_BYTES_PER_TASK", 0)
     urls = [f"{SITE}/{n}" for n in range(100)]

@@ -7,17 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.cluster.scratch import new_folder
+from trawline.cluster.scratch import materialize, new_folder
 from trawline.cluster.storage import Location
 from trawline.functions.arrays import struct_of
 from trawline.functions.languages import language_code
 from trawline.functions.responses import is_page
 from trawline.operators.discovery import own_events
 from trawline.operators.documents import CorpusModels
-from trawline.operators.keywords import document_frequencies
+from trawline.operators.index import choose_drafts
+from trawline.operators.keywords import document_frequencies, scoring_frequencies
 from trawline.operators.languages import LanguageDetector, labelled_by_declaration, trigram_counts
 from trawline.operators.selection import placed
-from trawline.plans.index import RecordBuilder, growing_index, latest_pages
+from trawline.plans.index import Drafted, RecordBuilder, growing_index, latest_pages
 from trawline.plans.steps import MODEL_TABLES, corpus_models, saved_model
 from trawline.settings import PAGE_LIMITS, Settings
 from trawline.sources.inputs import Source
@@ -27,6 +28,8 @@ from trawline.streaming.feeds import Feed, stream_output
 
 # The tag of models that were fitted on a feed that has ended.
 _WHOLE_FEED = "whole_feed"
+# A filter skips whole Parquet pages. At the default of 20,000 rows, one can span a file of drafts.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "200"}
 
 
 class LiveIndex:
@@ -37,7 +40,8 @@ class LiveIndex:
     that a record does not depend on which other pages share its batch. Otherwise each batch's
     counts are added to the model's table, and a page that is fetched again counts as one more text.
 
-    The drafts that are made to learn from a whole feed also serve its batches, until `close`.
+    The pages and renderings that are parsed to learn from a whole feed also serve its batches,
+    until `close`.
     """
 
     def __init__(
@@ -47,7 +51,7 @@ class LiveIndex:
         self._table = growing_index(source, output)
         self._source, self._output, self._extraction = source, output, settings.extraction
         self._feed, self._fixed_models = feed, None
-        self._drafted, self._drafts_folder = None, new_folder(output.spark, "drafts")
+        self._drafted, self._kept_folder = None, new_folder(output.spark, "drafts")
         self._learned = [name for name in MODEL_TABLES if name not in Source.of(source).tables]
 
     def add(self, responses: DataFrame, tag: str) -> None:
@@ -62,31 +66,44 @@ class LiveIndex:
         self._builder.upsert(self._table, responses, chosen, tag, fit, self._drafted)
 
     def close(self) -> None:
-        """Remove the drafts that were kept for later batches."""
-        self._drafted = None
-        Location(self._output.spark, self._drafts_folder).remove()
+        """Remove the tables that were kept for later batches."""
+        self._drafted = self._fixed_models = None
+        Location(self._output.spark, self._kept_folder).remove()
+
+    def _keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows, stored until `close`."""
+        path = f"{self._kept_folder}/{name}"
+        rows.write.options(**_SMALL_PAGES).parquet(path)
+        return self._output.spark.read.schema(rows.schema).parquet(path)
 
     def _is_fitted(self) -> bool:
         return all(self._output.table(name).has(_WHOLE_FEED) for name in self._learned)
 
-    def _draft_feed(self) -> DataFrame:
+    def _draft_feed(self) -> Drafted:
         """The draft of each URL's latest page, stored so that a batch can skip to its own."""
         arrived = self._feed.arrived()
-        drafts = self._builder.drafts(arrived, latest_pages(arrived))
-        drafts.sortWithinPartitions("fetch_id").write.parquet(self._drafts_folder)
-        return self._output.spark.read.schema(drafts.schema).parquet(self._drafts_folder)
+        versions = self._builder.versions(arrived, latest_pages(arrived))
+        # Stored first, so that no task holds this sort on top of those of the join.
+        drafts = materialize(choose_drafts(versions))
+        return Drafted(
+            self._keep("pages", drafts.sortWithinPartitions("fetch_id")),
+            self._keep("renderings", versions.where(F.isnull("fetch_id")).drop("fetch_id")),
+        )
 
     def _final_models(self, drafts: DataFrame) -> CorpusModels:
         if not self._fixed_models:
             corpus = drafts.limit(0) if self._is_fitted() else self._whole_corpus()
-            self._fixed_models = corpus_models(
+            models = corpus_models(
                 self._source, self._output, corpus, self._extraction, _WHOLE_FEED
             )
+            frequencies = self._keep("frequencies", scoring_frequencies(models.frequencies))
+            self._fixed_models = CorpusModels(frequencies, models.detector)
         return self._fixed_models
 
     def _whole_corpus(self) -> DataFrame:
         """The latest page of each URL in the feed, and the records of all other URLs."""
-        return _with_records(self._drafted, self._table.read().join(self._drafted, "url", "anti"))
+        pages = self._drafted.pages
+        return _with_records(pages, self._table.read().join(pages, "url", "anti"))
 
     def _growing_models(self, drafts: DataFrame, tag: str) -> CorpusModels:
         def summed(name: str, count_in: Callable[[DataFrame], DataFrame]) -> DataFrame:
