continuous_crawl: share one read of a batch among its narrow readers

Symptom: Statuses, redirects, sitemaps and the choice of pages each read the whole batch again, page bodies included, because Spark prunes no column of a micro-batch.
Evidence: On the small input (quick run), before this and the preceding index change, it read 366,918 rows in 115 stages and scanned the batches' files 18 times.
Fix: Read each batch once into a copy on disk that keeps only the bodies of sitemaps, serve these four readers from it, and release it when the batch ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2147 -> 1568 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 4.05 GB, longest task 63 -> 39 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 7767 -> 5633 s, shuffle 13.24 -> 13.09 GB, spill 0.00 -> 0.00 GB, read 29.68 -> 23.70 GB, longest task 253 -> 199 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2102 -> 1661 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 4.03 GB, longest task 56 -> 44 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -1,10 +1,14 @@
 """A crawl that never pauses: every response updates both the index and the frontier."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trawline.cluster.parallel import side_by_side
+from trawline.functions.responses import is_sitemap
 from trawline.operators.discovery import (
     admit,
     admitted,
@@ -48,10 +52,27 @@ def continuous_crawl(
         frontier.apply(with_is_own(events), _ARRIVAL_ORDER, tag)
 
     def handle(responses: DataFrame, tag: str) -> None:
-        side_by_side(
-            spark, lambda: index.add(responses, tag), lambda: update_frontier(responses, tag)
-        )
+        with _without_page_bodies(responses) as slim:
+            side_by_side(
+                spark, lambda: index.add(responses, tag, slim), lambda: update_frontier(slim, tag)
+            )
 
     with closing(index):
         feed.run("crawl", placed(feed.rows), handle)
     return frontier.read().join(index.read().select("url", "indexed_at"), "url", "left")
+
+
+@contextmanager
+def _without_page_bodies(responses: DataFrame) -> Iterator[DataFrame]:
+    """A batch in which only sitemaps have their `content`, held on disk until the block ends.
+
+    Spark prunes no column of a micro-batch, so each use of the batch itself reads all its bodies.
+    """
+    slim = responses.withColumn("content", F.when(is_sitemap(), F.col("content")))
+    slim.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Filled first, or readers that start together would each go to the files.
+        slim.write.save(format="noop", mode="append")
+        yield slim
+    finally:
+        slim.unpersist()

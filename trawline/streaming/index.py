@@ -54,15 +54,18 @@ class LiveIndex:
         self._drafted, self._kept_folder = None, new_folder(output.spark, "drafts")
         self._learned = [name for name in MODEL_TABLES if name not in Source.of(source).tables]
 
-    def add(self, responses: DataFrame, tag: str) -> None:
-        """Index a batch's pages. Each replaces the record of its URL unless that is newer."""
+    def add(self, responses: DataFrame, tag: str, slim: DataFrame | None = None) -> None:
+        """Index a batch's pages. Each replaces the record of its URL unless that is newer.
+
+        The pages are chosen from `slim`, if given: the same responses, which may lack their bodies.
+        """
         if self._table.has(tag):
             return
         if self._feed.has_ended and self._drafted is None and not self._is_fitted():
             self._drafted = self._draft_feed()
         is_learning = self._learned and not self._feed.has_ended
         fit = partial(self._growing_models, tag=tag) if is_learning else self._final_models
-        chosen = latest_pages(responses)
+        chosen = latest_pages(responses if slim is None else slim)
         self._builder.upsert(self._table, responses, chosen, tag, fit, self._drafted)
 
     def close(self) -> None:
